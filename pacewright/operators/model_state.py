@@ -1,0 +1,25 @@
+"""The click models' own tables within a state folder."""
+
+from pyspark.sql import DataFrame
+
+from pacewright.operators.models import MODEL_SCHEMA
+from pacewright.sources.folders import Folder
+from pacewright.sources.partitioned import PartitionedTable, SnapshotTable
+from pacewright.sources.tables import SCHEMAS
+
+QUARANTINE_SCHEMA = f"{SCHEMAS['feedback']}, status string"
+
+
+def open_models(folder: Folder) -> SnapshotTable:
+    return SnapshotTable(folder / "linucb_state", MODEL_SCHEMA)
+
+
+def open_quarantine(folder: Folder) -> PartitionedTable:
+    """Feedback rows whose feature cannot be used, by batch."""
+    return PartitionedTable(folder / "feedback_quarantine", QUARANTINE_SCHEMA, "ts")
+
+
+def feedback_mark(snapshot: DataFrame) -> str | None:
+    """The newest feedback batch that a snapshot has taken in."""
+    row = snapshot.select("feedback_ts").first()
+    return row.feedback_ts if row else None

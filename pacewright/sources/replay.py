@@ -1,0 +1,61 @@
+"""Replaying a stored table as if its rows were arriving, to backfill or rehearse a stream."""
+
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
+
+from pacewright.sources.folders import Folder
+from pacewright.sources.partitioned import PartitionedTable
+from pacewright.sources.tables import SCHEMAS, read_stream
+
+
+class Replay:
+    """Files the rows of an input, unchanged, by period of arrival and releases them to an inbox.
+
+    ``period`` is a whole-number expression that grows with arrival time. A replay that is opened
+    again in the same folder goes on with the periods it has not released yet.
+    """
+
+    def __init__(self, folder: Folder, name: str, rows: DataFrame, period: str):
+        root = folder / name
+        self._name = name
+        self._inbox = (root / "inbox").create()
+        self._waiting = PartitionedTable(
+            root / "waiting", f"{SCHEMAS[name]}, period bigint", "period"
+        )
+        self._waiting.seed(rows.selectExpr("*", f"bigint({period}) AS period"), cluster=False)
+
+    def stream(self) -> DataFrame:
+        return read_stream(self._inbox.spark, self._inbox.path, self._name)
+
+    def release(self, through: int) -> None:
+        """Move every waiting period up to the given one into the inbox."""
+        for period in self._periods():
+            if period <= through:
+                (self._waiting.folder / f"period={period}").move_to(self._inbox / str(period))
+
+    def feed(self, query: DataStreamWriter, batches: int) -> None:
+        """Release all periods in instalments, running the query from its checkpoint after each."""
+        instalments = _split_evenly(self._periods(), batches)
+        for periods in instalments:
+            self.release(periods[-1])
+            drain(query)
+        if not instalments:
+            drain(query)
+
+    def _periods(self) -> list[int]:
+        return sorted(map(int, self._waiting.partitions()))
+
+
+def drain(query: DataStreamWriter) -> None:
+    """Process everything that has arrived, then stop."""
+    query.trigger(availableNow=True).start().awaitTermination()
+
+
+def _split_evenly(items: list[int], parts: int) -> list[list[int]]:
+    """Cut a list into at most ``parts`` non-empty runs of nearly equal length."""
+    if parts < 1:
+        raise ValueError(f"cannot split into {parts} parts")
+    cuts = sorted({len(items) * n // parts for n in range(parts + 1)})
+    return [items[start:end] for start, end in pairwise(cuts)]
