@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 SCHEMAS = {
     "bucket_config": "config string",
     "consumption": (
-        "job_id bigint, iscons bigint, consumed_uv_num bigint, ds string, hh int, mm int, "
+        "job_id bigint, iscons bigint, ds string, hh int, mm int, consumed_uv_num bigint, "
         "reported_at timestamp_ntz"
     ),
     "delivery_plan": "job_id bigint, num bigint, target_num bigint, ds string, hh int, mm int",
