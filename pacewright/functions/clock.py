@@ -9,8 +9,11 @@ session time zone.
 """
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import cached_property
+from itertools import accumulate
 from zoneinfo import ZoneInfo
 
 TICK_MINUTES = 15
@@ -49,10 +52,14 @@ class Tick:
     local: datetime
     plan_day: str
 
-    @property
+    @cached_property
     def ts(self) -> str:
         return self.source.strftime(_STAMP_FORMAT)
 
+    @property
+    def source_day(self) -> str:
+        return self.source.strftime(_DAY_FORMAT)
+
     @property
     def business_day(self) -> str:
         return self.local.strftime(_DAY_FORMAT)
@@ -112,6 +119,11 @@ class Clock:
 DEFAULT_CLOCK = Clock()
 
 
+def count_resets(ticks: Iterable[Tick]) -> list[int]:
+    """The daily resets up to each tick. No controller state passes from one count to the next."""
+    return list(accumulate(int(tick.day_start) for tick in ticks))
+
+
 def seconds_of(timestamp: str) -> str:
     """Seconds of a zoneless timestamp, rounded down."""
     return f"(bigint({timestamp} - TIMESTAMP_NTZ '0001-01-01') - {_YEAR_ONE_TO_EPOCH}L)"

@@ -8,11 +8,13 @@ from collections.abc import Callable
 from math import isqrt
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+_ARRAYS = pa.list_(pa.float64())
+
 
 def inverse(matrix: str) -> Column:
     """Row-major inverse; null for a null or singular matrix."""
@@ -26,22 +28,22 @@ def eigenvalues(matrix: str) -> Column:
 
 def _map_matrices(kernel: Callable[[np.ndarray], np.ndarray], matrix: str) -> Column:
     # Everything the task runs is nested here, so executors need NumPy but not this package.
-    def apply_to_stack(stack: np.ndarray) -> list[np.ndarray | None]:
+    def apply_to_stack(stack: np.ndarray) -> list[pa.Array]:
         try:
-            return list(kernel(stack).reshape(len(stack), -1))
+            results = kernel(stack).reshape(len(stack), -1)
         except np.linalg.LinAlgError:
             if len(stack) == 1:
-                return [None]
-            return [result for half in np.array_split(stack, 2) for result in apply_to_stack(half)]
+                return [pa.nulls(1, _ARRAYS)]
+            return [part for half in np.array_split(stack, 2) for part in apply_to_stack(half)]
+        return [pa.FixedSizeListArray.from_arrays(results.ravel(), results.shape[1]).cast(_ARRAYS)]
 
-    def apply_to_batch(matrices: pd.Series) -> pd.Series:
-        results = [None] * len(matrices)
-        sizes = np.array([0 if values is None else len(values) for values in matrices])
+    def apply_to_batch(matrices: pa.Array) -> pa.Array:
+        sizes = matrices.value_lengths().fill_null(0).to_numpy()
+        parts = [pa.nulls(np.count_nonzero(sizes == 0), _ARRAYS)]
         for size in np.unique(sizes[sizes > 0]):
-            rows = np.flatnonzero(sizes == size)
-            stack = np.stack(matrices.iloc[rows].tolist()).reshape(-1, isqrt(size), isqrt(size))
-            for row, result in zip(rows, apply_to_stack(stack), strict=True):
-                results[row] = result
-        return pd.Series(results, dtype=object)
+            entries = matrices.filter(sizes == size).flatten().to_numpy(zero_copy_only=False)
+            parts += apply_to_stack(entries.reshape(-1, isqrt(size), isqrt(size)))
+        by_size = np.argsort(sizes, kind="stable")
+        return pa.concat_arrays(parts).take(np.argsort(by_size))
 
-    return F.pandas_udf(apply_to_batch, ArrayType(DoubleType()))(matrix)
+    return F.arrow_udf(apply_to_batch, ArrayType(DoubleType()))(matrix)

@@ -14,11 +14,20 @@ def parse_vector(text: str) -> str:
 
 def is_vector(values: str, length: int | str | None = None) -> str:
     """Whether an array holds only finite numbers, and ``length`` of them if given. Never null."""
-    # array_contains is null, not false, when the array is null or holds a null.
-    checks = [f"array_contains({values}, double('{sign}Infinity')) IS FALSE" for sign in "+-"]
+    # array_contains is null for an array that holds a null, and NaN sorts above infinity.
+    checks = [
+        f"NOT array_contains({values}, double('-Infinity'))",
+        f"array_max({values}) < double('Infinity')",
+    ]
     if length is not None:
         checks.append(f"size({values}) = {length}")
-    return f"({' AND '.join(checks)})"
+    return f"(({' AND '.join(checks)}) IS TRUE)"
+
+
+def is_plain_vector(text: str, length: int) -> str:
+    """A quick sufficient test, without parsing: ``length`` short decimals and nothing else."""
+    decimal = r"-?\d{1,99}+\.\d++"
+    return rf"({text} RLIKE r'\A{','.join([decimal] * length)}\z') IS TRUE"
 
 
 def format_vector(values: str) -> str:

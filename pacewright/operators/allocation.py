@@ -85,7 +85,8 @@ def allocate_within_capacity(offers: DataFrame) -> DataFrame:
 def _best_per_user_and_key(offers: DataFrame) -> DataFrame:
     """A user's later offers for the same key can never win, which bounds a user's open offers."""
     group = ["user_id", *KEY, "capacity"]
-    best = aggregate(offers, group, "min(struct(-score AS cost, candidate_id, template_id)) AS best")
+    rank = "struct(-score AS cost, candidate_id, template_id)"
+    best = aggregate(offers, group, f"min({rank}) AS best")
     return best.selectExpr(*group, "best.candidate_id", "best.template_id", "-best.cost AS score")
 
 

@@ -26,8 +26,10 @@ _TRUST_RADIUS = 3
 _STATE = ["capacity", "n_offers", "price", "velocity", "streak"]
 
 
-def clearing_prices(offers: DataFrame, tolerance: float = 0.005, max_passes: int = 500) -> DataFrame:
-    """A price per key with offers, at which the upper bound is within ``tolerance`` of its least."""
+def clearing_prices(
+    offers: DataFrame, tolerance: float = 0.005, max_passes: int = 500
+) -> DataFrame:
+    """A price per key, at which the upper bound is within ``tolerance`` of its minimum."""
     bids, overall = materialize_measured(
         aggregate(offers, ["user_id", *KEY, "capacity"], "max(score) AS score", "count(*) AS n"),
         "coalesce(avg(score), 1D) AS mean_score",
@@ -88,7 +90,7 @@ def _demand(bids: DataFrame, prices: Lookup, temperature: float) -> DataFrame:
 
 
 def _adjusted(market: Lookup, temperature: float) -> Lookup:
-    """The next prices. A price gathers momentum while it keeps its direction and brakes on a turn."""
+    """The next prices. Each gathers momentum while it keeps its direction and brakes on a turn."""
     newton = "ln(demand / capacity) * demand / slope"
     step = f"({temperature!r}D * least(greatest({newton}, -{_TRUST_RADIUS}), {_TRUST_RADIUS}))"
     streak = f"if({step} * velocity > 0, streak + 1, 0)"

@@ -9,9 +9,6 @@ from pacewright.functions.clock import Tick
 from pacewright.operators.knapsack import knapsack_history, knapsack_step, knapsack_ticks
 from pacewright.operators.pacing import PacingInputs, planned_ticks
 from pacewright.operators.pid import pid_history, pid_step
-from pacewright.sources.folders import Folder
-from pacewright.sources.partitioned import SnapshotTable
-from pacewright.sources.tables import SCHEMAS
 
 
 @dataclass(frozen=True)
@@ -25,27 +22,6 @@ class Controller:
     step: Callable[[PacingInputs, Tick, DataFrame | None], DataFrame]
     history: Callable[[PacingInputs, Sequence[Tick], DataFrame | None], DataFrame]
 
-    def open_state(self, folder: Folder) -> SnapshotTable:
-        """The controller's own state table within a state folder."""
-        return SnapshotTable(folder / self.state_table, SCHEMAS[self.state_table])
-
-    def rebuild(self, state: SnapshotTable, inputs: PacingInputs, ticks: Sequence[Tick]) -> None:
-        """Replace the snapshots of successive ticks, going on from the stored one before them."""
-        if ticks:
-            start = state.newest(before=ticks[0].ts)
-            state.replace(self.history(inputs, ticks, state.snapshot(start) if start else None))
-
-    def catch_up(
-        self,
-        state: SnapshotTable,
-        inputs: PacingInputs,
-        ticks: Sequence[Tick],
-        changed_since: str | None = None,
-    ) -> None:
-        """Rebuild from the first of the ticks whose snapshot is missing or outdated."""
-        outstanding = set(state.outstanding([tick.ts for tick in ticks], changed_since))
-        self.rebuild(state, inputs, [tick for tick in ticks if tick.ts in outstanding])
-
 
 PID = Controller("pid", "pid_state", "p_t", planned_ticks, pid_step, pid_history)
 KNAPSACK = Controller(

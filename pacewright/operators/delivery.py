@@ -30,7 +30,7 @@ _KEY_DAY = ["business_day", *KEY]
 
 
 def daily_delivery(errors: DataFrame) -> DataFrame:
-    """Per key and day: the budget delivered, when it ran out and how closely the plan was tracked."""
+    """Per key and day: the budget delivered, when it ran out and the mean distance from plan."""
     # Stamps are aggregated as numbers, which keeps to a hash aggregate; text would force a sort.
     days = aggregate(
         errors,
@@ -81,6 +81,35 @@ def shortfall_quantiles(errors: DataFrame, accuracy: int = 1000) -> DataFrame:
     return sketched.selectExpr("* EXCEPT (q)", "q[0] AS p05", "q[1] AS p50", "q[2] AS p95")
 
 
+def forecast_delivery(day_errors: DataFrame, ts: str) -> DataFrame:
+    """Where each key's business day will end if it keeps its pace, as seen at one of its ticks.
+
+    The pace is the latest reported count over the target at that tick. It is applied to the rest
+    of the target curve, which gives the day's delivery and the first tick at which that reaches the
+    budget then planned.
+    """
+    known = f"ts <= '{ts}' AND reported AND target > 0"
+    latest = f"max(if({known}, struct(ts, used, target), NULL))"
+    paced = day_errors.selectExpr(
+        "*", f"{latest} OVER (PARTITION BY job_id, iscons) AS seen"
+    ).selectExpr("*", "double(seen.used) * target / seen.target AS projected")
+    return aggregate(
+        paced.where("ts >= seen.ts AND target IS NOT NULL"),
+        [*KEY, "seen"],
+        "max_by(budget, run) AS budget",
+        "max_by(projected, run) AS projected",
+        "min(ts) FILTER (WHERE projected >= budget) AS runs_out_ts",
+    ).selectExpr(
+        *KEY,
+        "seen.ts AS reported_ts",
+        "seen.used",
+        "seen.used / seen.target AS pace",
+        "budget",
+        "projected",
+        "runs_out_ts",
+    )
+
+
 def compare_controllers(
     pid: DataFrame, knapsack: DataFrame, clock: Clock = DEFAULT_CLOCK
 ) -> DataFrame:

@@ -103,7 +103,8 @@ def _solve_subs(cells: DataFrame, penalty: float, tolerance: float, max_passes:
 def _apply_system(cells: DataFrame, state: Lookup, penalty: float) -> DataFrame:
     """The state with ``image``: the reduced normal equations' matrix times ``direction``."""
     spread = state.narrowed("sub", "direction").join(cells, ["sub"])
-    flows = spread.selectExpr("sub", f"n * (direction - sum(share * direction) {_PER_MAIN}) AS flow")
+    absorbed = f"sum(share * direction) {_PER_MAIN}"
+    flows = spread.selectExpr("sub", f"n * (direction - {absorbed}) AS flow")
     return aggregate(
         flows.unionByName(state.rows, allowMissingColumns=True),
         ["sub"],

@@ -6,19 +6,14 @@ from pyspark.sql import DataFrame
 
 from pacewright.functions.matrices import dot, quadratic_form, vector_columns
 from pacewright.operators.arms import IS_ARM, IS_POOLED
-from pacewright.operators.feedback import CLICK, DIM, context, valid_features
-from pacewright.operators.frames import aggregate, one_of
-from pacewright.operators.linucb import BatchSums, attach_pooled_theta, is_untrained, pooled_theta
-from pacewright.operators.scoring import (
-    EXPLORATION_WEIGHT,
-    arm_menu,
-    confidence_width,
-    expected_rate,
-)
+from pacewright.operators.feedback import CLICK, DIM, BatchSums, context, valid_features
+from pacewright.operators.frames import aggregate, each, one_of
+from pacewright.operators.linucb import attach_pooled_theta, is_untrained, pooled_theta
+from pacewright.operators.scoring import ALPHA, arm_menu, confidence_width, expected_rate
 from pacewright.operators.skew import Lookup
 from pacewright.operators.timeline import align_stamps, distinct_stamps, last_before
 
-POLICIES = {"greedy": 0.0, "mild": EXPLORATION_WEIGHT, "bold": 1.0}
+POLICIES = {"greedy": 0.0, "mild": ALPHA, "bold": 1.0}
 
 
 def squared_error(theta: Sequence[str], prefix: str = "") -> str:
@@ -96,38 +91,39 @@ def replay_policies(
     batches, versions = distinct_stamps(feedback), distinct_stamps(catalog)
     in_force = filter(None, (last_before(versions, ts) for ts in batches))
     choices = arm_menu(catalog.where(one_of("ts", in_force)), models, dim)
-    messages = align_stamps(valid_features(feedback, dim), batches, last_before, versions, "version")
+    valid = valid_features(feedback, dim)
+    messages = align_stamps(valid, batches, last_before, versions, "version")
     messages, menu, keys = choices.balanced_with(messages, ["version", "job_id"])
     mean, width = expected_rate(dim), confidence_width(dim)
-    logged = messages.join(menu, [*keys, "template_id"], "left").selectExpr(
-        *keys, "template_id", "is_clicked", *context(dim)[1:], f"{mean} AS mean", f"{width} AS width"
+    weights = ", ".join(f"'{name}', {float(alpha)!r}D" for name, alpha in policies.items())
+    logged = (
+        messages.join(menu, [*keys, "template_id"], "left")
+        .selectExpr(*messages.columns, f"{mean} AS mean", f"{width} AS width")
+        .selectExpr("*", f"explode(map({weights})) AS (policy, alpha)")
     )
-    rivals = "SELECT 1 FROM {menu} rival WHERE " + " AND ".join(
-        f"rival.{key} = logged.{key}" for key in keys
-    )
-
-    def is_pick(alpha: float) -> str:
-        lead = f"(({mean} + {alpha!r}D * {width}) - (logged.mean + {alpha!r}D * logged.width))"
-        wins = f"if(rival.template_id < logged.template_id, {lead} >= 0, {lead} > 0)"
-        return f"mean IS NOT NULL AND NOT EXISTS ({rivals} AND {wins})"
-
-    picks = ", ".join(f"{is_pick(alpha)} AS pick{n}" for n, alpha in enumerate(policies.values()))
     judged = feedback.sparkSession.sql(
-        f"SELECT job_id, is_clicked, {picks} FROM {{logged}} logged WHERE EXISTS ({rivals})",
+        f"""
+        SELECT policy, version, job_id, is_clicked,
+               mean IS NOT NULL AND NOT EXISTS (
+                   SELECT 1 FROM {{menu}} rival
+                   WHERE {" AND ".join(f"rival.{key} = logged.{key}" for key in keys)}
+                     AND sign(({mean} + alpha * {width}) - (mean + alpha * width))
+                         >= if(rival.template_id < logged.template_id, 0, 1)
+               ) AS picked
+        FROM {{logged}} logged
+        """,
         logged=logged,
         menu=menu,
     )
-    tallies = ", ".join(
-        f"""struct('{name}' AS policy, count_if(pick{n}) AS n_matched,
-                   count_if(pick{n} AND {CLICK}) AS n_matched_clicks)"""
-        for n, name in enumerate(policies)
-    )
-    campaigns = aggregate(judged, ["job_id"], "count(*) AS n_rows", f"array({tallies}) AS tallies")
-    return campaigns.selectExpr("*", "inline(tallies)").selectExpr(
-        "policy",
-        "job_id",
-        "n_rows",
-        "n_matched",
-        "n_matched_clicks",
-        "try_divide(n_matched_clicks, n_matched) AS matched_rate",
+    tallies = aggregate(
+        judged,
+        ["policy", "version", "job_id"],
+        "count(*) AS n_rows",
+        "count_if(picked) AS n_matched",
+        f"count_if(picked AND {CLICK}) AS n_matched_clicks",
     )
+    return aggregate(
+        tallies.join(choices.rows, ["version", "job_id"], "left_semi"),
+        ["policy", "job_id"],
+        *each("sum", ["n_rows", "n_matched", "n_matched_clicks"]),
+    ).selectExpr("*", "try_divide(n_matched_clicks, n_matched) AS matched_rate")

@@ -1,23 +1,39 @@
 """From logged messages to the additive sums that linear click models need.
 
 A message's context is ``x = (1, f1, f2, ...)``. It adds ``xx'`` to a model's matrix A and, if it
-was clicked, ``x`` to its vector b. Every entry is summed as a column of its own, so a task sends one
-short row per arm into the shuffle, however many messages the arm has.
+was clicked, ``x`` to its vector b. Every entry is summed as a column of its own, so a task sends
+one short row per arm into the shuffle, however many messages the arm has.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from pacewright.functions.matrices import matrix_columns, named, outer_product, vector_columns
-from pacewright.functions.vectors import is_vector, parse_vector
+from pacewright.functions.vectors import is_plain_vector, is_vector, parse_vector
 from pacewright.operators.arms import TRAINED_MODELS
 from pacewright.operators.frames import aggregate, each, with_evaluated
+from pacewright.sources.folders import materialize_measured
 
 # An intercept and two features.
 DIM = 3
 CLICK = "(is_clicked <=> 1)"
 
+_STATUS = f"""
+    CASE WHEN coalesce(trim(feature), '') = '' THEN 'missing'
+         WHEN {is_vector("numbers")} THEN 'wrong_length'
+         ELSE 'malformed'
+    END AS status"""
+
+
+@dataclass(frozen=True)
+class BatchSums:
+    """Feedback reduced to sums per batch ``ts`` and ``template_id``, and the batches' stamps."""
+
+    sums: DataFrame
+    stamps: Sequence[str]
+
 
 def context(dim: int = DIM) -> list[str]:
     """The entries of ``x`` over the rows of :func:`valid_features`."""
@@ -38,13 +54,9 @@ def valid_features(rows: DataFrame, dim: int = DIM) -> DataFrame:
 
 def invalid_features(rows: DataFrame, dim: int = DIM) -> DataFrame:
     """The other rows, unchanged, with a ``status`` that says what is wrong."""
-    status = f"""
-        CASE WHEN coalesce(trim(feature), '') = '' THEN 'missing'
-             WHEN {is_vector("numbers")} THEN 'wrong_length'
-             ELSE 'malformed'
-        END"""
-    unusable = _parsed(rows).where(f"NOT {is_vector('numbers', dim - 1)}")
-    return unusable.selectExpr("* EXCEPT (numbers)", f"{status} AS status")
+    suspects = rows.where(f"NOT {is_plain_vector('feature', dim - 1)}")
+    unusable = _parsed(suspects).where(f"NOT {is_vector('numbers', dim - 1)}")
+    return unusable.selectExpr(*rows.columns, _STATUS)
 
 
 def update_terms(messages: DataFrame, keep: Sequence[str], dim: int = DIM) -> DataFrame:
@@ -60,6 +72,30 @@ def arm_sums(feedback: DataFrame, by: Sequence[str] = (), dim: int = DIM) -> Dat
     return add_up(update_terms(valid_features(feedback, dim), keys, dim), keys, dim)
 
 
+def reduce_batches(feedback: DataFrame, dim: int = DIM) -> BatchSums:
+    """Scan the log once, so that all later steps work on sums."""
+    return _materialized(arm_sums(feedback, ["ts"], dim))
+
+
+def reduce_and_reject(feedback: DataFrame, dim: int = DIM) -> tuple[BatchSums, DataFrame]:
+    """:func:`reduce_batches` and, from the same scan, the unusable rows with their ``status``.
+
+    An unusable row passes through the aggregation as a group of its own, of ``n_copies`` rows.
+    """
+    judged = _parsed(feedback).selectExpr("*", f"{is_vector('numbers', dim - 1)} AS usable")
+    messages = judged.selectExpr(
+        "*",
+        *(f"if(usable, numbers[{i - 1}], NULL) AS f{i}" for i in range(1, dim)),
+        f"if(usable, NULL, struct({', '.join(feedback.columns)}, {_STATUS})) AS rejected",
+    )
+    keys = ["ts", "template_id", "rejected"]
+    both = _materialized(add_up(update_terms(messages, keys, dim), keys, dim))
+    return (
+        BatchSums(both.sums.where("rejected IS NULL").drop("rejected"), both.stamps),
+        both.sums.where("rejected IS NOT NULL").selectExpr("rejected.*", "bigint(a00) AS n_copies"),
+    )
+
+
 def add_up(sums: DataFrame, keys: Sequence[str], dim: int = DIM) -> DataFrame:
     """Add the A and b columns per key."""
     return aggregate(sums, keys, *each("sum", sum_columns(dim)))
@@ -74,5 +110,10 @@ def with_pooled(sums: DataFrame, by: Sequence[str] = (), dim: int = DIM) -> Data
     return add_up(per_model, [*by, "template_id"], dim)
 
 
+def _materialized(sums: DataFrame) -> BatchSums:
+    stored, seen = materialize_measured(sums, "collect_set(ts) AS stamps")
+    return BatchSums(stored, sorted(seen["stamps"]))
+
+
 def _parsed(rows: DataFrame) -> DataFrame:
     return with_evaluated(rows, f"{parse_vector('feature')} AS numbers")

@@ -1,4 +1,4 @@
-"""Cleaning and auditing the plan and the delivery reports that steer the controllers."""
+"""Cleaning and auditing the plan, the delivery reports and the state that steer the controllers."""
 
 from pyspark.sql import DataFrame
 
@@ -12,15 +12,21 @@ from pacewright.functions.clock import (
     date_of,
     format_day,
     format_stamp,
+    seconds_of,
     slot_columns,
     slot_seconds,
 )
 from pacewright.operators.frames import aggregate, one_of
 from pacewright.operators.pacing import KEY, SLOT, PacingInputs
+from pacewright.operators.reach import addressed
+from pacewright.operators.timeline import align_stamps, distinct_stamps, last_before
 
 USABLE_PLAN_ROW = f"(job_id IS NOT NULL AND {ON_GRID})"
 USABLE_REPORT = "(job_id IS NOT NULL AND iscons IS NOT NULL AND (consumed_uv_num >= 0) IS TRUE)"
 
+# Seconds at which a report arrived. An undated one is taken to have arrived at its slot.
+REPORT_ARRIVAL = f"coalesce({seconds_of('reported_at')}, {slot_seconds()})"
+
 
 def is_late(grace_minutes: int = TICK_MINUTES) -> str:
     """Whether a report arrived more than the grace period after its slot. Undated ones did not."""
@@ -130,3 +136,48 @@ def tick_coverage(
         "hh = 0 AND mm = 0 AS day_start",
         *(f"coalesce({n}, 0) AS {n}" for n in ("n_day_jobs", "n_slot_jobs", "n_reporting")),
     )
+
+
+def audit_snapshots(state: DataFrame, max_loss: float = 0.5) -> DataFrame:
+    """Faults in each snapshot of a controller. One that lost most keys at once looks broken off."""
+    stamps = distinct_stamps(state)
+    keys = aggregate(
+        state,
+        ["ts", *KEY],
+        "count(*) AS n",
+        "min(dual) < max(dual) AS conflict",
+        "count(dual) = 0 AS unpriced",
+    )
+    sizes = aggregate(
+        keys,
+        ["ts"],
+        "sum(n) AS n_rows",
+        "count(job_id) AS n_keys",
+        "count(job_id) FILTER (WHERE conflict) AS n_conflicts",
+        "count(job_id) FILTER (WHERE unpriced) AS n_unpriced",
+    )
+    earlier = sizes.selectExpr("ts AS previous_ts", "n_keys AS previous_keys")
+    linked = align_stamps(sizes, stamps, last_before, stamps, "previous_ts")
+    return linked.join(earlier, "previous_ts", "left").selectExpr(
+        *sizes.columns, f"(n_keys < previous_keys * {1 - max_loss!r}D) IS TRUE AS broken"
+    )
+
+
+def reconcile_delivery(
+    consumption: DataFrame, feedback: DataFrame, clock: Clock = DEFAULT_CLOCK
+) -> DataFrame:
+    """Per key and business day, the sender's highest count against the users in the message log."""
+    counted = consumption.where(USABLE_REPORT).selectExpr(
+        "*", f"{clock.business_date(slot_seconds())} AS day"
+    )
+    group = ["day", *KEY]
+    reported = aggregate(counted, group, "max(consumed_uv_num) AS reported")
+    logged = aggregate(addressed(feedback, KEY, clock), group, "count(DISTINCT user_id) AS logged")
+    return reported.join(logged, group, "full").fillna(0, ["reported", "logged"]).selectExpr(
+        f"{format_day('day')} AS business_day",
+        *KEY,
+        "reported",
+        "logged",
+        "reported - logged AS surplus",
+        "try_divide(reported, logged) AS ratio",
+    )

@@ -10,7 +10,7 @@ Recommendation" (WWW 2010).
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,26 +22,12 @@ from pacewright.functions.matrices import (
     unpack_matrix,
     vector_columns,
 )
-from pacewright.operators.arms import IS_POOLED, POOLED, arms_with_pooled, listed_arms
-from pacewright.operators.feedback import DIM, add_up, arm_sums, sum_columns, with_pooled
-from pacewright.operators.frames import local_frame, one_of
-from pacewright.operators.models import PARAMS, model_entries, pack_models, solve
+from pacewright.operators.arms import IS_ARM, IS_POOLED, POOLED, arms_with_pooled, expand_arms
+from pacewright.operators.feedback import DIM, BatchSums, sum_columns, with_pooled
+from pacewright.operators.frames import aggregate, local_frame, one_of
+from pacewright.operators.models import PARAMS, entry_columns, model_entries, pack_models, solve
 from pacewright.operators.timeline import align_stamps, first_at_or_after, last_at_or_before
-from pacewright.sources.folders import materialize, materialize_measured
-
-
-@dataclass(frozen=True)
-class BatchSums:
-    """Feedback reduced to sums per batch ``ts`` and ``template_id``, and the batches' stamps."""
-
-    sums: DataFrame
-    stamps: Sequence[str]
-
-
-def reduce_batches(feedback: DataFrame, dim: int = DIM) -> BatchSums:
-    """Scan the log once, so that all later steps work on sums."""
-    sums, seen = materialize_measured(arm_sums(feedback, ["ts"], dim), "collect_set(ts) AS stamps")
-    return BatchSums(sums, sorted(seen["stamps"]))
+from pacewright.sources.folders import materialize
 
 
 def is_untrained(dim: int = DIM) -> str:
@@ -77,7 +63,7 @@ def warm_start(
     defaults = [*identity(dim), *identity(dim), *pooled_theta(dim), *pooled_theta(dim)]
     return joined.selectExpr(
         *keys.columns,
-        "CASE WHEN trained THEN 'trained' WHEN NOT trained THEN 'untrained' ELSE 'new' END AS origin",
+        "if(trained IS NULL, 'new', if(trained, 'trained', 'untrained')) AS origin",
         *(
             f"if(trained, {own}, {default}) AS {name}"
             for (name, own), default in zip(model_entries(dim).items(), defaults, strict=True)
@@ -86,12 +72,14 @@ def warm_start(
 
 
 def linucb_step(
-    version: DataFrame, feedback: DataFrame, previous: DataFrame, dim: int = DIM
+    version: DataFrame, sums: DataFrame, previous: DataFrame, dim: int = DIM
 ) -> DataFrame:
-    """The models of one catalog version after folding exactly the given feedback into them."""
+    """The models of one catalog version after folding in the ``arm_sums`` of some feedback."""
     priors = warm_start(arms_with_pooled(version), previous, dim=dim)
-    arrivals = with_pooled(arm_sums(feedback, dim=dim), dim=dim)
-    totals = _join_arrivals(priors, arrivals, ["template_id"], dim).selectExpr(
+    arrivals = with_pooled(sums, dim=dim).selectExpr(
+        "template_id", *(f"{c} AS new_{c}" for c in sum_columns(dim))
+    )
+    totals = priors.join(arrivals, "template_id", "left").selectExpr(
         "template_id", *(f"{c} + coalesce(new_{c}, 0D) AS {c}" for c in sum_columns(dim))
     )
     return pack_models(solve(totals, dim), ["template_id"], dim)
@@ -114,49 +102,76 @@ def linucb_history(
     marks = (last_at_or_before(batches.stamps, ts) or feedback_ts for ts in versions)
     runs = local_frame(
         catalog.sparkSession,
-        zip(range(len(versions)), versions, marks, strict=True),
-        "run int, ts string, feedback_ts string",
+        zip(count(1), versions, marks),
+        "run int, version string, feedback_ts string",
     )
     arrivals = align_stamps(batches.sums, batches.stamps, first_at_or_after, versions, "version")
-    arrivals = arrivals.selectExpr("version AS ts", "template_id", *sum_columns(dim))
-    keep = [*runs.columns, "template_id"]
-
-    def solved(totals: DataFrame) -> DataFrame:
-        return pack_models(solve(totals.select(*keep, *sum_columns(dim)), dim), keep, dim)
-
-    pooled_priors = warm_start(runs.selectExpr("*", f"'{POOLED}' AS template_id"), previous, dim=dim)
-    pooled = _join_arrivals(pooled_priors, add_up(arrivals, ["ts"], dim), ["ts"], dim)
-    pooled = materialize(solved(_accumulate(pooled, sum_columns(dim), restart="run = 0")))
-
-    starts_from = previous.selectExpr("0 AS run", "template_id", *PARAMS).unionByName(
-        pooled.selectExpr("run + 1 AS run", "template_id", *PARAMS)
+    arrivals = arrivals.join(runs, "version").select("run", "template_id", *sum_columns(dim))
+    stored = previous.selectExpr("0 AS run", "template_id", "true AS listed", *entry_columns(dim))
+
+    pooled_key = f"'{POOLED}' AS template_id"
+    pooled_steps = _merge_steps(
+        stored.where(IS_POOLED),
+        runs.selectExpr("run", pooled_key),
+        arrivals.selectExpr("run", pooled_key, *sum_columns(dim)),
+        dim,
     )
-    listed = listed_arms(catalog.where(one_of("ts", versions))).join(runs, "ts")
-    per_arm = ["ts", "template_id"]
-    arms = _join_arrivals(
-        warm_start(listed, starts_from, ["run"], dim), add_up(arrivals, per_arm, dim), per_arm, dim
+    pooled = materialize(_running_models(attach_pooled_theta(pooled_steps, previous), dim))
+
+    listings = expand_arms(catalog.where(one_of("ts", versions))).withColumnRenamed("ts", "version")
+    listed = listings.join(runs, "version").select("run", "template_id")
+    arm_steps = _merge_steps(stored.where(IS_ARM), listed, arrivals, dim)
+    pooled_before = previous.selectExpr("1 AS run", "template_id", "param_theta").unionByName(
+        pooled.selectExpr("run + 1 AS run", "template_id", "param_theta")
     )
-    before = "OVER (PARTITION BY template_id ORDER BY run)"
-    is_new = f"NOT (lag(run) {before} <=> run - 1)"
-    was_untrained = f"lag({is_identity(matrix_columns('a', dim), dim)}) {before}"
-    arms = _accumulate(arms, matrix_columns("a", dim), restart=is_new)
-    arms = _accumulate(arms, vector_columns("b", dim), restart=f"{is_new} OR {was_untrained}")
-    return solved(arms).unionByName(pooled).drop("run")
+    arms = _running_models(attach_pooled_theta(arm_steps, pooled_before, ["run"]), dim)
+    stamped = arms.unionByName(pooled).join(runs, "run")
+    return stamped.selectExpr("template_id", *PARAMS, "feedback_ts", "version AS ts")
 
 
-def _join_arrivals(priors: DataFrame, sums: DataFrame, keys: list[str], dim: int) -> DataFrame:
-    arrivals = sums.selectExpr(*keys, *(f"{c} AS new_{c}" for c in sum_columns(dim)))
-    return priors.join(arrivals, keys, "left")
+def _merge_steps(stored: DataFrame, listed: DataFrame, arrivals: DataFrame, dim: int) -> DataFrame:
+    """What each run adds to each model it lists. Run 0 brings in the stored sums."""
+    stacked = stored.unionByName(listed.selectExpr("*", "true AS listed"), allowMissingColumns=True)
+    return aggregate(
+        stacked.unionByName(arrivals, allowMissingColumns=True),
+        ["run", "template_id"],
+        "max(listed) AS listed",
+        *(f"coalesce(sum({c}), 0D) AS new_{c}" for c in sum_columns(dim)),
+    ).where("listed")
 
 
-def _accumulate(rows: DataFrame, columns: Sequence[str], restart: str) -> DataFrame:
-    """Replace priors by running totals per model, which begin anew wherever ``restart`` holds."""
-    so_far = "ORDER BY run ROWS UNBOUNDED PRECEDING"
-    stretches = rows.selectExpr("*", f"{restart} AS restart").selectExpr(
-        "*", f"count_if(restart) OVER (PARTITION BY template_id {so_far}) AS stretch"
-    )
-    within = f"OVER (PARTITION BY template_id, stretch {so_far})"
-    return stretches.selectExpr(
-        f"* EXCEPT (restart, stretch, {', '.join(columns)})",
-        *(f"sum(if(restart, {c}, 0D) + coalesce(new_{c}, 0D)) {within} AS {c}" for c in columns),
+def _running_models(steps: DataFrame, dim: int) -> DataFrame:
+    """Add up and solve each model's steps; a window holds one row per run at most.
+
+    A adds up over a spell of consecutive listings, on top of the identity unless the spell goes
+    back to the stored model. b begins anew, from the pooled coefficients, at every run that finds A
+    still at the identity.
+    """
+    a, b = matrix_columns("a", dim), vector_columns("b", dim)
+    times_listed = "row_number() OVER (PARTITION BY template_id ORDER BY run)"
+    in_spell = "PARTITION BY template_id, runs_missed ORDER BY run"
+    earlier = f"OVER ({in_spell} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    so_far = "ROWS UNBOUNDED PRECEDING"
+    since_start = f"OVER (PARTITION BY template_id, runs_missed, starts ORDER BY run {so_far})"
+    totals = (
+        steps.selectExpr("*", f"run + 1 - {times_listed} AS runs_missed")
+        .selectExpr(
+            "*",
+            *(
+                f"if(runs_missed > 0, {unit}, 0D) + coalesce(sum(new_{c}) {earlier}, 0D) AS {c}"
+                for c, unit in zip(a, identity(dim), strict=True)
+            ),
+        )
+        .selectExpr("*", f"{is_identity(a, dim)} AS untrained")
+        .selectExpr("*", f"count_if(untrained) OVER ({in_spell} {so_far}) AS starts")
+        .selectExpr(
+            "run",
+            "template_id",
+            *(f"{c} + new_{c} AS {c}" for c in a),
+            *(
+                f"sum(if(untrained, {prior}, 0D) + new_{c}) {since_start} AS {c}"
+                for c, prior in zip(b, pooled_theta(dim), strict=True)
+            ),
+        )
     )
+    return pack_models(solve(totals.where("run > 0"), dim), ["run", "template_id"], dim)

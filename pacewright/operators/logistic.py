@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame
 
 from pacewright.functions.matrices import dot, upper_pairs, vector_columns
 from pacewright.operators.arms import POOLED, TRAINED_MODELS
-from pacewright.operators.feedback import CLICK, DIM, context, sum_columns, update_terms, valid_features
+from pacewright.operators.feedback import (
+    CLICK,
+    DIM,
+    context,
+    sum_columns,
+    update_terms,
+    valid_features,
+)
 from pacewright.operators.frames import aggregate, each
 from pacewright.operators.models import solve
 from pacewright.operators.skew import Lookup
@@ -62,12 +69,13 @@ def _first_guess(examples: DataFrame, dim: int) -> DataFrame:
         *(f"max(abs({entry})) AS extent{i}" for i, entry in enumerate(x)),
     ).selectExpr("*", "(b0 + 2) / (n_rows + 4) AS rate")
     curvature = "rate * (1 - rate)"
+    offset = f"({curvature} * ln(rate / (1 - rate)) - rate)"
     system = sums.selectExpr(
         "template_id",
         "n_rows",
         *vector_columns("extent", dim),
         *(f"{int(i == j)} + {curvature} * a{i}{j} AS a{i}{j}" for i, j in upper_pairs(dim)),
-        *(f"b{i} + ({curvature} * ln(rate / (1 - rate)) - rate) * a0{i} AS b{i}" for i in range(dim)),
+        *(f"b{i} + {offset} * a0{i} AS b{i}" for i in range(dim)),
     )
     return solve(system, dim).selectExpr(
         "template_id",
@@ -99,7 +107,10 @@ def _newton_pass(examples: DataFrame, models: Lookup, dim: int) -> DataFrame:
         terms,
         ["template_id"],
         "sum(loss) AS loss",
-        *(f"{int(i == j)} + sum(curvature * {x[i]} * {x[j]}) AS a{i}{j}" for i, j in upper_pairs(dim)),
+        *(
+            f"{int(i == j)} + sum(curvature * {x[i]} * {x[j]}) AS a{i}{j}"
+            for i, j in upper_pairs(dim)
+        ),
         *(f"sum(residual * {x[i]}) AS pull{i}" for i in range(dim)),
     )
     system = sums.join(models.rows, "template_id").selectExpr(

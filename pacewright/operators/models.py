@@ -20,7 +20,7 @@ from pacewright.functions.matrices import (
     vector_columns,
 )
 from pacewright.functions.vectors import format_vector, is_vector, parse_vector
-from pacewright.operators.feedback import DIM
+from pacewright.operators.feedback import DIM, sum_columns
 from pacewright.operators.frames import with_evaluated
 
 PARAMS = ["param_a", "param_ani", "param_b", "param_theta"]
@@ -38,15 +38,17 @@ def import_models(text_models: DataFrame, dim: int = DIM) -> DataFrame:
     A text snapshot counts as having taken in all feedback up to its own stamp.
     """
     lengths = dict(zip(PARAMS, [dim * dim, dim * dim, dim, dim], strict=True))
-    parsed = with_evaluated(text_models, *(f"{parse_vector(p)} AS {p}_numbers" for p in PARAMS))
+    parsed = with_evaluated(text_models, *(f"{parse_vector(p)} AS parsed_{p}" for p in PARAMS))
 
     def checked(param: str) -> str:
-        fault = f"'{param} of', template_id, 'at', ts, 'is not a vector of {lengths[param]} numbers'"
-        numbers = f"{param}_numbers"
+        numbers, length = f"parsed_{param}", lengths[param]
+        fault = f"'{param} of', template_id, 'at', ts, 'is not a vector of {length} numbers'"
         failure = f"raise_error(concat_ws(' ', {fault}))"
-        return f"if({is_vector(numbers, lengths[param])}, {numbers}, {failure}) AS {param}"
+        return f"if({is_vector(numbers, length)}, {numbers}, {failure}) AS checked_{param}"
 
-    return parsed.selectExpr("template_id", *map(checked, PARAMS), "ts AS feedback_ts", "ts")
+    return with_evaluated(parsed, *map(checked, PARAMS)).selectExpr(
+        "template_id", *(f"checked_{p} AS {p}" for p in PARAMS), "ts AS feedback_ts", "ts"
+    )
 
 
 def export_models(models: DataFrame) -> DataFrame:
@@ -93,6 +95,14 @@ def solve(sums: DataFrame, dim: int = DIM) -> DataFrame:
     )
 
 
+def recompute(models: DataFrame, dim: int = DIM) -> DataFrame:
+    """Stored models with their inverse and coefficients worked out anew from their sums."""
+    keep = models.drop(*PARAMS).columns
+    entries = model_entries(dim)
+    sums = models.selectExpr(*keep, *(f"{entries[c]} AS {c}" for c in sum_columns(dim)))
+    return pack_models(solve(sums, dim), keep, dim)
+
+
 def _solve_closed_form(sums: DataFrame) -> DataFrame:
     """The 3 by 3 case by cofactors, which stays in the JVM.
 

@@ -8,9 +8,9 @@ Wherever a key is repeated, each column takes its largest non-null value.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from pacewright.functions.clock import DEFAULT_CLOCK, ON_GRID, Clock, Tick
+from pacewright.functions.clock import DEFAULT_CLOCK, ON_GRID, Clock, Tick, count_resets
 from pacewright.operators.frames import aggregate, each, local_frame, one_of
 from pacewright.sources.buckets import Bucket
 
@@ -59,16 +59,6 @@ def expand_buckets(plan: DataFrame, buckets: Sequence[Bucket]) -> DataFrame:
     )
 
 
-def with_bucket_settings(rows: DataFrame, buckets: Sequence[Bucket]) -> DataFrame:
-    """Add the settings of each row's bucket."""
-
-    def setting(name: str) -> str:
-        cases = " ".join(f"WHEN {b.iscons}L THEN {float(getattr(b, name))!r}D" for b in buckets)
-        return f"CASE iscons {cases} END AS {name}"
-
-    return rows.selectExpr("*", *map(setting, _SETTINGS))
-
-
 def planned_ticks(inputs: PacingInputs) -> list[Tick]:
     """The ticks that find a campaign in their own plan slot, in time order."""
     filled = inputs.plan.where(f"job_id IS NOT NULL AND {ON_GRID}").select(*SLOT).distinct()
@@ -84,56 +74,78 @@ def pacing_errors(
     """Target, budget and delivery of every planned campaign and bucket at each tick.
 
     A tick reads its own plan slot unless ``slot`` fixes one for the whole day. Without ``ticks``,
-    all that find plan rows are used. Two columns serve the controllers: ``run`` numbers the ticks
-    from 0, and ``period`` numbers the stretches between daily resets.
+    all that find plan rows are used. For the controllers, rows also carry their bucket's settings,
+    ``run``, which numbers the ticks from 0, and ``period``, which counts the daily resets so far.
 
     Plan rows and reports are stacked and grouped rather than joined. One shuffle with map-side
     merging then removes the repeats of both sides and matches them, however often a key occurs.
+    Buckets cross that shuffle as columns and become rows only after it.
     """
     if ticks is None:
         ticks = planned_ticks(inputs)
-    plan_slots = [(t.plan_day, *(slot or (t.local.hour, t.local.minute))) for t in ticks]
-    report_slots = [(t.ts[:8], t.source.hour, t.source.minute) for t in ticks]
+    calendar = _Calendar(inputs.plan.sparkSession, ticks, slot)
+    codes = [bucket.iscons for bucket in inputs.buckets]
 
-    targets = expand_buckets(_rows_at(inputs.plan, plan_slots), inputs.buckets)
-    reports = _rows_at(inputs.consumption, report_slots).where(
-        one_of("iscons", [bucket.iscons for bucket in inputs.buckets])
-    )
-    stacked = targets.selectExpr("run", *KEY, "true AS planned", "target", "budget").unionByName(
-        reports.select("run", *KEY, "consumed_uv_num"), allowMissingColumns=True
-    )
+    # A fixed slot is copied to every tick of its day, so its repeats have to go first.
+    plan = merge_plan_slots(inputs.plan) if slot else inputs.plan
+    targets = calendar.rows_read(plan, "plan").selectExpr("*", "true AS planned")
+    reports = calendar.rows_read(inputs.consumption.where(one_of("iscons", codes)), "report")
     merged = aggregate(
-        stacked, ["run", *KEY], *each("max", ["planned", "target", "budget", "consumed_uv_num"])
+        targets.unionByName(reports, allowMissingColumns=True),
+        ["run", "job_id"],
+        *each("max", ["planned", "num", "target_num"]),
+        *(
+            f"max(consumed_uv_num) FILTER (WHERE iscons = {code}L) AS count{n}"
+            for n, code in enumerate(codes)
+        ),
     )
-    used = "coalesce(consumed_uv_num, 0)"
+    own_count = " ".join(f"WHEN {code}L THEN count{n}" for n, code in enumerate(codes))
+    used = "coalesce(consumed, 0)"
     return (
-        merged.where("planned")
-        .join(_calendar(inputs, ticks), "run")
+        expand_buckets(merged.where("planned").join(calendar.ticks, "run"), inputs.buckets)
+        .selectExpr("*", f"CASE iscons {own_count} END AS consumed")
         .selectExpr(
-            "* EXCEPT (planned, consumed_uv_num)",
+            *calendar.ticks.columns,
+            *KEY,
+            *_SETTINGS,
+            "target",
+            "budget",
             f"{used} AS used",
             f"target - {used} AS shortfall",
-            "consumed_uv_num IS NOT NULL AS reported",
+            "consumed IS NOT NULL AS reported",
             f"coalesce({used} >= budget, false) AS exhausted",
         )
     )
 
 
-def _rows_at(rows: DataFrame, slots: Sequence[tuple[str, int, int]]) -> DataFrame:
-    """Campaign rows at each slot, tagged with the slot's place in the list as ``run``."""
-    reaches_scan = [one_of(column, [slot[n] for slot in slots]) for n, column in enumerate(SLOT)]
-    numbered = [(run, *slot) for run, slot in enumerate(slots)]
-    runs = local_frame(rows.sparkSession, numbered, "run int, ds string, hh int, mm int")
-    return rows.where(" AND ".join(["job_id IS NOT NULL", *reaches_scan])).join(runs, SLOT)
-
+class _Calendar:
+    """The ticks of one query, with the ``plan`` slot and the ``report`` slot that each reads."""
+
+    def __init__(self, spark: SparkSession, ticks: Sequence[Tick], slot: tuple[int, int] | None):
+        self._slots = {
+            "plan": [(t.plan_day, *(slot or (t.local.hour, t.local.minute))) for t in ticks],
+            "report": [(t.source_day, t.source.hour, t.source.minute) for t in ticks],
+        }
+        entries = enumerate(zip(count_resets(ticks), ticks, *self._slots.values(), strict=True))
+        self._table = local_frame(
+            spark,
+            [
+                (run, period, tick.ts, tick.business_day, tick.day_start, *plan, *report)
+                for run, (period, tick, plan, report) in entries
+            ],
+            "run int, period int, ts string, business_day string, day_start boolean, "
+            + ", ".join(f"{side}_day string, {side}_hh int, {side}_mm int" for side in self._slots),
+        )
+        self.ticks = self._table.select(
+            "run", "period", "ts", "business_day", "day_start", "plan_day"
+        )
 
-def _calendar(inputs: PacingInputs, ticks: Sequence[Tick]) -> DataFrame:
-    rows, period = [], 0
-    for run, tick in enumerate(ticks):
-        period += tick.day_start
-        rows.append((run, period, tick.ts, tick.business_day, tick.plan_day, tick.day_start))
-    schema = "run int, period int, ts string, business_day string, plan_day string, day_start boolean"
-    return local_frame(inputs.plan.sparkSession, rows, schema)
+    def rows_read(self, rows: DataFrame, side: str) -> DataFrame:
+        """Campaign rows of one side, each with the ``run`` of every tick that reads it."""
+        slots = self._slots[side]
+        reaches_scan = [one_of(name, [slot[n] for slot in slots]) for n, name in enumerate(SLOT)]
+        runs = self._table.selectExpr("run", f"{side}_day ds", f"{side}_hh hh", f"{side}_mm mm")
+        return rows.where(" AND ".join(["job_id IS NOT NULL", *reaches_scan])).join(runs, SLOT)
 
 
 def _settings_of(bucket: Bucket) -> str:

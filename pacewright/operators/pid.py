@@ -11,13 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from pacewright.functions.clock import Tick
-from pacewright.operators.pacing import (
-    KEY,
-    PacingInputs,
-    join_previous_state,
-    pacing_errors,
-    with_bucket_settings,
-)
+from pacewright.operators.pacing import KEY, PacingInputs, join_previous_state, pacing_errors
 
 _ERROR_DELTA = "CASE WHEN day_start THEN 0 ELSE shortfall - coalesce(previous_p_t, 0) END"
 _DUAL = """
@@ -41,9 +35,9 @@ def pid_history(
 ) -> DataFrame:
     """What :func:`pid_step` gives tick after tick, in one query.
 
-    ``ticks`` are successive ticks that find plan rows. The recurrence is a running sum that begins
-    anew wherever the price does not build on the row before. A window holds one key from one daily
-    reset to the next, so its size does not grow with the data.
+    ``ticks`` are successive ticks that find plan rows, though they may skip ahead to a daily reset.
+    The recurrence is a running sum that begins anew wherever the price does not build on the row
+    before. A window holds one key from one reset to the next, so it does not grow with the data.
     """
     in_order = "PARTITION BY job_id, iscons, period ORDER BY run"
     so_far = "ROWS UNBOUNDED PRECEDING"
@@ -76,5 +70,4 @@ def pid_history(
 def _errors_with_state(
     inputs: PacingInputs, ticks: Sequence[Tick], previous: DataFrame | None
 ) -> DataFrame:
-    errors = with_bucket_settings(pacing_errors(inputs, ticks), inputs.buckets)
-    return join_previous_state(errors, previous, dual="double", p_t="bigint")
+    return join_previous_state(pacing_errors(inputs, ticks), previous, dual="double", p_t="bigint")

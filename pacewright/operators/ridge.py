@@ -8,9 +8,9 @@ from pacewright.functions.clock import stamp_seconds
 from pacewright.functions.matrices import dot, named, pack_vector, upper_pairs, vector_columns
 from pacewright.operators.arms import IS_ARM, POOLED
 from pacewright.operators.evaluation import squared_error, with_prediction
-from pacewright.operators.feedback import DIM, add_up, sum_columns, with_pooled
+from pacewright.operators.feedback import DIM, BatchSums, add_up, sum_columns, with_pooled
 from pacewright.operators.frames import aggregate
-from pacewright.operators.linucb import BatchSums, attach_pooled_theta, pooled_theta
+from pacewright.operators.linucb import attach_pooled_theta, pooled_theta
 from pacewright.operators.models import solve
 
 PENALTIES = (1, 10, 100, 1000, 10000)
@@ -53,16 +53,17 @@ def search_penalties(
         "bigint(sum(test_a00)) AS n_test",
         f"sum({squared_error(vector_columns('theta', dim), 'test_')}) / sum(test_a00) AS mse",
     )
+    # One row per penalty.
     ranked = aggregate(
-        errors, [], "collect_list(struct(*)) AS trials", "min(struct(mse, penalty)).penalty AS winner"
+        errors, [], "collect_list(struct(*)) AS trials", "min(struct(mse, penalty)) AS winner"
     )
     return ranked.selectExpr("inline(trials)", "winner").selectExpr(
-        "* EXCEPT (winner)", "penalty = winner AS best"
+        "* EXCEPT (winner)", "penalty = winner.penalty AS best"
     )
 
 
 def train_click_predictor(batches: BatchSums, dim: int = DIM) -> DataFrame:
-    """``param_theta`` per arm and pooled, shrunk by the penalty that did best on the last batches."""
+    """``param_theta`` per arm and pooled, shrunk by the best penalty on the last batches."""
     penalty = _UNVALIDATED_PENALTY
     if len(batches.stamps) > 1:
         three_quarters = batches.stamps[len(batches.stamps) * 3 // 4 - 1]

@@ -10,7 +10,8 @@ from pacewright.operators.linucb import warm_start
 from pacewright.operators.pacing import KEY
 from pacewright.operators.skew import Lookup
 
-EXPLORATION_WEIGHT = 0.2
+# The weight of the exploration bonus.
+ALPHA = 0.2
 
 _PER_ARM = ["template_id", "mean", "width", "score"]
 
@@ -32,9 +33,9 @@ def arm_menu(catalog: DataFrame, models: DataFrame, dim: int = DIM) -> Lookup:
 
 
 def score_arms(
-    candidates: DataFrame, menu: Lookup, alpha: float = EXPLORATION_WEIGHT, dim: int = DIM
+    candidates: DataFrame, menu: Lookup, alpha: float = ALPHA, dim: int = DIM
 ) -> DataFrame:
-    """Each candidate with a valid feature against each arm of its campaign in a one-version menu."""
+    """Each candidate with a valid feature against its campaign's arms in a one-version menu."""
     paired = menu.join(valid_features(candidates, dim), ["job_id"])
     return paired.selectExpr(
         *(column for column in candidates.columns if column != "feature"),
@@ -54,15 +55,11 @@ def best_arms(scores: DataFrame) -> DataFrame:
 
 
 def make_offers(
-    candidates: DataFrame,
-    menu: Lookup,
-    terms: Lookup,
-    alpha: float = EXPLORATION_WEIGHT,
-    dim: int = DIM,
+    candidates: DataFrame, menu: Lookup, terms: Lookup, alpha: float = ALPHA, dim: int = DIM
 ) -> DataFrame:
     """Known users' best arms that score above 0, for keys found in ``terms`` and with its columns.
 
     Candidates of other keys are dropped before they are scored.
     """
-    known = candidates.where("user_id IS NOT NULL").select("candidate_id", "user_id", *KEY, "feature")
+    known = candidates.select("candidate_id", "user_id", *KEY, "feature").dropna()
     return best_arms(score_arms(terms.join(known, KEY), menu, alpha, dim)).where("score > 0")

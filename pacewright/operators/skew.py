@@ -16,17 +16,54 @@ from pacewright.sources.folders import materialize, materialize_measured
 BROADCAST_BYTES_SETTING = "spark.pacewright.maxBroadcastBytes"
 SHARD_ROWS_SETTING = "spark.pacewright.rowsPerShard"
 
-_DEFAULT_BROADCAST_BYTES = 64 * 2**20
+_DEFAULT_BROADCAST_BYTES = 128 * 2**20
 _DEFAULT_SHARD_ROWS = 250_000
-_MAX_HOT_KEYS = 100_000
-_BYTES_PER_FIELD = 16
+_MAX_HOT_KEYS = 1_000_000
+_BYTES_PER_FIELD = 8
+_BYTES_PER_ROW = 48
+
+
+class Shards:
+    """Splits every key with too many rows into numbered shards of bounded size.
+
+    What is broadcast is two numbers for each of the million heaviest keys at most. No other key
+    can hold more than a millionth of the rows. Keys are known by their hash, which covers null keys
+    too; two keys that share a hash merely get more shards than they need.
+    """
+
+    def __init__(self, facts: DataFrame, keys: Sequence[str]):
+        self.keys = [*keys, "shard"]
+        self._key_hash = F.xxhash64(*keys)
+        sizes = aggregate(
+            facts.withColumn("key_hash", self._key_hash),
+            ["key_hash"],
+            f"ceil(count(*) / {shard_rows(facts)}) AS n_shards",
+        )
+        heaviest = sizes.where("n_shards > 1").orderBy(F.desc("n_shards")).limit(_MAX_HOT_KEYS)
+        self._hot = F.broadcast(materialize(heaviest))
+
+    def deal(self, facts: DataFrame, by: str = "monotonically_increasing_id()") -> DataFrame:
+        """Give each row one ``shard`` of its key.
+
+        Without a unique column to go ``by``, rows are dealt by position, so that exact copies
+        spread too. They must then come from files, where a retried task finds the same positions.
+        """
+        return self._with_shard(facts, f"pmod(xxhash64({by}), coalesce(n_shards, 1))")
+
+    def replicate(self, lookup: DataFrame) -> DataFrame:
+        """Repeat each row for every ``shard`` of its key."""
+        return self._with_shard(lookup, "explode(sequence(0L, coalesce(n_shards, 1) - 1))")
+
+    def _with_shard(self, rows: DataFrame, shard: str) -> DataFrame:
+        sized = rows.withColumn("key_hash", self._key_hash).join(self._hot, "key_hash", "left")
+        return sized.selectExpr(*rows.columns, f"{shard} AS shard")
 
 
 class Lookup:
     """A table of scalar columns, materialized and measured so that it can be joined safely.
 
     Within the size limit it is broadcast and the other side is not shuffled at all. Beyond it, hot
-    keys are split into shards. Further ``measures`` are taken in the same pass, into ``measured``.
+    keys are split into shards. Further ``measures`` are taken with the size, into ``measured``.
     """
 
     def __init__(self, rows: DataFrame, *measures: str):
@@ -44,42 +81,16 @@ class Lookup:
         limit = _setting(facts, BROADCAST_BYTES_SETTING, _DEFAULT_BROADCAST_BYTES)
         if self.measured["bytes"] <= limit:
             return facts, F.broadcast(self.rows), list(keys)
-        return shard_hot_keys(facts, self.rows, keys)
+        shards = Shards(facts, keys)
+        return shards.deal(facts), shards.replicate(self.rows).hint("merge"), shards.keys
 
     def narrowed(self, *expressions: str, where: str = "true") -> "Lookup":
-        """Fewer columns or rows, for which the measured size still is a bound."""
+        """A projection that is no wider, so that the measured size still is a bound."""
         part = copy(self)
         part.rows = self.rows.where(where).selectExpr(*expressions)
         return part
 
 
-def shard_hot_keys(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Deal each hot key's facts over shards of bounded size, and copy its lookup rows to each.
-
-    Only the heaviest keys are split, which bounds the list that is broadcast; no other key can
-    hold more than a 100,000th of the rows. Rows are dealt by position so that exact copies spread
-    too. Pass facts that come from files, whose positions are the same when a task is retried.
-    """
-    keys = list(keys)
-    # Structs compare equal on null fields, so a mass of null keys is spread as well.
-    hot_key = F.struct(*keys)
-    facts, lookup = facts.withColumn("hot_key", hot_key), lookup.withColumn("hot_key", hot_key)
-    sizes = aggregate(facts, ["hot_key"], f"ceil(count(*) / {shard_rows(facts)}) AS n_shards")
-    hot = materialize(sizes.where("n_shards > 1").orderBy(F.desc("n_shards")).limit(_MAX_HOT_KEYS))
-
-    def with_shard(rows: DataFrame, shard: str) -> DataFrame:
-        sized = rows.join(F.broadcast(hot), "hot_key", "left")
-        return sized.selectExpr("* EXCEPT (hot_key, n_shards)", f"{shard} AS shard")
-
-    return (
-        with_shard(facts, "pmod(xxhash64(monotonically_increasing_id()), coalesce(n_shards, 1))"),
-        with_shard(lookup, "explode(sequence(0L, coalesce(n_shards, 1) - 1))"),
-        [*keys, "shard"],
-    )
-
-
 def shard_rows(rows: DataFrame) -> int:
     """How many rows of one key a single task should be given."""
     return _setting(rows, SHARD_ROWS_SETTING, _DEFAULT_SHARD_ROWS)
@@ -87,7 +98,7 @@ def shard_rows(rows: DataFrame) -> int:
 
 def _size_measure(rows: DataFrame) -> str:
     texts = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
-    per_row = " + ".join([f"{_BYTES_PER_FIELD * len(rows.columns)}L", *texts])
+    per_row = " + ".join([f"{_BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns)}L", *texts])
     return f"coalesce(sum({per_row}), 0) AS bytes"
 
 

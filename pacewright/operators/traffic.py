@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from pacewright.functions.clock import stamp_seconds
+from pacewright.functions.clock import DEFAULT_CLOCK, TICK_SECONDS, Clock, floor_to, stamp_seconds
 from pacewright.operators.arms import POOLED, split_arm_ids
 from pacewright.operators.feedback import CLICK, DIM, context, valid_features
 from pacewright.operators.frames import aggregate
 from pacewright.operators.pacing import KEY
+from pacewright.operators.reach import addressed
 
 
 def bucket_lift(feedback: DataFrame) -> DataFrame:
@@ -38,14 +39,43 @@ def bucket_lift(feedback: DataFrame) -> DataFrame:
 
 def template_rollup(feedback: DataFrame) -> DataFrame:
     """Sends, clicks and exact reach per arm, main template, sub template and overall."""
-    levels = f"stack(4, 'arm', template_id, 'main', main, 'sub', sub, 'all', '{POOLED}')"
+    names = f"posexplode(array(template_id, main, sub, '{POOLED}')) AS (depth, name)"
     return aggregate(
-        split_arm_ids(feedback).selectExpr("user_id", "is_clicked", f"{levels} AS (level, name)"),
-        ["level", "name"],
+        split_arm_ids(feedback).selectExpr("user_id", "is_clicked", names),
+        ["depth", "name"],
         "count(*) AS n_impressions",
         f"count_if({CLICK}) AS n_clicks",
         "count(DISTINCT user_id) AS n_users",
-    ).selectExpr("*", "n_clicks / n_impressions AS click_rate")
+    ).selectExpr(
+        "array('arm', 'main', 'sub', 'all')[depth] AS level",
+        "* EXCEPT (depth)",
+        "n_clicks / n_impressions AS click_rate",
+    )
+
+
+def message_fatigue(feedback: DataFrame, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+    """Click rate by how many messages the user had in the business day's earlier quarter hours.
+
+    Counts are banded by powers of two. Messages are counted per user and quarter hour first, so
+    even the most messaged user's window holds no more than a day's ticks.
+    """
+    tick = floor_to("sent", TICK_SECONDS)
+    sent = addressed(feedback, [], clock).selectExpr("*", f"{tick} AS tick")
+    bursts = aggregate(
+        sent, ["user_id", "day", "tick"], "count(*) AS n", f"count_if({CLICK}) AS clicks"
+    )
+    so_far = "OVER (PARTITION BY user_id, day ORDER BY tick ROWS UNBOUNDED PRECEDING)"
+    banded = bursts.selectExpr("*", f"sum(n) {so_far} - n AS earlier").selectExpr(
+        "*", "if(earlier = 0, 0L, shiftleft(1L, length(bin(earlier)) - 1)) AS min_earlier"
+    )
+    return aggregate(
+        banded,
+        ["min_earlier"],
+        "greatest(2 * min_earlier - 1, 0) AS max_earlier",
+        "sum(n) AS n_impressions",
+        "sum(clicks) AS n_clicks",
+        "sum(clicks) / sum(n) AS click_rate",
+    )
 
 
 def feature_drift(feedback: DataFrame, dim: int = DIM) -> DataFrame:
@@ -54,15 +84,14 @@ def feature_drift(feedback: DataFrame, dim: int = DIM) -> DataFrame:
     The earlier rows' variance is put together from the batches' own moments. Means are taken
     relative to the first batch's, so that a large common offset costs no precision.
     """
-    features = context(dim)[1:]
-    profiles = [
+    profiles = ", ".join(
         f"""struct('{f}' AS feature_name, count(*) AS n_rows, avg({f}) AS mean_value,
                    stddev_pop({f}) AS std_value, min({f}) AS min_value, max({f}) AS max_value)"""
-        for f in features
-    ]
+        for f in context(dim)[1:]
+    )
     in_order = "PARTITION BY feature_name ORDER BY ts"
     batches = (
-        aggregate(valid_features(feedback, dim), ["ts"], f"array({', '.join(profiles)}) AS profiles")
+        aggregate(valid_features(feedback, dim), ["ts"], f"array({profiles}) AS profiles")
         .selectExpr("ts", "inline(profiles)")
         .selectExpr("*", f"mean_value - first(mean_value) OVER ({in_order}) AS offset")
     )
@@ -71,7 +100,7 @@ def feature_drift(feedback: DataFrame, dim: int = DIM) -> DataFrame:
     pooled = batches.selectExpr(
         "*",
         f"sum(n_rows * offset) {earlier} / {n_earlier} AS centre",
-        f"sum(n_rows * (std_value * std_value + offset * offset)) {earlier} / {n_earlier} AS square",
+        f"sum(n_rows * (pow(std_value, 2) + pow(offset, 2))) {earlier} / {n_earlier} AS square",
         f"min(min_value) {earlier} < max(max_value) {earlier} AS varied",
     )
     shift = "try_divide(offset - centre, sqrt(square - centre * centre))"

@@ -4,7 +4,7 @@ Arrays are summed in long form, one row per position. Spark's partial aggregatio
 number per model and position, so a model with very many terms costs no more memory than any other.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,17 +13,16 @@ from pyspark.sql import DataFrame
 from pacewright.functions import linalg
 from pacewright.functions.vectors import is_vector, parse_vector
 from pacewright.operators.frames import aggregate, with_evaluated
-from pacewright.operators.skew import shard_hot_keys
+from pacewright.operators.skew import Shards
 
 MODEL_KEY = ["template_id", "dim"]
 
 _DOT_USABLE = is_vector("dot_numbers", "dim * dim")
 _REWARD_USABLE = is_vector("b_x_numbers", "dim")
-_IN_POSITION_ORDER = "sort_array(collect_list(struct(pos, total)){}).total"
 
 
 def sum_by_position(rows: DataFrame, keys: Sequence[str], values: str) -> DataFrame:
-    """Add up arrays per key: one row per ``pos`` with the ``total`` of its ``n_terms`` non-nulls."""
+    """Add up arrays per key: for each ``pos``, the ``total`` of its ``n_terms`` non-nulls."""
     entries = rows.selectExpr(*keys, f"posexplode({values}) AS (pos, entry)")
     return aggregate(entries, [*keys, "pos"], "count(entry) AS n_terms", "sum(entry) AS total")
 
@@ -37,7 +36,7 @@ def invert_models(terms: DataFrame) -> DataFrame:
     """Per model, the row-major ``inverse`` of the identity plus its usable ``dot`` terms."""
     values = _numbers_or_nulls("dot", "dim * dim", _DOT_USABLE)
     totals = sum_by_position(_parsed(terms, "dot"), MODEL_KEY, values)
-    gathered = aggregate(totals, MODEL_KEY, f"{_IN_POSITION_ORDER.format('')} AS gram")
+    gathered = aggregate(totals, MODEL_KEY, f"{_gathered()} AS gram")
     return _with_ridge_inverse(gathered, "dim")
 
 
@@ -48,36 +47,32 @@ def solve_models(terms: DataFrame) -> DataFrame:
         _sum_where(terms, usable, usable),
         MODEL_KEY,
         "max(n_terms) AS n_terms",
-        _IN_POSITION_ORDER.format(" FILTER (WHERE term = 'dot')") + " AS gram",
-        _IN_POSITION_ORDER.format(" FILTER (WHERE term = 'b_x')") + " AS b",
+        _gathered("term = 'dot'") + " AS gram",
+        _gathered("term = 'b_x'") + " AS b",
     )
     products = "zip_with(slice(inverse, i * dim + 1, dim), b, (m, v) -> m * coalesce(v, 0D))"
     theta = f"transform(b, (entry, i) -> aggregate({products}, 0D, (total, p) -> total + p))"
-    return _with_ridge_inverse(gathered, "dim").selectExpr(*MODEL_KEY, "n_terms", f"{theta} AS theta")
+    inverted = _with_ridge_inverse(gathered, "dim")
+    return inverted.selectExpr(*MODEL_KEY, "n_terms", f"{theta} AS theta")
 
 
 def confidence_widths(embeddings: DataFrame, length: int) -> DataFrame:
     """``sqrt(x' inverse(A) x)`` for every embedding, where A is its label's design matrix.
 
-    ``x`` is 1 followed by the embedding. Tasks multiply out their own rows and only the partial
-    matrices are shuffled. For the widths, a label's rows meet its inverse in shards of bounded
-    size, so the matrix travels once per shard and not once per row.
+    ``x`` is 1 followed by the embedding. A label's rows are cut into shards of bounded size. Each
+    shard is multiplied out by itself, and later meets the inverse of the summed matrices, so a
+    matrix travels once per shard and not once per row.
     """
     dim = length + 1
-    usable = is_vector("cast(embedding AS array<double>)", length)
-    rows = embeddings.where(f"label IS NOT NULL AND {usable}")
 
-    def design(table: pa.Table) -> np.ndarray:
-        x = np.ones((table.num_rows, dim))
-        x[:, 1:] = table["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, length)
+    def design(shard: pa.Table) -> np.ndarray:
+        x = np.ones((shard.num_rows, dim))
+        x[:, 1:] = shard["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, length)
         return x
 
-    def partial_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            labels, starts = np.unique(table["label"].to_numpy(), return_index=True)
-            for n, x in enumerate(np.split(design(table), starts)[1:]):
-                yield pa.record_batch({"label": labels[n : n + 1], "gram": [(x.T @ x).ravel()]})
+    def gram(shard: pa.Table) -> pa.Table:
+        x = design(shard)
+        return pa.table({"label": shard["label"][:1], "gram": [(x.T @ x).ravel()]})
 
     def widths(shard: pa.Table, model: pa.Table) -> pa.Table:
         x = design(shard)
@@ -85,13 +80,20 @@ def confidence_widths(embeddings: DataFrame, length: int) -> DataFrame:
         width = np.sqrt(np.einsum("ij,ij->i", x @ inverse, x))
         return shard.select(["vec_id", "label"]).append_column("width", pa.array(width))
 
-    by_label = rows.select("label", "embedding").sortWithinPartitions("label")
-    grams = by_label.mapInArrow(partial_grams, "label int, gram array<double>")
+    labelled = embeddings.where("label IS NOT NULL")
+    shards = Shards(labelled, ["label"])
+    usable = labelled.where(is_vector("cast(embedding AS array<double>)", length))
+    rows = shards.deal(usable, by="vec_id").groupBy(*shards.keys)
+    grams = rows.applyInArrow(gram, "label int, gram array<double>")
     totals = sum_by_position(grams, ["label"], "gram")
-    gathered = aggregate(totals, ["label"], f"{_IN_POSITION_ORDER.format('')} AS gram")
-    rows, models, keys = shard_hot_keys(rows, _with_ridge_inverse(gathered, dim), ["label"])
-    shards = rows.groupBy(*keys).cogroup(models.groupBy(*keys))
-    return shards.applyInArrow(widths, "vec_id bigint, label int, width double")
+    models = _with_ridge_inverse(aggregate(totals, ["label"], f"{_gathered()} AS gram"), dim)
+    paired = rows.cogroup(shards.replicate(models).groupBy(*shards.keys))
+    return paired.applyInArrow(widths, "vec_id bigint, label int, width double")
+
+
+def _gathered(where: str = "true") -> str:
+    """An aggregate that puts the totals of one model back into an array, in order of position."""
+    return f"sort_array(collect_list(struct(pos, total)) FILTER (WHERE {where})).total"
 
 
 def _parsed(terms: DataFrame, *columns: str) -> DataFrame:

@@ -5,48 +5,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pacewright.functions.clock import DEFAULT_CLOCK
 from pacewright.operators import allocation, clearing
 from pacewright.operators.knapsack import knapsack_step
-from pacewright.operators.models import import_models
 from pacewright.operators.pacing import KEY
-from pacewright.operators.scoring import (
-    EXPLORATION_WEIGHT,
-    arm_menu,
-    best_arms,
-    make_offers,
-    score_arms,
-)
+from pacewright.operators.scoring import ALPHA, arm_menu, best_arms, make_offers, score_arms
 from pacewright.operators.skew import Lookup
 from pacewright.operators.timeline import latest_snapshot
-from pacewright.plans.inputs import PACING_TICK, read_pacing_inputs
+from pacewright.plans.inputs import PACING_TICK, read_newest_models, read_pacing_inputs
+from pacewright.plans.registry import job
 from pacewright.session import run_together
 from pacewright.sources.folders import state_folder
 from pacewright.sources.partitioned import SnapshotTable
-from pacewright.sources.tables import read_checked, read_table
+from pacewright.sources.tables import check_schemas, read_table
 
 
+@job
 def ucb_scores(
-    spark: SparkSession, data_dir: str, *, tick: str = PACING_TICK, alpha: float = EXPLORATION_WEIGHT
+    spark: SparkSession, data_dir: str, *, tick: str = PACING_TICK, alpha: float = ALPHA
 ) -> DataFrame:
-    """Score every candidate against every arm of its campaign: click rate plus exploration bonus."""
+    """Score every candidate against its campaign's arms: click rate plus exploration bonus."""
     candidates = read_table(spark, data_dir, "send_candidates")
-    scores = score_arms(candidates, read_menu(spark, data_dir, tick), alpha)
+    scores = score_arms(candidates, _read_menu(spark, data_dir, tick), alpha)
     return scores.select("candidate_id", "template_id", "mean", "width", "score")
 
 
+@job
 def best_arm(
-    spark: SparkSession, data_dir: str, *, tick: str = PACING_TICK, alpha: float = EXPLORATION_WEIGHT
+    spark: SparkSession, data_dir: str, *, tick: str = PACING_TICK, alpha: float = ALPHA
 ) -> DataFrame:
     """Choose for every candidate the arm with the highest upper confidence score."""
     candidates = read_table(spark, data_dir, "send_candidates").drop("queued_at")
-    chosen = best_arms(score_arms(candidates, read_menu(spark, data_dir, tick), alpha))
+    chosen = best_arms(score_arms(candidates, _read_menu(spark, data_dir, tick), alpha))
     return chosen.select("candidate_id", "user_id", *KEY, "template_id", "score", "n_arms")
 
 
+@job
 def paced_allocation(
     spark: SparkSession, data_dir: str, *, tick: str = PACING_TICK, state_dir: str | None = None
 ) -> DataFrame:
     """Write the tick's send list: each user's offer with the highest score times dual price."""
     menu, prices = read_menu_and_prices(spark, data_dir, tick)
-    offers = make_offers(read_checked(spark, data_dir, "send_candidates"), menu, prices)
+    offers = make_offers(read_table(spark, data_dir, "send_candidates"), menu, prices)
     send_lists = SnapshotTable(
         state_folder(spark, state_dir) / "send_list", f"{allocation.SEND_SCHEMA}, ts string"
     )
@@ -54,39 +51,48 @@ def paced_allocation(
     return send_lists.snapshot(tick).drop("ts")
 
 
+@job
 def capped_allocation(spark: SparkSession, data_dir: str, *, tick: str = PACING_TICK) -> DataFrame:
     """Assign users best score first, one message each, within what each key still has to send."""
     return allocation.allocate_within_capacity(_open_offers(spark, data_dir, tick))
 
 
+@job
 def clearing_prices(spark: SparkSession, data_dir: str, *, tick: str = PACING_TICK) -> DataFrame:
     """Solve for the prices at which the queued audience fits every key's remaining budget."""
     return clearing.clearing_prices(_open_offers(spark, data_dir, tick))
 
 
-def read_menu(spark: SparkSession, data_dir: str, tick: str) -> Lookup:
+def _read_menu(spark: SparkSession, data_dir: str, tick: str) -> Lookup:
     """The arms and models in force at a tick."""
     DEFAULT_CLOCK.tick(tick)
     version = latest_snapshot(read_table(spark, data_dir, "template_catalog"), through=tick)
-    models = latest_snapshot(read_table(spark, data_dir, "linucb_state"), through=tick)
-    return arm_menu(version, import_models(models))
+    _, models = read_newest_models(spark, data_dir, through=tick)
+    return arm_menu(version, models)
 
 
 def read_menu_and_prices(spark: SparkSession, data_dir: str, tick: str) -> list[Lookup]:
+    """What a stored send list is scored and priced with. The tick and inputs are checked first."""
+    DEFAULT_CLOCK.tick(tick)
+    check_schemas(
+        spark, data_dir, "send_candidates", "template_catalog", "linucb_state", "knapsack_state"
+    )
     return run_together(
         spark,
-        lambda: read_menu(spark, data_dir, tick),
+        lambda: _read_menu(spark, data_dir, tick),
         lambda: allocation.prices_in_force(_previous_weights(spark, data_dir, tick)),
     )
 
 
 def _open_offers(spark: SparkSession, data_dir: str, tick: str) -> DataFrame:
+    at = DEFAULT_CLOCK.tick(tick)
+
     def capacities() -> Lookup:
         inputs = read_pacing_inputs(spark, data_dir)
         previous = _previous_weights(spark, data_dir, tick)
-        return allocation.open_capacities(knapsack_step(inputs, inputs.clock.tick(tick), previous))
+        return allocation.open_capacities(knapsack_step(inputs, at, previous))
 
-    menu, terms = run_together(spark, lambda: read_menu(spark, data_dir, tick), capacities)
+    menu, terms = run_together(spark, lambda: _read_menu(spark, data_dir, tick), capacities)
     return make_offers(read_table(spark, data_dir, "send_candidates"), menu, terms)
 
 

@@ -5,33 +5,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pacewright.functions.clock import parse_stamp
 from pacewright.operators import evaluation, ridge
 from pacewright.operators.effects import fit_template_effects
-from pacewright.operators.feedback import CLICK, arm_sums
-from pacewright.operators.linucb import reduce_batches
+from pacewright.operators.feedback import CLICK, arm_sums, reduce_batches
 from pacewright.operators.logistic import fit_logistic
-from pacewright.operators.models import import_models
-from pacewright.operators.timeline import at_stamp, between, newest_stamp
-from pacewright.plans.inputs import LAST_TRAINING_BATCH
-from pacewright.plans.models import read_model_inputs, replay_history
+from pacewright.operators.timeline import between, newest_stamp
+from pacewright.plans.inputs import LAST_TRAINING_BATCH, read_model_history, read_newest_models
+from pacewright.plans.registry import job
 from pacewright.sources.folders import state_folder
 from pacewright.sources.published import publish
 from pacewright.sources.tables import read_checked, read_table
 
 
+@job
 def next_batch_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the per-arm and pooled models on each feedback batch before they have seen it."""
-    history = replay_history(read_model_inputs(spark, data_dir, read_table))
+    history = read_model_history(spark, data_dir)
     snapshots = [ts for ts in (history.start_ts, *history.versions) if ts]
     return evaluation.next_batch_error(
         history.batches, history.start.unionByName(history.runs), snapshots
     )
 
 
+@job
 def click_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether the stored models' predicted click rates match the rates seen afterwards."""
     models, unseen = _models_and_unseen_feedback(spark, data_dir)
     return evaluation.calibration(unseen, models)
 
 
+@job
 def policy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare exploration weights by the click rate of logged messages each would have sent too."""
     models, unseen = _models_and_unseen_feedback(spark, data_dir)
@@ -39,6 +40,7 @@ def policy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.replay_policies(unseen, catalog, models)
 
 
+@job
 def ridge_search(
     spark: SparkSession, data_dir: str, *, train_through: str = LAST_TRAINING_BATCH
 ) -> DataFrame:
@@ -48,6 +50,7 @@ def ridge_search(
     return ridge.search_penalties(batches.sums, train_through)
 
 
+@job
 def linucb_discounted(
     spark: SparkSession, data_dir: str, *, half_life_hours: float = 24.0
 ) -> DataFrame:
@@ -57,16 +60,19 @@ def linucb_discounted(
     return ridge.discounted_models(sums, newest_stamp(feedback), half_life_hours)
 
 
+@job
 def logistic_click_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a logistic click model per arm and pooled, whose predictions are true probabilities."""
     return fit_logistic(read_table(spark, data_dir, "feedback"))
 
 
+@job
 def template_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate the click effects of main and sub templates, to rate pairs that were never sent."""
     return fit_template_effects(read_table(spark, data_dir, "feedback"))
 
 
+@job
 def click_prediction(
     spark: SparkSession,
     data_dir: str,
@@ -76,7 +82,7 @@ def click_prediction(
 ) -> DataFrame:
     """Train and save a click predictor on earlier feedback, and predict the later messages."""
     parse_stamp(train_through)
-    feedback = read_checked(spark, data_dir, "feedback")
+    (feedback,) = read_checked(spark, data_dir, "feedback")
     trained = ridge.train_click_predictor(reduce_batches(between(feedback, through=train_through)))
     saved = publish(trained, state_folder(spark, state_dir) / "click_predictor")
     return ridge.predict_clicks(between(feedback, after=train_through), saved).selectExpr(
@@ -86,8 +92,6 @@ def click_prediction(
 
 def _models_and_unseen_feedback(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The newest stored snapshot and the batches after it; without a snapshot, nothing to judge."""
-    stored = read_table(spark, data_dir, "linucb_state")
+    ts, models = read_newest_models(spark, data_dir)
     feedback = read_table(spark, data_dir, "feedback")
-    ts = newest_stamp(stored)
-    unseen = between(feedback, after=ts) if ts else feedback.where("false")
-    return import_models(at_stamp(stored, ts)), unseen
+    return models, between(feedback, after=ts) if ts else feedback.where("false")

@@ -1,10 +1,15 @@
 """Run arguments' defaults, and the inputs that several jobs read alike."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pacewright.operators.feedback import BatchSums, reduce_batches
+from pacewright.operators.linucb import linucb_history
+from pacewright.operators.models import import_models
 from pacewright.operators.pacing import PacingInputs
+from pacewright.operators.timeline import at_stamp, between, distinct_stamps, newest_stamp
 from pacewright.sources.buckets import Bucket, read_buckets
 from pacewright.sources.tables import read_table
 
@@ -19,18 +24,48 @@ GO_LIVE_TICK = "20241103103000"
 LAST_TRAINING_BATCH = "20241104150000"
 
 # The number of instalments in which a stored table is replayed.
-REPLAY_BATCHES = 3
+BATCHES = 3
+
+# The one bucket that the live PID controller steers, with its gains, start price and divisor.
+PID_BUCKETS = (Bucket(iscons=10, pid_p=0.000001, pid_d=0.000001, dual_tmp=0, proportion_cnt=100),)
+
+
+@dataclass(frozen=True)
+class ModelHistory:
+    """The newest stored snapshot, the runs that follow it and the feedback that came after it."""
+
+    start_ts: str | None
+    start: DataFrame
+    versions: list[str]
+    runs: DataFrame
+    batches: BatchSums
 
 
 def read_pacing_inputs(
-    spark: SparkSession,
-    data_dir: str,
-    read: Callable[[SparkSession, str, str], DataFrame] = read_table,
-    buckets: Sequence[Bucket] | None = None,
+    spark: SparkSession, data_dir: str, buckets: Sequence[Bucket] | None = None
 ) -> PacingInputs:
     """Plan, consumption and buckets. A malformed config fails here, before anything is written."""
     return PacingInputs(
-        read(spark, data_dir, "delivery_plan"),
-        read(spark, data_dir, "consumption"),
+        read_table(spark, data_dir, "delivery_plan"),
+        read_table(spark, data_dir, "consumption"),
         buckets or read_buckets(read_table(spark, data_dir, "bucket_config")),
     )
+
+
+def read_newest_models(
+    spark: SparkSession, data_dir: str, *, before: str | None = None, through: str | None = None
+) -> tuple[str | None, DataFrame]:
+    """The stamp and the models of the newest stored text snapshot within a bound."""
+    stored = read_table(spark, data_dir, "linucb_state")
+    ts = newest_stamp(stored, before=before, through=through)
+    return ts, import_models(at_stamp(stored, ts))
+
+
+def read_model_history(spark: SparkSession, data_dir: str) -> ModelHistory:
+    """Run every catalog version after the newest stored snapshot, without storing anything."""
+    start_ts, start = read_newest_models(spark, data_dir)
+    catalog = between(read_table(spark, data_dir, "template_catalog"), after=start_ts)
+    batches = reduce_batches(between(read_table(spark, data_dir, "feedback"), after=start_ts))
+    versions = distinct_stamps(catalog)
+    runs = linucb_history(catalog, batches, start, versions, start_ts)
+    return ModelHistory(start_ts, start, versions, runs, batches)

@@ -2,27 +2,33 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pacewright.functions.clock import ON_GRID
+from pacewright.functions.clock import TICK_SECONDS
 from pacewright.operators import input_checks, reach
 from pacewright.operators.feedback import CLICK, invalid_features, valid_features
 from pacewright.operators.frames import aggregate
-from pacewright.operators.input_checks import USABLE_PLAN_ROW, USABLE_REPORT
-from pacewright.operators.model_state import open_quarantine
+from pacewright.operators.input_checks import REPORT_ARRIVAL, USABLE_PLAN_ROW
 from pacewright.operators.timeline import distinct_stamps
+from pacewright.plans.inputs import BATCHES
+from pacewright.plans.registry import job
 from pacewright.session import run_together
 from pacewright.sources.folders import Folder, state_folder
-from pacewright.sources.merged import MergedTable
-from pacewright.sources.partitioned import Journal, PartitionedTable
+from pacewright.sources.partitioned import PartitionedTable
+from pacewright.sources.replay import split_evenly
 from pacewright.sources.tables import SCHEMAS, read_checked
+from pacewright.state.consumption import ConsumptionTable
 
+_TYPED_FEEDBACK = SCHEMAS["feedback"].replace("feature string", "f1 double, f2 double")
+_UNUSABLE_FEEDBACK = f"{SCHEMAS['feedback']}, status string"
+_PLAN_SLOTS = f"{SCHEMAS['delivery_plan']}, n_rows bigint, conflict boolean"
 
+
+@job
 def feedback_load(spark: SparkSession, data_dir: str, *, state_dir: str | None = None) -> DataFrame:
     """Load feedback by batch with numeric features, quarantine the rest and report on both."""
-    feedback = read_checked(spark, data_dir, "feedback")
+    (feedback,) = read_checked(spark, data_dir, "feedback")
     folder = state_folder(spark, state_dir)
-    typed_schema = SCHEMAS["feedback"].replace("feature string", "f1 double, f2 double")
-    typed = PartitionedTable(folder / "feedback", typed_schema, "ts")
-    quarantine = open_quarantine(folder)
+    typed = PartitionedTable(folder / "feedback", _TYPED_FEEDBACK, "ts")
+    quarantine = PartitionedTable(folder / "feedback_quarantine", _UNUSABLE_FEEDBACK, "ts")
     batches = distinct_stamps(feedback)
     run_together(
         spark,
@@ -40,78 +46,65 @@ def feedback_load(spark: SparkSession, data_dir: str, *, state_dir: str | None =
     )
 
 
+@job
 def plan_load(spark: SparkSession, data_dir: str, *, state_dir: str | None = None) -> DataFrame:
     """Load the plan by day with one row per campaign and slot, and report faults in each curve."""
-    plan = read_checked(spark, data_dir, "delivery_plan")
+    (plan,) = read_checked(spark, data_dir, "delivery_plan")
     folder = state_folder(spark, state_dir)
-    merged = PartitionedTable(folder / "delivery_plan", SCHEMAS["delivery_plan"], "ds")
+    slots = PartitionedTable(folder / "delivery_plan", _PLAN_SLOTS, "ds")
     quarantine = PartitionedTable(folder / "plan_quarantine", SCHEMAS["delivery_plan"], "ds")
     days = distinct_stamps(plan, "ds")
-    slots = input_checks.plan_slots(plan)
     run_together(
         spark,
-        lambda: merged.replace(slots.where(ON_GRID), days),
+        lambda: slots.replace(input_checks.plan_slots(plan.where(USABLE_PLAN_ROW)), days),
         lambda: quarantine.replace(plan.where(f"NOT {USABLE_PLAN_ROW}"), days),
     )
-    return input_checks.plan_faults(slots)
+    off_grid = input_checks.plan_slots(quarantine.read(days))
+    return input_checks.plan_faults(slots.read(days).unionByName(off_grid))
 
 
+@job
 def consumption_upsert(
-    spark: SparkSession, data_dir: str, *, loads: int = 3, state_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, loads: int = BATCHES, state_dir: str | None = None
 ) -> DataFrame:
-    """Merge delivery reports, in successive loads, into a table with one count per key and slot.
+    """Merge delivery reports, in loads by time of arrival, into one count per key and slot.
 
-    A load is named after its content, so one that is already in is skipped and any other is added.
+    A load is named by a digest of its rows, so one that is already in is skipped.
     """
-    reports = read_checked(spark, data_dir, "consumption")
-    folder = state_folder(spark, state_dir)
-    table = open_consumption(folder)
-    load_number = f"pmod(xxhash64(*), {loads})"
-    fingerprints = aggregate(
-        reports.selectExpr(f"{load_number} AS number", f"{_row_digest(reports)} AS digest"),
-        ["number"],
-        "concat(count(*), '-', sum(cast(digest AS decimal(38, 0)))) AS name",
+    (reports,) = read_checked(spark, data_dir, "consumption")
+    table = ConsumptionTable(state_folder(spark, state_dir))
+    period = f"{REPORT_ARRIVAL} div {TICK_SECONDS}"
+    # The hash skips nulls, so each column's null flag goes in as well.
+    row_digest = f"xxhash64({', '.join(f'{c}, isnull({c})' for c in reports.columns)})"
+    digests = aggregate(
+        reports.selectExpr("*", f"{period} AS period"),
+        ["period"],
+        f"sum(cast({row_digest} AS decimal(28, 0)))",
     )
-    for number, name in sorted(fingerprints.collect()):
-        load = reports.selectExpr("*", f"{load_number} AS number").where(f"number = {number}")
-        load_reports(load.drop("number"), name, folder)
+    for part in split_evenly(sorted(digests.collect()), loads):
+        load = reports.where(f"{period} BETWEEN {part[0].period} AND {part[-1].period}")
+        table.load(load, f"{int(sum(digest for _, digest in part)) % 2**64:016x}")
     return table.read()
 
 
+@job
 def reach_rollup(spark: SparkSession, data_dir: str, *, state_dir: str | None = None) -> DataFrame:
     """Derive the controllers' consumption input: users reached so far, per key and tick."""
-    counts = reach.running_reach(read_checked(spark, data_dir, "feedback"))
+    (feedback,) = read_checked(spark, data_dir, "feedback")
+    counts = reach.running_reach(feedback)
     return _store_by_day(counts, state_folder(spark, state_dir) / "derived_consumption")
 
 
+@job
 def plan_from_traffic(
     spark: SparkSession, data_dir: str, *, state_dir: str | None = None
 ) -> DataFrame:
     """Derive each campaign's cumulative target curve from a day's observed traffic."""
-    curves = reach.target_curves(read_checked(spark, data_dir, "feedback"))
+    (feedback,) = read_checked(spark, data_dir, "feedback")
+    curves = reach.target_curves(feedback)
     return _store_by_day(curves, state_folder(spark, state_dir) / "derived_plan")
 
 
-def open_consumption(folder: Folder) -> MergedTable:
-    schema = SCHEMAS["consumption"]
-    return MergedTable(folder / "consumption", schema, "ds", input_checks.merge_reports)
-
-
-def load_reports(reports: DataFrame, name: str, folder: Folder) -> None:
-    """Merge one named load. Reports without a key or a count of at least 0 are quarantined."""
-    quarantine = Journal(folder / "consumption_quarantine", SCHEMAS["consumption"], "ds")
-    run_together(
-        folder.spark,
-        lambda: open_consumption(folder).upsert(reports.where(USABLE_REPORT), name),
-        lambda: quarantine.add(reports.where(f"NOT {USABLE_REPORT}"), name),
-    )
-
-
-def _row_digest(rows: DataFrame) -> str:
-    # The hash skips nulls, so each column's null flag goes in as well.
-    return f"xxhash64({', '.join(f'{column}, isnull({column})' for column in rows.columns)})"
-
-
 def _store_by_day(rows: DataFrame, folder: Folder) -> DataFrame:
     schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
     table = PartitionedTable(folder, schema, "ds")

@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pacewright.operators import wide_models
 from pacewright.operators.wide_models import MODEL_KEY
+from pacewright.plans.registry import job
 from pacewright.sources.tables import read_table
 
 
+@job
 def matrix_group_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add up text-encoded matrices and vectors of any size, entry by entry, per model."""
     return wide_models.sum_terms(read_table(spark, data_dir, "model_terms"))
 
 
+@job
 def invert_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model an identity prior, add its matrix terms and list the inverse's entries."""
     inverted = wide_models.invert_models(read_table(spark, data_dir, "model_terms"))
@@ -19,6 +22,7 @@ def invert_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.selectExpr(*MODEL_KEY, "int(pos div dim) AS i", "pos % dim AS j", "entry")
 
 
+@job
 def model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Solve for the ridge coefficients of models of different dimensions from their terms."""
     solved = wide_models.solve_models(read_table(spark, data_dir, "model_terms"))
@@ -26,6 +30,7 @@ def model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.select(*MODEL_KEY, "i", "n_terms", "theta")
 
 
+@job
 def wide_confidence(spark: SparkSession, data_dir: str, *, length: int = 64) -> DataFrame:
     """Give every embedding its confidence width under the design matrix of its label's arm."""
     return wide_models.confidence_widths(read_table(spark, data_dir, "embeddings"), length)

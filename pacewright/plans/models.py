@@ -1,93 +1,114 @@
-"""Jobs that train, import and export the click models."""
-
-from collections.abc import Callable
-from dataclasses import dataclass
+"""Jobs that train, import, repair and export the click models."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacewright.functions.clock import DEFAULT_CLOCK
-from pacewright.functions.matrices import named, unpack_vector, vector_columns
 from pacewright.functions.vectors import parse_vector
-from pacewright.operators.feedback import DIM, invalid_features
-from pacewright.operators.frames import one_of
-from pacewright.operators.linucb import BatchSums, linucb_history, linucb_step, reduce_batches
-from pacewright.operators.model_state import feedback_mark, open_models, open_quarantine
-from pacewright.operators.models import PARAMS, entry_columns, export_models, import_models
-from pacewright.operators.timeline import at_stamp, between, distinct_stamps, newest_stamp
-from pacewright.plans.inputs import CATCH_UP_TICK, MODEL_TICK
-from pacewright.session import run_together
+from pacewright.operators.feedback import DIM
+from pacewright.operators.models import (
+    PARAMS,
+    entry_columns,
+    export_models,
+    import_models,
+    recompute,
+)
+from pacewright.plans.inputs import CATCH_UP_TICK, MODEL_TICK, read_model_history
+from pacewright.plans.registry import job
 from pacewright.sources.folders import Folder, state_folder
 from pacewright.sources.partitioned import SnapshotTable
-from pacewright.sources.tables import SCHEMAS, read_checked
-
-
-@dataclass(frozen=True)
-class ModelInputs:
-    """The catalog, the feedback log and, unless this is a new installation, the text models."""
-
-    catalog: DataFrame
-    feedback: DataFrame
-    stored: DataFrame | None = None
-
-
-@dataclass(frozen=True)
-class ModelHistory:
-    """The newest stored snapshot, the runs that follow it and the feedback that came after it."""
+from pacewright.sources.tables import SCHEMAS, check_schemas, read_checked
+from pacewright.state.models import ModelState
 
-    start_ts: str | None
-    start: DataFrame
-    versions: list[str]
-    runs: DataFrame
-    batches: BatchSums
+_INPUTS = ("template_catalog", "feedback", "linucb_state")
 
 
+@job
 def linucb_update(
     spark: SparkSession, data_dir: str, *, tick: str = MODEL_TICK, state_dir: str | None = None
 ) -> DataFrame:
-    """Fold the newest feedback batch into the models of the tick's catalog version."""
+    """Fold the newest feedback batch into the models of the tick's catalog version.
+
+    This expects one run per batch. Where runs may be missed or doubled, use ``linucb_catch_up``.
+    """
     DEFAULT_CLOCK.tick(tick)
-    inputs = read_model_inputs(spark, data_dir)
-    state = train(inputs, tick, state_folder(spark, state_dir), newest_batch_only=True)
+    catalog, feedback, stored = read_checked(spark, data_dir, *_INPUTS)
+    state = ModelState(state_folder(spark, state_dir))
+    state.seed(import_models(stored))
+    state.fold_newest_batch(catalog, feedback, tick)
     return state.snapshot(tick).selectExpr("template_id", *entry_columns(), "ts")
 
 
+@job
 def linucb_catch_up(
     spark: SparkSession, data_dir: str, *, tick: str = CATCH_UP_TICK, state_dir: str | None = None
 ) -> DataFrame:
     """Fold in every batch that the previous snapshot has not seen, each exactly once."""
     DEFAULT_CLOCK.tick(tick)
-    state = train(read_model_inputs(spark, data_dir), tick, state_folder(spark, state_dir))
+    catalog, feedback, stored = read_checked(spark, data_dir, *_INPUTS)
+    state = ModelState(state_folder(spark, state_dir))
+    state.seed(import_models(stored))
+    state.fold_waiting_batches(catalog, feedback, tick)
     return state.snapshot(tick).selectExpr("template_id", *entry_columns(), "feedback_ts", "ts")
 
 
+@job
 def linucb_first_run(
     spark: SparkSession, data_dir: str, *, tick: str = CATCH_UP_TICK, state_dir: str | None = None
 ) -> DataFrame:
     """Create the model table of a new installation and train it on all feedback so far."""
-    state = _first_run(spark, data_dir, tick, state_folder(spark, state_dir))
-    return state.snapshot(tick).selectExpr("template_id", *entry_columns(), "ts")
+    trained = _first_run(spark, data_dir, tick, state_folder(spark, state_dir))
+    return trained.selectExpr("template_id", *entry_columns(), "ts")
 
 
+@job
 def linucb_backfill(
     spark: SparkSession, data_dir: str, *, state_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the models of every catalog version after the newest stored snapshot."""
-    history = replay_history(read_model_inputs(spark, data_dir))
-    state = open_models(state_folder(spark, state_dir))
+    check_schemas(spark, data_dir, *_INPUTS)
+    history = read_model_history(spark, data_dir)
+    state = ModelState(state_folder(spark, state_dir))
     state.replace(history.runs)
     return state.read(history.versions).selectExpr("ts", "template_id", *entry_columns())
 
 
+@job
 def model_import(spark: SparkSession, data_dir: str, *, state_dir: str | None = None) -> DataFrame:
     """Convert the text model history to the typed state table, and list every entry as stored."""
-    models = import_models(read_checked(spark, data_dir, "linucb_state"))
-    state = open_models(state_folder(spark, state_dir))
-    state.replace(models)
+    (stored,) = read_checked(spark, data_dir, "linucb_state")
+    state = ModelState(state_folder(spark, state_dir))
+    state.replace(import_models(stored))
     params = state.read().unpivot(["ts", "template_id"], PARAMS, "param", "numbers")
     return params.selectExpr("ts", "template_id", "param", "posexplode(numbers) AS (pos, entry)")
 
 
+@job
+def model_repair(
+    spark: SparkSession, data_dir: str, *, tolerance: float = 1e-6, state_dir: str | None = None
+) -> DataFrame:
+    """Store the model history with inverses and coefficients recomputed, and list the faulty ones.
+
+    Scoring uses both as stored, so a faulty one misranks its arm until the next update.
+    """
+    (stored,) = read_checked(spark, data_dir, "linucb_state")
+    models = import_models(stored)
+    state = ModelState(state_folder(spark, state_dir))
+    state.replace(recompute(models))
+    compared = state.read().alias("new").join(models.alias("old"), ["ts", "template_id"])
+    errors = compared.selectExpr(
+        "ts",
+        "template_id",
+        *(
+            f"array_max(zip_with(new.{param}, old.{param}, (x, y) -> abs(x - y))) AS {name}"
+            for param, name in (("param_ani", "inverse_error"), ("param_theta", "theta_error"))
+        ),
+        *(f"new.param_theta[{i}] AS theta{i}" for i in range(DIM)),
+    )
+    return errors.where(F.greatest("inverse_error", "theta_error") > tolerance)
+
+
+@job
 def model_export(
     spark: SparkSession, data_dir: str, *, tick: str = CATCH_UP_TICK, state_dir: str | None = None
 ) -> DataFrame:
@@ -96,66 +117,19 @@ def model_export(
     The result also shows a few numbers read back from the stored text, as a check on the hand-over.
     """
     folder = state_folder(spark, state_dir)
-    trained = _first_run(spark, data_dir, tick, folder).snapshot(tick)
+    trained = _first_run(spark, data_dir, tick, folder)
     exported = SnapshotTable(folder / "linucb_export", SCHEMAS["linucb_state"])
     exported.write_snapshot(export_models(trained), tick)
-    theta = unpack_vector(f"({parse_vector('param_theta')})", DIM)
     return exported.snapshot(tick).selectExpr(
-        "*", f"({parse_vector('param_a')})[0] AS a00", *named(theta, vector_columns("theta", DIM))
-    )
-
-
-def read_model_inputs(
-    spark: SparkSession,
-    data_dir: str,
-    read: Callable[[SparkSession, str, str], DataFrame] = read_checked,
-) -> ModelInputs:
-    names = ("template_catalog", "feedback", "linucb_state")
-    return ModelInputs(*(read(spark, data_dir, name) for name in names))
-
-
-def train(
-    inputs: ModelInputs, tick: str, folder: Folder, newest_batch_only: bool = False
-) -> SnapshotTable:
-    """Write the tick's snapshot to the models' own table, and quarantine unusable feedback.
-
-    The run folds in all batches after the previous snapshot's feedback mark, or just the newest.
-    """
-    state = open_models(folder)
-    if inputs.stored is not None:
-        state.seed(import_models(inputs.stored))
-    previous = state.previous(tick)
-    mark = feedback_mark(previous)
-    if newest_batch_only:
-        batches = distinct_stamps(between(inputs.feedback, through=tick))[-1:]
-    else:
-        batches = distinct_stamps(between(inputs.feedback, mark, tick))
-    feedback = inputs.feedback.where(one_of("ts", batches))
-    new_mark = max(filter(None, [mark, *batches]), default=None)
-
-    def write_models() -> None:
-        models = linucb_step(at_stamp(inputs.catalog, tick), feedback, previous)
-        state.write_snapshot(models.withColumn("feedback_ts", F.lit(new_mark).cast("string")), tick)
-
-    run_together(
-        folder.spark,
-        write_models,
-        lambda: open_quarantine(folder).replace(invalid_features(feedback), batches),
+        "*",
+        f"({parse_vector('param_a')})[0] AS a00",
+        *(f"({parse_vector('param_theta')})[{i}] AS theta{i}" for i in range(DIM)),
     )
-    return state
-
-
-def replay_history(inputs: ModelInputs) -> ModelHistory:
-    """Run every catalog version after the newest stored snapshot, without storing anything."""
-    start_ts = newest_stamp(inputs.stored)
-    start = import_models(at_stamp(inputs.stored, start_ts))
-    versions = distinct_stamps(between(inputs.catalog, after=start_ts))
-    batches = reduce_batches(between(inputs.feedback, after=start_ts))
-    runs = linucb_history(inputs.catalog, batches, start, versions, start_ts)
-    return ModelHistory(start_ts, start, versions, runs, batches)
 
 
-def _first_run(spark: SparkSession, data_dir: str, tick: str, folder: Folder) -> SnapshotTable:
+def _first_run(spark: SparkSession, data_dir: str, tick: str, folder: Folder) -> DataFrame:
     DEFAULT_CLOCK.tick(tick)
-    catalog, feedback = (read_checked(spark, data_dir, n) for n in ("template_catalog", "feedback"))
-    return train(ModelInputs(catalog, feedback), tick, folder)
+    catalog, feedback = read_checked(spark, data_dir, "template_catalog", "feedback")
+    state = ModelState(folder)
+    state.fold_waiting_batches(catalog, feedback, tick)
+    return state.snapshot(tick)

@@ -8,20 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pacewright.functions.clock import DEFAULT_CLOCK, days_before
 from pacewright.operators.controllers import KNAPSACK, PID, Controller
 from pacewright.operators.frames import aggregate
-from pacewright.operators.pacing import KEY
+from pacewright.operators.models import import_models
+from pacewright.operators.pacing import KEY, PacingInputs
 from pacewright.operators.timeline import latest_snapshot
-from pacewright.plans.inputs import PACING_TICK, REFRESH_TICK, read_pacing_inputs
-from pacewright.plans.models import read_model_inputs, train
-from pacewright.plans.pacing import PID_BUCKETS, advance
+from pacewright.plans.inputs import PACING_TICK, PID_BUCKETS, REFRESH_TICK, read_pacing_inputs
+from pacewright.plans.registry import job
 from pacewright.session import run_together
 from pacewright.sources.folders import state_folder
 from pacewright.sources.partitioned import SnapshotTable
 from pacewright.sources.published import publish
-from pacewright.sources.tables import SCHEMAS, read_checked
+from pacewright.sources.tables import SCHEMAS, check_schemas, read_checked, read_table
+from pacewright.state.controllers import ControllerState
+from pacewright.state.models import ModelState
 
 RETENTION_DAYS = {"pid_state": 7, "knapsack_state": 7, "linucb_state": 14}
 
+_TABLES = tuple(RETENTION_DAYS)
 
+
+@job
 def parameter_refresh(
     spark: SparkSession, data_dir: str, *, tick: str = REFRESH_TICK, state_dir: str | None = None
 ) -> DataFrame:
@@ -31,31 +36,35 @@ def parameter_refresh(
     snapshot before the tick, so after a stop the job is simply run again and applies nothing twice.
     """
     at = DEFAULT_CLOCK.tick(tick)
-    pacing, models, stored_pid, stored_knapsack = run_together(
-        spark,
-        lambda: read_pacing_inputs(spark, data_dir, read_checked),
-        lambda: read_model_inputs(spark, data_dir),
-        lambda: read_checked(spark, data_dir, PID.state_table),
-        lambda: read_checked(spark, data_dir, KNAPSACK.state_table),
+    check_schemas(
+        spark, data_dir, "delivery_plan", "consumption", "template_catalog", "feedback", *_TABLES
     )
+    inputs = read_pacing_inputs(spark, data_dir)
+    read = partial(read_table, spark, data_dir)
     folder = state_folder(spark, state_dir)
 
-    def refresh_pid() -> DataFrame:
-        state = advance(PID, replace(pacing, buckets=PID_BUCKETS), stored_pid, at, folder)
-        return _summarise(PID.state_table, state, tick, KEY, "dual")
-
-    def refresh_knapsack() -> DataFrame:
-        state = advance(KNAPSACK, pacing, stored_knapsack, at, folder)
-        return _summarise(KNAPSACK.state_table, state, tick, KEY, "dual")
+    def refresh_controller(controller: Controller, own_inputs: PacingInputs) -> DataFrame:
+        state = ControllerState(controller, folder)
+        state.seed(read(controller.state_table))
+        state.advance(own_inputs, at)
+        return _summarise(controller.state_table, state, tick, KEY, "dual")
 
     def refresh_models() -> DataFrame:
-        state = train(models, tick, folder, newest_batch_only=True)
+        state = ModelState(folder)
+        state.seed(import_models(read("linucb_state")))
+        state.fold_newest_batch(read("template_catalog"), read("feedback"), tick)
         return _summarise("linucb_state", state, tick, ["template_id"], "param_theta[0]")
 
-    reports = run_together(spark, refresh_pid, refresh_knapsack, refresh_models)
+    reports = run_together(
+        spark,
+        partial(refresh_controller, PID, replace(inputs, buckets=PID_BUCKETS)),
+        partial(refresh_controller, KNAPSACK, inputs),
+        refresh_models,
+    )
     return reduce(DataFrame.unionByName, reports)
 
 
+@job
 def state_retention(
     spark: SparkSession, data_dir: str, *, tick: str = PACING_TICK, state_dir: str | None = None
 ) -> DataFrame:
@@ -67,16 +76,17 @@ def state_retention(
     folder = state_folder(spark, state_dir) / "retained" / tick
 
     def retain(name: str) -> DataFrame:
-        stored = read_checked(spark, data_dir, name)
+        (stored,) = read_checked(spark, data_dir, name)
         kept = f"ts >= '{days_before(tick, RETENTION_DAYS[name])}'"
         SnapshotTable(folder / name, SCHEMAS[name]).seed(stored.where(kept))
         sizes = aggregate(stored, ["ts"], "count(*) AS n_rows")
         return sizes.selectExpr(f"'{name}' AS state_table", "ts", "n_rows", f"{kept} AS kept")
 
-    reports = run_together(spark, *(partial(retain, name) for name in RETENTION_DAYS))
+    reports = run_together(spark, *(partial(retain, name) for name in _TABLES))
     return reduce(DataFrame.unionByName, reports)
 
 
+@job
 def dual_publish(
     spark: SparkSession, data_dir: str, *, tick: str = PACING_TICK, state_dir: str | None = None
 ) -> DataFrame:
@@ -84,7 +94,7 @@ def dual_publish(
     DEFAULT_CLOCK.tick(tick)
 
     def prices(controller: Controller) -> DataFrame:
-        stored = read_checked(spark, data_dir, controller.state_table)
+        (stored,) = read_checked(spark, data_dir, controller.state_table)
         snapshot = latest_snapshot(stored, before=tick).where("job_id IS NOT NULL")
         merged = aggregate(snapshot, [*KEY, "ts"], f"max(dual) AS {controller.name}_dual")
         return merged.withColumnRenamed("ts", f"{controller.name}_ts")

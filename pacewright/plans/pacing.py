@@ -1,62 +1,60 @@
 """Jobs that advance, rebuild and repair the pacing controllers' state."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pacewright.functions.clock import DEFAULT_CLOCK, ON_GRID, Tick
+from pacewright.functions.clock import DEFAULT_CLOCK
 from pacewright.operators.controllers import KNAPSACK, PID, Controller
 from pacewright.operators.delivery import PRICE_TOLERANCE
 from pacewright.operators.input_checks import is_late
-from pacewright.operators.pacing import KEY, PacingInputs
-from pacewright.operators.skew import Lookup
-from pacewright.plans.inputs import PACING_TICK, read_pacing_inputs
+from pacewright.operators.pacing import KEY
+from pacewright.plans.inputs import PACING_TICK, PID_BUCKETS, read_pacing_inputs
+from pacewright.plans.registry import job
 from pacewright.session import run_together
 from pacewright.sources.buckets import Bucket
-from pacewright.sources.folders import Folder, materialize_measured, state_folder
-from pacewright.sources.partitioned import SnapshotTable
-from pacewright.sources.tables import read_checked
-
-# The one bucket that the live PID controller steers.
-PID_BUCKETS = (Bucket(iscons=10, pid_p=0.000001, pid_d=0.000001, dual_tmp=0, proportion_cnt=100),)
+from pacewright.sources.folders import state_folder
+from pacewright.sources.tables import check_schemas, read_table
+from pacewright.state.controllers import ControllerState
 
 
+@job
 def pid_update(
     spark: SparkSession, data_dir: str, *, tick: str = PACING_TICK, state_dir: str | None = None
 ) -> DataFrame:
     """Advance the PID controller by one tick and store each campaign's new dual price."""
-    at = DEFAULT_CLOCK.tick(tick)
-    inputs = read_pacing_inputs(spark, data_dir, read_checked, PID_BUCKETS)
-    stored = read_checked(spark, data_dir, PID.state_table)
-    return advance(PID, inputs, stored, at, state_folder(spark, state_dir)).snapshot(tick)
+    return _update(PID, spark, data_dir, tick, state_dir, PID_BUCKETS)
 
 
+@job
 def knapsack_update(
     spark: SparkSession, data_dir: str, *, tick: str = PACING_TICK, state_dir: str | None = None
 ) -> DataFrame:
     """Advance the knapsack controller by one tick and store each key's weight and dual price."""
-    at = DEFAULT_CLOCK.tick(tick)
-    inputs = read_pacing_inputs(spark, data_dir, read_checked)
-    stored = read_checked(spark, data_dir, KNAPSACK.state_table)
-    return advance(KNAPSACK, inputs, stored, at, state_folder(spark, state_dir)).snapshot(tick)
+    return _update(KNAPSACK, spark, data_dir, tick, state_dir)
 
 
+@job
 def pid_backfill(spark: SparkSession, data_dir: str, *, state_dir: str | None = None) -> DataFrame:
     """Rebuild the PID controller's whole history from empty state, for all configured buckets."""
-    inputs = read_pacing_inputs(spark, data_dir, read_checked)
-    return _backfill(PID, inputs, state_folder(spark, state_dir)).history()
+    check_schemas(spark, data_dir, "delivery_plan", "consumption")
+    inputs = read_pacing_inputs(spark, data_dir)
+    return ControllerState(PID, state_folder(spark, state_dir)).backfill(inputs)
 
 
+@job
 def knapsack_backfill(
     spark: SparkSession, data_dir: str, *, state_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the knapsack controller's whole history of weights and prices from empty state."""
-    inputs = read_pacing_inputs(spark, data_dir, read_checked)
-    return _backfill(KNAPSACK, inputs, state_folder(spark, state_dir)).history()
+    check_schemas(spark, data_dir, "delivery_plan", "consumption")
+    inputs = read_pacing_inputs(spark, data_dir)
+    return ControllerState(KNAPSACK, state_folder(spark, state_dir)).backfill(inputs)
 
 
+@job
 def pacing_restart(
     spark: SparkSession,
     data_dir: str,
@@ -70,22 +68,15 @@ def pacing_restart(
     Snapshots from that tick on are not trusted and are replaced. Progress is recorded after every
     ``ticks_per_commit`` ticks, so a restart that stops goes on from its last complete snapshot.
     """
-    DEFAULT_CLOCK.tick(tick)
-    inputs = read_pacing_inputs(spark, data_dir, read_checked)
-    stored = {c: read_checked(spark, data_dir, c.state_table) for c in (PID, KNAPSACK)}
+    first = DEFAULT_CLOCK.tick(tick)
+    check_schemas(spark, data_dir, "delivery_plan", "consumption", "pid_state", "knapsack_state")
+    inputs = read_pacing_inputs(spark, data_dir)
     folder = state_folder(spark, state_dir)
 
     def restart(controller: Controller) -> DataFrame:
-        state = controller.open_state(folder)
-        state.seed(stored[controller].where(f"ts < '{tick}'"))
-        due = [t for t in controller.ticks(inputs) if t.ts >= tick]
-        state.clear({ts for ts in state.partitions() if ts >= tick} - {t.ts for t in due})
-        progress = folder / "restarts" / f"{controller.name}-{tick}"
-        reached = max(progress.names(), default="")
-        for ticks in batched((t for t in due if t.ts > reached), ticks_per_commit):
-            controller.rebuild(state, inputs, ticks)
-            progress.mark(ticks[-1].ts)
-        return state.read(t.ts for t in due).selectExpr(
+        state = ControllerState(controller, folder)
+        state.seed(read_table(spark, data_dir, controller.state_table).where(f"ts < '{tick}'"))
+        return state.restart(inputs, first, ticks_per_commit).selectExpr(
             f"'{controller.name}' AS controller",
             "ts",
             *KEY,
@@ -97,59 +88,39 @@ def pacing_restart(
     return pid.unionByName(knapsack)
 
 
+@job
 def late_report_repair(
     spark: SparkSession, data_dir: str, *, state_dir: str | None = None
 ) -> DataFrame:
     """Correct the stored PID history for reports that came late, and list the prices that changed.
 
-    If the state folder has no history yet, the one that the on-time reports give is stored first.
-    Only campaigns with a late report are recomputed, and only snapshots that differ are rewritten.
+    Where the state folder has no history yet, the one from the on-time reports is stored first.
     """
-    inputs = read_pacing_inputs(spark, data_dir, read_checked)
-    state = PID.open_state(state_folder(spark, state_dir))
-    ticks = PID.ticks(inputs)
+    check_schemas(spark, data_dir, "delivery_plan", "consumption")
+    inputs = read_pacing_inputs(spark, data_dir)
     on_time = replace(inputs, consumption=inputs.consumption.where(f"NOT {is_late()}"))
-    PID.catch_up(state, on_time, ticks)
-
-    late = inputs.consumption.where(f"{ON_GRID} AND {is_late()}")
-    affected = Lookup(late.select("job_id").distinct())
-    theirs = replace(
-        inputs,
-        plan=affected.join(inputs.plan, ["job_id"]),
-        consumption=affected.join(inputs.consumption, ["job_id"]),
-    )
-    row, values = ["ts", *KEY], ["dual", "p_t", "d_t"]
-    corrected = PID.history(theirs, ticks, None).selectExpr(*row, *(f"{v} AS new_{v}" for v in values))
-    differs = " OR ".join(f"NOT ({v} <=> new_{v})" for v in values)
-    changes, seen = materialize_measured(
-        state.read().join(corrected, row).where(differs), "collect_set(ts) AS stamps"
-    )
-
-    corrections = changes.selectExpr(*row, *(f"new_{v} AS {v}" for v in values))
-    untouched = state.read(seen["stamps"]).join(corrections, row, "left_anti")
-    state.replace(untouched.unionByName(corrections))
+    state = ControllerState(PID, state_folder(spark, state_dir))
+    state.rebuild(on_time, state.outdated(PID.ticks(inputs)))
 
+    changes = state.repair(inputs, inputs.consumption.where(is_late()))
     price_moved = f"coalesce(abs(dual - new_dual) > {PRICE_TOLERANCE}D, NOT (dual <=> new_dual))"
     return changes.where(f"{price_moved} OR NOT (p_t <=> new_p_t)").selectExpr(
-        *row, "dual AS old_dual", "new_dual", "p_t AS old_p_t", "new_p_t"
+        "ts", *KEY, "dual AS old_dual", "new_dual", "p_t AS old_p_t", "new_p_t"
     )
 
 
-def advance(
-    controller: Controller, inputs: PacingInputs, stored: DataFrame, tick: Tick, folder: Folder
-) -> SnapshotTable:
-    """Write one tick to the controller's own table, which starts as a copy of ``stored``."""
-    state = controller.open_state(folder)
-    state.seed(stored)
-    state.write_snapshot(controller.step(inputs, tick, state.previous(tick.ts)), tick.ts)
-    return state
-
-
-def _backfill(controller: Controller, inputs: PacingInputs, folder: Folder) -> SnapshotTable:
-    state = controller.open_state(folder)
-    ticks = controller.ticks(inputs)
-    state.replace(controller.history(inputs, ticks, None))
-    if ticks:
-        within = {ts for ts in state.partitions() if ticks[0].ts <= ts <= ticks[-1].ts}
-        state.clear(within - {tick.ts for tick in ticks})
-    return state
+def _update(
+    controller: Controller,
+    spark: SparkSession,
+    data_dir: str,
+    tick: str,
+    state_dir: str | None,
+    buckets: Sequence[Bucket] | None = None,
+) -> DataFrame:
+    at = DEFAULT_CLOCK.tick(tick)
+    check_schemas(spark, data_dir, "delivery_plan", "consumption", controller.state_table)
+    inputs = read_pacing_inputs(spark, data_dir, buckets)
+    state = ControllerState(controller, state_folder(spark, state_dir))
+    state.seed(read_table(spark, data_dir, controller.state_table))
+    state.advance(inputs, at)
+    return state.snapshot(tick)

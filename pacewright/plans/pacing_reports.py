@@ -6,11 +6,13 @@ from pacewright.operators import delivery, input_checks, pacing
 from pacewright.operators.knapsack import knapsack_history, knapsack_ticks
 from pacewright.operators.pacing import KEY, SLOT
 from pacewright.operators.pid import pid_history
-from pacewright.plans.inputs import read_pacing_inputs
+from pacewright.plans.inputs import PACING_TICK, read_pacing_inputs
+from pacewright.plans.registry import job
 from pacewright.sources.buckets import read_buckets
 from pacewright.sources.tables import read_table
 
 
+@job
 def bucket_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every planned target and budget over the buckets, with each bucket's settings."""
     buckets = read_buckets(read_table(spark, data_dir, "bucket_config"))
@@ -20,6 +22,7 @@ def bucket_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def pacing_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line up planned and actual delivery for every tick, campaign and bucket."""
     return _errors(spark, data_dir).select(
@@ -27,11 +30,13 @@ def pacing_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def consumption_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the delivery counters for gaps, restatements, falls and keys that nothing steers."""
     return input_checks.audit_consumption(read_pacing_inputs(spark, data_dir))
 
 
+@job
 def tick_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each tick's business time, plan day and amount of input, to find ticks short of data."""
     return input_checks.tick_coverage(
@@ -39,21 +44,53 @@ def tick_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def state_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check both controllers' stored snapshots, to find the tick from which to restart."""
+    pid, knapsack = (
+        input_checks.audit_snapshots(read_table(spark, data_dir, name)).selectExpr(
+            f"'{name}' AS state_table", "*"
+        )
+        for name in ("pid_state", "knapsack_state")
+    )
+    return pid.unionByName(knapsack)
+
+
+@job
+def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the sender's daily counts, which steer the prices, with the users in the log."""
+    return input_checks.reconcile_delivery(
+        read_table(spark, data_dir, "consumption"), read_table(spark, data_dir, "feedback")
+    )
+
+
+@job
+def delivery_forecast(spark: SparkSession, data_dir: str, *, tick: str = PACING_TICK) -> DataFrame:
+    """Project each key's delivery to the end of the business day, and when its budget runs out."""
+    inputs = read_pacing_inputs(spark, data_dir)
+    today = inputs.clock.ticks_steered_by(inputs.clock.tick(tick).plan_day)
+    return delivery.forecast_delivery(pacing.pacing_errors(inputs, today), tick)
+
+
+@job
 def daily_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per key and day how much of the budget was delivered and when it ran out."""
     return delivery.daily_delivery(_errors(spark, data_dir))
 
 
+@job
 def shortfall_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the unbroken stretches in which a key lagged its plan while it still had budget."""
     return delivery.shortfall_episodes(_errors(spark, data_dir))
 
 
+@job
 def shortfall_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track how far campaigns are from plan at every tick, as approximate quantiles per bucket."""
     return delivery.shortfall_quantiles(_errors(spark, data_dir))
 
 
+@job
 def controller_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both controllers on the same deliveries and compare how their prices move."""
     inputs = read_pacing_inputs(spark, data_dir)
@@ -63,6 +100,7 @@ def controller_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def impression_duals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price every sent message by the PID history, to see whether pacing pressure costs clicks."""
     inputs = read_pacing_inputs(spark, data_dir)

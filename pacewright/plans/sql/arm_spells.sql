@@ -1,7 +1,8 @@
 -- Each arm's unbroken runs of catalog versions.
 -- uses: listed_arms, valid_feedback, batch_versions
 WITH versions AS (
-    SELECT ts, row_number() OVER (ORDER BY ts) AS place FROM (SELECT DISTINCT ts FROM template_catalog)
+    SELECT ts, row_number() OVER (ORDER BY ts) AS place
+    FROM (SELECT DISTINCT ts FROM template_catalog)
 ), trained AS (
     SELECT version AS ts, template_id, count(*) AS n
     FROM valid_feedback JOIN batch_versions USING (ts)

@@ -4,12 +4,12 @@
 WITH RECURSIVE singles AS (
     SELECT scenario, tick,
            (SELECT max(ts) FROM linucb_state WHERE ts < tick AND scenario <> 'first') AS start_ts,
-           (SELECT list(DISTINCT ts ORDER BY ts)[-2] FROM feedback WHERE ts <= tick) AS second_newest
+           (SELECT list(DISTINCT ts ORDER BY ts)[-2] FROM feedback WHERE ts <= tick) AS runner_up
     FROM (VALUES ('update', '20241102210000'), ('refresh', '20241103150000'),
                  ('first', '20241105210000'), ('catch_up', '20241105210000')) t(scenario, tick)
 ), schedule AS (
     SELECT scenario, 1::BIGINT AS run, tick AS ts, start_ts,
-           coalesce(if(scenario IN ('update', 'refresh'), second_newest, start_ts), '') AS since
+           coalesce(if(scenario IN ('update', 'refresh'), runner_up, start_ts), '') AS since
     FROM singles
     UNION ALL
     SELECT 'backfill', row_number() OVER (ORDER BY ts), ts, start_ts,
@@ -42,7 +42,8 @@ WITH RECURSIVE singles AS (
                   [1, 0, 0, 1, 0, 1]::DOUBLE[] || coalesce(pooled.theta, [0, 0, 0])) AS start,
                [start[i] + coalesce(added[i], 0) FOR i IN range(1, 10)] AS t,
                [t[4] * t[6] - t[5] * t[5], t[3] * t[5] - t[2] * t[6], t[2] * t[5] - t[3] * t[4],
-                t[1] * t[6] - t[3] * t[3], t[2] * t[3] - t[1] * t[5], t[1] * t[4] - t[2] * t[2]] AS c,
+                t[1] * t[6] - t[3] * t[3], t[2] * t[3] - t[1] * t[5],
+                t[1] * t[4] - t[2] * t[2]] AS c,
                list_dot_product(t[1:3], c[1:3]) AS det,
                [entry / nullif(det, 0) FOR entry IN c] AS inv, t AS s
         FROM (SELECT DISTINCT run + 1 AS run FROM state) next

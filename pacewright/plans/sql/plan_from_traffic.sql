@@ -1,7 +1,8 @@
 -- Each campaign's cumulative reach over the 96 wall-clock slots of a day.
 -- uses: addressed_messages
 WITH firsts AS (
-    SELECT job_id, business_day AS ds, min(hour(sent_local) * 4 + minute(sent_local) // 15) AS first_slot
+    SELECT job_id, business_day AS ds,
+           min(hour(sent_local) * 4 + minute(sent_local) // 15) AS first_slot
     FROM addressed_messages
     GROUP BY job_id, business_day, user_id
 )

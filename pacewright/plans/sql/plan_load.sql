@@ -9,7 +9,8 @@ WITH days AS (
     FROM delivery_plan WHERE mm IN (0, 15, 30, 45)
     GROUP BY ALL
 ), compared AS (
-    SELECT *, target < lag(target) OVER (PARTITION BY job_id, ds, target IS NULL ORDER BY slot) AS fell
+    SELECT *,
+           target < lag(target) OVER (PARTITION BY job_id, ds, target IS NULL ORDER BY slot) AS fell
     FROM slots
 )
 SELECT job_id, ds, n_rows, n_off_grid, count(slot) AS n_slots,

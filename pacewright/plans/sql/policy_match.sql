@@ -18,7 +18,8 @@ WITH models AS (
 ), picks AS (
     SELECT * FROM scored
     QUALIFY row_number() OVER (
-        PARTITION BY message, policy ORDER BY mean + alpha * sqrt(greatest(spread, 0)) DESC, template_id
+        PARTITION BY message, policy
+        ORDER BY mean + alpha * sqrt(greatest(spread, 0)) DESC, template_id
     ) = 1
 )
 SELECT policy, job_id, count(*) AS n_rows, count(*) FILTER (logged = template_id) AS n_matched,

@@ -12,6 +12,6 @@ WITH days AS (
     WHERE iscons IS NOT NULL AND sent_at < tick
     GROUP BY ALL
 )
-SELECT job_id, iscons, strftime(tick, '%Y%m%d') AS ds, hour(tick)::INT AS hh, minute(tick)::INT AS mm,
-       consumed_uv_num
+SELECT job_id, iscons, strftime(tick, '%Y%m%d') AS ds, hour(tick)::INT AS hh,
+       minute(tick)::INT AS mm, consumed_uv_num
 FROM counts

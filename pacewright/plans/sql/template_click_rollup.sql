@@ -1,8 +1,8 @@
 -- Sends, clicks and users at four levels.
 WITH levels AS (
     SELECT user_id, is_clicked, unnest(['arm', 'main', 'sub', 'all']) AS level,
-           unnest([template_id, left(template_id, colon - 1), substr(template_id, colon + 1), 'ALL'])
-               AS name
+           unnest([template_id, left(template_id, colon - 1), substr(template_id, colon + 1),
+                   'ALL']) AS name
     FROM (SELECT *, strpos(template_id, ':') AS colon FROM feedback)
     WHERE colon > 0
 )

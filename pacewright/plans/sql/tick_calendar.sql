@@ -1,8 +1,9 @@
--- Every tick around the plan days and report days, on both clocks.
+-- Every tick in the span of the plan days and report days, on both clocks.
 WITH days AS (
-    SELECT strptime(ds, '%Y%m%d') AS day FROM (SELECT ds FROM delivery_plan UNION SELECT ds FROM consumption)
+    SELECT strptime(ds, '%Y%m%d') AS day
+    FROM (SELECT ds FROM delivery_plan UNION SELECT ds FROM consumption)
 ), ticks AS (
-    SELECT DISTINCT unnest(range(day, day + INTERVAL 4 DAY, INTERVAL 15 MINUTE)) AS tick FROM days
+    SELECT unnest(range(min(day), max(day) + INTERVAL 4 DAY, INTERVAL 15 MINUTE)) AS tick FROM days
 )
 SELECT tick, strftime(tick, '%Y%m%d%H%M%S') AS ts,
        timezone('America/Los_Angeles', timezone('UTC', tick - INTERVAL 8 HOUR)) AS wall,

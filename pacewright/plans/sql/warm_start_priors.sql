@@ -5,7 +5,8 @@ WITH keys AS (
     FROM catalog_arms k
 ), priors AS (
     SELECT k.ts, k.template_id,
-           CASE own.trained WHEN true THEN 'trained' WHEN false THEN 'untrained' ELSE 'new' END AS origin,
+           CASE own.trained WHEN true THEN 'trained' WHEN false THEN 'untrained' ELSE 'new'
+           END AS origin,
            if(own.trained, own.a, [1, 0, 0, 0, 1, 0, 0, 0, 1]) AS a,
            if(own.trained, own.b, coalesce(pooled.theta, [0, 0, 0])) AS b,
            if(own.trained, own.theta, coalesce(pooled.theta, [0, 0, 0])) AS theta

@@ -5,79 +5,88 @@ instalment and returns the table it has kept. To follow live data, give the same
 :mod:`pacewright.streaming` a stream of your own.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
-from pacewright.functions.clock import DEFAULT_CLOCK, seconds_of, slot_seconds, stamp_seconds
+from pacewright.functions.clock import DEFAULT_CLOCK, seconds_of, stamp_seconds
 from pacewright.operators.controllers import KNAPSACK, PID, Controller
 from pacewright.operators.frames import aggregate
-from pacewright.operators.models import entry_columns, import_models
-from pacewright.operators.timeline import at_stamp, newest_stamp
+from pacewright.operators.input_checks import REPORT_ARRIVAL
+from pacewright.operators.models import entry_columns
 from pacewright.plans.allocation import read_menu_and_prices
-from pacewright.plans.inputs import GO_LIVE_TICK, PACING_TICK, REPLAY_BATCHES, read_pacing_inputs
-from pacewright.plans.models import ModelInputs, read_model_inputs
+from pacewright.plans.inputs import (
+    BATCHES,
+    GO_LIVE_TICK,
+    PACING_TICK,
+    read_newest_models,
+    read_pacing_inputs,
+)
+from pacewright.plans.registry import job
 from pacewright.session import run_together
 from pacewright.sources.folders import Folder, state_folder
 from pacewright.sources.replay import Replay, drain
-from pacewright.sources.tables import read_checked
+from pacewright.sources.tables import check_schemas, read_checked, read_table
 from pacewright.streaming.allocation import Dispatcher, SendList
-from pacewright.streaming.controllers import pacing_stream
+from pacewright.streaming.controllers import PacingStream
 from pacewright.streaming.models import ModelStream
 from pacewright.streaming.monitors import ClickMonitor, ExhaustionMonitor, ReachMonitor
 
-# An undated report is taken to have arrived at its slot.
-_REPORT_ARRIVAL = f"coalesce({seconds_of('reported_at')}, {slot_seconds()})"
+_MODEL_INPUTS = ("template_catalog", "feedback", "linucb_state")
 _REPORT_PERIOD_SECONDS = 6 * 3600
 
 
+@job
 def pid_stream(
-    spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES, state_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, state_dir: str | None = None
 ) -> DataFrame:
     """Keep the PID controller's snapshots current as reports stream in, late ones included."""
     return _stream_controller(PID, spark, data_dir, batches, state_dir)
 
 
+@job
 def knapsack_stream(
-    spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES, state_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, state_dir: str | None = None
 ) -> DataFrame:
     """Keep the knapsack controller's snapshots current as reports stream in, late ones included."""
     return _stream_controller(KNAPSACK, spark, data_dir, batches, state_dir)
 
 
+@job
 def exhaustion_stream(
-    spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES, state_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, state_dir: str | None = None
 ) -> DataFrame:
     """Raise one alert per key and business day as soon as reports show its budget is spent."""
-    inputs = read_pacing_inputs(spark, data_dir, read_checked)
+    check_schemas(spark, data_dir, "delivery_plan", "consumption")
+    inputs = read_pacing_inputs(spark, data_dir)
     folder = state_folder(spark, state_dir)
     reports = _replay_reports(inputs.consumption, folder / "replay" / "exhaustion_stream")
-    monitor = ExhaustionMonitor(folder)
-    reports.feed(monitor.query(replace(inputs, consumption=reports.stream())), batches)
+    monitor = ExhaustionMonitor(inputs, folder)
+    reports.feed(monitor.query(reports.stream()), batches)
     return monitor.alerts.read()
 
 
+@job
 def linucb_stream(
-    spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES, state_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, state_dir: str | None = None
 ) -> DataFrame:
     """Keep the click models current as feedback streams in, folding every row in exactly once."""
-    inputs = read_model_inputs(spark, data_dir)
+    check_schemas(spark, data_dir, *_MODEL_INPUTS)
+    rows = read_table(spark, data_dir, "feedback")
     folder = state_folder(spark, state_dir)
     models, feedback = run_together(
         spark,
-        lambda: _open_model_stream(inputs, folder),
-        lambda: Replay(folder / "replay" / "linucb_stream", "feedback", inputs.feedback, "ts"),
+        lambda: _open_model_stream(data_dir, folder),
+        lambda: Replay(folder / "replay" / "linucb_stream", "feedback", rows, "ts"),
     )
     feedback.feed(models.query(feedback.stream()), batches)
-    newest = models.state.snapshot(models.run_remaining_versions())
-    return newest.selectExpr("template_id", *entry_columns(), "ts")
+    return models.run_remaining_versions().selectExpr("template_id", *entry_columns(), "ts")
 
 
+@job
 def reach_stream(
-    spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES, state_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, state_dir: str | None = None
 ) -> DataFrame:
     """Keep live counts of the distinct users each key has reached per business day."""
-    rows = read_checked(spark, data_dir, "feedback")
+    (rows,) = read_checked(spark, data_dir, "feedback")
     folder = state_folder(spark, state_dir)
     feedback = Replay(folder / "replay" / "reach_stream", "feedback", rows, "ts")
     monitor = ReachMonitor(folder)
@@ -85,11 +94,12 @@ def reach_stream(
     return monitor.counts.read()
 
 
+@job
 def arm_clicks_stream(
-    spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES, state_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, state_dir: str | None = None
 ) -> DataFrame:
     """Monitor each template's sends and click rate per hour of send time."""
-    rows = read_checked(spark, data_dir, "feedback")
+    (rows,) = read_checked(spark, data_dir, "feedback")
     folder = state_folder(spark, state_dir)
     feedback = Replay(folder / "replay" / "arm_clicks_stream", "feedback", rows, "ts")
     monitor = ClickMonitor(folder)
@@ -97,12 +107,13 @@ def arm_clicks_stream(
     return monitor.hours.read().drop("ds")
 
 
+@job
 def allocation_stream(
     spark: SparkSession,
     data_dir: str,
     *,
     tick: str = PACING_TICK,
-    batches: int = REPLAY_BATCHES,
+    batches: int = BATCHES,
     state_dir: str | None = None,
 ) -> DataFrame:
     """Score candidates as they stream in and keep each user's best offer in the send list."""
@@ -111,7 +122,7 @@ def allocation_stream(
     candidates = Replay(
         folder / "replay" / "allocation_stream",
         "send_candidates",
-        read_checked(spark, data_dir, "send_candidates"),
+        read_table(spark, data_dir, "send_candidates"),
         f"pmod(xxhash64(candidate_id), {batches})",
     )
     send_list = SendList(folder, menu, prices)
@@ -119,6 +130,7 @@ def allocation_stream(
     return send_list.offers.read().drop("user_shard")
 
 
+@job
 def live_allocation(
     spark: SparkSession,
     data_dir: str,
@@ -135,10 +147,10 @@ def live_allocation(
     last candidate is folded in at the end. Returns the log, with one decision per candidate.
     """
     DEFAULT_CLOCK.tick(tick)
-    pacing = read_pacing_inputs(spark, data_dir, read_checked)
-    learning = read_model_inputs(spark, data_dir)
-    weights = read_checked(spark, data_dir, KNAPSACK.state_table)
-    queue = read_checked(spark, data_dir, "send_candidates")
+    check_schemas(spark, data_dir, "delivery_plan", "consumption", *_MODEL_INPUTS)
+    queue, weights = read_checked(spark, data_dir, "send_candidates", "knapsack_state")
+    log = read_table(spark, data_dir, "feedback")
+    pacing = read_pacing_inputs(spark, data_dir)
     folder = state_folder(spark, state_dir)
     replay = folder / "replay" / "live_allocation"
 
@@ -148,17 +160,18 @@ def live_allocation(
     def wave(arrival: str) -> str:
         return " + ".join(["0", *(f"int({arrival} > {end})" for end in wave_ends)])
 
+    prices = PacingStream(KNAPSACK, pacing, folder, tick)
     candidates, feedback, reports, models, _ = run_together(
         spark,
         lambda: Replay(replay, "send_candidates", queue, wave(queued)),
-        lambda: Replay(replay, "feedback", learning.feedback, wave(stamp_seconds("ts"))),
-        lambda: Replay(replay, "consumption", pacing.consumption, wave(_REPORT_ARRIVAL)),
-        lambda: _open_model_stream(learning, folder, before=tick),
-        lambda: KNAPSACK.open_state(folder).seed(weights.where(f"ts < '{tick}'")),
+        lambda: Replay(replay, "feedback", log, wave(stamp_seconds("ts"))),
+        lambda: Replay(replay, "consumption", pacing.consumption, wave(REPORT_ARRIVAL)),
+        lambda: _open_model_stream(data_dir, folder, before=tick),
+        lambda: prices.state.seed(weights.where(f"ts < '{tick}'")),
     )
-    dispatcher = Dispatcher(learning.catalog, folder, tick)
+    dispatcher = Dispatcher(read_table(spark, data_dir, "template_catalog"), folder, tick)
     learn = models.query(feedback.stream())
-    pace = pacing_stream(KNAPSACK, replace(pacing, consumption=reports.stream()), folder, tick)
+    pace = prices.query(reports.stream())
     decide = dispatcher.query(candidates.stream())
     for number in range(len(wave_ends) + 1):
         feedback.release(number)
@@ -172,23 +185,24 @@ def live_allocation(
 def _stream_controller(
     controller: Controller, spark: SparkSession, data_dir: str, batches: int, state_dir: str | None
 ) -> DataFrame:
-    inputs = read_pacing_inputs(spark, data_dir, read_checked)
+    check_schemas(spark, data_dir, "delivery_plan", "consumption")
+    inputs = read_pacing_inputs(spark, data_dir)
     folder = state_folder(spark, state_dir)
     reports = _replay_reports(inputs.consumption, folder / "replay" / f"{controller.name}_stream")
-    query = pacing_stream(controller, replace(inputs, consumption=reports.stream()), folder)
-    reports.feed(query, batches)
-    return controller.open_state(folder).history()
+    stream = PacingStream(controller, inputs, folder)
+    reports.feed(stream.query(reports.stream()), batches)
+    return stream.state.history()
 
 
 def _replay_reports(consumption: DataFrame, folder: Folder) -> Replay:
-    period = f"{_REPORT_ARRIVAL} div {_REPORT_PERIOD_SECONDS}"
+    period = f"{REPORT_ARRIVAL} div {_REPORT_PERIOD_SECONDS}"
     return Replay(folder, "consumption", consumption, period)
 
 
-def _open_model_stream(inputs: ModelInputs, folder: Folder, before: str | None = None) -> ModelStream:
-    start = newest_stamp(inputs.stored, before=before)
-    models = ModelStream(inputs.catalog, folder, start)
-    models.state.seed(import_models(at_stamp(inputs.stored, start)))
+def _open_model_stream(data_dir: str, folder: Folder, before: str | None = None) -> ModelStream:
+    start, stored = read_newest_models(folder.spark, data_dir, before=before)
+    models = ModelStream(read_table(folder.spark, data_dir, "template_catalog"), folder, start)
+    models.state.seed(stored)
     return models
 
 

@@ -8,10 +8,16 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(
+    cores: int | str = "*", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session for one machine. On a cluster, ``spark-submit`` supplies the settings instead."""
     defaults = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        # Streams and iterative fits repeat their plans, which overflow the default cache.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

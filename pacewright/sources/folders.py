@@ -2,10 +2,8 @@
 
 import tempfile
 import uuid
-from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
 
 class Folder:
@@ -14,36 +12,36 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._fs = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
-        return self._fs.exists(self._hadoop_path)
+        return self._fs.exists(self._path)
 
     def names(self) -> list[str]:
         """Names of the entries, sorted; none if the folder is absent."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._hadoop_path))
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
     def children_holding(self, name: str) -> set[str]:
         """Names of the subfolders that have an entry called ``name``."""
-        found = self._fs.globStatus((self / "*" / name)._hadoop_path)
+        found = self._fs.globStatus((self / "*" / name)._path)
         return {entry.getPath().getParent().getName() for entry in found}
 
     def create(self) -> "Folder":
-        self._fs.mkdirs(self._hadoop_path)
+        self._fs.mkdirs(self._path)
         return self
 
     def mark(self, name: str) -> None:
         """Leave an empty marker file. Parquet readers skip names that begin with ``_``."""
-        self._fs.create((self / name)._hadoop_path).close()
+        self._fs.create((self / name)._path).close()
 
     def move_to(self, target: "Folder") -> None:
-        if not self._fs.rename(self._hadoop_path, target._hadoop_path):
+        if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
 
@@ -82,8 +80,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measured(rows: DataFrame, *measures: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize, and evaluate named aggregates of fixed size in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *map(F.expr, measures)))
-    return stored, observation.get
+def materialize_measured(rows: DataFrame, *measures: str) -> tuple[DataFrame, Row]:
+    """Materialize, and evaluate some named aggregates over the result.
+
+    An ``Observation`` would save the second look, but it is delivered by the listener bus, which
+    drops events on a busy cluster and would leave the job waiting forever.
+    """
+    stored = materialize(rows)
+    return stored, stored.selectExpr(*measures).first()

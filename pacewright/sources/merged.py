@@ -37,7 +37,7 @@ class MergedTable:
             return
         unfinished = set(self._begun.names()) - merged
         self._begun.mark(load)
-        touched = set(self._journal.add(changes, load))
+        touched = set(self._journal.add(changes, load, cluster=False))
         if unfinished:
             touched.update(*map(self._journal.partitions_of, unfinished))
             rows = self._journal.read(touched).drop("load")

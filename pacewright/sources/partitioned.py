@@ -6,9 +6,8 @@ therefore never leaves half a partition for the next run to read.
 """
 
 import threading
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
-from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,11 +61,11 @@ class PartitionedTable:
         ``covering`` names partitions that the write answers for even if it has no rows for them.
         Turn ``cluster`` off for rows that already arrive grouped by partition.
         """
-        unfilled = {*covering} & {*self.partitions()} if covering else set()
-        if unfilled:
-            unfilled -= {str(value) for (value,) in rows.select(self.column).distinct().collect()}
+        existing = {*covering} & {*self.partitions()} if covering else ()
+        before = {value: self._partition(value).names() for value in existing}
         self._write(rows, [self.column], cluster)
-        self.clear(unfilled)
+        # Every write names its files anew, so the same names mean that no row came.
+        self.clear(value for value in before if self._partition(value).names() == before[value])
 
     def clear(self, partitions: Iterable[str]) -> None:
         """Replace partitions by empty ones, for a rerun that no longer has rows for them."""
@@ -83,6 +82,9 @@ class PartitionedTable:
     def _path(self, value: str) -> str:
         return f"{self.folder.path}/{self.column}={value}"
 
+    def _partition(self, value: str) -> Folder:
+        return Folder(self.spark, self._path(value))
+
     def _write(self, rows: DataFrame, layout: list[str], cluster: bool) -> None:
         rows = rows.select(*self.schema.names)
         if cluster:
@@ -107,18 +109,9 @@ class SnapshotTable(PartitionedTable):
         """Rows of one snapshot; none for ``None``."""
         return self.read([ts] if ts else [])
 
-    def previous(self, ts: str) -> DataFrame:
-        """The state a run starts from. It is never the run's own output, so reruns are safe."""
-        return self.snapshot(self.newest(before=ts))
-
-    def history(self) -> DataFrame:
-        """All snapshots, with the stamp as the first column."""
-        return self.read().selectExpr("ts", "* EXCEPT (ts)")
-
-    def outstanding(self, due: Sequence[str], changed_since: str | None = None) -> list[str]:
-        """The stamps from the first one that is missing, or that an input change has outdated."""
-        current = {ts for ts in self.partitions() if not changed_since or ts < changed_since}
-        return list(dropwhile(lambda ts: ts in current, due))
+    def history(self, stamps: Iterable[str] | None = None) -> DataFrame:
+        """Some or all snapshots, with the stamp as the first column."""
+        return self.read(stamps).selectExpr("ts", "* EXCEPT (ts)")
 
     def write_snapshot(self, rows: DataFrame, ts: str) -> None:
         """Replace exactly one snapshot."""
@@ -126,7 +119,7 @@ class SnapshotTable(PartitionedTable):
 
 
 class Journal(PartitionedTable):
-    """A table that grows by named loads. Adding a load again replaces it, so retries add nothing."""
+    """A table that grows by named loads. Adding one again replaces it, so retries add nothing."""
 
     def __init__(self, folder: Folder, schema: str, column: str):
         super().__init__(folder, f"{schema}, load string", column)

@@ -37,7 +37,7 @@ class Replay:
 
     def feed(self, query: DataStreamWriter, batches: int) -> None:
         """Release all periods in instalments, running the query from its checkpoint after each."""
-        instalments = _split_evenly(self._periods(), batches)
+        instalments = split_evenly(self._periods(), batches)
         for periods in instalments:
             self.release(periods[-1])
             drain(query)
@@ -53,7 +53,7 @@ def drain(query: DataStreamWriter) -> None:
     query.trigger(availableNow=True).start().awaitTermination()
 
 
-def _split_evenly(items: list[int], parts: int) -> list[list[int]]:
+def split_evenly(items: list, parts: int) -> list[list]:
     """Cut a list into at most ``parts`` non-empty runs of nearly equal length."""
     if parts < 1:
         raise ValueError(f"cannot split into {parts} parts")

@@ -1,8 +1,12 @@
 """The input tables and their declared schemas."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pacewright.session import run_together
+
 SCHEMAS = {
     "bucket_config": "config string",
     "consumption": (
@@ -55,11 +59,21 @@ def read_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(folder)
 
 
-def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like :func:`read_table`, but fail on a missing column where Parquet would return nulls.
+def read_checked(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read inputs after :func:`check_schemas`."""
+    check_schemas(spark, data_dir, *names)
+    return [read_table(spark, data_dir, name) for name in names]
+
 
-    Jobs that store their result read this way, at the price of one look at a file footer.
+def check_schemas(spark: SparkSession, data_dir: str, *names: str) -> None:
+    """Fail on a missing or mistyped column, for which a declared schema would just give nulls.
+
+    Jobs that store their result do this first, at the price of one look at a file footer per table.
     """
+    run_together(spark, *(partial(_check_schema, spark, data_dir, name) for name in names))
+
+
+def _check_schema(spark: SparkSession, data_dir: str, name: str) -> None:
     stored = dict(spark.read.parquet(table_path(data_dir, name)).dtypes)
     faults = []
     for field in StructType.fromDDL(SCHEMAS[name]):
@@ -70,7 +84,6 @@ def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
             faults.append(f"{field.name} is {stored[field.name]}, not {declared}")
     if faults:
         raise SchemaError(f"table {name}: {'; '.join(faults)}")
-    return read_table(spark, data_dir, name)
 
 
 def _readable_as(stored: str, declared: str, column: str) -> bool:

@@ -12,7 +12,6 @@ from pacewright.operators.allocation import (
     prioritise,
 )
 from pacewright.operators.controllers import KNAPSACK
-from pacewright.operators.model_state import open_models
 from pacewright.operators.pacing import KEY
 from pacewright.operators.scoring import arm_menu, make_offers
 from pacewright.operators.skew import Lookup
@@ -21,8 +20,14 @@ from pacewright.session import run_together
 from pacewright.sources.folders import Folder, materialize
 from pacewright.sources.merged import MergedTable
 from pacewright.sources.partitioned import Journal
+from pacewright.state.controllers import ControllerState
+from pacewright.state.models import ModelState
 from pacewright.streaming.sink import each_batch
 
+_DECISION_SCHEMA = (
+    f"{SEND_SCHEMA}, decision string, model_ts string, dual_ts string, business_day string"
+)
+
 
 class SendList:
     """Each user's best offer so far, under models and prices that stay fixed.
@@ -66,10 +71,9 @@ class Dispatcher:
     def __init__(
         self, catalog: DataFrame, folder: Folder, first_tick: str, clock: Clock = DEFAULT_CLOCK
     ):
-        schema = f"{SEND_SCHEMA}, decision string, model_ts string, dual_ts string, business_day string"
-        self.decisions = Journal(folder / "decisions", schema, "business_day")
-        self._models = open_models(folder)
-        self._prices = KNAPSACK.open_state(folder)
+        self.decisions = Journal(folder / "decisions", _DECISION_SCHEMA, "business_day")
+        self._models = ModelState(folder)
+        self._prices = ControllerState(KNAPSACK, folder)
         self._catalog = catalog
         self._folder = folder
         self._first_tick = first_tick
@@ -93,17 +97,22 @@ class Dispatcher:
         )
         offers = materialize(prioritise(make_offers(batch, menu, prices)))
         sent_today = self.decisions.read([now.business_day]).where("decision = 'send'")
-        best = best_offer_per_user(offers).join(
-            sent_today.selectExpr("user_id", "true AS served"), "user_id", "left"
+        best = (
+            best_offer_per_user(offers)
+            .join(sent_today.selectExpr("user_id", "true AS served"), "user_id", "left")
+            .selectExpr("candidate_id", "served IS TRUE AS served")
         )
-        verdicts = best.selectExpr("candidate_id", "if(served, 'already_served', 'send') AS verdict")
+        decision = """
+            CASE WHEN priority IS NULL THEN 'ineligible'
+                 WHEN served IS NULL THEN 'outranked'
+                 WHEN served THEN 'already_served'
+                 ELSE 'send'
+            END"""
         decided = (
             batch.select("candidate_id", "user_id", *KEY)
             .join(offers.select("candidate_id", "template_id", "priority"), "candidate_id", "left")
-            .join(verdicts, "candidate_id", "left")
-            .selectExpr(
-                "*", "coalesce(verdict, if(priority IS NULL, 'ineligible', 'outranked')) AS decision"
-            )
+            .join(best, "candidate_id", "left")
+            .selectExpr("*", f"{decision} AS decision")
         )
         stamps = {"model_ts": model_ts, "dual_ts": dual_ts, "business_day": now.business_day}
         stamped = decided.withColumns({c: F.lit(ts).cast("string") for c, ts in stamps.items()})

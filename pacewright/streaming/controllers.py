@@ -2,7 +2,7 @@
 
 Campaigns without reports, and whole ticks without any, must still advance, and a late report
 changes every later tick of its day. A per-key state store would see neither. So reports are
-journaled, and each batch recomputes the snapshots from the earliest tick it touches.
+journaled, and each batch recomputes the snapshots that are new or that it outdates.
 """
 
 from dataclasses import replace
@@ -13,36 +13,44 @@ from pyspark.sql.streaming import DataStreamWriter
 from pacewright.functions.clock import ON_GRID, SLOT_STAMP
 from pacewright.operators.controllers import Controller
 from pacewright.operators.frames import aggregate
-from pacewright.operators.pacing import PacingInputs
+from pacewright.operators.pacing import SLOT, PacingInputs
 from pacewright.sources.folders import Folder
 from pacewright.sources.partitioned import Journal
 from pacewright.sources.tables import SCHEMAS
+from pacewright.state.controllers import ControllerState
 from pacewright.streaming.sink import each_batch
 
 
-def pacing_stream(
-    controller: Controller, inputs: PacingInputs, folder: Folder, first_tick: str = ""
-) -> DataStreamWriter:
-    """A query that stores snapshots through the latest slot reported in ``inputs.consumption``.
+class PacingStream:
+    """Stores snapshots through the latest slot reported so far. Plan and buckets are static.
 
     Snapshots before ``first_tick`` are left as they are, and the newest of them is the start.
     """
-    state = controller.open_state(folder)
-    reports = Journal(folder / f"{controller.name}_reports", SCHEMAS["consumption"], "ds")
 
-    def advance(batch: DataFrame, batch_id: int) -> None:
-        days = reports.add(batch.where(ON_GRID), batch_id, cluster=False)
+    def __init__(
+        self, controller: Controller, inputs: PacingInputs, folder: Folder, first_tick: str = ""
+    ):
+        self.state = ControllerState(controller, folder)
+        self._reports = Journal(folder / f"{controller.name}_reports", SCHEMAS["consumption"], "ds")
+        self._ticks = [tick for tick in controller.ticks(inputs) if tick.ts >= first_tick]
+        self._inputs = inputs
+        self._folder = folder
+
+    def query(self, consumption: DataFrame) -> DataStreamWriter:
+        name = f"{self.state.controller.name}_stream"
+        return each_batch(consumption.where(ON_GRID), self._folder, name, self._advance)
+
+    def _advance(self, batch: DataFrame, batch_id: int) -> None:
+        days = self._reports.add(batch, batch_id, cluster=False)
         if not days:
             return
-        earliest, latest = aggregate(
-            reports.read([days[0], reports.partitions()[-1]]),
-            [],
-            f"string(min(bigint({SLOT_STAMP})) FILTER (WHERE load = '{batch_id}'))",
-            f"string(max(bigint({SLOT_STAMP})))",
-        ).first()
-        due = {t.ts: t for t in controller.ticks(inputs) if first_tick <= t.ts <= latest}
-        stale = state.outstanding(list(due), changed_since=earliest)
-        known = replace(inputs, consumption=reports.read(ts[:8] for ts in stale))
-        controller.rebuild(state, known, [due[ts] for ts in stale])
-
-    return each_batch(inputs.consumption, folder, f"{controller.name}_stream", advance)
+        recent = self._reports.read([*days, self._reports.partitions()[-1]])
+        by_slot = aggregate(recent, SLOT, f"bool_or(load = '{batch_id}') AS changed")
+        slots = by_slot.selectExpr(f"{SLOT_STAMP} AS ts", "changed").collect()
+        latest = max(slot.ts for slot in slots)
+        ticks = self.state.outdated(
+            [tick for tick in self._ticks if tick.ts <= latest],
+            [slot.ts for slot in slots if slot.changed],
+        )
+        reported = self._reports.read(tick.source_day for tick in ticks)
+        self.state.rebuild(replace(self._inputs, consumption=reported), ticks)

@@ -5,62 +5,65 @@ retry replaces them. The snapshots of the catalog versions it touches are then r
 sums. Where the stream is cut, and in what order it arrives, therefore does not matter.
 """
 
+from itertools import dropwhile
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from pacewright.operators.feedback import DIM, arm_sums, invalid_features, sum_columns
-from pacewright.operators.linucb import BatchSums, linucb_history
-from pacewright.operators.model_state import QUARANTINE_SCHEMA, feedback_mark, open_models
+from pacewright.operators.feedback import DIM, BatchSums, reduce_and_reject, sum_columns
+from pacewright.operators.linucb import linucb_history
 from pacewright.operators.timeline import between, distinct_stamps, first_at_or_after
 from pacewright.session import run_together
 from pacewright.sources.folders import Folder
 from pacewright.sources.partitioned import Journal
+from pacewright.state.models import REJECTED_SCHEMA, ModelState
 from pacewright.streaming.sink import each_batch
 
 
 class ModelStream:
-    """One update step per catalog version, going on from the stored snapshot ``start``."""
+    """One update step per version of a static catalog, going on from the snapshot ``start``."""
 
     def __init__(self, catalog: DataFrame, folder: Folder, start: str | None, dim: int = DIM):
-        self.state = open_models(folder)
-        self._catalog = between(catalog, after=start)
+        sums = ", ".join(f"{column} double" for column in sum_columns(dim))
+        self.state = ModelState(folder, dim)
+        self.rejected = Journal(folder / "rejected_arrivals", REJECTED_SCHEMA, "ts")
+        self._sums = Journal(folder / "arm_sums", f"ts string, template_id string, {sums}", "ts")
+        self._versions = distinct_stamps(between(catalog, after=start))
+        self._catalog = catalog
         self._folder = folder
         self._start = start
-        self._dim = dim
-        sums = ", ".join(f"{column} double" for column in sum_columns(dim))
-        self._sums = Journal(folder / "feedback_sums", f"ts string, template_id string, {sums}", "ts")
-        self._quarantine = Journal(folder / "streamed_quarantine", QUARANTINE_SCHEMA, "ts")
 
     def query(self, feedback: DataFrame) -> DataStreamWriter:
-        return each_batch(feedback, self._folder, "linucb_stream", self._fold)
+        unseen = between(feedback, after=self._start)
+        return each_batch(unseen, self._folder, "linucb_stream", self._fold)
 
-    def run_remaining_versions(self) -> str | None:
-        """Also run the versions that no feedback has reached yet, and return the newest."""
-        versions = distinct_stamps(self._catalog)
-        self._rebuild(versions, changed_since=None)
-        return max(versions, default=None)
+    def run_remaining_versions(self) -> DataFrame:
+        """Also run the versions that no feedback has reached yet, and return the newest models."""
+        self._rebuild(self._versions, current=self.state.partitions())
+        return self.state.read(self._versions[-1:])
 
     def _fold(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = between(batch, after=self._start)
-        touched, _, versions = run_together(
+        batches, rejected = reduce_and_reject(batch, self.state.dim)
+        touched, _ = run_together(
             batch.sparkSession,
-            lambda: self._sums.add(arm_sums(fresh, ["ts"], self._dim), batch_id, cluster=False),
-            lambda: self._quarantine.add(invalid_features(fresh, self._dim), batch_id),
-            lambda: distinct_stamps(self._catalog),
+            lambda: self._sums.add(batches.sums, batch_id, cluster=False),
+            lambda: self.rejected.add(rejected, batch_id),
         )
-        if touched:
-            reached = first_at_or_after(versions, self._sums.partitions()[-1])
-            last = max([reached, *self.state.partitions()]) if reached else None
-            self._rebuild([ts for ts in versions if not last or ts <= last], touched[0])
+        if touched and self._versions:
+            stored = self.state.partitions()
+            reached = first_at_or_after(self._versions, self._sums.partitions()[-1])
+            last = max([reached or self._versions[-1], *stored])
+            due = [ts for ts in self._versions if ts <= last]
+            self._rebuild(due, current=[ts for ts in stored if ts < touched[0]])
 
-    def _rebuild(self, versions: list[str], changed_since: str | None) -> None:
-        stale = self.state.outstanding(versions, changed_since)
-        if not stale:
+    def _rebuild(self, due: list[str], current: list[str]) -> None:
+        """Run the due versions from the first whose snapshot is not among the current ones."""
+        versions = list(dropwhile(lambda ts: ts in current, due))
+        if not versions:
             return
-        previous_ts = self.state.newest(before=stale[0])
-        previous = self.state.snapshot(previous_ts)
-        stamps = [ts for ts in self._sums.partitions() if (previous_ts or "") < ts <= stale[-1]]
+        previous, mark = self.state.start_for(versions[0])
+        stamps = [ts for ts in self._sums.partitions() if (mark or "") < ts <= versions[-1]]
         batches = BatchSums(self._sums.read(stamps), stamps)
         self.state.replace(
-            linucb_history(self._catalog, batches, previous, stale, feedback_mark(previous), self._dim)
+            linucb_history(self._catalog, batches, previous, versions, mark, self.state.dim)
         )

@@ -1,5 +1,7 @@
 """Live report tables. No watermark is set anywhere, because a row counts however late it is."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,16 +11,13 @@ from pacewright.functions.clock import (
     ON_GRID,
     SLOT_STAMP,
     Clock,
-    date_of,
     format_day,
     format_stamp,
     seconds_of,
-    slot_columns,
-    slot_seconds,
 )
 from pacewright.operators.feedback import CLICK
-from pacewright.operators.frames import aggregate, each, one_of
-from pacewright.operators.pacing import KEY, SLOT, PacingInputs, expand_buckets, merge_plan_slots
+from pacewright.operators.frames import aggregate, each
+from pacewright.operators.pacing import KEY, PacingInputs, pacing_errors
 from pacewright.operators.reach import addressed
 from pacewright.operators.timeline import distinct_stamps
 from pacewright.sources.folders import Folder
@@ -38,14 +37,10 @@ class ReachMonitor:
     """
 
     def __init__(self, folder: Folder, clock: Clock = DEFAULT_CLOCK):
-        self.counts = PartitionedTable(
-            folder / "reach", f"{_KEY_DAY_SCHEMA}, n_users bigint, n_clickers bigint", "business_day"
-        )
-        self._users = Journal(
-            folder / "reached_users",
-            f"{_KEY_DAY_SCHEMA}, user_id bigint, clicked boolean",
-            "business_day",
-        )
+        counts = f"{_KEY_DAY_SCHEMA}, n_users bigint, n_clickers bigint"
+        users = f"{_KEY_DAY_SCHEMA}, user_id bigint, clicked boolean"
+        self.counts = PartitionedTable(folder / "reach", counts, "business_day")
+        self._users = Journal(folder / "reached_users", users, "business_day")
         self._folder = folder
         self._clock = clock
 
@@ -90,39 +85,25 @@ class ClickMonitor:
 class ExhaustionMonitor:
     """One alert per campaign, bucket and business day, at the first tick its budget is spent."""
 
-    def __init__(self, folder: Folder):
+    def __init__(self, inputs: PacingInputs, folder: Folder):
         schema = f"{_KEY_DAY_SCHEMA}, ts string, used bigint, budget bigint"
         self.alerts = MergedTable(folder / "alerts", schema, "business_day", _earliest_alerts)
+        self._inputs = inputs
         self._folder = folder
 
-    def query(self, inputs: PacingInputs) -> DataStreamWriter:
-        """Follow the stream ``inputs.consumption``."""
-        clock = inputs.clock
-        counted = inputs.consumption.where(ON_GRID).dropna(subset=[*KEY, "consumed_uv_num"])
-        reports = counted.selectExpr(
-            *KEY,
-            "consumed_uv_num AS used",
-            f"{SLOT_STAMP} AS ts",
-            f"{clock.to_business(slot_seconds())} AS local",
-        ).selectExpr(
-            "*",
-            f"{format_day(date_of('local'))} AS business_day",
-            f"{clock.plan_day(date_of('local'))} AS ds",
-            *slot_columns("local")[1:],
-        )
-
-        def raise_alerts(batch: DataFrame, batch_id: int) -> None:
-            plan = inputs.plan.where(one_of("ds", distinct_stamps(batch, "ds")))
-            budgets = expand_buckets(merge_plan_slots(plan), inputs.buckets)
-            merged = aggregate(batch, [*_KEY_DAY, "ts", *SLOT], "max(used) AS used")
-            spent = merged.join(budgets, [*KEY, *SLOT]).where("used >= budget")
-            self.alerts.upsert(_earliest_alerts(spent), batch_id)
+    def query(self, consumption: DataFrame) -> DataStreamWriter:
+        reports = consumption.where(ON_GRID)
+        return each_batch(reports, self._folder, "exhaustion_stream", self._raise_alerts)
 
-        return each_batch(reports, self._folder, "exhaustion_stream", raise_alerts)
+    def _raise_alerts(self, batch: DataFrame, batch_id: int) -> None:
+        slots = distinct_stamps(batch.selectExpr(f"{SLOT_STAMP} AS ts"))
+        ticks = [self._inputs.clock.tick(ts) for ts in slots]
+        errors = pacing_errors(replace(self._inputs, consumption=batch), ticks)
+        self.alerts.upsert(_earliest_alerts(errors.where("reported AND exhausted")), batch_id)
 
 
-def _with_rate(totals: DataFrame) -> DataFrame:
-    return totals.selectExpr("*", "n_clicks / n_impressions AS click_rate", "left(hour_ts, 8) AS ds")
+def _with_rate(hours: DataFrame) -> DataFrame:
+    return hours.selectExpr("*", "n_clicks / n_impressions AS click_rate", "left(hour_ts, 8) AS ds")
 
 
 def _newest_totals(rows: DataFrame) -> DataFrame:

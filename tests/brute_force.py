@@ -12,12 +12,21 @@ from datetime import datetime
 import numpy as np
 import pytest
 
+from pacewright.plans import sql
 from tests.comparison import assert_same_rows, duck, stated
 
 TRAIN_THROUGH = "20241104150000"
 NUMBER = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *")
 
 
+def check_result(name, rows, data_dir):
+    """Compare a job's rows with its SQL statement, or else run its check here."""
+    if sql.has_statement(name):
+        assert_same_rows(rows, stated(data_dir, name))
+    else:
+        globals()[name](rows, data_dir)
+
+
 def vector(text, length):
     """The numbers of a well-formed vector text of the given length, else None."""
     body = (text or "").strip(" ")
@@ -91,7 +100,8 @@ def best_total_score(offers):
                         gain[other], via[other] = moved, (user, key)
                         queue.append(other)
         ends = [(gain[key], key, None) for key in gain if len(holders[key]) < capacity[key]]
-        ends += [(gain[key] - scores[user][key], key, user) for key in gain for user in holders[key]]
+        for key in gain:
+            ends += [(gain[key] - scores[user][key], key, user) for user in holders[key]]
         profit, key, evicted = max(ends, key=lambda end: end[0])
         if profit > 0:
             holders[key].discard(evicted)
@@ -164,6 +174,21 @@ def model_audit(rows, data_dir):
     assert_same_rows(rows, expected)
 
 
+def model_repair(rows, data_dir):
+    expected = []
+    for model in stated(data_dir, "stored_models"):
+        inverse = np.linalg.inv(np.reshape(model["a"], (3, 3)))
+        theta = inverse @ model["b"]
+        errors = {
+            "inverse_error": np.abs(inverse.ravel() - model["m"]).max(),
+            "theta_error": np.abs(theta - model["theta"]).max(),
+        }
+        if max(errors.values()) > 1e-6:
+            fitted = {f"theta{i}": value for i, value in enumerate(theta)}
+            expected.append({name: model[name] for name in ("ts", "template_id")} | errors | fitted)
+    assert_same_rows(rows, expected)
+
+
 def _term_groups(data_dir):
     terms = duck(data_dir, "FROM model_terms WHERE template_id IS NOT NULL")
     for (arm, dim), own in group(terms, "template_id", "dim").items():
@@ -186,7 +211,8 @@ def model_coefficients(rows, data_dir):
         whole = [(dot, b) for dot, b in terms if b is not None]
         a = np.eye(model["dim"]) + sum(dot for dot, _ in whole)
         theta = np.linalg.solve(a, np.zeros(model["dim"]) + sum(b for _, b in whole))
-        expected += [model | {"i": i, "n_terms": len(whole), "theta": v} for i, v in enumerate(theta)]
+        for i, value in enumerate(theta):
+            expected.append(model | {"i": i, "n_terms": len(whole), "theta": value})
     assert_same_rows(rows, expected)
 
 
@@ -282,10 +308,11 @@ def ridge_search(rows, data_dir):
             theta = ridge(own, penalty, pooled) if own else pooled
             errors[penalty] += ((r - x @ theta) ** 2).sum() / len(test)
     best = min(errors, key=errors.get, default=None)
-    assert_same_rows(
-        rows,
-        [{"penalty": k, "n_test": len(test), "mse": e, "best": k == best} for k, e in errors.items()],
-    )
+    expected = [
+        {"penalty": penalty, "n_test": len(test), "mse": error, "best": penalty == best}
+        for penalty, error in errors.items()
+    ]
+    assert_same_rows(rows, expected)
 
 
 def click_prediction(rows, data_dir):

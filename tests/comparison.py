@@ -1,7 +1,6 @@
 """Comparing results as multisets of rows, with a tolerance on floating-point columns."""
 
 import math
-from collections.abc import Iterable, Mapping
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -16,7 +15,8 @@ def rows_of(frame: DataFrame) -> list[dict]:
 
 def duck(data_dir: str, query: str) -> list[dict]:
     """Run DuckDB SQL over the tables of a data folder."""
-    with duckdb.connect() as connection:
+    limits = {"memory_limit": "4GB", "temp_directory": ""}
+    with duckdb.connect(config=limits) as connection:
         for name in SCHEMAS:
             connection.sql(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
         return connection.sql(query).to_arrow_table().to_pylist()
@@ -28,7 +28,7 @@ def stated(data_dir: str, name: str) -> list[dict]:
 
 
 def assert_same_rows(
-    actual: Iterable[Mapping], expected: Iterable[Mapping], rel: float = 1e-8, absolute: float = 1e-9
+    actual: list[dict], expected: list[dict], rel: float = 1e-8, absolute: float = 1e-9
 ) -> None:
     actual, expected = sorted(actual, key=_order), sorted(expected, key=_order)
     for got, want in zip(actual, expected, strict=False):
@@ -47,7 +47,7 @@ def _close(got, want, rel: float, absolute: float) -> bool:
     return got == want
 
 
-def _order(row: Mapping) -> tuple:
+def _order(row: dict) -> tuple:
     """Exact columns first, so that rounding differences cannot reorder rows with distinct keys."""
     values = [row[name] for name in sorted(row)]
     exact = [repr(value) for value in values if not isinstance(value, float | list | None)]
