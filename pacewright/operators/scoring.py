@@ -36,7 +36,7 @@ def score_arms(
     candidates: DataFrame, menu: Lookup, alpha: float = ALPHA, dim: int = DIM
 ) -> DataFrame:
     """Each candidate with a valid feature against its campaign's arms in a one-version menu."""
-    paired = menu.join(valid_features(candidates, dim), ["job_id"])
+    paired = menu.join(valid_features(candidates, dim), ["job_id"], by="candidate_id")
     return paired.selectExpr(
         *(column for column in candidates.columns if column != "feature"),
         "template_id",

@@ -21,6 +21,7 @@ _DEFAULT_SHARD_ROWS = 250_000
 _MAX_HOT_KEYS = 1_000_000
 _BYTES_PER_FIELD = 8
 _BYTES_PER_ROW = 48
+_POSITION = "monotonically_increasing_id()"
 
 
 class Shards:
@@ -42,7 +43,7 @@ class Shards:
         heaviest = sizes.where("n_shards > 1").orderBy(F.desc("n_shards")).limit(_MAX_HOT_KEYS)
         self._hot = F.broadcast(materialize(heaviest))
 
-    def deal(self, facts: DataFrame, by: str = "monotonically_increasing_id()") -> DataFrame:
+    def deal(self, facts: DataFrame, by: str = _POSITION) -> DataFrame:
         """Give each row one ``shard`` of its key.
 
         Without a unique column to go ``by``, rows are dealt by position, so that exact copies
@@ -69,20 +70,22 @@ class Lookup:
     def __init__(self, rows: DataFrame, *measures: str):
         self.rows, self.measured = materialize_measured(rows, _size_measure(rows), *measures)
 
-    def join(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        """``facts`` joined to this table, without sending all rows of a hot key to one task."""
-        facts, rows, keys = self.balanced_with(facts, keys)
+    def join(
+        self, facts: DataFrame, keys: Sequence[str], how: str = "inner", by: str = _POSITION
+    ) -> DataFrame:
+        """``facts`` joined to this table. For ``by``, see :meth:`Shards.deal`."""
+        facts, rows, keys = self.balanced_with(facts, keys, by)
         return facts.join(rows, keys, how).drop("shard")
 
     def balanced_with(
-        self, facts: DataFrame, keys: Sequence[str]
+        self, facts: DataFrame, keys: Sequence[str], by: str = _POSITION
     ) -> tuple[DataFrame, DataFrame, list[str]]:
         """Both sides of such a join, and the keys to join them on."""
         limit = _setting(facts, BROADCAST_BYTES_SETTING, _DEFAULT_BROADCAST_BYTES)
         if self.measured["bytes"] <= limit:
             return facts, F.broadcast(self.rows), list(keys)
         shards = Shards(facts, keys)
-        return shards.deal(facts), shards.replicate(self.rows).hint("merge"), shards.keys
+        return shards.deal(facts, by), shards.replicate(self.rows).hint("merge"), shards.keys
 
     def narrowed(self, *expressions: str, where: str = "true") -> "Lookup":
         """A projection that is no wider, so that the measured size still is a bound."""

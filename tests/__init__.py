@@ -1,0 +1,4 @@
+import os
+
+# The brute-force checks call NumPy beside other threads, where OpenBLAS's own pool can deadlock.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")

@@ -106,6 +106,8 @@ def _ticks():
 
 
 def _plan(rng):
+    # These two campaigns always have room left, so that there is something to allocate.
+    yield from ((job, 900, 480, "20241031", 23, 45) for job in _JOBS[:2])
     days, hours = ("20240308", "20241031", "20241101"), (0, 1, 2, 3, 20, 23)
     for ds, hh, mm in product(days, hours, (0, 7, 15, 30, 45)):
         if (ds, hh, mm) in (("20241101", 0, 0), ("20241031", 20, 30)):
@@ -144,6 +146,7 @@ def _controller_state(rng, values):
 
 
 def _catalog(rng):
+    yield from ((job, 0, "m1,M1", "s1", "20241103110000") for job in _JOBS[:2])
     for ts, job in product(_VERSIONS, [*_JOBS, None]):
         mains, subs = (",".join(rng.choices(ids, k=rng.randint(1, 3))) for ids in (_MAINS, _SUBS))
         variant = 1 if ts == "20241104090000" else rng.choice([0] * 8 + [1, None])
