@@ -90,7 +90,7 @@ def replay_policies(
     """
     batches, versions = distinct_stamps(feedback), distinct_stamps(catalog)
     in_force = filter(None, (last_before(versions, ts) for ts in batches))
-    choices = arm_menu(catalog.where(one_of("ts", in_force)), models, dim)
+    choices = Lookup(arm_menu(catalog.where(one_of("ts", in_force)), models, dim))
     valid = valid_features(feedback, dim)
     messages = align_stamps(valid, batches, last_before, versions, "version")
     messages, menu, keys = choices.balanced_with(messages, ["version", "job_id"])
@@ -101,12 +101,15 @@ def replay_policies(
         .selectExpr(*messages.columns, f"{mean} AS mean", f"{width} AS width")
         .selectExpr("*", f"explode(map({weights})) AS (policy, alpha)")
     )
+    same_menu = [f"rival.{key} = logged.{key}" for key in keys if key != "job_id"]
+    # An arm that is not among the choices has no score, and gets no rivals to go through.
+    same_menu.append("rival.job_id = if(mean IS NULL, NULL, logged.job_id)")
     judged = feedback.sparkSession.sql(
         f"""
         SELECT policy, version, job_id, is_clicked,
                mean IS NOT NULL AND NOT EXISTS (
                    SELECT 1 FROM {{menu}} rival
-                   WHERE {" AND ".join(f"rival.{key} = logged.{key}" for key in keys)}
+                   WHERE {" AND ".join(same_menu)}
                      AND sign(({mean} + alpha * {width}) - (mean + alpha * width))
                          >= if(rival.template_id < logged.template_id, 0, 1)
                ) AS picked

@@ -12,7 +12,6 @@ from pacewright.functions.clock import (
     date_of,
     format_day,
     format_stamp,
-    seconds_of,
     slot_columns,
     slot_seconds,
 )
@@ -24,9 +23,6 @@ from pacewright.operators.timeline import align_stamps, distinct_stamps, last_be
 USABLE_PLAN_ROW = f"(job_id IS NOT NULL AND {ON_GRID})"
 USABLE_REPORT = "(job_id IS NOT NULL AND iscons IS NOT NULL AND (consumed_uv_num >= 0) IS TRUE)"
 
-# Seconds at which a report arrived. An undated one is taken to have arrived at its slot.
-REPORT_ARRIVAL = f"coalesce({seconds_of('reported_at')}, {slot_seconds()})"
-
 
 def is_late(grace_minutes: int = TICK_MINUTES) -> str:
     """Whether a report arrived more than the grace period after its slot. Undated ones did not."""

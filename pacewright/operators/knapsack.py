@@ -63,7 +63,7 @@ def _step_sizes(
     sized = errors.join(job_counts, "plan_day").selectExpr(
         "*", "CASE WHEN shortfall > 0 THEN sqrt(ln(n_jobs) / shortfall) ELSE 0D END AS epsilon"
     )
-    return join_previous_state(sized, previous, theta="double")
+    return join_previous_state(sized, previous, "theta")
 
 
 def _priced(rows: DataFrame, weight: Column) -> DataFrame:

@@ -28,6 +28,8 @@ from pacewright.sources.folders import stage
 _FINAL_STEP = 1e-3
 # Relative changes below this are the noise of floating-point sums.
 _NOISE = 1e-10
+# Added to the Hessian's diagonal in proportion, since huge features round the penalty's 1 away.
+_DAMPING = 1e-13
 
 
 def fit_logistic(feedback: DataFrame, max_passes: int = 200, dim: int = DIM) -> DataFrame:
@@ -74,7 +76,7 @@ def _first_guess(examples: DataFrame, dim: int) -> DataFrame:
         "template_id",
         "n_rows",
         *vector_columns("extent", dim),
-        *(f"{int(i == j)} + {curvature} * a{i}{j} AS a{i}{j}" for i, j in upper_pairs(dim)),
+        *(_hessian_entry(f"{curvature} * a{i}{j}", i, j) for i, j in upper_pairs(dim)),
         *(f"b{i} + {offset} * a0{i} AS b{i}" for i in range(dim)),
     )
     return solve(system, dim).selectExpr(
@@ -107,10 +109,7 @@ def _newton_pass(examples: DataFrame, models: Lookup, dim: int) -> DataFrame:
         terms,
         ["template_id"],
         "sum(loss) AS loss",
-        *(
-            f"{int(i == j)} + sum(curvature * {x[i]} * {x[j]}) AS a{i}{j}"
-            for i, j in upper_pairs(dim)
-        ),
+        *(_hessian_entry(f"sum(curvature * {x[i]} * {x[j]})", i, j) for i, j in upper_pairs(dim)),
         *(f"sum(residual * {x[i]}) AS pull{i}" for i in range(dim)),
     )
     system = sums.join(models.rows, "template_id").selectExpr(
@@ -139,3 +138,8 @@ def _newton_pass(examples: DataFrame, models: Lookup, dim: int) -> DataFrame:
             END AS objective""",
         "done",
     )
+
+
+def _hessian_entry(from_messages: str, i: int, j: int) -> str:
+    entry = f"1 + (1 + {_DAMPING}D) * {from_messages}" if i == j else from_messages
+    return f"{entry} AS a{i}{j}"

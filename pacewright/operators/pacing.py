@@ -41,12 +41,12 @@ def merge_state(snapshot: DataFrame, *columns: str) -> DataFrame:
     return aggregate(snapshot.where("job_id IS NOT NULL"), KEY, *each("max", columns))
 
 
-def join_previous_state(rows: DataFrame, snapshot: DataFrame | None, **types: str) -> DataFrame:
-    """Add the named columns of a snapshot as ``previous_<name>``, null for keys it lacks."""
+def join_previous_state(rows: DataFrame, snapshot: DataFrame | None, *columns: str) -> DataFrame:
+    """Add columns of a snapshot as ``previous_<column>``, null for keys that it lacks."""
+    names = [f"previous_{column}" for column in columns]
     if snapshot is None:
-        return rows.selectExpr("*", *(f"{kind}(NULL) AS previous_{c}" for c, kind in types.items()))
-    state = merge_state(snapshot, *types)
-    return rows.join(state.toDF(*KEY, *(f"previous_{column}" for column in types)), KEY, "left")
+        return rows.selectExpr("*", *(f"NULL AS {name}" for name in names))
+    return rows.join(merge_state(snapshot, *columns).toDF(*KEY, *names), KEY, "left")
 
 
 def expand_buckets(plan: DataFrame, buckets: Sequence[Bucket]) -> DataFrame:

@@ -70,4 +70,4 @@ def pid_history(
 def _errors_with_state(
     inputs: PacingInputs, ticks: Sequence[Tick], previous: DataFrame | None
 ) -> DataFrame:
-    return join_previous_state(pacing_errors(inputs, ticks), previous, dual="double", p_t="bigint")
+    return join_previous_state(pacing_errors(inputs, ticks), previous, "dual", "p_t")

@@ -13,8 +13,6 @@ from pacewright.operators.skew import Lookup
 # The weight of the exploration bonus.
 ALPHA = 0.2
 
-_PER_ARM = ["template_id", "mean", "width", "score"]
-
 
 def expected_rate(dim: int = DIM) -> str:
     return dot(vector_columns("theta", dim), context(dim))
@@ -25,41 +23,70 @@ def confidence_width(dim: int = DIM) -> str:
     return f"sqrt(greatest({quadratic_form('inv', context(dim))}, 0D))"
 
 
-def arm_menu(catalog: DataFrame, models: DataFrame, dim: int = DIM) -> Lookup:
+def arm_menu(catalog: DataFrame, models: DataFrame, dim: int = DIM) -> DataFrame:
     """The arms each campaign may send in each ``version``, with what it takes to score them."""
     listed = expand_arms(catalog).distinct().withColumnRenamed("ts", "version")
-    entries = [*matrix_columns("inv", dim), *vector_columns("theta", dim)]
-    return Lookup(warm_start(listed, models, dim=dim).select(*listed.columns, *entries))
+    return warm_start(listed, models, dim=dim).select(*listed.columns, *_scoring_columns(dim))
+
+
+def shortlist(menu: DataFrame, dim: int = DIM) -> Lookup:
+    """The arms of a one-version menu that can win, each standing for ``n_alike``.
+
+    Among arms with equal models, such as all untrained ones, only the smallest id can.
+    """
+    model = ["job_id", *_scoring_columns(dim)]
+    return Lookup(aggregate(menu, model, "min(template_id) AS template_id", "count(*) AS n_alike"))
 
 
 def score_arms(
-    candidates: DataFrame, menu: Lookup, alpha: float = ALPHA, dim: int = DIM
+    candidates: DataFrame, menu: DataFrame, alpha: float = ALPHA, dim: int = DIM
 ) -> DataFrame:
     """Each candidate with a valid feature against its campaign's arms in a one-version menu."""
-    paired = menu.join(valid_features(candidates, dim), ["job_id"], by="candidate_id")
-    return paired.selectExpr(
-        *(column for column in candidates.columns if column != "feature"),
-        "template_id",
-        f"{expected_rate(dim)} AS mean",
-        f"{confidence_width(dim)} AS width",
-    ).selectExpr("*", f"mean + {float(alpha)!r}D * width AS score")
-
-
-def best_arms(scores: DataFrame) -> DataFrame:
-    """Each candidate's highest-scoring arm; ties go to the smallest ``template_id``."""
-    candidate = ["candidate_id", *scores.drop("candidate_id", *_PER_ARM).columns]
-    chosen = aggregate(
-        scores, candidate, "min(struct(-score AS cost, template_id)) AS best", "count(*) AS n_arms"
+    scores = _scored(valid_features(candidates, dim), Lookup(menu), alpha, dim)
+    return scores.select("candidate_id", "template_id", "mean", "width", "score")
+
+
+def best_arms(
+    candidates: DataFrame, arms: Lookup, alpha: float = ALPHA, dim: int = DIM
+) -> DataFrame:
+    """Each candidate's highest-scoring arm of a :func:`shortlist`; ties go to the smallest id.
+
+    The top score is found first and its arm afterwards. A maximum of plain numbers is folded as
+    the scores are computed, whereas keeping the id with it would make Spark sort every score.
+    The one shuffle comes first, which spreads the work of a campaign with many arms over all tasks.
+    """
+    valid = valid_features(candidates.repartition("candidate_id"), dim)
+    tops = aggregate(
+        _scored(valid, arms, alpha, dim), valid.columns, "max(score) AS top", "sum(n_alike) AS n"
     )
-    return chosen.selectExpr(*candidate, "best.template_id", "-best.cost AS score", "n_arms")
+    carried = candidates.drop("feature").columns
+    return aggregate(
+        _scored(tops, arms, alpha, dim).where("score = top"),
+        valid.columns,
+        "min(template_id) AS template_id",
+        "max(top) AS score",
+        "max(n) AS n_arms",
+    ).select(*carried, "template_id", "score", "n_arms")
 
 
 def make_offers(
-    candidates: DataFrame, menu: Lookup, terms: Lookup, alpha: float = ALPHA, dim: int = DIM
+    candidates: DataFrame, arms: Lookup, terms: Lookup, alpha: float = ALPHA, dim: int = DIM
 ) -> DataFrame:
     """Known users' best arms that score above 0, for keys found in ``terms`` and with its columns.
 
     Candidates of other keys are dropped before they are scored.
     """
     known = candidates.select("candidate_id", "user_id", *KEY, "feature").dropna()
-    return best_arms(score_arms(terms.join(known, KEY), menu, alpha, dim)).where("score > 0")
+    return best_arms(terms.join(known, KEY), arms, alpha, dim).where("score > 0")
+
+
+def _scoring_columns(dim: int) -> list[str]:
+    return [*matrix_columns("inv", dim), *vector_columns("theta", dim)]
+
+
+def _scored(candidates: DataFrame, arms: Lookup, alpha: float, dim: int) -> DataFrame:
+    return (
+        arms.join(candidates, ["job_id"], by="candidate_id")
+        .selectExpr("*", f"{expected_rate(dim)} AS mean", f"{confidence_width(dim)} AS width")
+        .selectExpr("*", f"mean + {float(alpha)!r}D * width AS score")
+    )

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pacewright.functions.clock import DEFAULT_CLOCK
-from pacewright.operators import allocation, clearing
+from pacewright.operators import allocation, clearing, scoring
 from pacewright.operators.knapsack import knapsack_step
-from pacewright.operators.pacing import KEY
-from pacewright.operators.scoring import ALPHA, arm_menu, best_arms, make_offers, score_arms
+from pacewright.operators.scoring import ALPHA, make_offers
 from pacewright.operators.skew import Lookup
 from pacewright.operators.timeline import latest_snapshot
 from pacewright.plans.inputs import PACING_TICK, read_newest_models, read_pacing_inputs
@@ -23,8 +22,7 @@ def ucb_scores(
 ) -> DataFrame:
     """Score every candidate against its campaign's arms: click rate plus exploration bonus."""
     candidates = read_table(spark, data_dir, "send_candidates")
-    scores = score_arms(candidates, _read_menu(spark, data_dir, tick), alpha)
-    return scores.select("candidate_id", "template_id", "mean", "width", "score")
+    return scoring.score_arms(candidates, _read_menu(spark, data_dir, tick), alpha)
 
 
 @job
@@ -33,8 +31,7 @@ def best_arm(
 ) -> DataFrame:
     """Choose for every candidate the arm with the highest upper confidence score."""
     candidates = read_table(spark, data_dir, "send_candidates").drop("queued_at")
-    chosen = best_arms(score_arms(candidates, _read_menu(spark, data_dir, tick), alpha))
-    return chosen.select("candidate_id", "user_id", *KEY, "template_id", "score", "n_arms")
+    return scoring.best_arms(candidates, _read_shortlist(spark, data_dir, tick), alpha)
 
 
 @job
@@ -42,8 +39,8 @@ def paced_allocation(
     spark: SparkSession, data_dir: str, *, tick: str = PACING_TICK, state_dir: str | None = None
 ) -> DataFrame:
     """Write the tick's send list: each user's offer with the highest score times dual price."""
-    menu, prices = read_menu_and_prices(spark, data_dir, tick)
-    offers = make_offers(read_table(spark, data_dir, "send_candidates"), menu, prices)
+    arms, prices = read_arms_and_prices(spark, data_dir, tick)
+    offers = make_offers(read_table(spark, data_dir, "send_candidates"), arms, prices)
     send_lists = SnapshotTable(
         state_folder(spark, state_dir) / "send_list", f"{allocation.SEND_SCHEMA}, ts string"
     )
@@ -63,15 +60,7 @@ def clearing_prices(spark: SparkSession, data_dir: str, *, tick: str = PACING_TI
     return clearing.clearing_prices(_open_offers(spark, data_dir, tick))
 
 
-def _read_menu(spark: SparkSession, data_dir: str, tick: str) -> Lookup:
-    """The arms and models in force at a tick."""
-    DEFAULT_CLOCK.tick(tick)
-    version = latest_snapshot(read_table(spark, data_dir, "template_catalog"), through=tick)
-    _, models = read_newest_models(spark, data_dir, through=tick)
-    return arm_menu(version, models)
-
-
-def read_menu_and_prices(spark: SparkSession, data_dir: str, tick: str) -> list[Lookup]:
+def read_arms_and_prices(spark: SparkSession, data_dir: str, tick: str) -> list[Lookup]:
     """What a stored send list is scored and priced with. The tick and inputs are checked first."""
     DEFAULT_CLOCK.tick(tick)
     check_schemas(
@@ -79,11 +68,23 @@ def read_menu_and_prices(spark: SparkSession, data_dir: str, tick: str) -> list[
     )
     return run_together(
         spark,
-        lambda: _read_menu(spark, data_dir, tick),
+        lambda: _read_shortlist(spark, data_dir, tick),
         lambda: allocation.prices_in_force(_previous_weights(spark, data_dir, tick)),
     )
 
 
+def _read_menu(spark: SparkSession, data_dir: str, tick: str) -> DataFrame:
+    """The arms and models in force at a tick."""
+    DEFAULT_CLOCK.tick(tick)
+    version = latest_snapshot(read_table(spark, data_dir, "template_catalog"), through=tick)
+    _, models = read_newest_models(spark, data_dir, through=tick)
+    return scoring.arm_menu(version, models)
+
+
+def _read_shortlist(spark: SparkSession, data_dir: str, tick: str) -> Lookup:
+    return scoring.shortlist(_read_menu(spark, data_dir, tick))
+
+
 def _open_offers(spark: SparkSession, data_dir: str, tick: str) -> DataFrame:
     at = DEFAULT_CLOCK.tick(tick)
 
@@ -92,8 +93,8 @@ def _open_offers(spark: SparkSession, data_dir: str, tick: str) -> DataFrame:
         previous = _previous_weights(spark, data_dir, tick)
         return allocation.open_capacities(knapsack_step(inputs, at, previous))
 
-    menu, terms = run_together(spark, lambda: _read_menu(spark, data_dir, tick), capacities)
-    return make_offers(read_table(spark, data_dir, "send_candidates"), menu, terms)
+    arms, terms = run_together(spark, lambda: _read_shortlist(spark, data_dir, tick), capacities)
+    return make_offers(read_table(spark, data_dir, "send_candidates"), arms, terms)
 
 
 def _previous_weights(spark: SparkSession, data_dir: str, tick: str) -> DataFrame:

@@ -6,14 +6,14 @@ from pacewright.functions.clock import TICK_SECONDS
 from pacewright.operators import input_checks, reach
 from pacewright.operators.feedback import CLICK, invalid_features, valid_features
 from pacewright.operators.frames import aggregate
-from pacewright.operators.input_checks import REPORT_ARRIVAL, USABLE_PLAN_ROW
+from pacewright.operators.input_checks import USABLE_PLAN_ROW
 from pacewright.operators.timeline import distinct_stamps
 from pacewright.plans.inputs import BATCHES
 from pacewright.plans.registry import job
 from pacewright.session import run_together
+from pacewright.sources.arrivals import REPORT_ARRIVAL, split_evenly
 from pacewright.sources.folders import Folder, state_folder
 from pacewright.sources.partitioned import PartitionedTable
-from pacewright.sources.replay import split_evenly
 from pacewright.sources.tables import SCHEMAS, read_checked
 from pacewright.state.consumption import ConsumptionTable
 

@@ -29,7 +29,8 @@ def linucb_update(
 ) -> DataFrame:
     """Fold the newest feedback batch into the models of the tick's catalog version.
 
-    This expects one run per batch. Where runs may be missed or doubled, use ``linucb_catch_up``.
+    Arms that the version does not list lose their models, so run it only at ticks that have one.
+    It expects one run per batch; where runs may be missed or doubled, use ``linucb_catch_up``.
     """
     DEFAULT_CLOCK.tick(tick)
     catalog, feedback, stored = read_checked(spark, data_dir, *_INPUTS)

@@ -1,8 +1,7 @@
-"""Jobs that run the streaming queries over a replay of the stored inputs.
+"""Jobs that run a streaming query until it has caught up, and return the table it keeps.
 
-Each replays its input in order of arrival, restarts the query from its checkpoint for every
-instalment and returns the table it has kept. To follow live data, give the same queries from
-:mod:`pacewright.streaming` a stream of your own.
+Scheduled with the same ``state_dir``, each run takes in the files that were added to its input's
+folder since the last. For a query that never stops, see :mod:`pacewright.streaming`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pacewright.functions.clock import DEFAULT_CLOCK, seconds_of, stamp_seconds
 from pacewright.operators.controllers import KNAPSACK, PID, Controller
 from pacewright.operators.frames import aggregate
-from pacewright.operators.input_checks import REPORT_ARRIVAL
 from pacewright.operators.models import entry_columns
-from pacewright.plans.allocation import read_menu_and_prices
+from pacewright.plans.allocation import read_arms_and_prices
 from pacewright.plans.inputs import (
     BATCHES,
     GO_LIVE_TICK,
@@ -22,8 +20,8 @@ from pacewright.plans.inputs import (
 )
 from pacewright.plans.registry import job
 from pacewright.session import run_together
+from pacewright.sources.arrivals import REPORT_ARRIVAL, Replay, drain, feed_table
 from pacewright.sources.folders import Folder, state_folder
-from pacewright.sources.replay import Replay, drain
 from pacewright.sources.tables import check_schemas, read_checked, read_table
 from pacewright.streaming.allocation import Dispatcher, SendList
 from pacewright.streaming.controllers import PacingStream
@@ -31,7 +29,6 @@ from pacewright.streaming.models import ModelStream
 from pacewright.streaming.monitors import ClickMonitor, ExhaustionMonitor, ReachMonitor
 
 _MODEL_INPUTS = ("template_catalog", "feedback", "linucb_state")
-_REPORT_PERIOD_SECONDS = 6 * 3600
 
 
 @job
@@ -58,9 +55,8 @@ def exhaustion_stream(
     check_schemas(spark, data_dir, "delivery_plan", "consumption")
     inputs = read_pacing_inputs(spark, data_dir)
     folder = state_folder(spark, state_dir)
-    reports = _replay_reports(inputs.consumption, folder / "replay" / "exhaustion_stream")
     monitor = ExhaustionMonitor(inputs, folder)
-    reports.feed(monitor.query(reports.stream()), batches)
+    feed_table(monitor.query, data_dir, "consumption", batches, folder / "exhaustion_replay")
     return monitor.alerts.read()
 
 
@@ -70,14 +66,9 @@ def linucb_stream(
 ) -> DataFrame:
     """Keep the click models current as feedback streams in, folding every row in exactly once."""
     check_schemas(spark, data_dir, *_MODEL_INPUTS)
-    rows = read_table(spark, data_dir, "feedback")
     folder = state_folder(spark, state_dir)
-    models, feedback = run_together(
-        spark,
-        lambda: _open_model_stream(data_dir, folder),
-        lambda: Replay(folder / "replay" / "linucb_stream", "feedback", rows, "ts"),
-    )
-    feedback.feed(models.query(feedback.stream()), batches)
+    models = _open_model_stream(data_dir, folder)
+    feed_table(models.query, data_dir, "feedback", batches, folder / "linucb_replay")
     return models.run_remaining_versions().selectExpr("template_id", *entry_columns(), "ts")
 
 
@@ -86,11 +77,10 @@ def reach_stream(
     spark: SparkSession, data_dir: str, *, batches: int = BATCHES, state_dir: str | None = None
 ) -> DataFrame:
     """Keep live counts of the distinct users each key has reached per business day."""
-    (rows,) = read_checked(spark, data_dir, "feedback")
+    check_schemas(spark, data_dir, "feedback")
     folder = state_folder(spark, state_dir)
-    feedback = Replay(folder / "replay" / "reach_stream", "feedback", rows, "ts")
     monitor = ReachMonitor(folder)
-    feedback.feed(monitor.query(feedback.stream()), batches)
+    feed_table(monitor.query, data_dir, "feedback", batches, folder / "reach_replay")
     return monitor.counts.read()
 
 
@@ -99,11 +89,10 @@ def arm_clicks_stream(
     spark: SparkSession, data_dir: str, *, batches: int = BATCHES, state_dir: str | None = None
 ) -> DataFrame:
     """Monitor each template's sends and click rate per hour of send time."""
-    (rows,) = read_checked(spark, data_dir, "feedback")
+    check_schemas(spark, data_dir, "feedback")
     folder = state_folder(spark, state_dir)
-    feedback = Replay(folder / "replay" / "arm_clicks_stream", "feedback", rows, "ts")
     monitor = ClickMonitor(folder)
-    feedback.feed(monitor.query(feedback.stream()), batches)
+    feed_table(monitor.query, data_dir, "feedback", batches, folder / "arm_clicks_replay")
     return monitor.hours.read().drop("ds")
 
 
@@ -117,16 +106,10 @@ def allocation_stream(
     state_dir: str | None = None,
 ) -> DataFrame:
     """Score candidates as they stream in and keep each user's best offer in the send list."""
-    menu, prices = read_menu_and_prices(spark, data_dir, tick)
+    arms, prices = read_arms_and_prices(spark, data_dir, tick)
     folder = state_folder(spark, state_dir)
-    candidates = Replay(
-        folder / "replay" / "allocation_stream",
-        "send_candidates",
-        read_table(spark, data_dir, "send_candidates"),
-        f"pmod(xxhash64(candidate_id), {batches})",
-    )
-    send_list = SendList(folder, menu, prices)
-    candidates.feed(send_list.query(candidates.stream()), batches)
+    send_list = SendList(folder, arms, prices)
+    feed_table(send_list.query, data_dir, "send_candidates", batches, folder / "allocation_replay")
     return send_list.offers.read().drop("user_shard")
 
 
@@ -152,7 +135,7 @@ def live_allocation(
     log = read_table(spark, data_dir, "feedback")
     pacing = read_pacing_inputs(spark, data_dir)
     folder = state_folder(spark, state_dir)
-    replay = folder / "replay" / "live_allocation"
+    replay = folder / "live_replay"
 
     queued = f"greatest({seconds_of('queued_at')}, {stamp_seconds(repr(tick))})"
     wave_ends = _wave_ends(queue, queued, waves)
@@ -188,17 +171,11 @@ def _stream_controller(
     check_schemas(spark, data_dir, "delivery_plan", "consumption")
     inputs = read_pacing_inputs(spark, data_dir)
     folder = state_folder(spark, state_dir)
-    reports = _replay_reports(inputs.consumption, folder / "replay" / f"{controller.name}_stream")
     stream = PacingStream(controller, inputs, folder)
-    reports.feed(stream.query(reports.stream()), batches)
+    feed_table(stream.query, data_dir, "consumption", batches, folder / f"{controller.name}_replay")
     return stream.state.history()
 
 
-def _replay_reports(consumption: DataFrame, folder: Folder) -> Replay:
-    period = f"{REPORT_ARRIVAL} div {_REPORT_PERIOD_SECONDS}"
-    return Replay(folder, "consumption", consumption, period)
-
-
 def _open_model_stream(data_dir: str, folder: Folder, before: str | None = None) -> ModelStream:
     start, stored = read_newest_models(folder.spark, data_dir, before=before)
     models = ModelStream(read_table(folder.spark, data_dir, "template_catalog"), folder, start)

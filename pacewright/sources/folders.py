@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+_PARALLEL_REQUESTS = 8
+
 
 class Folder:
     """A path on any file system that Spark can reach."""
@@ -21,24 +24,32 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._fs.getFileStatus(self._path).isFile()
+
     def names(self) -> list[str]:
         """Names of the entries, sorted; none if the folder is absent."""
         if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
-    def children_holding(self, name: str) -> set[str]:
-        """Names of the subfolders that have an entry called ``name``."""
-        found = self._fs.globStatus((self / "*" / name)._path)
-        return {entry.getPath().getParent().getName() for entry in found}
+    def children_holding(self, name: str) -> list[str]:
+        """Names of the subfolders that have an entry called ``name``, sorted."""
+        found = self._fs.globStatus(self._path.suffix(f"/*/{name}"))
+        return sorted(entry.getPath().getParent().getName() for entry in found)
 
     def create(self) -> "Folder":
         self._fs.mkdirs(self._path)
         return self
 
-    def mark(self, name: str) -> None:
-        """Leave an empty marker file. Parquet readers skip names that begin with ``_``."""
-        self._fs.create((self / name)._path).close()
+    def mark(self, *names: str) -> None:
+        """Leave empty marker files. Parquet readers skip names that begin with ``_``."""
+
+        def create(name: str) -> None:
+            self._fs.create(self._path.suffix(f"/{name}")).close()
+
+        with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
+            list(pool.map(create, names))
 
     def move_to(self, target: "Folder") -> None:
         if not self._fs.rename(self._path, target._path):

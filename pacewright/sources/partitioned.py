@@ -17,6 +17,7 @@ from pacewright.sources.folders import Folder
 
 _OWNED = "_PACEWRIGHT"
 _SEEDED = "_SEEDED"
+_COMPLETE = "_SUCCESS"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _listing_lock = threading.Lock()
 
@@ -38,20 +39,23 @@ class PartitionedTable:
             folder.mark(_OWNED)
 
     def partitions(self) -> list[str]:
-        """Partition values in sorted order, from the folder listing alone."""
+        """Values of the partitions that can be read, in sorted order."""
+        return self.folders()
+
+    def folders(self, holding: str | None = None) -> list[str]:
+        """Values of all partition folders, or of those that hold an entry of the given name."""
+        names = self.folder.children_holding(holding) if holding else self.folder.names()
         prefix = f"{self.column}="
-        names = self.folder.names()
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or those of the given partitions that exist."""
-        if partitions is None:
-            paths = [self.folder.path]
-        else:
-            paths = [self._path(value) for value in sorted({*partitions} & {*self.partitions()})]
+        values = set(self.partitions())
+        if partitions is not None:
+            values &= set(partitions)
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
         with _batched_listing(self.spark):
-            return reader.parquet(*paths).select(*self.schema.names)
+            return reader.parquet(*map(self._path, sorted(values))).select(*self.schema.names)
 
     def replace(
         self, rows: DataFrame, covering: Collection[str] = (), *, cluster: bool = True
@@ -61,11 +65,9 @@ class PartitionedTable:
         ``covering`` names partitions that the write answers for even if it has no rows for them.
         Turn ``cluster`` off for rows that already arrive grouped by partition.
         """
-        existing = {*covering} & {*self.partitions()} if covering else ()
-        before = {value: self._partition(value).names() for value in existing}
+        before = self._files({*covering} & {*self.folders()} if covering else ())
         self._write(rows, [self.column], cluster)
-        # Every write names its files anew, so the same names mean that no row came.
-        self.clear(value for value in before if self._partition(value).names() == before[value])
+        self.clear(self._not_rewritten(before))
 
     def clear(self, partitions: Iterable[str]) -> None:
         """Replace partitions by empty ones, for a rerun that no longer has rows for them."""
@@ -82,8 +84,12 @@ class PartitionedTable:
     def _path(self, value: str) -> str:
         return f"{self.folder.path}/{self.column}={value}"
 
-    def _partition(self, value: str) -> Folder:
-        return Folder(self.spark, self._path(value))
+    def _files(self, values: Iterable[str]) -> dict[str, list[str]]:
+        return {value: Folder(self.spark, self._path(value)).names() for value in values}
+
+    def _not_rewritten(self, before: dict[str, list[str]]) -> set[str]:
+        """Every write names its files anew, so the same names mean that no row came."""
+        return {value for value, names in self._files(before).items() if names == before[value]}
 
     def _write(self, rows: DataFrame, layout: list[str], cluster: bool) -> None:
         rows = rows.select(*self.schema.names)
@@ -95,11 +101,18 @@ class PartitionedTable:
 
 
 class SnapshotTable(PartitionedTable):
-    """State over time: each run stores all of its state under its own ``ts``."""
+    """State over time: each run stores all of its state under its own ``ts``.
+
+    A snapshot counts only once its folder holds ``_SUCCESS``. That also covers stores on which a
+    folder is not renamed in one step, and tells other systems when a snapshot is ready.
+    """
 
     def __init__(self, folder: Folder, schema: str):
         super().__init__(folder, schema, "ts")
 
+    def partitions(self) -> list[str]:
+        return self.folders(holding=_COMPLETE)
+
     def newest(self, before: str | None = None) -> str | None:
         """Stamp of the newest snapshot with rows, strictly before a stamp if one is given."""
         earlier = [ts for ts in self.partitions() if before is None or ts < before]
@@ -117,6 +130,15 @@ class SnapshotTable(PartitionedTable):
         """Replace exactly one snapshot."""
         self.replace(rows.withColumn("ts", F.lit(ts)), [ts], cluster=False)
 
+    def _write(self, rows: DataFrame, layout: list[str], cluster: bool) -> None:
+        leftovers = self._files(self._unmarked())
+        super()._write(rows, layout, cluster)
+        written = self._unmarked() - self._not_rewritten(leftovers)
+        self.folder.mark(*(f"ts={ts}/{_COMPLETE}" for ts in written))
+
+    def _unmarked(self) -> set[str]:
+        return {*self.folders()} - {*self.partitions()}
+
 
 class Journal(PartitionedTable):
     """A table that grows by named loads. Adding one again replaces it, so retries add nothing."""
@@ -130,8 +152,7 @@ class Journal(PartitionedTable):
         return self.partitions_of(load)
 
     def partitions_of(self, load: str | int) -> list[str]:
-        holders = self.folder.children_holding(f"load={load}")
-        return [value for value in self.partitions() if f"{self.column}={value}" in holders]
+        return self.folders(holding=f"load={load}")
 
 
 @contextmanager

@@ -53,10 +53,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Follow the Parquet files of an input as they arrive anywhere under a folder."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
-    return reader.parquet(folder)
+def read_stream(spark: SparkSession, data_dir: str, name: str, **options: str | int) -> DataFrame:
+    """Follow the files that arrive in an input's folder. None is skipped for being old."""
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFileAge="100000d", **options)
+    return reader.parquet(table_path(data_dir, name))
 
 
 def read_checked(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -58,7 +58,7 @@ class ControllerState(SnapshotTable):
         progress = self.folder / f"_restart-{first.ts}"
         reached = max(progress.names(), default="")
         if not reached:
-            self.clear({ts for ts in self.partitions() if ts >= first.ts} - stamps)
+            self.clear({ts for ts in self.folders() if ts >= first.ts} - stamps)
         for ticks in batched((tick for tick in due if tick.ts > reached), ticks_per_commit):
             self.rebuild(inputs, ticks)
             progress.mark(ticks[-1].ts)

@@ -13,7 +13,7 @@ from pacewright.operators.allocation import (
 )
 from pacewright.operators.controllers import KNAPSACK
 from pacewright.operators.pacing import KEY
-from pacewright.operators.scoring import arm_menu, make_offers
+from pacewright.operators.scoring import arm_menu, make_offers, shortlist
 from pacewright.operators.skew import Lookup
 from pacewright.operators.timeline import latest_snapshot
 from pacewright.session import run_together
@@ -36,11 +36,11 @@ class SendList:
     number the same for the life of a list.
     """
 
-    def __init__(self, folder: Folder, menu: Lookup, prices: Lookup, n_shards: int = 8):
+    def __init__(self, folder: Folder, arms: Lookup, prices: Lookup, n_shards: int = 8):
         schema = f"{SEND_SCHEMA}, n_eligible bigint, user_shard int"
         self.offers = MergedTable(folder / "best_offers", schema, "user_shard", self._best)
         self._folder = folder
-        self._menu = menu
+        self._arms = arms
         self._prices = prices
         self._n_shards = n_shards
 
@@ -48,7 +48,7 @@ class SendList:
         return each_batch(candidates, self._folder, "allocation_stream", self._update)
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        offers = prioritise(make_offers(batch, self._menu, self._prices))
+        offers = prioritise(make_offers(batch, self._arms, self._prices))
         self.offers.upsert(self._best(offers), batch_id)
 
     def _best(self, offers: DataFrame) -> DataFrame:
@@ -88,14 +88,13 @@ class Dispatcher:
             return
         model_ts, dual_ts = self._models.newest(), self._prices.newest()
         now = self._clock.tick(max(dual_ts or "", self._first_tick))
-        menu, prices = run_together(
+        version = latest_snapshot(self._catalog, through=now.ts)
+        arms, prices = run_together(
             batch.sparkSession,
-            lambda: arm_menu(
-                latest_snapshot(self._catalog, through=now.ts), self._models.snapshot(model_ts)
-            ),
+            lambda: shortlist(arm_menu(version, self._models.snapshot(model_ts))),
             lambda: prices_in_force(self._prices.snapshot(dual_ts)),
         )
-        offers = materialize(prioritise(make_offers(batch, menu, prices)))
+        offers = materialize(prioritise(make_offers(batch, arms, prices)))
         sent_today = self.decisions.read([now.business_day]).where("decision = 'send'")
         best = (
             best_offer_per_user(offers)

@@ -69,7 +69,7 @@ def test_restart_goes_on_from_its_last_complete_snapshot(spark, one_day_dir, fol
     options = {"tick": broken_at, "ticks_per_commit": 9, "state_dir": folder.path}
     uninterrupted = rows_of(pacing.pacing_restart(spark, one_day_dir, tick=broken_at))
     ControllerState(PID, folder).seed(read_table(spark, one_day_dir, "pid_state"))
-    with stop_after(Folder, "mark", when=lambda at, _: "knapsack_state/_restart" in at.path):
+    with stop_after(Folder, "mark", when=lambda at, *_: "knapsack_state/_restart" in at.path):
         pacing.pacing_restart(spark, one_day_dir, **options)
     committed = data_files(folder)
 

@@ -53,6 +53,12 @@ def test_model_update_scans_three_feedback_columns_once_in_the_jvm(spark, sample
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+def test_choosing_arms_shuffles_candidates_once_and_scores_never(spark, sample_dir, plan_of):
+    plan = plan_of(all_jobs()["best_arm"](spark, sample_dir), "simple")
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.rindex("BroadcastHashJoin") < plan.index("Exchange hashpartitioning")
+
+
 @pytest.mark.parametrize("name", ["arm_statistics", "policy_match", "best_arm", "pacing_errors"])
 def test_generated_code_is_small_enough_for_the_jit_compiler(spark, sample_dir, plan_of, name):
     result = all_jobs()[name](spark, sample_dir)

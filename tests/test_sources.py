@@ -53,6 +53,15 @@ def test_failed_write_leaves_no_half_snapshot(spark, folder):
     assert table.read().collect() == [(1, "1")]
 
 
+def test_folder_without_a_success_marker_counts_only_once_it_is_rewritten(spark, folder):
+    table = SnapshotTable(folder, SCHEMA)
+    PartitionedTable(folder, SCHEMA, "ts").replace(frame(spark, SCHEMA, [(0, "2"), (0, "3")]))
+    assert table.newest() is None
+    table.replace(frame(spark, SCHEMA, [(1, "1"), (2, "2")]))
+    assert table.newest() == "2"
+    assert sorted(table.read().collect()) == [(1, "1"), (2, "2")]
+
+
 def test_seeding_keeps_the_tables_own_snapshots(spark, folder):
     table = SnapshotTable(folder, SCHEMA)
     table.replace(frame(spark, SCHEMA, [(1, "2")]))

@@ -8,9 +8,9 @@ from pacewright.operators.controllers import KNAPSACK, PID
 from pacewright.operators.models import entry_columns
 from pacewright.plans import streams
 from pacewright.plans.inputs import read_newest_models, read_pacing_inputs
+from pacewright.sources.arrivals import Replay
 from pacewright.sources.partitioned import Journal, PartitionedTable
-from pacewright.sources.replay import Replay
-from pacewright.sources.tables import read_table
+from pacewright.sources.tables import read_table, table_path
 from pacewright.streaming.controllers import PacingStream
 from pacewright.streaming.models import ModelStream
 from tests.comparison import assert_same_rows, rows_of, stated
@@ -64,6 +64,18 @@ def test_feedback_may_arrive_in_any_order(spark, one_day_dir, folder):
     assert_same_rows(rows_of(history), stated(one_day_dir, "linucb_backfill"))
 
 
+def test_scheduled_runs_take_in_the_files_added_to_a_folder(spark, one_day_dir, tmp_path, folder):
+    log = read_table(spark, one_day_dir, "feedback")
+    for half in (0, 1):
+        arrived = log.where(f"impression_id % 2 = {half}").write.mode("append").partitionBy("ts")
+        arrived.parquet(table_path(tmp_path, "feedback"))
+        counts = streams.reach_stream(spark, str(tmp_path), batches=2, state_dir=folder.path)
+    assert_same_rows(rows_of(counts), stated(one_day_dir, "reach_stream"))
+    # Two batches for the first half; the second half then fits into one.
+    assert (folder / "checkpoints" / "reach_stream" / "commits").names() == ["0", "1", "2"]
+    assert "reach_replay" not in folder.names()
+
+
 def test_live_decisions_follow_the_updated_models_and_prices(spark, tmp_path, folder):
     early, late = datetime(2024, 11, 3, 10, 40), datetime(2024, 11, 3, 11, 10)
     versions = ("20241103090000", "20241103110000")
