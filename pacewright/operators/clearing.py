@@ -64,7 +64,10 @@ def clearing_prices(
 
 
 def _demand(bids: DataFrame, prices: Lookup, temperature: float) -> DataFrame:
-    """Per key: its state, its softmax demand with that demand's score and slope, and surpluses."""
+    """Per key: its state, its softmax demand with that demand's score and slope, and surpluses.
+
+    Bids are one per user and key, which bounds a user's window.
+    """
     per_user = "OVER (PARTITION BY user_id)"
     shares = (
         prices.narrowed(*KEY, "price")

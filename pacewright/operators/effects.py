@@ -3,7 +3,8 @@
 The log is reduced to one cell per arm. Given the sub effects, each main effect has a closed form,
 so the main side is eliminated and the sub side is solved by preconditioned conjugate gradients.
 Alternating between the sides would need hundreds of passes, since a constant can move from one to
-the other almost for free; this needs about ten. Both sides stay distributed throughout.
+the other almost for free; this needs about ten. Both sides stay distributed throughout, and the
+largest window holds one cell per sub id.
 """
 
 from math import sqrt

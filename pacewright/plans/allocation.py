@@ -63,9 +63,8 @@ def clearing_prices(spark: SparkSession, data_dir: str, *, tick: str = PACING_TI
 def read_arms_and_prices(spark: SparkSession, data_dir: str, tick: str) -> list[Lookup]:
     """What a stored send list is scored and priced with. The tick and inputs are checked first."""
     DEFAULT_CLOCK.tick(tick)
-    check_schemas(
-        spark, data_dir, "send_candidates", "template_catalog", "linucb_state", "knapsack_state"
-    )
+    inputs = ("send_candidates", "template_catalog", "linucb_state", "knapsack_state")
+    check_schemas(spark, data_dir, *inputs, tracking=True)
     return run_together(
         spark,
         lambda: _read_shortlist(spark, data_dir, tick),

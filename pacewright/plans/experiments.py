@@ -82,7 +82,7 @@ def click_prediction(
 ) -> DataFrame:
     """Train and save a click predictor on earlier feedback, and predict the later messages."""
     parse_stamp(train_through)
-    (feedback,) = read_checked(spark, data_dir, "feedback")
+    (feedback,) = read_checked(spark, data_dir, "feedback", tracking=True)
     trained = ridge.train_click_predictor(reduce_batches(between(feedback, through=train_through)))
     saved = publish(trained, state_folder(spark, state_dir) / "click_predictor")
     return ridge.predict_clicks(between(feedback, after=train_through), saved).selectExpr(

@@ -1,6 +1,5 @@
 """Run arguments' defaults, and the inputs that several jobs read alike."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pacewright.operators.linucb import linucb_history
 from pacewright.operators.models import import_models
 from pacewright.operators.pacing import PacingInputs
 from pacewright.operators.timeline import at_stamp, between, distinct_stamps, newest_stamp
-from pacewright.sources.buckets import Bucket, read_buckets
+from pacewright.sources.buckets import parse_bucket_config, read_buckets
 from pacewright.sources.tables import read_table
 
 # The ticks that jobs run for unless they are given one.
@@ -26,8 +25,8 @@ LAST_TRAINING_BATCH = "20241104150000"
 # The number of instalments in which a stored table is replayed.
 BATCHES = 3
 
-# The one bucket that the live PID controller steers, with its gains, start price and divisor.
-PID_BUCKETS = (Bucket(iscons=10, pid_p=0.000001, pid_d=0.000001, dual_tmp=0, proportion_cnt=100),)
+# The one bucket that the live PID controller steers: its code, two gains, start price and divisor.
+PID_CONFIG = "10:0.000001:0.000001:0:100"
 
 
 @dataclass(frozen=True)
@@ -42,14 +41,18 @@ class ModelHistory:
 
 
 def read_pacing_inputs(
-    spark: SparkSession, data_dir: str, buckets: Sequence[Bucket] | None = None
+    spark: SparkSession, data_dir: str, config: str | None = None
 ) -> PacingInputs:
-    """Plan, consumption and buckets. A malformed config fails here, before anything is written."""
-    return PacingInputs(
-        read_table(spark, data_dir, "delivery_plan"),
-        read_table(spark, data_dir, "consumption"),
-        buckets or read_buckets(read_table(spark, data_dir, "bucket_config")),
-    )
+    """Plan, consumption and the buckets of ``config``, or else of the config table.
+
+    A malformed config fails here, before anything is written.
+    """
+    if config is None:
+        buckets = read_buckets(read_table(spark, data_dir, "bucket_config"))
+    else:
+        buckets = parse_bucket_config(config)
+    plan = read_table(spark, data_dir, "delivery_plan")
+    return PacingInputs(plan, read_table(spark, data_dir, "consumption"), buckets)
 
 
 def read_newest_models(

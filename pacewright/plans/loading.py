@@ -25,7 +25,7 @@ _PLAN_SLOTS = f"{SCHEMAS['delivery_plan']}, n_rows bigint, conflict boolean"
 @job
 def feedback_load(spark: SparkSession, data_dir: str, *, state_dir: str | None = None) -> DataFrame:
     """Load feedback by batch with numeric features, quarantine the rest and report on both."""
-    (feedback,) = read_checked(spark, data_dir, "feedback")
+    (feedback,) = read_checked(spark, data_dir, "feedback", tracking=True)
     folder = state_folder(spark, state_dir)
     typed = PartitionedTable(folder / "feedback", _TYPED_FEEDBACK, "ts")
     quarantine = PartitionedTable(folder / "feedback_quarantine", _UNUSABLE_FEEDBACK, "ts")
@@ -71,7 +71,7 @@ def consumption_upsert(
 
     A load is named by a digest of its rows, so one that is already in is skipped.
     """
-    (reports,) = read_checked(spark, data_dir, "consumption")
+    (reports,) = read_checked(spark, data_dir, "consumption", tracking=True)
     table = ConsumptionTable(state_folder(spark, state_dir))
     period = f"{REPORT_ARRIVAL} div {TICK_SECONDS}"
     # The hash skips nulls, so each column's null flag goes in as well.
@@ -90,7 +90,7 @@ def consumption_upsert(
 @job
 def reach_rollup(spark: SparkSession, data_dir: str, *, state_dir: str | None = None) -> DataFrame:
     """Derive the controllers' consumption input: users reached so far, per key and tick."""
-    (feedback,) = read_checked(spark, data_dir, "feedback")
+    (feedback,) = read_checked(spark, data_dir, "feedback", tracking=True)
     counts = reach.running_reach(feedback)
     return _store_by_day(counts, state_folder(spark, state_dir) / "derived_consumption")
 
@@ -100,7 +100,7 @@ def plan_from_traffic(
     spark: SparkSession, data_dir: str, *, state_dir: str | None = None
 ) -> DataFrame:
     """Derive each campaign's cumulative target curve from a day's observed traffic."""
-    (feedback,) = read_checked(spark, data_dir, "feedback")
+    (feedback,) = read_checked(spark, data_dir, "feedback", tracking=True)
     curves = reach.target_curves(feedback)
     return _store_by_day(curves, state_folder(spark, state_dir) / "derived_plan")
 

@@ -1,6 +1,5 @@
 """Jobs that span the state tables: the refresh of a tick, retention and publishing."""
 
-from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,7 @@ from pacewright.operators.frames import aggregate
 from pacewright.operators.models import import_models
 from pacewright.operators.pacing import KEY, PacingInputs
 from pacewright.operators.timeline import latest_snapshot
-from pacewright.plans.inputs import PACING_TICK, PID_BUCKETS, REFRESH_TICK, read_pacing_inputs
+from pacewright.plans.inputs import PACING_TICK, PID_CONFIG, REFRESH_TICK, read_pacing_inputs
 from pacewright.plans.registry import job
 from pacewright.session import run_together
 from pacewright.sources.folders import state_folder
@@ -57,7 +56,7 @@ def parameter_refresh(
 
     reports = run_together(
         spark,
-        partial(refresh_controller, PID, replace(inputs, buckets=PID_BUCKETS)),
+        partial(refresh_controller, PID, read_pacing_inputs(spark, data_dir, PID_CONFIG)),
         partial(refresh_controller, KNAPSACK, inputs),
         refresh_models,
     )

@@ -1,6 +1,5 @@
 """Jobs that advance, rebuild and repair the pacing controllers' state."""
 
-from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -11,10 +10,9 @@ from pacewright.operators.controllers import KNAPSACK, PID, Controller
 from pacewright.operators.delivery import PRICE_TOLERANCE
 from pacewright.operators.input_checks import is_late
 from pacewright.operators.pacing import KEY
-from pacewright.plans.inputs import PACING_TICK, PID_BUCKETS, read_pacing_inputs
+from pacewright.plans.inputs import PACING_TICK, PID_CONFIG, read_pacing_inputs
 from pacewright.plans.registry import job
 from pacewright.session import run_together
-from pacewright.sources.buckets import Bucket
 from pacewright.sources.folders import state_folder
 from pacewright.sources.tables import check_schemas, read_table
 from pacewright.state.controllers import ControllerState
@@ -22,10 +20,15 @@ from pacewright.state.controllers import ControllerState
 
 @job
 def pid_update(
-    spark: SparkSession, data_dir: str, *, tick: str = PACING_TICK, state_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tick: str = PACING_TICK,
+    config: str = PID_CONFIG,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """Advance the PID controller by one tick and store each campaign's new dual price."""
-    return _update(PID, spark, data_dir, tick, state_dir, PID_BUCKETS)
+    return _update(PID, spark, data_dir, tick, state_dir, config)
 
 
 @job
@@ -96,7 +99,7 @@ def late_report_repair(
 
     Where the state folder has no history yet, the one from the on-time reports is stored first.
     """
-    check_schemas(spark, data_dir, "delivery_plan", "consumption")
+    check_schemas(spark, data_dir, "delivery_plan", "consumption", tracking=True)
     inputs = read_pacing_inputs(spark, data_dir)
     on_time = replace(inputs, consumption=inputs.consumption.where(f"NOT {is_late()}"))
     state = ControllerState(PID, state_folder(spark, state_dir))
@@ -115,11 +118,11 @@ def _update(
     data_dir: str,
     tick: str,
     state_dir: str | None,
-    buckets: Sequence[Bucket] | None = None,
+    config: str | None = None,
 ) -> DataFrame:
     at = DEFAULT_CLOCK.tick(tick)
     check_schemas(spark, data_dir, "delivery_plan", "consumption", controller.state_table)
-    inputs = read_pacing_inputs(spark, data_dir, buckets)
+    inputs = read_pacing_inputs(spark, data_dir, config)
     state = ControllerState(controller, state_folder(spark, state_dir))
     state.seed(read_table(spark, data_dir, controller.state_table))
     state.advance(inputs, at)

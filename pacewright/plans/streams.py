@@ -77,7 +77,7 @@ def reach_stream(
     spark: SparkSession, data_dir: str, *, batches: int = BATCHES, state_dir: str | None = None
 ) -> DataFrame:
     """Keep live counts of the distinct users each key has reached per business day."""
-    check_schemas(spark, data_dir, "feedback")
+    check_schemas(spark, data_dir, "feedback", tracking=True)
     folder = state_folder(spark, state_dir)
     monitor = ReachMonitor(folder)
     feed_table(monitor.query, data_dir, "feedback", batches, folder / "reach_replay")
@@ -89,7 +89,7 @@ def arm_clicks_stream(
     spark: SparkSession, data_dir: str, *, batches: int = BATCHES, state_dir: str | None = None
 ) -> DataFrame:
     """Monitor each template's sends and click rate per hour of send time."""
-    check_schemas(spark, data_dir, "feedback")
+    check_schemas(spark, data_dir, "feedback", tracking=True)
     folder = state_folder(spark, state_dir)
     monitor = ClickMonitor(folder)
     feed_table(monitor.query, data_dir, "feedback", batches, folder / "arm_clicks_replay")
@@ -130,7 +130,7 @@ def live_allocation(
     last candidate is folded in at the end. Returns the log, with one decision per candidate.
     """
     DEFAULT_CLOCK.tick(tick)
-    check_schemas(spark, data_dir, "delivery_plan", "consumption", *_MODEL_INPUTS)
+    check_schemas(spark, data_dir, "delivery_plan", "consumption", *_MODEL_INPUTS, tracking=True)
     queue, weights = read_checked(spark, data_dir, "send_candidates", "knapsack_state")
     log = read_table(spark, data_dir, "feedback")
     pacing = read_pacing_inputs(spark, data_dir)

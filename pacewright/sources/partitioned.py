@@ -5,21 +5,20 @@ partition moves into place with one rename after all of them have succeeded. A r
 therefore never leaves half a partition for the next run to read.
 """
 
-import threading
-from collections.abc import Collection, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Collection, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pacewright.session import unless_configured
 from pacewright.sources.folders import Folder
 
 _OWNED = "_PACEWRIGHT"
 _SEEDED = "_SEEDED"
 _COMPLETE = "_SUCCESS"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_listing_lock = threading.Lock()
+_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 class PartitionedTable:
@@ -51,11 +50,7 @@ class PartitionedTable:
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or those of the given partitions that exist."""
         values = set(self.partitions())
-        if partitions is not None:
-            values &= set(partitions)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        with _batched_listing(self.spark):
-            return reader.parquet(*map(self._path, sorted(values))).select(*self.schema.names)
+        return self._scan(values if partitions is None else values & set(partitions))
 
     def replace(
         self, rows: DataFrame, covering: Collection[str] = (), *, cluster: bool = True
@@ -72,7 +67,7 @@ class PartitionedTable:
     def clear(self, partitions: Iterable[str]) -> None:
         """Replace partitions by empty ones, for a rerun that no longer has rows for them."""
         for value in sorted(partitions):
-            self.read([]).drop(self.column).write.mode("overwrite").parquet(self._path(value))
+            self._scan([]).drop(self.column).write.mode("overwrite").parquet(self._path(value))
 
     def seed(self, stored: DataFrame, *, cluster: bool = True) -> None:
         """Copy in, once, the partitions of an earlier table that this one lacks."""
@@ -84,6 +79,13 @@ class PartitionedTable:
     def _path(self, value: str) -> str:
         return f"{self.folder.path}/{self.column}={value}"
 
+    def _scan(self, values: Iterable[str]) -> DataFrame:
+        cores = self.spark.sparkContext.defaultParallelism
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
+        # By default Spark would start one task per folder to list it.
+        with unless_configured(self.spark, _LISTING_TASKS, cores):
+            return reader.parquet(*map(self._path, sorted(values))).select(*self.schema.names)
+
     def _files(self, values: Iterable[str]) -> dict[str, list[str]]:
         return {value: Folder(self.spark, self._path(value)).names() for value in values}
 
@@ -92,12 +94,18 @@ class PartitionedTable:
         return {value for value, names in self._files(before).items() if names == before[value]}
 
     def _write(self, rows: DataFrame, layout: list[str], cluster: bool) -> None:
+        def overwrite(arranged: DataFrame) -> None:
+            writer = arranged.write.partitionBy(*layout).option("partitionOverwriteMode", "dynamic")
+            writer.mode("overwrite").parquet(self.folder.path)
+
         rows = rows.select(*self.schema.names)
-        if cluster:
-            # Unlike repartition, a rebalance splits a large partition over several tasks.
-            rows = rows.hint("rebalance", self.column)
-        writer = rows.write.partitionBy(*layout).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.folder.path)
+        if not cluster:
+            overwrite(rows)
+            return
+        # Unlike repartition, a rebalance splits a large partition over several tasks. Small ones
+        # cost per file and not per byte, so they are worth spreading over all cores too.
+        with unless_configured(rows.sparkSession, _SMALLEST_TASK, "64k"):
+            overwrite(rows.hint("rebalance", self.column))
 
 
 class SnapshotTable(PartitionedTable):
@@ -115,12 +123,13 @@ class SnapshotTable(PartitionedTable):
 
     def newest(self, before: str | None = None) -> str | None:
         """Stamp of the newest snapshot with rows, strictly before a stamp if one is given."""
-        earlier = [ts for ts in self.partitions() if before is None or ts < before]
+        earlier = [ts for ts in self.folders() if before is None or ts < before]
         return next((ts for ts in reversed(earlier) if not self.snapshot(ts).isEmpty()), None)
 
     def snapshot(self, ts: str | None) -> DataFrame:
         """Rows of one snapshot; none for ``None``."""
-        return self.read([ts] if ts else [])
+        complete = ts and (self.folder / f"ts={ts}/{_COMPLETE}").exists()
+        return self._scan([ts] if complete else [])
 
     def history(self, stamps: Iterable[str] | None = None) -> DataFrame:
         """Some or all snapshots, with the stamp as the first column."""
@@ -153,15 +162,3 @@ class Journal(PartitionedTable):
 
     def partitions_of(self, load: str | int) -> list[str]:
         return self.folders(holding=f"load={load}")
-
-
-@contextmanager
-def _batched_listing(spark: SparkSession) -> Iterator[None]:
-    """List folders with one task per core; Spark's default is one task per folder."""
-    with _listing_lock:
-        configured = spark.conf.get(_LISTING_TASKS)
-        spark.conf.set(_LISTING_TASKS, min(int(configured), spark.sparkContext.defaultParallelism))
-        try:
-            yield
-        finally:
-            spark.conf.set(_LISTING_TASKS, configured)

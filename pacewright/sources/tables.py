@@ -38,6 +38,13 @@ SCHEMAS = {
     ),
 }
 
+# Columns that reports and allocation use, but that the controller and model updates do without.
+TRACKING_COLUMNS = {
+    "consumption": ("reported_at",),
+    "feedback": ("impression_id", "job_id", "iscons", "user_id", "sent_at"),
+    "template_catalog": ("job_id",),
+}
+
 
 class SchemaError(ValueError):
     """An input table lacks a declared column or stores it with another type."""
@@ -59,29 +66,34 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, **options: str |
     return reader.parquet(table_path(data_dir, name))
 
 
-def read_checked(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+def read_checked(
+    spark: SparkSession, data_dir: str, *names: str, tracking: bool = False
+) -> list[DataFrame]:
     """Read inputs after :func:`check_schemas`."""
-    check_schemas(spark, data_dir, *names)
+    check_schemas(spark, data_dir, *names, tracking=tracking)
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def check_schemas(spark: SparkSession, data_dir: str, *names: str) -> None:
+def check_schemas(spark: SparkSession, data_dir: str, *names: str, tracking: bool = False) -> None:
     """Fail on a missing or mistyped column, for which a declared schema would just give nulls.
 
     Jobs that store their result do this first, at the price of one look at a file footer per table.
+    The ``TRACKING_COLUMNS`` may be absent unless the job asks for them.
     """
-    run_together(spark, *(partial(_check_schema, spark, data_dir, name) for name in names))
+    run_together(spark, *(partial(_check, spark, data_dir, name, tracking) for name in names))
 
 
-def _check_schema(spark: SparkSession, data_dir: str, name: str) -> None:
+def _check(spark: SparkSession, data_dir: str, name: str, tracking: bool) -> None:
     stored = dict(spark.read.parquet(table_path(data_dir, name)).dtypes)
+    optional = () if tracking else TRACKING_COLUMNS.get(name, ())
     faults = []
     for field in StructType.fromDDL(SCHEMAS[name]):
         declared = field.dataType.simpleString()
-        if field.name not in stored:
+        found = stored.get(field.name, declared if field.name in optional else None)
+        if not found:
             faults.append(f"{field.name} is missing")
-        elif not _readable_as(stored[field.name], declared, field.name):
-            faults.append(f"{field.name} is {stored[field.name]}, not {declared}")
+        elif not _readable_as(found, declared, field.name):
+            faults.append(f"{field.name} is {found}, not {declared}")
     if faults:
         raise SchemaError(f"table {name}: {'; '.join(faults)}")
 
@@ -90,4 +102,4 @@ def _readable_as(stored: str, declared: str, column: str) -> bool:
     if column in ("ds", "ts"):
         # As partition folders these are inferred to be numbers, and read fine as text.
         return stored in ("string", "int", "bigint")
-    return stored == declared or (stored, declared) == ("int", "bigint")
+    return declared in (stored, {"int": "bigint", "timestamp": "timestamp_ntz"}.get(stored))

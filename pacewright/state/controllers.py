@@ -12,6 +12,7 @@ from pacewright.operators.frames import one_of
 from pacewright.operators.pacing import KEY, PacingInputs
 from pacewright.operators.skew import Lookup
 from pacewright.operators.timeline import distinct_stamps
+from pacewright.session import run_together
 from pacewright.sources.folders import Folder, materialize_measured
 from pacewright.sources.partitioned import SnapshotTable
 from pacewright.sources.tables import SCHEMAS
@@ -81,9 +82,13 @@ class ControllerState(SnapshotTable):
         Only their campaigns and days are recomputed, and only snapshots that differ are rewritten.
         Returns the rows that changed as they were, with each new value in ``new_<column>``.
         """
-        slots = distinct_stamps(late.selectExpr(f"{SLOT_STAMP} AS ts"))
-        ticks = self.outdated(self.controller.ticks(inputs), slots)
-        campaigns = Lookup(late.select("job_id").distinct())
+        planned, slots, campaigns = run_together(
+            self.spark,
+            lambda: self.controller.ticks(inputs),
+            lambda: distinct_stamps(late.selectExpr(f"{SLOT_STAMP} AS ts")),
+            lambda: Lookup(late.select("job_id").distinct()),
+        )
+        ticks = self.outdated(planned, slots)
         theirs = replace(
             inputs,
             plan=campaigns.join(inputs.plan, ["job_id"]),

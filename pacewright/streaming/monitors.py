@@ -61,7 +61,11 @@ class ReachMonitor:
 
 
 class ClickMonitor:
-    """Sends and click rate per template and hour of send time, by a windowed aggregation."""
+    """Sends and click rate per template and hour of send time, by a windowed aggregation.
+
+    The state store keeps two counts per template and hour for good. With very many templates, set
+    ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
+    """
 
     def __init__(self, folder: Folder):
         schema = (

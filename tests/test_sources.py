@@ -36,6 +36,14 @@ def test_missing_and_mistyped_columns_are_reported(spark, tmp_path):
         read_checked(spark, tmp_path, "model_terms")
 
 
+def test_tracking_columns_are_required_only_on_request(spark, tmp_path):
+    stored = arrow_table("template_id string, feature string, is_clicked bigint, ts string", [])
+    pq.write_table(stored, table_path(tmp_path, "feedback"))
+    assert read_checked(spark, tmp_path, "feedback")[0].isEmpty()
+    with pytest.raises(SchemaError, match="user_id is missing"):
+        read_checked(spark, tmp_path, "feedback", tracking=True)
+
+
 def test_replace_touches_only_its_partitions(spark, folder):
     table = SnapshotTable(folder, SCHEMA)
     table.replace(frame(spark, SCHEMA, [(1, "01"), (2, "02"), (3, "03")]))
@@ -70,6 +78,14 @@ def test_seeding_keeps_the_tables_own_snapshots(spark, folder):
     assert sorted(table.read().collect()) == [(1, "2"), (7, "1")]
 
 
+def test_session_settings_are_left_as_they_were(spark, folder):
+    before = spark.conf.getAll
+    table = SnapshotTable(folder, SCHEMA)
+    table.replace(frame(spark, SCHEMA, [(1, "1")]))
+    table.read()
+    assert spark.conf.getAll == before
+
+
 def test_foreign_folder_is_refused(spark, folder):
     frame(spark, SCHEMA, [(1, "1")]).write.partitionBy("ts").parquet(folder.path)
     with pytest.raises(FileExistsError):
