@@ -9,6 +9,12 @@ from pyspark.sql import SparkSession
 from pacewright.plans.registry import all_jobs
 from pacewright.session import local_session
 
+_OPTIONS = {
+    # A scheduler that forgets the tick must not silently rewrite the default one.
+    "tick": {"required": True, "help": "yyyyMMddHHmmss on the source clock, on a quarter hour"},
+    "state_dir": {"help": "folder that keeps the job's tables between runs; default: a new one"},
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its keyword arguments."""
@@ -21,12 +27,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="new folder for the result; without it, print rows")
         command.add_argument("--local", metavar="CORES", help="run on this machine")
         for option, default in (function.__kwdefaults__ or {}).items():
-            command.add_argument(
-                f"--{option.replace('_', '-')}",
-                type=str if default is None else type(default),
-                default=default,
-                help="default: %(default)s",
-            )
+            plain = {"type": type(default), "default": default, "help": "default: %(default)s"}
+            command.add_argument(f"--{option.replace('_', '-')}", **_OPTIONS.get(option, plain))
     return parser
 
 

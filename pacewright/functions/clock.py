@@ -19,7 +19,6 @@ from zoneinfo import ZoneInfo
 TICK_MINUTES = 15
 TICK_SECONDS = TICK_MINUTES * 60
 DAY_SECONDS = 24 * 3600
-SLOTS_PER_DAY = DAY_SECONDS // TICK_SECONDS
 
 ON_GRID = f"mm % {TICK_MINUTES} = 0"
 SLOT_STAMP = "concat(ds, lpad(hh, 2, '0'), lpad(mm, 2, '0'), '00')"

@@ -14,33 +14,36 @@ TRAINED_MODELS = f"if({IS_ARM}, array(template_id, '{POOLED}'), array('{POOLED}'
 _LIVE_VARIANT = 0
 
 
-def expand_arms(catalog: DataFrame, variant: int = _LIVE_VARIANT) -> DataFrame:
-    """``ts``, ``job_id`` and ``template_id`` of each pair that a catalog row lists, with repeats.
+def expand_arms(catalog: DataFrame, *keep: str, variant: int = _LIVE_VARIANT) -> DataFrame:
+    """The ``template_id`` of each pair that a catalog row lists, beside the columns in ``keep``.
 
-    Pieces stand as they are, empty ones too. A null list gives no arm.
+    Pieces stand as they are, empty ones too, and a null list gives no arm. Equal rows are merged
+    before they are multiplied out, but an arm that different lists share still comes once for each.
     """
     return (
         catalog.where(f"id = {variant}")
+        .select(*keep, "main_template_infor", "sub_template_infor")
+        .distinct()
         .selectExpr("*", "explode(array_distinct(split(main_template_infor, ','))) AS main")
         .selectExpr("*", "explode(array_distinct(split(sub_template_infor, ','))) AS sub")
-        .selectExpr("ts", "job_id", "concat(main, ':', sub) AS template_id")
+        .selectExpr(*keep, "concat(main, ':', sub) AS template_id")
     )
 
 
 def listed_arms(catalog: DataFrame) -> DataFrame:
     """The distinct arms of each version, whichever campaign lists them."""
-    return expand_arms(catalog).select("ts", "template_id").distinct()
+    return expand_arms(catalog, "ts").distinct()
 
 
 def arms_with_pooled(version: DataFrame) -> DataFrame:
     """The keys that get a model from one version: its arms and, even without any, ``ALL``."""
     pooled = version.sparkSession.sql(f"SELECT '{POOLED}' AS template_id")
-    return expand_arms(version).select("template_id").unionByName(pooled).distinct()
+    return expand_arms(version).unionByName(pooled).distinct()
 
 
 def arm_inventory(catalog: DataFrame) -> DataFrame:
     """Each version's arms and ``ALL``, with the number of campaigns that list them."""
-    listings = expand_arms(catalog).selectExpr(
+    listings = expand_arms(catalog, "ts", "job_id").selectExpr(
         "ts", "job_id", f"explode({TRAINED_MODELS}) AS template_id"
     )
     versions = catalog.selectExpr("ts", "bigint(NULL) AS job_id", f"'{POOLED}' AS template_id")

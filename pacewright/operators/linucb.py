@@ -118,8 +118,8 @@ def linucb_history(
     )
     pooled = materialize(_running_models(attach_pooled_theta(pooled_steps, previous), dim))
 
-    listings = expand_arms(catalog.where(one_of("ts", versions))).withColumnRenamed("ts", "version")
-    listed = listings.join(runs, "version").select("run", "template_id")
+    listings = expand_arms(catalog.where(one_of("ts", versions)), "ts")
+    listed = listings.join(runs, F.expr("ts = version")).select("run", "template_id")
     arm_steps = _merge_steps(stored.where(IS_ARM), listed, arrivals, dim)
     pooled_before = previous.selectExpr("1 AS run", "template_id", "param_theta").unionByName(
         pooled.selectExpr("run + 1 AS run", "template_id", "param_theta")

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pacewright.functions.clock import (
     DAY_SECONDS,
     DEFAULT_CLOCK,
-    SLOTS_PER_DAY,
     TICK_SECONDS,
     Clock,
     date_of,
@@ -60,26 +59,13 @@ def target_curves(feedback: DataFrame, clock: Clock = DEFAULT_CLOCK) -> DataFram
         f"{floor_to('min(local)', TICK_SECONDS)} AS tick",
     )
     arrivals = aggregate(first_slots, [*group, "tick"], "count(*) AS n_new")
-    # A map of at most 96 slots per campaign and day.
-    days = aggregate(
-        arrivals,
-        group,
-        f"map_from_entries(collect_list(struct(pmod(tick, {DAY_SECONDS}), n_new))) AS n_new",
-        "sum(n_new) AS day_total",
+    midnight = date_seconds("day")
+    # An arrival of nobody at midnight makes every curve start there.
+    from_midnight = arrivals.selectExpr(
+        *group, f"inline(array(struct(tick, n_new), struct({midnight} AS tick, 0L AS n_new)))"
     )
-    offsets = f"sequence(0L, {(SLOTS_PER_DAY - 1) * TICK_SECONDS}L, {TICK_SECONDS}L)"
-    so_far = "PARTITION BY job_id, day ORDER BY offset ROWS UNBOUNDED PRECEDING"
-    curves = days.selectExpr("*", f"explode({offsets}) AS offset").selectExpr(
-        *group,
-        "offset",
-        "day_total",
-        f"sum(coalesce(n_new[offset], 0)) OVER ({so_far}) AS target_num",
-    )
-    return curves.selectExpr(
-        "job_id",
-        *slot_columns(f"({date_seconds('day')} + offset)"),
-        "target_num",
-        "target_num / day_total AS day_share",
+    return _cumulative_curve(from_midnight, group, f"{midnight} + {DAY_SECONDS}").selectExpr(
+        "job_id", *slot_columns("tick"), "n_users AS target_num", "n_users / total AS day_share"
     )
 
 
@@ -109,11 +95,13 @@ def approximate_reach(
 def _cumulative_curve(arrivals: DataFrame, group: Sequence[str], end: str) -> DataFrame:
     """Running totals of ``n_new``, repeated for every tick until the next arrival or ``end``."""
     in_order = f"PARTITION BY {', '.join(group)} ORDER BY tick"
+    whole_day = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     levels = arrivals.selectExpr(
         *group,
         "tick AS since",
         f"coalesce(lead(tick) OVER ({in_order}), {end}) AS until",
         f"sum(n_new) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS n_users",
+        f"sum(n_new) OVER ({in_order} {whole_day}) AS total",
     )
     ticks = f"sequence(since, until - {TICK_SECONDS}, {TICK_SECONDS})"
-    return levels.where("since < until").selectExpr(*group, "n_users", f"explode({ticks}) AS tick")
+    return levels.where("since < until").selectExpr("*", f"explode({ticks}) AS tick")

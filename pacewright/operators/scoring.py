@@ -25,7 +25,7 @@ def confidence_width(dim: int = DIM) -> str:
 
 def arm_menu(catalog: DataFrame, models: DataFrame, dim: int = DIM) -> DataFrame:
     """The arms each campaign may send in each ``version``, with what it takes to score them."""
-    listed = expand_arms(catalog).distinct().withColumnRenamed("ts", "version")
+    listed = expand_arms(catalog, "ts", "job_id").distinct().withColumnRenamed("ts", "version")
     return warm_start(listed, models, dim=dim).select(*listed.columns, *_scoring_columns(dim))
 
 

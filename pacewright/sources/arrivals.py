@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from itertools import pairwise
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -79,7 +78,7 @@ def feed_table(
         replay = Replay(replay_folder, name, rows, _PERIODS[name])
         replay.feed(query(replay.stream()), batches)
     else:
-        files_per_batch = max(ceil(len(rows.inputFiles()) / batches), 1)
+        files_per_batch = max(map(len, split_evenly(rows.inputFiles(), batches)), default=1)
         drain(query(read_stream(spark, data_dir, name, maxFilesPerTrigger=files_per_batch)))
 
 

@@ -18,6 +18,12 @@ def test_job_runs_with_its_options(spark, sample_dir, folder, tmp_path):
     assert "ts=20241103150000" in (folder / "pid_state").names()
 
 
+def test_tick_has_to_be_given(sample_dir, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["pid_update", sample_dir])
+    assert "required: --tick" in capsys.readouterr().err
+
+
 @pytest.mark.usefixtures("spark")
 def test_bad_argument_ends_with_a_message(sample_dir, capsys):
     with pytest.raises(SystemExit, match="2"):

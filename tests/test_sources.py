@@ -1,11 +1,12 @@
 """Reading inputs, and how the stored tables behave under reruns and failures."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 
-from pacewright.sources.folders import materialize, state_folder
+from pacewright.sources.folders import materialize, shared_root, state_folder
 from pacewright.sources.merged import MergedTable
 from pacewright.sources.partitioned import Journal, PartitionedTable, SnapshotTable
 from pacewright.sources.published import publish, read_published
@@ -101,7 +102,7 @@ def test_failed_release_leaves_the_earlier_one_in_force(spark, folder):
     assert read_published(folder).collect() == [(3, "3")]
 
 
-@pytest.mark.parametrize("stop", [(Journal, "add"), (PartitionedTable, "replace")], ids=str)
+@pytest.mark.parametrize("stop", [(Journal, "add"), (PartitionedTable, "replace")])
 def test_each_load_is_merged_once_wherever_a_run_stops(spark, folder, stop):
     def add_up(rows):
         return rows.groupBy("ts").sum("n").toDF("ts", "n")
@@ -124,3 +125,9 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     root = Path(spark.conf.get("spark.checkpoint.dir", str(checkpoints)))
     assert any(checkpoints.glob("rdd-*/part-*")) and checkpoints.is_relative_to(root)
     assert Path(state_folder(spark).path.removeprefix("file:")).is_relative_to(root)
+
+
+def test_a_cluster_has_to_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(SimpleNamespace(sparkContext=context, conf={}))

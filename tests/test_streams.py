@@ -1,5 +1,6 @@
 """Streams that stop before a batch is acknowledged, and input that arrives in the worst order."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -8,7 +9,7 @@ from pacewright.operators.controllers import KNAPSACK, PID
 from pacewright.operators.models import entry_columns
 from pacewright.plans import streams
 from pacewright.plans.inputs import read_newest_models, read_pacing_inputs
-from pacewright.sources.arrivals import Replay
+from pacewright.sources.arrivals import Replay, drain
 from pacewright.sources.partitioned import Journal, PartitionedTable
 from pacewright.sources.tables import read_table, table_path
 from pacewright.streaming.controllers import PacingStream
@@ -41,12 +42,20 @@ def test_batch_that_is_repeated_after_a_stop_counts_once(spark, one_day_dir, fol
 
 
 @pytest.mark.parametrize("controller", [PID, KNAPSACK], ids=lambda controller: controller.name)
-def test_reports_may_arrive_in_any_order(spark, one_day_dir, folder, controller):
+def test_snapshots_follow_reports_in_any_order(spark, one_day_dir, folder, controller):
     inputs = read_pacing_inputs(spark, one_day_dir)
     late_hours_first = "if(hh >= 12, 0, 1 + pmod(hash(consumed_uv_num), 2))"
     reports = Replay(folder / "replay", "consumption", inputs.consumption, late_hours_first)
     stream = PacingStream(controller, inputs, folder)
-    reports.feed(stream.query(reports.stream()), 3)
+    query = stream.query(reports.stream())
+    for period in (0, 1):
+        reports.release(period)
+        drain(query)
+    so_far = replace(inputs, consumption=inputs.consumption.where(f"{late_hours_first} <= 1"))
+    interim = controller.history(so_far, controller.ticks(inputs), None)
+    assert_same_rows(rows_of(stream.state.read()), rows_of(interim))
+
+    reports.feed(query, 1)
     history = stream.state.read()
     assert_same_rows(rows_of(history), stated(one_day_dir, f"{controller.name}_stream"))
 
