@@ -9,6 +9,7 @@ from copy import copy
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from pacewright.operators.frames import aggregate
 from pacewright.sources.folders import materialize, materialize_measured
@@ -32,13 +33,13 @@ class Shards:
     too; two keys that share a hash merely get more shards than they need.
     """
 
-    def __init__(self, facts: DataFrame, keys: Sequence[str]):
+    def __init__(self, facts: DataFrame, keys: Sequence[str], rows_per_shard: int | None = None):
         self.keys = [*keys, "shard"]
         self._key_hash = F.xxhash64(*keys)
         sizes = aggregate(
             facts.withColumn("key_hash", self._key_hash),
             ["key_hash"],
-            f"ceil(count(*) / {shard_rows(facts)}) AS n_shards",
+            f"ceil(count(*) / {rows_per_shard or shard_rows(facts)}) AS n_shards",
         )
         heaviest = sizes.where("n_shards > 1").orderBy(F.desc("n_shards")).limit(_MAX_HOT_KEYS)
         self._hot = F.broadcast(materialize(heaviest))
@@ -61,7 +62,7 @@ class Shards:
 
 
 class Lookup:
-    """A table of scalar columns, materialized and measured so that it can be joined safely.
+    """A table that is materialized and measured so that it can be joined safely.
 
     Within the size limit it is broadcast and the other side is not shuffled at all. Beyond it, hot
     keys are split into shards. Further ``measures`` are taken with the size, into ``measured``.
@@ -100,9 +101,19 @@ def shard_rows(rows: DataFrame) -> int:
 
 
 def _size_measure(rows: DataFrame) -> str:
-    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
-    per_row = " + ".join([f"{_BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns)}L", *texts])
-    return f"coalesce(sum({per_row}), 0) AS bytes"
+    fields = [_size_of(field.name, field.dataType) for field in rows.schema]
+    return f"coalesce(sum({_BYTES_PER_ROW} + {' + '.join(fields)}), 0) AS bytes"
+
+
+def _size_of(value: str, kind: DataType) -> str:
+    contents = []
+    if isinstance(kind, StringType | BinaryType):
+        contents = [f"octet_length({value})"]
+    elif isinstance(kind, StructType):
+        contents = [_size_of(f"{value}.`{field.name}`", field.dataType) for field in kind]
+    elif isinstance(kind, ArrayType):
+        contents = [f"aggregate({value}, 0L, (n, x) -> n + {_size_of('x', kind.elementType)})"]
+    return " + ".join([f"{_BYTES_PER_FIELD}L", *(f"coalesce({size}, 0)" for size in contents)])
 
 
 def _setting(rows: DataFrame, name: str, default: int) -> int:

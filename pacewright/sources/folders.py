@@ -51,6 +51,14 @@ class Folder:
         with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
             list(pool.map(create, names))
 
+    def write(self, content: bytes) -> None:
+        """Make this path a small file."""
+        stream = self._fs.create(self._path)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move_to(self, target: "Folder") -> None:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self.path} to {target.path}")
