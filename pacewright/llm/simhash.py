@@ -22,7 +22,7 @@ from pacewright.llm.batches import Columns, per_partition, per_row, whole_text
 from pacewright.llm.columns import Carried, document_key
 from pacewright.llm.components import EDGES, stars, with_component_ids
 from pacewright.llm.words import flat_bytes, split_words
-from pacewright.operators.frames import aggregate, local_frame
+from pacewright.operators.frames import aggregate
 from pacewright.operators.skew import Lookup
 from pacewright.sources.folders import materialize
 
@@ -124,9 +124,11 @@ def spanning_links(nodes: DataFrame, radius: int, bucket_size: int) -> DataFrame
         raise ValueError("the radius must not be negative, nor a bucket smaller than 2 ** radius")
     masks, crowd, settled = {0}, nodes.selectExpr("node", "0L AS mask"), []
     while masks:
-        family = [(mask, finer) for mask in masks for finer in covering_masks(mask, radius)]
-        tables = local_frame(nodes.sparkSession, family, "mask long, finer long")
-        entries = crowd.join(tables, "mask").selectExpr(
+        families = ", ".join(
+            f"{mask}L, array({', '.join(f'{finer}L' for finer in covering_masks(mask, radius))})"
+            for mask in masks
+        )
+        entries = crowd.selectExpr("node", f"explode(map({families})[mask]) AS finer").selectExpr(
             "node", "finer AS mask", "node & finer AS bucket"
         )
         if settled:
