@@ -6,10 +6,12 @@ The folder holds ``documents`` (doc_id, text, lang, source), ``pages`` (page_id,
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacewright.llm import bpe, mixing, quality, simhash
+from pacewright.llm import bpe, embedding_dedup, lm_scoring, mixing, quality, simhash, toxicity
+from pacewright.llm.extraction import extract_main_text
+from pacewright.llm.licenses import scan_licenses
 from pacewright.llm.url_filter import judge_urls
 from pacewright.operators.frames import local_frame
 from pacewright.sources.tables import table_path
@@ -47,6 +49,45 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str = "
     return token_digests(bpe.encode(docs, read_vocabulary(tokenizer_dir), round_trip=True))
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every document with the licenses that it names or whose notices it contains."""
+    return scan_licenses(read_corpus(spark, data_dir)).drop("matches")
+
+
+def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a language model trained on nine tenths of them."""
+    docs, held_out = read_corpus(spark, data_dir), _in_fold(0, of=10)
+    model = lm_scoring.train(docs.where(~held_out))
+    return lm_scoring.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and list the offending offsets as ``start-end``."""
+    docs = read_corpus(spark, data_dir).select("doc_id", "text")
+    offsets = "array_join(transform(spans, span -> concat(span.start, '-', span.end)), ',')"
+    return toxicity.score(docs, toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        _in_fold(2, of=4).alias("held_out"),
+        "score",
+        "predicted",
+        F.expr(offsets).alias("offsets"),
+    )
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page."""
+    pages = read_corpus(spark, data_dir, "pages")
+    return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a mix as large as the corpus, in which the sources weigh 1, 2 and 3 in turn."""
     return weighted_mix(read_corpus(spark, data_dir)).plan()
@@ -57,6 +98,18 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.assess(read_corpus(spark, data_dir))
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of each label that are linked by cosines of 0.93 or more."""
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    return embedding_dedup.near_duplicates(embeddings, threshold=0.93)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """Fitted on the folder's labelled documents, of which a quarter is held out."""
+    labels = read_corpus(spark, data_dir, "labels").where(~_in_fold(2, of=4))
+    return toxicity.fit(read_corpus(spark, data_dir), labels)
+
+
 def read_vocabulary(tokenizer_dir: str = "") -> bpe.Vocabulary:
     """The production vocabulary, from the folder given or else the one in ``TOKENIZER_DIR``."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
@@ -79,3 +132,8 @@ def token_digests(encoded: DataFrame, *further: str) -> DataFrame:
 
 def weighted_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.Mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS), scale=1.0, max_copies=3)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """A split by id that any tool can repeat. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
