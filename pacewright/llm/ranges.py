@@ -72,12 +72,18 @@ def _sorted_ranges(rows: DataFrame, *order: str) -> DataFrame:
 
 
 def _open_at_range_starts(ranged: DataFrame) -> dict[int, list[tuple]]:
-    """One stack per range: the rules whose key is a proper prefix of the range's first key."""
+    """One stack per range: the rules of earlier ranges whose key is a prefix of its first key."""
     rules = ranged.where("NOT is_probe").select("key", "rule")
-    firsts = aggregate(ranged, ["range_id"], "min(key) AS first").where("first != ''")
-    longest = F.least(F.length("first") - 1, rules.selectExpr("nvl(max(length(key)), 0)").scalar())
-    cuts = firsts.withColumn("longest", longest).selectExpr(
-        "range_id", "explode(transform(sequence(0, longest), n -> left(first, n))) AS key"
+    firsts = aggregate(ranged, ["range_id"], "min(struct(key, is_probe)) AS first")
+    longest = F.least(
+        F.expr("length(first.key) - if(first.is_probe, 0, 1)"),
+        rules.selectExpr("coalesce(max(length(key)), 0)").scalar(),
+    )
+    cuts = (
+        firsts.withColumn("longest", longest)
+        .where("longest >= 0")
+        .selectExpr("range_id", "first.key", "explode(sequence(0, longest)) AS size")
+        .selectExpr("range_id", "left(key, size) AS key")
     )
     stacks = defaultdict(list)
     found = Lookup(cuts).join(rules, ["key"], by="key").toArrow().to_pylist()
