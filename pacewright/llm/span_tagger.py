@@ -107,7 +107,7 @@ class SpanTagger:
 
 
 def fit_tagger(
-    examples: DataFrame, *, max_features: int = 20_000, penalty: float = 0.3, passes: int = 12
+    examples: DataFrame, *, max_features: int = 20_000, penalty: float = 0.3, passes: int = 14
 ) -> SpanTagger:
     """Maximize the penalized likelihood of the labelled ``spans`` of each non-null ``text``.
 
@@ -143,7 +143,9 @@ def fit_tagger(
         moved = parameters - start
         return total[0] + penalty * (moved @ moved) / 2, total[1:] + penalty * moved
 
-    scales = 1 / (penalty + np.append(uses, [uses.sum(), uses.sum() / _N_OWN]))
+    # Widely shared features move further at first, so that a stem carries over to unseen words.
+    curvatures = np.append(np.sqrt(uses * uses.max()) / 2, [uses.sum(), uses.sum() / _N_OWN])
+    scales = 1 / (penalty + curvatures)
     return SpanTagger(features, minimize(objective, start, scales, passes))
 
 

@@ -165,13 +165,15 @@ def _without_copies(sample: DataFrame, max_examples: int) -> DataFrame:
 
 
 def _find_cues(examples: DataFrame) -> pa.StringArray:
+    """A document counts for a feature once, or twice if several different words of it have it."""
+
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in text_slices(batches):
             tokens = Tokens(batch["text"])
             numbered = tokens.features(with_neighbours=False).dictionary_encode()
-            features = tokens.table(numbered.indices).take(tokens.types, axis=1)
-            uses = np.sort((tokens.words.owners << 32 | features)[features >= 0])
-            owners, features = np.divmod(uses[np.diff(uses, prepend=-1) > 0], 2**32)
+            owners, types = _limited(tokens.words.owners << 32 | tokens.types, 1)
+            features = tokens.table(numbered.indices).take(types, axis=1)
+            owners, features = _limited((owners << 32 | features)[features >= 0], 2)
             toxic = batch["toxic"].to_numpy()[owners]
             yield numbered.dictionary, np.bincount(features, toxic), np.bincount(features, 1 - toxic)
 
@@ -194,3 +196,9 @@ def _find_cues(examples: DataFrame) -> pa.StringArray:
     )
     strongest = cues.orderBy(F.desc("evidence"), "feature").limit(_MAX_CUES)
     return strongest.toArrow()["feature"].combine_chunks()
+
+
+def _limited(pairs: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Both halves of packed pairs, with each pair coming up to ``most`` times."""
+    pairs = np.sort(np.append(pairs, [-1] * most))
+    return np.divmod(pairs[most:][pairs[most:] != pairs[:-most]], 2**32)
