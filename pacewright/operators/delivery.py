@@ -84,28 +84,40 @@ def shortfall_quantiles(errors: DataFrame, accuracy: int = 1000) -> DataFrame:
 def forecast_delivery(day_errors: DataFrame, ts: str) -> DataFrame:
     """Where each key's business day will end if it keeps its pace, as seen at one of its ticks.
 
-    The pace is the latest reported count over the target at that tick. It is applied to the rest
-    of the target curve, which gives the day's delivery and the first tick at which that reaches the
-    budget then planned.
+    The pace is the latest reported count over the target at that tick. A key with no report has
+    sent nothing, and one of which nothing was due yet is taken to be on plan. The pace is applied to
+    the rest of the target curve. ``runs_out_ts`` is the tick at which the budget was first spent,
+    or else the first later one at which the projection reaches the budget then planned.
     """
-    known = f"ts <= '{ts}' AND reported AND target > 0"
-    latest = f"max(if({known}, struct(ts, used, target), NULL))"
-    paced = day_errors.selectExpr(
-        "*", f"{latest} OVER (PARTITION BY job_id, iscons) AS seen"
-    ).selectExpr("*", "double(seen.used) * target / seen.target AS projected")
+    so_far, per_key = f"ts <= '{ts}'", "OVER (PARTITION BY job_id, iscons)"
+    paced = (
+        day_errors.selectExpr(
+            "*",
+            f"max(if({so_far} AND reported, struct(ts, used, target), NULL)) {per_key} AS seen",
+            f"max(if({so_far}, target, NULL)) {per_key} AS due",
+        )
+        .selectExpr(
+            "*", "coalesce(seen.used, 0) AS sent", "if(seen.target > 0, seen.target, due) AS owed"
+        )
+        .selectExpr(
+            "*",
+            "if(owed > 0, sent / owed, 1D) AS pace",
+            "greatest(if(owed > 0, double(sent) * target / owed, target), sent) AS projected",
+        )
+    )
     return aggregate(
-        paced.where("ts >= seen.ts AND target IS NOT NULL"),
-        [*KEY, "seen"],
-        "max_by(budget, run) AS budget",
-        "max_by(projected, run) AS projected",
-        "min(ts) FILTER (WHERE projected >= budget) AS runs_out_ts",
+        paced,
+        [*KEY, "seen", "sent", "pace"],
+        "max_by(budget, run) FILTER (WHERE budget IS NOT NULL) AS budget",
+        f"max_by(projected, run) FILTER (WHERE NOT {so_far} AND target IS NOT NULL) AS projected",
+        f"min(ts) FILTER (WHERE if({so_far}, exhausted, projected >= budget)) AS runs_out_ts",
     ).selectExpr(
         *KEY,
         "seen.ts AS reported_ts",
-        "seen.used",
-        "seen.used / seen.target AS pace",
+        "sent AS used",
+        "pace",
         "budget",
-        "projected",
+        "coalesce(projected, sent) AS projected",
         "runs_out_ts",
     )
 

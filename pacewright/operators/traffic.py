@@ -54,24 +54,22 @@ def template_rollup(feedback: DataFrame) -> DataFrame:
 
 
 def message_fatigue(feedback: DataFrame, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
-    """Click rate by how many messages the user had in the business day's earlier quarter hours.
+    """Click rate by ``n_earlier``, the messages that the user already had that business day.
 
-    Counts are banded by powers of two. Messages are counted per user and quarter hour first, so
-    even the most messaged user's window holds no more than a day's ticks.
+    Messages sent at the same instant don't count as earlier than each other. A message's place is
+    its place in its quarter hour plus the earlier quarter hours' totals, so no window holds all of
+    a much messaged user's day.
     """
-    tick = floor_to("sent", TICK_SECONDS)
-    sent = addressed(feedback, [], clock).selectExpr("*", f"{tick} AS tick")
-    bursts = aggregate(
-        sent, ["user_id", "day", "tick"], "count(*) AS n", f"count_if({CLICK}) AS clicks"
-    )
-    so_far = "OVER (PARTITION BY user_id, day ORDER BY tick ROWS UNBOUNDED PRECEDING)"
-    banded = bursts.selectExpr("*", f"sum(n) {so_far} - n AS earlier").selectExpr(
-        "*", "if(earlier = 0, 0L, shiftleft(1L, length(bin(earlier)) - 1)) AS min_earlier"
+    burst = ["user_id", "day", "tick"]
+    sent = addressed(feedback, [], clock).selectExpr("*", f"{floor_to('sent', TICK_SECONDS)} AS tick")
+    moments = aggregate(sent, [*burst, "sent_at"], "count(*) AS n", f"count_if({CLICK}) AS clicks")
+    earlier_bursts = aggregate(moments, burst, "sum(n) AS n").selectExpr(
+        *burst, "sum(n) OVER (PARTITION BY user_id, day ORDER BY tick) - n AS before"
     )
+    in_burst = "sum(n) OVER (PARTITION BY user_id, day, tick ORDER BY sent_at) - n"
     return aggregate(
-        banded,
-        ["min_earlier"],
-        "greatest(2 * min_earlier - 1, 0) AS max_earlier",
+        moments.join(earlier_bursts, burst).selectExpr("*", f"before + {in_burst} AS n_earlier"),
+        ["n_earlier"],
         "sum(n) AS n_impressions",
         "sum(clicks) AS n_clicks",
         "sum(clicks) / sum(n) AS click_rate",

@@ -1,13 +1,13 @@
--- Click rate by the number of messages in the user's earlier quarter hours of the day.
+-- Click rate by the number of messages that the user had earlier in the business day.
 WITH messages AS (
     SELECT is_clicked, rank() OVER (
         PARTITION BY user_id, timezone('America/Los_Angeles', instant)::DATE
-        ORDER BY time_bucket(INTERVAL 15 MINUTE, sent_at)
-    ) - 1 AS earlier
+        ORDER BY sent_at
+    ) - 1 AS n_earlier
     FROM (SELECT *, timezone('UTC', sent_at - INTERVAL 8 HOUR) AS instant FROM feedback)
     WHERE user_id IS NOT NULL AND sent_at IS NOT NULL
 )
-SELECT min_earlier, greatest(2 * min_earlier - 1, 0) AS max_earlier, count(*) AS n_impressions,
-       count(*) FILTER (is_clicked = 1) AS n_clicks, n_clicks / n_impressions AS click_rate
-FROM (SELECT *, if(earlier = 0, 0, 2 ** floor(log2(earlier)))::BIGINT AS min_earlier FROM messages)
-GROUP BY min_earlier
+SELECT n_earlier, count(*) AS n_impressions, count(*) FILTER (is_clicked = 1) AS n_clicks,
+       n_clicks / n_impressions AS click_rate
+FROM messages
+GROUP BY n_earlier
