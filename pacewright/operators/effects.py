@@ -3,8 +3,8 @@
 The log is reduced to one cell per arm. Given the sub effects, each main effect has a closed form,
 so the main side is eliminated and the sub side is solved by preconditioned conjugate gradients.
 Alternating between the sides would need hundreds of passes, since a constant can move from one to
-the other almost for free; this needs about ten. Both sides stay distributed throughout, and the
-largest window holds one cell per sub id.
+the other almost for free; this needs about ten. Both sides stay distributed throughout, and no
+task holds all cells of one template.
 """
 
 from math import sqrt
@@ -15,9 +15,8 @@ from pacewright.operators.arms import split_arm_ids
 from pacewright.operators.feedback import CLICK
 from pacewright.operators.frames import aggregate, each
 from pacewright.operators.skew import Lookup
-from pacewright.sources.folders import materialize_measured
+from pacewright.sources.folders import materialize, materialize_measured
 
-_PER_MAIN = "OVER (PARTITION BY main)"
 _STATE = ["n_rows", "diagonal", "effect", "residual", "direction"]
 
 
@@ -31,13 +30,13 @@ def fit_template_effects(
     """
     arms = aggregate(feedback, ["template_id"], "count(*) AS n", f"count_if({CLICK}) AS clicks")
     cells, overall = materialize_measured(
-        split_arm_ids(arms).selectExpr(
-            "main", "sub", "n", "clicks", f"n / (sum(n) {_PER_MAIN} + {penalty}D) AS share"
-        ),
+        split_arm_ids(arms).select("main", "sub", "n", "clicks"),
         "coalesce(sum(clicks) / sum(n), 0D) AS base_rate",
     )
     base_rate = f"{overall['base_rate']!r}D"
     cells = cells.selectExpr("*", f"clicks - n * {base_rate} AS excess")
+    cells = _with_main_totals(cells, "sum(n) AS main_n", "sum(excess) AS main_excess")
+    cells = materialize(cells.selectExpr("*", f"n / (main_n + {penalty}D) AS share"))
 
     subs = _solve_subs(cells, penalty, tolerance, max_passes)
     mains = aggregate(
@@ -56,7 +55,7 @@ def fit_template_effects(
 
 
 def _solve_subs(cells: DataFrame, penalty: float, tolerance: float, max_passes: int) -> Lookup:
-    unexplained = cells.selectExpr("*", f"excess - share * sum(excess) {_PER_MAIN} AS unexplained")
+    unexplained = cells.selectExpr("*", "excess - share * main_excess AS unexplained")
     state = Lookup(
         aggregate(
             unexplained,
@@ -104,11 +103,15 @@ def _solve_subs(cells: DataFrame, penalty: float, tolerance: float, max_passes:
 def _apply_system(cells: DataFrame, state: Lookup, penalty: float) -> DataFrame:
     """The state with ``image``: the reduced normal equations' matrix times ``direction``."""
     spread = state.narrowed("sub", "direction").join(cells, ["sub"])
-    absorbed = f"sum(share * direction) {_PER_MAIN}"
-    flows = spread.selectExpr("sub", f"n * (direction - {absorbed}) AS flow")
+    spread = _with_main_totals(spread, "sum(share * direction) AS absorbed")
+    flows = spread.selectExpr("sub", "n * (direction - absorbed) AS flow")
     return aggregate(
         flows.unionByName(state.rows, allowMissingColumns=True),
         ["sub"],
         *each("max", _STATE),
         f"sum(flow) + {penalty}D * max(direction) AS image",
     )
+
+
+def _with_main_totals(cells: DataFrame, *totals: str) -> DataFrame:
+    return Lookup(aggregate(cells, ["main"], *totals)).join(cells, ["main"], by="sub")

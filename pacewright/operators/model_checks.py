@@ -12,6 +12,7 @@ from pacewright.operators.feedback import CLICK, DIM, valid_features
 from pacewright.operators.frames import aggregate, local_frame
 from pacewright.operators.linucb import is_untrained
 from pacewright.operators.timeline import align_stamps, distinct_stamps, first_at_or_after
+from pacewright.sources.folders import materialize_measured
 
 
 def audit_models(models: DataFrame, tolerance: float = 1e-6, dim: int = DIM) -> DataFrame:
@@ -73,7 +74,7 @@ def arm_spells(catalog: DataFrame, feedback: DataFrame) -> DataFrame:
     versions = distinct_stamps(catalog)
     numbered = local_frame(catalog.sparkSession, enumerate(versions), "run int, version string")
     per_version = ["version", "template_id"]
-    counts = _counts_by_version(valid_features(feedback), distinct_stamps(feedback), versions)
+    counts = _counts_by_version(valid_features(feedback), versions)
     listings = (
         listed_arms(catalog)
         .toDF(*per_version)
@@ -95,11 +96,7 @@ def arm_spells(catalog: DataFrame, feedback: DataFrame) -> DataFrame:
 
 def unlisted_feedback(catalog: DataFrame, feedback: DataFrame) -> DataFrame:
     """Per template, the feedback that arrived for a catalog version that does not list it."""
-    counts = _counts_by_version(
-        feedback.where("template_id IS NOT NULL"),
-        distinct_stamps(feedback),
-        distinct_stamps(catalog),
-    )
+    counts = _counts_by_version(feedback.where("template_id IS NOT NULL"), distinct_stamps(catalog))
     listed = listed_arms(catalog).toDF("version", "template_id")
     strays = aggregate(
         counts.join(listed, ["version", "template_id"], "left_anti"),
@@ -115,11 +112,10 @@ def unlisted_feedback(catalog: DataFrame, feedback: DataFrame) -> DataFrame:
     )
 
 
-def _counts_by_version(
-    messages: DataFrame, batches: Sequence[str], versions: Sequence[str]
-) -> DataFrame:
+def _counts_by_version(messages: DataFrame, versions: Sequence[str]) -> DataFrame:
     """Counts per batch and template, with the ``version`` whose run folds that batch in."""
     counts = aggregate(
         messages, ["ts", "template_id"], "count(*) AS n_rows", f"count_if({CLICK}) AS n_clicks"
     )
-    return align_stamps(counts, batches, first_at_or_after, versions, "version")
+    counts, seen = materialize_measured(counts, "collect_set(ts) AS batches")
+    return align_stamps(counts, seen["batches"], first_at_or_after, versions, "version")

@@ -4,7 +4,7 @@ Arrays are summed in long form, one row per position. Spark's partial aggregatio
 number per model and position, so a model with very many terms costs no more memory than any other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -59,9 +59,9 @@ def solve_models(terms: DataFrame) -> DataFrame:
 def confidence_widths(embeddings: DataFrame, length: int) -> DataFrame:
     """``sqrt(x' inverse(A) x)`` for every embedding, where A is its label's design matrix.
 
-    ``x`` is 1 followed by the embedding. A label's rows are cut into shards of bounded size. Each
-    shard is multiplied out by itself, and later meets the inverse of the summed matrices, so a
-    matrix travels once per shard and not once per row.
+    ``x`` is 1 followed by the embedding. Rows are multiplied out where they are read, and only the
+    partial matrices are summed across tasks. Then a label's rows are cut into shards of bounded size
+    that meet its inverse, so a matrix travels once per shard and not once per row.
     """
     dim = length + 1
 
@@ -70,9 +70,12 @@ def confidence_widths(embeddings: DataFrame, length: int) -> DataFrame:
         x[:, 1:] = shard["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, length)
         return x
 
-    def gram(shard: pa.Table) -> pa.Table:
-        x = design(shard)
-        return pa.table({"label": shard["label"][:1], "gram": [(x.T @ x).ravel()]})
+    def partial_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ordered = pa.table(batch).sort_by("label")
+            labels, starts = np.unique(ordered["label"].to_numpy(), return_index=True)
+            grams = [(x.T @ x).ravel() for x in np.split(design(ordered), starts[1:])]
+            yield pa.record_batch({"label": labels, "gram": grams})
 
     def widths(shard: pa.Table, model: pa.Table) -> pa.Table:
         x = design(shard)
@@ -84,7 +87,7 @@ def confidence_widths(embeddings: DataFrame, length: int) -> DataFrame:
     shards = Shards(labelled, ["label"])
     usable = labelled.where(is_vector("cast(embedding AS array<double>)", length))
     rows = shards.deal(usable, by="vec_id").groupBy(*shards.keys)
-    grams = rows.applyInArrow(gram, "label int, gram array<double>")
+    grams = usable.drop("vec_id").mapInArrow(partial_grams, "label int, gram array<double>")
     totals = sum_by_position(grams, ["label"], "gram")
     models = _with_ridge_inverse(aggregate(totals, ["label"], f"{_gathered()} AS gram"), dim)
     paired = rows.cogroup(shards.replicate(models).groupBy(*shards.keys))
