@@ -2,29 +2,34 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
-from pacewright.plans.registry import all_jobs
+from pacewright.plans.registry import Job, all_jobs
 from pacewright.session import local_session
+from pacewright.sources.tables import Locations
 
 _OPTIONS = {
     # A scheduler that forgets the tick must not silently rewrite the default one.
     "tick": {"required": True, "help": "yyyyMMddHHmmss on the source clock, on a quarter hour"},
+    "last_tick": {"required": True, "help": "the last tick to run, which may be the first"},
     "state_dir": {"help": "folder that keeps the job's tables between runs; default: a new one"},
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its keyword arguments."""
     parser = argparse.ArgumentParser(prog="pacewright")
     commands = parser.add_subparsers(title="jobs", dest="job", metavar="JOB", required=True)
-    for name, function in all_jobs().items():
+    for name, function in (jobs or all_jobs()).items():
         about = inspect.getdoc(function)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("--output", help="new folder for the result; without it, print rows")
+        command.add_argument(
+            "--table", nargs=2, action="append", metavar=("NAME", "PATH"), help="an input elsewhere"
+        )
         command.add_argument("--local", metavar="CORES", help="run on this machine")
         for option, default in (function.__kwdefaults__ or {}).items():
             plain = {"type": type(default), "default": default, "help": "default: %(default)s"}
@@ -32,13 +37,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    jobs = jobs or all_jobs()
+    parser = build_parser(jobs)
     options = vars(parser.parse_args(argv))
     name, output, cores = options.pop("job"), options.pop("output"), options.pop("local")
     spark = local_session(cores) if cores else SparkSession.builder.appName(name).getOrCreate()
     try:
-        result = all_jobs()[name](spark, **options)
+        if tables := options.pop("table"):
+            options["data_dir"] = Locations(options["data_dir"], dict(tables))
+        result = jobs[name](spark, **options)
     except (ValueError, FileExistsError) as refusal:
         parser.exit(2, f"{name}: {refusal}\n")
     if output:

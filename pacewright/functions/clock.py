@@ -38,6 +38,12 @@ def parse_stamp(ts: str) -> datetime:
         raise ValueError(f"malformed stamp {ts!r}: not a real date and time") from None
 
 
+def is_tick(ts: str) -> bool:
+    """Whether a stamp lies on a quarter hour."""
+    time = parse_stamp(ts)
+    return time.minute % TICK_MINUTES == 0 and time.second == 0
+
+
 def days_before(ts: str, days: int) -> str:
     """The stamp that lies whole days before another."""
     return (parse_stamp(ts) - timedelta(days=days)).strftime(_STAMP_FORMAT)
@@ -80,10 +86,13 @@ class Clock:
 
     def tick(self, ts: str) -> Tick:
         """Check a run argument and place it on both clocks."""
-        source = parse_stamp(ts)
-        if source.minute % TICK_MINUTES or source.second:
+        if not is_tick(ts):
             raise ValueError(f"malformed tick {ts!r}: not on a quarter hour")
-        return self._tick_at(source)
+        return self._tick_at(parse_stamp(ts))
+
+    def tick_after(self, ts: str) -> Tick:
+        """The tick that follows another."""
+        return self._tick_at(self.tick(ts).source + timedelta(seconds=TICK_SECONDS))
 
     def ticks_steered_by(self, plan_day: str) -> list[Tick]:
         """Every tick of the business day that a plan day steers, in time order."""

@@ -31,5 +31,6 @@ def is_plain_vector(text: str, length: int) -> str:
 
 
 def format_vector(values: str) -> str:
-    """An array as bare text that reads back to the same doubles."""
-    return f"array_join(cast({values} AS array<string>), ',')"
+    """An array as bare text that reads back to the same doubles; null if a number is missing."""
+    text = f"array_join(cast({values} AS array<string>), ',')"
+    return f"CASE WHEN forall({values}, number -> number IS NOT NULL) THEN {text} END"

@@ -1,17 +1,14 @@
 """Turning scored candidates into a send list with one message per user."""
 
-from collections import Counter
-from functools import reduce
 from math import ceil
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacewright.operators.frames import aggregate
 from pacewright.operators.pacing import KEY, merge_state
 from pacewright.operators.skew import Lookup, shard_rows
-from pacewright.sources.folders import materialize, materialize_measured
+from pacewright.sources.folders import materialize, materialize_measured, scratch_folder
 
 OFFER = ["user_id", "candidate_id", *KEY, "template_id", "score"]
 SEND_SCHEMA = (
@@ -36,18 +33,19 @@ def open_capacities(knapsack_snapshot: DataFrame) -> Lookup:
 
 def prioritise(priced_offers: DataFrame) -> DataFrame:
     """Weigh each offer's score by its campaign's dual price, so that lagging campaigns win more."""
-    return priced_offers.selectExpr(*OFFER[:-1], "score * dual AS priority", "1L AS n_eligible")
+    return priced_offers.selectExpr(*OFFER, "score * dual AS priority", "1L AS n_eligible")
 
 
-def best_offer_per_user(offers: DataFrame) -> DataFrame:
+def best_offer_per_user(offers: DataFrame, *further: str) -> DataFrame:
     """Each user's offer of highest priority, ties to the smallest candidate, and how many competed.
 
-    The result has the columns of its input, so send lists can be merged by the same rule.
+    The result is fit to be an input again, so send lists can be merged by the same rule.
     """
-    rank = "struct(-priority AS cost, candidate_id, job_id, iscons, template_id)"
+    kept = [*OFFER[1:-1], *further]
+    rank = f"struct(-priority AS cost, {', '.join(kept)})"
     chosen = aggregate(offers, ["user_id"], f"min({rank}) AS best", "sum(n_eligible) AS n_eligible")
     return chosen.selectExpr(
-        "user_id", *(f"best.{c}" for c in OFFER[1:-1]), "-best.cost AS priority", "n_eligible"
+        "user_id", *(f"best.{c}" for c in kept), "-best.cost AS priority", "n_eligible"
     )
 
 
@@ -59,27 +57,18 @@ def allocate_within_capacity(offers: DataFrame) -> DataFrame:
     offer before it. Any offer is refused for certain if the favourites before it fill its key.
     Each sweep settles all such offers, and once a sweep refuses no favourite, all favourites win.
 
-    Long chains of displacement would take one sweep per link. If sweeps stop halving the open
-    offers and those fit one shard, that remainder is settled in order by a single task.
+    Every sweep accepts at least the best open offer, so the loop ends without a limit. It takes a
+    few sweeps on ordinary queues, and one per link where displacements form a chain.
     """
-    state, n_open = _banded(_best_per_user_and_key(offers))
-    winners = []
+    state, winners = _banded(_best_per_user_and_key(offers)), scratch_folder(offers.sparkSession)
     while True:
         state, counts = materialize_measured(
-            _sweep(state),
-            "count(*) AS n_open",
-            "count_if(favourite AND refused) AS n_displaced",
+            _sweep(state), "count_if(favourite AND refused) AS n_displaced"
         )
+        won = state.where("accepted" if counts["n_displaced"] else "favourite").select(*OFFER)
+        won.write.mode("append").parquet(winners.path)
         if not counts["n_displaced"]:
-            winners.append(state.where("favourite"))
-            break
-        stalling = bool(winners) and 2 * counts["n_open"] > n_open
-        n_open = counts["n_open"]
-        if stalling and n_open <= shard_rows(offers):
-            winners.append(_settle_in_order(state))
-            break
-        winners.append(state.where("accepted"))
-    return reduce(DataFrame.unionByName, (part.select(*OFFER) for part in winners))
+            return offers.sparkSession.read.schema(won.schema).parquet(winners.path)
 
 
 def _best_per_user_and_key(offers: DataFrame) -> DataFrame:
@@ -90,16 +79,13 @@ def _best_per_user_and_key(offers: DataFrame) -> DataFrame:
     return best.selectExpr(*group, "best.candidate_id", "best.template_id", "-best.cost AS score")
 
 
-def _banded(offers: DataFrame) -> tuple[DataFrame, int]:
+def _banded(offers: DataFrame) -> DataFrame:
     """Cut each key's offers, in order of merit, into numbered bands of at most about one shard."""
     offers, counts = materialize_measured(offers, "count(*) AS n")
-    n_bands = ceil(counts["n"] / shard_rows(offers))
-    if n_bands > 1:
-        ordered = offers.repartitionByRange(n_bands, *KEY, F.desc("score"), "candidate_id")
-        banded = materialize(ordered.withColumn("band", F.spark_partition_id()))
-    else:
-        banded = offers.withColumn("band", F.lit(0))
-    return banded.selectExpr("*", "false AS accepted", "false AS refused"), counts["n"]
+    n_bands = max(ceil(counts["n"] / shard_rows(offers)), 1)
+    ordered = offers.repartitionByRange(n_bands, *KEY, F.desc("score"), "candidate_id")
+    banded = materialize(ordered.withColumn("band", F.spark_partition_id()))
+    return banded.selectExpr("*", "false AS accepted", "false AS refused")
 
 
 def _sweep(state: DataFrame) -> DataFrame:
@@ -144,19 +130,3 @@ def _sweep(state: DataFrame) -> DataFrame:
             f"favourites_before + count_if(favourite) {in_band} >= capacity - taken AS refused",
         )
     )
-
-
-def _settle_in_order(remainder: DataFrame) -> DataFrame:
-    def greedy(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("score", "descending"), ("candidate_id", "ascending")])
-        served, sent, accepted = set(), Counter(), []
-        columns = (table[name].to_pylist() for name in ("user_id", "capacity", *KEY))
-        for user, capacity, *key in zip(*columns, strict=True):
-            accepted.append(user not in served and sent[tuple(key)] < capacity)
-            if accepted[-1]:
-                served.add(user)
-                sent[tuple(key)] += 1
-        return table.filter(pa.array(accepted))
-
-    offers = remainder.select(*OFFER, "capacity")
-    return offers.groupBy().applyInArrow(greedy, offers.schema)

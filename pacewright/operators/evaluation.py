@@ -5,11 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from pacewright.functions.matrices import dot, quadratic_form, vector_columns
-from pacewright.operators.arms import IS_ARM, IS_POOLED
+from pacewright.operators.arms import IS_ARM, IS_POOLED, POOLED
 from pacewright.operators.feedback import CLICK, DIM, BatchSums, context, valid_features
 from pacewright.operators.frames import aggregate, each, one_of
 from pacewright.operators.linucb import attach_pooled_theta, is_untrained, pooled_theta
-from pacewright.operators.scoring import ALPHA, arm_menu, confidence_width, expected_rate
+from pacewright.operators.scoring import ALPHA, arm_menu, confidence_width, expected_rate, shortlist
 from pacewright.operators.skew import Lookup
 from pacewright.operators.timeline import align_stamps, distinct_stamps, last_before
 
@@ -77,6 +77,7 @@ def calibration(
 
 def replay_policies(
     feedback: DataFrame,
+    batches: Sequence[str],
     catalog: DataFrame,
     models: DataFrame,
     policies: Mapping[str, float] = POLICIES,
@@ -86,13 +87,10 @@ def replay_policies(
 
     A message's choices are its campaign's arms in the catalog version before its batch. The logged
     arm is the pick unless some rival beats it, so each policy is an existence test that stops at
-    the first such rival. No message is multiplied by its choices.
+    the first such rival. No message is multiplied by its choices. ``batches`` lists the stamps.
     """
-    batches, versions = distinct_stamps(feedback), distinct_stamps(catalog)
-    in_force = filter(None, (last_before(versions, ts) for ts in batches))
-    choices = Lookup(arm_menu(catalog.where(one_of("ts", in_force)), models, dim))
-    valid = valid_features(feedback, dim)
-    messages = align_stamps(valid, batches, last_before, versions, "version")
+    messages, menu = _messages_and_menu(feedback, batches, catalog, models, dim)
+    choices = Lookup(menu)
     messages, menu, keys = choices.balanced_with(messages, ["version", "job_id"])
     mean, width = expected_rate(dim), confidence_width(dim)
     weights = ", ".join(f"'{name}', {float(alpha)!r}D" for name, alpha in policies.items())
@@ -130,3 +128,66 @@ def replay_policies(
         ["policy", "job_id"],
         *each("sum", ["n_rows", "n_matched", "n_matched_clicks"]),
     ).selectExpr("*", "try_divide(n_matched_clicks, n_matched) AS matched_rate")
+
+
+def estimate_policy_values(
+    feedback: DataFrame,
+    batches: Sequence[str],
+    catalog: DataFrame,
+    models: DataFrame,
+    policies: Mapping[str, float] = POLICIES,
+    dim: int = DIM,
+) -> DataFrame:
+    """The click rate that each policy would have had on a randomised log, by campaign and overall.
+
+    A message that the policy would have sent too weighs one over its logged ``propensity``. That
+    gives the inverse propensity score ``ips``, its self-normalised form ``snips`` and, with the
+    model's own expectation as a control variate, the doubly robust ``dr`` and its standard error
+    (Dudík, Langford and Li, ICML 2011). Choices are those of :func:`replay_policies`.
+    """
+    log = feedback.where("propensity > 0 AND propensity <= 1")
+    # Merging copies gives each message an identity, and spreads a large campaign over all tasks.
+    distinct = aggregate(log, log.columns, "count(*) AS n_copies", "feature AS context")
+    messages, menu = _messages_and_menu(distinct, batches, catalog, models, dim)
+    scored = (
+        shortlist(menu, dim)
+        .narrowed("* EXCEPT (template_id)", "template_id AS arm")
+        .join(messages, ["version", "job_id"], by="impression_id")
+        .selectExpr("*", f"{expected_rate(dim)} AS mean", f"{confidence_width(dim)} AS width")
+    )
+    picks = ", ".join(
+        f"'{name}', min(struct(-(mean + {float(alpha)!r}D * width) AS cost, arm, mean))"
+        for name, alpha in policies.items()
+    )
+    message = [*log.drop("feature").columns, "context", "n_copies"]
+    outcomes = (
+        aggregate(scored, message, f"map({picks}) AS picks")
+        .selectExpr("*", "explode(picks) AS (policy, pick)", "explode(sequence(1, n_copies))")
+        .selectExpr(
+            "policy",
+            f"explode(array(string(job_id), '{POOLED}')) AS campaign",
+            f"double({CLICK}) AS r",
+            "if(template_id = pick.arm, 1 / propensity, 0D) AS w",
+            "pick.mean AS m",
+        )
+    )
+    return aggregate(
+        outcomes,
+        ["policy", "campaign"],
+        "count(*) AS n_rows",
+        "avg(w * r) AS ips",
+        "try_divide(sum(w * r), sum(w)) AS snips",
+        "avg(m + w * (r - m)) AS dr",
+        "stddev_samp(m + w * (r - m)) / sqrt(count(*)) AS dr_se",
+        "try_divide(pow(sum(w), 2), sum(w * w)) AS effective_rows",
+    )
+
+
+def _messages_and_menu(
+    feedback: DataFrame, batches: Sequence[str], catalog: DataFrame, models: DataFrame, dim: int
+) -> tuple[DataFrame, DataFrame]:
+    """Valid messages with the catalog ``version`` before their batch, and those versions' arms."""
+    versions = distinct_stamps(catalog)
+    in_force = filter(None, (last_before(versions, ts) for ts in batches))
+    messages = align_stamps(valid_features(feedback, dim), batches, last_before, versions, "version")
+    return messages, arm_menu(catalog.where(one_of("ts", in_force)), models, dim)

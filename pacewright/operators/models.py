@@ -51,6 +51,12 @@ def import_models(text_models: DataFrame, dim: int = DIM) -> DataFrame:
     )
 
 
+def import_uninverted_models(text_models: DataFrame, dim: int) -> DataFrame:
+    """:func:`import_models` for a table that stores no inverse, which is worked out from A."""
+    models = import_models(text_models.selectExpr("*", "param_a AS param_ani"), dim)
+    return models.withColumn("param_ani", linalg.inverse("param_a"))
+
+
 def export_models(models: DataFrame) -> DataFrame:
     """Models in the text layout, without loss of precision."""
     return models.selectExpr("template_id", *(f"{format_vector(p)} AS {p}" for p in PARAMS), "ts")

@@ -8,15 +8,15 @@ from pacewright.functions.clock import stamp_seconds
 from pacewright.functions.matrices import dot, named, pack_vector, upper_pairs, vector_columns
 from pacewright.operators.arms import IS_ARM, POOLED
 from pacewright.operators.evaluation import squared_error, with_prediction
-from pacewright.operators.feedback import DIM, BatchSums, add_up, sum_columns, with_pooled
+from pacewright.operators.feedback import DIM, add_up, reduce_batches, sum_columns, with_pooled
 from pacewright.operators.frames import aggregate
 from pacewright.operators.linucb import attach_pooled_theta, pooled_theta
 from pacewright.operators.models import solve
 
 PENALTIES = (1, 10, 100, 1000, 10000)
 
-# The penalty used when there is no second batch to validate on.
-_UNVALIDATED_PENALTY = 100
+# One message in so many is held out to choose a click predictor's penalty.
+_VALIDATION_FOLDS = 4
 
 
 def discounted_models(
@@ -62,15 +62,19 @@ def search_penalties(
     )
 
 
-def train_click_predictor(batches: BatchSums, dim: int = DIM) -> DataFrame:
-    """``param_theta`` per arm and pooled, shrunk by the best penalty on the last batches."""
-    penalty = _UNVALIDATED_PENALTY
-    if len(batches.stamps) > 1:
-        three_quarters = batches.stamps[len(batches.stamps) * 3 // 4 - 1]
-        trials = search_penalties(batches.sums, three_quarters, PENALTIES[1:], dim)
-        penalty = trials.where("best").first().penalty
-    pooled = _pooled_model(batches.sums, dim)
-    arms = attach_pooled_theta(add_up(batches.sums.where(IS_ARM), ["template_id"], dim), pooled)
+def train_click_predictor(feedback: DataFrame, dim: int = DIM) -> DataFrame:
+    """``param_theta`` per arm and pooled, shrunk by the penalty that does best on held-out messages.
+
+    They are held out by a hash of their id, which works for any number of batches. Of penalties
+    that do equally well the strongest wins, as it does where there is nothing to validate on.
+    """
+    fold = f"string(pmod(xxhash64(impression_id), {_VALIDATION_FOLDS})) AS ts"
+    sums = reduce_batches(feedback.selectExpr("* EXCEPT (ts)", fold), dim).sums
+    trials = search_penalties(sums, str(_VALIDATION_FOLDS - 2), PENALTIES[1:], dim)
+    errors = dict(trials.select("penalty", "mse").collect())
+    penalty = min(reversed(PENALTIES[1:]), key=lambda penalty: errors.get(penalty, 0))
+    pooled = _pooled_model(sums, dim)
+    arms = attach_pooled_theta(add_up(sums.where(IS_ARM), ["template_id"], dim), pooled)
     fitted = _fit(arms, str(penalty), pooled_theta(dim))
     models = fitted.selectExpr("template_id", f"{pack_vector('theta', dim)} AS param_theta")
     return models.unionByName(pooled).selectExpr("*", f"{penalty} AS penalty")

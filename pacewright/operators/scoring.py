@@ -30,11 +30,11 @@ def arm_menu(catalog: DataFrame, models: DataFrame, dim: int = DIM) -> DataFrame
 
 
 def shortlist(menu: DataFrame, dim: int = DIM) -> Lookup:
-    """The arms of a one-version menu that can win, each standing for ``n_alike``.
+    """The arms of a menu that can win, each standing for ``n_alike``.
 
     Among arms with equal models, such as all untrained ones, only the smallest id can.
     """
-    model = ["job_id", *_scoring_columns(dim)]
+    model = ["version", "job_id", *_scoring_columns(dim)]
     return Lookup(aggregate(menu, model, "min(template_id) AS template_id", "count(*) AS n_alike"))
 
 

@@ -1,100 +1,121 @@
-"""Jobs that score the queued candidates and decide who gets which message."""
+"""Jobs that score the queued candidates and decide who gets which message.
+
+Given the ``state_dir`` of the updates, they use the models and prices written there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pacewright.functions.clock import DEFAULT_CLOCK
 from pacewright.operators import allocation, clearing, scoring
-from pacewright.operators.knapsack import knapsack_step
+from pacewright.operators.controllers import KNAPSACK
 from pacewright.operators.scoring import ALPHA, make_offers
 from pacewright.operators.skew import Lookup
-from pacewright.operators.timeline import latest_snapshot
-from pacewright.plans.inputs import PACING_TICK, read_newest_models, read_pacing_inputs
+from pacewright.plans.inputs import PACING_TICK, read_pacing_inputs
 from pacewright.plans.registry import job
 from pacewright.session import run_together
-from pacewright.sources.folders import state_folder
+from pacewright.sources.folders import Folder, state_folder
 from pacewright.sources.partitioned import SnapshotTable
-from pacewright.sources.tables import check_schemas, read_table
+from pacewright.sources.tables import DataDir, check_schemas, read_newest, read_table, seen_by
+from pacewright.state.view import StateView
 
 
 @job
 def ucb_scores(
-    spark: SparkSession, data_dir: str, *, tick: str = PACING_TICK, alpha: float = ALPHA
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    tick: str = PACING_TICK,
+    alpha: float = ALPHA,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """Score every candidate against its campaign's arms: click rate plus exploration bonus."""
-    candidates = read_table(spark, data_dir, "send_candidates")
-    return scoring.score_arms(candidates, _read_menu(spark, data_dir, tick), alpha)
+    menu = read_menu(StateView(spark, data_dir, state_dir), tick)
+    return scoring.score_arms(read_table(spark, data_dir, "send_candidates"), menu, alpha)
 
 
 @job
 def best_arm(
-    spark: SparkSession, data_dir: str, *, tick: str = PACING_TICK, alpha: float = ALPHA
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    tick: str = PACING_TICK,
+    alpha: float = ALPHA,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """Choose for every candidate the arm with the highest upper confidence score."""
+    menu = read_menu(StateView(spark, data_dir, state_dir), tick)
     candidates = read_table(spark, data_dir, "send_candidates").drop("queued_at")
-    return scoring.best_arms(candidates, _read_shortlist(spark, data_dir, tick), alpha)
+    return scoring.best_arms(candidates, scoring.shortlist(menu), alpha)
 
 
 @job
 def paced_allocation(
-    spark: SparkSession, data_dir: str, *, tick: str = PACING_TICK, state_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, tick: str = PACING_TICK, state_dir: str | None = None
 ) -> DataFrame:
     """Write the tick's send list: each user's offer with the highest score times dual price."""
-    arms, prices = read_arms_and_prices(spark, data_dir, tick)
+    arms, prices = read_arms_and_prices(spark, data_dir, tick, state_dir)
     offers = make_offers(read_table(spark, data_dir, "send_candidates"), arms, prices)
-    send_lists = SnapshotTable(
-        state_folder(spark, state_dir) / "send_list", f"{allocation.SEND_SCHEMA}, ts string"
-    )
-    send_lists.write_snapshot(allocation.best_offer_per_user(allocation.prioritise(offers)), tick)
-    return send_lists.snapshot(tick).drop("ts")
+    return write_send_list(offers, tick, state_folder(spark, state_dir)).drop("score")
 
 
 @job
-def capped_allocation(spark: SparkSession, data_dir: str, *, tick: str = PACING_TICK) -> DataFrame:
+def capped_allocation(
+    spark: SparkSession, data_dir: DataDir, *, tick: str = PACING_TICK, state_dir: str | None = None
+) -> DataFrame:
     """Assign users best score first, one message each, within what each key still has to send."""
-    return allocation.allocate_within_capacity(_open_offers(spark, data_dir, tick))
+    offers = _open_offers(StateView(spark, data_dir, state_dir), tick)
+    return allocation.allocate_within_capacity(offers)
 
 
 @job
-def clearing_prices(spark: SparkSession, data_dir: str, *, tick: str = PACING_TICK) -> DataFrame:
+def clearing_prices(
+    spark: SparkSession, data_dir: DataDir, *, tick: str = PACING_TICK, state_dir: str | None = None
+) -> DataFrame:
     """Solve for the prices at which the queued audience fits every key's remaining budget."""
-    return clearing.clearing_prices(_open_offers(spark, data_dir, tick))
+    return clearing.clearing_prices(_open_offers(StateView(spark, data_dir, state_dir), tick))
 
 
-def read_arms_and_prices(spark: SparkSession, data_dir: str, tick: str) -> list[Lookup]:
+def read_arms_and_prices(
+    spark: SparkSession, data_dir: DataDir, tick: str, state_dir: str | None
+) -> list[Lookup]:
     """What a stored send list is scored and priced with. The tick and inputs are checked first."""
     DEFAULT_CLOCK.tick(tick)
     inputs = ("send_candidates", "template_catalog", "linucb_state", "knapsack_state")
     check_schemas(spark, data_dir, *inputs, tracking=True)
+    state = StateView(spark, data_dir, state_dir)
     return run_together(
         spark,
-        lambda: _read_shortlist(spark, data_dir, tick),
-        lambda: allocation.prices_in_force(_previous_weights(spark, data_dir, tick)),
+        lambda: scoring.shortlist(read_menu(state, tick)),
+        lambda: allocation.prices_in_force(state.newest("knapsack_state", before=tick)),
     )
 
 
-def _read_menu(spark: SparkSession, data_dir: str, tick: str) -> DataFrame:
+def read_menu(state: StateView, tick: str) -> DataFrame:
     """The arms and models in force at a tick."""
     DEFAULT_CLOCK.tick(tick)
-    version = latest_snapshot(read_table(spark, data_dir, "template_catalog"), through=tick)
-    _, models = read_newest_models(spark, data_dir, through=tick)
+    (_, version), models = run_together(
+        state.spark,
+        lambda: read_newest(state.spark, state.data_dir, "template_catalog", through=tick),
+        lambda: state.newest("linucb_state", through=tick),
+    )
     return scoring.arm_menu(version, models)
 
 
-def _read_shortlist(spark: SparkSession, data_dir: str, tick: str) -> Lookup:
-    return scoring.shortlist(_read_menu(spark, data_dir, tick))
+def write_send_list(priced_offers: DataFrame, tick: str, folder: Folder) -> DataFrame:
+    """Replace a tick's send list by each user's best offer, and return it as stored."""
+    lists = SnapshotTable(folder / "send_list", f"{allocation.SEND_SCHEMA}, score double, ts string")
+    offers = allocation.prioritise(priced_offers)
+    lists.write_snapshot(allocation.best_offer_per_user(offers, "score"), tick)
+    return lists.snapshot(tick).drop("ts")
 
 
-def _open_offers(spark: SparkSession, data_dir: str, tick: str) -> DataFrame:
-    at = DEFAULT_CLOCK.tick(tick)
+def _open_offers(state: StateView, tick: str) -> DataFrame:
+    at, spark, data_dir = DEFAULT_CLOCK.tick(tick), state.spark, state.data_dir
 
     def capacities() -> Lookup:
-        inputs = read_pacing_inputs(spark, data_dir)
-        previous = _previous_weights(spark, data_dir, tick)
-        return allocation.open_capacities(knapsack_step(inputs, at, previous))
+        inputs = read_pacing_inputs(spark, seen_by(data_dir, KNAPSACK.name))
+        previous = state.newest(KNAPSACK.state_table, before=tick)
+        return allocation.open_capacities(KNAPSACK.step(inputs, at, previous))
 
-    arms, terms = run_together(spark, lambda: _read_shortlist(spark, data_dir, tick), capacities)
+    arms, terms = run_together(spark, lambda: scoring.shortlist(read_menu(state, tick)), capacities)
     return make_offers(read_table(spark, data_dir, "send_candidates"), arms, terms)
-
-
-def _previous_weights(spark: SparkSession, data_dir: str, tick: str) -> DataFrame:
-    return latest_snapshot(read_table(spark, data_dir, "knapsack_state"), before=tick)

@@ -7,16 +7,22 @@ from pacewright.operators import evaluation, ridge
 from pacewright.operators.effects import fit_template_effects
 from pacewright.operators.feedback import CLICK, arm_sums, reduce_batches
 from pacewright.operators.logistic import fit_logistic
-from pacewright.operators.timeline import between, newest_stamp
-from pacewright.plans.inputs import LAST_TRAINING_BATCH, read_model_history, read_newest_models
+from pacewright.operators.models import import_uninverted_models
+from pacewright.operators.timeline import between
+from pacewright.plans.inputs import (
+    LAST_TRAINING_BATCH,
+    WIDE_DIM,
+    read_model_history,
+    read_newest_models,
+)
 from pacewright.plans.registry import job
 from pacewright.sources.folders import state_folder
 from pacewright.sources.published import publish
-from pacewright.sources.tables import read_checked, read_table
+from pacewright.sources.tables import DataDir, read_checked, read_newest, read_table, table_stamps
 
 
 @job
-def next_batch_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_batch_error(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Judge the per-arm and pooled models on each feedback batch before they have seen it."""
     history = read_model_history(spark, data_dir)
     snapshots = [ts for ts in (history.start_ts, *history.versions) if ts]
@@ -26,23 +32,30 @@ def next_batch_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def click_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_calibration(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Check whether the stored models' predicted click rates match the rates seen afterwards."""
-    models, unseen = _models_and_unseen_feedback(spark, data_dir)
-    return evaluation.calibration(unseen, models)
+    ts, models = read_newest_models(spark, data_dir)
+    return evaluation.calibration(_unseen(read_table(spark, data_dir, "feedback"), ts), models)
 
 
 @job
-def policy_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def policy_match(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Compare exploration weights by the click rate of logged messages each would have sent too."""
-    models, unseen = _models_and_unseen_feedback(spark, data_dir)
-    catalog = read_table(spark, data_dir, "template_catalog")
-    return evaluation.replay_policies(unseen, catalog, models)
+    ts, models = read_newest_models(spark, data_dir)
+    return evaluation.replay_policies(*_log_and_catalog(spark, data_dir, "feedback", ts), models)
+
+
+@job
+def policy_value(spark: SparkSession, data_dir: DataDir, *, dim: int = WIDE_DIM) -> DataFrame:
+    """Estimate each exploration policy's click rate, and its uncertainty, from a randomised log."""
+    ts, stored = read_newest(spark, data_dir, "wide_state")
+    log = _log_and_catalog(spark, data_dir, "wide_feedback", ts)
+    return evaluation.estimate_policy_values(*log, import_uninverted_models(stored, dim), dim=dim)
 
 
 @job
 def ridge_search(
-    spark: SparkSession, data_dir: str, *, train_through: str = LAST_TRAINING_BATCH
+    spark: SparkSession, data_dir: DataDir, *, train_through: str = LAST_TRAINING_BATCH
 ) -> DataFrame:
     """Choose how strongly arm models shrink toward the pooled one, by error on later feedback."""
     parse_stamp(train_through)
@@ -52,22 +65,22 @@ def ridge_search(
 
 @job
 def linucb_discounted(
-    spark: SparkSession, data_dir: str, *, half_life_hours: float = 24.0
+    spark: SparkSession, data_dir: DataDir, *, half_life_hours: float = 24.0
 ) -> DataFrame:
     """Retrain the click models with old feedback fading out, so that they follow changes."""
-    feedback = read_table(spark, data_dir, "feedback")
-    sums = arm_sums(feedback, ["ts"])
-    return ridge.discounted_models(sums, newest_stamp(feedback), half_life_hours)
+    now, _ = read_newest(spark, data_dir, "feedback")
+    sums = arm_sums(read_table(spark, data_dir, "feedback"), ["ts"])
+    return ridge.discounted_models(sums, now, half_life_hours)
 
 
 @job
-def logistic_click_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_click_models(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Fit a logistic click model per arm and pooled, whose predictions are true probabilities."""
     return fit_logistic(read_table(spark, data_dir, "feedback"))
 
 
 @job
-def template_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def template_effects(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Separate the click effects of main and sub templates, to rate pairs that were never sent."""
     return fit_template_effects(read_table(spark, data_dir, "feedback"))
 
@@ -75,7 +88,7 @@ def template_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def click_prediction(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     train_through: str = LAST_TRAINING_BATCH,
     state_dir: str | None = None,
@@ -83,15 +96,21 @@ def click_prediction(
     """Train and save a click predictor on earlier feedback, and predict the later messages."""
     parse_stamp(train_through)
     (feedback,) = read_checked(spark, data_dir, "feedback", tracking=True)
-    trained = ridge.train_click_predictor(reduce_batches(between(feedback, through=train_through)))
+    trained = ridge.train_click_predictor(between(feedback, through=train_through))
     saved = publish(trained, state_folder(spark, state_dir) / "click_predictor")
     return ridge.predict_clicks(between(feedback, after=train_through), saved).selectExpr(
         "impression_id", "template_id", f"{CLICK} AS clicked", "p_click"
     )
 
 
-def _models_and_unseen_feedback(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The newest stored snapshot and the batches after it; without a snapshot, nothing to judge."""
-    ts, models = read_newest_models(spark, data_dir)
-    feedback = read_table(spark, data_dir, "feedback")
-    return models, between(feedback, after=ts) if ts else feedback.where("false")
+def _unseen(feedback: DataFrame, model_ts: str | None) -> DataFrame:
+    """The batches after a snapshot; without a snapshot, there is nothing to judge."""
+    return between(feedback, after=model_ts) if model_ts else feedback.where("false")
+
+
+def _log_and_catalog(
+    spark: SparkSession, data_dir: DataDir, log: str, model_ts: str | None
+) -> tuple[DataFrame, list[str], DataFrame]:
+    batches = [ts for ts in table_stamps(spark, data_dir, log) if ts > (model_ts or ts)]
+    unseen = _unseen(read_table(spark, data_dir, log), model_ts)
+    return unseen, batches, read_table(spark, data_dir, "template_catalog")

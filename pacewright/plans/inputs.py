@@ -4,13 +4,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pacewright.operators.controllers import Controller
 from pacewright.operators.feedback import BatchSums, reduce_batches
 from pacewright.operators.linucb import linucb_history
 from pacewright.operators.models import import_models
 from pacewright.operators.pacing import PacingInputs
-from pacewright.operators.timeline import at_stamp, between, distinct_stamps, newest_stamp
+from pacewright.operators.timeline import between, distinct_stamps
 from pacewright.sources.buckets import parse_bucket_config, read_buckets
-from pacewright.sources.tables import read_table
+from pacewright.sources.tables import DataDir, check_schemas, read_newest, read_table, seen_by
 
 # The ticks that jobs run for unless they are given one.
 PACING_TICK = "20241103110000"
@@ -22,8 +23,8 @@ GO_LIVE_TICK = "20241103103000"
 # The last feedback batch that model comparisons train on; later ones test.
 LAST_TRAINING_BATCH = "20241104150000"
 
-# The number of instalments in which a stored table is replayed.
-BATCHES = 3
+# The models of the randomised trial have an intercept and twelve features.
+WIDE_DIM = 13
 
 # The one bucket that the live PID controller steers: its code, two gains, start price and divisor.
 PID_CONFIG = "10:0.000001:0.000001:0:100"
@@ -41,7 +42,7 @@ class ModelHistory:
 
 
 def read_pacing_inputs(
-    spark: SparkSession, data_dir: str, config: str | None = None
+    spark: SparkSession, data_dir: DataDir, config: str | None = None
 ) -> PacingInputs:
     """Plan, consumption and the buckets of ``config``, or else of the config table.
 
@@ -55,16 +56,28 @@ def read_pacing_inputs(
     return PacingInputs(plan, read_table(spark, data_dir, "consumption"), buckets)
 
 
+def checked_pacing_inputs(
+    spark: SparkSession,
+    data_dir: DataDir,
+    controller: Controller,
+    *further: str,
+    config: str | None = None,
+) -> PacingInputs:
+    """One controller's inputs, with its own plan, after checking them and any ``further`` tables."""
+    data_dir = seen_by(data_dir, controller.name)
+    check_schemas(spark, data_dir, "delivery_plan", "consumption", *further)
+    return read_pacing_inputs(spark, data_dir, config)
+
+
 def read_newest_models(
-    spark: SparkSession, data_dir: str, *, before: str | None = None, through: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, before: str | None = None, through: str | None = None
 ) -> tuple[str | None, DataFrame]:
     """The stamp and the models of the newest stored text snapshot within a bound."""
-    stored = read_table(spark, data_dir, "linucb_state")
-    ts = newest_stamp(stored, before=before, through=through)
-    return ts, import_models(at_stamp(stored, ts))
+    ts, stored = read_newest(spark, data_dir, "linucb_state", before=before, through=through)
+    return ts, import_models(stored)
 
 
-def read_model_history(spark: SparkSession, data_dir: str) -> ModelHistory:
+def read_model_history(spark: SparkSession, data_dir: DataDir) -> ModelHistory:
     """Run every catalog version after the newest stored snapshot, without storing anything."""
     start_ts, start = read_newest_models(spark, data_dir)
     catalog = between(read_table(spark, data_dir, "template_catalog"), after=start_ts)

@@ -1,20 +1,19 @@
 """Jobs that load raw inputs into clean tables, or derive inputs from the message log."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pacewright.functions.clock import TICK_SECONDS
+from pacewright.functions.clock import TICK_SECONDS, seconds_of, slot_seconds
 from pacewright.operators import input_checks, reach
 from pacewright.operators.feedback import CLICK, invalid_features, valid_features
 from pacewright.operators.frames import aggregate
 from pacewright.operators.input_checks import USABLE_PLAN_ROW
-from pacewright.operators.timeline import distinct_stamps
-from pacewright.plans.inputs import BATCHES
 from pacewright.plans.registry import job
 from pacewright.session import run_together
-from pacewright.sources.arrivals import REPORT_ARRIVAL, split_evenly
 from pacewright.sources.folders import Folder, state_folder
 from pacewright.sources.partitioned import PartitionedTable
-from pacewright.sources.tables import SCHEMAS, read_checked
+from pacewright.sources.tables import SCHEMAS, DataDir, read_checked, table_stamps
 from pacewright.state.consumption import ConsumptionTable
 
 _TYPED_FEEDBACK = SCHEMAS["feedback"].replace("feature string", "f1 double, f2 double")
@@ -23,13 +22,13 @@ _PLAN_SLOTS = f"{SCHEMAS['delivery_plan']}, n_rows bigint, conflict boolean"
 
 
 @job
-def feedback_load(spark: SparkSession, data_dir: str, *, state_dir: str | None = None) -> DataFrame:
+def feedback_load(spark: SparkSession, data_dir: DataDir, *, state_dir: str | None = None) -> DataFrame:
     """Load feedback by batch with numeric features, quarantine the rest and report on both."""
     (feedback,) = read_checked(spark, data_dir, "feedback", tracking=True)
     folder = state_folder(spark, state_dir)
     typed = PartitionedTable(folder / "feedback", _TYPED_FEEDBACK, "ts")
     quarantine = PartitionedTable(folder / "feedback_quarantine", _UNUSABLE_FEEDBACK, "ts")
-    batches = distinct_stamps(feedback)
+    batches = table_stamps(spark, data_dir, "feedback")
     run_together(
         spark,
         lambda: typed.replace(valid_features(feedback), batches, cluster=False),
@@ -47,13 +46,13 @@ def feedback_load(spark: SparkSession, data_dir: str, *, state_dir: str | None =
 
 
 @job
-def plan_load(spark: SparkSession, data_dir: str, *, state_dir: str | None = None) -> DataFrame:
+def plan_load(spark: SparkSession, data_dir: DataDir, *, state_dir: str | None = None) -> DataFrame:
     """Load the plan by day with one row per campaign and slot, and report faults in each curve."""
     (plan,) = read_checked(spark, data_dir, "delivery_plan")
     folder = state_folder(spark, state_dir)
     slots = PartitionedTable(folder / "delivery_plan", _PLAN_SLOTS, "ds")
     quarantine = PartitionedTable(folder / "plan_quarantine", SCHEMAS["delivery_plan"], "ds")
-    days = distinct_stamps(plan, "ds")
+    days = table_stamps(spark, data_dir, "delivery_plan", "ds")
     run_together(
         spark,
         lambda: slots.replace(input_checks.plan_slots(plan.where(USABLE_PLAN_ROW)), days),
@@ -65,30 +64,35 @@ def plan_load(spark: SparkSession, data_dir: str, *, state_dir: str | None = Non
 
 @job
 def consumption_upsert(
-    spark: SparkSession, data_dir: str, *, loads: int = BATCHES, state_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, loads: int = 3, state_dir: str | None = None
 ) -> DataFrame:
     """Merge delivery reports, in loads by time of arrival, into one count per key and slot.
 
     A load is named by a digest of its rows, so one that is already in is skipped.
     """
+    if loads < 1:
+        raise ValueError(f"cannot merge in {loads} loads")
     (reports,) = read_checked(spark, data_dir, "consumption", tracking=True)
     table = ConsumptionTable(state_folder(spark, state_dir))
-    period = f"{REPORT_ARRIVAL} div {TICK_SECONDS}"
     # The hash skips nulls, so each column's null flag goes in as well.
     row_digest = f"xxhash64({', '.join(f'{c}, isnull({c})' for c in reports.columns)})"
+    # An undated report arrived at its slot. Each quarter hour can itself be cut into all the loads.
+    arrival = f"coalesce({seconds_of('reported_at')}, {slot_seconds()})"
+    piece = f"({arrival} div {TICK_SECONDS}) * {loads} + pmod({row_digest}, {loads})"
     digests = aggregate(
-        reports.selectExpr("*", f"{period} AS period"),
-        ["period"],
+        reports.selectExpr("*", f"{piece} AS piece"),
+        ["piece"],
         f"sum(cast({row_digest} AS decimal(28, 0)))",
     )
-    for part in split_evenly(sorted(digests.collect()), loads):
-        load = reports.where(f"{period} BETWEEN {part[0].period} AND {part[-1].period}")
-        table.load(load, f"{int(sum(digest for _, digest in part)) % 2**64:016x}")
+    pieces = sorted(digests.collect())
+    for start, end in pairwise(sorted({len(pieces) * n // loads for n in range(loads + 1)})):
+        load = reports.where(f"{piece} BETWEEN {pieces[start].piece} AND {pieces[end - 1].piece}")
+        table.load(load, f"{int(sum(digest for _, digest in pieces[start:end])) % 2**64:016x}")
     return table.read()
 
 
 @job
-def reach_rollup(spark: SparkSession, data_dir: str, *, state_dir: str | None = None) -> DataFrame:
+def reach_rollup(spark: SparkSession, data_dir: DataDir, *, state_dir: str | None = None) -> DataFrame:
     """Derive the controllers' consumption input: users reached so far, per key and tick."""
     (feedback,) = read_checked(spark, data_dir, "feedback", tracking=True)
     counts = reach.running_reach(feedback)
@@ -97,7 +101,7 @@ def reach_rollup(spark: SparkSession, data_dir: str, *, state_dir: str | None =
 
 @job
 def plan_from_traffic(
-    spark: SparkSession, data_dir: str, *, state_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, state_dir: str | None = None
 ) -> DataFrame:
     """Derive each campaign's cumulative target curve from a day's observed traffic."""
     (feedback,) = read_checked(spark, data_dir, "feedback", tracking=True)

@@ -5,17 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pacewright.operators import wide_models
 from pacewright.operators.wide_models import MODEL_KEY
 from pacewright.plans.registry import job
-from pacewright.sources.tables import read_table
+from pacewright.sources.tables import DataDir, read_table
 
 
 @job
-def matrix_group_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+def matrix_group_sum(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Add up text-encoded matrices and vectors of any size, entry by entry, per model."""
     return wide_models.sum_terms(read_table(spark, data_dir, "model_terms"))
 
 
 @job
-def invert_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def invert_models(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give each model an identity prior, add its matrix terms and list the inverse's entries."""
     inverted = wide_models.invert_models(read_table(spark, data_dir, "model_terms"))
     entries = inverted.selectExpr(*MODEL_KEY, "posexplode(inverse) AS (pos, entry)")
@@ -23,7 +23,7 @@ def invert_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_coefficients(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Solve for the ridge coefficients of models of different dimensions from their terms."""
     solved = wide_models.solve_models(read_table(spark, data_dir, "model_terms"))
     entries = solved.selectExpr(*MODEL_KEY, "n_terms", "posexplode(theta) AS (i, theta)")
@@ -31,6 +31,6 @@ def model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def wide_confidence(spark: SparkSession, data_dir: str, *, length: int = 64) -> DataFrame:
+def wide_confidence(spark: SparkSession, data_dir: DataDir, *, length: int = 64) -> DataFrame:
     """Give every embedding its confidence width under the design matrix of its label's arm."""
     return wide_models.confidence_widths(read_table(spark, data_dir, "embeddings"), length)

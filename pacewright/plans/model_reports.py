@@ -18,17 +18,17 @@ from pacewright.operators.linucb import warm_start
 from pacewright.operators.models import import_models
 from pacewright.operators.timeline import align_stamps, distinct_stamps, last_before
 from pacewright.plans.registry import job
-from pacewright.sources.tables import read_table
+from pacewright.sources.tables import DataDir, read_table
 
 
 @job
-def catalog_arms(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_arms(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Expand every catalog version's template lists into its distinct arms and the pooled key."""
     return arm_inventory(read_table(spark, data_dir, "template_catalog"))
 
 
 @job
-def warm_start_priors(spark: SparkSession, data_dir: str) -> DataFrame:
+def warm_start_priors(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show the model that each listed arm would start from in every catalog version."""
     catalog = read_table(spark, data_dir, "template_catalog")
     stored = read_table(spark, data_dir, "linucb_state")
@@ -43,14 +43,14 @@ def warm_start_priors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def outer_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def outer_products(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Turn each logged message into its update terms: ``xx'`` and its reward vector."""
     messages = valid_features(read_table(spark, data_dir, "feedback"))
     return update_terms(messages, ["impression_id", "template_id"])
 
 
 @job
-def arm_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def arm_statistics(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Reduce feedback to the sums that the click models need, per batch and arm and pooled."""
     sums = with_pooled(arm_sums(read_table(spark, data_dir, "feedback"), ["ts"]), ["ts"])
     return sums.selectExpr(
@@ -64,20 +64,20 @@ def arm_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def model_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Check each stored model's conditioning, and that its inverse and theta fit its sums."""
     return model_checks.audit_models(import_models(read_table(spark, data_dir, "linucb_state")))
 
 
 @job
-def model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_drift(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Compare successive snapshots: which models came, went, restarted or moved, and how far."""
     stored = read_table(spark, data_dir, "linucb_state")
     return model_checks.model_drift(import_models(stored), distinct_stamps(stored))
 
 
 @job
-def arm_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def arm_spells(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List each arm's unbroken spells in the catalog, to expose cold starts and lost models."""
     return model_checks.arm_spells(
         read_table(spark, data_dir, "template_catalog"), read_table(spark, data_dir, "feedback")
@@ -85,7 +85,7 @@ def arm_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def unlisted_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+def unlisted_feedback(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find feedback that trains no arm's own model because the catalog does not list its arm."""
     return model_checks.unlisted_feedback(
         read_table(spark, data_dir, "template_catalog"), read_table(spark, data_dir, "feedback")

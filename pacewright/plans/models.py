@@ -5,27 +5,35 @@ from pyspark.sql import functions as F
 
 from pacewright.functions.clock import DEFAULT_CLOCK
 from pacewright.functions.vectors import parse_vector
-from pacewright.operators.feedback import DIM
+from pacewright.operators.feedback import DIM, arm_sums
+from pacewright.operators.frames import local_frame
+from pacewright.operators.linucb import linucb_step
 from pacewright.operators.models import (
+    MODEL_SCHEMA,
     PARAMS,
     entry_columns,
     export_models,
     import_models,
+    import_uninverted_models,
     recompute,
 )
-from pacewright.plans.inputs import CATCH_UP_TICK, MODEL_TICK, read_model_history
+from pacewright.operators.timeline import at_stamp, between
+from pacewright.plans.inputs import CATCH_UP_TICK, MODEL_TICK, WIDE_DIM, read_model_history
 from pacewright.plans.registry import job
-from pacewright.sources.folders import Folder, state_folder
+from pacewright.session import run_together
+from pacewright.sources.folders import Folder, materialize, state_folder
 from pacewright.sources.partitioned import SnapshotTable
-from pacewright.sources.tables import SCHEMAS, check_schemas, read_checked
+from pacewright.sources.tables import SCHEMAS, DataDir, check_schemas, read_checked, read_newest
 from pacewright.state.models import ModelState
+from pacewright.state.view import StateView
 
 _INPUTS = ("template_catalog", "feedback", "linucb_state")
+_DIMENSIONS = range(2, 101)
 
 
 @job
 def linucb_update(
-    spark: SparkSession, data_dir: str, *, tick: str = MODEL_TICK, state_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, tick: str = MODEL_TICK, state_dir: str | None = None
 ) -> DataFrame:
     """Fold the newest feedback batch into the models of the tick's catalog version.
 
@@ -33,38 +41,85 @@ def linucb_update(
     It expects one run per batch; where runs may be missed or doubled, use ``linucb_catch_up``.
     """
     DEFAULT_CLOCK.tick(tick)
-    catalog, feedback, stored = read_checked(spark, data_dir, *_INPUTS)
+    catalog, _, stored = read_checked(spark, data_dir, *_INPUTS)
     state = ModelState(state_folder(spark, state_dir))
-    state.seed(import_models(stored))
-    state.fold_newest_batch(catalog, feedback, tick)
+    (_, batch), _ = run_together(
+        spark,
+        lambda: read_newest(spark, data_dir, "feedback", through=tick),
+        lambda: state.seed(import_models(stored)),
+    )
+    state.fold_batch(catalog, batch, tick)
     return state.snapshot(tick).selectExpr("template_id", *entry_columns(), "ts")
 
 
+@job
+def linucb_wide_update(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    tick: str = MODEL_TICK,
+    dim: int = WIDE_DIM,
+    state_dir: str | None = None,
+) -> DataFrame:
+    """Fold the newest batch into the models with many features, and list their entries as stored.
+
+    ``dim`` counts the intercept and the features. Each model gives one row per pair ``i``, ``j``.
+    """
+    DEFAULT_CLOCK.tick(tick)
+    if not isinstance(dim, int) or dim not in _DIMENSIONS:
+        raise ValueError(f"malformed dimension {dim!r}: expected a whole number in {_DIMENSIONS}")
+    names = ("template_catalog", "wide_feedback", "wide_state")
+    catalog, _, stored = read_checked(spark, data_dir, *names)
+    state = ModelState(state_folder(spark, state_dir), dim, "wide_state", "wide_feedback")
+    state.seed(import_uninverted_models(stored, dim))
+    _, batch = read_newest(spark, data_dir, "wide_feedback", through=tick)
+    state.fold_batch(catalog, batch, tick)
+    entries = state.snapshot(tick).selectExpr("*", "posexplode(param_a) AS (place, a)")
+    return entries.selectExpr(
+        "template_id",
+        f"int(place div {dim}) AS i",
+        f"place % {dim} AS j",
+        "a",
+        "param_ani[place] AS inv",
+        "param_b[i] AS b",
+        "param_theta[i] AS theta",
+        "ts",
+    )
+
+
 @job
 def linucb_catch_up(
-    spark: SparkSession, data_dir: str, *, tick: str = CATCH_UP_TICK, state_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, tick: str = CATCH_UP_TICK, state_dir: str | None = None
 ) -> DataFrame:
-    """Fold in every batch that the previous snapshot has not seen, each exactly once."""
+    """Fold in every batch that the previous snapshot has not seen, each exactly once.
+
+    ``feedback_ts`` says how far feedback is in: the newest batch, or else the previous snapshot.
+    """
     DEFAULT_CLOCK.tick(tick)
     catalog, feedback, stored = read_checked(spark, data_dir, *_INPUTS)
     state = ModelState(state_folder(spark, state_dir))
     state.seed(import_models(stored))
     state.fold_waiting_batches(catalog, feedback, tick)
-    return state.snapshot(tick).selectExpr("template_id", *entry_columns(), "feedback_ts", "ts")
+    covered = F.greatest("feedback_ts", F.lit(state.newest(before=tick)))
+    models = state.snapshot(tick).withColumn("feedback_ts", covered)
+    return models.selectExpr("template_id", *entry_columns(), "feedback_ts", "ts")
 
 
 @job
 def linucb_first_run(
-    spark: SparkSession, data_dir: str, *, tick: str = CATCH_UP_TICK, state_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, tick: str = CATCH_UP_TICK, state_dir: str | None = None
 ) -> DataFrame:
     """Create the model table of a new installation and train it on all feedback so far."""
-    trained = _first_run(spark, data_dir, tick, state_folder(spark, state_dir))
-    return trained.selectExpr("template_id", *entry_columns(), "ts")
+    DEFAULT_CLOCK.tick(tick)
+    catalog, feedback = read_checked(spark, data_dir, "template_catalog", "feedback")
+    state = ModelState(state_folder(spark, state_dir))
+    state.fold_waiting_batches(catalog, feedback, tick)
+    return state.snapshot(tick).selectExpr("template_id", *entry_columns(), "ts")
 
 
 @job
 def linucb_backfill(
-    spark: SparkSession, data_dir: str, *, state_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, state_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the models of every catalog version after the newest stored snapshot."""
     check_schemas(spark, data_dir, *_INPUTS)
@@ -75,7 +130,7 @@ def linucb_backfill(
 
 
 @job
-def model_import(spark: SparkSession, data_dir: str, *, state_dir: str | None = None) -> DataFrame:
+def model_import(spark: SparkSession, data_dir: DataDir, *, state_dir: str | None = None) -> DataFrame:
     """Convert the text model history to the typed state table, and list every entry as stored."""
     (stored,) = read_checked(spark, data_dir, "linucb_state")
     state = ModelState(state_folder(spark, state_dir))
@@ -86,14 +141,15 @@ def model_import(spark: SparkSession, data_dir: str, *, state_dir: str | None =
 
 @job
 def model_repair(
-    spark: SparkSession, data_dir: str, *, tolerance: float = 1e-6, state_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, tolerance: float = 1e-6, state_dir: str | None = None
 ) -> DataFrame:
     """Store the model history with inverses and coefficients recomputed, and list the faulty ones.
 
-    Scoring uses both as stored, so a faulty one misranks its arm until the next update.
+    Scoring uses both as stored, so a faulty one misranks its arm until the next update. Jobs that
+    score with the same ``state_dir`` get the repaired models.
     """
-    (stored,) = read_checked(spark, data_dir, "linucb_state")
-    models = import_models(stored)
+    check_schemas(spark, data_dir, "linucb_state")
+    models = materialize(StateView(spark, data_dir, state_dir).history("linucb_state"))
     state = ModelState(state_folder(spark, state_dir))
     state.replace(recompute(models))
     compared = state.read().alias("new").join(models.alias("old"), ["ts", "template_id"])
@@ -111,26 +167,47 @@ def model_repair(
 
 @job
 def model_export(
-    spark: SparkSession, data_dir: str, *, tick: str = CATCH_UP_TICK, state_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, tick: str = CATCH_UP_TICK, state_dir: str | None = None
 ) -> DataFrame:
     """Train models on all feedback so far and store them in the serving side's text layout.
 
-    The result also shows a few numbers read back from the stored text, as a check on the hand-over.
+    Training starts from nothing and leaves the live model table alone. The result also shows a few
+    numbers read back from the stored text, as a check on the hand-over.
     """
+    DEFAULT_CLOCK.tick(tick)
+    catalog, feedback = read_checked(spark, data_dir, "template_catalog", "feedback")
+    sums, no_models = arm_sums(between(feedback, through=tick)), local_frame(spark, [], MODEL_SCHEMA)
+    trained = linucb_step(at_stamp(catalog, tick), sums, no_models).withColumn("ts", F.lit(tick))
+    folder = state_folder(spark, state_dir) / "linucb_export"
+    return _export(trained, tick, folder).drop("inv00", "b0")
+
+
+@job
+def snapshot_export(
+    spark: SparkSession, data_dir: DataDir, *, tick: str = MODEL_TICK, state_dir: str | None = None
+) -> DataFrame:
+    """Hand the models that the update stored for a tick to the serving side, as text.
+
+    The model table is only read, and a tick that it lacks is refused. A state folder with no model
+    table at all gets one from ``linucb_update`` first.
+    """
+    DEFAULT_CLOCK.tick(tick)
     folder = state_folder(spark, state_dir)
-    trained = _first_run(spark, data_dir, tick, folder)
-    exported = SnapshotTable(folder / "linucb_export", SCHEMAS["linucb_state"])
-    exported.write_snapshot(export_models(trained), tick)
+    if not StateView(spark, data_dir, folder.path).own_table("linucb_state"):
+        linucb_update(spark, data_dir, tick=tick, state_dir=folder.path)
+    models = ModelState(folder).snapshot(tick)
+    if models.isEmpty():
+        raise ValueError(f"{folder.path} holds no models for tick {tick}")
+    return _export(models, tick, folder / "snapshot_export")
+
+
+def _export(models: DataFrame, tick: str, folder: Folder) -> DataFrame:
+    """Replace a tick of an export table, and return it with some numbers read back from the text."""
+    exported = SnapshotTable(folder, SCHEMAS["linucb_state"])
+    exported.write_snapshot(export_models(models), tick)
+    firsts = {"a00": "param_a", "inv00": "param_ani", "b0": "param_b"}
     return exported.snapshot(tick).selectExpr(
         "*",
-        f"({parse_vector('param_a')})[0] AS a00",
+        *(f"({parse_vector(param)})[0] AS {name}" for name, param in firsts.items()),
         *(f"({parse_vector('param_theta')})[{i}] AS theta{i}" for i in range(DIM)),
     )
-
-
-def _first_run(spark: SparkSession, data_dir: str, tick: str, folder: Folder) -> DataFrame:
-    DEFAULT_CLOCK.tick(tick)
-    catalog, feedback = read_checked(spark, data_dir, "template_catalog", "feedback")
-    state = ModelState(folder)
-    state.fold_waiting_batches(catalog, feedback, tick)
-    return state.snapshot(tick)

@@ -1,112 +1,270 @@
-"""Jobs that span the state tables: the refresh of a tick, retention and publishing."""
+"""Jobs that span the state tables: refreshes, the serving cycle, retention and publishing."""
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pacewright.functions.clock import DEFAULT_CLOCK, days_before
+from pacewright.functions.clock import DEFAULT_CLOCK, Tick, days_before, is_tick
+from pacewright.operators.allocation import OFFER, prices_in_force
 from pacewright.operators.controllers import KNAPSACK, PID, Controller
 from pacewright.operators.frames import aggregate
 from pacewright.operators.models import import_models
 from pacewright.operators.pacing import KEY, PacingInputs
-from pacewright.operators.timeline import latest_snapshot
-from pacewright.plans.inputs import PACING_TICK, PID_CONFIG, REFRESH_TICK, read_pacing_inputs
+from pacewright.operators.scoring import make_offers, shortlist
+from pacewright.operators.skew import Lookup
+from pacewright.plans.allocation import read_menu, write_send_list
+from pacewright.plans.inputs import (
+    CATCH_UP_TICK,
+    PACING_TICK,
+    PID_CONFIG,
+    REFRESH_TICK,
+    checked_pacing_inputs,
+)
 from pacewright.plans.registry import job
 from pacewright.session import run_together
-from pacewright.sources.folders import state_folder
+from pacewright.sources.folders import Folder, state_folder
 from pacewright.sources.partitioned import SnapshotTable
 from pacewright.sources.published import publish
-from pacewright.sources.tables import SCHEMAS, check_schemas, read_checked, read_table
+from pacewright.sources.tables import (
+    SCHEMAS,
+    DataDir,
+    check_schemas,
+    read_checked,
+    read_newest,
+    read_table,
+    table_stamps,
+)
 from pacewright.state.controllers import ControllerState
 from pacewright.state.models import ModelState
+from pacewright.state.view import StateView
 
 RETENTION_DAYS = {"pid_state": 7, "knapsack_state": 7, "linucb_state": 14}
 
-_TABLES = tuple(RETENTION_DAYS)
+# What each state table's report adds up, as a number to watch.
+_WATCHED = {"pid_state": "dual", "knapsack_state": "dual", "linucb_state": "param_theta[0]"}
+_CONTROLLERS = (PID, KNAPSACK)
+_MODEL_INPUTS = ("template_catalog", "feedback", "linucb_state")
+
+
+@job
+def scheduled_refresh(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    tick: str = PACING_TICK,
+    last_tick: str = CATCH_UP_TICK,
+    state_dir: str | None = None,
+) -> DataFrame:
+    """Advance all state from ``tick`` through ``last_tick``; safe to schedule at every tick.
+
+    The controllers step at each tick that has a plan. The click models step only at catalog
+    versions, with the feedback they have not seen. Each table records how far it got, so a later
+    run skips what is done. Finally old snapshots expire, and the job reports on those that are left.
+    """
+    first, last = DEFAULT_CLOCK.tick(tick), DEFAULT_CLOCK.tick(last_tick)
+    if last_tick < tick:
+        raise ValueError(f"the last tick {last_tick} lies before the first, {tick}")
+    state = _LiveState(spark, data_dir, state_dir, first)
+
+    def refresh(name: str) -> DataFrame:
+        table = state.open(name)
+        progress = table.folder / "_refreshed"
+        done = max(progress.names(), default="")
+        if done < last_tick:
+            start = first if done < tick else DEFAULT_CLOCK.tick_after(done)
+            state.advance(table, start, last, lambda ts: ts >= start.ts and is_tick(ts))
+            table.expire(days_before(last_tick, RETENTION_DAYS[name]))
+            progress.mark(last_tick)
+        seen = "if(template_id = 'ALL', param_a[0], NULL)" if name == "linucb_state" else "NULL"
+        return aggregate(
+            table.read(),
+            ["ts"],
+            "count(*) AS n_rows",
+            f"coalesce(sum({_WATCHED[name]}), 0D) AS total",
+            f"max(double({seen})) AS pooled_a00",
+        )
+
+    return _for_each_table(spark, refresh)
+
+
+@job
+def serving_cycle(
+    spark: SparkSession, data_dir: DataDir, *, tick: str = PACING_TICK, state_dir: str | None = None
+) -> DataFrame:
+    """Take one tick from inputs to messages: refresh the state, publish prices, write the send list.
+
+    The click models run every catalog version that they have missed. Each stage starts from what
+    was stored before the tick, so after a stop the job is run again and applies nothing twice.
+    Returns the send list with the published prices and the snapshots behind it.
+    """
+    at = DEFAULT_CLOCK.tick(tick)
+    check_schemas(spark, data_dir, "send_candidates", "template_catalog", tracking=True)
+    state = _LiveState(spark, data_dir, state_dir, at)
+
+    def refresh(name: str) -> tuple[str | None, DataFrame]:
+        table = state.open(name)
+        previous = table.newest(before=tick) or ""
+        state.advance(table, at, at, lambda ts: ts > previous)
+        in_force = table.newest(through=tick)
+        return in_force, table.snapshot(in_force)
+
+    refreshed = run_together(spark, *(partial(refresh, name) for name in RETENTION_DAYS))
+    (_, pid), (price_ts, weights), (model_ts, _) = refreshed
+    published, arms, prices = run_together(
+        spark,
+        lambda: _publish_prices(pid, weights, state.folder),
+        lambda: shortlist(read_menu(StateView(spark, data_dir, state.folder.path), tick)),
+        lambda: prices_in_force(weights),
+    )
+    offers = make_offers(read_table(spark, data_dir, "send_candidates"), arms, prices)
+    send_list = write_send_list(offers, tick, state.folder)
+    return Lookup(published).join(send_list, KEY).select(
+        *OFFER,
+        "priority",
+        "pid_dual",
+        "knapsack_dual",
+        F.lit(model_ts).cast("string").alias("model_ts"),
+        F.lit(price_ts).cast("string").alias("price_ts"),
+    )
 
 
 @job
 def parameter_refresh(
-    spark: SparkSession, data_dir: str, *, tick: str = REFRESH_TICK, state_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, tick: str = REFRESH_TICK, state_dir: str | None = None
 ) -> DataFrame:
     """Refresh both controllers and the click models for a tick, and report what was written.
 
+    Run it only at ticks that have a catalog version and a new feedback batch. At any other, all arms
+    lose their models and the last batch counts twice; ``scheduled_refresh`` is safe at every tick.
+
     The tick, the schemas and the config are checked before any write. Each update starts from the
     snapshot before the tick, so after a stop the job is simply run again and applies nothing twice.
     """
     at = DEFAULT_CLOCK.tick(tick)
-    check_schemas(
-        spark, data_dir, "delivery_plan", "consumption", "template_catalog", "feedback", *_TABLES
-    )
-    inputs = read_pacing_inputs(spark, data_dir)
-    read = partial(read_table, spark, data_dir)
+    inputs = _checked_inputs(spark, data_dir, PID_CONFIG)
     folder = state_folder(spark, state_dir)
 
-    def refresh_controller(controller: Controller, own_inputs: PacingInputs) -> DataFrame:
-        state = ControllerState(controller, folder)
-        state.seed(read(controller.state_table))
-        state.advance(own_inputs, at)
-        return _summarise(controller.state_table, state, tick, KEY, "dual")
+    def refresh(name: str) -> DataFrame:
+        table = _open_table(folder, name, read_table(spark, data_dir, name))
+        if isinstance(table, ControllerState):
+            table.advance(inputs[table.controller], at)
+            return _summarise(table, tick, KEY, _WATCHED[name])
+        _, batch = read_newest(spark, data_dir, "feedback", through=tick)
+        table.fold_batch(read_table(spark, data_dir, "template_catalog"), batch, tick)
+        return _summarise(table, tick, ["template_id"], _WATCHED[name])
 
-    def refresh_models() -> DataFrame:
-        state = ModelState(folder)
-        state.seed(import_models(read("linucb_state")))
-        state.fold_newest_batch(read("template_catalog"), read("feedback"), tick)
-        return _summarise("linucb_state", state, tick, ["template_id"], "param_theta[0]")
-
-    reports = run_together(
-        spark,
-        partial(refresh_controller, PID, read_pacing_inputs(spark, data_dir, PID_CONFIG)),
-        partial(refresh_controller, KNAPSACK, inputs),
-        refresh_models,
-    )
-    return reduce(DataFrame.unionByName, reports)
+    return _for_each_table(spark, refresh)
 
 
 @job
 def state_retention(
-    spark: SparkSession, data_dir: str, *, tick: str = PACING_TICK, state_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, tick: str = PACING_TICK, state_dir: str | None = None
 ) -> DataFrame:
-    """Copy the snapshots within their retention period, and report which stay and which go.
+    """Keep the snapshots within their retention period, and report which stay and which go.
 
-    The copies lie in ``retained/<tick>`` of the state folder. The job deletes nothing itself.
+    A table that the updates keep in the state folder expires in place, except for its newest
+    snapshot. An input table is left alone, and what stays of it is copied to ``retained/<tick>``.
+    The job deletes no file itself.
     """
     DEFAULT_CLOCK.tick(tick)
-    folder = state_folder(spark, state_dir) / "retained" / tick
+    copies = state_folder(spark, state_dir) / "retained" / tick
 
     def retain(name: str) -> DataFrame:
-        (stored,) = read_checked(spark, data_dir, name)
-        kept = f"ts >= '{days_before(tick, RETENTION_DAYS[name])}'"
-        SnapshotTable(folder / name, SCHEMAS[name]).seed(stored.where(kept))
-        sizes = aggregate(stored, ["ts"], "count(*) AS n_rows")
-        return sizes.selectExpr(f"'{name}' AS state_table", "ts", "n_rows", f"{kept} AS kept")
+        cutoff = days_before(tick, RETENTION_DAYS[name])
+        if table := StateView(spark, data_dir, state_dir).own_table(name):
+            stored = table.read()
+            cutoff = table.expire(cutoff)
+        else:
+            (stored,) = read_checked(spark, data_dir, name)
+            SnapshotTable(copies / name, SCHEMAS[name]).seed(stored.where(f"ts >= '{cutoff}'"))
+        return aggregate(stored, ["ts"], "count(*) AS n_rows", f"ts >= '{cutoff}' AS kept")
 
-    reports = run_together(spark, *(partial(retain, name) for name in _TABLES))
-    return reduce(DataFrame.unionByName, reports)
+    return _for_each_table(spark, retain)
 
 
 @job
 def dual_publish(
-    spark: SparkSession, data_dir: str, *, tick: str = PACING_TICK, state_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, tick: str = PACING_TICK, state_dir: str | None = None
 ) -> DataFrame:
     """Publish both controllers' prices in force before the tick as one serving table."""
     DEFAULT_CLOCK.tick(tick)
+    check_schemas(spark, data_dir, "pid_state", "knapsack_state")
+    newest = partial(StateView(spark, data_dir, state_dir).newest, before=tick)
+    snapshots = run_together(spark, *(partial(newest, c.state_table) for c in _CONTROLLERS))
+    return _publish_prices(*snapshots, state_folder(spark, state_dir))
+
+
+class _LiveState:
+    """The three tables of a state folder, started from the stored snapshots before a first tick."""
+
+    def __init__(self, spark: SparkSession, data_dir: DataDir, state_dir: str | None, first: Tick):
+        self._inputs = _checked_inputs(spark, data_dir)
+        self._versions = table_stamps(spark, data_dir, "template_catalog")
+        self._read = partial(read_table, spark, data_dir)
+        self._first = first
+        self.folder = state_folder(spark, state_dir)
+
+    def open(self, name: str) -> ControllerState | ModelState:
+        return _open_table(self.folder, name, self._read(name).where(f"ts < '{self._first.ts}'"))
+
+    def advance(
+        self,
+        table: ControllerState | ModelState,
+        first: Tick,
+        last: Tick,
+        is_due: Callable[[str], bool],
+    ) -> None:
+        """Run a controller's ticks of a span, or the models' due catalog versions up to its end."""
+        if isinstance(table, ControllerState):
+            table.run_through(self._inputs[table.controller], first, last)
+        else:
+            versions = [ts for ts in self._versions if ts <= last.ts and is_due(ts)]
+            table.run_versions(self._read("template_catalog"), self._read("feedback"), versions)
+
 
-    def prices(controller: Controller) -> DataFrame:
-        (stored,) = read_checked(spark, data_dir, controller.state_table)
-        snapshot = latest_snapshot(stored, before=tick).where("job_id IS NOT NULL")
-        merged = aggregate(snapshot, [*KEY, "ts"], f"max(dual) AS {controller.name}_dual")
-        return merged.withColumnRenamed("ts", f"{controller.name}_ts")
-
-    pid, knapsack = run_together(spark, partial(prices, PID), partial(prices, KNAPSACK))
-    both = pid.join(knapsack, KEY, "full")
-    return publish(
-        both.select(*KEY, "pid_dual", "knapsack_dual", "pid_ts", "knapsack_ts"),
-        state_folder(spark, state_dir) / "dual_prices",
+def _checked_inputs(
+    spark: SparkSession, data_dir: DataDir, pid_config: str | None = None
+) -> dict[Controller, PacingInputs]:
+    """Both controllers' inputs, once everything that a refresh reads has been checked."""
+    pid, knapsack, _ = run_together(
+        spark,
+        lambda: checked_pacing_inputs(spark, data_dir, PID, PID.state_table, config=pid_config),
+        lambda: checked_pacing_inputs(spark, data_dir, KNAPSACK, KNAPSACK.state_table),
+        lambda: check_schemas(spark, data_dir, *_MODEL_INPUTS),
     )
+    return {PID: pid, KNAPSACK: knapsack}
+
+
+def _open_table(folder: Folder, name: str, stored: DataFrame) -> ControllerState | ModelState:
+    controller = next((c for c in _CONTROLLERS if c.state_table == name), None)
+    table = ControllerState(controller, folder) if controller else ModelState(folder)
+    table.seed(stored if controller else import_models(stored))
+    return table
+
+
+def _for_each_table(spark: SparkSession, report: Callable[[str], DataFrame]) -> DataFrame:
+    """Work on the three state tables side by side, and stack the reports."""
+
+    def named(name: str) -> DataFrame:
+        return report(name).selectExpr(f"'{name}' AS state_table", "*")
+
+    reports = run_together(spark, *(partial(named, name) for name in RETENTION_DAYS))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def _publish_prices(pid: DataFrame, knapsack: DataFrame, folder: Folder) -> DataFrame:
+    def prices(snapshot: DataFrame, name: str) -> DataFrame:
+        keyed = snapshot.where("job_id IS NOT NULL")
+        return aggregate(keyed, [*KEY, "ts"], "max(dual)").toDF(*KEY, f"{name}_ts", f"{name}_dual")
+
+    both = prices(pid, PID.name).join(prices(knapsack, KNAPSACK.name), KEY, "full")
+    served = both.select(*KEY, "pid_dual", "knapsack_dual", "pid_ts", "knapsack_ts")
+    return publish(served, folder / "dual_prices")
 
 
-def _summarise(name: str, state: SnapshotTable, tick: str, key: list[str], value: str) -> DataFrame:
+def _summarise(state: SnapshotTable, tick: str, key: list[str], value: str) -> DataFrame:
     """One row on a stored snapshot: its size, the keys that came and went, and a sum to watch."""
     previous_ts = state.newest(before=tick)
     is_new = f"ts = '{tick}'"
@@ -120,7 +278,6 @@ def _summarise(name: str, state: SnapshotTable, tick: str, key: list[str], value
     return aggregate(
         keys,
         [],
-        f"'{name}' AS state_table",
         f"'{tick}' AS ts",
         f"nullif('{previous_ts or ''}', '') AS previous_ts",
         "count_if(in_new) AS n_rows",

@@ -10,18 +10,18 @@ from pacewright.operators.controllers import KNAPSACK, PID, Controller
 from pacewright.operators.delivery import PRICE_TOLERANCE
 from pacewright.operators.input_checks import is_late
 from pacewright.operators.pacing import KEY
-from pacewright.plans.inputs import PACING_TICK, PID_CONFIG, read_pacing_inputs
+from pacewright.plans.inputs import PACING_TICK, PID_CONFIG, checked_pacing_inputs
 from pacewright.plans.registry import job
 from pacewright.session import run_together
 from pacewright.sources.folders import state_folder
-from pacewright.sources.tables import check_schemas, read_table
+from pacewright.sources.tables import DataDir, check_schemas, read_table
 from pacewright.state.controllers import ControllerState
 
 
 @job
 def pid_update(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     tick: str = PACING_TICK,
     config: str = PID_CONFIG,
@@ -33,34 +33,32 @@ def pid_update(
 
 @job
 def knapsack_update(
-    spark: SparkSession, data_dir: str, *, tick: str = PACING_TICK, state_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, tick: str = PACING_TICK, state_dir: str | None = None
 ) -> DataFrame:
     """Advance the knapsack controller by one tick and store each key's weight and dual price."""
     return _update(KNAPSACK, spark, data_dir, tick, state_dir)
 
 
 @job
-def pid_backfill(spark: SparkSession, data_dir: str, *, state_dir: str | None = None) -> DataFrame:
+def pid_backfill(spark: SparkSession, data_dir: DataDir, *, state_dir: str | None = None) -> DataFrame:
     """Rebuild the PID controller's whole history from empty state, for all configured buckets."""
-    check_schemas(spark, data_dir, "delivery_plan", "consumption")
-    inputs = read_pacing_inputs(spark, data_dir)
+    inputs = checked_pacing_inputs(spark, data_dir, PID)
     return ControllerState(PID, state_folder(spark, state_dir)).backfill(inputs)
 
 
 @job
 def knapsack_backfill(
-    spark: SparkSession, data_dir: str, *, state_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, state_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the knapsack controller's whole history of weights and prices from empty state."""
-    check_schemas(spark, data_dir, "delivery_plan", "consumption")
-    inputs = read_pacing_inputs(spark, data_dir)
+    inputs = checked_pacing_inputs(spark, data_dir, KNAPSACK)
     return ControllerState(KNAPSACK, state_folder(spark, state_dir)).backfill(inputs)
 
 
 @job
 def pacing_restart(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     tick: str = PACING_TICK,
     ticks_per_commit: int = 384,
@@ -70,16 +68,16 @@ def pacing_restart(
 
     Snapshots from that tick on are not trusted and are replaced. Progress is recorded after every
     ``ticks_per_commit`` ticks, so a restart that stops goes on from its last complete snapshot.
+    One that has finished is not resumed: running it again takes in any corrected input.
     """
     first = DEFAULT_CLOCK.tick(tick)
-    check_schemas(spark, data_dir, "delivery_plan", "consumption", "pid_state", "knapsack_state")
-    inputs = read_pacing_inputs(spark, data_dir)
+    inputs = {c: checked_pacing_inputs(spark, data_dir, c, c.state_table) for c in (PID, KNAPSACK)}
     folder = state_folder(spark, state_dir)
 
     def restart(controller: Controller) -> DataFrame:
         state = ControllerState(controller, folder)
         state.seed(read_table(spark, data_dir, controller.state_table).where(f"ts < '{tick}'"))
-        return state.restart(inputs, first, ticks_per_commit).selectExpr(
+        return state.restart(inputs[controller], first, ticks_per_commit).selectExpr(
             f"'{controller.name}' AS controller",
             "ts",
             *KEY,
@@ -88,19 +86,21 @@ def pacing_restart(
         )
 
     pid, knapsack = run_together(spark, partial(restart, PID), partial(restart, KNAPSACK))
+    for controller in inputs:
+        ControllerState(controller, folder).finish_restart(first)
     return pid.unionByName(knapsack)
 
 
 @job
 def late_report_repair(
-    spark: SparkSession, data_dir: str, *, state_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, state_dir: str | None = None
 ) -> DataFrame:
     """Correct the stored PID history for reports that came late, and list the prices that changed.
 
     Where the state folder has no history yet, the one from the on-time reports is stored first.
     """
-    check_schemas(spark, data_dir, "delivery_plan", "consumption", tracking=True)
-    inputs = read_pacing_inputs(spark, data_dir)
+    check_schemas(spark, data_dir, "consumption", tracking=True)
+    inputs = checked_pacing_inputs(spark, data_dir, PID)
     on_time = replace(inputs, consumption=inputs.consumption.where(f"NOT {is_late()}"))
     state = ControllerState(PID, state_folder(spark, state_dir))
     state.rebuild(on_time, state.outdated(PID.ticks(inputs)))
@@ -115,14 +115,15 @@ def late_report_repair(
 def _update(
     controller: Controller,
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     tick: str,
     state_dir: str | None,
     config: str | None = None,
 ) -> DataFrame:
     at = DEFAULT_CLOCK.tick(tick)
-    check_schemas(spark, data_dir, "delivery_plan", "consumption", controller.state_table)
-    inputs = read_pacing_inputs(spark, data_dir, config)
+    inputs = checked_pacing_inputs(
+        spark, data_dir, controller, controller.state_table, config=config
+    )
     state = ControllerState(controller, state_folder(spark, state_dir))
     state.seed(read_table(spark, data_dir, controller.state_table))
     state.advance(inputs, at)

@@ -9,11 +9,12 @@ from pacewright.operators.pid import pid_history
 from pacewright.plans.inputs import PACING_TICK, read_pacing_inputs
 from pacewright.plans.registry import job
 from pacewright.sources.buckets import read_buckets
-from pacewright.sources.tables import read_table
+from pacewright.sources.tables import DataDir, read_table
+from pacewright.state.view import StateView
 
 
 @job
-def bucket_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def bucket_targets(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Split every planned target and budget over the buckets, with each bucket's settings."""
     buckets = read_buckets(read_table(spark, data_dir, "bucket_config"))
     slots = pacing.merge_plan_slots(read_table(spark, data_dir, "delivery_plan"))
@@ -23,7 +24,7 @@ def bucket_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def pacing_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def pacing_errors(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Line up planned and actual delivery for every tick, campaign and bucket."""
     return _errors(spark, data_dir).select(
         "ts", *KEY, "business_day", "target", "budget", "used", "shortfall", "reported", "exhausted"
@@ -31,13 +32,13 @@ def pacing_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def consumption_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def consumption_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Check the delivery counters for gaps, restatements, falls and keys that nothing steers."""
     return input_checks.audit_consumption(read_pacing_inputs(spark, data_dir))
 
 
 @job
-def tick_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def tick_coverage(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show each tick's business time, plan day and amount of input, to find ticks short of data."""
     return input_checks.tick_coverage(
         read_table(spark, data_dir, "delivery_plan"), read_table(spark, data_dir, "consumption")
@@ -45,19 +46,18 @@ def tick_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def state_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_audit(spark: SparkSession, data_dir: DataDir, *, state_dir: str | None = None) -> DataFrame:
     """Check both controllers' stored snapshots, to find the tick from which to restart."""
+    state = StateView(spark, data_dir, state_dir)
     pid, knapsack = (
-        input_checks.audit_snapshots(read_table(spark, data_dir, name)).selectExpr(
-            f"'{name}' AS state_table", "*"
-        )
+        input_checks.audit_snapshots(state.history(name)).selectExpr(f"'{name}' state_table", "*")
         for name in ("pid_state", "knapsack_state")
     )
     return pid.unionByName(knapsack)
 
 
 @job
-def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_reconciliation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Compare the sender's daily counts, which steer the prices, with the users in the log."""
     return input_checks.reconcile_delivery(
         read_table(spark, data_dir, "consumption"), read_table(spark, data_dir, "feedback")
@@ -65,7 +65,7 @@ def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def delivery_forecast(spark: SparkSession, data_dir: str, *, tick: str = PACING_TICK) -> DataFrame:
+def delivery_forecast(spark: SparkSession, data_dir: DataDir, *, tick: str = PACING_TICK) -> DataFrame:
     """Project each key's delivery to the end of the business day, and when its budget runs out."""
     inputs = read_pacing_inputs(spark, data_dir)
     today = inputs.clock.ticks_steered_by(inputs.clock.tick(tick).plan_day)
@@ -73,25 +73,25 @@ def delivery_forecast(spark: SparkSession, data_dir: str, *, tick: str = PACING_
 
 
 @job
-def daily_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_delivery(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Report per key and day how much of the budget was delivered and when it ran out."""
     return delivery.daily_delivery(_errors(spark, data_dir))
 
 
 @job
-def shortfall_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def shortfall_episodes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find the unbroken stretches in which a key lagged its plan while it still had budget."""
     return delivery.shortfall_episodes(_errors(spark, data_dir))
 
 
 @job
-def shortfall_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def shortfall_quantiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Track how far campaigns are from plan at every tick, as approximate quantiles per bucket."""
     return delivery.shortfall_quantiles(_errors(spark, data_dir))
 
 
 @job
-def controller_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def controller_comparison(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Run both controllers on the same deliveries and compare how their prices move."""
     inputs = read_pacing_inputs(spark, data_dir)
     return delivery.compare_controllers(
@@ -101,7 +101,7 @@ def controller_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def impression_duals(spark: SparkSession, data_dir: str) -> DataFrame:
+def impression_duals(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Price every sent message by the PID history, to see whether pacing pressure costs clicks."""
     inputs = read_pacing_inputs(spark, data_dir)
     ticks = pacing.planned_ticks(inputs)
@@ -112,5 +112,5 @@ def impression_duals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def _errors(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return pacing.pacing_errors(read_pacing_inputs(spark, data_dir))

@@ -1,28 +1,30 @@
 """Jobs that run a streaming query until it has caught up, and return the table it keeps.
 
 Scheduled with the same ``state_dir``, each run takes in the files that were added to its input's
-folder since the last. For a query that never stops, see :mod:`pacewright.streaming`.
+folder since the last, in micro-batches of ``batch_bytes``. For a query that never stops, see
+:mod:`pacewright.streaming`.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pacewright.functions.clock import DEFAULT_CLOCK, seconds_of, stamp_seconds
+from pacewright.functions.clock import DEFAULT_CLOCK
 from pacewright.operators.controllers import KNAPSACK, PID, Controller
-from pacewright.operators.frames import aggregate
 from pacewright.operators.models import entry_columns
 from pacewright.plans.allocation import read_arms_and_prices
 from pacewright.plans.inputs import (
-    BATCHES,
     GO_LIVE_TICK,
     PACING_TICK,
+    checked_pacing_inputs,
     read_newest_models,
     read_pacing_inputs,
 )
 from pacewright.plans.registry import job
 from pacewright.session import run_together
-from pacewright.sources.arrivals import REPORT_ARRIVAL, Replay, drain, feed_table
+from pacewright.sources.arrivals import BATCH_BYTES, catch_up
 from pacewright.sources.folders import Folder, state_folder
-from pacewright.sources.tables import check_schemas, read_checked, read_table
+from pacewright.sources.tables import DataDir, check_schemas, read_table
 from pacewright.streaming.allocation import Dispatcher, SendList
 from pacewright.streaming.controllers import PacingStream
 from pacewright.streaming.models import ModelStream
@@ -33,158 +35,162 @@ _MODEL_INPUTS = ("template_catalog", "feedback", "linucb_state")
 
 @job
 def pid_stream(
-    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, state_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    batch_bytes: int = BATCH_BYTES,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """Keep the PID controller's snapshots current as reports stream in, late ones included."""
-    return _stream_controller(PID, spark, data_dir, batches, state_dir)
+    return _stream_controller(PID, spark, data_dir, batch_bytes, state_dir)
 
 
 @job
 def knapsack_stream(
-    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, state_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    batch_bytes: int = BATCH_BYTES,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """Keep the knapsack controller's snapshots current as reports stream in, late ones included."""
-    return _stream_controller(KNAPSACK, spark, data_dir, batches, state_dir)
+    return _stream_controller(KNAPSACK, spark, data_dir, batch_bytes, state_dir)
 
 
 @job
 def exhaustion_stream(
-    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, state_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    batch_bytes: int = BATCH_BYTES,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """Raise one alert per key and business day as soon as reports show its budget is spent."""
     check_schemas(spark, data_dir, "delivery_plan", "consumption")
     inputs = read_pacing_inputs(spark, data_dir)
     folder = state_folder(spark, state_dir)
     monitor = ExhaustionMonitor(inputs, folder)
-    feed_table(monitor.query, data_dir, "consumption", batches, folder / "exhaustion_replay")
+    catch_up(monitor.query, data_dir, "consumption", folder / "followed/exhaustion", batch_bytes)
     return monitor.alerts.read()
 
 
 @job
 def linucb_stream(
-    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, state_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    batch_bytes: int = BATCH_BYTES,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """Keep the click models current as feedback streams in, folding every row in exactly once."""
     check_schemas(spark, data_dir, *_MODEL_INPUTS)
     folder = state_folder(spark, state_dir)
     models = _open_model_stream(data_dir, folder)
-    feed_table(models.query, data_dir, "feedback", batches, folder / "linucb_replay")
+    catch_up(models.query, data_dir, "feedback", folder / "followed/linucb", batch_bytes)
     return models.run_remaining_versions().selectExpr("template_id", *entry_columns(), "ts")
 
 
 @job
 def reach_stream(
-    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, state_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    batch_bytes: int = BATCH_BYTES,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """Keep live counts of the distinct users each key has reached per business day."""
     check_schemas(spark, data_dir, "feedback", tracking=True)
     folder = state_folder(spark, state_dir)
     monitor = ReachMonitor(folder)
-    feed_table(monitor.query, data_dir, "feedback", batches, folder / "reach_replay")
+    catch_up(monitor.query, data_dir, "feedback", folder / "followed/reach", batch_bytes)
     return monitor.counts.read()
 
 
 @job
 def arm_clicks_stream(
-    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, state_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    batch_bytes: int = BATCH_BYTES,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """Monitor each template's sends and click rate per hour of send time."""
     check_schemas(spark, data_dir, "feedback", tracking=True)
     folder = state_folder(spark, state_dir)
     monitor = ClickMonitor(folder)
-    feed_table(monitor.query, data_dir, "feedback", batches, folder / "arm_clicks_replay")
+    catch_up(monitor.query, data_dir, "feedback", folder / "followed/arm_clicks", batch_bytes)
     return monitor.hours.read().drop("ds")
 
 
 @job
 def allocation_stream(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     tick: str = PACING_TICK,
-    batches: int = BATCHES,
+    batch_bytes: int = BATCH_BYTES,
     state_dir: str | None = None,
 ) -> DataFrame:
     """Score candidates as they stream in and keep each user's best offer in the send list."""
-    arms, prices = read_arms_and_prices(spark, data_dir, tick)
+    arms, prices = read_arms_and_prices(spark, data_dir, tick, state_dir)
     folder = state_folder(spark, state_dir)
     send_list = SendList(folder, arms, prices)
-    feed_table(send_list.query, data_dir, "send_candidates", batches, folder / "allocation_replay")
-    return send_list.offers.read().drop("user_shard")
+    catch_up(send_list.query, data_dir, "send_candidates", folder / "followed/offers", batch_bytes)
+    return send_list.offers.read()
 
 
 @job
 def live_allocation(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     tick: str = GO_LIVE_TICK,
-    waves: int = 2,
+    batch_bytes: int = BATCH_BYTES,
     state_dir: str | None = None,
 ) -> DataFrame:
     """Decide each arriving candidate at once, while feedback and reports update models and prices.
 
-    Three queries share the state folder, starting from the stored snapshots before ``tick``. The
-    candidates come in ``waves`` by queue time. Ahead of each wave, the feedback and reports that
-    had arrived by its end are released, so no decision sees the future. What arrived after the
-    last candidate is folded in at the end. Returns the log, with one decision per candidate.
+    Three queries follow the three inputs and share the state folder, starting from the stored
+    snapshots before ``tick``. Each run takes in new feedback and reports, and then decides the new
+    candidates, each with the snapshots in force when it was queued. Returns the whole log, with one
+    decision per candidate.
     """
     DEFAULT_CLOCK.tick(tick)
-    check_schemas(spark, data_dir, "delivery_plan", "consumption", *_MODEL_INPUTS, tracking=True)
-    queue, weights = read_checked(spark, data_dir, "send_candidates", "knapsack_state")
-    log = read_table(spark, data_dir, "feedback")
-    pacing = read_pacing_inputs(spark, data_dir)
+    check_schemas(spark, data_dir, "send_candidates", "knapsack_state", *_MODEL_INPUTS, tracking=True)
+    pacing = checked_pacing_inputs(spark, data_dir, KNAPSACK)
     folder = state_folder(spark, state_dir)
-    replay = folder / "live_replay"
-
-    queued = f"greatest({seconds_of('queued_at')}, {stamp_seconds(repr(tick))})"
-    wave_ends = _wave_ends(queue, queued, waves)
-
-    def wave(arrival: str) -> str:
-        return " + ".join(["0", *(f"int({arrival} > {end})" for end in wave_ends)])
-
     prices = PacingStream(KNAPSACK, pacing, folder, tick)
-    candidates, feedback, reports, models, _ = run_together(
+    prices.state.seed(read_table(spark, data_dir, "knapsack_state").where(f"ts < '{tick}'"))
+    models = _open_model_stream(data_dir, folder, before=tick)
+    dispatcher = Dispatcher(read_table(spark, data_dir, "template_catalog"), folder, tick)
+
+    take_in = partial(catch_up, batch_bytes=batch_bytes)
+    run_together(
         spark,
-        lambda: Replay(replay, "send_candidates", queue, wave(queued)),
-        lambda: Replay(replay, "feedback", log, wave(stamp_seconds("ts"))),
-        lambda: Replay(replay, "consumption", pacing.consumption, wave(REPORT_ARRIVAL)),
-        lambda: _open_model_stream(data_dir, folder, before=tick),
-        lambda: prices.state.seed(weights.where(f"ts < '{tick}'")),
+        lambda: take_in(models.query, data_dir, "feedback", folder / "followed/linucb"),
+        lambda: take_in(prices.query, data_dir, "consumption", folder / "followed/knapsack"),
     )
-    dispatcher = Dispatcher(read_table(spark, data_dir, "template_catalog"), folder, tick)
-    learn = models.query(feedback.stream())
-    pace = prices.query(reports.stream())
-    decide = dispatcher.query(candidates.stream())
-    for number in range(len(wave_ends) + 1):
-        feedback.release(number)
-        reports.release(number)
-        run_together(spark, lambda: drain(learn), lambda: drain(pace))
-        candidates.release(number)
-        drain(decide)
+    take_in(dispatcher.query, data_dir, "send_candidates", folder / "followed/decisions")
     return dispatcher.decisions.read().drop("load")
 
 
 def _stream_controller(
-    controller: Controller, spark: SparkSession, data_dir: str, batches: int, state_dir: str | None
+    controller: Controller,
+    spark: SparkSession,
+    data_dir: DataDir,
+    batch_bytes: int,
+    state_dir: str | None,
 ) -> DataFrame:
-    check_schemas(spark, data_dir, "delivery_plan", "consumption")
-    inputs = read_pacing_inputs(spark, data_dir)
+    inputs = checked_pacing_inputs(spark, data_dir, controller)
     folder = state_folder(spark, state_dir)
     stream = PacingStream(controller, inputs, folder)
-    feed_table(stream.query, data_dir, "consumption", batches, folder / f"{controller.name}_replay")
+    memory = folder / "followed" / controller.name
+    catch_up(stream.query, data_dir, "consumption", memory, batch_bytes)
     return stream.state.history()
 
 
-def _open_model_stream(data_dir: str, folder: Folder, before: str | None = None) -> ModelStream:
+def _open_model_stream(data_dir: DataDir, folder: Folder, before: str | None = None) -> ModelStream:
     start, stored = read_newest_models(folder.spark, data_dir, before=before)
     models = ModelStream(read_table(folder.spark, data_dir, "template_catalog"), folder, start)
     models.state.seed(stored)
     return models
-
-
-def _wave_ends(queue: DataFrame, queued: str, waves: int) -> list[int]:
-    """The times that cut the queue into waves of about equal size, the last at its end."""
-    shares = ", ".join(f"{n / waves}D" for n in range(1, waves + 1))
-    (ends,) = aggregate(queue, [], f"percentile_approx({queued}, array({shares}))").first()
-    return sorted(set(ends or []))

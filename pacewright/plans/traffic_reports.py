@@ -4,40 +4,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pacewright.operators import reach, traffic
 from pacewright.plans.registry import job
-from pacewright.sources.tables import read_table
+from pacewright.sources.tables import DataDir, read_table
 
 
 @job
-def bucket_click_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+def bucket_click_lift(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Read out the bucket experiment: each bucket's click rate against its campaign's others."""
     return traffic.bucket_lift(read_table(spark, data_dir, "feedback"))
 
 
 @job
-def approx_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_reach(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate cheaply how many users each campaign reached, per business day and overall."""
     return reach.approximate_reach(read_table(spark, data_dir, "feedback"))
 
 
 @job
-def template_click_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def template_click_rollup(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Report sends, reach and click rate per arm, main template, sub template and overall."""
     return traffic.template_rollup(read_table(spark, data_dir, "feedback"))
 
 
 @job
-def message_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_fatigue(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show how the click rate changes with the messages a user already had that day."""
     return traffic.message_fatigue(read_table(spark, data_dir, "feedback"))
 
 
 @job
-def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_drift(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Profile the context features in every batch and measure their shift from earlier ones."""
     return traffic.feature_drift(read_table(spark, data_dir, "feedback"))
 
 
 @job
-def feedback_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def feedback_delay_quantiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate how long each campaign's feedback waits before it can reach the models."""
     return traffic.delay_quantiles(read_table(spark, data_dir, "feedback"))

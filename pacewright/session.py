@@ -14,6 +14,7 @@ def local_session(
 ) -> SparkSession:
     """A session for one machine. On a cluster, ``spark-submit`` supplies the settings instead."""
     defaults = {
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",

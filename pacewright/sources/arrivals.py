@@ -1,95 +1,46 @@
-"""Feeding a stored input table to a streaming query."""
+"""Following the files that arrive in an input's folder."""
 
+import re
 from collections.abc import Callable
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from pacewright.functions.clock import seconds_of, slot_seconds
 from pacewright.sources.folders import Folder
-from pacewright.sources.partitioned import PartitionedTable
-from pacewright.sources.tables import SCHEMAS, read_stream, read_table, table_path
+from pacewright.sources.tables import SCHEMAS, DataDir, table_path
 
-# Seconds at which a report arrived. An undated one is taken to have arrived at its slot.
-REPORT_ARRIVAL = f"coalesce({seconds_of('reported_at')}, {slot_seconds()})"
+# The most input that one micro-batch takes, however long the backlog. Files are never split.
+BATCH_BYTES = 16 * 2**30
 
-# How a table in a single file is cut into pieces that arrive one after another.
-_PERIODS = {
-    "consumption": f"{REPORT_ARRIVAL} div {6 * 3600}",
-    "feedback": "ts",
-    "send_candidates": "pmod(xxhash64(candidate_id), 6)",
-}
 
+def follow(data_dir: DataDir, name: str, memory: Folder, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """An input as a stream of its files, read in place. None is skipped for being old.
 
-class Replay:
-    """Files the rows of an input, unchanged, by period of arrival and releases them to an inbox.
-
-    ``period`` is a whole-number expression that grows with arrival time. Rows are filed once; a
-    replay that is opened again in the same folder goes on with the periods still waiting.
+    Spark knows a file by its name alone. A table that is one file could only grow by being
+    rewritten, which a stream would not notice, so that is refused. ``memory`` is a folder of the
+    reading query, in which the file's size and date are noted.
     """
-
-    def __init__(self, folder: Folder, name: str, rows: DataFrame, period: str):
-        self._schema = SCHEMAS[name]
-        self._inbox = (folder / name / "inbox").create()
-        self._waiting = PartitionedTable(
-            folder / name / "waiting", f"{self._schema}, period bigint", "period"
-        )
-        self._waiting.seed(rows.selectExpr("*", f"bigint({period}) AS period"), cluster=False)
-
-    def stream(self) -> DataFrame:
-        reader = self._inbox.spark.readStream.schema(self._schema)
-        return reader.option("recursiveFileLookup", True).parquet(self._inbox.path)
-
-    def release(self, through: int) -> None:
-        """Move every waiting period up to the given one into the inbox."""
-        for period in self._periods():
-            if period <= through:
-                (self._waiting.folder / f"period={period}").move_to(self._inbox / str(period))
-
-    def feed(self, query: DataStreamWriter, batches: int) -> None:
-        """Release all periods in instalments, running the query from its checkpoint after each."""
-        instalments = split_evenly(self._periods(), batches)
-        for periods in instalments:
-            self.release(periods[-1])
-            drain(query)
-        if not instalments:
-            drain(query)
-
-    def _periods(self) -> list[int]:
-        return sorted(map(int, self._waiting.partitions()))
-
-
-def feed_table(
+    table = Folder(memory.spark, table_path(data_dir, name))
+    path = table.path
+    if table.is_file():
+        if memory.names() not in ([], [table.signature()]):
+            raise ValueError(
+                f"{path} has changed since it was streamed; make it a folder and add files to it"
+            )
+        memory.mark(table.signature())
+        # A stream wants a folder or a pattern. This pattern matches just the file.
+        path = re.sub(".$", r"[\g<0>]", path)
+    reader = memory.spark.readStream.schema(SCHEMAS[name])
+    return reader.options(maxFileAge="100000d", maxBytesPerTrigger=batch_bytes).parquet(path)
+
+
+def catch_up(
     query: Callable[[DataFrame], DataStreamWriter],
-    data_dir: str,
+    data_dir: DataDir,
     name: str,
-    batches: int,
-    replay_folder: Folder,
+    memory: Folder,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
-    """Run a query over what it has not yet seen of a table, which in full makes ``batches``.
-
-    A folder is followed in place, so a later run picks up the files added since. A table in a
-    single file would make a single batch, so it is cut up by a :class:`Replay`.
-    """
-    spark = replay_folder.spark
-    rows = read_table(spark, data_dir, name)
-    if Folder(spark, table_path(data_dir, name)).is_file():
-        replay = Replay(replay_folder, name, rows, _PERIODS[name])
-        replay.feed(query(replay.stream()), batches)
-    else:
-        files_per_batch = max(map(len, split_evenly(rows.inputFiles(), batches)), default=1)
-        drain(query(read_stream(spark, data_dir, name, maxFilesPerTrigger=files_per_batch)))
-
-
-def drain(query: DataStreamWriter) -> None:
-    """Process everything that has arrived, then stop."""
-    query.trigger(availableNow=True).start().awaitTermination()
-
-
-def split_evenly(items: list, parts: int) -> list[list]:
-    """Cut a list into at most ``parts`` non-empty runs of nearly equal length."""
-    if parts < 1:
-        raise ValueError(f"cannot split into {parts} parts")
-    cuts = sorted({len(items) * n // parts for n in range(parts + 1)})
-    return [items[start:end] for start, end in pairwise(cuts)]
+    """Run a query over the files of an input that it has not seen yet, then stop."""
+    writer = query(follow(data_dir, name, memory, batch_bytes))
+    writer.trigger(availableNow=True).start().awaitTermination()

@@ -1,8 +1,10 @@
 """Folders on the cluster's shared file system, and the space jobs use for intermediate results."""
 
+import atexit
 import tempfile
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -27,16 +29,21 @@ class Folder:
     def is_file(self) -> bool:
         return self._fs.getFileStatus(self._path).isFile()
 
+    def signature(self) -> str:
+        """A file's size and time of change."""
+        status = self._fs.getFileStatus(self._path)
+        return f"{status.getLen()}-{status.getModificationTime()}"
+
     def names(self) -> list[str]:
         """Names of the entries, sorted; none if the folder is absent."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        return sorted(path.name for path in self._paths(self._fs.listStatus(self._path)))
 
     def children_holding(self, name: str) -> list[str]:
         """Names of the subfolders that have an entry called ``name``, sorted."""
         found = self._fs.globStatus(self._path.suffix(f"/*/{name}"))
-        return sorted(entry.getPath().getParent().getName() for entry in found)
+        return sorted(path.parent.name for path in self._paths(found))
 
     def create(self) -> "Folder":
         self._fs.mkdirs(self._path)
@@ -44,9 +51,11 @@ class Folder:
 
     def mark(self, *names: str) -> None:
         """Leave empty marker files. Parquet readers skip names that begin with ``_``."""
+        # A local file system would add a checksum file to each, and double the work.
+        files = self._fs.getRawFileSystem() if self._fs.getScheme() == "file" else self._fs
 
         def create(name: str) -> None:
-            self._fs.create(self._path.suffix(f"/{name}")).close()
+            files.create(self._path.suffix(f"/{name}")).close()
 
         with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
             list(pool.map(create, names))
@@ -59,23 +68,27 @@ class Folder:
         finally:
             stream.close()
 
-    def move_to(self, target: "Folder") -> None:
-        if not self._fs.rename(self._path, target._path):
-            raise OSError(f"could not move {self.path} to {target.path}")
+    def _paths(self, entries) -> list[PurePosixPath]:
+        """One call into the JVM for a whole listing, where asking each entry would take several."""
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = getattr(self.spark._jvm, "scala.collection.mutable.ArraySeq").make(paths)
+        return [PurePosixPath(path) for path in listed.mkString("\n").split("\n") if path]
 
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a temporary folder. A cluster has to name one, because
-    its executors cannot see each other's disks.
+    A local session without the setting gets a temporary folder, which goes when the program ends.
+    A cluster has to name one, because its executors cannot see each other's disks.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="pacewright-")
+        own = tempfile.TemporaryDirectory(prefix="pacewright-", ignore_cleanup_errors=True)
+        atexit.register(own.cleanup)
+        root = own.name
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root
@@ -86,9 +99,16 @@ def state_folder(spark: SparkSession, state_dir: str | None = None) -> Folder:
     return Folder(spark, state_dir or f"{shared_root(spark)}/pacewright-{uuid.uuid4().hex}")
 
 
+def scratch_folder(spark: SparkSession) -> Folder:
+    """A new folder in the shared space that lasts until the application ends."""
+    folder = state_folder(spark).create()
+    folder._fs.deleteOnExit(folder._path)
+    return folder
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Write a large table that will be scanned many times to the shared space, in columns."""
-    path = state_folder(rows.sparkSession).path
+    path = (scratch_folder(rows.sparkSession) / "rows").path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

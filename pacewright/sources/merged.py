@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pacewright.sources.folders import Folder
 from pacewright.sources.partitioned import Journal, PartitionedTable
@@ -48,3 +49,45 @@ class MergedTable:
             self._current.replace(self._merge(rows))
         for name in unfinished | {load}:
             self._merged.mark(name)
+
+
+class LayeredTable:
+    """A :class:`MergedTable` for keys so scattered that any load would touch every partition.
+
+    Each numbered batch is stored as a layer of its own, and layers are merged when read. After
+    ``compact_every`` batches they are folded into one base, which alternates between two places so
+    that a stop midway leaves the former base intact.
+    """
+
+    def __init__(
+        self,
+        folder: Folder,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame],
+        compact_every: int = 32,
+    ):
+        self._layers = PartitionedTable(folder / "layers", f"{schema}, layer string", "layer")
+        self._added = folder / "added"
+        self._compacted = folder / "compacted"
+        self._merge = merge
+        self._compact_every = compact_every
+
+    def read(self) -> DataFrame:
+        base = f"base{len(self._compacted.names()) % 2}"
+        return self._merge(self._layers.read([base, *self._recent()]).drop("layer"))
+
+    def upsert(self, changes: DataFrame, batch_id: int) -> None:
+        """Insert new keys and update existing ones. A batch that is already in is skipped."""
+        if not (self._added / str(batch_id)).exists():
+            self._store(changes, str(batch_id))
+            self._added.mark(str(batch_id))
+        if len(recent := self._recent()) >= self._compact_every:
+            self._store(self.read(), f"base{(len(self._compacted.names()) + 1) % 2}")
+            self._compacted.mark(max(recent, key=int))
+
+    def _recent(self) -> list[str]:
+        through = max(map(int, self._compacted.names()), default=-1)
+        return [name for name in self._added.names() if int(name) > through]
+
+    def _store(self, rows: DataFrame, layer: str) -> None:
+        self._layers.replace(rows.withColumn("layer", F.lit(layer)), cluster=False)

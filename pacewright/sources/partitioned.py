@@ -17,6 +17,7 @@ from pacewright.sources.folders import Folder
 _OWNED = "_PACEWRIGHT"
 _SEEDED = "_SEEDED"
 _COMPLETE = "_SUCCESS"
+_HORIZON = "_EXPIRED_BEFORE"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
@@ -32,11 +33,16 @@ class PartitionedTable:
         self.folder = folder
         self.schema = StructType.fromDDL(schema)
         self.column = column
-        if not (folder / _OWNED).exists():
+        if not self.exists_in(folder):
             if folder.names():
                 raise FileExistsError(f"{folder.path} is in use and is not a pacewright table")
             folder.mark(_OWNED)
 
+    @staticmethod
+    def exists_in(folder: Folder) -> bool:
+        """Whether a table lies in the folder. Unlike opening it, this creates nothing."""
+        return (folder / _OWNED).exists()
+
     def partitions(self) -> list[str]:
         """Values of the partitions that can be read, in sorted order."""
         return self.folders()
@@ -119,25 +125,42 @@ class SnapshotTable(PartitionedTable):
         super().__init__(folder, schema, "ts")
 
     def partitions(self) -> list[str]:
-        return self.folders(holding=_COMPLETE)
+        return self._unexpired(self.folders(holding=_COMPLETE))
 
-    def newest(self, before: str | None = None) -> str | None:
-        """Stamp of the newest snapshot with rows, strictly before a stamp if one is given."""
-        earlier = [ts for ts in self.folders() if before is None or ts < before]
-        return next((ts for ts in reversed(earlier) if not self.snapshot(ts).isEmpty()), None)
+    def newest(self, before: str | None = None, *, through: str | None = None) -> str | None:
+        """Stamp of the newest snapshot with rows, strictly ``before`` or at most ``through``."""
+        stamps = self._unexpired(self.folders())
+        within = [ts for ts in stamps if (not before or ts < before) and ts <= (through or ts)]
+        return next((ts for ts in reversed(within) if not self.snapshot(ts).isEmpty()), None)
 
     def snapshot(self, ts: str | None) -> DataFrame:
         """Rows of one snapshot; none for ``None``."""
         complete = ts and (self.folder / f"ts={ts}/{_COMPLETE}").exists()
         return self._scan([ts] if complete else [])
 
+    def expire(self, cutoff: str) -> str:
+        """Take the snapshots before a stamp out of the table, except for the newest of all.
+
+        Returns the stamp from which they stay. It is also recorded in ``_EXPIRED_BEFORE``, which
+        tells the storage's own cleanup what it may delete; no file is removed here.
+        """
+        horizon = min(cutoff, self.newest() or cutoff)
+        if any(ts < horizon for ts in self.partitions()):
+            self.folder.mark(f"{_HORIZON}/{horizon}")
+        return horizon
+
     def history(self, stamps: Iterable[str] | None = None) -> DataFrame:
         """Some or all snapshots, with the stamp as the first column."""
         return self.read(stamps).selectExpr("ts", "* EXCEPT (ts)")
 
     def write_snapshot(self, rows: DataFrame, ts: str) -> None:
-        """Replace exactly one snapshot."""
-        self.replace(rows.withColumn("ts", F.lit(ts)), [ts], cluster=False)
+        """Replace exactly one snapshot, without a look at any other."""
+        before = self._files([ts])
+        super()._write(rows.withColumn("ts", F.lit(ts)), ["ts"], cluster=False)
+        if not self._not_rewritten(before):
+            self.folder.mark(f"ts={ts}/{_COMPLETE}")
+        elif before[ts]:
+            self.clear([ts])
 
     def _write(self, rows: DataFrame, layout: list[str], cluster: bool) -> None:
         leftovers = self._files(self._unmarked())
@@ -146,7 +169,11 @@ class SnapshotTable(PartitionedTable):
         self.folder.mark(*(f"ts={ts}/{_COMPLETE}" for ts in written))
 
     def _unmarked(self) -> set[str]:
-        return {*self.folders()} - {*self.partitions()}
+        return {*self.folders()} - {*self.folders(holding=_COMPLETE)}
+
+    def _unexpired(self, stamps: list[str]) -> list[str]:
+        horizon = max((self.folder / _HORIZON).names(), default="")
+        return [ts for ts in stamps if ts >= horizon]
 
 
 class Journal(PartitionedTable):

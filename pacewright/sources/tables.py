@@ -1,11 +1,15 @@
 """The input tables and their declared schemas."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pacewright.operators.timeline import at_stamp, distinct_stamps, newest_stamp
 from pacewright.session import run_together
+from pacewright.sources.folders import Folder
 
 SCHEMAS = {
     "bucket_config": "config string",
@@ -36,6 +40,11 @@ SCHEMAS = {
     "template_catalog": (
         "job_id bigint, id bigint, main_template_infor string, sub_template_infor string, ts string"
     ),
+    "wide_feedback": (
+        "impression_id bigint, template_id string, feature string, is_clicked bigint, "
+        "job_id bigint, propensity double, ts string"
+    ),
+    "wide_state": "template_id string, param_a string, param_b string, param_theta string, ts string",
 }
 
 # Columns that reports and allocation use, but that the controller and model updates do without.
@@ -43,38 +52,89 @@ TRACKING_COLUMNS = {
     "consumption": ("reported_at",),
     "feedback": ("impression_id", "job_id", "iscons", "user_id", "sent_at"),
     "template_catalog": ("job_id",),
+    "wide_feedback": ("impression_id", "job_id", "propensity"),
 }
 
+_OWN_PLANS = ("pid_plan", "knapsack_plan")
+
 
 class SchemaError(ValueError):
     """An input table lacks a declared column or stores it with another type."""
 
 
-def table_path(data_dir: str, name: str) -> str:
+@dataclass(frozen=True)
+class Locations:
+    """A data folder and the tables that lie elsewhere. Every job takes it in place of the folder.
+
+    ``pid_plan`` and ``knapsack_plan`` give a controller a delivery plan of its own.
+    """
+
+    folder: str
+    tables: Mapping[str, str]
+
+    def __post_init__(self):
+        if unknown := set(self.tables) - {*SCHEMAS, *_OWN_PLANS}:
+            raise ValueError(f"no input table is called {', '.join(sorted(unknown))}")
+
+
+DataDir = str | Locations
+
+
+def table_path(data_dir: DataDir, name: str) -> str:
     """Where a table lies: one Parquet file or a folder of them, partitioned or not."""
+    if isinstance(data_dir, Locations):
+        return data_dir.tables.get(name) or table_path(data_dir.folder, name)
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def seen_by(data_dir: DataDir, controller: str) -> DataDir:
+    """The inputs with the named controller's own plan, if it has one, as ``delivery_plan``."""
+    if isinstance(data_dir, Locations) and (own := data_dir.tables.get(f"{controller}_plan")):
+        return Locations(data_dir.folder, {**data_dir.tables, "delivery_plan": own})
+    return data_dir
+
+
+def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
     """Read an input with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, **options: str | int) -> DataFrame:
-    """Follow the files that arrive in an input's folder. None is skipped for being old."""
-    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFileAge="100000d", **options)
-    return reader.parquet(table_path(data_dir, name))
+def table_stamps(spark: SparkSession, data_dir: DataDir, name: str, column: str = "ts") -> list[str]:
+    """The stamps or days of an input: from its partition folders, or by a scan if it has none."""
+    listed = _listed(spark, data_dir, name, column)
+    return listed or distinct_stamps(read_table(spark, data_dir, name), column)
+
+
+def read_newest(
+    spark: SparkSession,
+    data_dir: DataDir,
+    name: str,
+    *,
+    before: str | None = None,
+    through: str | None = None,
+) -> tuple[str | None, DataFrame]:
+    """The stamp and rows of an input's newest batch, version or snapshot within a bound.
+
+    If the input is partitioned by ``ts``, no older partition is opened.
+    """
+    rows, listed = read_table(spark, data_dir, name), _listed(spark, data_dir, name, "ts")
+    if listed:
+        within = [ts for ts in listed if (not before or ts < before) and ts <= (through or ts)]
+        newest = next((ts for ts in reversed(within) if not at_stamp(rows, ts).isEmpty()), None)
+    else:
+        newest = newest_stamp(rows, before=before, through=through)
+    return newest, at_stamp(rows, newest)
 
 
 def read_checked(
-    spark: SparkSession, data_dir: str, *names: str, tracking: bool = False
+    spark: SparkSession, data_dir: DataDir, *names: str, tracking: bool = False
 ) -> list[DataFrame]:
     """Read inputs after :func:`check_schemas`."""
     check_schemas(spark, data_dir, *names, tracking=tracking)
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def check_schemas(spark: SparkSession, data_dir: str, *names: str, tracking: bool = False) -> None:
+def check_schemas(spark: SparkSession, data_dir: DataDir, *names: str, tracking: bool = False) -> None:
     """Fail on a missing or mistyped column, for which a declared schema would just give nulls.
 
     Jobs that store their result do this first, at the price of one look at a file footer per table.
@@ -83,7 +143,12 @@ def check_schemas(spark: SparkSession, data_dir: str, *names: str, tracking: boo
     run_together(spark, *(partial(_check, spark, data_dir, name, tracking) for name in names))
 
 
-def _check(spark: SparkSession, data_dir: str, name: str, tracking: bool) -> None:
+def _listed(spark: SparkSession, data_dir: DataDir, name: str, column: str) -> list[str]:
+    folders = (entry.partition("=") for entry in Folder(spark, table_path(data_dir, name)).names())
+    return [value for key, _, value in folders if key == column and value.isdigit()]
+
+
+def _check(spark: SparkSession, data_dir: DataDir, name: str, tracking: bool) -> None:
     stored = dict(spark.read.parquet(table_path(data_dir, name)).dtypes)
     optional = () if tracking else TRACKING_COLUMNS.get(name, ())
     faults = []

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from pacewright.operators.frames import aggregate
 from pacewright.operators.input_checks import USABLE_REPORT, merge_reports
 from pacewright.session import run_together
 from pacewright.sources.folders import Folder
 from pacewright.sources.merged import MergedTable
-from pacewright.sources.partitioned import Journal
 from pacewright.sources.tables import SCHEMAS
 
 
@@ -15,12 +15,23 @@ class ConsumptionTable(MergedTable):
 
     def __init__(self, folder: Folder):
         super().__init__(folder / "consumption", SCHEMAS["consumption"], "ds", merge_reports)
-        self.quarantine = Journal(folder / "consumption_quarantine", SCHEMAS["consumption"], "ds")
+        rejected = f"{SCHEMAS['consumption']}, n_copies bigint"
+        self.quarantine = MergedTable(folder / "consumption_quarantine", rejected, "ds", _once)
 
     def load(self, reports: DataFrame, name: str | int) -> None:
-        """Merge one named load. Reports without a key or a count of at least 0 are quarantined."""
+        """Merge one named load. Reports without a key or a count of at least 0 are quarantined.
+
+        The quarantine is keyed by the report itself, with the most ``n_copies`` that one load had
+        of it, so it does not grow when the same reports come again under another cut.
+        """
+        rejected = reports.where(f"NOT {USABLE_REPORT}")
+        counted = aggregate(rejected, reports.columns, "count(*) AS n_copies")
         run_together(
             reports.sparkSession,
             lambda: self.upsert(reports.where(USABLE_REPORT), name),
-            lambda: self.quarantine.add(reports.where(f"NOT {USABLE_REPORT}"), name),
+            lambda: self.quarantine.upsert(counted, name),
         )
+
+
+def _once(rejected: DataFrame) -> DataFrame:
+    return aggregate(rejected, rejected.drop("n_copies").columns, "max(n_copies) AS n_copies")

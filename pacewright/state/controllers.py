@@ -18,6 +18,7 @@ from pacewright.sources.partitioned import SnapshotTable
 from pacewright.sources.tables import SCHEMAS
 
 _ROW_KEY = ["ts", *KEY]
+_FINISHED = "finished"
 
 
 class ControllerState(SnapshotTable):
@@ -40,6 +41,15 @@ class ControllerState(SnapshotTable):
         if ticks:
             self.replace(self.controller.history(inputs, ticks, self._start_for(ticks[0])))
 
+    def run_through(self, inputs: PacingInputs, first: Tick, last: Tick) -> None:
+        """Replace the snapshots of a span. Its ticks that find no plan rows are left without one."""
+        plan = inputs.plan.where(f"ds BETWEEN '{first.plan_day}' AND '{last.plan_day}'")
+        inputs = replace(inputs, plan=plan)
+        ticks = [tick for tick in self.controller.ticks(inputs) if first.ts <= tick.ts <= last.ts]
+        spanned = {ts for ts in self.folders() if first.ts <= ts <= last.ts}
+        self.clear(spanned - {tick.ts for tick in ticks})
+        self.rebuild(inputs, ticks)
+
     def backfill(self, inputs: PacingInputs) -> DataFrame:
         """Run every tick that the plan steers, from empty state, and return them as stored."""
         ticks = self.controller.ticks(inputs)
@@ -52,11 +62,12 @@ class ControllerState(SnapshotTable):
     def restart(self, inputs: PacingInputs, first: Tick, ticks_per_commit: int) -> DataFrame:
         """Distrust the snapshots from a tick on, run all ticks since and return them as stored.
 
-        Progress is recorded after each commit, so a restart that stops goes on from there.
+        Progress is recorded after each commit, so a restart that stops goes on from there, until
+        :meth:`finish_restart` is called. After that, another one runs all ticks afresh.
         """
         due = [tick for tick in self.controller.ticks(inputs) if tick.ts >= first.ts]
         stamps = {tick.ts for tick in due}
-        progress = self.folder / f"_restart-{first.ts}"
+        progress = self._attempt(first)
         reached = max(progress.names(), default="")
         if not reached:
             self.clear({ts for ts in self.folders() if ts >= first.ts} - stamps)
@@ -65,6 +76,10 @@ class ControllerState(SnapshotTable):
             progress.mark(ticks[-1].ts)
         return self.history(stamps)
 
+    def finish_restart(self, first: Tick) -> None:
+        """Close the attempt that :meth:`restart` would resume."""
+        self._attempt(first).mark(_FINISHED)
+
     def outdated(self, ticks: Sequence[Tick], changed: Collection[str] = ()) -> list[Tick]:
         """The ticks to rebuild because a snapshot is missing or its reports have ``changed``.
 
@@ -109,6 +124,10 @@ class ControllerState(SnapshotTable):
         self.replace(kept.unionByName(patch))
         return changes
 
+    def _attempt(self, first: Tick) -> Folder:
+        attempts = self.folder / f"_restart-{first.ts}"
+        return attempts / str(len(attempts.children_holding(_FINISHED)))
+
     def _start_for(self, tick: Tick) -> DataFrame | None:
         ts = self.newest(before=tick.ts)
         return self.snapshot(ts) if ts else None

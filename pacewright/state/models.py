@@ -1,32 +1,40 @@
 """The click models' snapshots, one per update."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacewright.operators.feedback import DIM, reduce_and_reject
-from pacewright.operators.linucb import linucb_step
+from pacewright.operators.linucb import linucb_history, linucb_step
 from pacewright.operators.models import MODEL_SCHEMA
-from pacewright.operators.timeline import at_stamp, between, latest_snapshot
+from pacewright.operators.timeline import at_stamp, between
 from pacewright.session import run_together
 from pacewright.sources.folders import Folder
 from pacewright.sources.partitioned import PartitionedTable, SnapshotTable
 from pacewright.sources.tables import SCHEMAS
 
-REJECTED_SCHEMA = f"{SCHEMAS['feedback']}, status string, n_copies bigint"
+
+def rejected_schema(log: str = "feedback") -> str:
+    return f"{SCHEMAS[log]}, status string, n_copies bigint"
 
 
 class ModelState(SnapshotTable):
-    """The model table within a state folder, and beside it the feedback that could not be used."""
+    """A model table within a state folder, and beside it the rows of its ``log`` that were unusable."""
 
-    def __init__(self, folder: Folder, dim: int = DIM):
-        super().__init__(folder / "linucb_state", MODEL_SCHEMA)
-        self.rejected = PartitionedTable(folder / "rejected_feedback", REJECTED_SCHEMA, "ts")
+    def __init__(
+        self, folder: Folder, dim: int = DIM, table: str = "linucb_state", log: str = "feedback"
+    ):
+        super().__init__(folder / table, MODEL_SCHEMA)
+        self.rejected = PartitionedTable(folder / f"rejected_{log}", rejected_schema(log), "ts")
         self.dim = dim
 
     def start_for(self, ts: str) -> tuple[DataFrame, str | None]:
         """The snapshot strictly before a stamp, and the newest feedback batch it has taken in."""
         snapshot = self.snapshot(self.newest(before=ts))
-        row = snapshot.select("feedback_ts").first()
+        row = snapshot.selectExpr("feedback_ts", "size(param_b) AS dim").first()
+        if row and row.dim != self.dim:
+            raise ValueError(f"the stored models have dimension {row.dim}, not {self.dim}")
         return snapshot, row.feedback_ts if row else None
 
     def fold_waiting_batches(self, catalog: DataFrame, feedback: DataFrame, ts: str) -> None:
@@ -34,9 +42,22 @@ class ModelState(SnapshotTable):
         previous, mark = self.start_for(ts)
         self._update(catalog, between(feedback, mark, ts), ts, previous, mark)
 
-    def fold_newest_batch(self, catalog: DataFrame, feedback: DataFrame, ts: str) -> None:
-        """Update with the newest batch up to the stamp, whatever the models have seen before."""
-        self._update(catalog, latest_snapshot(feedback, through=ts), ts, *self.start_for(ts))
+    def fold_batch(self, catalog: DataFrame, batch: DataFrame, ts: str) -> None:
+        """Update with the given feedback, whatever the models have seen before."""
+        self._update(catalog, batch, ts, *self.start_for(ts))
+
+    def run_versions(self, catalog: DataFrame, feedback: DataFrame, versions: Sequence[str]) -> None:
+        """:meth:`fold_waiting_batches` at each of some successive catalog versions, in one query."""
+        if not versions:
+            return
+        previous, mark = self.start_for(versions[0])
+        batches, rejected = reduce_and_reject(between(feedback, mark, versions[-1]), self.dim)
+        history = linucb_history(catalog, batches, previous, versions, mark, self.dim)
+        run_together(
+            self.spark,
+            lambda: self.replace(history),
+            lambda: self.rejected.replace(rejected, batches.stamps),
+        )
 
     def _update(
         self, catalog: DataFrame, log: DataFrame, ts: str, previous: DataFrame, mark: str | None

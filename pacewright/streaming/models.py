@@ -16,7 +16,7 @@ from pacewright.operators.timeline import between, distinct_stamps, first_at_or_
 from pacewright.session import run_together
 from pacewright.sources.folders import Folder
 from pacewright.sources.partitioned import Journal
-from pacewright.state.models import REJECTED_SCHEMA, ModelState
+from pacewright.state.models import ModelState, rejected_schema
 from pacewright.streaming.sink import each_batch
 
 
@@ -26,7 +26,7 @@ class ModelStream:
     def __init__(self, catalog: DataFrame, folder: Folder, start: str | None, dim: int = DIM):
         sums = ", ".join(f"{column} double" for column in sum_columns(dim))
         self.state = ModelState(folder, dim)
-        self.rejected = Journal(folder / "rejected_arrivals", REJECTED_SCHEMA, "ts")
+        self.rejected = Journal(folder / "rejected_arrivals", rejected_schema(), "ts")
         self._sums = Journal(folder / "arm_sums", f"ts string, template_id string, {sums}", "ts")
         self._versions = distinct_stamps(between(catalog, after=start))
         self._catalog = catalog

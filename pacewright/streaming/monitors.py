@@ -3,7 +3,6 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pacewright.functions.clock import (
@@ -11,6 +10,7 @@ from pacewright.functions.clock import (
     ON_GRID,
     SLOT_STAMP,
     Clock,
+    floor_to,
     format_day,
     format_stamp,
     seconds_of,
@@ -19,10 +19,11 @@ from pacewright.operators.feedback import CLICK
 from pacewright.operators.frames import aggregate, each
 from pacewright.operators.pacing import KEY, PacingInputs, pacing_errors
 from pacewright.operators.reach import addressed
+from pacewright.operators.skew import Lookup
 from pacewright.operators.timeline import distinct_stamps
 from pacewright.sources.folders import Folder
 from pacewright.sources.merged import MergedTable
-from pacewright.sources.partitioned import Journal, PartitionedTable
+from pacewright.sources.partitioned import Journal
 from pacewright.streaming.sink import each_batch
 
 _KEY_DAY = ["business_day", *KEY]
@@ -33,14 +34,15 @@ class ReachMonitor:
     """Exact distinct users and clickers per campaign, bucket and business day.
 
     The users seen lie in a table by day, not in a state store, which without a watermark would have
-    to keep every user of every day on the executors. A batch recounts only the days it touches.
+    to keep every user of every day on the executors. A batch adds only its new users and clickers,
+    to that table and to the counts. It looks them up without shuffling the day's earlier users, as
+    long as its own are few enough to broadcast.
     """
 
     def __init__(self, folder: Folder, clock: Clock = DEFAULT_CLOCK):
         counts = f"{_KEY_DAY_SCHEMA}, n_users bigint, n_clickers bigint"
-        users = f"{_KEY_DAY_SCHEMA}, user_id bigint, clicked boolean"
-        self.counts = PartitionedTable(folder / "reach", counts, "business_day")
-        self._users = Journal(folder / "reached_users", users, "business_day")
+        self.counts = MergedTable(folder / "reach", counts, "business_day", _added_reach)
+        self._users = Journal(folder / "reached_users", f"{counts}, user_id bigint", "business_day")
         self._folder = folder
         self._clock = clock
 
@@ -48,23 +50,29 @@ class ReachMonitor:
         return each_batch(feedback, self._folder, "reach_stream", self._count)
 
     def _count(self, batch: DataFrame, batch_id: int) -> None:
-        seen = aggregate(
-            addressed(batch, KEY, self._clock), ["day", *KEY, "user_id"], f"max({CLICK}) AS clicked"
+        user = [*_KEY_DAY, "user_id"]
+        sent = addressed(batch, KEY, self._clock).selectExpr(
+            "*", f"{format_day('day')} AS business_day"
         )
-        days = self._users.add(
-            seen.selectExpr("*", f"{format_day('day')} AS business_day"), batch_id, cluster=False
+        seen = Lookup(
+            aggregate(sent, user, f"max({CLICK}) AS clicked"), "collect_set(business_day) AS days"
         )
-        users = aggregate(self._users.read(days), [*_KEY_DAY, "user_id"], "max(clicked) AS clicked")
-        self.counts.replace(
-            aggregate(users, _KEY_DAY, "count(*) AS n_users", "count_if(clicked) AS n_clickers")
+        stored = self._users.read(seen.measured["days"]).where(f"load != '{batch_id}'")
+        known = aggregate(seen.join(stored, user), user, "max(n_clickers) > 0 AS had_clicked")
+        news = seen.rows.join(known, user, "left").selectExpr(
+            *user,
+            "bigint(had_clicked IS NULL) AS n_users",
+            "bigint(clicked AND had_clicked IS NOT TRUE) AS n_clickers",
         )
+        days = self._users.add(news.where("n_users + n_clickers > 0"), batch_id, cluster=False)
+        added = self._users.read(days).where(f"load = '{batch_id}'")
+        self.counts.upsert(_added_reach(added), batch_id)
 
 
 class ClickMonitor:
-    """Sends and click rate per template and hour of send time, by a windowed aggregation.
+    """Sends and click rate per template and hour of send time.
 
-    The state store keeps two counts per template and hour for good. With very many templates, set
-    ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
+    Each batch's counts are added to the stored ones, so the query keeps no state of its own.
     """
 
     def __init__(self, folder: Folder):
@@ -72,18 +80,24 @@ class ClickMonitor:
             "hour_ts string, template_id string, n_impressions bigint, n_clicks bigint, "
             "click_rate double, ds string"
         )
-        self.hours = MergedTable(folder / "arm_clicks", schema, "ds", _newest_totals)
+        self.hours = MergedTable(folder / "arm_clicks", schema, "ds", _added_hours)
         self._folder = folder
 
     def query(self, feedback: DataFrame) -> DataStreamWriter:
-        totals = (
-            feedback.dropna(subset=["template_id", "sent_at"])
-            .groupBy(F.window("sent_at", "1 hour"), "template_id")
-            .agg(F.expr("count(*) AS n_impressions"), F.expr(f"count_if({CLICK}) AS n_clicks"))
-            .selectExpr("*", f"{seconds_of('window.start')} AS start")
-            .selectExpr("* EXCEPT (window, start)", f"{format_stamp('start')} AS hour_ts")
+        messages = feedback.dropna(subset=["template_id", "sent_at"]).selectExpr(
+            "template_id", "is_clicked", f"{floor_to(seconds_of('sent_at'), 3600)} AS hour"
         )
-        return each_batch(_with_rate(totals), self._folder, "arm_clicks_stream", self.hours.upsert)
+        return each_batch(messages, self._folder, "arm_clicks_stream", self._count)
+
+    def _count(self, batch: DataFrame, batch_id: int) -> None:
+        counts = aggregate(
+            batch,
+            ["hour", "template_id"],
+            "count(*) AS n_impressions",
+            f"count_if({CLICK}) AS n_clicks",
+        )
+        hours = counts.selectExpr("*", f"{format_stamp('hour')} AS hour_ts")
+        self.hours.upsert(_with_rate(hours), batch_id)
 
 
 class ExhaustionMonitor:
@@ -110,12 +124,15 @@ def _with_rate(hours: DataFrame) -> DataFrame:
     return hours.selectExpr("*", "n_clicks / n_impressions AS click_rate", "left(hour_ts, 8) AS ds")
 
 
-def _newest_totals(rows: DataFrame) -> DataFrame:
-    """Running totals only grow, so a key's newest are its largest."""
-    counts = each("max", ["n_impressions", "n_clicks"])
+def _added_hours(rows: DataFrame) -> DataFrame:
+    counts = each("sum", ["n_impressions", "n_clicks"])
     return _with_rate(aggregate(rows, ["hour_ts", "template_id"], *counts))
 
 
+def _added_reach(rows: DataFrame) -> DataFrame:
+    return aggregate(rows, _KEY_DAY, *each("sum", ["n_users", "n_clickers"]))
+
+
 def _earliest_alerts(rows: DataFrame) -> DataFrame:
     earliest = aggregate(rows, _KEY_DAY, "min(struct(ts, -used AS negated, budget)) AS alert")
     return earliest.selectExpr(*_KEY_DAY, "alert.ts", "-alert.negated AS used", "alert.budget")

@@ -15,6 +15,7 @@ import pytest
 from pacewright.plans import sql
 from tests.comparison import assert_same_rows, duck, stated
 
+RESTART = "20241103110000"
 TRAIN_THROUGH = "20241104150000"
 NUMBER = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *")
 
@@ -139,7 +140,18 @@ def clearing_prices(rows, data_dir):
 
 
 def model_export(rows, data_dir):
-    trained = {row["template_id"]: row for row in stated(data_dir, "linucb_first_run")}
+    assert_exported(rows, stated(data_dir, "linucb_first_run"))
+
+
+def snapshot_export(rows, data_dir):
+    assert_exported(rows, stated(data_dir, "linucb_update"))
+    for row in rows:
+        assert row["inv00"] == vector(row["param_ani"], 9)[0]
+        assert row["b0"] == vector(row["param_b"], 3)[0]
+
+
+def assert_exported(rows, models):
+    trained = {model["template_id"]: model for model in models}
     assert sorted(row["template_id"] for row in rows) == sorted(trained)
     square = [f"{min(i, j)}{max(i, j)}" for i in range(3) for j in range(3)]
     layout = {"param_a": "a", "param_ani": "inv", "param_b": "b", "param_theta": "theta"}
@@ -151,7 +163,7 @@ def model_export(rows, data_dir):
             assert vector(row[param], len(expected)) == pytest.approx(expected, rel=1e-8, abs=1e-9)
         assert row["a00"] == model["a00"] and row["ts"] == model["ts"]
         assert [row[f"theta{i}"] for i in range(3)] == list(vector(row["param_theta"], 3))
-        assert row["a00"] > 1 or row["param_a"] == "1.0,0.0,0.0,0.0,1.0,0.0,0.0,0.0,1.0"
+        assert row["a00"] != 1 or row["param_a"] == "1.0,0.0,0.0,0.0,1.0,0.0,0.0,0.0,1.0"
 
 
 def model_audit(rows, data_dir):
@@ -378,9 +390,179 @@ def template_effects(rows, data_dir):
         assert abs(row["effect"] - partial_residuals[one] / (counts[one] + 100)) <= 1e-5
 
 
+def text_models(data_dir, table, before="9", dim=3):
+    """The stamp of the newest earlier snapshot, and its A, b and theta by arm."""
+    snapshots = group(duck(data_dir, f"FROM {table} WHERE ts < '{before}'"), "ts")
+    ts = max(snapshots, default="")
+    return ts, {
+        row["template_id"]: (
+            vector(row["param_a"], dim * dim).reshape(dim, dim),
+            vector(row["param_b"], dim),
+            vector(row["param_theta"], dim),
+        )
+        for row in snapshots.get(ts, [])
+    }
+
+
+def prior(models, arm, dim):
+    pooled = models["ALL"][2] if "ALL" in models else np.zeros(dim)
+    trained = arm in models and not np.array_equal(models[arm][0], np.eye(dim))
+    return models[arm] if trained else (np.eye(dim), pooled, pooled)
+
+
+def contexts(messages, dim):
+    parsed = ((message, vector(message["feature"], dim - 1)) for message in messages)
+    return [(message, np.append(1, numbers)) for message, numbers in parsed if numbers is not None]
+
+
+def updated_models(models, listings, messages, dim=3):
+    updated, usable = {}, contexts(messages, dim)
+    for arm in {"ALL", *(listing["template_id"] for listing in listings)}:
+        a, b, _ = prior(models, arm, dim)
+        for message, x in usable:
+            if arm in ("ALL", message["template_id"]):
+                a, b = a + np.outer(x, x), b + x * (message["is_clicked"] == 1)
+        updated[arm] = a, b, np.linalg.solve(a, b)
+    return updated
+
+
+def model_history(data_dir, is_due):
+    """The stored snapshot before the restart tick, and one run for each due catalog version."""
+    ts, models = text_models(data_dir, "linucb_state", RESTART)
+    history, log = {ts: models}, duck(data_dir, "FROM feedback")
+    listed = group(stated(data_dir, "listed_arms"), "ts")
+    for version in sorted(group(duck(data_dir, "FROM template_catalog"), "ts")):
+        if version > ts and is_due(version):
+            waiting = [message for message in log if ts < message["ts"] <= version]
+            ts, models = version, updated_models(models, listed.get(version, []), waiting)
+            history[ts] = models
+    return history
+
+
+def best_choice(models, listings, x, alpha):
+    """The score, arm and mean of the best listed arm."""
+    choices = []
+    for arm in sorted(listing["template_id"] for listing in listings):
+        a, _, theta = prior(models, arm, len(x))
+        width = math.sqrt(max(x @ np.linalg.solve(a, x), 0))
+        choices.append((theta @ x + alpha * width, arm, theta @ x))
+    return max(choices, key=lambda choice: choice[0])
+
+
+def linucb_wide_update(rows, data_dir):
+    tick = "20241102210000"
+    batches = group(duck(data_dir, f"FROM wide_feedback WHERE ts <= '{tick}'"), "ts")
+    models = updated_models(
+        text_models(data_dir, "wide_state", tick, 13)[1],
+        group(stated(data_dir, "listed_arms"), "ts").get(tick, []),
+        batches.get(max(batches, default=None), []),
+        13,
+    )
+    expected = [
+        dict(template_id=arm, i=i, j=j, a=a[i, j], inv=entry, b=b[i], theta=theta[i], ts=tick)
+        for arm, (a, b, theta) in models.items()
+        for (i, j), entry in np.ndenumerate(np.linalg.inv(a))
+    ]
+    assert_same_rows(rows, expected)
+
+
+def policy_value(rows, data_dir):
+    ts, models = text_models(data_dir, "wide_state", dim=13)
+    versions = group(duck(data_dir, "FROM template_catalog"), "ts")
+    menus, outcomes = group(stated(data_dir, "listed_arms"), "ts", "job_id"), defaultdict(list)
+    usable = f"ts > '{ts or 9}' AND job_id IS NOT NULL AND propensity > 0 AND propensity <= 1"
+    for message, x in contexts(duck(data_dir, f"FROM wide_feedback WHERE {usable}"), 13):
+        version = max((version for version in versions if version < message["ts"]), default=None)
+        for policy, alpha in {"greedy": 0, "mild": 0.2, "bold": 1}.items():
+            if listings := menus.get((version, message["job_id"])):
+                _, arm, mean = best_choice(models, listings, x, alpha)
+                weight = (arm == message["template_id"]) / message["propensity"]
+                for campaign in (str(message["job_id"]), "ALL"):
+                    outcomes[policy, campaign].append((weight, message["is_clicked"] == 1, mean))
+    expected = []
+    for (policy, campaign), own in outcomes.items():
+        w, r, m = np.array(own, float).T
+        d = m + w * (r - m)
+        expected.append(
+            {
+                "policy": policy,
+                "campaign": campaign,
+                "n_rows": len(own),
+                "ips": (w * r).mean(),
+                "snips": w @ r / w.sum() if w.any() else None,
+                "dr": d.mean(),
+                "dr_se": d.std(ddof=1) / math.sqrt(len(d)) if len(d) > 1 else None,
+                "effective_rows": w.sum() ** 2 / (w @ w) if w.any() else None,
+            }
+        )
+    assert_same_rows(rows, expected)
+
+
+def controller_history(data_dir, controller):
+    """Rows by stamp: those stored before the restart tick, and the runs from it on."""
+    runs = [row for row in stated(data_dir, "pacing_restart") if row["controller"] == controller]
+    return group(duck(data_dir, f"FROM {controller}_state WHERE ts < '{RESTART}'") + runs, "ts")
+
+
+def scheduled_refresh(rows, data_dir):
+    def left(table, cutoff, snapshots):
+        names = ("state_table", "ts", "n_rows", "total", "pooled_a00")
+        return [
+            dict(zip(names, (table, ts, len(values), float(sum(values)), pooled), strict=True))
+            for ts, (values, pooled) in snapshots.items()
+            if ts >= cutoff or ts == max(snapshots)
+        ]
+
+    expected = []
+    for controller in ("pid", "knapsack"):
+        history = controller_history(data_dir, controller).items()
+        duals = {ts: ([row["dual"] or 0 for row in own], None) for ts, own in history}
+        expected += left(f"{controller}_state", "20241029210000", duals)
+    history = {ts: own for ts, own in model_history(data_dir, RESTART.__le__).items() if ts}
+    for row in duck(data_dir, f"SELECT DISTINCT ts FROM linucb_state WHERE ts < '{RESTART}'"):
+        history[row["ts"]] = text_models(data_dir, "linucb_state", f"{row['ts']}0")[1]
+    thetas = {
+        ts: ([theta[0] for *_, theta in own.values()], own["ALL"][0][0, 0] if "ALL" in own else None)
+        for ts, own in history.items()
+    }
+    assert_same_rows(rows, expected + left("linucb_state", "20241022210000", thetas))
+
+
+def serving_cycle(rows, data_dir):
+    def in_force(history):
+        ts = max((ts for ts in history if ts <= RESTART), default=None)
+        return ts, history.get(ts, [])
+
+    model_ts, models = in_force(model_history(data_dir, RESTART.__ge__))
+    price_ts, weights = in_force(controller_history(data_dir, "knapsack"))
+    pid = group(in_force(controller_history(data_dir, "pid"))[1], "job_id", "iscons")
+    version, _ = in_force(group(duck(data_dir, "FROM template_catalog"), "ts"))
+    menus = group(stated(data_dir, "listed_arms"), "ts", "job_id")
+    duals = {(row["job_id"], row["iscons"]): row["dual"] for row in weights}
+    offers = []
+    for candidate, x in contexts(duck(data_dir, "FROM send_candidates WHERE user_id NOT NULL"), 3):
+        key = candidate["job_id"], candidate["iscons"]
+        # A spent budget has weight 0, and so a dual of exactly 1.
+        if (duals.get(key) or 0) > 1 and (listings := menus.get((version, key[0]))):
+            score, arm, _ = best_choice(models, listings, x, 0.2)
+            offers.append(
+                {name: candidate[name] for name in ("user_id", "candidate_id", "job_id", "iscons")}
+                | dict(template_id=arm, score=score, priority=score * duals[key])
+                | dict(pid_dual=pid.get(key, [{}])[0].get("dual"), knapsack_dual=duals[key])
+                | dict(model_ts=model_ts, price_ts=price_ts)
+            )
+    by_user = group((offer for offer in offers if offer["score"] > 0), "user_id").values()
+    best = [min(own, key=lambda row: (-row["priority"], row["candidate_id"])) for own in by_user]
+    assert_same_rows(rows, best)
+
+
 def live_allocation(rows, data_dir):
-    candidates = duck(data_dir, "SELECT candidate_id, user_id, job_id, iscons FROM send_candidates")
+    candidates = duck(data_dir, "SELECT * EXCLUDE (feature) FROM send_candidates")
+    queued = {candidate["candidate_id"]: candidate.pop("queued_at") for candidate in candidates}
     assert_same_rows([{name: row[name] for name in candidates[0]} for row in rows], candidates)
+    for row in rows:
+        used = filter(None, [row["model_ts"], row["dual_ts"]])
+        assert all(when(ts) <= (queued[row["candidate_id"]] or datetime.max) for ts in used)
     for own in group(rows, "business_day", "user_id").values():
         decisions = Counter(row["decision"] for row in own)
         assert decisions["send"] == (decisions["ineligible"] < len(own))

@@ -78,6 +78,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
         "linucb_state": list(_models(rng)),
         "send_candidates": list(_candidates(rng)),
         "embeddings": list(_embeddings(rng)),
+        "wide_feedback": _with_repeats(rng, _wide_feedback(rng)),
+        "wide_state": list(_wide_models(rng)),
     }
 
 
@@ -214,3 +216,23 @@ def _embeddings(rng):
         own = [rng.gauss(0, 1) for _ in range(64)]
         embedding = rng.choice([own] * 12 + [shared] * 6 + unusable)
         yield vec, embedding, rng.choice([0, 0, 0, -1, 7, None])
+
+
+def _wide_feedback(rng):
+    arms = [f"{main}:{sub}" for main, sub in product(_MAINS, _SUBS)] + ["ALL", "solo", None]
+    for impression in range(500):
+        numbers = _text([rng.gauss(0, 1) for _ in range(rng.choice([12] * 9 + [11, 13]))])
+        yield (
+            *(impression // 2, rng.choice(arms), _maybe(rng, numbers), rng.choice([0, 1, 2, None])),
+            *(rng.choice([*_JOBS, 9, None]), rng.choice([0.5, 0.5, 0.01, 1.0, 0.0, 25.0, None])),
+            rng.choice(_BATCHES[1:4]),
+        )
+
+
+def _wide_models(rng):
+    arms = [f"{main}:{sub}" for main, sub in product(_MAINS, _SUBS)]
+    for ts, arm in product(("20241102090000", "20241102150000"), [*rng.sample(arms, 12), "ALL"]):
+        seen = range(20 if arm == "ALL" else rng.choice([0, 3, 20]))
+        x = np.array([[1, *(rng.gauss(0, 1) for _ in range(12))] for _ in seen]).reshape(-1, 13)
+        a, b = np.eye(13) + x.T @ x, x[::3].sum(axis=0)
+        yield arm, _text(a), _text(b), _text(np.linalg.solve(a, b)), ts

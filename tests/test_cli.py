@@ -18,6 +18,13 @@ def test_job_runs_with_its_options(spark, sample_dir, folder, tmp_path):
     assert "ts=20241103150000" in (folder / "pid_state").names()
 
 
+@pytest.mark.usefixtures("spark")
+def test_unknown_table_is_refused(sample_dir, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["catalog_arms", sample_dir, "--table", "catalogue", sample_dir])
+    assert "no input table is called catalogue" in capsys.readouterr().err
+
+
 def test_tick_has_to_be_given(sample_dir, capsys):
     with pytest.raises(SystemExit, match="2"):
         main(["pid_update", sample_dir])

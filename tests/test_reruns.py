@@ -9,7 +9,8 @@ from pacewright.plans.registry import all_jobs
 from pacewright.sources.buckets import ConfigError
 from pacewright.sources.folders import Folder
 from pacewright.sources.partitioned import SnapshotTable
-from pacewright.sources.tables import SCHEMAS, read_table
+from pacewright.sources.tables import SCHEMAS, Locations, read_table, table_path
+from pacewright.state.consumption import ConsumptionTable
 from pacewright.state.controllers import ControllerState
 from pacewright.state.models import ModelState
 from tests.comparison import assert_same_rows, duck, rows_of, stated
@@ -150,9 +151,44 @@ def test_upsert_ignores_repeated_loads_and_how_they_are_cut(spark, one_day_dir,
     files = data_files(folder / "consumption")
     loading.consumption_upsert(spark, one_day_dir, loads=2, state_dir=folder.path)
     assert data_files(folder / "consumption") == files
-    usable = "job_id IS NOT NULL AND iscons IS NOT NULL AND consumed_uv_num >= 0"
-    rejected = duck(one_day_dir, f"FROM consumption WHERE ({usable}) IS NOT TRUE")
-    assert spark.read.parquet((folder / "consumption_quarantine").path).count() == len(rejected)
 
-    table = loading.consumption_upsert(spark, one_day_dir, loads=1, state_dir=folder.path)
+    table = loading.consumption_upsert(spark, one_day_dir, loads=3, state_dir=folder.path)
     assert_same_rows(rows_of(table), stated(one_day_dir, "consumption_upsert"))
+    usable = "job_id IS NOT NULL AND iscons IS NOT NULL AND consumed_uv_num >= 0"
+    rejected = f"SELECT *, count(*) AS n_copies FROM consumption WHERE ({usable}) IS NOT TRUE"
+    quarantine = rows_of(ConsumptionTable(folder).quarantine.read())
+    assert_same_rows(quarantine, duck(one_day_dir, f"{rejected} GROUP BY ALL"))
+
+
+def test_reports_of_one_quarter_hour_still_come_in_several_loads(spark, tmp_path, folder):
+    reports = [(job, 10, "20241103", 11, 0, 5, None) for job in range(30)]
+    data_dir = write_tables(tmp_path / "data", consumption=reports)
+    assert loading.consumption_upsert(spark, data_dir, state_dir=folder.path).count() == 30
+    assert len((folder / "consumption/merged").names()) == 3
+
+
+def test_a_finished_restart_is_not_resumed(spark, tmp_path, folder):
+    plan = [(1, 1000, 500, "20241031", hh, mm) for hh, mm in ((20, 0), (23, 45))]
+    for count in (5, 20):
+        reports = [(1, 10, "20241103", 11, 0, count, None)]
+        data_dir = write_tables(tmp_path / str(count), delivery_plan=plan, consumption=reports)
+        result = pacing.pacing_restart(spark, data_dir, state_dir=folder.path)
+        own = result.where(f"ts = '{TICK}' AND iscons = 10").select("shortfall")
+        assert own.collect() == [(50 - count,)] * 2
+
+
+def test_catch_up_without_new_batches_reports_the_previous_snapshot(spark, tmp_path, folder):
+    log = [{"template_id": "a:s", "feature": "1,1", "ts": "20241105210000"}]
+    data_dir = write_tables(tmp_path / "data", feedback=log)
+    for tick, covered in (("20241105211500", "20241105210000"), ("20241105213000", "20241105211500")):
+        result = models.linucb_catch_up(spark, data_dir, tick=tick, state_dir=folder.path)
+        assert result.select("a00", "feedback_ts").collect() == [(2, covered)]
+
+
+@pytest.mark.parametrize("name", ["pid_backfill", "knapsack_backfill", "linucb_backfill"])
+def test_a_backfill_replaces_its_earlier_result(spark, one_day_dir, tmp_path, folder, name):
+    nothing = write_tables(tmp_path / "empty")
+    logs = {table: table_path(nothing, table) for table in ("consumption", "feedback")}
+    all_jobs()[name](spark, Locations(one_day_dir, logs), state_dir=folder.path)
+    result = all_jobs()[name](spark, one_day_dir, state_dir=folder.path)
+    assert_same_rows(rows_of(result), stated(one_day_dir, name))

@@ -12,7 +12,7 @@ from pacewright.operators.skew import Lookup, Shards
 from pacewright.operators.timeline import latest_snapshot
 from pacewright.plans.inputs import read_newest_models, read_pacing_inputs
 from pacewright.plans.registry import all_jobs
-from pacewright.sources.tables import read_table
+from pacewright.sources.tables import Locations, read_table
 from tests.brute_force import check_result
 from tests.comparison import rows_of
 
@@ -53,6 +53,16 @@ def test_model_update_scans_three_feedback_columns_once_in_the_jvm(spark, sample
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("name", ["linucb_update", "parameter_refresh"])
+def test_an_update_opens_no_older_feedback_partition(spark, one_day_dir, tmp_path, name):
+    log = tmp_path / "feedback"
+    read_table(spark, one_day_dir, "feedback").write.partitionBy("ts").parquet(str(log))
+    # Corrupted on purpose: any scan of the history would fail on it.
+    (log / "ts=20241102150000/unreadable.parquet").write_text("not Parquet")
+    result = all_jobs()[name](spark, Locations(one_day_dir, {"feedback": str(log)}))
+    check_result(name, rows_of(result), one_day_dir)
+
+
 def test_choosing_arms_shuffles_candidates_once_and_scores_never(spark, sample_dir, plan_of):
     plan = plan_of(all_jobs()["best_arm"](spark, sample_dir), "simple")
     assert plan.count("Exchange hashpartitioning") == 1

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pacewright.sources.folders import materialize, shared_root, state_folder
-from pacewright.sources.merged import MergedTable
+from pacewright.sources.merged import LayeredTable, MergedTable
 from pacewright.sources.partitioned import Journal, PartitionedTable, SnapshotTable
 from pacewright.sources.published import publish, read_published
 from pacewright.sources.tables import SchemaError, read_checked, table_path
@@ -119,6 +119,27 @@ def test_each_load_is_merged_once_wherever_a_run_stops(spark, folder, stop):
     assert data_files(folder / "current" / "ts=1") == untouched
 
 
+def test_layers_count_once_across_compactions_and_stops(spark, folder):
+    table = LayeredTable(folder, SCHEMA, lambda rows: rows.groupBy("ts").sum().toDF("ts", "n"), 2)
+    for batch_id in range(5):
+        changes = frame(spark, SCHEMA, [(10**batch_id, "1")])
+        with stop_after(PartitionedTable, "replace", call=1 + batch_id % 2):
+            table.upsert(changes, batch_id)
+        table.upsert(changes, batch_id)
+    table.upsert(changes, batch_id)
+    assert table.read().collect() == [("1", 11111)]
+    assert len(table.read().inputFiles()) == 2
+
+
+def test_expiry_spares_the_newest_snapshot_and_removes_no_file(spark, folder):
+    table = SnapshotTable(folder, SCHEMA)
+    table.replace(frame(spark, SCHEMA, [(1, "1"), (2, "2"), (3, "3")]))
+    files = data_files(folder)
+    assert (table.expire("2"), table.partitions(), table.newest("2")) == ("2", ["2", "3"], None)
+    assert (table.expire("9"), table.read().collect()) == ("3", [(3, "3")])
+    assert data_files(folder) == files
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     materialize(spark.range(3))
     checkpoints = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))

@@ -2,87 +2,122 @@
 
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from pacewright.operators.controllers import KNAPSACK, PID
 from pacewright.operators.models import entry_columns
 from pacewright.plans import streams
-from pacewright.plans.inputs import read_newest_models, read_pacing_inputs
-from pacewright.sources.arrivals import Replay, drain
+from pacewright.plans.inputs import read_pacing_inputs
 from pacewright.sources.partitioned import Journal, PartitionedTable
-from pacewright.sources.tables import read_table, table_path
-from pacewright.streaming.controllers import PacingStream
-from pacewright.streaming.models import ModelStream
+from pacewright.sources.tables import Locations, read_table, table_path
+from pacewright.state.models import ModelState
 from tests.comparison import assert_same_rows, rows_of, stated
-from tests.made_up import write_tables
-from tests.stops import stop_after
+from tests.made_up import frame, write_tables
+from tests.stops import data_files, stop_after
+
+SENT = datetime(2024, 11, 3, 10, 40)
+
+
+def inbox(data_dir, tmp_path, *names):
+    """The inputs, with some tables replaced by folders into which files will arrive."""
+    return Locations(data_dir, {name: str(tmp_path / name) for name in names})
+
+
+def arrive(rows, inputs, name):
+    rows.coalesce(1).write.mode("append").parquet(table_path(inputs, name))
 
 
 @pytest.mark.parametrize(
-    ("name", "table"),
+    ("name", "source", "table"),
     [
-        ("pid_stream", "pid_state"),
-        ("linucb_stream", "linucb_state"),
-        ("reach_stream", "reach"),
-        ("arm_clicks_stream", "current"),
-        ("exhaustion_stream", "current"),
-        ("allocation_stream", "current"),
+        ("pid_stream", "consumption", "pid_state"),
+        ("knapsack_stream", "consumption", "knapsack_state"),
+        ("linucb_stream", "feedback", "linucb_state"),
+        ("reach_stream", "feedback", "current"),
+        ("arm_clicks_stream", "feedback", "current"),
+        ("exhaustion_stream", "consumption", "current"),
+        ("allocation_stream", "send_candidates", "layers"),
     ],
 )
-def test_batch_that_is_repeated_after_a_stop_counts_once(spark, one_day_dir, folder, name, table):
-    def is_batch_output(written, *_):
-        return written.folder.path.endswith(table) and (folder / "checkpoints").exists()
-
-    job = getattr(streams, name)
-    with stop_after(PartitionedTable, "replace", when=is_batch_output):
-        job(spark, one_day_dir, batches=2, state_dir=folder.path)
-    result = job(spark, one_day_dir, batches=1, state_dir=folder.path)
-    assert_same_rows(rows_of(result), stated(one_day_dir, name))
+def test_added_files_count_once_even_if_their_batch_is_repeated_after_a_stop(
+    spark, one_day_dir, tmp_path, folder, name, source, table
+):
+    job, inputs = getattr(streams, name), inbox(one_day_dir, tmp_path, source)
+    earlier, later = read_table(spark, one_day_dir, source).randomSplit([0.5, 0.5], seed=1)
+    arrive(earlier, inputs, source)
+    job(spark, inputs, state_dir=folder.path)
+    arrive(later, inputs, source)
+    with stop_after(PartitionedTable, "replace", when=lambda to, *_: to.folder.path.endswith(table)):
+        job(spark, inputs, state_dir=folder.path)
+    assert_same_rows(rows_of(job(spark, inputs, state_dir=folder.path)), stated(one_day_dir, name))
 
 
 @pytest.mark.parametrize("controller", [PID, KNAPSACK], ids=lambda controller: controller.name)
-def test_snapshots_follow_reports_in_any_order(spark, one_day_dir, folder, controller):
-    inputs = read_pacing_inputs(spark, one_day_dir)
+def test_snapshots_follow_reports_in_any_order(spark, one_day_dir, tmp_path, folder, controller):
+    pacing, name = read_pacing_inputs(spark, one_day_dir), f"{controller.name}_stream"
+    job, inputs = getattr(streams, name), inbox(one_day_dir, tmp_path, "consumption")
     late_hours_first = "if(hh >= 12, 0, 1 + pmod(hash(consumed_uv_num), 2))"
-    reports = Replay(folder / "replay", "consumption", inputs.consumption, late_hours_first)
-    stream = PacingStream(controller, inputs, folder)
-    query = stream.query(reports.stream())
     for period in (0, 1):
-        reports.release(period)
-        drain(query)
-    so_far = replace(inputs, consumption=inputs.consumption.where(f"{late_hours_first} <= 1"))
-    interim = controller.history(so_far, controller.ticks(inputs), None)
-    assert_same_rows(rows_of(stream.state.read()), rows_of(interim))
-
-    reports.feed(query, 1)
-    history = stream.state.read()
-    assert_same_rows(rows_of(history), stated(one_day_dir, f"{controller.name}_stream"))
-
-
-def test_feedback_may_arrive_in_any_order(spark, one_day_dir, folder):
-    start, stored = read_newest_models(spark, one_day_dir)
-    models = ModelStream(read_table(spark, one_day_dir, "template_catalog"), folder, start)
-    models.state.seed(stored)
-    log = read_table(spark, one_day_dir, "feedback")
-    stragglers_last = "int(ts < '20241103100000' AND impression_id % 2 = 0)"
-    feedback = Replay(folder / "replay", "feedback", log, stragglers_last)
-    feedback.feed(models.query(feedback.stream()), 2)
-    runs = models.state.read().where(f"ts > '{start}'")
+        arrive(pacing.consumption.where(f"{late_hours_first} = {period}"), inputs, "consumption")
+    so_far = replace(pacing, consumption=pacing.consumption.where(f"{late_hours_first} <= 1"))
+    interim = rows_of(controller.history(so_far, controller.ticks(pacing), None))
+    assert_same_rows(rows_of(job(spark, inputs, batch_bytes=1, state_dir=folder.path)), interim)
+
+    arrive(pacing.consumption.where(f"{late_hours_first} = 2"), inputs, "consumption")
+    assert_same_rows(rows_of(job(spark, inputs, state_dir=folder.path)), stated(one_day_dir, name))
+    assert (folder / "checkpoints" / name / "commits").names() == ["0", "1", "2"]
+
+
+def test_partitioned_feedback_may_arrive_in_any_order(spark, one_day_dir, tmp_path, folder):
+    log, inputs = read_table(spark, one_day_dir, "feedback"), inbox(one_day_dir, tmp_path, "feedback")
+    for straggling in ("NOT", ""):
+        arrived = log.where(f"{straggling} (ts < '20241103100000' AND impression_id % 2 = 0)")
+        arrived.write.mode("append").partitionBy("ts").parquet(table_path(inputs, "feedback"))
+        streams.linucb_stream(spark, inputs, state_dir=folder.path)
+    runs = ModelState(folder).read().where("ts > '20241102150000'")
     history = runs.selectExpr("ts", "template_id", *entry_columns())
     assert_same_rows(rows_of(history), stated(one_day_dir, "linucb_backfill"))
 
 
-def test_scheduled_runs_take_in_the_files_added_to_a_folder(spark, one_day_dir, tmp_path, folder):
-    log = read_table(spark, one_day_dir, "feedback")
-    for half in (0, 1):
-        arrived = log.where(f"impression_id % 2 = {half}").write.mode("append").partitionBy("ts")
-        arrived.parquet(table_path(tmp_path, "feedback"))
-        counts = streams.reach_stream(spark, str(tmp_path), batches=2, state_dir=folder.path)
-    assert_same_rows(rows_of(counts), stated(one_day_dir, "reach_stream"))
-    # Two batches for the first half; the second half then fits into one.
-    assert (folder / "checkpoints" / "reach_stream" / "commits").names() == ["0", "1", "2"]
-    assert "reach_replay" not in folder.names()
+def test_a_single_file_that_has_changed_is_refused(spark, tmp_path, folder):
+    log = [(1, "a:s", "1,1", 1, 1, 10, 7, SENT, "20241103110000")]
+    data_dir = write_tables(tmp_path / "data", feedback=log)
+    for _ in range(2):
+        hours = streams.arm_clicks_stream(spark, data_dir, state_dir=folder.path)
+        assert hours.first().n_impressions == 1
+    assert "state" not in (folder / "checkpoints/arm_clicks_stream").names()
+    write_tables(tmp_path / "data", feedback=log * 2)
+    with pytest.raises(ValueError, match="has changed"):
+        streams.arm_clicks_stream(spark, data_dir, state_dir=folder.path)
+
+
+@pytest.mark.parametrize("name", ["reach_stream", "allocation_stream"])
+def test_equal_batches_write_equally_many_rows(spark, tmp_path, folder, monkeypatch, name):
+    source = "feedback" if name == "reach_stream" else "send_candidates"
+    data_dir = write_tables(
+        tmp_path / "data",
+        template_catalog=[(1, 0, "a", "s", "20241103090000")],
+        knapsack_state=[(1, 10, 5, 0.5, 0.1, 2.0, "20241103090000")],
+    )
+    inputs, shared = inbox(data_dir, tmp_path, source), {"job_id": 1, "iscons": 10, "feature": "1,1"}
+    for users in (range(start, start + 20) for start in range(0, 200, 20)):
+        rows = [shared | {"user_id": n, "candidate_id": n, "sent_at": SENT} for n in users]
+        arrive(frame(spark, source, rows), inputs, source)
+
+    write, written = PartitionedTable._write, []
+
+    def counted_write(*args):
+        before = data_files(folder)
+        write(*args)
+        added = (Path(folder.path, file) for file in data_files(folder) - before)
+        written.append(sum(pq.read_metadata(file).num_rows for file in added))
+
+    monkeypatch.setattr(PartitionedTable, "_write", counted_write)
+    getattr(streams, name)(spark, inputs, batch_bytes=1, state_dir=folder.path)
+    assert written == written[: len(written) // 10] * 10 and max(written) == 20
 
 
 def test_live_decisions_follow_the_updated_models_and_prices(spark, tmp_path, folder):
@@ -91,22 +126,33 @@ def test_live_decisions_follow_the_updated_models_and_prices(spark, tmp_path, fo
     data_dir = write_tables(
         tmp_path / "data",
         delivery_plan=[(job, 1000, 900, "20241031", 23, 45) for job in (1, 2)],
-        consumption=[(2, 10, "20241103", 10, 30, 5, None), (2, 10, "20241103", 11, 0, 100, None)],
         template_catalog=[(job, 0, "a,b", "s", ts) for job in (1, 2) for ts in versions],
-        feedback=[(n, "b:s", "1,1", 1, 1, 10, n, early, "20241103110000") for n in range(9)]
-        + [(n, "a:s", "1,1", 0, 1, 10, n, early, "20241103110000") for n in range(9)],
-        send_candidates=[
-            (1, 71, 2, 10, "1,1", early),
-            (2, 71, 2, 10, "0,0", early),
+    )
+    clicks = [("a:s", 0), ("b:s", 1)] * 9
+    first = {
+        "consumption": [(2, 10, "20241103", 10, 30, 5, None)],
+        "feedback": [],
+        "send_candidates": [(1, 71, 2, 10, "1,1", early), (2, 71, 2, 10, "0,0", early)],
+    }
+    second = {
+        "consumption": [(2, 10, "20241103", 11, 0, 100, None)],
+        "feedback": [(0, arm, "1,1", r, 1, 10, 9, early, versions[1]) for arm, r in clicks],
+        "send_candidates": [
             (3, 72, 1, 10, "bad", early),
             (4, 71, 1, 10, "1,1", late),
-            (5, 73, 1, 10, "1,1", late),
+            (5, 73, 1, 10, "1,1", None),
             (6, 74, 2, 10, "1,1", late),
+            (7, 75, 2, 10, "1,1", early),
+            (8, 75, 1, 10, "1,1", late),
         ],
-    )
-    with stop_after(Journal, "add", when=lambda table, *_: table.folder.path.endswith("decisions")):
-        streams.live_allocation(spark, data_dir, state_dir=folder.path)
-    log = streams.live_allocation(spark, data_dir, state_dir=folder.path).orderBy("candidate_id")
+    }
+    inputs = inbox(data_dir, tmp_path, *first)
+    for arrivals in (first, second):
+        for name, rows in arrivals.items():
+            arrive(frame(spark, name, rows), inputs, name)
+        with stop_after(Journal, "add", when=lambda to, *_: to.folder.path.endswith("decisions")):
+            streams.live_allocation(spark, inputs, state_dir=folder.path)
+        log = streams.live_allocation(spark, inputs, state_dir=folder.path).orderBy("candidate_id")
     assert log.select("decision", "template_id", "dual_ts").collect() == [
         ("send", "a:s", "20241103103000"),
         ("outranked", "a:s", "20241103103000"),
@@ -114,4 +160,6 @@ def test_live_decisions_follow_the_updated_models_and_prices(spark, tmp_path, fo
         ("already_served", "b:s", "20241103110000"),
         ("send", "b:s", "20241103110000"),
         ("ineligible", None, "20241103110000"),
+        ("send", "a:s", "20241103103000"),
+        ("already_served", "b:s", "20241103110000"),
     ]
