@@ -54,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Between them, results go to the shared folder as Parquet."""
+    """Apply the stages to ``documents``, with Parquet in the shared folder between them."""
     docs = queries.read_corpus(spark, sf_dir)
     *earlier, last = (function for _, function in STAGES)
     for function in earlier:

@@ -37,7 +37,7 @@ class CapCode:
 
     @classmethod
     def sized_for(cls, n_vectors: int, cosine: float, recall: float, seed: int) -> "CapCode":
-        """With so many filters that unrelated vectors meet in few, however many vectors there are."""
+        """With enough filters that unrelated vectors rarely meet, however many there are."""
         bits = log2(_FILTERS_PER_VECTOR * max(n_vectors, 1))
         n_blocks = max(ceil(bits / _MAX_BITS_PER_BLOCK), 2)
         return cls(cosine, recall, n_blocks, ceil(2 ** (bits / n_blocks)), seed)

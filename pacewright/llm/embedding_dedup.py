@@ -105,7 +105,10 @@ def _cliques(rows: DataFrame, code: CapCode) -> tuple[DataFrame, DataFrame]:
     terms = crowded.join(homed, ["home"]).selectExpr("home", f"posexplode({unit}) AS (place, x)")
     sums = aggregate(terms, ["home", "place"], "sum(x) AS x")
     means = aggregate(
-        sums, ["home"], "sort_array(collect_list(struct(place, x))).x AS sums", "sum(x * x) AS square"
+        sums,
+        ["home"],
+        "sort_array(collect_list(struct(place, x))).x AS sums",
+        "sum(x * x) AS square",
     )
     centres = Lookup(
         means.selectExpr("home", "transform(sums, x -> try_divide(x, sqrt(square))) AS centre")

@@ -110,7 +110,7 @@ def _features(blocks: list[Block], elements: list[Element]) -> Iterator[Features
 def _edges(
     blocks: list[Block], elements: list[Element], strength: float
 ) -> Iterator[tuple[int, int, int]]:
-    """Edges to the block before and the sibling before. Each further step in the tree halves one."""
+    """Edges to the block before and the sibling before, halved by each further step in the tree."""
     last_child: dict[int, int] = {}
     for index, block in enumerate(blocks):
         if index:
@@ -176,7 +176,7 @@ def _in_densest_container(
             credit[elements[holder].parent] += prose[at] / 3
     best = max(
         range(len(elements)),
-        key=lambda at: credit[at] * (3 if has_headline[at] and at else 1) * (5 if marked[at] else 1),
+        key=lambda at: credit[at] * (3 if at and has_headline[at] else 1) * (1 + 4 * marked[at]),
     )
     top = elements[best]
     kind = (top.parent, top.tag, top.classes) if top.classes or top.tag == "section" else None

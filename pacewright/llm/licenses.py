@@ -85,7 +85,7 @@ def scan_licenses(
 
 
 def _containment_join(blocks: DataFrame, scanner: "_Scanner", containment: float) -> DataFrame:
-    """Every block with each ``template`` that it matches. Counts are collected per template token."""
+    """Every block with each ``template`` it matches. One count is collected per template token."""
     counted = blocks.selectExpr("explode(tokens) AS token").groupBy("token").count().toArrow()
     frequency = np.zeros(len(scanner.tokens), np.int64)
     frequency[counted["token"].to_numpy()] = counted["count"].to_numpy()
@@ -123,7 +123,8 @@ class _Scanner:
     """
 
     def __init__(self, templates: Labelled, phrases: Labelled):
-        words = split_words(pa.array([text for _, text in (*templates, *phrases)]), NOT_ALPHANUMERIC)
+        texts = pa.array([text for _, text in (*templates, *phrases)], pa.string())
+        words = split_words(texts, NOT_ALPHANUMERIC)
         numbered = words.values.dictionary_encode()
         spelled = np.split(numbered.indices.to_numpy().astype(np.int64), words.bounds[1:-1])
         notices, short = spelled[: len(templates)], spelled[len(templates) :]

@@ -65,7 +65,7 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``rare_counts`` (word, n) has the words outside the lexicon; ``mass`` is the smoothed total."""
+    """``rare_counts`` (word, n) has the words outside the lexicon; ``mass`` is the smoothed sum."""
 
     lexicon: Lexicon
     maxent: MaxEnt
@@ -97,7 +97,8 @@ def train(
     mass = n_tokens + SMOOTHING * (n_types + 1)
 
     listable = f"word != '{_END}' AND octet_length(word) <= {_LONGEST_LISTED_BYTES}"
-    is_listed = f"word = '{_END}' OR {listable} AND n > {_cutoff(counts.where(listable), listed_words)}"
+    cutoff = _cutoff(counts.where(listable), listed_words)
+    is_listed = f"word = '{_END}' OR {listable} AND n > {cutoff}"
     listed = counts.where(is_listed).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     frequent = listed.filter(pc.field("word") != _END)
     words = pa.concat_arrays([pa.array([_END]), *frequent["word"].cast(pa.string()).chunks])

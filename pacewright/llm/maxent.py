@@ -75,7 +75,11 @@ class MaxEnt:
         return lifts
 
     def learn(
-        self, histories: np.ndarray, slots: np.ndarray, uses: np.ndarray, random: np.random.Generator
+        self,
+        histories: np.ndarray,
+        slots: np.ndarray,
+        uses: np.ndarray,
+        random: np.random.Generator,
     ) -> None:
         """One pass of minibatch gradient ascent, which adds to the ``uses`` of each row.
 

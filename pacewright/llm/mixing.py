@@ -75,7 +75,7 @@ class Mix:
         self._units = _draw(targets.join(units, ["pool"], by="document"), preference, seed)
 
     def plan(self) -> DataFrame:
-        """Per input row: id, source, ``size``, ``source_size``, ``target``, ``taken``, ``copies``."""
+        """Each row's ``size``, ``copies`` and words ``taken``, beside its source's figures."""
         return self._units.withColumn("row", F.explode(F.sequence(F.lit(1), "n_rows"))).select(
             F.col("document.id").alias(self._id_column),
             "size",
@@ -143,7 +143,7 @@ def _draw(units: DataFrame, preference: Callable[[Column], Column], seed: int) -
 
 
 def _with_shares(claims: DataFrame, claimant: str) -> DataFrame:
-    """Add ``share``: the ``supply`` of a ``pool`` split by ``weight``, with none above its ``room``.
+    """Add ``share``: the ``supply`` of a ``pool`` split by ``weight``, none above its ``room``.
 
     Each pass raises the pool's level of supply per weight to what the claims with room can absorb.
     It is Newton's method on a concave, piecewise linear sum, and exact once no further claim fills.

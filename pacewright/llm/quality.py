@@ -104,8 +104,8 @@ def _judged(rows: DataFrame, limits: Limits) -> DataFrame:
             "n_chars",
             "xxhash64(text) AS digest",
             "transform(classes, n -> try_divide(n, n_chars)) AS char_shares",
-            f"transform(array_append(uses, n_words - {_total('uses')}), n -> try_divide(n, n_words))"
-            " AS word_shares",
+            f"transform(array_append(uses, n_words - {_total('uses')}),"
+            " n -> try_divide(n, n_words)) AS word_shares",
         )
     )
     compared = with_evaluated(
@@ -157,7 +157,7 @@ def _with_references(measured: DataFrame, min_docs: int) -> DataFrame:
 
 
 def _with_histograms(rows: DataFrame) -> DataFrame:
-    """Add ``words``, the sizes, and the counts of the ``classes`` and of the common words' ``uses``.
+    """Add ``words``, the sizes, and the counts of ``classes`` and of the common words' ``uses``.
 
     Both are counted on what is left after a first cut: of a-z, and of the long words.
     """

@@ -130,7 +130,8 @@ def fit_tagger(
             entries = np.array([np.nonzero(numbers >= 0)[1], numbers[numbers >= 0]], np.int32)
             yield [[x.tobytes()] for x in (entries, tokens.is_first, tokens.inside(batch["spans"]))]
 
-    chains = stage(per_partition(examples, to_numbers, "entries binary, firsts binary, tags binary"))
+    schema = "entries binary, firsts binary, tags binary"
+    chains = stage(per_partition(examples, to_numbers, schema))
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -31,7 +31,8 @@ WITH phrases (label, words) AS (
     FROM documents
 ), places AS (
     SELECT doc_id, label,
-           unnest([i FOR i IN range(len(t.words)) IF t.words[i + 1:i + len(p.words)] = p.words]) AS i
+           unnest([i FOR i IN range(len(t.words)) IF t.words[i + 1:i + len(p.words)] = p.words])
+               AS i
     FROM texts t JOIN phrases p ON list_has_all(t.words, p.words)
 )
 SELECT doc_id, any_value(len(words)) AS n_words, count(i) AS n_base,
@@ -62,7 +63,7 @@ QUALITY_MEASURES = r"""
 WITH texts AS (
     SELECT doc_id, coalesce(text, '') AS body,
            regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-           [x FOR x IN string_split(body, chr(10)) IF regexp_matches(x, '[^\x20\x09-\x0D]')] AS lines
+           [x FOR x IN split(body, chr(10)) IF regexp_matches(x, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), numbered AS (
     SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS i FROM texts

@@ -175,7 +175,7 @@ def _find_cues(examples: DataFrame) -> pa.StringArray:
             features = tokens.table(numbered.indices).take(types, axis=1)
             owners, features = _limited((owners << 32 | features)[features >= 0], 2)
             toxic = batch["toxic"].to_numpy()[owners]
-            yield numbered.dictionary, np.bincount(features, toxic), np.bincount(features, 1 - toxic)
+            yield numbered.dictionary, *(np.bincount(features, own) for own in (toxic, 1 - toxic))
 
     # Long texts are likelier to hold any word, so chance is the toxic share of all text.
     chance = examples.selectExpr("try_divide(sum(toxic * len(text)), sum(len(text)))").first()[0]

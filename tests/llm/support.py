@@ -47,7 +47,8 @@ def documents(spark, texts, ids=None, **columns):
         "doc_id": pa.array(range(len(texts)) if ids is None else ids, pa.int64()),
         "text": pa.array(texts, pa.string()),
     }
-    for name, values in {"lang": ["en"] * len(texts), "source": ["web"] * len(texts), **columns}.items():
+    defaults = {"lang": ["en"] * len(texts), "source": ["web"] * len(texts)}
+    for name, values in (defaults | columns).items():
         table[name] = pa.array(values, pa.string())
     return spark.createDataFrame(pa.table(table)).coalesce(3)
 

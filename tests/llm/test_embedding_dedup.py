@@ -1,7 +1,6 @@
 from itertools import product
 
 import numpy as np
-import pytest
 
 from pacewright.llm import embedding_dedup, queries
 from pacewright.llm.cap_filters import CapCode

@@ -26,9 +26,10 @@ LAYOUTS = {
     f'<div class="post-body">{ARTICLE}</div><div class="sidebar"><p>{OTHER}</p></div></div>',
     "unnamed": f"<div>{MENU}</div><div>{ARTICLE}</div><div>{COMMENTS}</div><div>© Site</div>",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<td><p>{OTHER}<tr><td>© Site</table>",
-    "interrupted": f'<article><header><h1>Title</h1><p>By someone</p></header><p>{ONE}<div class="ad">'
+    "interrupted": f"<article><header><h1>Title</h1><p>By someone</p></header><p>{ONE}"
+    '<div class="ad">'
     f"{OTHER}</div><p>Short<form>Sign up <button>now</button></form><p>{TWO}{MENU}</article>",
-    "unseen": f"<title>Site</title><style>p{{}}</style><article>{ARTICLE}<script>'<p>no</p>'</script>"
+    "unseen": f"<title>Site</title><style>p{{}}</style><article>{ARTICLE}<script>'<p>no'</script>"
     f'<!-- <p>no</p> --><p hidden>{OTHER}</p><p style="display: none">{OTHER}</p></article>',
     "form around all": f"<form><div>{MENU}</div><div>{ARTICLE}</div></form>",
     "line breaks": f"<div>{MENU}</div><div><h1>Title</h1>{ONE}<br><br>Short<br> <br/>{TWO}</div>",

@@ -25,7 +25,8 @@ def test_reworded_notices_are_found_and_relatives_are_not(spark):
         "# Redistribution and use in source and object forms, with or without\n"
         "# modification, are permitted provided that the following conditions are met:"
     )
-    texts = [f"{prose(1, 900)} {wrapped} {prose(2)}", "Under CC BY-NC 4.0. MIT license", prose(3), None]
+    quoting = f"{prose(1, 900)} {wrapped} {prose(2)}"
+    texts = [quoting, "Under CC BY-NC 4.0. MIT license", prose(3), None]
     docs = documents(spark, texts + texts[:1], [1, 2, None, 4, 1])
     assert scan_licenses(docs).orderBy("doc_id").select("labels", "score").collect() == [
         ("", 0),

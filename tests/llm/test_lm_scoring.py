@@ -26,10 +26,8 @@ def test_odd_texts_and_clashing_columns(spark, tmp_path):
 
 def test_words_outside_the_lexicon_count_the_same(spark):
     docs = documents(spark, [*map(prose, range(12)), prose(0)], [None, *range(11), None])
-    small, large = (
-        rows_of(lm_scoring.score(docs, lm_scoring.train(docs.limit(8), listed_words=n)).drop("score"))
-        for n in (5, 5000)
-    )
+    models = (lm_scoring.train(docs.limit(8), listed_words=n) for n in (5, 5000))
+    small, large = (rows_of(lm_scoring.score(docs, model).drop("score")) for model in models)
     assert len(small) == 13
     assert_same_rows(small, large)
 

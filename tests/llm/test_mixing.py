@@ -32,7 +32,8 @@ def assert_meets_targets(plan, docs):
     targets = plain_targets(sizes)
     assert len(plan) == docs.count()
     for row in plan:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken == row.copies * row.size <= 3 * row.size
         taken[row.source] += row.taken
         largest[row.source] = max(largest[row.source], row.size)

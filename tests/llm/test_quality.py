@@ -30,7 +30,8 @@ def test_sample_matches_sql_and_the_labels(spark, sample_dir):
 
 def test_odd_texts_and_clashing_columns(spark):
     window = "a b c d e f g h i "
-    repetitive = ["w " * 8, "w " * 9, f"{window}x {window}", "x\n \n\nx\n \nx \nx", prose(1, 9000) * 2]
+    lines = "x\n \n\nx\n \nx \nx"
+    repetitive = ["w " * 8, "w " * 9, f"{window}x {window}", lines, prose(1, 9000) * 2]
     at_the_limit = [window + " ".join(map(str, range(n))) + " " + window for n in (41, 42)]
     docs = documents(spark, ODD_TEXTS + repetitive + at_the_limit)
     assessed = quality.assess(with_clashing_columns(docs))

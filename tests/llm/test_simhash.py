@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -57,7 +58,7 @@ def test_one_row_of_each_group_stays_despite_repeats_and_null_ids(spark):
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     expected = [(3, prose(1)), (None, prose(2)), (3, prose(3)), (8, "")]
-    assert sorted(map(tuple, kept.select("doc_id", "text").collect()), key=str) == sorted(expected, key=str)
+    assert Counter(kept.select("doc_id", "text").collect()) == Counter(expected)
 
 
 def test_no_documents(spark):
@@ -79,7 +80,8 @@ def test_splitting_crowded_buckets_loses_no_link(spark):
     nodes = sorted({(0x5DEECE66D ^ flip) - 2**63 for flip in flips})
     edges = simhash.spanning_links(frame(spark, "node bigint", zip(nodes)), 2, bucket_size=8)
     roots = dict(zip(*components.stars(np.array(edges.collect()).T)))
-    expected = smallest_reachable(nodes, lambda a, b: ((nodes[a] ^ nodes[b]) % 2**64).bit_count() <= 2)
+    bits = [node % 2**64 for node in nodes]
+    expected = smallest_reachable(nodes, lambda a, b: (bits[a] ^ bits[b]).bit_count() <= 2)
     assert [roots.get(node, node) for node in nodes] == expected
     assert 1 < len(set(expected)) < len(nodes)
 

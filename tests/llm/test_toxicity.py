@@ -32,7 +32,8 @@ def model(spark):
     copies = [f"{insulting(5)} Harmless harmless {n}" for n in range(100)]
     texts = [*map(prose, range(1000, 1200)), *map(insulting, range(30)), *copies, None]
     labels = [(n, int(n >= 200)) for n in range(len(texts))] + [(1, None), (None, 1), (200, 0)]
-    return toxicity.fit(with_clashing_columns(documents(spark, texts)), frame(spark, LABELS, labels))
+    docs = with_clashing_columns(documents(spark, texts))
+    return toxicity.fit(docs, frame(spark, LABELS, labels))
 
 
 def test_forward_backward_equals_enumeration():

@@ -14,7 +14,7 @@ RULES = "host string, path string, verdict string"
 
 # Made-up addresses, many of them malformed on purpose.
 ODD_URLS = [
-    *(None, "", "example.org/es/", "://", "http://org", "http://org/", "HTTP://WWW.Example.ORG/es/X"),
+    *(None, "", "example.org/es/", "://", "http://org", "http://org/", "X://WWW.Example.ORG/es/X"),
     *("http://badexample.org/es/", "http://example.org/ES/", "http://example.org:80/es/"),
     *("http://example.org?x=/es/", "http://a.example.org/en/1#/es/", "http://É.com/de/\nx"),
     *("x://.com/de/?next=http://org/", "http://example.org./es/", "http://com.net/de/"),
