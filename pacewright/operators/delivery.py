@@ -85,7 +85,7 @@ def forecast_delivery(day_errors: DataFrame, ts: str) -> DataFrame:
     """Where each key's business day will end if it keeps its pace, as seen at one of its ticks.
 
     The pace is the latest reported count over the target at that tick. A key with no report has
-    sent nothing, and one of which nothing was due yet is taken to be on plan. The pace is applied to
+    sent nothing, and one of which nothing was due yet counts as on plan. The pace is applied to
     the rest of the target curve. ``runs_out_ts`` is the tick at which the budget was first spent,
     or else the first later one at which the projection reaches the budget then planned.
     """

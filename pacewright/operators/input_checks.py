@@ -137,7 +137,7 @@ def tick_coverage(
 def audit_snapshots(state: DataFrame, max_loss: float = 0.5) -> DataFrame:
     """Faults in each snapshot of a controller. One that lost most keys at once looks broken off.
 
-    A key is in conflict if its rows differ in any value, since the next step reads more than the dual.
+    A key is in conflict if its rows differ in any value: the next step reads more than the dual.
     """
     stamps = distinct_stamps(state)
     values = f"struct({', '.join(state.drop('ts', *KEY).columns)})"

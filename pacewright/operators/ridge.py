@@ -63,7 +63,7 @@ def search_penalties(
 
 
 def train_click_predictor(feedback: DataFrame, dim: int = DIM) -> DataFrame:
-    """``param_theta`` per arm and pooled, shrunk by the penalty that does best on held-out messages.
+    """``param_theta`` per arm and pooled, shrunk by the best penalty on held-out messages.
 
     They are held out by a hash of their id, which works for any number of batches. Of penalties
     that do equally well the strongest wins, as it does where there is nothing to validate on.

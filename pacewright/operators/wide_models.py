@@ -60,7 +60,7 @@ def confidence_widths(embeddings: DataFrame, length: int) -> DataFrame:
     """``sqrt(x' inverse(A) x)`` for every embedding, where A is its label's design matrix.
 
     ``x`` is 1 followed by the embedding. Rows are multiplied out where they are read, and only the
-    partial matrices are summed across tasks. Then a label's rows are cut into shards of bounded size
+    partial matrices are summed across tasks. Then a label's rows are cut into bounded shards
     that meet its inverse, so a matrix travels once per shard and not once per row.
     """
     dim = length + 1

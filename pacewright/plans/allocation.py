@@ -103,7 +103,8 @@ def read_menu(state: StateView, tick: str) -> DataFrame:
 
 def write_send_list(priced_offers: DataFrame, tick: str, folder: Folder) -> DataFrame:
     """Replace a tick's send list by each user's best offer, and return it as stored."""
-    lists = SnapshotTable(folder / "send_list", f"{allocation.SEND_SCHEMA}, score double, ts string")
+    schema = f"{allocation.SEND_SCHEMA}, score double, ts string"
+    lists = SnapshotTable(folder / "send_list", schema)
     offers = allocation.prioritise(priced_offers)
     lists.write_snapshot(allocation.best_offer_per_user(offers, "score"), tick)
     return lists.snapshot(tick).drop("ts")

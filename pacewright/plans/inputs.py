@@ -63,7 +63,7 @@ def checked_pacing_inputs(
     *further: str,
     config: str | None = None,
 ) -> PacingInputs:
-    """One controller's inputs, with its own plan, after checking them and any ``further`` tables."""
+    """One controller's inputs, with its own plan, after checking them and ``further`` tables."""
     data_dir = seen_by(data_dir, controller.name)
     check_schemas(spark, data_dir, "delivery_plan", "consumption", *further)
     return read_pacing_inputs(spark, data_dir, config)

@@ -22,7 +22,9 @@ _PLAN_SLOTS = f"{SCHEMAS['delivery_plan']}, n_rows bigint, conflict boolean"
 
 
 @job
-def feedback_load(spark: SparkSession, data_dir: DataDir, *, state_dir: str | None = None) -> DataFrame:
+def feedback_load(
+    spark: SparkSession, data_dir: DataDir, *, state_dir: str | None = None
+) -> DataFrame:
     """Load feedback by batch with numeric features, quarantine the rest and report on both."""
     (feedback,) = read_checked(spark, data_dir, "feedback", tracking=True)
     folder = state_folder(spark, state_dir)
@@ -92,7 +94,9 @@ def consumption_upsert(
 
 
 @job
-def reach_rollup(spark: SparkSession, data_dir: DataDir, *, state_dir: str | None = None) -> DataFrame:
+def reach_rollup(
+    spark: SparkSession, data_dir: DataDir, *, state_dir: str | None = None
+) -> DataFrame:
     """Derive the controllers' consumption input: users reached so far, per key and tick."""
     (feedback,) = read_checked(spark, data_dir, "feedback", tracking=True)
     counts = reach.running_reach(feedback)

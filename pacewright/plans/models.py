@@ -89,7 +89,11 @@ def linucb_wide_update(
 
 @job
 def linucb_catch_up(
-    spark: SparkSession, data_dir: DataDir, *, tick: str = CATCH_UP_TICK, state_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    tick: str = CATCH_UP_TICK,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """Fold in every batch that the previous snapshot has not seen, each exactly once.
 
@@ -107,7 +111,11 @@ def linucb_catch_up(
 
 @job
 def linucb_first_run(
-    spark: SparkSession, data_dir: DataDir, *, tick: str = CATCH_UP_TICK, state_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    tick: str = CATCH_UP_TICK,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """Create the model table of a new installation and train it on all feedback so far."""
     DEFAULT_CLOCK.tick(tick)
@@ -130,7 +138,9 @@ def linucb_backfill(
 
 
 @job
-def model_import(spark: SparkSession, data_dir: DataDir, *, state_dir: str | None = None) -> DataFrame:
+def model_import(
+    spark: SparkSession, data_dir: DataDir, *, state_dir: str | None = None
+) -> DataFrame:
     """Convert the text model history to the typed state table, and list every entry as stored."""
     (stored,) = read_checked(spark, data_dir, "linucb_state")
     state = ModelState(state_folder(spark, state_dir))
@@ -167,7 +177,11 @@ def model_repair(
 
 @job
 def model_export(
-    spark: SparkSession, data_dir: DataDir, *, tick: str = CATCH_UP_TICK, state_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    tick: str = CATCH_UP_TICK,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """Train models on all feedback so far and store them in the serving side's text layout.
 
@@ -176,7 +190,8 @@ def model_export(
     """
     DEFAULT_CLOCK.tick(tick)
     catalog, feedback = read_checked(spark, data_dir, "template_catalog", "feedback")
-    sums, no_models = arm_sums(between(feedback, through=tick)), local_frame(spark, [], MODEL_SCHEMA)
+    sums = arm_sums(between(feedback, through=tick))
+    no_models = local_frame(spark, [], MODEL_SCHEMA)
     trained = linucb_step(at_stamp(catalog, tick), sums, no_models).withColumn("ts", F.lit(tick))
     folder = state_folder(spark, state_dir) / "linucb_export"
     return _export(trained, tick, folder).drop("inv00", "b0")
@@ -202,7 +217,7 @@ def snapshot_export(
 
 
 def _export(models: DataFrame, tick: str, folder: Folder) -> DataFrame:
-    """Replace a tick of an export table, and return it with some numbers read back from the text."""
+    """Replace a tick of an export table, and return it with numbers read back from the text."""
     exported = SnapshotTable(folder, SCHEMAS["linucb_state"])
     exported.write_snapshot(export_models(models), tick)
     firsts = {"a00": "param_a", "inv00": "param_ani", "b0": "param_b"}

@@ -61,7 +61,7 @@ def scheduled_refresh(
 
     The controllers step at each tick that has a plan. The click models step only at catalog
     versions, with the feedback they have not seen. Each table records how far it got, so a later
-    run skips what is done. Finally old snapshots expire, and the job reports on those that are left.
+    run skips what is done. Finally old snapshots expire, and the job reports on those left.
     """
     first, last = DEFAULT_CLOCK.tick(tick), DEFAULT_CLOCK.tick(last_tick)
     if last_tick < tick:
@@ -93,7 +93,7 @@ def scheduled_refresh(
 def serving_cycle(
     spark: SparkSession, data_dir: DataDir, *, tick: str = PACING_TICK, state_dir: str | None = None
 ) -> DataFrame:
-    """Take one tick from inputs to messages: refresh the state, publish prices, write the send list.
+    """Take one tick from inputs to messages: refresh, publish the prices and write the send list.
 
     The click models run every catalog version that they have missed. Each stage starts from what
     was stored before the tick, so after a stop the job is run again and applies nothing twice.
@@ -132,11 +132,15 @@ def serving_cycle(
 
 @job
 def parameter_refresh(
-    spark: SparkSession, data_dir: DataDir, *, tick: str = REFRESH_TICK, state_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    tick: str = REFRESH_TICK,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """Refresh both controllers and the click models for a tick, and report what was written.
 
-    Run it only at ticks that have a catalog version and a new feedback batch. At any other, all arms
+    Run it only at ticks with a catalog version and a new feedback batch. At any other, all arms
     lose their models and the last batch counts twice; ``scheduled_refresh`` is safe at every tick.
 
     The tick, the schemas and the config are checked before any write. Each update starts from the

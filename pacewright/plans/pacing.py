@@ -40,7 +40,9 @@ def knapsack_update(
 
 
 @job
-def pid_backfill(spark: SparkSession, data_dir: DataDir, *, state_dir: str | None = None) -> DataFrame:
+def pid_backfill(
+    spark: SparkSession, data_dir: DataDir, *, state_dir: str | None = None
+) -> DataFrame:
     """Rebuild the PID controller's whole history from empty state, for all configured buckets."""
     inputs = checked_pacing_inputs(spark, data_dir, PID)
     return ControllerState(PID, state_folder(spark, state_dir)).backfill(inputs)

@@ -46,7 +46,9 @@ def tick_coverage(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 
 @job
-def state_audit(spark: SparkSession, data_dir: DataDir, *, state_dir: str | None = None) -> DataFrame:
+def state_audit(
+    spark: SparkSession, data_dir: DataDir, *, state_dir: str | None = None
+) -> DataFrame:
     """Check both controllers' stored snapshots, to find the tick from which to restart."""
     state = StateView(spark, data_dir, state_dir)
     pid, knapsack = (
@@ -65,7 +67,9 @@ def delivery_reconciliation(spark: SparkSession, data_dir: DataDir) -> DataFrame
 
 
 @job
-def delivery_forecast(spark: SparkSession, data_dir: DataDir, *, tick: str = PACING_TICK) -> DataFrame:
+def delivery_forecast(
+    spark: SparkSession, data_dir: DataDir, *, tick: str = PACING_TICK
+) -> DataFrame:
     """Project each key's delivery to the end of the business day, and when its budget runs out."""
     inputs = read_pacing_inputs(spark, data_dir)
     today = inputs.clock.ticks_steered_by(inputs.clock.tick(tick).plan_day)

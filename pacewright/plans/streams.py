@@ -156,7 +156,8 @@ def live_allocation(
     decision per candidate.
     """
     DEFAULT_CLOCK.tick(tick)
-    check_schemas(spark, data_dir, "send_candidates", "knapsack_state", *_MODEL_INPUTS, tracking=True)
+    tables = ("send_candidates", "knapsack_state", *_MODEL_INPUTS)
+    check_schemas(spark, data_dir, *tables, tracking=True)
     pacing = checked_pacing_inputs(spark, data_dir, KNAPSACK)
     folder = state_folder(spark, state_dir)
     prices = PacingStream(KNAPSACK, pacing, folder, tick)

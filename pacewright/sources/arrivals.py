@@ -13,7 +13,9 @@ from pacewright.sources.tables import SCHEMAS, DataDir, table_path
 BATCH_BYTES = 16 * 2**30
 
 
-def follow(data_dir: DataDir, name: str, memory: Folder, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def follow(
+    data_dir: DataDir, name: str, memory: Folder, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """An input as a stream of its files, read in place. None is skipped for being old.
 
     Spark knows a file by its name alone. A table that is one file could only grow by being

@@ -44,7 +44,9 @@ SCHEMAS = {
         "impression_id bigint, template_id string, feature string, is_clicked bigint, "
         "job_id bigint, propensity double, ts string"
     ),
-    "wide_state": "template_id string, param_a string, param_b string, param_theta string, ts string",
+    "wide_state": (
+        "template_id string, param_a string, param_b string, param_theta string, ts string"
+    ),
 }
 
 # Columns that reports and allocation use, but that the controller and model updates do without.
@@ -99,7 +101,9 @@ def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def table_stamps(spark: SparkSession, data_dir: DataDir, name: str, column: str = "ts") -> list[str]:
+def table_stamps(
+    spark: SparkSession, data_dir: DataDir, name: str, column: str = "ts"
+) -> list[str]:
     """The stamps or days of an input: from its partition folders, or by a scan if it has none."""
     listed = _listed(spark, data_dir, name, column)
     return listed or distinct_stamps(read_table(spark, data_dir, name), column)
@@ -134,7 +138,9 @@ def read_checked(
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def check_schemas(spark: SparkSession, data_dir: DataDir, *names: str, tracking: bool = False) -> None:
+def check_schemas(
+    spark: SparkSession, data_dir: DataDir, *names: str, tracking: bool = False
+) -> None:
     """Fail on a missing or mistyped column, for which a declared schema would just give nulls.
 
     Jobs that store their result do this first, at the price of one look at a file footer per table.

@@ -42,7 +42,7 @@ class ControllerState(SnapshotTable):
             self.replace(self.controller.history(inputs, ticks, self._start_for(ticks[0])))
 
     def run_through(self, inputs: PacingInputs, first: Tick, last: Tick) -> None:
-        """Replace the snapshots of a span. Its ticks that find no plan rows are left without one."""
+        """Replace the snapshots of a span. Ticks that find no plan rows are left without one."""
         plan = inputs.plan.where(f"ds BETWEEN '{first.plan_day}' AND '{last.plan_day}'")
         inputs = replace(inputs, plan=plan)
         ticks = [tick for tick in self.controller.ticks(inputs) if first.ts <= tick.ts <= last.ts]

@@ -20,7 +20,7 @@ def rejected_schema(log: str = "feedback") -> str:
 
 
 class ModelState(SnapshotTable):
-    """A model table within a state folder, and beside it the rows of its ``log`` that were unusable."""
+    """A model table within a state folder, and beside it the unusable rows of its ``log``."""
 
     def __init__(
         self, folder: Folder, dim: int = DIM, table: str = "linucb_state", log: str = "feedback"
@@ -46,8 +46,10 @@ class ModelState(SnapshotTable):
         """Update with the given feedback, whatever the models have seen before."""
         self._update(catalog, batch, ts, *self.start_for(ts))
 
-    def run_versions(self, catalog: DataFrame, feedback: DataFrame, versions: Sequence[str]) -> None:
-        """:meth:`fold_waiting_batches` at each of some successive catalog versions, in one query."""
+    def run_versions(
+        self, catalog: DataFrame, feedback: DataFrame, versions: Sequence[str]
+    ) -> None:
+        """:meth:`fold_waiting_batches` at successive catalog versions, in one query."""
         if not versions:
             return
         previous, mark = self.start_for(versions[0])

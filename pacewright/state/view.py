@@ -37,7 +37,9 @@ class StateView:
             return table.read()
         return _typed(name, read_table(self.spark, self.data_dir, name))
 
-    def newest(self, name: str, *, before: str | None = None, through: str | None = None) -> DataFrame:
+    def newest(
+        self, name: str, *, before: str | None = None, through: str | None = None
+    ) -> DataFrame:
         """The newest snapshot strictly ``before`` or at most ``through`` a stamp."""
         if table := self.own_table(name):
             return table.snapshot(table.newest(before, through=through))

@@ -87,8 +87,9 @@ class Dispatcher:
             return
         models, prices = self._models.partitions(), self._prices.partitions()
         queued = format_stamp(floor_to(seconds_of("queued_at"), TICK_SECONDS))
+        now = max([self._first_tick, *prices])
         batch, seen = materialize_measured(
-            batch.selectExpr("*", f"coalesce({queued}, '{max([self._first_tick, *prices])}') AS tick"),
+            batch.selectExpr("*", f"coalesce({queued}, '{now}') AS tick"),
             "collect_set(tick) AS ticks",
         )
         if not seen["ticks"]:
@@ -131,7 +132,8 @@ def _with_decisions(batch: DataFrame, offers: DataFrame, earlier: DataFrame) ->
     firsts = Lookup(aggregate(offers, user_day, first))
     served = firsts.join(earlier.where("decision = 'send'"), user_day)
     users = firsts.rows.join(served.selectExpr(*user_day, "true AS served"), user_day, "left")
-    judged = batch.join(offers.select("candidate_id", "template_id", "priority"), "candidate_id", "left")
+    chosen = offers.select("candidate_id", "template_id", "priority")
+    judged = batch.join(chosen, "candidate_id", "left")
     decision = """
         CASE WHEN priority IS NULL THEN 'ineligible'
              WHEN served OR NOT (queued_at <=> first.queued_at) THEN 'already_served'

@@ -522,7 +522,7 @@ def scheduled_refresh(rows, data_dir):
     for row in duck(data_dir, f"SELECT DISTINCT ts FROM linucb_state WHERE ts < '{RESTART}'"):
         history[row["ts"]] = text_models(data_dir, "linucb_state", f"{row['ts']}0")[1]
     thetas = {
-        ts: ([theta[0] for *_, theta in own.values()], own["ALL"][0][0, 0] if "ALL" in own else None)
+        ts: ([model[2][0] for model in own.values()], own["ALL"][0][0, 0] if "ALL" in own else None)
         for ts, own in history.items()
     }
     assert_same_rows(rows, expected + left("linucb_state", "20241022210000", thetas))

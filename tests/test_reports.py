@@ -41,6 +41,7 @@ def test_fatigue_counts_messages_within_a_quarter_hour(spark):
 
 
 def test_rows_that_differ_only_in_their_weight_are_a_conflict(spark):
-    rows = [(1, 10, 5, theta, 0.1, 2.0, "1") for theta in (0.5, 0.25)] + [(2, 10, 5, 1.0, 0.0, None, "1")] * 2
+    rows = [(1, 10, 5, theta, 0.1, 2.0, "1") for theta in (0.5, 0.25)]
+    rows += [(2, 10, 5, 1.0, 0.0, None, "1")] * 2
     audit = audit_snapshots(frame(spark, "knapsack_state", rows))
     assert audit.select("n_keys", "n_conflicts", "n_unpriced").first() == (2, 1, 1)

@@ -1,5 +1,7 @@
 """Batch jobs that store something: bad arguments, second runs and runs that stop midway."""
 
+from itertools import pairwise
+
 import pytest
 
 from pacewright.functions.clock import DEFAULT_CLOCK
@@ -180,7 +182,7 @@ def test_a_finished_restart_is_not_resumed(spark, tmp_path, folder):
 def test_catch_up_without_new_batches_reports_the_previous_snapshot(spark, tmp_path, folder):
     log = [{"template_id": "a:s", "feature": "1,1", "ts": "20241105210000"}]
     data_dir = write_tables(tmp_path / "data", feedback=log)
-    for tick, covered in (("20241105211500", "20241105210000"), ("20241105213000", "20241105211500")):
+    for covered, tick in pairwise(["20241105210000", "20241105211500", "20241105213000"]):
         result = models.linucb_catch_up(spark, data_dir, tick=tick, state_dir=folder.path)
         assert result.select("a00", "feedback_ts").collect() == [(2, covered)]
 

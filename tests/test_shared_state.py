@@ -68,7 +68,8 @@ def test_dividing_the_ticks_among_refreshes_changes_nothing(spark, one_day_dir,
 
 def test_each_controller_can_have_its_own_plan(spark, tmp_path):
     def plan(jobs):
-        slots = [(job, 9, 5, "20241031", *slot) for job in range(jobs) for slot in ((20, 0), (23, 45))]
+        times = ((20, 0), (23, 45))
+        slots = [(job, 9, 5, "20241031", *time) for job in range(jobs) for time in times]
         return write_tables(tmp_path / str(jobs), delivery_plan=slots)
 
     inputs = Locations(plan(1), {"knapsack_plan": table_path(plan(3), "delivery_plan")})

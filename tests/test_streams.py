@@ -50,7 +50,7 @@ def test_added_files_count_once_even_if_their_batch_is_repeated_after_a_stop(
     arrive(earlier, inputs, source)
     job(spark, inputs, state_dir=folder.path)
     arrive(later, inputs, source)
-    with stop_after(PartitionedTable, "replace", when=lambda to, *_: to.folder.path.endswith(table)):
+    with stop_after(PartitionedTable, "replace", when=lambda t, *_: t.folder.path.endswith(table)):
         job(spark, inputs, state_dir=folder.path)
     assert_same_rows(rows_of(job(spark, inputs, state_dir=folder.path)), stated(one_day_dir, name))
 
@@ -72,7 +72,8 @@ def test_snapshots_follow_reports_in_any_order(spark, one_day_dir, tmp_path, fol
 
 
 def test_partitioned_feedback_may_arrive_in_any_order(spark, one_day_dir, tmp_path, folder):
-    log, inputs = read_table(spark, one_day_dir, "feedback"), inbox(one_day_dir, tmp_path, "feedback")
+    log = read_table(spark, one_day_dir, "feedback")
+    inputs = inbox(one_day_dir, tmp_path, "feedback")
     for straggling in ("NOT", ""):
         arrived = log.where(f"{straggling} (ts < '20241103100000' AND impression_id % 2 = 0)")
         arrived.write.mode("append").partitionBy("ts").parquet(table_path(inputs, "feedback"))
@@ -102,7 +103,8 @@ def test_equal_batches_write_equally_many_rows(spark, tmp_path, folder, monkeypa
         template_catalog=[(1, 0, "a", "s", "20241103090000")],
         knapsack_state=[(1, 10, 5, 0.5, 0.1, 2.0, "20241103090000")],
     )
-    inputs, shared = inbox(data_dir, tmp_path, source), {"job_id": 1, "iscons": 10, "feature": "1,1"}
+    inputs = inbox(data_dir, tmp_path, source)
+    shared = {"job_id": 1, "iscons": 10, "feature": "1,1"}
     for users in (range(start, start + 20) for start in range(0, 200, 20)):
         rows = [shared | {"user_id": n, "candidate_id": n, "sent_at": SENT} for n in users]
         arrive(frame(spark, source, rows), inputs, source)
