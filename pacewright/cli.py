@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from pacewright.plans.registry import Job, all_jobs
 from pacewright.session import local_session
-from pacewright.sources.tables import Locations
+from pacewright.sources.tables import INPUTS, Locations
 
 _OPTIONS = {
     # A scheduler that forgets the tick must not silently rewrite the default one.
@@ -37,15 +37,21 @@ def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentPars
     return parser
 
 
-def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None,
+    jobs: Mapping[str, Job] | None = None,
+    inputs: Sequence[str] = INPUTS,
+) -> None:
     jobs = jobs or all_jobs()
     parser = build_parser(jobs)
     options = vars(parser.parse_args(argv))
     name, output, cores = options.pop("job"), options.pop("output"), options.pop("local")
+    tables = dict(options.pop("table") or ())
+    if unknown := sorted(tables.keys() - inputs):
+        parser.error(f"no input table is called {', '.join(unknown)}")
+    options["data_dir"] = Locations(options["data_dir"], tables)
     spark = local_session(cores) if cores else SparkSession.builder.appName(name).getOrCreate()
     try:
-        if tables := options.pop("table"):
-            options["data_dir"] = Locations(options["data_dir"], dict(tables))
         result = jobs[name](spark, **options)
     except (ValueError, FileExistsError) as refusal:
         parser.exit(2, f"{name}: {refusal}\n")

@@ -57,7 +57,8 @@ TRACKING_COLUMNS = {
     "wide_feedback": ("impression_id", "job_id", "propensity"),
 }
 
-_OWN_PLANS = ("pid_plan", "knapsack_plan")
+# The inputs that can be given a location.
+INPUTS = (*SCHEMAS, "pid_plan", "knapsack_plan")
 
 
 class SchemaError(ValueError):
@@ -74,10 +75,6 @@ class Locations:
     folder: str
     tables: Mapping[str, str]
 
-    def __post_init__(self):
-        if unknown := set(self.tables) - {*SCHEMAS, *_OWN_PLANS}:
-            raise ValueError(f"no input table is called {', '.join(sorted(unknown))}")
-
 
 DataDir = str | Locations
 
