@@ -19,6 +19,7 @@ from pacewright.operators.skew import Lookup
 from pacewright.sources.folders import materialize
 
 _RANDOM_BITS = 52
+_CLOSING_CANDIDATES = 32
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float], *, source: str = "source") -> DataFrame:
@@ -136,10 +137,34 @@ def _draw(units: DataFrame, preference: Callable[[Column], Column], seed: int) -
     ranked = _with_shares(claims, "document").select(
         *units.columns, F.coalesce(rank, F.lit(float("inf"))).alias("rank")
     )
-    sampled = "rank < double('inf') AND total_before + words / 2 < remainder"
-    return with_total_before(ranked, "pool", ["rank", "document"], "words").withColumn(
-        "copies", F.expr(f"int(if(size = 0, 0, whole + int({sampled})))")
+    ordered = with_total_before(ranked, "pool", ["rank", "document"], "words").selectExpr(
+        "*", "if(rank < double('inf'), total_before + words <= remainder, NULL) AS fits"
     )
+    closed = _closing_choice(ordered.where("NOT fits")).join(ordered, ["pool"], "left", "document")
+    sampled = "if(fits IS FALSE, array_contains(closers, total_before), fits) IS TRUE"
+    return closed.withColumn("copies", F.expr(f"int(if(size = 0, 0, whole + int({sampled})))"))
+
+
+def _closing_choice(beyond: DataFrame) -> Lookup:
+    """Per source, the ``closers`` (by ``total_before``) that fill what is left of its sample.
+
+    The first document that does not fit would overshoot. It is taken if that comes nearer to the
+    target than going on down the order with those that still fit.
+    """
+    place = "row_number() OVER (PARTITION BY pool ORDER BY total_before) AS place"
+    next_in_order = aggregate(
+        beyond.selectExpr("*", place).where(f"place <= {_CLOSING_CANDIDATES}"),
+        ["pool"],
+        "max(remainder) - min(total_before) AS gap",
+        "sort_array(collect_list(struct(total_before, words))) AS next",
+    )
+    filling = """aggregate(
+        next, struct(gap, cast(array() AS array<bigint>) AS closers),
+        (s, x) -> if(x.words > s.gap, s, struct(
+            s.gap - x.words AS gap, array_append(s.closers, x.total_before) AS closers))
+    ) AS filled"""
+    nearer = "if(next[0].words - gap < filled.gap, array(next[0].total_before), filled.closers)"
+    return Lookup(next_in_order.selectExpr("*", filling).selectExpr("pool", f"{nearer} AS closers"))
 
 
 def _with_shares(claims: DataFrame, claimant: str) -> DataFrame:

@@ -67,6 +67,13 @@ def test_documents_are_sampled_in_proportion_to_their_preference(spark):
     assert rates == {1: pytest.approx(0.15, abs=0.02), 3: pytest.approx(0.45, abs=0.02), 50: 1}
 
 
+def test_a_huge_document_at_the_cut_gives_way_to_those_that_fit(spark):
+    docs = documents(spark, ["w " * 900] + ["w " * 5] * 20)
+    weights = frame(spark, WEIGHTS, [("web", 1)])
+    mix = Mix(docs, weights, scale=0.08, preference=lambda size: size * size)
+    assert mix.plan().groupBy().sum("taken").first()[0] == 80
+
+
 def test_repeated_rows_null_ids_and_odd_weights(spark):
     docs = documents(spark, ["a b"] * 4, [1, 1, None, 2], source=["web", "web", "web", "spam"])
     weights = frame(spark, WEIGHTS, [("web", 1), ("web", 2), ("spam", None), ("absent", 9)])
