@@ -1,11 +1,10 @@
-"""A linear-chain conditional random field with two labels, and an optimizer to fit it.
+"""A linear-chain conditional random field with two labels.
 
 A labelling scores the sum of its tagged tokens' scores, plus ``coupling`` for each two tagged
 neighbours. With a bias in the token scores, that is the general two-label transition matrix.
 Many texts form one chain, which has no coupling at each text's first token.
 """
 
-from collections.abc import Callable
 from math import isqrt
 
 import numpy as np
@@ -36,41 +35,6 @@ class Posterior:
         return (self.marginals * follows)[~self._is_first].sum()
 
 
-def minimize(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
-    start: np.ndarray,
-    scales: np.ndarray,
-    evaluations: int,
-) -> np.ndarray:
-    """L-BFGS with backtracking. ``scales`` is a guess at the inverse curvature per coordinate."""
-    point, (value, gradient) = start, objective(start)
-    memory, direction = [], -scales * gradient
-    for _ in range(evaluations - 1):
-        trial, trial_gradient = objective(point + direction)
-        if not trial <= value + 1e-4 * gradient @ direction:
-            direction = direction / 3
-            continue
-        change = trial_gradient - gradient
-        if change @ direction <= 1e-9:
-            break
-        memory.append((direction, change))
-        point, value, gradient = point + direction, trial, trial_gradient
-        direction = -_inverse_curvature_times(gradient, memory, scales)
-    return point
-
-
-def _inverse_curvature_times(vector: np.ndarray, memory: list, scales: np.ndarray) -> np.ndarray:
-    shares = []
-    for step, change in reversed(memory):
-        shares.append(step @ vector / (step @ change))
-        vector = vector - shares[-1] * change
-    step, change = memory[-1]
-    vector = vector * scales * (step @ change) / (change @ (scales * change))
-    for step, change in memory:
-        vector = vector + step * (shares.pop() - change @ vector / (step @ change))
-    return vector
-
-
 def _chance(odds: np.ndarray) -> np.ndarray:
     return odds / (1 + odds)
 

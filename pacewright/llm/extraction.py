@@ -12,13 +12,16 @@ from collections.abc import Iterator
 from math import log1p, sumprod
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pacewright.llm.batches import Columns, per_row, whole_text
+from pacewright.llm.batches import Columns, per_partition, per_row, text_slices, whole_text
 from pacewright.llm.columns import with_fields
 from pacewright.llm.html_blocks import HEADINGS, TEXT_TAGS, Block, Element, Part, parse_page
 from pacewright.llm.min_cut import source_side
+from pacewright.llm.optimize import minimize
+from pacewright.sources.folders import stage
 
 _CAPACITY_UNIT = 100
 _FULL_LENGTH = 400
@@ -40,14 +43,15 @@ class Features(NamedTuple):
     in_densest_container: float
 
 
+# Set by hand for pages in general. ``fit_weights`` adapts them to pages with known main texts.
 WEIGHTS = Features(
     bias=-3.0,
     length=2.0,
-    link_share=-5.0,
+    link_share=-6.5,
     ends_sentence=0.5,
     is_headline=3.0,
     in_chrome=-15.0,
-    in_marked_content=2.5,
+    in_marked_content=3.2,
     beside_marked_content=-1.5,
     in_densest_container=3.5,
 )
@@ -73,6 +77,44 @@ def extract_main_text(
     return with_fields(pages, extractor(whole_text(html)))
 
 
+def fit_weights(
+    examples: DataFrame, *, passes: int = 20, html: str = "html", text: str = "text"
+) -> Features:
+    """Train the block classifier on pages whose main ``text`` is known, by logistic regression.
+
+    A block is content if it is a line of that text. A squared penalty pulls the weights toward the
+    defaults, which stay as they are for features that the examples lack, or without examples.
+    """
+
+    def labelled_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in text_slices(batches):
+            rows = []
+            for page, known in zip(*batch.to_pydict().values(), strict=True):
+                (blocks, elements), lines = parse_page(page), set(known.split("\n"))
+                described = zip(blocks, _features(blocks, elements), strict=True)
+                rows += [(block.text in lines, *features) for block, features in described]
+            yield list(np.array(rows, float).reshape(-1, len(WEIGHTS) + 1).T)
+
+    names = Features._fields
+    pages = examples.select(whole_text(html).alias("text"), whole_text(text).alias("known"))
+    schema = ", ".join(f"{name} double" for name in ("label", *names))
+    blocks = stage(per_partition(pages, labelled_blocks, schema))
+
+    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        odds = " + ".join(f"{weight}D * {name}" for weight, name in zip(weights, names))
+        terms = [
+            "greatest(odds, 0) + log1p(exp(-abs(odds))) - label * odds",
+            *(f"((1 + tanh(odds / 2)) / 2 - label) * {name}" for name in names),
+        ]
+        sums = (f"coalesce(sum({term}), 0D)" for term in terms)
+        loss, *gradient = blocks.selectExpr("*", f"{odds} AS odds").selectExpr(*sums).first()
+        moved = weights - WEIGHTS
+        return loss + moved @ moved / 2, gradient + moved
+
+    scales = np.full(len(WEIGHTS), 4 / (4 + blocks.count()))
+    return Features(*minimize(objective, np.array(WEIGHTS), scales, passes).tolist())
+
+
 def main_text(html: str, weights: Features = WEIGHTS, smoothness: float = 1.5) -> str:
     """The main text of one page."""
     blocks, elements = parse_page(html)
@@ -110,7 +152,7 @@ def _features(blocks: list[Block], elements: list[Element]) -> Iterator[Features
 def _edges(
     blocks: list[Block], elements: list[Element], strength: float
 ) -> Iterator[tuple[int, int, int]]:
-    """Edges to the block before and the sibling before, halved by each further step in the tree."""
+    """Edges to the block before and the sibling before, halved per further step in the tree."""
     last_child: dict[int, int] = {}
     for index, block in enumerate(blocks):
         if index:

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacewright.llm.batches import Columns, per_partition, records, text_slices
-from pacewright.llm.crf import Posterior, minimize
+from pacewright.llm.crf import Posterior
+from pacewright.llm.optimize import minimize
 from pacewright.llm.words import locate_words
 from pacewright.operators.frames import aggregate
 from pacewright.sources.folders import stage

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pacewright.llm.batches import Columns, per_partition, per_row, text_slices, whole_text
 from pacewright.llm.columns import with_fields
-from pacewright.llm.crf import minimize
+from pacewright.llm.optimize import minimize
 from pacewright.llm.span_tagger import SPANS, SpanTagger, Tokens, fit_tagger
 from pacewright.operators.frames import aggregate, with_evaluated
 from pacewright.sources.folders import stage

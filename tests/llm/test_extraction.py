@@ -8,7 +8,7 @@ from itertools import product
 import pytest
 
 from pacewright.llm import queries
-from pacewright.llm.extraction import extract_main_text, main_text
+from pacewright.llm.extraction import WEIGHTS, extract_main_text, fit_weights, main_text
 from pacewright.llm.min_cut import source_side
 from tests.llm.support import prose, with_clashing_columns
 from tests.made_up import frame
@@ -63,6 +63,19 @@ def test_neighbours_outvote_a_doubtful_block():
     assert main_text(page, smoothness=0) == f"{ONE}\n{TWO}"
 
 
+def test_the_classifier_learns_that_a_sites_links_are_content(spark):
+    def page(n):
+        titles = [f"Item {n} number {item}" for item in range(8)]
+        links = "".join(f'<li><a href="/x">{title}</a>' for title in titles)
+        return f"<nav>{MENU}</nav><main><p>{ONE}<ul>{links}</ul></main>", "\n".join([ONE, *titles])
+
+    examples = frame(spark, "html string, text string", [*map(page, range(9)), (None, None)])
+    unseen, expected = page(99)
+    assert main_text(unseen) == ONE
+    assert main_text(unseen, fit_weights(examples, passes=8)) == expected
+    assert fit_weights(examples.limit(0)) == WEIGHTS
+
+
 def test_odd_pages_and_clashing_columns(spark):
     expected = {
         None: "",
