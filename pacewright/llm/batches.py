@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pacewright.sources.folders import state_folder
+from pacewright.sources.folders import scratch_folder
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -125,7 +125,7 @@ def _supply_package(spark: SparkSession) -> None:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         _add_sources(archive, files(_PACKAGE), _PACKAGE)
-    target = state_folder(spark) / f"{_PACKAGE}-kernels.zip"
+    target = scratch_folder(spark) / f"{_PACKAGE}-kernels.zip"
     target.write(content.getvalue())
     context.addPyFile(target.path)
     _supplied_contexts.add(context)

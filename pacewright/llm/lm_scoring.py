@@ -65,7 +65,7 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``rare_counts`` (word, n) has the words outside the lexicon; ``mass`` is the smoothed sum."""
+    """``rare_counts`` (word, n) has the words outside the lexicon; ``mass`` is the divisor."""
 
     lexicon: Lexicon
     maxent: MaxEnt

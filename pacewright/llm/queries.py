@@ -14,7 +14,7 @@ from pacewright.llm.extraction import extract_main_text
 from pacewright.llm.licenses import scan_licenses
 from pacewright.llm.url_filter import judge_urls
 from pacewright.operators.frames import local_frame
-from pacewright.sources.tables import table_path
+from pacewright.sources.tables import DataDir, table_path
 
 # Host, path prefix and verdict.
 URL_RULES = (
@@ -28,33 +28,33 @@ SOURCE_WEIGHTS = (1, 2, 3)
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
 
-def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+def read_corpus(spark: SparkSession, data_dir: DataDir, name: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def url_filter(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Allow or block every page by the longest host and path rule that fits its URL."""
     rules = local_frame(spark, URL_RULES, "host string, path string, verdict string")
     return judge_urls(read_corpus(spark, data_dir, "pages"), rules)
 
 
-def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def simhash_dedup(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Group the documents whose SimHash fingerprints are linked by steps of two bits at most."""
     return simhash.near_duplicates(read_corpus(spark, data_dir), shingle_words=3, radius=2)
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str = "") -> DataFrame:
+def bpe_round_trip(spark: SparkSession, data_dir: DataDir, *, tokenizer_dir: str = "") -> DataFrame:
     """Encode every document and decode it again, with digests of the ids and of the bytes."""
     docs = read_corpus(spark, data_dir).select("doc_id", "text")
     return token_digests(bpe.encode(docs, read_vocabulary(tokenizer_dir), round_trip=True))
 
 
-def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def license_scan(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Label every document with the licenses that it names or whose notices it contains."""
     return scan_licenses(read_corpus(spark, data_dir)).drop("matches")
 
 
-def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def lm_scores(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Score every document with a language model trained on nine tenths of them."""
     docs, held_out = read_corpus(spark, data_dir), _in_fold(0, of=10)
     model = lm_scoring.train(docs.where(~held_out))
@@ -69,7 +69,7 @@ def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Score every document for toxicity, and list the offending offsets as ``start-end``."""
     docs = read_corpus(spark, data_dir).select("doc_id", "text")
     offsets = "array_join(transform(spans, span -> concat(span.start, '-', span.end)), ',')"
@@ -82,29 +82,29 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+def main_texts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Extract the article of every page."""
     pages = read_corpus(spark, data_dir, "pages")
     return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
 
 
-def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_mix(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Plan a mix as large as the corpus, in which the sources weigh 1, 2 and 3 in turn."""
     return weighted_mix(read_corpus(spark, data_dir)).plan()
 
 
-def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_rules(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Measure every document and judge it against the histograms of its language."""
     return quality.assess(read_corpus(spark, data_dir))
 
 
-def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def embedding_duplicates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Group the embeddings of each label that are linked by cosines of 0.93 or more."""
     embeddings = read_corpus(spark, data_dir, "embeddings")
     return embedding_dedup.near_duplicates(embeddings, threshold=0.93)
 
 
-def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+def toxicity_model(spark: SparkSession, data_dir: DataDir) -> toxicity.ToxicityModel:
     """Fitted on the folder's labelled documents, of which a quarter is held out."""
     labels = read_corpus(spark, data_dir, "labels").where(~_in_fold(2, of=4))
     return toxicity.fit(read_corpus(spark, data_dir), labels)
