@@ -23,6 +23,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path with its file system spelled out."""
+        return self._fs.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

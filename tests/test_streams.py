@@ -14,6 +14,7 @@ from pacewright.plans.inputs import read_pacing_inputs
 from pacewright.sources.partitioned import Journal, PartitionedTable
 from pacewright.sources.tables import Locations, read_table, table_path
 from pacewright.state.models import ModelState
+from tests.brute_force import check_result
 from tests.comparison import assert_same_rows, rows_of, stated
 from tests.made_up import frame, write_tables
 from tests.stops import data_files, stop_after
@@ -165,3 +166,10 @@ def test_live_decisions_follow_the_updated_models_and_prices(spark, tmp_path, fo
         ("send", "a:s", "20241103103000"),
         ("already_served", "b:s", "20241103110000"),
     ]
+
+
+def test_a_backlog_of_days_is_decided_without_looking_ahead(spark, sample_dir):
+    inputs = Locations(sample_dir, {"send_candidates": table_path(sample_dir, "live_candidates")})
+    log = rows_of(streams.live_allocation(spark, inputs))
+    check_result("live_allocation", log, inputs)
+    assert len({row["model_ts"] for row in log if row["decision"] == "send"}) > 3
