@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from importlib.resources import files
 from importlib.resources.abc import Traversable
+from threading import Lock
 from weakref import WeakSet
 
 import numpy as np
@@ -23,6 +24,7 @@ SLICE_BYTES = 2 * 2**20
 
 _PACKAGE = "pacewright"
 _supplied_contexts = WeakSet()
+_supplying = Lock()
 
 
 def whole_text(column: str | Column) -> Column:
@@ -120,15 +122,16 @@ def _record_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
 def _supply_package(spark: SparkSession) -> None:
     """Let executors import the kernels, through the shared folder and once per application."""
     context = spark.sparkContext
-    if context in _supplied_contexts:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        _add_sources(archive, files(_PACKAGE), _PACKAGE)
-    target = scratch_folder(spark) / f"{_PACKAGE}-kernels.zip"
-    target.write(content.getvalue())
-    context.addPyFile(target.path)
-    _supplied_contexts.add(context)
+    with _supplying:
+        if context in _supplied_contexts:
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            _add_sources(archive, files(_PACKAGE), _PACKAGE)
+        target = scratch_folder(spark) / f"{_PACKAGE}-kernels.zip"
+        target.write(content.getvalue())
+        context.addPyFile(target.uri())
+        _supplied_contexts.add(context)
 
 
 def _add_sources(archive: zipfile.ZipFile, folder: Traversable, name: str) -> None:

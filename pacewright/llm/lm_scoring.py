@@ -4,8 +4,8 @@ A token's probability is that of its slot under the maximum-entropy model, times
 slot by smoothed corpus counts. It therefore sums to one over the whole vocabulary and the unknown
 word, and a text's score is its unigram score plus what the histories add.
 
-The vocabulary stays a table. Tasks get a bounded list of the frequent words, and the rare ones,
-which cannot be hot keys, meet their counts in a join.
+The vocabulary stays a table. Tasks get a bounded list of the frequent words, which would be hot
+keys, and only the rare ones meet their counts in a join.
 """
 
 from collections import defaultdict
