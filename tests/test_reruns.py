@@ -107,7 +107,9 @@ def test_catch_up_folds_each_batch_once(spark, one_day_dir, folder):
     for tick in ("20241103030000", "20241105090000", "20241105210000", "20241105210000"):
         result = models.linucb_catch_up(spark, one_day_dir, tick=tick, state_dir=folder.path)
     in_one_run = [r for r in stated(one_day_dir, "linucb_catch_up") if r["template_id"] == "ALL"]
-    assert_same_rows(rows_of(result.where("template_id = 'ALL'")), in_one_run)
+    # The last run found no new batch, so it reports the snapshot before it.
+    expected = [row | {"feedback_ts": "20241105090000"} for row in in_one_run]
+    assert_same_rows(rows_of(result.where("template_id = 'ALL'")), expected)
     loaded = stated(one_day_dir, "feedback_load")
     waiting = [row for row in loaded if "20241102150000" < row["ts"] <= tick]
     rejected = sum(row["n_rows"] for row in waiting if row["status"] != "ok")
