@@ -6,6 +6,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import PurePosixPath
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import DataFrame, Row, SparkSession
 
 _PARALLEL_REQUESTS = 8
@@ -56,7 +57,9 @@ class Folder:
     def mark(self, *names: str) -> None:
         """Leave empty marker files. Parquet readers skip names that begin with ``_``."""
         # A local file system would add a checksum file to each, and double the work.
-        files = self._fs.getRawFileSystem() if self._fs.getScheme() == "file" else self._fs
+        gateway = self.spark.sparkContext._gateway
+        checksummed = is_instance_of(gateway, self._fs, "org.apache.hadoop.fs.ChecksumFileSystem")
+        files = self._fs.getRawFileSystem() if checksummed else self._fs
 
         def create(name: str) -> None:
             files.create(self._path.suffix(f"/{name}")).close()
