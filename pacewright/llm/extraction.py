@@ -176,8 +176,8 @@ def _hops(elements: list[Element], one: int, other: int) -> int:
 def _in_chrome(elements: list[Element], prose: list[float], has_headline: list[int]) -> list[bool]:
     """Within navigation, adverts, comments and the like; ``prose`` includes all descendants.
 
-    A form or a name such as ``has-sidebar`` does not count if it wraps the page's main part. Nor do
-    the headings in an article's own header.
+    A form or a name such as ``sidebar-left`` does not count if it wraps the page's main part. Nor
+    do the headings in an article's own header.
     """
     has_main = _totals([element.part is Part.MAIN for element in elements], elements)
     content = (Part.ARTICLE, Part.MAIN, Part.NAMED_CONTENT)

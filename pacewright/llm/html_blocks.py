@@ -45,6 +45,10 @@ _CHROME_WORDS = frozenset(
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Class names that describe an element's state or topic, and not what it is.
+_QUALIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
+# The standard parser fails on a decimal reference with thousands of digits. Eight tell its meaning.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -81,8 +85,8 @@ class Block:
 def parse_page(html: str) -> tuple[list[Block], list[Element]]:
     """The blocks in page order, with references decoded and white space collapsed."""
     parser = _BlockParser()
-    parser.feed(html)
-    parser.close()
+    # The line feed flushes any last text. Closing the parser would show unfinished markup as text.
+    parser.feed(_LONG_REFERENCE.sub(r"&#\1", html) + "\n")
     parser.end_block()
     return parser.blocks, parser.elements
 
@@ -159,7 +163,8 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 
 @lru_cache(4096)
 def _part(tag: str, role: str, names: str) -> Part:
-    words = set() if tag in HEADINGS else {word.lower() for word in _NAME_WORD.findall(names)}
+    names = "" if tag in HEADINGS else _QUALIFIER.sub("", names)
+    words = {word.lower() for word in _NAME_WORD.findall(names)}
     if tag in _CHROME_TAGS or role in _CHROME_ROLES:
         return Part.CHROME
     if "main" in (tag, role):

@@ -6,6 +6,8 @@ import re
 from itertools import product
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from pacewright.llm import queries
 from pacewright.llm.extraction import WEIGHTS, extract_main_text, fit_weights, main_text
@@ -17,12 +19,16 @@ ONE, TWO, OTHER = prose(1, 48), prose(2, 36), prose(3, 24)
 ARTICLE = f"<h1>Title</h1><p>{ONE}</p><p>Short</p><p>{TWO}</p>"
 MENU = "<ul>" + '<li><a href="/x">Elsewhere</a>' * 6 + "</ul>"
 COMMENTS = f"<div><b>Reader</b><p>{prose(4, 96)}</p></div>" * 4
+FRAGMENTS = [
+    *(f"<{slash}{tag}>" for tag in "a p li td h1 br nav main style".split() for slash in ("", "/")),
+    *("<", ">", "</", "<!", "<![", "<!--", "<?", "&#", '"', "<div id=", "<p/>", " ", "\n", "text"),
+]
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{ARTICLE}</article>"
     f'<section id="comments"><article><p>{OTHER}</p></article></section></main>'
     f"<aside><p>{OTHER}</p></aside><footer>{OTHER}</footer>",
-    "named": f'<div class="page has-sidebar"><div id="cookieNotice">{OTHER}</div>'
+    "named": f'<div class="page sidebar-left"><div id="cookieNotice">{OTHER}</div>'
     f'<div class="post-body">{ARTICLE}</div><div class="sidebar"><p>{OTHER}</p></div></div>',
     "unnamed": f"<div>{MENU}</div><div>{ARTICLE}</div><div>{COMMENTS}</div><div>© Site</div>",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<td><p>{OTHER}<tr><td>© Site</table>",
@@ -33,6 +39,7 @@ LAYOUTS = {
     f'<!-- <p>no</p> --><p hidden>{OTHER}</p><p style="display: none">{OTHER}</p></article>',
     "form around all": f"<form><div>{MENU}</div><div>{ARTICLE}</div></form>",
     "line breaks": f"<div>{MENU}</div><div><h1>Title</h1>{ONE}<br><br>Short<br> <br/>{TWO}</div>",
+    "qualified": f'<article class="tag-cookies">{ARTICLE}</article><div id="replies">{COMMENTS}',
     "bare": ARTICLE,
 }
 
@@ -57,6 +64,12 @@ def test_references_and_white_space():
     assert main_text(page) == "a&b <p> \U0001f600 word next &amp;"
 
 
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join))
+def test_any_tag_soup_gives_trimmed_blocks(page):
+    text = main_text(page)
+    assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
+
+
 def test_neighbours_outvote_a_doubtful_block():
     page = f'<article><p>{ONE}</p><p><a href="/source">The source</a></p><p>{TWO}</p></article>'
     assert main_text(page) == f"{ONE}\nThe source\n{TWO}"
@@ -81,7 +94,9 @@ def test_odd_pages_and_clashing_columns(spark):
         None: "",
         "": "",
         f"<nav>{MENU}</nav>": "",
-        "no markup": "no markup",
+        "no markup &amp": "no markup &",
+        "<p>cut off" + "<a " * 20_000: "cut off",
+        f"&#{'0' * 5000}65;&#{'9' * 5000};": "A\ufffd",
         "</p></div><![bogus[ x ]]><p class>é</p><script>": "é",
         "<div>" * 20_000 + "deep": "deep",
         "<p>Many." * 20_000: "\n".join(["Many."] * 20_000),
