@@ -87,7 +87,8 @@ class MaxEnt:
         unigram distribution. Its optimum is the full softmax's, and it touches two weights per
         feature. A row's steps shrink with its uses, and with its share of one minibatch.
         """
-        flat = self.weights.reshape(-1)
+        # An unpickled array has a copy of its dtype, with which ``add.at`` is several times slower.
+        flat = self.weights.view(np.float32).reshape(-1)
         for _, within, rows, outcomes in self._decisions(histories, slots):
             rivals = self._draw(within, random.random(len(outcomes)))
             winners, losers = rows * BRANCHES + outcomes, rows * BRANCHES + rivals
