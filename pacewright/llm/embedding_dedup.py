@@ -142,7 +142,11 @@ def _cliques(rows: DataFrame, code: CapCode) -> tuple[DataFrame, DataFrame]:
 
 
 def _meetings(members: DataFrame, code: CapCode) -> DataFrame:
-    """The pairs of cliques ``a`` < ``b`` that pass a common filter."""
+    """The pairs of cliques ``a`` < ``b`` that pass a common filter.
+
+    Most filters pass a single clique. Decoding is cheap, so it is done twice rather than stored:
+    once to find the other filters, and once for the join.
+    """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -154,7 +158,10 @@ def _meetings(members: DataFrame, code: CapCode) -> DataFrame:
         "node", "vector", "xxhash64(label, size(vector)) AS space"
     )
     passed = per_partition(vectors, decode, "node long, space long, filter long")
-    postings = materialize(passed.selectExpr("xxhash64(space, filter) AS cap", "node").distinct())
+    passed = passed.selectExpr("xxhash64(space, filter) AS cap", "node")
+    caps = aggregate(passed, ["cap"], "min(node) < max(node) AS is_shared")
+    shared = Lookup(caps.where("is_shared").select("cap"))
+    postings = materialize(shared.join(passed, ["cap"]).distinct())
     shards = Shards(postings, ["cap"], _CLIQUES_PER_SHARD)
     dealt = shards.deal(postings, by="node").withColumnRenamed("node", "a")
     met = dealt.join(shards.replicate(postings).withColumnRenamed("node", "b"), shards.keys)
