@@ -7,12 +7,12 @@ PHRASES = (
     ("gpl", "general public license"),
 )
 
-# Titles, identifiers and opening sentences of the standard notices of widely used licenses.
+# Those, and titles, identifiers and opening sentences of the notices of widely used licenses.
 TEMPLATES = (
+    *PHRASES,
     ("agpl", "GNU Affero General Public License"),
     ("agpl", "SPDX-License-Identifier: AGPL"),
     ("all-rights-reserved", "All rights reserved"),
-    ("apache", "Licensed under the Apache License, Version 2.0"),
     ("apache", "SPDX-License-Identifier: Apache"),
     ("apache", "www.apache.org/licenses/LICENSE-2.0"),
     (
@@ -35,7 +35,6 @@ TEMPLATES = (
     ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
     ("cc0", "CC0 1.0"),
     ("gpl", "SPDX-License-Identifier: GPL"),
-    ("gpl", "the GNU General Public License"),
     (
         "gpl",
         "This program is free software: you can redistribute it and/or modify it under the terms "
@@ -56,7 +55,6 @@ TEMPLATES = (
         "without restriction",
     ),
     ("mit", "SPDX-License-Identifier: MIT"),
-    ("mit", "under the MIT License"),
     ("mpl", "SPDX-License-Identifier: MPL"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
