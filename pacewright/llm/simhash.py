@@ -9,7 +9,7 @@ that its mask left free, until every bucket is small. Buckets yield spanning edg
 
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import cycle
+from itertools import cycle, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -90,8 +90,8 @@ def fingerprints(texts: pa.Array, shingle_words: int) -> Columns:
     remaining = words.counts[words.owners] - words.places
     firsts = np.flatnonzero((remaining >= shingle_words) | (words.places == 0))
     ends = offsets[firsts + np.minimum(remaining[firsts], shingle_words)] - 1
-    spans = zip(offsets[firsts].tolist(), ends.tolist(), strict=True)
-    hashes = np.array([xxh64_intdigest(spaced[start:end], _SEED) for start, end in spans], "<u8")
+    shingles = (spaced[start:end] for start, end in zip(offsets[firsts].data, ends.data))
+    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), "<u8", len(firsts))
 
     owners = words.owners[firsts]
     votes = [
