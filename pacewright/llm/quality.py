@@ -27,14 +27,14 @@ RESULTS = (*MEASURES, "kept", "char_distance", "word_distance")
 _RARER_CLASSES = ("#*$%&|<>", r"\p{Lu}", r"\p{Ll}\p{Lo}\p{M}", r"\p{N}", r".,;:!?\x27\x22()\-")
 _N_CLASSES = len(_RARER_CLASSES) + 3
 
-# A language's common words are its most frequent short ones, which are its function words.
+# A language's common words are its most frequent short ones, which are its function words. In other
+# scripts than Latin they may have twice the bytes.
 _N_COMMON = 20
 _COMMON_BYTES = 4
-_COMMON_BYTES_NON_LATIN = 8
+_FIRST_NON_LATIN = "\u0370"
 
 _WINDOW_WORDS = 8
 _SPACED = reduce(lambda text, code: f"replace({text}, char({code}), ' ')", range(9, 14), "text")
-_WORDS = f"array_remove(split({_SPACED}, ' '), '')"
 
 
 @dataclass(frozen=True)
@@ -94,18 +94,16 @@ def drop_low_quality(
 
 def _judged(rows: DataFrame, limits: Limits) -> DataFrame:
     """Replace ``text`` by the results."""
-    measured = _with_repetition(_with_histograms(_common_words(rows).join(rows, ["lang"], "left")))
-    failed = f"n_words < {limits.min_words}"
-    failed += f" OR 100 * n_repeat_words > {limits.max_repeat_percent} * n_words"
+    counted = _common_words(rows).join(rows, ["lang"], "left")
+    counted = counted.selectExpr(*rows.drop("text").columns, f"inline(array({_counts()}))")
+    repetitive = f"100 * n_repeat_words > {limits.max_repeat_percent} * n_words"
+    uses = f"array_append(uses, n_words - {_total('uses')})"
     measured = stage(
-        measured.withColumn("base_failed", F.expr(failed)).selectExpr(
-            *rows.drop("text").columns,
-            *MEASURES,
-            "n_chars",
-            "xxhash64(text) AS digest",
+        counted.selectExpr(
+            "* EXCEPT (classes, uses)",
+            f"n_words < {limits.min_words} OR {repetitive} AS base_failed",
             "transform(classes, n -> try_divide(n, n_chars)) AS char_shares",
-            f"transform(array_append(uses, n_words - {_total('uses')}),"
-            " n -> try_divide(n, n_words)) AS word_shares",
+            f"transform({uses}, n -> try_divide(n, n_words)) AS word_shares",
         )
     )
     compared = with_evaluated(
@@ -124,10 +122,9 @@ def _judged(rows: DataFrame, limits: Limits) -> DataFrame:
 
 def _common_words(rows: DataFrame) -> Lookup:
     """Each language's ``common`` words, and the bytes of the ``longest`` of them."""
-    words = rows.selectExpr("lang", f"explode({_WORDS}) AS word")
-    short = words.where(
-        f"octet_length(word) <= if(word < 'Ͱ', {_COMMON_BYTES}, {_COMMON_BYTES_NON_LATIN})"
-    )
+    words = rows.selectExpr("lang", f"explode(split({_SPACED}, ' ')) AS word")
+    longest = f"if(word < '{_FIRST_NON_LATIN}', {_COMMON_BYTES}, {2 * _COMMON_BYTES})"
+    short = words.where(f"octet_length(word) BETWEEN 1 AND {longest}")
     leading = (
         aggregate(short, ["lang", "word"], "count(*) AS n")
         .selectExpr("*", "row_number() OVER (PARTITION BY lang ORDER BY n DESC, word) AS rank")
@@ -156,64 +153,66 @@ def _with_references(measured: DataFrame, min_docs: int) -> DataFrame:
     return joined.withColumn("usual_chars", F.coalesce("usual_chars", fallback))
 
 
-def _with_histograms(rows: DataFrame) -> DataFrame:
-    """Add ``words``, the sizes, and the counts of ``classes`` and of the common words' ``uses``.
+def _counts() -> str:
+    """A struct of all that is counted in ``text``, with its ``classes`` and common words' ``uses``.
 
-    Both are counted on what is left after a first cut: of a-z, and of the long words.
+    Both histograms are counted on what is left after a first cut: of a-z, and of the long words.
     """
-    rows = with_evaluated(
-        rows, f"{_WORDS} AS words", r"regexp_replace(text, r'[a-z\s]+', '') AS rarer"
-    )
-    counts = [f"length(regexp_replace(rarer, r'[^{members}]+', ''))" for members in _RARER_CLASSES]
-    rows = with_evaluated(
-        rows,
-        "bigint(length(text)) AS n_chars",
-        "bigint(size(words)) AS n_words",
-        "bigint(length(concat_ws('', words))) AS word_chars",
-        f"array({', '.join(counts)}) AS named",
-        "filter(words, word -> octet_length(word) <= longest) AS short",
-    )
-    others = f"word_chars - length(rarer), n_chars - word_chars, length(rarer) - {_total('named')}"
-    return with_evaluated(
-        rows,
-        "bigint(named[0]) AS n_symbols",
-        f"concat(named, array({others})) AS classes",
-        "transform(common, word -> size(short) - size(array_remove(short, word))) AS uses",
+    named = (f"length(regexp_replace(rarer, r'[^{members}]+', ''))" for members in _RARER_CLASSES)
+    short = "filter(words, word -> octet_length(word) <= longest)"
+    removed = "octet_length(padded) - octet_length(replace(padded, concat(' ', word, ' ')))"
+    return _let(
+        f"""struct(
+            xxhash64(text) AS digest,
+            bigint(size(words)) AS n_words,
+            n_plain + n_spaces + length(rarer) AS n_chars,
+            n_plain + length(rarer) AS word_chars,
+            bigint(named[0]) AS n_symbols,
+            bigint(size(lines) - size(array_distinct(lines))) AS n_dup_lines,
+            {_repeated_words()} AS n_repeat_words,
+            concat(named, array(n_plain, n_spaces, length(rarer) - {_total("named")})) AS classes,
+            transform(common, word -> ({removed}) DIV (octet_length(word) + 2)) AS uses)""",
+        words=f"array_remove(split({_SPACED}, ' '), '')",
+        lines=r"filter(split(text, '\n'), line -> line RLIKE r'\S')",
+        rarer=r"regexp_replace(text, r'[a-z\s]+', '')",
+        named=f"array({', '.join(named)})",
+        n_spaces="octet_length(text) - octet_length(concat_ws('', words))",
+        n_plain="bigint(octet_length(text) - octet_length(rarer) - n_spaces)",
+        padded=f"concat(' ', concat_ws('  ', {short}), ' ')",
     )
 
 
-def _with_repetition(rows: DataFrame) -> DataFrame:
-    """Add ``n_dup_lines`` and ``n_repeat_words``.
+def _repeated_words() -> str:
+    """How many ``words`` lie in a window that occurs more than once.
 
-    Hashes of 2, 4 and then 8 words single out the suspect windows, and only those are spelled out
-    and compared. Each time, sorting puts equal entries side by side.
+    A hash of its first and last two words singles out a suspect window, and only those are spelled
+    out and compared in full. Each time, sorting puts equal entries side by side.
     """
-    rows = with_evaluated(
-        rows,
-        r"filter(split(text, '\n'), line -> line RLIKE r'\S') AS lines",
-        f"{_hashed_pairs('words', 1)} AS twos",
-    )
-    place_bits = "4294967295"
-    for step in (
-        f"{_hashed_pairs('twos', 2)} AS fours",
-        f"{_hashed_pairs('fours', 4)} AS hashes",
-        "if(size(array_distinct(hashes)) = size(hashes), array(), sort_array(transform("
-        f"hashes, (hash, place) -> coalesce(shiftleft(hash, 32), 0) | place))) AS tagged",
-        f"transform({_equal_to_a_neighbour('tagged', 'shiftright({}, 32)')},"
-        f" x -> int(x & {place_bits})) AS suspects",
-        "sort_array(transform(suspects, place -> struct("
-        f"concat_ws(' ', slice(words, place + 1, {_WINDOW_WORDS})) AS content, place))) AS spelled",
-        f"sort_array({_equal_to_a_neighbour('spelled', '{}.content')}.place) AS starts",
-    ):
-        rows = with_evaluated(rows, step)
-    covered = f"transform(starts, (start, i) -> least(get(starts, i + 1) - start, {_WINDOW_WORDS}))"
-    return with_evaluated(
-        rows,
-        "bigint(size(lines) - size(array_distinct(lines))) AS n_dup_lines",
-        f"{_total(covered)} AS n_repeat_words",
+    tagged = "sort_array(transform(hashes, (hash, place) -> shiftleft(hash, 32) | place))"
+    suspects = _equal_to_a_neighbour("tagged", "shiftright({}, 32)")
+    window = f"concat_ws(' ', slice(words, place + 1, {_WINDOW_WORDS})) AS content, place AS place"
+    covered = f"least(get(starts, i + 1) - start, {_WINDOW_WORDS})"
+    return _let(
+        _total(f"transform(starts, (start, i) -> {covered})"),
+        twos=_hashed_pairs("words", 1),
+        hashes=_hashed_pairs("twos", _WINDOW_WORDS - 2),
+        tagged=f"if(size(array_distinct(hashes)) = size(hashes), array(), {tagged})",
+        places=f"transform({suspects}, x -> int(x & {2**32 - 1}))",
+        spelled=f"sort_array(transform(places, place -> struct({window})))",
+        starts=f"sort_array({_equal_to_a_neighbour('spelled', '{}.content')}.place)",
     )
 
 
+def _let(result: str, **values: str) -> str:
+    """``result`` over named values, each evaluated once and free to use those before it.
+
+    As columns they would be evaluated anew inside every lambda, or else copied from row to row.
+    """
+    for name, value in reversed(values.items()):
+        result = f"transform(array({value}), {name} -> {result})[0]"
+    return result
+
+
 def _hashed_pairs(items: str, gap: int) -> str:
     n = f"greatest(size({items}) - {gap}, 0)"
     pairs = f"slice({items}, 1, {n}), slice({items}, {gap + 1}, {n})"
