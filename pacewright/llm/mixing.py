@@ -104,11 +104,12 @@ def _targets(units: DataFrame, weights: DataFrame, scale: float, max_copies: int
     """Each source's ``target``, as ``whole`` copies and a ``remainder`` in words."""
     usable = weights.where("weight > 0 AND weight < double('inf')")
     given = aggregate(usable.withColumn("pool", _pool("source")), ["pool"], "max(weight) AS weight")
-    sizes = aggregate(units, ["pool"], "sum(words) AS source_size")
+    sizes = aggregate(units, ["pool"], "sum(words) AS source_size", "max(words) AS largest")
     sources = Lookup(sizes.join(given, "pool", "left"), "nvl(sum(source_size), 0) AS size")
     claims = sources.rows.selectExpr(
         "pool AS source",
         "source_size",
+        "largest",
         "0 AS pool",
         "double(coalesce(weight, 0)) AS weight",
         f"source_size * {max_copies} AS room",
@@ -118,6 +119,7 @@ def _targets(units: DataFrame, weights: DataFrame, scale: float, max_copies: int
     return _with_shares(claims, "source").selectExpr(
         "source AS pool",
         "source_size",
+        "largest",
         "share AS target",
         f"{whole} AS whole",
         f"share - {whole} * source_size AS remainder",
@@ -140,7 +142,8 @@ def _draw(units: DataFrame, preference: Callable[[Column], Column], seed: int) -
     ordered = with_total_before(ranked, "pool", ["rank", "document"], "words").selectExpr(
         "*", "if(rank < double('inf'), total_before + words <= remainder, NULL) AS fits"
     )
-    closed = _closing_choice(ordered.where("NOT fits")).join(ordered, ["pool"], "left", "document")
+    just_beyond = ordered.where("NOT fits AND total_before < remainder + 4 * largest")
+    closed = _closing_choice(just_beyond).join(ordered, ["pool"], "left", "document")
     sampled = "if(fits IS FALSE, array_contains(closers, total_before), fits) IS TRUE"
     return closed.withColumn("copies", F.expr(f"int(if(size = 0, 0, whole + int({sampled})))"))
 
