@@ -26,6 +26,7 @@ RESULTS = (*MEASURES, "kept", "char_distance", "word_distance")
 # rest they make up the classes of the character histogram.
 _RARER_CLASSES = ("#*$%&|<>", r"\p{Lu}", r"\p{Ll}\p{Lo}\p{M}", r"\p{N}", r".,;:!?\x27\x22()\-")
 _N_CLASSES = len(_RARER_CLASSES) + 3
+_OTHER_LETTERS, _PLAIN_LETTERS = 2, len(_RARER_CLASSES)
 
 # A language's common words are its most frequent short ones, which are its function words. In other
 # scripts than Latin they may have twice the bytes.
@@ -75,9 +76,10 @@ def assess(
     distances to be within their limits; a value exactly at a limit passes.
 
     A null text is empty: it counts zeros, has null distances and fails. A language that is null or
-    has no reference is held against the pooled character shares and has no word distance. Texts are
-    measured whole. Null ids and repeated rows are returned like any other, but the copies of a text
-    count once in the references. Other columns are ignored, and no rows give no rows.
+    has no reference is held against the pooled character shares, whatever its script, and has no
+    word distance. Texts are measured whole. Null ids and repeated rows are returned like any other,
+    but the copies of a text count once in the references. Other columns are ignored, and no rows
+    give no rows.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(text, F.lit("")), lang)
     judged = _judged(rows.toDF("id", "text", "lang"), limits)
@@ -148,8 +150,16 @@ def _with_references(measured: DataFrame, min_docs: int) -> DataFrame:
     pooled = _per_bin("sum(n_docs * usual_chars[{}]) / sum(n_docs)", _N_CLASSES)
     known = Lookup(means, f"if(sum(n_docs) >= {min_docs}, {pooled}, NULL) AS pooled")
     own = known.narrowed("lang", "usual_chars", "usual_words", where=f"n_docs >= {min_docs}")
-    fallback = F.lit(known.measured["pooled"]).cast("array<double>")
-    joined = own.join(measured, ["lang"], "left")
+    pooled_shares = F.lit(known.measured["pooled"]).cast("array<double>")
+    joined = own.join(measured, ["lang"], "left").withColumn("pooled", pooled_shares)
+    # The pooled share of letters is divided between a-z and the others as the document divides it.
+    usual, present = (
+        f"({shares}[{_OTHER_LETTERS}] + {shares}[{_PLAIN_LETTERS}])"
+        for shares in ("pooled", "char_shares")
+    )
+    is_letters = f"i IN ({_OTHER_LETTERS}, {_PLAIN_LETTERS}) AND {present} > 0"
+    share = f"if({is_letters}, {usual} * char_shares[i] / {present}, x)"
+    fallback = F.expr(f"transform(pooled, (x, i) -> {share})")
     return joined.withColumn("usual_chars", F.coalesce("usual_chars", fallback))
 
 

@@ -49,6 +49,13 @@ def test_junk_goes_even_if_its_copies_outnumber_the_prose(spark):
     assert sorted(row.text for row in kept.collect()) == sorted(CLEAN + CLEAN[-3:])
 
 
+def test_a_rare_language_is_not_rejected_for_its_script(spark):
+    cyrillic = {code: code - ord("a") + 0x430 for code in range(ord("a"), ord("z") + 1)}
+    rare = [text.translate(cyrillic) for text in (CLEAN[-1], JUNK[1])]
+    docs = documents(spark, rare + CLEAN, lang=["xx"] * 2 + ["en"] * len(CLEAN))
+    assert [row.kept for row in sorted(quality.assess(docs).collect())[:2]] == [True, False]
+
+
 def test_distances_are_jensen_shannon(spark):
     limits = quality.Limits(min_words=1, min_reference_docs=2)
     row = quality.assess(documents(spark, ["a", "1"]), limits).first()
