@@ -56,6 +56,7 @@ def per_row(
         for values in batches:
             for part in slices(_sizes(values), slice_size):
                 yield _record_batch(kernel(values[part]), fields).to_struct_array()
+                _release_memory()
 
     _supply_package(spark)
     return F.arrow_udf(apply, struct)
@@ -69,7 +70,8 @@ def per_partition(
     fields = to_arrow_schema(struct)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_record_batch(columns, fields) for columns in kernel(batches))
+        yield from (_record_batch(columns, fields) for columns in kernel(batches))
+        _release_memory()
 
     _supply_package(rows.sparkSession)
     return rows.mapInArrow(apply, struct)
@@ -119,6 +121,12 @@ def _record_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=fields)
 
 
+def _release_memory() -> None:
+    """Hand freed pages back. Workers are reused, and each would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _supply_package(spark: SparkSession) -> None:
     """Let executors import the kernels, through the shared folder and once per application."""
     context = spark.sparkContext

@@ -23,7 +23,7 @@ from pacewright.llm.words import flat_bytes, strings
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Larger than usual, since the share of distinct pre-tokens falls as a slice grows.
-_SLICE_BYTES = 10 * 2**20
+_SLICE_BYTES = 5 * 2**20
 
 
 class Vocabulary:
