@@ -4,6 +4,9 @@ Copies would make that join quadratic, so vectors are first gathered into clique
 that all their members are surely linked. A clique passes every filter that a member passes. For two
 cliques that meet in one, the triangle inequality mostly shows that all their members are linked or
 none. Only the others are compared vector by vector, in tiles that yield counts instead of pairs.
+
+Most meetings are by chance. A sketch of each centre, of one byte per coordinate and with a known
+error, rules those out, so that full vectors are shuffled only for the pairs that are close.
 """
 
 from collections.abc import Iterator
@@ -15,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacewright.llm.batches import Columns, per_partition, per_row
+from pacewright.llm.batches import Columns, bounds_of, lists, per_partition, per_row
 from pacewright.llm.cap_filters import CapCode
 from pacewright.llm.components import with_component_ids
 from pacewright.operators.frames import aggregate, with_evaluated
@@ -28,6 +31,7 @@ _SMALLEST_CROWD = 4
 _TILE_VECTORS = 256
 _CLIQUES_PER_SHARD = 1000
 _SCORES_IN_MEMORY = 2**21
+_SKETCH = "steps array<tinyint>, norm double, error double"
 
 
 def near_duplicates(
@@ -62,8 +66,9 @@ def near_duplicates(
     largest = rows.groupBy("label").count().selectExpr("coalesce(max(count), 0)").first()[0]
     code = CapCode.sized_for(largest, threshold, recall, seed)
 
-    members, cliques = _cliques(rows, code)
-    pairs = _verified(_meetings(members, code), cliques, acos(threshold))
+    members, cliques, centres = _cliques(rows, code)
+    close = _screened(_meetings(members, code), cliques, acos(threshold))
+    pairs = _verified(close, centres, acos(threshold))
     whole = pairs.where("is_whole")
     partial_links = materialize(_tile_links(pairs.where("NOT is_whole"), members, threshold))
 
@@ -78,17 +83,17 @@ def near_duplicates(
     linked = Lookup(labelled).join(counted, ["node"], "left", by="row")
     return linked.selectExpr(
         "id",
-        "coalesce(size - 1, 0) + coalesce(n_whole, 0) + coalesce(n_partial, 0) AS n_links",
+        "size - 1 + coalesce(n_whole, 0) + coalesce(n_partial, 0) AS n_links",
         "coalesce(component_id, id) AS component_id",
         "(id = coalesce(component_id, id)) IS TRUE AS kept",
     ).withColumnRenamed("id", id_column)
 
 
-def _cliques(rows: DataFrame, code: CapCode) -> tuple[DataFrame, DataFrame]:
-    """The rows with their clique's ``node`` and ``size``, and the cliques with centre and radius.
+def _cliques(rows: DataFrame, code: CapCode) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows with their clique's ``node`` and ``size``, the cliques, and each node's ``centre``.
 
     Where several vectors have the same best filter, those within half the threshold angle of their
-    mean are a clique. Any other vector forms one with its exact copies.
+    mean are a clique. Any other vector forms one with its exact copies. A node is a first row.
     """
     kernel = partial(_locate, code=code)
     place = per_row(rows.sparkSession, kernel, "norm double, filter long")(F.col("vector"))
@@ -127,18 +132,27 @@ def _cliques(rows: DataFrame, code: CapCode) -> tuple[DataFrame, DataFrame]:
         f"if({is_core}, angle, 0) AS angle",
         f"if({is_core}, centre, {unit}) AS centre",
     )
+    sketch = per_row(rows.sparkSession, partial(_sketch, code=code), _SKETCH)(F.col("centre"))
     balls = aggregate(
-        keyed.where("vector IS NOT NULL"),
+        keyed.where("vector IS NOT NULL").withColumn("sketch", sketch),
         ["clique", "label"],
+        "min(row) AS node",
         "min(id) AS first_id",
         "count(*) AS size",
         "max(angle) AS radius",
-        "first(centre) AS centre",
+        "first(sketch) AS sketch",
+    )
+    cliques = stage(balls)
+    numbers = Lookup(cliques.where("size > 1").select("clique", "node", "size"))
+    members = numbers.join(keyed, ["clique"], "left", by="row").selectExpr(
+        "row",
+        "id",
+        "label",
+        "vector",
+        "nvl2(vector, coalesce(node, row), NULL) AS node",
+        "coalesce(size, 1) AS size",
     )
-    cliques = materialize(balls.withColumn("node", F.monotonically_increasing_id()))
-    numbers = Lookup(cliques.select("clique", "node", "size"))
-    members = numbers.join(keyed, ["clique"], "left", by="row")
-    return stage(members.select("row", "id", "label", "vector", "node", "size")), cliques
+    return stage(members), cliques, keyed.selectExpr("row AS node", "centre")
 
 
 def _meetings(members: DataFrame, code: CapCode) -> DataFrame:
@@ -168,17 +182,32 @@ def _meetings(members: DataFrame, code: CapCode) -> DataFrame:
     return met.where("a < b").select("a", "b").distinct()
 
 
-def _verified(pairs: DataFrame, cliques: DataFrame, limit: float) -> DataFrame:
-    """The pairs that may have links, and ``is_whole`` if each member links with each."""
+def _screened(pairs: DataFrame, cliques: DataFrame, limit: float) -> DataFrame:
+    """The pairs whose sketches don't prove that they have no link."""
     for side in "ab":
-        facts = (f"{name} AS {side}_{name}" for name in ("label", "size", "radius", "centre"))
+        facts = (f"{name} AS {side}_{name}" for name in ("label", "size", "radius", "sketch"))
         pairs = pairs.join(cliques.selectExpr(f"node AS {side}", *facts), side)
+    angle = _angle("a_sketch.steps", "b_sketch.steps", "a_sketch.norm * b_sketch.norm")
+    leeway = "a_radius + b_radius + a_sketch.error + b_sketch.error"
+    close = pairs.where(f"a_label = b_label AND {angle} < {limit + _MARGIN}D + {leeway}")
+    return materialize(close.select("a", "b", "a_size", "b_size", "a_radius", "b_radius"))
+
+
+def _verified(pairs: DataFrame, centres: DataFrame, limit: float) -> DataFrame:
+    """The pairs that may have links, and ``is_whole`` if each member links with each."""
+    centres = materialize(_involved(pairs).join(centres, ["node"], by="node"))
+    for side in "ab":
+        pairs = pairs.join(centres.toDF(side, f"{side}_centre"), side)
     measured = with_evaluated(pairs, f"{_angle('a_centre', 'b_centre')} AS angle")
-    near = measured.where(f"a_label = b_label AND angle - a_radius - b_radius < {limit + _MARGIN}D")
+    near = measured.where(f"angle - a_radius - b_radius < {limit + _MARGIN}D")
     is_whole = f"angle + a_radius + b_radius < {limit - _MARGIN}D AS is_whole"
     return materialize(near.selectExpr("a", "b", "a_size", "b_size", is_whole))
 
 
+def _involved(pairs: DataFrame) -> Lookup:
+    return Lookup(pairs.selectExpr("explode(array(a, b)) AS node").distinct())
+
+
 def _tile_links(pairs: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
     """For each pair of cliques and each ``row`` in them, the ``n`` links it has into one tile."""
 
@@ -194,10 +223,8 @@ def _tile_links(pairs: DataFrame, members: DataFrame, threshold: float) -> DataF
                 found.append(np.array(columns)[:, counts > 0])
             yield list(np.hstack(found))
 
-    involved = Lookup(pairs.selectExpr("explode(array(a, b)) AS node").distinct())
-    dealt = involved.join(members, ["node"], by="row").withColumn(
-        "part", F.expr(f"pmod(xxhash64(row), ceil(size / {_TILE_VECTORS}))")
-    )
+    part = F.expr(f"pmod(xxhash64(row), ceil(size / {_TILE_VECTORS}))")
+    dealt = _involved(pairs).join(members, ["node"], by="row").withColumn("part", part)
     parts = materialize(aggregate(dealt, ["node", "part"], "collect_list(struct(row, vector))"))
     for side in "ab":
         last = f"ceil({side}_size / {_TILE_VECTORS}) - 1"
@@ -209,9 +236,23 @@ def _tile_links(pairs: DataFrame, members: DataFrame, threshold: float) -> DataF
     return per_partition(tiles, compare, "a long, b long, row long, n long")
 
 
-def _angle(unit: str, other: str) -> str:
-    dot = f"aggregate(zip_with({unit}, {other}, (p, q) -> p * q), 0D, (total, term) -> total + term"
-    return f"{dot}, dot -> acos(if(abs(dot) > 1, sign(dot), dot)))"
+def _angle(one: str, other: str, norms: str = "1D") -> str:
+    """The angle between two vectors, given the product of their ``norms``."""
+    terms = f"zip_with({one}, {other}, (p, q) -> double(p) * q)"
+    angle = f"acos(if(abs(dot) > {norms}, sign(dot), dot / ({norms})))"
+    return f"aggregate({terms}, 0D, (total, term) -> total + term, dot -> {angle})"
+
+
+def _sketch(vectors: pa.ListArray, code: CapCode) -> Columns:
+    """Each direction in signed bytes, with their norm and the angle by which they are off."""
+    bounds = bounds_of(vectors.value_lengths().fill_null(0).to_numpy())
+    steps, (norms, errors) = np.zeros(bounds[-1], np.int8), np.ones((2, len(vectors)))
+    for at, units, _ in _unit_blocks(vectors, code):
+        rounded = np.rint(units * (127 / np.abs(units).max(axis=1, keepdims=True)))
+        steps[bounds[at, None] + np.arange(units.shape[1])] = rounded
+        norms[at] = np.linalg.norm(rounded, axis=1)
+        errors[at] = np.arccos(np.minimum((units * rounded).sum(axis=1) / norms[at], 1))
+    return lists(steps, bounds), norms, errors
 
 
 def _locate(vectors: pa.ListArray, code: CapCode) -> Columns:

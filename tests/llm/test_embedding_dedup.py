@@ -63,6 +63,16 @@ def test_crowds_chains_and_labels_match_all_pairs(spark):
     assert found == [(i, linked[i].sum() - 1, components[i], i == components[i]) for i in ids]
 
 
+def test_a_coarse_sketch_neither_adds_nor_loses_a_link(spark):
+    # One coordinate dwarfs the others, which all round to zero.
+    rng = np.random.default_rng(4)
+    base = unit(np.hstack([np.full((40, 1), 300.0), rng.choice([-1, 1], (40, 63))]))
+    partners = [turned(rng, base[:20], 0.93001), turned(rng, base[20:], 0.92999)]
+    vectors, labels = np.vstack([base, *partners]), np.tile(np.arange(40), 2)
+    found, linked = found_and_true(spark, vectors, labels, recall=0.9995)
+    assert [row.n_links for row in found] == (linked.sum(axis=1) - 1).tolist()
+
+
 def test_unusable_vectors_repeats_and_clashing_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
