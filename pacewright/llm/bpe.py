@@ -22,9 +22,6 @@ from pacewright.llm.words import flat_bytes, strings
 # The pre-token pattern that belongs to the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Larger than usual, since the share of distinct pre-tokens falls as a slice grows.
-_SLICE_BYTES = 5 * 2**20
-
 
 class Vocabulary:
     """Tokens by rank, and the rank of every pair of tokens that spells another one."""
@@ -106,7 +103,7 @@ def encode(
         return [ids, ids.value_lengths(), *([shared.value.decode(ids)] if round_trip else [])]
 
     schema = "token_ids array<int>, n_tokens long" + (", decoded binary" if round_trip else "")
-    encoder = per_row(docs.sparkSession, kernel, schema, _SLICE_BYTES)
+    encoder = per_row(docs.sparkSession, kernel, schema)
     return with_fields(docs, encoder(whole_text(text)))
 
 
