@@ -105,12 +105,14 @@ def _targets(units: DataFrame, weights: DataFrame, scale: float, max_copies: int
     usable = weights.where("weight > 0 AND weight < double('inf')")
     given = aggregate(usable.withColumn("pool", _pool("source")), ["pool"], "max(weight) AS weight")
     sizes = aggregate(units, ["pool"], "sum(words) AS source_size", "max(words) AS largest")
-    sources = Lookup(sizes.join(given, "pool", "left"), "nvl(sum(source_size), 0) AS size")
+    # All sources draw on one pool. Its key is stored, as a literal would be folded out of joins.
+    weighted = sizes.join(given, "pool", "left").withColumn("mix", F.lit(0))
+    sources = Lookup(weighted, "nvl(sum(source_size), 0) AS size")
     claims = sources.rows.selectExpr(
         "pool AS source",
         "source_size",
         "largest",
-        "0 AS pool",
+        "mix AS pool",
         "double(coalesce(weight, 0)) AS weight",
         f"source_size * {max_copies} AS room",
         f"{float(scale * sources.measured['size'])}D AS supply",

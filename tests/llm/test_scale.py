@@ -38,3 +38,18 @@ def test_result_is_the_same_without_broadcasts(spark, request, operator, table):
     expected = rows_of(operator(rows))
     request.getfixturevalue("tiny_shards")
     assert_same_rows(rows_of(operator(rows)), expected)
+
+
+def test_mixing_joins_on_keys_only(spark, monkeypatch, capsys):
+    docs = hot_documents(spark)
+    checkpoint = type(docs).checkpoint
+
+    def explained(rows):
+        rows.explain()
+        return checkpoint(rows)
+
+    monkeypatch.setattr(type(docs), "checkpoint", explained)
+    queries.weighted_mix(docs).documents().explain()
+    plans = capsys.readouterr().out
+    assert "HashJoin" in plans
+    assert "NestedLoopJoin" not in plans and "CartesianProduct" not in plans
