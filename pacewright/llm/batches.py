@@ -77,6 +77,25 @@ def per_partition(
     return rows.mapInArrow(apply, struct)
 
 
+def per_group(
+    sides: Sequence[DataFrame], key: str, kernel: Callable[..., Columns], schema: str
+) -> DataFrame:
+    """``applyInArrow`` for a kernel that gets one key's rows from each of one or two ``sides``."""
+    struct = StructType.fromDDL(schema)
+    fields = to_arrow_schema(struct)
+
+    def apply(*tables: pa.Table) -> pa.Table:
+        batch = _record_batch(kernel(*tables), fields)
+        _release_memory()
+        return pa.Table.from_batches([batch])
+
+    _supply_package(sides[0].sparkSession)
+    first, *second = (side.groupBy(key) for side in sides)
+    if second:
+        return first.cogroup(*second).applyInArrow(lambda left, right: apply(left, right), struct)
+    return first.applyInArrow(lambda rows: apply(rows), struct)
+
+
 def text_slices(
     batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:

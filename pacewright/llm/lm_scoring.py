@@ -5,30 +5,25 @@ slot by smoothed corpus counts. It therefore sums to one over the whole vocabula
 word, and a text's score is its unigram score plus what the histories add.
 
 The vocabulary stays a table. Tasks get a bounded list of the frequent words, which would be hot
-keys, and only the rare ones meet their counts in a join.
+keys, and only the rare ones meet their counts in a join. The weights stay a table too, with rows
+for every history of the corpus, and each chunk of texts fetches those that it uses.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
-from copy import deepcopy
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from pacewright.llm.batches import (
-    Columns,
-    bounds_of,
-    lists,
-    per_partition,
-    per_row,
-    text_slices,
-    whole_text,
-)
-from pacewright.llm.maxent import BRANCHES, N_SLOTS, MaxEnt, assign_slots, hash_histories
+from pacewright.llm.batches import Columns, bounds_of, lists, per_partition, text_slices, whole_text
+from pacewright.llm.maxent import N_SLOTS, MaxEnt, assign_slots, hash_histories, row_keys
+from pacewright.llm.weight_table import CHANGES, WeightTable, as_changes
 from pacewright.llm.words import split_words
 from pacewright.operators.frames import aggregate
 from pacewright.sources.folders import stage
@@ -41,26 +36,33 @@ _END_ID = 0
 _LONGEST_LISTED_BYTES = 64
 _SLICE_BYTES = 4 * 2**20
 _WORDS_IN_MEMORY = 1_000_000
-_ROWS_PER_BLOCK = 32
+_RARE_IDS = N_SLOTS // 2
+_CHUNK_BYTES = 2 * 2**20
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The end token and the frequent words, by id. One further id stands for all other words."""
+    """The end token and the frequent words, by id. Other words hash to further ids for a slot."""
 
     words: pa.StringArray
     counts: np.ndarray
     slots: np.ndarray
+    slot_masses: np.ndarray
 
     def number(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.ListArray]:
-        """The ids of all tokens, their histories, the bounds of each text, and its other words."""
+        """The ids of all tokens, their row keys, the bounds of each text, and its other words."""
         words = split_words(texts)
-        ids = pc.index_in(words.values, self.words).fill_null(len(self.words)).to_numpy()
+        numbered = words.values.dictionary_encode()
+        distinct, which = numbered.dictionary, numbered.indices.to_numpy()
+        hashes = _hash_words(distinct)[which]
+        ids = pc.index_in(distinct, self.words).fill_null(len(self.words)).to_numpy()[which]
         unlisted = np.flatnonzero(ids == len(self.words))
+        ids[unlisted] += _rare_ids(hashes[unlisted])
         rare = lists(words.values.take(unlisted), np.searchsorted(unlisted, words.bounds))
-        ids, bounds = np.insert(ids, words.bounds[1:], _END_ID), bounds_of(words.counts + 1)
+        ids, hashes = (np.insert(x, words.bounds[1:], _END_ID) for x in (ids, hashes))
+        bounds = bounds_of(words.counts + 1)
         places = np.arange(len(ids)) - np.repeat(bounds[:-1], words.counts + 1)
-        return ids, hash_histories(ids, places), bounds, rare
+        return ids, row_keys(hash_histories(hashes, places), self.slots[ids]), bounds, rare
 
 
 @dataclass(frozen=True)
@@ -68,7 +70,7 @@ class LanguageModel:
     """``rare_counts`` (word, n) has the words outside the lexicon; ``mass`` is the divisor."""
 
     lexicon: Lexicon
-    maxent: MaxEnt
+    weights: WeightTable
     rare_counts: DataFrame
     n_tokens: int
     mass: float
@@ -78,18 +80,20 @@ def train(
     docs: DataFrame,
     *,
     listed_words: int = 2**18,
-    table_bits: int = 15,
     merges: int = 2,
+    chunk_bytes: int = _CHUNK_BYTES,
+    shard_tokens: int = 2**18,
     text: str = "text",
 ) -> LanguageModel:
     """Learn from every token of ``docs``: words between white space, A-Z lower-cased, then an end.
 
-    Each task takes gradient steps over its own texts, and the tasks' changes are averaged per row
-    (iterative parameter mixing). That happens ``merges`` times, each on its share of the texts.
+    Gradient steps are taken over chunks of about ``chunk_bytes``, whose changes are merged per row
+    (iterative parameter mixing). That happens ``merges`` times, each on its share of the chunks.
+    The weights get a shard for every ``shard_tokens`` tokens, which has no effect on any score.
     Null texts are empty, repeated rows count again, and no rows give a model that knows no word.
     """
-    if merges < 1 or not 5 <= table_bits <= 22:
-        raise ValueError("training needs a merge or more, and a table of 5 to 22 bits")
+    if min(merges, chunk_bytes, shard_tokens) < 1:
+        raise ValueError("training needs a merge or more, and chunks and shards of positive size")
     texts = docs.select(whole_text(text).alias("text"))
     tallies = per_partition(texts, _count_tokens, "word string, n long")
     counts = stage(aggregate(tallies, ["word"], "sum(n) AS n"))
@@ -104,15 +108,16 @@ def train(
     words = pa.concat_arrays([pa.array([_END]), *frequent["word"].cast(pa.string()).chunks])
     uses = frequent["n"].to_numpy()
     uses = np.append(listed["n"].to_numpy().sum() - uses.sum(), uses)
-    others = n_tokens - uses.sum() + SMOOTHING * (n_types + 1 - len(listed))
-    masses = np.append(uses + SMOOTHING, others)
-    lexicon = Lexicon(words, uses, assign_slots(masses))
+    rare_counts = counts.where(f"NOT ({is_listed})")
+    masses = np.append(uses + SMOOTHING, _rare_masses(rare_counts))
+    slots = assign_slots(masses)
+    lexicon = Lexicon(words, uses, slots, np.bincount(slots, masses, N_SLOTS))
 
-    maxent = MaxEnt(np.bincount(lexicon.slots, masses, N_SLOTS), table_bits)
+    shared = docs.sparkSession.sparkContext.broadcast(lexicon)
+    chunks, weights = _chunks(texts, chunk_bytes, merges), WeightTable(n_tokens // shard_tokens + 1)
     for turn in range(merges):
-        share = docs.where(F.pmod(F.xxhash64(text), F.lit(merges)) == turn)
-        maxent.add(_averaged_change(share.select(whole_text(text).alias("text")), lexicon, maxent))
-    return LanguageModel(lexicon, maxent, counts.where(f"NOT ({is_listed})"), n_tokens, mass)
+        weights = _learn(chunks.where(F.col("chunk") % merges == turn), shared, weights)
+    return LanguageModel(lexicon, weights, rare_counts, n_tokens, mass)
 
 
 def score(
@@ -125,30 +130,33 @@ def score(
     end token alone. Null ids and repeated rows are returned as they came, equal texts tie, other
     columns are ignored, and no rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.lexicon, model.maxent))
-
-    def kernel(texts: pa.Array) -> Columns:
-        lexicon, maxent = shared.value
-        ids, histories, bounds, rare = lexicon.number(texts)
+    shared = docs.sparkSession.sparkContext.broadcast(model.lexicon)
+
+    def kernel(chunk: pa.Table, load: Callable[[np.ndarray], None]) -> Columns:
+        lexicon = shared.value
+        ids, keys, bounds, rare = lexicon.number(chunk["text"].combine_chunks())
+        keys, rows = np.unique(keys, return_inverse=True)
+        maxent = MaxEnt(lexicon.slot_masses, len(keys))
+        load(maxent.weights)
+        counts = np.pad(lexicon.counts, (0, _RARE_IDS))
         per_token = (
-            np.append(lexicon.counts > 0, 0)[ids],
-            np.append(np.log10(lexicon.counts / SMOOTHING + 1), 0)[ids],
-            maxent.log_lifts(histories, lexicon.slots[ids]) / np.log(10),
+            np.sign(counts)[ids],
+            np.log10(counts / SMOOTHING + 1)[ids],
+            maxent.log_lifts(rows, lexicon.slots[ids]) / np.log(10),
         )
-        return np.diff(bounds), *(np.add.reduceat(x, bounds[:-1]) for x in per_token), rare
+        sums = (np.add.reduceat(x, bounds[:-1]) for x in per_token)
+        return chunk["row"].combine_chunks(), np.diff(bounds), *sums, rare
 
+    texts = docs.select(F.col(id_column).alias("id"), whole_text(text).alias("text"))
+    chunks = _chunks(texts, _CHUNK_BYTES)
     # A token's gain is how much likelier it is than an unknown word, in log10.
     schema = "n_tokens long, n_listed long, listed_gain double, lift double, rare array<string>"
-    sums = per_row(docs.sparkSession, kernel, schema, _SLICE_BYTES)(whole_text(text))
-    partial = stage(
-        docs.select(F.col(id_column).alias("id"), sums.alias("sums")).select(
-            F.monotonically_increasing_id().alias("row"), "id", "sums.*"
-        )
-    )
+    keys_of = partial(_keys_used, shared)
+    sums = stage(model.weights.per_chunk(chunks.drop("id"), keys_of, kernel, f"row long, {schema}"))
     # The hash leads the join key because numbers sort much faster than words.
     uses, counts = (
         side.withColumn("key", F.hash("word"))
-        for side in (partial.selectExpr("row", "explode(rare) AS word"), model.rare_counts)
+        for side in (sums.selectExpr("row", "explode(rare) AS word"), model.rare_counts)
     )
     rare = aggregate(
         uses.join(counts, ["key", "word"]),
@@ -158,7 +166,8 @@ def score(
     )
     unknown = float(np.log10(SMOOTHING / model.mass))
     base = f"n_tokens * {unknown}D + listed_gain + coalesce(rare_gain, 0)"
-    scored = partial.join(rare, "row", "left").selectExpr(
+    named = sums.join(chunks.select("row", "id"), "row")
+    scored = named.join(rare, "row", "left").selectExpr(
         "id",
         "n_tokens",
         "n_listed + coalesce(n_rare, 0) AS n_known",
@@ -193,35 +202,59 @@ def _cutoff(counts: DataFrame, n_words: int) -> int:
     return int(spectrum["n"].to_numpy()[beyond].max(initial=0))
 
 
-def _averaged_change(texts: DataFrame, lexicon: Lexicon, maxent: MaxEnt) -> np.ndarray:
-    """What the tasks learn from the current weights, each row weighted by its uses in each task."""
-    shared = texts.sparkSession.sparkContext.broadcast((lexicon, maxent))
-
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        words, start = shared.value
-        local, uses = deepcopy(start), np.zeros(len(start.weights), np.float32)
-        for batch in text_slices(batches, _SLICE_BYTES):
-            ids, histories, _, _ = words.number(batch["text"])
-            local.learn(histories, words.slots[ids], uses, np.random.default_rng(len(ids)))
-        sums = np.column_stack([(local.weights - start.weights) * uses[:, None], uses])
-        blocks = sums.reshape(-1, _ROWS_PER_BLOCK * (BRANCHES + 1))
-        touched = np.flatnonzero(blocks.any(axis=1))
-        yield touched, [blocks[number].tobytes() for number in touched]
-
-    schema = "block int, sums binary"
-    changes = per_partition(texts, learn, schema).repartition("block")
-    merged = per_partition(changes, _add_blocks, schema).toArrow()
-    shared.unpersist()
-    sums = np.zeros((len(maxent.weights), BRANCHES + 1), np.float32)
-    blocks = sums.reshape(-1, _ROWS_PER_BLOCK * (BRANCHES + 1))
-    for number, content in zip(*merged.to_pydict().values(), strict=True):
-        blocks[number] = np.frombuffer(content, np.float32)
-    return sums[:, :-1] / np.maximum(sums[:, -1:], 1)
-
-
-def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    totals = defaultdict(np.float64)
-    for batch in batches:
-        for number, content in zip(batch["block"].to_pylist(), batch["sums"], strict=True):
-            totals[number] += np.frombuffer(content.as_buffer(), np.float32)
-    yield list(totals), [total.astype(np.float32).tobytes() for total in totals.values()]
+def _hash_words(words: pa.Array) -> np.ndarray:
+    spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(words))
+
+
+def _rare_ids(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % _RARE_IDS).astype(np.int32)
+
+
+def _rare_masses(rare_counts: DataFrame) -> np.ndarray:
+    """The smoothed count behind each further id. An unknown word may hash to any of them."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            yield _rare_ids(_hash_words(batch["word"])), batch["n"]
+
+    tallies = per_partition(rare_counts, tally, "id int, n long")
+    found = aggregate(tallies, ["id"], f"sum(n) + {SMOOTHING}D * count(*) AS mass").toArrow()
+    masses = np.bincount(found["id"].to_numpy(), found["mass"].to_numpy(), _RARE_IDS)
+    return masses + SMOOTHING / _RARE_IDS
+
+
+def _chunks(texts: DataFrame, chunk_bytes: int, multiple: int = 1) -> DataFrame:
+    """Add a unique ``row`` and a ``chunk``. The number of chunks divides by ``multiple``."""
+    added = {"row": F.monotonically_increasing_id(), "size": F.octet_length("text") + 1}
+    rows = stage(texts.withColumns(added))
+    size = rows.selectExpr("coalesce(sum(size), 0)").first()[0]
+    n_chunks = (size // (chunk_bytes * multiple) + 1) * multiple
+    return rows.drop("size").withColumn("chunk", F.pmod(F.xxhash64("row"), F.lit(n_chunks)))
+
+
+def _keys_used(lexicon: Broadcast, chunk: pa.Table) -> np.ndarray:
+    _, keys, _, _ = lexicon.value.number(chunk["text"].combine_chunks())
+    keys = np.sort(keys, axis=None)
+    return keys[np.append(True, keys[1:] != keys[:-1])]
+
+
+def _learn(chunks: DataFrame, shared: Broadcast, weights: WeightTable) -> WeightTable:
+    """The weights after every chunk has learned from the current ones."""
+    n_shards = weights.n_shards
+
+    def kernel(chunk: pa.Table, load: Callable[[np.ndarray], None]) -> Columns:
+        lexicon = shared.value
+        ids, keys, _, _ = lexicon.number(chunk.sort_by("row")["text"].combine_chunks())
+        keys, rows = np.unique(keys, return_inverse=True)
+        local, uses = MaxEnt(lexicon.slot_masses, len(keys)), np.zeros(len(keys), np.float32)
+        load(local.weights)
+        flat = local.weights.reshape(-1)
+        known = np.flatnonzero(flat != 0)
+        start = flat[known]
+        local.learn(rows, lexicon.slots[ids], uses, np.random.default_rng(len(ids)))
+        flat[known] -= start
+        return as_changes(keys, uses, local.weights, n_shards)
+
+    keys_of = partial(_keys_used, shared)
+    return weights.changed_by(weights.per_chunk(chunks, keys_of, kernel, CHANGES))

@@ -2,8 +2,8 @@
 
 After Goodman (ICASSP 2001) and Mikolov et al. (ASRU 2011). Words are binned by frequency into slots
 and slots into classes, and P(slot | history) = P(class | history) P(slot | class, history). Each
-softmax adds a row of weights per feature of the history to the unigram logits. Rows are found by
-hashing, so the table has a fixed size, and a table of zeros is the unigram model.
+softmax adds a row of weights per feature of the history to the unigram logits. A row is known by a
+64-bit hash, so every history has rows of its own, and rows of zeros are the unigram model.
 """
 
 from collections.abc import Iterator
@@ -16,8 +16,12 @@ N_SLOTS = BRANCHES**2
 # How many words back each feature looks: the bigram, the trigram and a skip bigram.
 FEATURES = ((1,), (1, 2), (2,))
 
+# Within this bound no exponential overflows.
+MAX_WEIGHT = 15.0
+# A row's first step is one over this, as if it had been used so often before.
+PRIOR_USES = 20
+
 _BATCH = 4096
-_MAX_WEIGHT = 15.0
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -29,13 +33,13 @@ def assign_slots(masses: np.ndarray) -> np.ndarray:
     return np.concatenate([np.arange(single), single + bins.astype(np.int64)])
 
 
-def hash_histories(ids: np.ndarray, places: np.ndarray) -> np.ndarray:
+def hash_histories(words: np.ndarray, places: np.ndarray) -> np.ndarray:
     """One row of hashes per feature. ``places`` keeps a history from crossing into another text."""
     behind = {
-        back: np.where(places >= back, np.roll(ids, back) + 1, 0).astype(np.uint64)
+        back: np.where(places >= back, np.roll(words, back) + 1, 0).astype(np.uint64)
         for back in set().union(*FEATURES)
     }
-    hashes = np.empty((len(FEATURES), len(ids)), np.uint64)
+    hashes = np.empty((len(FEATURES), len(words)), np.uint64)
     for number, feature in enumerate(FEATURES):
         hashes[number] = number + 1 << 40
         for back in feature:
@@ -43,26 +47,29 @@ def hash_histories(ids: np.ndarray, places: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def row_keys(histories: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """The keys of the rows that the tokens use, by softmax, feature and token."""
+    return np.stack([histories, _mixed(histories, (slots // BRANCHES).astype(np.uint64))])
+
+
 class MaxEnt:
-    """The unigram distribution over slots and ``2 ** table_bits`` rows of weights."""
+    """The unigram distribution over slots and the ``n_rows`` rows of weights that some tokens use.
 
-    def __init__(self, slot_masses: np.ndarray, table_bits: int):
+    The ``token_rows`` that its methods take are row numbers, in the shape of :func:`row_keys`.
+    """
+
+    def __init__(self, slot_masses: np.ndarray, n_rows: int):
         shares = (slot_masses / slot_masses.sum()).reshape(BRANCHES, BRANCHES)
         class_shares = shares.sum(axis=1)
         self._class_shares = class_shares.astype(np.float32)
         self._slot_shares = (shares / np.maximum(class_shares, 1e-300)[:, None]).astype(np.float32)
         self._cumulative = np.append(0, np.cumsum(shares))
-        self._shift = np.uint64(64 - table_bits)
-        self.weights = np.zeros((2**table_bits, BRANCHES), np.float32)
-
-    def add(self, change: np.ndarray) -> None:
-        """Change the weights, within bounds under which no exponential overflows."""
-        self.weights = np.clip(self.weights + change, -_MAX_WEIGHT, _MAX_WEIGHT, dtype=np.float32)
+        self.weights = np.zeros((n_rows, BRANCHES), np.float32)
 
-    def log_lifts(self, histories: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    def log_lifts(self, token_rows: np.ndarray, slots: np.ndarray) -> np.ndarray:
         """ln P(slot | history) - ln P(slot) for each token, with both softmaxes summed in full."""
         lifts = np.zeros(len(slots))
-        for part, within, rows, outcomes in self._decisions(histories, slots):
+        for part, within, rows, outcomes in self._decisions(token_rows, slots):
             odds = self.weights.take(rows[0], axis=0)
             for row in rows[1:]:
                 odds += self.weights.take(row, axis=0)
@@ -76,7 +83,7 @@ class MaxEnt:
 
     def learn(
         self,
-        histories: np.ndarray,
+        token_rows: np.ndarray,
         slots: np.ndarray,
         uses: np.ndarray,
         random: np.random.Generator,
@@ -87,27 +94,26 @@ class MaxEnt:
         unigram distribution. Its optimum is the full softmax's, and it touches two weights per
         feature. A row's steps shrink with its uses, and with its share of one minibatch.
         """
-        # An unpickled array has a copy of its dtype, with which ``add.at`` is several times slower.
-        flat = self.weights.view(np.float32).reshape(-1)
-        for _, within, rows, outcomes in self._decisions(histories, slots):
+        flat = self.weights.reshape(-1)
+        for _, within, rows, outcomes in self._decisions(token_rows, slots):
             rivals = self._draw(within, random.random(len(outcomes)))
             winners, losers = rows * BRANCHES + outcomes, rows * BRANCHES + rivals
             margins = (flat.take(winners) - flat.take(losers)).sum(axis=0)
             earlier = uses.take(rows)
             np.add.at(uses, rows.ravel(), np.float32(1))
             now = uses.take(rows)
-            steps = ((1 - np.tanh(margins / 2)) / (np.sqrt(now + 400) + (now - earlier))).ravel()
+            damping = np.sqrt(now + PRIOR_USES**2) + (now - earlier)
+            steps = ((1 - np.tanh(margins / 2)) / damping).ravel()
             np.add.at(flat, winners.ravel(), steps)
             np.add.at(flat, losers.ravel(), -steps)
 
-    def _decisions(self, histories: np.ndarray, slots: np.ndarray) -> Iterator[tuple]:
+    def _decisions(self, token_rows: np.ndarray, slots: np.ndarray) -> Iterator[tuple]:
         """Per minibatch and softmax: the tokens, their classes if known, the rows, the outcomes."""
         for start in range(0, len(slots), _BATCH):
             part = slice(start, start + _BATCH)
             classes, members = np.divmod(slots[part], BRANCHES)
-            within = _mixed(histories[:, part], classes.astype(np.uint64))
-            yield part, None, (histories[:, part] >> self._shift).view(np.int64), classes
-            yield part, classes, (within >> self._shift).view(np.int64), members
+            yield part, None, token_rows[0, :, part], classes
+            yield part, classes, token_rows[1, :, part], members
 
     def _draw(self, within: np.ndarray | None, uniform: np.ndarray) -> np.ndarray:
         edges = self._cumulative[::BRANCHES]

@@ -1,0 +1,146 @@
+"""A model's weights as a sharded table, of which no process ever holds more than a part.
+
+Texts are dealt into chunks. A chunk asks the shards for the rows that its tokens use, and in
+training it sends back what it changed. A larger corpus has more chunks and shards, not larger ones.
+
+Rows are stored and sent sparsely: ``masks`` has a bit per weight, ``weights`` those not zero.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from pacewright.llm.batches import Columns, bounds_of, per_group
+from pacewright.llm.maxent import BRANCHES, MAX_WEIGHT, PRIOR_USES
+from pacewright.llm.words import flat_bytes
+from pacewright.sources.folders import materialize
+
+CHANGES = "shard long, keys binary, uses binary, masks binary, weights binary"
+
+_STORED = "shard long, keys binary, masks binary, weights binary"
+_ROWS_AT_ONCE = 2**14
+
+
+@dataclass(frozen=True)
+class WeightTable:
+    """Rows of weights by 64-bit key. ``shards`` is None while all of them are zero."""
+
+    n_shards: int
+    shards: DataFrame | None = None
+
+    def per_chunk(
+        self,
+        chunks: DataFrame,
+        keys_of: Callable[[pa.Table], np.ndarray],
+        kernel: Callable[[pa.Table, Callable[[np.ndarray], None]], Columns],
+        schema: str,
+    ) -> DataFrame:
+        """Run ``kernel`` on the rows of each ``chunk``, whose distinct keys ``keys_of`` sorts.
+
+        With them it gets a function that copies the weights of those keys into an array of zeros.
+        """
+        if self.shards is None:
+            return per_group([chunks], "chunk", lambda rows: kernel(rows, lambda _: None), schema)
+        n_shards = self.n_shards
+
+        def ask(rows: pa.Table) -> Columns:
+            keys = keys_of(rows)
+            shards, bounds = _split(keys, n_shards)
+            return shards, np.full(len(shards), rows["chunk"][0].as_py()), _blobs(keys, bounds)
+
+        def run(rows: pa.Table, replies: pa.Table) -> Columns:
+            return kernel(rows, lambda weights: _add(weights, replies.sort_by("shard")))
+
+        asked = per_group([chunks], "chunk", ask, "shard long, chunk long, keys binary")
+        reply = "shard long, chunk long, masks binary, weights binary"
+        replies = per_group([asked, self.shards], "shard", _answer, reply)
+        return per_group([chunks, replies], "chunk", run, schema)
+
+    def changed_by(self, changes: DataFrame) -> "WeightTable":
+        """The table after all ``changes``, each row of which is weighted by its uses."""
+        sides = [changes] if self.shards is None else [changes, self.shards]
+        return WeightTable(self.n_shards, materialize(per_group(sides, "shard", _merge, _STORED)))
+
+
+def as_changes(keys: np.ndarray, uses: np.ndarray, change: np.ndarray, n_shards: int) -> Columns:
+    """One chunk's change to the rows with these ascending keys, in the columns of ``CHANGES``."""
+    shards, bounds = _split(keys, n_shards)
+    return shards, _blobs(keys, bounds), _blobs(uses, bounds), *_packed(change, bounds)
+
+
+def _answer(asked: pa.Table, stored: pa.Table) -> Columns:
+    content, offsets = flat_bytes(asked["keys"].combine_chunks())
+    wanted, keys = np.frombuffer(content, np.uint64), _values(stored, "keys", np.uint64)
+    # The extra row of zeros answers for every key that training never met.
+    weights = np.zeros((len(keys) + 1, BRANCHES), np.float32)
+    _add(weights, stored)
+    rows = keys.searchsorted(wanted)
+    rows[np.append(keys, np.uint64(0))[rows] != wanted] = len(keys)
+    addresses = (asked[name].combine_chunks() for name in ("shard", "chunk"))
+    return *addresses, *_packed(weights, offsets // wanted.itemsize, rows)
+
+
+def _merge(changes: pa.Table, *stored: pa.Table) -> Columns:
+    """Changes to a much used row are averaged. Those to a rare row, a step or two each, add up."""
+    sent = [_values(side, "keys", np.uint64) for side in (changes, *stored)]
+    keys, rows = np.unique(np.concatenate(sent), return_inverse=True)
+    changed, kept = np.split(rows, [len(sent[0])])
+    uses = _values(changes, "uses", np.float32)
+    weights = np.zeros((len(keys), BRANCHES), np.float32)
+    shares = (uses + PRIOR_USES) / (np.bincount(changed, uses)[changed] + PRIOR_USES)
+    _add(weights, changes, changed, shares.astype(np.float32))
+    for side in stored:
+        _add(weights, side, kept)
+    np.clip(weights, -MAX_WEIGHT, MAX_WEIGHT, out=weights)
+    shard = next(side["shard"][0].as_py() for side in (changes, *stored) if len(side))
+    bounds = np.array([0, len(keys)])
+    return [shard], _blobs(keys, bounds), *_packed(weights, bounds)
+
+
+def _split(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shards that own ascending keys, and the bounds of each one's run."""
+    owners = ((keys >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).view(np.int64)
+    starts = np.flatnonzero(np.diff(owners, prepend=-1))
+    return owners[starts], np.append(starts, len(keys))
+
+
+def _packed(weights: np.ndarray, bounds: np.ndarray, rows: np.ndarray | None = None) -> Columns:
+    """The ``masks`` and ``weights`` of all rows, or of those given, cut at ``bounds``."""
+    masks, values = np.empty(bounds[-1], np.uint64), [np.empty(0, np.float32)]
+    for start in range(0, len(masks), _ROWS_AT_ONCE):
+        part = slice(start, start + _ROWS_AT_ONCE)
+        block = (weights[part] if rows is None else weights.take(rows[part], axis=0)).ravel()
+        present = block != 0
+        masks[part] = np.packbits(present).view(np.uint64)
+        values.append(block.take(np.flatnonzero(present)))
+    value_bounds = bounds_of(np.bitwise_count(masks))[bounds]
+    return _blobs(masks, bounds), _blobs(np.concatenate(values), value_bounds)
+
+
+def _add(
+    weights: np.ndarray,
+    packed: pa.Table,
+    rows: np.ndarray | None = None,
+    factors: np.ndarray | None = None,
+) -> None:
+    """Add packed rows, times their ``factors``, to the first rows of ``weights`` or those given."""
+    masks, values = _values(packed, "masks", np.uint64), _values(packed, "weights", np.float32)
+    for start in range(0, len(masks), _ROWS_AT_ONCE):
+        present = np.unpackbits(masks[start : start + _ROWS_AT_ONCE].view(np.uint8)).view(bool)
+        cells = np.flatnonzero(present) + start * BRANCHES
+        own, values, owners = values[: len(cells)], values[len(cells) :], cells // BRANCHES
+        if rows is not None:
+            cells += (rows[owners] - owners) * BRANCHES
+        np.add.at(weights.reshape(-1), cells, own if factors is None else own * factors[owners])
+
+
+def _blobs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64) * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def _values(rows: pa.Table, column: str, kind: type) -> np.ndarray:
+    return np.frombuffer(flat_bytes(rows[column].combine_chunks())[0], kind)

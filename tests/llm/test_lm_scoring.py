@@ -46,13 +46,39 @@ def test_word_order_is_learned_through_bigrams_and_skips(spark):
     assert usual.score > max(wrong_bigrams.score, wrong_skips.score) + 100
 
 
+def test_words_outside_the_lexicon_predict_and_are_predicted(spark):
+    model = lm_scoring.train(documents(spark, ["a b", "c d"] * 300), listed_words=0)
+    scored = lm_scoring.score(documents(spark, ["a b", "c b", "a d"]), model)
+    usual, wrong_history, wrong_word = scored.orderBy("doc_id").collect()
+    assert usual.score > max(wrong_history.score, wrong_word.score) + 0.1
+
+
+def test_unseen_histories_share_no_weights_with_seen_ones(spark):
+    model = lm_scoring.train(documents(spark, [prose(seed, 1000) for seed in range(60)]))
+    texts = [" ".join(f"new{n}" for n in range(length)) for length in (2, 500)]
+    short, long = lm_scoring.score(documents(spark, texts), model).orderBy("doc_id").collect()
+    assert long.score - long.base_score == pytest.approx(short.score - short.base_score, abs=1e-3)
+
+
+def test_scores_do_not_depend_on_the_number_of_shards(spark):
+    docs = documents(spark, [*map(prose, range(30)), "one"])
+    models = [lm_scoring.train(docs, chunk_bytes=4000, shard_tokens=n) for n in (100, 10**6)]
+    assert [model.weights.shards.count() for model in models] == [37, 1]
+    for texts in (["one"], [*map(prose, range(25, 35))]):
+        many, one = (rows_of(lm_scoring.score(documents(spark, texts), model)) for model in models)
+        assert_same_rows(many, one)
+
+
 def test_probabilities_sum_to_one_after_any_history():
     rng = np.random.default_rng(0)
     masses = rng.random(maxent.N_SLOTS)
-    model = maxent.MaxEnt(masses, table_bits=8)
-    model.add(rng.normal(0, 3, model.weights.shape))
     history = maxent.hash_histories(np.array([7, 3, 0]), np.arange(3))[:, -1:]
-    lifts = model.log_lifts(history.repeat(maxent.N_SLOTS, axis=1), np.arange(maxent.N_SLOTS))
+    slots = np.arange(maxent.N_SLOTS)
+    keys = maxent.row_keys(history.repeat(maxent.N_SLOTS, axis=1), slots)
+    keys, rows = np.unique(keys, return_inverse=True)
+    model = maxent.MaxEnt(masses, len(keys))
+    model.weights += rng.normal(0, 3, model.weights.shape)
+    lifts = model.log_lifts(rows, slots)
     assert np.exp(lifts) @ masses / masses.sum() == pytest.approx(1, abs=1e-5)
 
 
