@@ -16,10 +16,9 @@ from pacewright.llm.columns import Carried, document_key
 from pacewright.llm.ranges import with_total_before
 from pacewright.operators.frames import aggregate
 from pacewright.operators.skew import Lookup
-from pacewright.sources.folders import materialize
+from pacewright.sources.folders import materialize, materialize_measured
 
 _RANDOM_BITS = 52
-_CLOSING_CANDIDATES = 32
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float], *, source: str = "source") -> DataFrame:
@@ -104,14 +103,13 @@ def _targets(units: DataFrame, weights: DataFrame, scale: float, max_copies: int
     """Each source's ``target``, as ``whole`` copies and a ``remainder`` in words."""
     usable = weights.where("weight > 0 AND weight < double('inf')")
     given = aggregate(usable.withColumn("pool", _pool("source")), ["pool"], "max(weight) AS weight")
-    sizes = aggregate(units, ["pool"], "sum(words) AS source_size", "max(words) AS largest")
+    sizes = aggregate(units, ["pool"], "sum(words) AS source_size")
     # All sources draw on one pool. Its key is stored, as a literal would be folded out of joins.
     weighted = sizes.join(given, "pool", "left").withColumn("mix", F.lit(0))
     sources = Lookup(weighted, "nvl(sum(source_size), 0) AS size")
     claims = sources.rows.selectExpr(
         "pool AS source",
         "source_size",
-        "largest",
         "mix AS pool",
         "double(coalesce(weight, 0)) AS weight",
         f"source_size * {max_copies} AS room",
@@ -121,7 +119,6 @@ def _targets(units: DataFrame, weights: DataFrame, scale: float, max_copies: int
     return _with_shares(claims, "source").selectExpr(
         "source AS pool",
         "source_size",
-        "largest",
         "share AS target",
         f"{whole} AS whole",
         f"share - {whole} * source_size AS remainder",
@@ -144,32 +141,48 @@ def _draw(units: DataFrame, preference: Callable[[Column], Column], seed: int) -
     ordered = with_total_before(ranked, "pool", ["rank", "document"], "words").selectExpr(
         "*", "if(rank < double('inf'), total_before + words <= remainder, NULL) AS fits"
     )
-    just_beyond = ordered.where("NOT fits AND total_before < remainder + 4 * largest")
-    closed = _closing_choice(just_beyond).join(ordered, ["pool"], "left", "document")
-    sampled = "if(fits IS FALSE, array_contains(closers, total_before), fits) IS TRUE"
+    closers = Lookup(_closers(ordered.where("NOT fits")).withColumn("closes", F.lit(True)))
+    closed = closers.join(ordered, ["pool", "total_before"], "left", "document")
+    sampled = "if(fits IS FALSE, closes, fits) IS TRUE"
     return closed.withColumn("copies", F.expr(f"int(if(size = 0, 0, whole + int({sampled})))"))
 
 
-def _closing_choice(beyond: DataFrame) -> Lookup:
-    """Per source, the ``closers`` (by ``total_before``) that fill what is left of its sample.
+def _closers(beyond: DataFrame) -> DataFrame:
+    """The documents (pool, total_before) that fill what is left of each source's sample.
 
     The first document that does not fit would overshoot. It is taken if that comes nearer to the
     target than going on down the order with those that still fit.
     """
-    place = "row_number() OVER (PARTITION BY pool ORDER BY total_before) AS place"
-    next_in_order = aggregate(
-        beyond.selectExpr("*", place).where(f"place <= {_CLOSING_CANDIDATES}"),
-        ["pool"],
-        "max(remainder) - min(total_before) AS gap",
-        "sort_array(collect_list(struct(total_before, words))) AS next",
+    waiting = beyond.selectExpr("pool", "total_before AS place", "words")
+    cuts = gaps = Lookup(
+        aggregate(
+            beyond,
+            ["pool"],
+            "max(remainder) - min(total_before) AS gap",
+            "min(total_before) AS cut",
+            "min(total_before + words) - max(remainder) AS overshoot",
+        )
     )
-    filling = """aggregate(
-        next, struct(gap, cast(array() AS array<bigint>) AS closers),
-        (s, x) -> if(x.words > s.gap, s, struct(
-            s.gap - x.words AS gap, array_append(s.closers, x.total_before) AS closers))
-    ) AS filled"""
-    nearer = "if(next[0].words - gap < filled.gap, array(next[0].total_before), filled.closers)"
-    return Lookup(next_in_order.selectExpr("*", filling).selectExpr("pool", f"{nearer} AS closers"))
+    taken = waiting.limit(0)
+    # A pass takes the longest run of those that fit the gap singly, so one per source at least.
+    while True:
+        fitting, found = materialize_measured(
+            gaps.narrowed("pool", "gap").join(waiting, ["pool"], by="place").where("words <= gap"),
+            "count(*) AS n",
+        )
+        if not found["n"]:
+            break
+        summed = with_total_before(fitting, "pool", ["place"], "words")
+        run = materialize(summed.where("total_before + words <= gap"))
+        taken = taken.union(run.select(*waiting.columns))
+        waiting = summed.where("total_before + words > gap").select(*waiting.columns)
+        gaps = Lookup(aggregate(run, ["pool"], "max(gap) - sum(words) AS gap"))
+
+    filled = aggregate(taken, ["pool"], "sum(words) AS filled")
+    outcomes = cuts.rows.join(filled, "pool", "left")
+    nearer = Lookup(outcomes.where("overshoot < gap - coalesce(filled, 0)"))
+    kept = nearer.join(taken, ["pool"], "left", "place").where("cut IS NULL")
+    return kept.selectExpr("pool", "place AS total_before").union(nearer.rows.select("pool", "cut"))
 
 
 def _with_shares(claims: DataFrame, claimant: str) -> DataFrame:

@@ -74,6 +74,14 @@ def test_a_huge_document_at_the_cut_gives_way_to_those_that_fit(spark):
     assert mix.plan().groupBy().sum("taken").first()[0] == 80
 
 
+@pytest.mark.parametrize("sizes", [[5] * 200, [30] * 30 + [7] * 10 + [1] * 30])
+def test_a_wide_gap_is_filled_from_all_documents_that_fit(spark, sizes):
+    docs = documents(spark, ["w " * size for size in [9000, *sizes]])
+    weights = frame(spark, WEIGHTS, [("web", 1)])
+    mix = Mix(docs, weights, scale=0.08, preference=lambda size: size**4)
+    assert mix.plan().groupBy().sum("taken").first()[0] == 800
+
+
 def test_repeated_rows_null_ids_and_odd_weights(spark):
     docs = documents(spark, ["a b"] * 4, [1, 1, None, 2], source=["web", "web", "web", "spam"])
     weights = frame(spark, WEIGHTS, [("web", 1), ("web", 2), ("spam", None), ("absent", 9)])
