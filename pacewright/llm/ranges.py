@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pacewright.llm.batches import Columns, per_partition
 from pacewright.operators.frames import aggregate
 from pacewright.operators.skew import Lookup
-from pacewright.sources.folders import materialize
+from pacewright.sources.folders import materialize, stage
 
 
 def with_total_before(rows: DataFrame, group: str, order: Sequence[str], amount: str) -> DataFrame:
@@ -30,6 +30,23 @@ def with_total_before(rows: DataFrame, group: str, order: Sequence[str], amount:
     return joined.selectExpr(*rows.columns, "carried + within AS total_before")
 
 
+def with_position(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    """Add ``position``, which numbers the rows of each non-null ``group`` from 0 in ``order``.
+
+    The input is computed once. Rows that tie are spread over several ranges like any others.
+    """
+    serial = F.monotonically_increasing_id()
+    spread = stage(rows.withColumn("serial", serial)).repartitionByRange(group, *order, "serial")
+    ordered = spread.sortWithinPartitions(group, *order)
+    numbered = stage(ordered.withColumns({"serial": serial, "range_id": F.spark_partition_id()}))
+    part = [group, "range_id"]
+    before = f"sum(n) OVER (PARTITION BY {group} ORDER BY range_id) - n"
+    sizes = aggregate(numbered, part, "count(*) AS n", "min(serial) AS first")
+    shifts = Lookup(sizes.selectExpr(*part, f"{before} - first AS shift"))
+    shifted = shifts.join(numbered, part, by="serial")
+    return shifted.selectExpr(*rows.columns, "serial + shift AS position")
+
+
 def prefix_join(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Sort-merge join of ``probes`` (key, probe) to the distinct ``prefixes`` (key, rule).
 
