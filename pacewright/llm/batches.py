@@ -62,6 +62,20 @@ def per_row(
     return F.arrow_udf(apply, struct)
 
 
+def per_values(
+    spark: SparkSession, function: Callable[..., tuple], schema: str
+) -> Callable[..., Column]:
+    """:func:`per_row` for a sequential search, which takes and returns one row's small values."""
+    struct = StructType.fromDDL(schema)
+    kind = pa.struct(to_arrow_schema(struct))
+
+    def apply(*columns: pa.Array) -> pa.Array:
+        return pa.array(list(map(function, *(column.to_pylist() for column in columns))), kind)
+
+    _supply_package(spark)
+    return F.arrow_udf(apply, struct)
+
+
 def per_partition(
     rows: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:
