@@ -7,6 +7,7 @@ JOBS = (
     queries.url_filter,
     queries.main_texts,
     queries.quality_rules,
+    queries.quality_scores,
     queries.toxicity_scores,
     queries.license_scan,
     queries.lm_scores,
@@ -14,8 +15,12 @@ JOBS = (
     queries.embedding_duplicates,
     queries.source_mix,
     queries.bpe_round_trip,
+    queries.dataset_manifest,
+    queries.manifest_check,
+    queries.conversation_faults,
+    queries.repaired_conversations,
 )
-TABLES = ("documents", "pages", "labels", "embeddings")
+TABLES = ("documents", "pages", "labels", "embeddings", "conversations")
 
 if __name__ == "__main__":
     main(jobs={job.__name__: job for job in JOBS}, inputs=TABLES)

@@ -1,10 +1,14 @@
 """Keeping an operator's own columns apart from whatever else its input holds."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The column ``text`` with all ASCII white space turned into spaces, which split without a pattern.
+SPACED_TEXT = reduce(lambda text, code: f"replace({text}, char({code}), ' ')", range(9, 14), "text")
+
 
 class Carried:
     """An input whose columns travel through an operator under positional names."""
@@ -35,3 +39,13 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 def document_key(id_column: str, text: str) -> Column:
     """Identifies a document in joins, even if its id is null or shared with another text."""
     return F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("digest"))
+
+
+def let(result: str, **values: str) -> str:
+    """``result`` over named values, each evaluated once and free to use those before it.
+
+    As columns they would be evaluated anew inside every lambda, or else copied from row to row.
+    """
+    for name, value in reversed(values.items()):
+        result = f"transform(array({value}), {name} -> {result})[0]"
+    return result

@@ -9,12 +9,11 @@ averages of those measures over the whole corpus. The texts are never shuffled.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacewright.llm.columns import Carried
+from pacewright.llm.columns import SPACED_TEXT, Carried, let
 from pacewright.operators.frames import aggregate, with_evaluated
 from pacewright.operators.skew import Lookup
 from pacewright.sources.folders import stage
@@ -35,7 +34,6 @@ _COMMON_BYTES = 4
 _FIRST_NON_LATIN = "\u0370"
 
 _WINDOW_WORDS = 8
-_SPACED = reduce(lambda text, code: f"replace({text}, char({code}), ' ')", range(9, 14), "text")
 
 
 @dataclass(frozen=True)
@@ -124,7 +122,7 @@ def _judged(rows: DataFrame, limits: Limits) -> DataFrame:
 
 def _common_words(rows: DataFrame) -> Lookup:
     """Each language's ``common`` words, and the bytes of the ``longest`` of them."""
-    words = rows.selectExpr("lang", f"explode(split({_SPACED}, ' ')) AS word")
+    words = rows.selectExpr("lang", f"explode(split({SPACED_TEXT}, ' ')) AS word")
     longest = f"if(word < '{_FIRST_NON_LATIN}', {_COMMON_BYTES}, {2 * _COMMON_BYTES})"
     short = words.where(f"octet_length(word) BETWEEN 1 AND {longest}")
     leading = (
@@ -171,7 +169,7 @@ def _counts() -> str:
     named = (f"length(regexp_replace(rarer, r'[^{members}]+', ''))" for members in _RARER_CLASSES)
     short = "filter(words, word -> octet_length(word) <= longest)"
     removed = "octet_length(padded) - octet_length(replace(padded, concat(' ', word, ' ')))"
-    return _let(
+    return let(
         f"""struct(
             xxhash64(text) AS digest,
             bigint(size(words)) AS n_words,
@@ -182,7 +180,7 @@ def _counts() -> str:
             {_repeated_words()} AS n_repeat_words,
             concat(named, array(n_plain, n_spaces, length(rarer) - {_total("named")})) AS classes,
             transform(common, word -> ({removed}) DIV (octet_length(word) + 2)) AS uses)""",
-        words=f"array_remove(split({_SPACED}, ' '), '')",
+        words=f"array_remove(split({SPACED_TEXT}, ' '), '')",
         lines=r"filter(split(text, '\n'), line -> line RLIKE r'\S')",
         rarer=r"regexp_replace(text, r'[a-z\s]+', '')",
         named=f"array({', '.join(named)})",
@@ -202,7 +200,7 @@ def _repeated_words() -> str:
     suspects = _equal_to_a_neighbour("tagged", "shiftright({}, 32)")
     window = f"concat_ws(' ', slice(words, place + 1, {_WINDOW_WORDS})) AS content, place AS place"
     covered = f"least(get(starts, i + 1) - start, {_WINDOW_WORDS})"
-    return _let(
+    return let(
         _total(f"transform(starts, (start, i) -> {covered})"),
         twos=_hashed_pairs("words", 1),
         hashes=_hashed_pairs("twos", _WINDOW_WORDS - 2),
@@ -213,16 +211,6 @@ def _repeated_words() -> str:
     )
 
 
-def _let(result: str, **values: str) -> str:
-    """``result`` over named values, each evaluated once and free to use those before it.
-
-    As columns they would be evaluated anew inside every lambda, or else copied from row to row.
-    """
-    for name, value in reversed(values.items()):
-        result = f"transform(array({value}), {name} -> {result})[0]"
-    return result
-
-
 def _hashed_pairs(items: str, gap: int) -> str:
     n = f"greatest(size({items}) - {gap}, 0)"
     pairs = f"slice({items}, 1, {n}), slice({items}, {gap + 1}, {n})"

@@ -1,7 +1,8 @@
 """The corpus operators as jobs over a folder of tables, with their production settings.
 
-The folder holds ``documents`` (doc_id, text, lang, source), ``pages`` (page_id, url, html),
-``labels`` (doc_id, toxic) and ``embeddings`` (vec_id, embedding, label), each as ``NAME.parquet``.
+The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url,
+html), ``labels`` (doc_id, quality, toxic), ``embeddings`` (vec_id, embedding, label) and
+``conversations`` (conv_id, turn, role, text), each as ``NAME.parquet``.
 """
 
 import os
@@ -9,7 +10,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacewright.llm import bpe, embedding_dedup, lm_scoring, mixing, quality, simhash, toxicity
+from pacewright.llm import (
+    bpe,
+    embedding_dedup,
+    lm_scoring,
+    merkle,
+    mixing,
+    quality,
+    quality_classifier,
+    simhash,
+    toxicity,
+)
+from pacewright.llm.conversations import Repair
 from pacewright.llm.extraction import extract_main_text
 from pacewright.llm.licenses import scan_licenses
 from pacewright.llm.url_filter import judge_urls
@@ -104,6 +116,56 @@ def embedding_duplicates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return embedding_dedup.near_duplicates(embeddings, threshold=0.93)
 
 
+def quality_scores(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Score every document for quality, by rules learned from two thirds of the labels."""
+    docs, held_out = read_corpus(spark, data_dir).select("doc_id", "text"), _in_fold(1, of=3)
+    model = quality_classifier.fit(docs, read_corpus(spark, data_dir, "labels").where(~held_out))
+    scored = quality_classifier.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def dataset_manifest(
+    spark: SparkSession, data_dir: DataDir, *, manifest_dir: str = ""
+) -> DataFrame:
+    """Give every document its Merkle proof, and store the manifest if a new folder is named."""
+    manifest = merkle.build_manifest(read_corpus(spark, data_dir))
+    if manifest_dir:
+        manifest.write(manifest_dir)
+    return manifest.entries()
+
+
+def manifest_check(spark: SparkSession, data_dir: DataDir, *, manifest_dir: str = "") -> DataFrame:
+    """Verify the documents against a manifest that was stored earlier."""
+    if not manifest_dir:
+        raise ValueError("name the folder of a stored manifest")
+    manifest = merkle.Manifest.read(spark, manifest_dir)
+    return verification_report(manifest, read_corpus(spark, data_dir))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Edit every conversation, as little as possible, into alternating user and assistant turns."""
+    return Repair(read_corpus(spark, data_dir, "conversations")).turns()
+
+
+def conversation_faults(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Report every conversation's faults and the edits that repair it."""
+    return Repair(read_corpus(spark, data_dir, "conversations")).report()
+
+
+def verification_report(manifest: merkle.Manifest, copy: DataFrame) -> DataFrame:
+    """Whether each document of a copy is as the manifest has it, with a digest of its proof."""
+    siblings = F.array_join(F.flatten("proof.siblings"), "")
+    return manifest.verify(copy).select(
+        manifest.id_column,
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(siblings, 256).alias("proof_sha256"),
+        "folded_root",
+        "verified",
+    )
+
+
 def toxicity_model(spark: SparkSession, data_dir: DataDir) -> toxicity.ToxicityModel:
     """Fitted on the folder's labelled documents, of which a quarter is held out."""
     labels = read_corpus(spark, data_dir, "labels").where(~_in_fold(2, of=4))
