@@ -9,11 +9,15 @@ from pyspark.sql import SparkSession
 from pacewright.plans.registry import Job, all_jobs
 from pacewright.session import local_session
 from pacewright.sources.tables import INPUTS, Locations
+from pacewright.sources.warehouse import Named
+
+_WAREHOUSE = "warehouse:"
 
 _OPTIONS = {
     # A scheduler that forgets the tick must not silently rewrite the default one.
     "tick": {"required": True, "help": "yyyyMMddHHmmss on the source clock, on a quarter hour"},
     "last_tick": {"required": True, "help": "the last tick to run, which may be the first"},
+    "model_tick": {"required": True, "help": "the tick of the click models' catalog version"},
     "state_dir": {"help": "folder that keeps the job's tables between runs; default: a new one"},
 }
 
@@ -25,10 +29,14 @@ def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentPars
     for name, function in (jobs or all_jobs()).items():
         about = inspect.getdoc(function)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("data_dir", help="folder of the input tables")
+        command.add_argument("data_dir", help=f"folder of the inputs, or {_WAREHOUSE}DATABASE")
         command.add_argument("--output", help="new folder for the result; without it, print rows")
         command.add_argument(
-            "--table", nargs=2, action="append", metavar=("NAME", "PATH"), help="an input elsewhere"
+            "--table",
+            nargs=2,
+            action="append",
+            metavar=("NAME", "PLACE"),
+            help=f"a table that lies elsewhere: a path, or {_WAREHOUSE}DATABASE.TABLE",
         )
         command.add_argument("--local", metavar="CORES", help="run on this machine")
         for option, default in (function.__kwdefaults__ or {}).items():
@@ -49,13 +57,17 @@ def main(
     tables = dict(options.pop("table") or ())
     if unknown := sorted(tables.keys() - inputs):
         parser.error(f"no input table is called {', '.join(unknown)}")
-    options["data_dir"] = Locations(options["data_dir"], tables)
     spark = local_session(cores) if cores else SparkSession.builder.appName(name).getOrCreate()
     try:
-        result = jobs[name](spark, **options)
+        places = {table: _place(text) for table, text in tables.items()}
+        result = jobs[name](spark, Locations(_place(options.pop("data_dir")), places), **options)
     except (ValueError, FileExistsError) as refusal:
         parser.exit(2, f"{name}: {refusal}\n")
     if output:
         result.write.parquet(output)
     else:
         result.show(truncate=False)
+
+
+def _place(text: str) -> str | Named:
+    return Named(text.removeprefix(_WAREHOUSE)) if text.startswith(_WAREHOUSE) else text

@@ -20,6 +20,9 @@ TICK_MINUTES = 15
 TICK_SECONDS = TICK_MINUTES * 60
 DAY_SECONDS = 24 * 3600
 
+# Later than any stamp.
+END_OF_TIME = "9" * 14
+
 ON_GRID = f"mm % {TICK_MINUTES} = 0"
 SLOT_STAMP = "concat(ds, lpad(hh, 2, '0'), lpad(mm, 2, '0'), '00')"
 
@@ -44,9 +47,19 @@ def is_tick(ts: str) -> bool:
     return time.minute % TICK_MINUTES == 0 and time.second == 0
 
 
+def tick_of(ts: str) -> str:
+    """The tick within which a stamp lies."""
+    return f"{ts[:10]}{int(ts[10:12]) // TICK_MINUTES * TICK_MINUTES:02d}00"
+
+
 def days_before(ts: str, days: int) -> str:
     """The stamp that lies whole days before another."""
-    return (parse_stamp(ts) - timedelta(days=days)).strftime(_STAMP_FORMAT)
+    return shift_stamp(ts, -days * DAY_SECONDS)
+
+
+def shift_stamp(ts: str, seconds: int) -> str:
+    """The stamp that lies some seconds after another."""
+    return (parse_stamp(ts) + timedelta(seconds=seconds)).strftime(_STAMP_FORMAT)
 
 
 @dataclass(frozen=True)

@@ -27,7 +27,7 @@ def is_vector(values: str, length: int | str | None = None) -> str:
 def is_plain_vector(text: str, length: int) -> str:
     """A quick sufficient test, without parsing: ``length`` short decimals and nothing else."""
     decimal = r"-?\d{1,99}+\.\d++"
-    return rf"({text} RLIKE r'\A{','.join([decimal] * length)}\z') IS TRUE"
+    return rf"({text} RLIKE r'\A(?:{decimal},){{{length - 1}}}+{decimal}\z') IS TRUE"
 
 
 def format_vector(values: str) -> str:

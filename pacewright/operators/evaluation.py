@@ -5,11 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from pacewright.functions.matrices import dot, quadratic_form, vector_columns
-from pacewright.operators.arms import IS_ARM, IS_POOLED, POOLED
+from pacewright.operators.arms import IS_ARM, IS_POOLED
 from pacewright.operators.feedback import CLICK, DIM, BatchSums, context, valid_features
-from pacewright.operators.frames import aggregate, each, one_of
+from pacewright.operators.frames import aggregate, each, local_frame, one_of
 from pacewright.operators.linucb import attach_pooled_theta, is_untrained, pooled_theta
-from pacewright.operators.scoring import ALPHA, arm_menu, confidence_width, expected_rate, shortlist
+from pacewright.operators.scoring import ALPHA, arm_menus, confidence_width, expected_rate
 from pacewright.operators.skew import Lookup
 from pacewright.operators.timeline import align_stamps, distinct_stamps, last_before
 
@@ -41,34 +41,52 @@ def next_batch_error(
     )
 
 
-def with_prediction(messages: DataFrame, models: DataFrame, dim: int = DIM) -> DataFrame:
+def with_prediction(
+    messages: DataFrame, models: DataFrame, dim: int = DIM, on: Sequence[str] = ()
+) -> DataFrame:
     """Messages with a valid feature, their unclipped ``prediction`` and the ``model_kind`` used.
 
-    An arm without a model falls back on the pooled one.
+    An arm without a model falls back on the pooled one. ``models`` is one snapshot, or several that
+    the columns ``on`` tell apart.
     """
     own = models.where(IS_ARM).selectExpr(
-        "template_id", *(f"param_theta[{i}] AS theta{i}" for i in range(dim))
+        *on, "template_id", *(f"param_theta[{i}] AS theta{i}" for i in range(dim))
     )
     valid = valid_features(messages, dim)
+    joined = Lookup(own).join(valid, [*on, "template_id"], "left")
     theta = [f"coalesce(theta{i}, {pooled})" for i, pooled in enumerate(pooled_theta(dim))]
-    return attach_pooled_theta(Lookup(own).join(valid, ["template_id"], "left"), models).selectExpr(
+    return attach_pooled_theta(joined, models, on).selectExpr(
         *valid.columns,
         "if(theta0 IS NULL, 'pooled', 'arm') AS model_kind",
         f"{dot(theta, context(dim))} AS prediction",
     )
 
 
+def judged_snapshots(batches: Sequence[str], snapshots: Sequence[str]) -> dict[str, str]:
+    """The snapshot that each feedback batch judges: the newest that has not seen it, if any."""
+    return {ts: judged for ts in batches if (judged := last_before(snapshots, ts))}
+
+
 def calibration(
-    feedback: DataFrame, models: DataFrame, bands: int = 20, dim: int = DIM
+    feedback: DataFrame,
+    history: DataFrame,
+    judged: Mapping[str, str],
+    bands: int = 20,
+    dim: int = DIM,
 ) -> DataFrame:
-    """Predicted against observed click rate, per band of the prediction and kind of model used."""
-    in_use = models.where(f"{IS_POOLED} OR NOT {is_untrained(dim)}")
-    predicted = with_prediction(feedback, in_use, dim).selectExpr(
-        "*", "least(greatest(prediction, 0D), 1D) AS p"
-    )
+    """Predicted against observed click rate, per ``model_ts``, kind of model and band.
+
+    ``judged`` maps the batches to snapshots of ``history``. One scan of the log serves them all.
+    """
+    pairs = local_frame(feedback.sparkSession, judged.items(), "ts string, model_ts string")
+    messages = feedback.where(one_of("ts", judged)).join(pairs, "ts")
+    in_use = history.where(one_of("ts", judged.values())).withColumnRenamed("ts", "model_ts")
+    predicted = with_prediction(
+        messages, in_use.where(f"{IS_POOLED} OR NOT {is_untrained(dim)}"), dim, ["model_ts"]
+    ).selectExpr("*", "least(greatest(prediction, 0D), 1D) AS p")
     return aggregate(
         predicted.selectExpr("*", f"least(int(floor({bands} * p)), {bands - 1}) AS band"),
-        ["model_kind", "band"],
+        ["model_ts", "model_kind", "band"],
         "count(*) AS n_rows",
         f"count_if({CLICK}) AS n_clicks",
         "avg(p) AS mean_predicted",
@@ -77,21 +95,22 @@ def calibration(
 
 def replay_policies(
     feedback: DataFrame,
-    batches: Sequence[str],
     catalog: DataFrame,
-    models: DataFrame,
+    history: DataFrame,
+    judged: Mapping[str, str],
     policies: Mapping[str, float] = POLICIES,
     dim: int = DIM,
 ) -> DataFrame:
-    """Per exploration weight and campaign, the click rate of the messages it would have sent too.
+    """Per ``model_ts``, exploration weight and campaign, the clicks on what it would have sent too.
 
     A message's choices are its campaign's arms in the catalog version before its batch. The logged
     arm is the pick unless some rival beats it, so each policy is an existence test that stops at
-    the first such rival. No message is multiplied by its choices. ``batches`` lists the stamps.
+    the first such rival. No message is multiplied by its choices. For ``judged``, see
+    :func:`calibration`.
     """
-    messages, menu = _messages_and_menu(feedback, batches, catalog, models, dim)
+    messages, menu = _messages_and_menus(feedback, catalog, history, judged, dim)
     choices = Lookup(menu)
-    messages, menu, keys = choices.balanced_with(messages, ["version", "job_id"])
+    messages, menu, keys = choices.balanced_with(messages, ["menu", "job_id"])
     mean, width = expected_rate(dim), confidence_width(dim)
     weights = ", ".join(f"'{name}', {float(alpha)!r}D" for name, alpha in policies.items())
     logged = (
@@ -102,9 +121,9 @@ def replay_policies(
     same_menu = [f"rival.{key} = logged.{key}" for key in keys if key != "job_id"]
     # An arm that is not among the choices has no score, and gets no rivals to go through.
     same_menu.append("rival.job_id = if(mean IS NULL, NULL, logged.job_id)")
-    judged = feedback.sparkSession.sql(
+    replayed = feedback.sparkSession.sql(
         f"""
-        SELECT policy, version, job_id, is_clicked,
+        SELECT model_ts, policy, menu, job_id, is_clicked,
                mean IS NOT NULL AND NOT EXISTS (
                    SELECT 1 FROM {{menu}} rival
                    WHERE {" AND ".join(same_menu)}
@@ -117,78 +136,30 @@ def replay_policies(
         menu=menu,
     )
     tallies = aggregate(
-        judged,
-        ["policy", "version", "job_id"],
+        replayed,
+        ["model_ts", "policy", "menu", "job_id"],
         "count(*) AS n_rows",
         "count_if(picked) AS n_matched",
         f"count_if(picked AND {CLICK}) AS n_matched_clicks",
     )
     return aggregate(
-        tallies.join(choices.rows, ["version", "job_id"], "left_semi"),
-        ["policy", "job_id"],
+        tallies.join(choices.rows, ["menu", "job_id"], "left_semi"),
+        ["model_ts", "policy", "job_id"],
         *each("sum", ["n_rows", "n_matched", "n_matched_clicks"]),
     ).selectExpr("*", "try_divide(n_matched_clicks, n_matched) AS matched_rate")
 
 
-def estimate_policy_values(
-    feedback: DataFrame,
-    batches: Sequence[str],
-    catalog: DataFrame,
-    models: DataFrame,
-    policies: Mapping[str, float] = POLICIES,
-    dim: int = DIM,
-) -> DataFrame:
-    """The click rate that each policy would have had on a randomised log, by campaign and overall.
-
-    A message that the policy would have sent too weighs one over its logged ``propensity``. That
-    gives the inverse propensity score ``ips``, its self-normalised form ``snips`` and, with the
-    model's own expectation as a control variate, the doubly robust ``dr`` and its standard error
-    (Dudík, Langford and Li, ICML 2011). Choices are those of :func:`replay_policies`.
-    """
-    log = feedback.where("propensity > 0 AND propensity <= 1")
-    # Merging copies gives each message an identity, and spreads a large campaign over all tasks.
-    distinct = aggregate(log, log.columns, "count(*) AS n_copies", "feature AS context")
-    messages, menu = _messages_and_menu(distinct, batches, catalog, models, dim)
-    scored = (
-        shortlist(menu, dim)
-        .narrowed("* EXCEPT (template_id)", "template_id AS arm")
-        .join(messages, ["version", "job_id"], by="impression_id")
-        .selectExpr("*", f"{expected_rate(dim)} AS mean", f"{confidence_width(dim)} AS width")
-    )
-    picks = ", ".join(
-        f"'{name}', min(struct(-(mean + {float(alpha)!r}D * width) AS cost, arm, mean))"
-        for name, alpha in policies.items()
-    )
-    message = [*log.drop("feature").columns, "context", "n_copies"]
-    outcomes = (
-        aggregate(scored, message, f"map({picks}) AS picks")
-        .selectExpr("*", "explode(picks) AS (policy, pick)", "explode(sequence(1, n_copies))")
-        .selectExpr(
-            "policy",
-            f"explode(array(string(job_id), '{POOLED}')) AS campaign",
-            f"double({CLICK}) AS r",
-            "if(template_id = pick.arm, 1 / propensity, 0D) AS w",
-            "pick.mean AS m",
-        )
-    )
-    return aggregate(
-        outcomes,
-        ["policy", "campaign"],
-        "count(*) AS n_rows",
-        "avg(w * r) AS ips",
-        "try_divide(sum(w * r), sum(w)) AS snips",
-        "avg(m + w * (r - m)) AS dr",
-        "stddev_samp(m + w * (r - m)) / sqrt(count(*)) AS dr_se",
-        "try_divide(pow(sum(w), 2), sum(w * w)) AS effective_rows",
-    )
-
-
-def _messages_and_menu(
-    feedback: DataFrame, batches: Sequence[str], catalog: DataFrame, models: DataFrame, dim: int
+def _messages_and_menus(
+    feedback: DataFrame, catalog: DataFrame, history: DataFrame, judged: Mapping[str, str], dim: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Valid messages with the catalog ``version`` before their batch, and those versions' arms."""
+    """Valid messages with the ``menu`` from which they were chosen, and those menus."""
     versions = distinct_stamps(catalog)
-    in_force = filter(None, (last_before(versions, ts) for ts in batches))
-    valid = valid_features(feedback, dim)
-    messages = align_stamps(valid, batches, last_before, versions, "version")
-    return messages, arm_menu(catalog.where(one_of("ts", in_force)), models, dim)
+    in_force = {ts: (last_before(versions, ts), model_ts) for ts, model_ts in judged.items()}
+    pairs = list(dict.fromkeys(in_force.values()))
+    batches = local_frame(
+        feedback.sparkSession,
+        ((ts, judged[ts], pairs.index(pair)) for ts, pair in in_force.items()),
+        "ts string, model_ts string, menu int",
+    )
+    messages = valid_features(feedback.where(one_of("ts", judged)), dim).join(batches, "ts")
+    return messages, arm_menus(catalog, history, pairs, dim)

@@ -1,8 +1,11 @@
 """From logged messages to the additive sums that linear click models need.
 
 A message's context is ``x = (1, f1, f2, ...)``. It adds ``xx'`` to a model's matrix A and, if it
-was clicked, ``x`` to its vector b. Every entry is summed as a column of its own, so a task sends
-one short row per arm into the shuffle, however many messages the arm has.
+was clicked, ``x`` to its vector b. Sums are taken where the log is read, so a task sends little
+more than one row per arm into the shuffle, however many messages the arm has.
+
+Up to the usual dimension every entry is a column of its own, which keeps the work in generated
+code. Wider sums are *packed* into one array, as :mod:`pacewright.operators.packed_sums` describes.
 """
 
 from collections.abc import Sequence
@@ -11,9 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from pacewright.functions.matrices import matrix_columns, named, outer_product, vector_columns
+from pacewright.functions.packed import triangle_size
 from pacewright.functions.vectors import is_plain_vector, is_vector, parse_vector
+from pacewright.operators import packed_sums
 from pacewright.operators.arms import TRAINED_MODELS
 from pacewright.operators.frames import aggregate, each, with_evaluated
+from pacewright.session import run_together
 from pacewright.sources.folders import materialize_measured
 
 # An intercept and two features.
@@ -35,6 +41,11 @@ class BatchSums:
     stamps: Sequence[str]
 
 
+def is_packed(dim: int) -> bool:
+    """Whether sums of this dimension lie in one array."""
+    return dim > DIM
+
+
 def context(dim: int = DIM) -> list[str]:
     """The entries of ``x`` over the rows of :func:`valid_features`."""
     return ["1D", *(f"f{i}" for i in range(1, dim))]
@@ -42,7 +53,19 @@ def context(dim: int = DIM) -> list[str]:
 
 def sum_columns(dim: int = DIM) -> list[str]:
     """Columns of A and b. Without a prior, ``a00`` counts the messages and ``b0`` the clicks."""
-    return [*matrix_columns("a", dim), *vector_columns("b", dim)]
+    return ["terms"] if is_packed(dim) else [*matrix_columns("a", dim), *vector_columns("b", dim)]
+
+
+def sum_schema(dim: int = DIM) -> str:
+    kind = "array<double>" if is_packed(dim) else "double"
+    return ", ".join(f"{column} {kind}" for column in sum_columns(dim))
+
+
+def sum_arrays(dim: int = DIM) -> list[str]:
+    """The sums as two arrays: the upper triangle ``a``, row after row, and ``b``."""
+    terms = "terms" if is_packed(dim) else f"array({', '.join(sum_columns(dim))})"
+    size = triangle_size(dim)
+    return [f"slice({terms}, 1, {size}) AS a", f"slice({terms}, {size + 1}, {dim}) AS b"]
 
 
 def valid_features(rows: DataFrame, dim: int = DIM) -> DataFrame:
@@ -52,6 +75,14 @@ def valid_features(rows: DataFrame, dim: int = DIM) -> DataFrame:
     return usable.selectExpr("* EXCEPT (feature, numbers)", *named(numbers, context(dim)[1:]))
 
 
+def valid_contexts(messages: DataFrame, dim: int = DIM) -> DataFrame:
+    """The same rows of a log, with the whole context as the array ``x`` and the reward ``r``."""
+    usable = _parsed(messages).where(is_vector("numbers", dim - 1))
+    return usable.selectExpr(
+        "* EXCEPT (feature, numbers)", "concat(array(1D), numbers) AS x", f"double({CLICK}) AS r"
+    )
+
+
 def invalid_features(rows: DataFrame, dim: int = DIM) -> DataFrame:
     """The other rows, unchanged, with a ``status`` that says what is wrong."""
     suspects = rows.where(f"NOT {is_plain_vector('feature', dim - 1)}")
@@ -59,17 +90,19 @@ def invalid_features(rows: DataFrame, dim: int = DIM) -> DataFrame:
     return unusable.selectExpr(*rows.columns, _STATUS)
 
 
-def update_terms(messages: DataFrame, keep: Sequence[str], dim: int = DIM) -> DataFrame:
-    """What each message adds to A and b, beside the columns in ``keep``."""
-    x = context(dim)
-    reward = [f"if({CLICK}, {entry}, 0D)" for entry in x]
-    return messages.selectExpr(*keep, *named([*outer_product(x), *reward], sum_columns(dim)))
+def update_terms(feedback: DataFrame, keep: Sequence[str], dim: int = DIM) -> DataFrame:
+    """What each valid row of raw feedback adds to A and b, beside the columns in ``keep``."""
+    if is_packed(dim):
+        return valid_contexts(feedback, dim).selectExpr(*keep, f"{packed_sums.TERMS} AS terms")
+    return _entry_terms(valid_features(feedback, dim), keep, dim)
 
 
 def arm_sums(feedback: DataFrame, by: Sequence[str] = (), dim: int = DIM) -> DataFrame:
     """Sums over the valid rows of raw feedback, per logged ``template_id`` (null included)."""
     keys = [*by, "template_id"]
-    return add_up(update_terms(valid_features(feedback, dim), keys, dim), keys, dim)
+    if is_packed(dim):
+        return packed_sums.sum_terms(valid_contexts(feedback, dim), keys, dim)
+    return add_up(update_terms(feedback, keys, dim), keys, dim)
 
 
 def reduce_batches(feedback: DataFrame, dim: int = DIM) -> BatchSums:
@@ -78,10 +111,19 @@ def reduce_batches(feedback: DataFrame, dim: int = DIM) -> BatchSums:
 
 
 def reduce_and_reject(feedback: DataFrame, dim: int = DIM) -> tuple[BatchSums, DataFrame]:
-    """:func:`reduce_batches` and, from the same scan, the unusable rows with their ``status``.
+    """:func:`reduce_batches`, and the distinct unusable rows with ``status`` and ``n_copies``.
 
-    An unusable row passes through the aggregation as a group of its own, of ``n_copies`` rows.
+    Unless the sums are packed, one scan gives both: an unusable row passes through the aggregation
+    as a group of its own.
     """
+    if is_packed(dim):
+        unusable = invalid_features(feedback, dim)
+        usable, rejected = run_together(
+            feedback.sparkSession,
+            lambda: reduce_batches(feedback, dim),
+            lambda: _materialized(aggregate(unusable, unusable.columns, "count(*) AS n_copies")),
+        )
+        return BatchSums(usable.sums, sorted({*usable.stamps, *rejected.stamps})), rejected.sums
     judged = _parsed(feedback).selectExpr("*", f"{is_vector('numbers', dim - 1)} AS usable")
     messages = judged.selectExpr(
         "*",
@@ -89,7 +131,7 @@ def reduce_and_reject(feedback: DataFrame, dim: int = DIM) -> tuple[BatchSums, D
         f"if(usable, NULL, struct({', '.join(feedback.columns)}, {_STATUS})) AS rejected",
     )
     keys = ["ts", "template_id", "rejected"]
-    both = _materialized(add_up(update_terms(messages, keys, dim), keys, dim))
+    both = _materialized(add_up(_entry_terms(messages, keys, dim), keys, dim))
     return (
         BatchSums(both.sums.where("rejected IS NULL").drop("rejected"), both.stamps),
         both.sums.where("rejected IS NOT NULL").selectExpr("rejected.*", "bigint(a00) AS n_copies"),
@@ -98,6 +140,8 @@ def reduce_and_reject(feedback: DataFrame, dim: int = DIM) -> tuple[BatchSums, D
 
 def add_up(sums: DataFrame, keys: Sequence[str], dim: int = DIM) -> DataFrame:
     """Add the A and b columns per key."""
+    if is_packed(dim):
+        return packed_sums.add_vectors(sums, keys)
     return aggregate(sums, keys, *each("sum", sum_columns(dim)))
 
 
@@ -110,6 +154,12 @@ def with_pooled(sums: DataFrame, by: Sequence[str] = (), dim: int = DIM) -> Data
     return add_up(per_model, [*by, "template_id"], dim)
 
 
+def _entry_terms(messages: DataFrame, keep: Sequence[str], dim: int) -> DataFrame:
+    x = context(dim)
+    reward = [f"if({CLICK}, {entry}, 0D)" for entry in x]
+    return messages.selectExpr(*keep, *named([*outer_product(x), *reward], sum_columns(dim)))
+
+
 def _materialized(sums: DataFrame) -> BatchSums:
     stored, seen = materialize_measured(sums, "collect_set(ts) AS stamps")
     return BatchSums(stored, sorted(seen["stamps"]))

@@ -27,6 +27,16 @@ def one_of(column: str, values: Iterable[str | int]) -> str:
     return f"{column} IN ({listed})" if listed else "false"
 
 
+def row_digest(columns: Iterable[str]) -> str:
+    """A hash of a row. The function skips nulls, so each column's null flag goes in as well."""
+    return f"xxhash64({', '.join(f'{column}, isnull({column})' for column in columns)})"
+
+
+def content_digest(columns: Iterable[str]) -> str:
+    """An aggregate that changes with the rows, and not with their order."""
+    return f"sum(cast({row_digest(columns)} AS decimal(28, 0)))"
+
+
 def with_evaluated(rows: DataFrame, *expressions: str) -> DataFrame:
     """Add costly columns, evaluated once per row.
 

@@ -10,11 +10,13 @@ Recommendation" (WWW 2010).
 """
 
 from collections.abc import Sequence
-from itertools import count
+from functools import reduce
+from itertools import count, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pacewright.functions import packed
 from pacewright.functions.matrices import (
     identity,
     is_identity,
@@ -23,12 +25,28 @@ from pacewright.functions.matrices import (
     vector_columns,
 )
 from pacewright.operators.arms import IS_ARM, IS_POOLED, POOLED, arms_with_pooled, expand_arms
-from pacewright.operators.feedback import DIM, BatchSums, sum_columns, with_pooled
-from pacewright.operators.frames import aggregate, local_frame, one_of
-from pacewright.operators.models import PARAMS, entry_columns, model_entries, pack_models, solve
-from pacewright.operators.timeline import align_stamps, first_at_or_after, last_at_or_before
+from pacewright.operators.feedback import DIM, BatchSums, is_packed, sum_columns, with_pooled
+from pacewright.operators.frames import aggregate, local_frame, one_of, with_evaluated
+from pacewright.operators.models import (
+    PARAMS,
+    entry_columns,
+    model_entries,
+    pack_models,
+    solve,
+    solve_packed,
+)
+from pacewright.operators.timeline import (
+    align_stamps,
+    at_stamp,
+    between,
+    first_at_or_after,
+    last_at_or_before,
+)
 from pacewright.sources.folders import materialize
 
+_ORIGIN = "if(trained IS NULL, 'new', if(trained, 'trained', 'untrained')) AS origin"
+_STORED_RUN = ["template_id", *PARAMS, "feedback_ts", "version AS ts"]
+
 
 def is_untrained(dim: int = DIM) -> str:
     """Whether a stored model has seen no feedback: its A is still the identity."""
@@ -63,7 +81,7 @@ def warm_start(
     defaults = [*identity(dim), *identity(dim), *pooled_theta(dim), *pooled_theta(dim)]
     return joined.selectExpr(
         *keys.columns,
-        "if(trained IS NULL, 'new', if(trained, 'trained', 'untrained')) AS origin",
+        _ORIGIN,
         *(
             f"if(trained, {own}, {default}) AS {name}"
             for (name, own), default in zip(model_entries(dim).items(), defaults, strict=True)
@@ -71,10 +89,24 @@ def warm_start(
     )
 
 
+def packed_warm_start(keys: DataFrame, previous: DataFrame, dim: int) -> DataFrame:
+    """:func:`warm_start` for wide models: the prior's sums are ``param_a`` and ``param_b``."""
+    unit = packed.identity(dim)
+    stored = previous.selectExpr("template_id", "param_a", "param_b", f"param_a != {unit} trained")
+    return attach_pooled_theta(keys.join(stored, "template_id", "left"), previous).selectExpr(
+        *keys.columns,
+        _ORIGIN,
+        f"if(trained, param_a, {unit}) AS param_a",
+        f"if(trained, param_b, coalesce(pooled_theta, {packed.zeros(dim)})) AS param_b",
+    )
+
+
 def linucb_step(
     version: DataFrame, sums: DataFrame, previous: DataFrame, dim: int = DIM
 ) -> DataFrame:
     """The models of one catalog version after folding in the ``arm_sums`` of some feedback."""
+    if is_packed(dim):
+        return _packed_step(version, sums, previous, dim)
     priors = warm_start(arms_with_pooled(version), previous, dim=dim)
     arrivals = with_pooled(sums, dim=dim).selectExpr(
         "template_id", *(f"{c} AS new_{c}" for c in sum_columns(dim))
@@ -93,11 +125,12 @@ def linucb_history(
     feedback_ts: str | None = None,
     dim: int = DIM,
 ) -> DataFrame:
-    """What :func:`linucb_step` gives at successive catalog versions, without a loop over them.
+    """What :func:`linucb_step` gives at successive catalog versions.
 
     A batch is folded in at the first version at or after it. ``feedback_ts`` is the feedback mark
     of ``previous``. The pooled model does not depend on the arms, so its history comes first and
-    then supplies the priors of arms that start along the way.
+    then supplies the priors of arms that start along the way. That needs no loop over the versions,
+    but a window per entry, so packed models do take one step after the other.
     """
     marks = (last_at_or_before(batches.stamps, ts) or feedback_ts for ts in versions)
     runs = local_frame(
@@ -105,6 +138,9 @@ def linucb_history(
         zip(count(1), versions, marks),
         "run int, version string, feedback_ts string",
     )
+    if is_packed(dim):
+        stepped = _packed_history(catalog, batches.sums, previous, versions, dim)
+        return stepped.join(runs, "version").selectExpr(*_STORED_RUN)
     arrivals = align_stamps(batches.sums, batches.stamps, first_at_or_after, versions, "version")
     arrivals = arrivals.join(runs, "version").select("run", "template_id", *sum_columns(dim))
     stored = previous.selectExpr("0 AS run", "template_id", "true AS listed", *entry_columns(dim))
@@ -125,8 +161,30 @@ def linucb_history(
         pooled.selectExpr("run + 1 AS run", "template_id", "param_theta")
     )
     arms = _running_models(attach_pooled_theta(arm_steps, pooled_before, ["run"]), dim)
-    stamped = arms.unionByName(pooled).join(runs, "run")
-    return stamped.selectExpr("template_id", *PARAMS, "feedback_ts", "version AS ts")
+    return arms.unionByName(pooled).join(runs, "run").selectExpr(*_STORED_RUN)
+
+
+def _packed_step(version: DataFrame, sums: DataFrame, previous: DataFrame, dim: int) -> DataFrame:
+    priors = packed_warm_start(arms_with_pooled(version), previous, dim)
+    joined = priors.join(with_pooled(sums, dim=dim), "template_id", "left")
+    totals = with_evaluated(
+        joined,
+        f"{packed.plus('param_a', packed.symmetric('terms', dim))} AS a",
+        f"{packed.plus('param_b', f'slice(terms, -{dim}, {dim})')} AS b",
+    )
+    solved = solve_packed(totals.selectExpr("template_id", "a AS param_a", "b AS param_b"))
+    return solved.select("template_id", *PARAMS)
+
+
+def _packed_history(
+    catalog: DataFrame, sums: DataFrame, previous: DataFrame, versions: Sequence[str], dim: int
+) -> DataFrame:
+    runs = [previous.selectExpr("template_id", *PARAMS, "'' AS version").limit(0)]
+    for earlier, version in pairwise([None, *versions]):
+        arrivals = between(sums, earlier, version)
+        previous = materialize(_packed_step(at_stamp(catalog, version), arrivals, previous, dim))
+        runs.append(previous.withColumn("version", F.lit(version)))
+    return reduce(DataFrame.unionByName, runs)
 
 
 def _merge_steps(stored: DataFrame, listed: DataFrame, arrivals: DataFrame, dim: int) -> DataFrame:

@@ -7,8 +7,9 @@ coefficients ``param_theta``. State tables hold them as arrays; the serving side
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pacewright.functions import linalg
+from pacewright.functions import linalg, packed
 from pacewright.functions.matrices import (
     dot,
     matrix_columns,
@@ -20,10 +21,11 @@ from pacewright.functions.matrices import (
     vector_columns,
 )
 from pacewright.functions.vectors import format_vector, is_vector, parse_vector
-from pacewright.operators.feedback import DIM, sum_columns
+from pacewright.operators.feedback import DIM, is_packed, sum_columns
 from pacewright.operators.frames import with_evaluated
 
 PARAMS = ["param_a", "param_ani", "param_b", "param_theta"]
+_SOLVED = ("param_ani", "param_theta")
 
 # feedback_ts is the newest feedback batch that the snapshot has taken in.
 MODEL_SCHEMA = (
@@ -35,26 +37,26 @@ MODEL_SCHEMA = (
 def import_models(text_models: DataFrame, dim: int = DIM) -> DataFrame:
     """Read text models as they are. The query fails on a text that lacks the right numbers.
 
-    A text snapshot counts as having taken in all feedback up to its own stamp.
+    A text snapshot counts as having taken in all feedback up to its own stamp. A singular model has
+    a null inverse and null coefficients. If the table stores no inverse, it is worked out from A.
     """
+    stored = [param for param in PARAMS if param in text_models.columns]
     lengths = dict(zip(PARAMS, [dim * dim, dim * dim, dim, dim], strict=True))
-    parsed = with_evaluated(text_models, *(f"{parse_vector(p)} AS parsed_{p}" for p in PARAMS))
+    parsed = with_evaluated(text_models, *(f"{parse_vector(p)} AS parsed_{p}" for p in stored))
 
     def checked(param: str) -> str:
         numbers, length = f"parsed_{param}", lengths[param]
+        usable = is_vector(numbers, length) + f" OR {param} IS NULL" * (param in _SOLVED)
         fault = f"'{param} of', template_id, 'at', ts, 'is not a vector of {length} numbers'"
-        failure = f"raise_error(concat_ws(' ', {fault}))"
-        return f"if({is_vector(numbers, length)}, {numbers}, {failure}) AS checked_{param}"
+        return f"if({usable}, {numbers}, raise_error(concat_ws(' ', {fault}))) AS checked_{param}"
 
-    return with_evaluated(parsed, *map(checked, PARAMS)).selectExpr(
-        "template_id", *(f"checked_{p} AS {p}" for p in PARAMS), "ts AS feedback_ts", "ts"
+    models = with_evaluated(parsed, *map(checked, stored)).selectExpr(
+        "template_id", *(f"checked_{p} AS {p}" for p in stored), "ts AS feedback_ts", "ts"
     )
-
-
-def import_uninverted_models(text_models: DataFrame, dim: int) -> DataFrame:
-    """:func:`import_models` for a table that stores no inverse, which is worked out from A."""
-    models = import_models(text_models.selectExpr("*", "param_a AS param_ani"), dim)
-    return models.withColumn("param_ani", linalg.inverse("param_a"))
+    if "param_ani" in stored:
+        return models
+    inverted = models.withColumn("param_ani", linalg.inverse("param_a"))
+    return inverted.select("template_id", *PARAMS, "feedback_ts", "ts")
 
 
 def export_models(models: DataFrame) -> DataFrame:
@@ -92,17 +94,25 @@ def solve(sums: DataFrame, dim: int = DIM) -> DataFrame:
     """Add the columns of A's inverse (``inv``) and of ``theta``; null where A is singular."""
     if dim == 3:
         return _solve_closed_form(sums)
-    packed = sums.selectExpr("*", f"{pack_matrix('a', dim)} AS matrix")
+    square = sums.selectExpr("*", f"{pack_matrix('a', dim)} AS matrix")
     rows = [[f"inverse[{i * dim + j}]" for j in range(dim)] for i in range(dim)]
-    return packed.withColumn("inverse", linalg.inverse("matrix")).selectExpr(
+    return square.withColumn("inverse", linalg.inverse("matrix")).selectExpr(
         "* EXCEPT (matrix, inverse)",
         *named(unpack_matrix("inverse", dim), matrix_columns("inv", dim)),
         *named([dot(row, vector_columns("b", dim)) for row in rows], vector_columns("theta", dim)),
     )
 
 
+def solve_packed(sums: DataFrame) -> DataFrame:
+    """:func:`solve` for the arrays ``param_a`` and ``param_b``, giving the other two."""
+    inverted = sums.withColumn("param_ani", linalg.inverse("param_a"))
+    return inverted.withColumn("param_theta", F.expr(packed.times("param_ani", "param_b")))
+
+
 def recompute(models: DataFrame, dim: int = DIM) -> DataFrame:
     """Stored models with their inverse and coefficients worked out anew from their sums."""
+    if is_packed(dim):
+        return solve_packed(models)
     keep = models.drop(*PARAMS).columns
     entries = model_entries(dim)
     sums = models.selectExpr(*keep, *(f"{entries[c]} AS {c}" for c in sum_columns(dim)))

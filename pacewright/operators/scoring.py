@@ -1,11 +1,13 @@
 """Upper confidence scores: a model's expected click rate plus a bonus for what it doesn't know."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from pacewright.functions.matrices import dot, matrix_columns, quadratic_form, vector_columns
 from pacewright.operators.arms import expand_arms
 from pacewright.operators.feedback import DIM, context, valid_features
-from pacewright.operators.frames import aggregate
+from pacewright.operators.frames import aggregate, local_frame, one_of
 from pacewright.operators.linucb import warm_start
 from pacewright.operators.pacing import KEY
 from pacewright.operators.skew import Lookup
@@ -23,25 +25,44 @@ def confidence_width(dim: int = DIM) -> str:
     return f"sqrt(greatest({quadratic_form('inv', context(dim))}, 0D))"
 
 
-def arm_menu(catalog: DataFrame, models: DataFrame, dim: int = DIM) -> DataFrame:
-    """The arms each campaign may send in each ``version``, with what it takes to score them."""
-    listed = expand_arms(catalog, "ts", "job_id").distinct().withColumnRenamed("ts", "version")
+def arm_menu(version: DataFrame, models: DataFrame, dim: int = DIM) -> DataFrame:
+    """The arms that each campaign may send, with what it takes to score them."""
+    listed = expand_arms(version, "job_id").distinct()
     return warm_start(listed, models, dim=dim).select(*listed.columns, *_scoring_columns(dim))
 
 
-def shortlist(menu: DataFrame, dim: int = DIM) -> Lookup:
+def arm_menus(
+    catalog: DataFrame,
+    history: DataFrame,
+    pairs: Sequence[tuple[str | None, str | None]],
+    dim: int = DIM,
+) -> DataFrame:
+    """An :func:`arm_menu` for each pair of a version and a snapshot, numbered in ``menu``."""
+    numbered = local_frame(
+        catalog.sparkSession,
+        ((menu, *pair) for menu, pair in enumerate(pairs)),
+        "menu int, ts string, model_ts string",
+    )
+    versions, snapshots = ([pair[side] for pair in pairs if pair[side]] for side in (0, 1))
+    listed = expand_arms(catalog.where(one_of("ts", versions)), "ts", "job_id").distinct()
+    models = history.where(one_of("ts", snapshots)).withColumnRenamed("ts", "model_ts")
+    started = warm_start(listed.join(numbered, "ts"), models, ["model_ts"], dim)
+    return started.select("menu", "job_id", "template_id", *_scoring_columns(dim))
+
+
+def shortlist(menu: DataFrame) -> Lookup:
     """The arms of a menu that can win, each standing for ``n_alike``.
 
     Among arms with equal models, such as all untrained ones, only the smallest id can.
     """
-    model = ["version", "job_id", *_scoring_columns(dim)]
+    model = menu.drop("template_id").columns
     return Lookup(aggregate(menu, model, "min(template_id) AS template_id", "count(*) AS n_alike"))
 
 
 def score_arms(
     candidates: DataFrame, menu: DataFrame, alpha: float = ALPHA, dim: int = DIM
 ) -> DataFrame:
-    """Each candidate with a valid feature against its campaign's arms in a one-version menu."""
+    """Each candidate with a valid feature against its campaign's arms in a menu."""
     scores = _scored(valid_features(candidates, dim), Lookup(menu), alpha, dim)
     return scores.select("candidate_id", "template_id", "mean", "width", "score")
 
@@ -51,6 +72,8 @@ def best_arms(
 ) -> DataFrame:
     """Each candidate's highest-scoring arm of a :func:`shortlist`; ties go to the smallest id.
 
+    If the arms come from several menus, each candidate has to name its ``menu``.
+
     The top score is found first and its arm afterwards. A maximum of plain numbers is folded as
     the scores are computed, whereas keeping the id with it would make Spark sort every score.
     The one shuffle comes first, which spreads the work of a campaign with many arms over all tasks.
@@ -85,8 +108,9 @@ def _scoring_columns(dim: int) -> list[str]:
 
 
 def _scored(candidates: DataFrame, arms: Lookup, alpha: float, dim: int) -> DataFrame:
+    keys = [key for key in ("menu", "job_id") if key in arms.rows.columns]
     return (
-        arms.join(candidates, ["job_id"], by="candidate_id")
+        arms.join(candidates, keys, by="candidate_id")
         .selectExpr("*", f"{expected_rate(dim)} AS mean", f"{confidence_width(dim)} AS width")
         .selectExpr("*", f"mean + {float(alpha)!r}D * width AS score")
     )

@@ -6,7 +6,7 @@ the scans that follow.
 """
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -27,6 +27,18 @@ def between(rows: DataFrame, after: str | None = None, through: str | None = Non
     return rows
 
 
+def within(
+    stamps: Iterable[str],
+    *,
+    after: str | None = None,
+    before: str | None = None,
+    through: str | None = None,
+) -> list[str]:
+    """The stamps strictly ``after`` and ``before`` two bounds, and at most ``through`` a third."""
+    later = (ts for ts in stamps if not after or ts > after)
+    return [ts for ts in later if (not before or ts < before) and ts <= (through or ts)]
+
+
 def newest_stamp(
     rows: DataFrame, *, before: str | None = None, through: str | None = None
 ) -> str | None:

@@ -114,7 +114,7 @@ def _open_offers(state: StateView, tick: str) -> DataFrame:
     at, spark, data_dir = DEFAULT_CLOCK.tick(tick), state.spark, state.data_dir
 
     def capacities() -> Lookup:
-        inputs = read_pacing_inputs(spark, seen_by(data_dir, KNAPSACK.name))
+        inputs = read_pacing_inputs(spark, seen_by(data_dir, KNAPSACK.name), span=(at, at))
         previous = state.newest(KNAPSACK.state_table, before=tick)
         return allocation.open_capacities(KNAPSACK.step(inputs, at, previous))
 

@@ -7,18 +7,20 @@ from pacewright.operators import evaluation, ridge
 from pacewright.operators.effects import fit_template_effects
 from pacewright.operators.feedback import CLICK, arm_sums, reduce_batches
 from pacewright.operators.logistic import fit_logistic
-from pacewright.operators.models import import_uninverted_models
+from pacewright.operators.policy_value import estimate_policy_values
 from pacewright.operators.timeline import between
 from pacewright.plans.inputs import (
     LAST_TRAINING_BATCH,
     WIDE_DIM,
+    check_dimension,
     read_model_history,
-    read_newest_models,
+    read_unseen,
 )
 from pacewright.plans.registry import job
 from pacewright.sources.folders import state_folder
 from pacewright.sources.published import publish
-from pacewright.sources.tables import DataDir, read_checked, read_newest, read_table, table_stamps
+from pacewright.sources.tables import DataDir, read_checked, read_newest, read_table
+from pacewright.state.view import StateView
 
 
 @job
@@ -32,25 +34,37 @@ def next_batch_error(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 
 @job
-def click_calibration(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Check whether the stored models' predicted click rates match the rates seen afterwards."""
-    ts, models = read_newest_models(spark, data_dir)
-    return evaluation.calibration(_unseen(read_table(spark, data_dir, "feedback"), ts), models)
+def click_calibration(
+    spark: SparkSession, data_dir: DataDir, *, state_dir: str | None = None
+) -> DataFrame:
+    """Check whether the newest models' predicted click rates match the rates seen afterwards."""
+    ts, models = StateView(spark, data_dir, state_dir).in_force("linucb_state")
+    log, batches = read_unseen(spark, data_dir, "feedback", ts)
+    return evaluation.calibration(log, models, dict.fromkeys(batches, ts)).drop("model_ts")
 
 
 @job
-def policy_match(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def policy_match(
+    spark: SparkSession, data_dir: DataDir, *, state_dir: str | None = None
+) -> DataFrame:
     """Compare exploration weights by the click rate of logged messages each would have sent too."""
-    ts, models = read_newest_models(spark, data_dir)
-    return evaluation.replay_policies(*_log_and_catalog(spark, data_dir, "feedback", ts), models)
+    ts, models = StateView(spark, data_dir, state_dir).in_force("linucb_state")
+    log, batches = read_unseen(spark, data_dir, "feedback", ts)
+    catalog = read_table(spark, data_dir, "template_catalog")
+    replayed = evaluation.replay_policies(log, catalog, models, dict.fromkeys(batches, ts))
+    return replayed.drop("model_ts")
 
 
 @job
-def policy_value(spark: SparkSession, data_dir: DataDir, *, dim: int = WIDE_DIM) -> DataFrame:
+def policy_value(
+    spark: SparkSession, data_dir: DataDir, *, dim: int = WIDE_DIM, state_dir: str | None = None
+) -> DataFrame:
     """Estimate each exploration policy's click rate, and its uncertainty, from a randomised log."""
-    ts, stored = read_newest(spark, data_dir, "wide_state")
-    log = _log_and_catalog(spark, data_dir, "wide_feedback", ts)
-    return evaluation.estimate_policy_values(*log, import_uninverted_models(stored, dim), dim=dim)
+    check_dimension(dim)
+    ts, models = StateView(spark, data_dir, state_dir, dim).in_force("wide_state")
+    log, batches = read_unseen(spark, data_dir, "wide_feedback", ts)
+    catalog = read_table(spark, data_dir, "template_catalog")
+    return estimate_policy_values(log, batches, catalog, models, dim=dim)
 
 
 @job
@@ -101,16 +115,3 @@ def click_prediction(
     return ridge.predict_clicks(between(feedback, after=train_through), saved).selectExpr(
         "impression_id", "template_id", f"{CLICK} AS clicked", "p_click"
     )
-
-
-def _unseen(feedback: DataFrame, model_ts: str | None) -> DataFrame:
-    """The batches after a snapshot; without a snapshot, there is nothing to judge."""
-    return between(feedback, after=model_ts) if model_ts else feedback.where("false")
-
-
-def _log_and_catalog(
-    spark: SparkSession, data_dir: DataDir, log: str, model_ts: str | None
-) -> tuple[DataFrame, list[str], DataFrame]:
-    batches = [ts for ts in table_stamps(spark, data_dir, log) if ts > (model_ts or ts)]
-    unseen = _unseen(read_table(spark, data_dir, log), model_ts)
-    return unseen, batches, read_table(spark, data_dir, "template_catalog")

@@ -1,30 +1,42 @@
 """Run arguments' defaults, and the inputs that several jobs read alike."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pacewright.functions.clock import Tick
 from pacewright.operators.controllers import Controller
 from pacewright.operators.feedback import BatchSums, reduce_batches
 from pacewright.operators.linucb import linucb_history
 from pacewright.operators.models import import_models
 from pacewright.operators.pacing import PacingInputs
-from pacewright.operators.timeline import between, distinct_stamps
+from pacewright.operators.timeline import between, distinct_stamps, within
 from pacewright.sources.buckets import parse_bucket_config, read_buckets
-from pacewright.sources.tables import DataDir, check_schemas, read_newest, read_table, seen_by
+from pacewright.sources.tables import (
+    DataDir,
+    check_schemas,
+    read_newest,
+    read_span,
+    read_table,
+    seen_by,
+    table_stamps,
+)
+from pacewright.state.models import FeedbackSpan
 
 # The ticks that jobs run for unless they are given one.
 PACING_TICK = "20241103110000"
 REFRESH_TICK = "20241103150000"
 MODEL_TICK = "20241102210000"
 CATCH_UP_TICK = "20241105210000"
-GO_LIVE_TICK = "20241103103000"
+WIDE_CATCH_UP_TICK = "20241103090000"
 
 # The last feedback batch that model comparisons train on; later ones test.
 LAST_TRAINING_BATCH = "20241104150000"
 
 # The models of the randomised trial have an intercept and twelve features.
 WIDE_DIM = 13
+_DIMENSIONS = range(2, 101)
 
 # The one bucket that the live PID controller steers: its code, two gains, start price and divisor.
 PID_CONFIG = "10:0.000001:0.000001:0:100"
@@ -41,19 +53,33 @@ class ModelHistory:
     batches: BatchSums
 
 
+def check_dimension(dim: int) -> None:
+    if not isinstance(dim, int) or dim not in _DIMENSIONS:
+        raise ValueError(f"malformed dimension {dim!r}: expected a whole number in {_DIMENSIONS}")
+
+
 def read_pacing_inputs(
-    spark: SparkSession, data_dir: DataDir, config: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    config: str | None = None,
+    span: tuple[Tick, Tick] | None = None,
 ) -> PacingInputs:
     """Plan, consumption and the buckets of ``config``, or else of the config table.
 
-    A malformed config fails here, before anything is written.
+    Given the first and last tick of a ``span``, only their days are opened. A malformed config
+    fails here, before anything is written.
     """
     if config is None:
         buckets = read_buckets(read_table(spark, data_dir, "bucket_config"))
     else:
         buckets = parse_bucket_config(config)
-    plan = read_table(spark, data_dir, "delivery_plan")
-    return PacingInputs(plan, read_table(spark, data_dir, "consumption"), buckets)
+    if not span:
+        plan = read_table(spark, data_dir, "delivery_plan")
+        return PacingInputs(plan, read_table(spark, data_dir, "consumption"), buckets)
+    first, last = span
+    plan = read_span(spark, data_dir, "delivery_plan", first.plan_day, last.plan_day)
+    consumption = read_span(spark, data_dir, "consumption", first.source_day, last.source_day)
+    return PacingInputs(plan, consumption, buckets)
 
 
 def checked_pacing_inputs(
@@ -62,11 +88,30 @@ def checked_pacing_inputs(
     controller: Controller,
     *further: str,
     config: str | None = None,
+    span: tuple[Tick, Tick] | None = None,
 ) -> PacingInputs:
     """One controller's inputs, with its own plan, after checking them and ``further`` tables."""
     data_dir = seen_by(data_dir, controller.name)
     check_schemas(spark, data_dir, "delivery_plan", "consumption", *further)
-    return read_pacing_inputs(spark, data_dir, config)
+    return read_pacing_inputs(spark, data_dir, config, span)
+
+
+def read_version(spark: SparkSession, data_dir: DataDir, ts: str) -> DataFrame:
+    """The catalog version of one stamp."""
+    return read_span(spark, data_dir, "template_catalog", ts, ts)
+
+
+def feedback_spans(spark: SparkSession, data_dir: DataDir, log: str = "feedback") -> FeedbackSpan:
+    return partial(read_span, spark, data_dir, log)
+
+
+def read_unseen(
+    spark: SparkSession, data_dir: DataDir, log: str, model_ts: str | None
+) -> tuple[DataFrame, list[str]]:
+    """The batches of a log after a snapshot, and their stamps; none without a snapshot."""
+    batches = within(table_stamps(spark, data_dir, log), after=model_ts) if model_ts else []
+    first, last = min(batches, default=""), max(batches, default="")
+    return read_span(spark, data_dir, log, first, last), batches
 
 
 def read_newest_models(

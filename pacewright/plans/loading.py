@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pacewright.functions.clock import TICK_SECONDS, seconds_of, slot_seconds
 from pacewright.operators import input_checks, reach
 from pacewright.operators.feedback import CLICK, invalid_features, valid_features
-from pacewright.operators.frames import aggregate
+from pacewright.operators.frames import aggregate, content_digest, row_digest
 from pacewright.operators.input_checks import USABLE_PLAN_ROW
 from pacewright.plans.registry import job
 from pacewright.session import run_together
@@ -54,7 +54,7 @@ def plan_load(spark: SparkSession, data_dir: DataDir, *, state_dir: str | None =
     folder = state_folder(spark, state_dir)
     slots = PartitionedTable(folder / "delivery_plan", _PLAN_SLOTS, "ds")
     quarantine = PartitionedTable(folder / "plan_quarantine", SCHEMAS["delivery_plan"], "ds")
-    days = table_stamps(spark, data_dir, "delivery_plan", "ds")
+    days = table_stamps(spark, data_dir, "delivery_plan")
     run_together(
         spark,
         lambda: slots.replace(input_checks.plan_slots(plan.where(USABLE_PLAN_ROW)), days),
@@ -76,15 +76,12 @@ def consumption_upsert(
         raise ValueError(f"cannot merge in {loads} loads")
     (reports,) = read_checked(spark, data_dir, "consumption", tracking=True)
     table = ConsumptionTable(state_folder(spark, state_dir))
-    # The hash skips nulls, so each column's null flag goes in as well.
-    row_digest = f"xxhash64({', '.join(f'{c}, isnull({c})' for c in reports.columns)})"
     # An undated report arrived at its slot. Each quarter hour can itself be cut into all the loads.
     arrival = f"coalesce({seconds_of('reported_at')}, {slot_seconds()})"
-    piece = f"({arrival} div {TICK_SECONDS}) * {loads} + pmod({row_digest}, {loads})"
+    lot = f"pmod({row_digest(reports.columns)}, {loads})"
+    piece = f"({arrival} div {TICK_SECONDS}) * {loads} + {lot}"
     digests = aggregate(
-        reports.selectExpr("*", f"{piece} AS piece"),
-        ["piece"],
-        f"sum(cast({row_digest} AS decimal(28, 0)))",
+        reports.selectExpr("*", f"{piece} AS piece"), ["piece"], content_digest(reports.columns)
     )
     pieces = sorted(digests.collect())
     for start, end in pairwise(sorted({len(pieces) * n // loads for n in range(loads + 1)})):

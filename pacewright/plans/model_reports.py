@@ -1,24 +1,29 @@
-"""The stages of a model update as tables of their own, and checks on stored models."""
+"""The stages of a model update as tables of their own, and checks on stored models.
+
+Given the ``state_dir`` of the updates, the jobs that look at models use those written there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pacewright.functions.matrices import matrix_columns, vector_columns
+from pacewright.functions.vectors import format_vector
 from pacewright.operators import model_checks
 from pacewright.operators.arms import arm_inventory
 from pacewright.operators.feedback import (
     DIM,
     arm_sums,
+    sum_arrays,
     sum_columns,
     update_terms,
-    valid_features,
     with_pooled,
 )
 from pacewright.operators.frames import one_of
 from pacewright.operators.linucb import warm_start
-from pacewright.operators.models import import_models
 from pacewright.operators.timeline import align_stamps, distinct_stamps, last_before
+from pacewright.plans.inputs import WIDE_DIM, check_dimension
 from pacewright.plans.registry import job
 from pacewright.sources.tables import DataDir, read_table
+from pacewright.state.view import StateView
 
 
 @job
@@ -28,15 +33,17 @@ def catalog_arms(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 
 @job
-def warm_start_priors(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def warm_start_priors(
+    spark: SparkSession, data_dir: DataDir, *, state_dir: str | None = None
+) -> DataFrame:
     """Show the model that each listed arm would start from in every catalog version."""
     catalog = read_table(spark, data_dir, "template_catalog")
-    stored = read_table(spark, data_dir, "linucb_state")
-    versions, snapshots = distinct_stamps(catalog), distinct_stamps(stored)
+    state = StateView(spark, data_dir, state_dir)
+    versions, snapshots = distinct_stamps(catalog), state.stamps("linucb_state")
     keys = arm_inventory(catalog).drop("n_jobs")
     keys = align_stamps(keys, versions, last_before, snapshots, "previous_ts")
     needed = filter(None, (last_before(snapshots, ts) for ts in versions))
-    models = import_models(stored.where(one_of("ts", needed)))
+    models = state.history("linucb_state").where(one_of("ts", needed))
     return warm_start(keys, models.withColumnRenamed("ts", "previous_ts"), ["previous_ts"]).select(
         "ts", "template_id", "origin", *sum_columns(), *vector_columns("theta", DIM)
     )
@@ -45,8 +52,20 @@ def warm_start_priors(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 @job
 def outer_products(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Turn each logged message into its update terms: ``xx'`` and its reward vector."""
-    messages = valid_features(read_table(spark, data_dir, "feedback"))
-    return update_terms(messages, ["impression_id", "template_id"])
+    return update_terms(read_table(spark, data_dir, "feedback"), ["impression_id", "template_id"])
+
+
+@job
+def wide_outer_products(
+    spark: SparkSession, data_dir: DataDir, *, dim: int = WIDE_DIM
+) -> DataFrame:
+    """Turn each message with many features into the triangle of ``xx'`` and its reward, as text."""
+    check_dimension(dim)
+    message = ["impression_id", "template_id"]
+    terms = update_terms(read_table(spark, data_dir, "wide_feedback"), message, dim)
+    return terms.selectExpr(*message, *sum_arrays(dim)).selectExpr(
+        *message, *(f"{format_vector(name)} AS {name}" for name in "ab")
+    )
 
 
 @job
@@ -64,16 +83,35 @@ def arm_statistics(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 
 @job
-def model_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def wide_arm_statistics(
+    spark: SparkSession, data_dir: DataDir, *, dim: int = WIDE_DIM
+) -> DataFrame:
+    """Reduce feedback with many features to its sums, per batch and arm and pooled.
+
+    Each sum is a row: ``term`` ``a`` has the upper triangle, row after row, and ``b`` the rewards.
+    """
+    check_dimension(dim)
+    per_arm = arm_sums(read_table(spark, data_dir, "wide_feedback"), ["ts"], dim)
+    sums = with_pooled(per_arm, ["ts"], dim).selectExpr("ts", "template_id", *sum_arrays(dim))
+    terms = sums.unpivot(["ts", "template_id"], ["a", "b"], "term", "totals")
+    return terms.selectExpr("ts", "template_id", "term", "posexplode(totals) AS (pos, total)")
+
+
+@job
+def model_audit(
+    spark: SparkSession, data_dir: DataDir, *, state_dir: str | None = None
+) -> DataFrame:
     """Check each stored model's conditioning, and that its inverse and theta fit its sums."""
-    return model_checks.audit_models(import_models(read_table(spark, data_dir, "linucb_state")))
+    return model_checks.audit_models(StateView(spark, data_dir, state_dir).history("linucb_state"))
 
 
 @job
-def model_drift(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def model_drift(
+    spark: SparkSession, data_dir: DataDir, *, state_dir: str | None = None
+) -> DataFrame:
     """Compare successive snapshots: which models came, went, restarted or moved, and how far."""
-    stored = read_table(spark, data_dir, "linucb_state")
-    return model_checks.model_drift(import_models(stored), distinct_stamps(stored))
+    state = StateView(spark, data_dir, state_dir)
+    return model_checks.model_drift(state.history("linucb_state"), state.stamps("linucb_state"))
 
 
 @job

@@ -1,5 +1,7 @@
 """Jobs that train, import, repair and export the click models."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,21 +16,37 @@ from pacewright.operators.models import (
     entry_columns,
     export_models,
     import_models,
-    import_uninverted_models,
     recompute,
 )
-from pacewright.operators.timeline import at_stamp, between
-from pacewright.plans.inputs import CATCH_UP_TICK, MODEL_TICK, WIDE_DIM, read_model_history
+from pacewright.operators.timeline import at_stamp, between, within
+from pacewright.plans.inputs import (
+    CATCH_UP_TICK,
+    MODEL_TICK,
+    WIDE_CATCH_UP_TICK,
+    WIDE_DIM,
+    check_dimension,
+    feedback_spans,
+    read_model_history,
+    read_version,
+)
 from pacewright.plans.registry import job
 from pacewright.session import run_together
 from pacewright.sources.folders import Folder, materialize, state_folder
 from pacewright.sources.partitioned import SnapshotTable
-from pacewright.sources.tables import SCHEMAS, DataDir, check_schemas, read_checked, read_newest
-from pacewright.state.models import ModelState
-from pacewright.state.view import StateView
+from pacewright.sources.tables import (
+    SCHEMAS,
+    DataDir,
+    check_schemas,
+    read_checked,
+    read_newest,
+    read_span,
+    table_stamps,
+)
+from pacewright.state.models import ModelState, ModelTable
+from pacewright.state.store import Start, StateStore, everything
+from pacewright.state.view import MODEL_LOGS
 
 _INPUTS = ("template_catalog", "feedback", "linucb_state")
-_DIMENSIONS = range(2, 101)
 
 
 @job
@@ -40,16 +58,8 @@ def linucb_update(
     Arms that the version does not list lose their models, so run it only at ticks that have one.
     It expects one run per batch; where runs may be missed or doubled, use ``linucb_catch_up``.
     """
-    DEFAULT_CLOCK.tick(tick)
-    catalog, _, stored = read_checked(spark, data_dir, *_INPUTS)
-    state = ModelState(state_folder(spark, state_dir))
-    (_, batch), _ = run_together(
-        spark,
-        lambda: read_newest(spark, data_dir, "feedback", through=tick),
-        lambda: state.seed(import_models(stored)),
-    )
-    state.fold_batch(catalog, batch, tick)
-    return state.snapshot(tick).selectExpr("template_id", *entry_columns(), "ts")
+    models = _fold_newest_batch(StateStore(spark, data_dir, state_dir), "linucb_state", DIM, tick)
+    return models.selectExpr("template_id", *entry_columns(), "ts")
 
 
 @job
@@ -65,16 +75,9 @@ def linucb_wide_update(
 
     ``dim`` counts the intercept and the features. Each model gives one row per pair ``i``, ``j``.
     """
-    DEFAULT_CLOCK.tick(tick)
-    if not isinstance(dim, int) or dim not in _DIMENSIONS:
-        raise ValueError(f"malformed dimension {dim!r}: expected a whole number in {_DIMENSIONS}")
-    names = ("template_catalog", "wide_feedback", "wide_state")
-    catalog, _, stored = read_checked(spark, data_dir, *names)
-    state = ModelState(state_folder(spark, state_dir), dim, "wide_state", "wide_feedback")
-    state.seed(import_uninverted_models(stored, dim))
-    _, batch = read_newest(spark, data_dir, "wide_feedback", through=tick)
-    state.fold_batch(catalog, batch, tick)
-    entries = state.snapshot(tick).selectExpr("*", "posexplode(param_a) AS (place, a)")
+    check_dimension(dim)
+    models = _fold_newest_batch(StateStore(spark, data_dir, state_dir), "wide_state", dim, tick)
+    entries = models.selectExpr("*", "posexplode(param_a) AS (place, a)")
     return entries.selectExpr(
         "template_id",
         f"int(place div {dim}) AS i",
@@ -87,6 +90,33 @@ def linucb_wide_update(
     )
 
 
+@job
+def linucb_wide_catch_up(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    tick: str = WIDE_CATCH_UP_TICK,
+    dim: int = WIDE_DIM,
+    state_dir: str | None = None,
+) -> DataFrame:
+    """Run the wide models at every catalog version that they have missed, up to the tick.
+
+    Each version folds in the batches that the snapshot before it has not seen, so the job is safe
+    at any tick and a second run changes nothing. Returns the coefficients then in force.
+    """
+    DEFAULT_CLOCK.tick(tick)
+    check_dimension(dim)
+    check_schemas(spark, data_dir, "template_catalog", "wide_feedback", "wide_state")
+    state = StateStore(spark, data_dir, state_dir).models(name="wide_state", dim=dim)
+    last_run = state.newest(through=tick)
+    missed = within(table_stamps(spark, data_dir, "template_catalog"), after=last_run, through=tick)
+    catalog = read_span(spark, data_dir, "template_catalog", last_run, tick)
+    state.run_versions(catalog, feedback_spans(spark, data_dir, "wide_feedback"), missed)
+    return state.snapshot(state.newest(through=tick)).selectExpr(
+        "ts", "template_id", "param_a[0] AS a00", "posexplode(param_theta) AS (i, theta)"
+    )
+
+
 @job
 def linucb_catch_up(
     spark: SparkSession,
@@ -99,11 +129,7 @@ def linucb_catch_up(
 
     ``feedback_ts`` says how far feedback is in: the newest batch, or else the previous snapshot.
     """
-    DEFAULT_CLOCK.tick(tick)
-    catalog, feedback, stored = read_checked(spark, data_dir, *_INPUTS)
-    state = ModelState(state_folder(spark, state_dir))
-    state.seed(import_models(stored))
-    state.fold_waiting_batches(catalog, feedback, tick)
+    state = _fold_waiting_batches(StateStore(spark, data_dir, state_dir), everything, tick)
     covered = F.greatest("feedback_ts", F.lit(state.newest(before=tick)))
     models = state.snapshot(tick).withColumn("feedback_ts", covered)
     return models.selectExpr("template_id", *entry_columns(), "feedback_ts", "ts")
@@ -118,10 +144,7 @@ def linucb_first_run(
     state_dir: str | None = None,
 ) -> DataFrame:
     """Create the model table of a new installation and train it on all feedback so far."""
-    DEFAULT_CLOCK.tick(tick)
-    catalog, feedback = read_checked(spark, data_dir, "template_catalog", "feedback")
-    state = ModelState(state_folder(spark, state_dir))
-    state.fold_waiting_batches(catalog, feedback, tick)
+    state = _fold_waiting_batches(StateStore(spark, data_dir, state_dir), None, tick)
     return state.snapshot(tick).selectExpr("template_id", *entry_columns(), "ts")
 
 
@@ -132,7 +155,7 @@ def linucb_backfill(
     """Rebuild the models of every catalog version after the newest stored snapshot."""
     check_schemas(spark, data_dir, *_INPUTS)
     history = read_model_history(spark, data_dir)
-    state = ModelState(state_folder(spark, state_dir))
+    state = StateStore(spark, data_dir, state_dir).models(start=None)
     state.replace(history.runs)
     return state.read(history.versions).selectExpr("ts", "template_id", *entry_columns())
 
@@ -159,8 +182,9 @@ def model_repair(
     score with the same ``state_dir`` get the repaired models.
     """
     check_schemas(spark, data_dir, "linucb_state")
-    models = materialize(StateView(spark, data_dir, state_dir).history("linucb_state"))
-    state = ModelState(state_folder(spark, state_dir))
+    store = StateStore(spark, data_dir, state_dir)
+    models = materialize(store.view().history("linucb_state"))
+    state = store.models(start=None)
     state.replace(recompute(models))
     compared = state.read().alias("new").join(models.alias("old"), ["ts", "template_id"])
     errors = compared.selectExpr(
@@ -203,17 +227,39 @@ def snapshot_export(
 ) -> DataFrame:
     """Hand the models that the update stored for a tick to the serving side, as text.
 
-    The model table is only read, and a tick that it lacks is refused. A state folder with no model
-    table at all gets one from ``linucb_update`` first.
+    The model table is only read, and a tick that it lacks or that has expired is refused. A state
+    folder with no model table at all gets one from ``linucb_update`` first.
     """
     DEFAULT_CLOCK.tick(tick)
-    folder = state_folder(spark, state_dir)
-    if not StateView(spark, data_dir, folder.path).own_table("linucb_state"):
-        linucb_update(spark, data_dir, tick=tick, state_dir=folder.path)
-    models = ModelState(folder).snapshot(tick)
-    if models.isEmpty():
-        raise ValueError(f"{folder.path} holds no models for tick {tick}")
-    return _export(models, tick, folder / "snapshot_export")
+    store = StateStore(spark, data_dir, state_dir)
+    update = partial(linucb_update, spark, data_dir, tick=tick, state_dir=store.folder.path)
+    store.ensure_live("linucb_state", update)
+    stored_ts, models = store.view().in_force("linucb_state", through=tick)
+    if stored_ts != tick:
+        raise ValueError(f"the state holds no models for tick {tick}")
+    return _export(models, tick, store.folder / "snapshot_export")
+
+
+def _fold_newest_batch(store: StateStore, table: str, dim: int, tick: str) -> DataFrame:
+    spark, data_dir, log = store.spark, store.data_dir, MODEL_LOGS[table]
+    DEFAULT_CLOCK.tick(tick)
+    check_schemas(spark, data_dir, "template_catalog", log, table)
+    (_, batch), state = run_together(
+        spark,
+        lambda: read_newest(spark, data_dir, log, through=tick),
+        lambda: store.models(name=table, dim=dim),
+    )
+    state.fold_batch(read_version(spark, data_dir, tick), batch, tick)
+    return state.snapshot(tick)
+
+
+def _fold_waiting_batches(store: StateStore, start: Start | None, tick: str) -> ModelTable:
+    spark, data_dir = store.spark, store.data_dir
+    DEFAULT_CLOCK.tick(tick)
+    check_schemas(spark, data_dir, *(_INPUTS if start else ("template_catalog", "feedback")))
+    state, version = store.models(start), read_version(spark, data_dir, tick)
+    state.fold_waiting_batches(version, feedback_spans(spark, data_dir), tick)
+    return state
 
 
 def _export(models: DataFrame, tick: str, folder: Folder) -> DataFrame:

@@ -6,14 +6,21 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacewright.functions.clock import DEFAULT_CLOCK, Tick, days_before, is_tick
+from pacewright.functions.clock import (
+    DEFAULT_CLOCK,
+    TICK_SECONDS,
+    Tick,
+    days_before,
+    is_tick,
+    shift_stamp,
+)
 from pacewright.operators.allocation import OFFER, prices_in_force
 from pacewright.operators.controllers import KNAPSACK, PID, Controller
 from pacewright.operators.frames import aggregate
-from pacewright.operators.models import import_models
 from pacewright.operators.pacing import KEY, PacingInputs
 from pacewright.operators.scoring import make_offers, shortlist
 from pacewright.operators.skew import Lookup
+from pacewright.operators.timeline import newest_stamp, within
 from pacewright.plans.allocation import read_menu, write_send_list
 from pacewright.plans.inputs import (
     CATCH_UP_TICK,
@@ -21,23 +28,31 @@ from pacewright.plans.inputs import (
     PID_CONFIG,
     REFRESH_TICK,
     checked_pacing_inputs,
+    feedback_spans,
+    read_pacing_inputs,
+    read_version,
 )
 from pacewright.plans.registry import job
 from pacewright.session import run_together
-from pacewright.sources.folders import Folder, state_folder
+from pacewright.sources.folders import Folder, materialize, state_folder
 from pacewright.sources.partitioned import SnapshotTable
 from pacewright.sources.published import publish
+from pacewright.sources.snapshots import Snapshots
 from pacewright.sources.tables import (
     SCHEMAS,
     DataDir,
     check_schemas,
     read_checked,
     read_newest,
+    read_span,
     read_table,
+    seen_by,
+    table_name,
     table_stamps,
 )
-from pacewright.state.controllers import ControllerState
-from pacewright.state.models import ModelState
+from pacewright.state.controllers import ControllerTable
+from pacewright.state.models import ModelTable
+from pacewright.state.store import Start, StateStore, everything, stored_before
 from pacewright.state.view import StateView
 
 RETENTION_DAYS = {"pid_state": 7, "knapsack_state": 7, "linucb_state": 14}
@@ -46,6 +61,7 @@ RETENTION_DAYS = {"pid_state": 7, "knapsack_state": 7, "linucb_state": 14}
 _WATCHED = {"pid_state": "dual", "knapsack_state": "dual", "linucb_state": "param_theta[0]"}
 _CONTROLLERS = (PID, KNAPSACK)
 _MODEL_INPUTS = ("template_catalog", "feedback", "linucb_state")
+_REFRESHED = "_refreshed"
 
 
 @job
@@ -60,23 +76,22 @@ def scheduled_refresh(
     """Advance all state from ``tick`` through ``last_tick``; safe to schedule at every tick.
 
     The controllers step at each tick that has a plan. The click models step only at catalog
-    versions, with the feedback they have not seen. Each table records how far it got, so a later
-    run skips what is done. Finally old snapshots expire, and the job reports on those left.
+    versions, with the feedback they have not seen. Each table records how far it got, and a later
+    run goes on from there: it skips what is done and makes up for ticks that were missed. Finally
+    old snapshots expire, and the job reports on those left.
     """
     first, last = DEFAULT_CLOCK.tick(tick), DEFAULT_CLOCK.tick(last_tick)
     if last_tick < tick:
         raise ValueError(f"the last tick {last_tick} lies before the first, {tick}")
-    state = _LiveState(spark, data_dir, state_dir, first)
+    state = _LiveState(StateStore(spark, data_dir, state_dir), first, last)
 
     def refresh(name: str) -> DataFrame:
-        table = state.open(name)
-        progress = table.folder / "_refreshed"
-        done = max(progress.names(), default="")
-        if done < last_tick:
-            start = first if done < tick else DEFAULT_CLOCK.tick_after(done)
-            state.advance(table, start, last, lambda ts: ts >= start.ts and is_tick(ts))
-            table.expire(days_before(last_tick, RETENTION_DAYS[name]))
-            progress.mark(last_tick)
+        cutoff = days_before(last_tick, RETENTION_DAYS[name])
+        table = state.open(name, _lasting(tick, cutoff))
+        table.check_expirable()
+        if (start := state.next_tick(table)).ts <= last_tick:
+            state.advance(table, start, lambda ts: ts >= start.ts and is_tick(ts))
+        table.expire(cutoff)
         seen = "if(template_id = 'ALL', param_a[0], NULL)" if name == "linucb_state" else "NULL"
         return aggregate(
             table.read(),
@@ -95,18 +110,20 @@ def serving_cycle(
 ) -> DataFrame:
     """Take one tick from inputs to messages: refresh, publish the prices and write the send list.
 
-    The click models run every catalog version that they have missed. Each stage starts from what
-    was stored before the tick, so after a stop the job is run again and applies nothing twice.
-    Returns the send list with the published prices and the snapshots behind it.
+    The controllers run every tick, and the click models every catalog version, that they have
+    missed. Each stage starts from what was stored before it, so after a stop the job is run again
+    and applies nothing twice. Returns the send list with the prices and the snapshots behind it.
     """
     at = DEFAULT_CLOCK.tick(tick)
     check_schemas(spark, data_dir, "send_candidates", "template_catalog", tracking=True)
-    state = _LiveState(spark, data_dir, state_dir, at)
+    store = StateStore(spark, data_dir, state_dir)
+    state = _LiveState(store, at, at)
 
     def refresh(name: str) -> tuple[str | None, DataFrame]:
-        table = state.open(name)
-        previous = table.newest(before=tick) or ""
-        state.advance(table, at, at, lambda ts: ts > previous)
+        table = state.open(name, stored_before(tick))
+        previous = table.predecessor(tick) or ""
+        start = min(at, state.next_tick(table), key=lambda one: one.ts)
+        state.advance(table, start, lambda ts: ts > previous)
         in_force = table.newest(through=tick)
         return in_force, table.snapshot(in_force)
 
@@ -114,12 +131,12 @@ def serving_cycle(
     (_, pid), (price_ts, weights), (model_ts, _) = refreshed
     published, arms, prices = run_together(
         spark,
-        lambda: _publish_prices(pid, weights, state.folder),
-        lambda: shortlist(read_menu(StateView(spark, data_dir, state.folder.path), tick)),
+        lambda: _publish_prices(pid, weights, store.folder),
+        lambda: shortlist(read_menu(store.view(), tick)),
         lambda: prices_in_force(weights),
     )
     offers = make_offers(read_table(spark, data_dir, "send_candidates"), arms, prices)
-    send_list = write_send_list(offers, tick, state.folder)
+    send_list = write_send_list(offers, tick, store.folder)
     return Lookup(published).join(send_list, KEY).select(
         *OFFER,
         "priority",
@@ -147,16 +164,16 @@ def parameter_refresh(
     snapshot before the tick, so after a stop the job is simply run again and applies nothing twice.
     """
     at = DEFAULT_CLOCK.tick(tick)
-    inputs = _checked_inputs(spark, data_dir, PID_CONFIG)
-    folder = state_folder(spark, state_dir)
+    inputs = checked_refresh_inputs(spark, data_dir, (at, at), PID_CONFIG)
+    store = StateStore(spark, data_dir, state_dir)
 
     def refresh(name: str) -> DataFrame:
-        table = _open_table(folder, name, read_table(spark, data_dir, name))
-        if isinstance(table, ControllerState):
+        table = _open_table(store, name, everything)
+        if isinstance(table, ControllerTable):
             table.advance(inputs[table.controller], at)
             return _summarise(table, tick, KEY, _WATCHED[name])
         _, batch = read_newest(spark, data_dir, "feedback", through=tick)
-        table.fold_batch(read_table(spark, data_dir, "template_catalog"), batch, tick)
+        table.fold_batch(read_version(spark, data_dir, tick), batch, tick)
         return _summarise(table, tick, ["template_id"], _WATCHED[name])
 
     return _for_each_table(spark, refresh)
@@ -168,22 +185,25 @@ def state_retention(
 ) -> DataFrame:
     """Keep the snapshots within their retention period, and report which stay and which go.
 
-    A table that the updates keep in the state folder expires in place, except for its newest
-    snapshot. An input table is left alone, and what stays of it is copied to ``retained/<tick>``.
-    The job deletes no file itself.
+    A table of the warehouse expires in place. So does one in the state folder, except for its
+    newest snapshot. An input file is left alone, and what stays of it is copied to
+    ``retained/<tick>``. The job deletes no file itself.
     """
     DEFAULT_CLOCK.tick(tick)
-    copies = state_folder(spark, state_dir) / "retained" / tick
+    store = StateStore(spark, data_dir, state_dir)
 
     def retain(name: str) -> DataFrame:
         cutoff = days_before(tick, RETENTION_DAYS[name])
-        if table := StateView(spark, data_dir, state_dir).own_table(name):
-            stored = table.read()
-            cutoff = table.expire(cutoff)
+        if store.view().is_live(name):
+            table = _open_table(store, name, None)
+            sizes = materialize(aggregate(table.read(), ["ts"], "count(*) AS n_rows"))
+            cutoff = table.expire(cutoff, keep_newest=not table_name(data_dir, name))
         else:
             (stored,) = read_checked(spark, data_dir, name)
-            SnapshotTable(copies / name, SCHEMAS[name]).seed(stored.where(f"ts >= '{cutoff}'"))
-        return aggregate(stored, ["ts"], "count(*) AS n_rows", f"ts >= '{cutoff}' AS kept")
+            copy = SnapshotTable(store.folder / "retained" / tick / name, SCHEMAS[name])
+            copy.seed(stored.where(f"ts >= '{cutoff}'"))
+            sizes = aggregate(stored, ["ts"], "count(*) AS n_rows")
+        return sizes.selectExpr("*", f"ts >= '{cutoff}' AS kept")
 
     return _for_each_table(spark, retain)
 
@@ -200,52 +220,72 @@ def dual_publish(
     return _publish_prices(*snapshots, state_folder(spark, state_dir))
 
 
+def checked_refresh_inputs(
+    spark: SparkSession, data_dir: DataDir, span: tuple[Tick, Tick], pid_config: str | None = None
+) -> dict[Controller, PacingInputs]:
+    """Both controllers' inputs for a span, once all that a refresh reads has been checked."""
+    checked = partial(checked_pacing_inputs, spark, data_dir, span=span)
+    pid, knapsack, _ = run_together(
+        spark,
+        lambda: checked(PID, PID.state_table, config=pid_config),
+        lambda: checked(KNAPSACK, KNAPSACK.state_table),
+        lambda: check_schemas(spark, data_dir, *_MODEL_INPUTS),
+    )
+    return {PID: pid, KNAPSACK: knapsack}
+
+
 class _LiveState:
-    """The three tables of a state folder, started from the stored snapshots before a first tick."""
+    """The three state tables, which a run brings up to its last tick from wherever they stand."""
 
-    def __init__(self, spark: SparkSession, data_dir: DataDir, state_dir: str | None, first: Tick):
-        self._inputs = _checked_inputs(spark, data_dir)
-        self._versions = table_stamps(spark, data_dir, "template_catalog")
-        self._read = partial(read_table, spark, data_dir)
+    def __init__(self, store: StateStore, first: Tick, last: Tick):
+        self._inputs = checked_refresh_inputs(store.spark, store.data_dir, (first, last))
+        self._store = store
         self._first = first
-        self.folder = state_folder(spark, state_dir)
+        self._last = last
 
-    def open(self, name: str) -> ControllerState | ModelState:
-        return _open_table(self.folder, name, self._read(name).where(f"ts < '{self._first.ts}'"))
+    def open(self, name: str, start: Start) -> ControllerTable | ModelTable:
+        """A table's first run notes where it begins, in case that very run fails."""
+        table = _open_table(self._store, name, start)
+        if not table.progress(_REFRESHED):
+            table.record(_REFRESHED, shift_stamp(self._first.ts, -TICK_SECONDS))
+        return table
+
+    def next_tick(self, table: Snapshots) -> Tick:
+        """The first tick that a table has not been through."""
+        return DEFAULT_CLOCK.tick_after(table.progress(_REFRESHED))
 
     def advance(
-        self,
-        table: ControllerState | ModelState,
-        first: Tick,
-        last: Tick,
-        is_due: Callable[[str], bool],
+        self, table: ControllerTable | ModelTable, first: Tick, is_due: Callable[[str], bool]
     ) -> None:
-        """Run a controller's ticks of a span, or the models' due catalog versions up to its end."""
-        if isinstance(table, ControllerState):
-            table.run_through(self._inputs[table.controller], first, last)
+        """Run a controller's ticks from the first on, or the models' due catalog versions."""
+        spark, data_dir, last = self._store.spark, self._store.data_dir, self._last
+        if isinstance(table, ControllerTable):
+            inputs = self._inputs[table.controller]
+            if first.ts < self._first.ts:
+                own_plan = seen_by(data_dir, table.controller.name)
+                inputs = read_pacing_inputs(spark, own_plan, span=(first, last))
+            table.run_through(inputs, first, last)
         else:
-            versions = [ts for ts in self._versions if ts <= last.ts and is_due(ts)]
-            table.run_versions(self._read("template_catalog"), self._read("feedback"), versions)
+            known = within(table_stamps(spark, data_dir, "template_catalog"), through=last.ts)
+            if versions := list(filter(is_due, known)):
+                catalog = read_span(spark, data_dir, "template_catalog", versions[0], last.ts)
+                table.run_versions(catalog, feedback_spans(spark, data_dir), versions)
+        table.record(_REFRESHED, last.ts)
 
 
-def _checked_inputs(
-    spark: SparkSession, data_dir: DataDir, pid_config: str | None = None
-) -> dict[Controller, PacingInputs]:
-    """Both controllers' inputs, once everything that a refresh reads has been checked."""
-    pid, knapsack, _ = run_together(
-        spark,
-        lambda: checked_pacing_inputs(spark, data_dir, PID, PID.state_table, config=pid_config),
-        lambda: checked_pacing_inputs(spark, data_dir, KNAPSACK, KNAPSACK.state_table),
-        lambda: check_schemas(spark, data_dir, *_MODEL_INPUTS),
-    )
-    return {PID: pid, KNAPSACK: knapsack}
+def _lasting(first_tick: str, cutoff: str) -> Start:
+    """The snapshots before a first tick, but for those that would be copied only to expire."""
+
+    def choose(stored: DataFrame) -> DataFrame:
+        oldest = min(cutoff, newest_stamp(stored, before=first_tick) or cutoff)
+        return stored_before(first_tick)(stored).where(f"ts >= '{oldest}'")
+
+    return choose
 
 
-def _open_table(folder: Folder, name: str, stored: DataFrame) -> ControllerState | ModelState:
+def _open_table(store: StateStore, name: str, start: Start | None) -> ControllerTable | ModelTable:
     controller = next((c for c in _CONTROLLERS if c.state_table == name), None)
-    table = ControllerState(controller, folder) if controller else ModelState(folder)
-    table.seed(stored if controller else import_models(stored))
-    return table
+    return store.controller(controller, start) if controller else store.models(start)
 
 
 def _for_each_table(spark: SparkSession, report: Callable[[str], DataFrame]) -> DataFrame:
@@ -268,7 +308,7 @@ def _publish_prices(pid: DataFrame, knapsack: DataFrame, folder: Folder) -> Data
     return publish(served, folder / "dual_prices")
 
 
-def _summarise(state: SnapshotTable, tick: str, key: list[str], value: str) -> DataFrame:
+def _summarise(state: Snapshots, tick: str, key: list[str], value: str) -> DataFrame:
     """One row on a stored snapshot: its size, the keys that came and went, and a sum to watch."""
     previous_ts = state.newest(before=tick)
     is_new = f"ts = '{tick}'"

@@ -13,9 +13,8 @@ from pacewright.operators.pacing import KEY
 from pacewright.plans.inputs import PACING_TICK, PID_CONFIG, checked_pacing_inputs
 from pacewright.plans.registry import job
 from pacewright.session import run_together
-from pacewright.sources.folders import state_folder
-from pacewright.sources.tables import DataDir, check_schemas, read_table
-from pacewright.state.controllers import ControllerState
+from pacewright.sources.tables import DataDir, check_schemas
+from pacewright.state.store import StateStore, stored_before
 
 
 @job
@@ -45,7 +44,7 @@ def pid_backfill(
 ) -> DataFrame:
     """Rebuild the PID controller's whole history from empty state, for all configured buckets."""
     inputs = checked_pacing_inputs(spark, data_dir, PID)
-    return ControllerState(PID, state_folder(spark, state_dir)).backfill(inputs)
+    return StateStore(spark, data_dir, state_dir).controller(PID, start=None).backfill(inputs)
 
 
 @job
@@ -54,7 +53,7 @@ def knapsack_backfill(
 ) -> DataFrame:
     """Rebuild the knapsack controller's whole history of weights and prices from empty state."""
     inputs = checked_pacing_inputs(spark, data_dir, KNAPSACK)
-    return ControllerState(KNAPSACK, state_folder(spark, state_dir)).backfill(inputs)
+    return StateStore(spark, data_dir, state_dir).controller(KNAPSACK, start=None).backfill(inputs)
 
 
 @job
@@ -74,11 +73,10 @@ def pacing_restart(
     """
     first = DEFAULT_CLOCK.tick(tick)
     inputs = {c: checked_pacing_inputs(spark, data_dir, c, c.state_table) for c in (PID, KNAPSACK)}
-    folder = state_folder(spark, state_dir)
+    store = StateStore(spark, data_dir, state_dir)
 
     def restart(controller: Controller) -> DataFrame:
-        state = ControllerState(controller, folder)
-        state.seed(read_table(spark, data_dir, controller.state_table).where(f"ts < '{tick}'"))
+        state = store.controller(controller, stored_before(tick))
         return state.restart(inputs[controller], first, ticks_per_commit).selectExpr(
             f"'{controller.name}' AS controller",
             "ts",
@@ -89,7 +87,7 @@ def pacing_restart(
 
     pid, knapsack = run_together(spark, partial(restart, PID), partial(restart, KNAPSACK))
     for controller in inputs:
-        ControllerState(controller, folder).finish_restart(first)
+        store.controller(controller).finish_restart(first)
     return pid.unionByName(knapsack)
 
 
@@ -104,7 +102,7 @@ def late_report_repair(
     check_schemas(spark, data_dir, "consumption", tracking=True)
     inputs = checked_pacing_inputs(spark, data_dir, PID)
     on_time = replace(inputs, consumption=inputs.consumption.where(f"NOT {is_late()}"))
-    state = ControllerState(PID, state_folder(spark, state_dir))
+    state = StateStore(spark, data_dir, state_dir).controller(PID, start=None)
     state.rebuild(on_time, state.outdated(PID.ticks(inputs)))
 
     changes = state.repair(inputs, inputs.consumption.where(is_late()))
@@ -124,9 +122,8 @@ def _update(
 ) -> DataFrame:
     at = DEFAULT_CLOCK.tick(tick)
     inputs = checked_pacing_inputs(
-        spark, data_dir, controller, controller.state_table, config=config
+        spark, data_dir, controller, controller.state_table, config=config, span=(at, at)
     )
-    state = ControllerState(controller, state_folder(spark, state_dir))
-    state.seed(read_table(spark, data_dir, controller.state_table))
+    state = StateStore(spark, data_dir, state_dir).controller(controller)
     state.advance(inputs, at)
     return state.snapshot(tick)

@@ -1,7 +1,8 @@
 -- Every feature text in use, with its status and its two numbers.
 WITH texts AS (
     SELECT feature, if(trim(feature, ' ') LIKE '[%]', trim(feature, ' ')[2:-2], feature) AS body
-    FROM (SELECT feature FROM feedback UNION SELECT feature FROM send_candidates)
+    FROM (SELECT feature FROM feedback UNION SELECT feature FROM send_candidates
+          UNION SELECT feature FROM live_candidates)
 ), vectors AS (
     SELECT feature, [
         if(regexp_full_match(piece, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'),

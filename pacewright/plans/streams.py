@@ -1,34 +1,39 @@
-"""Jobs that run a streaming query until it has caught up, and return the table it keeps.
+"""Jobs that run streaming queries until they have caught up, and return the table they keep.
 
 Scheduled with the same ``state_dir``, each run takes in the files that were added to its input's
-folder since the last, in micro-batches of ``batch_bytes``. For a query that never stops, see
-:mod:`pacewright.streaming`.
+folder since the last, in micro-batches of ``batch_bytes``. The jobs with ``poll_seconds`` can also
+stay up: given a value above 0 they look for new files that often, until they are stopped.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
-from pacewright.functions.clock import DEFAULT_CLOCK
+from pacewright.functions.clock import DEFAULT_CLOCK, END_OF_TIME
 from pacewright.operators.controllers import KNAPSACK, PID, Controller
-from pacewright.operators.models import entry_columns
+from pacewright.operators.frames import content_digest
+from pacewright.operators.input_checks import is_late
+from pacewright.operators.models import entry_columns, import_models
+from pacewright.operators.state_listing import list_state
+from pacewright.operators.timeline import latest_snapshot
 from pacewright.plans.allocation import read_arms_and_prices
-from pacewright.plans.inputs import (
-    GO_LIVE_TICK,
-    PACING_TICK,
-    checked_pacing_inputs,
-    read_newest_models,
-    read_pacing_inputs,
-)
+from pacewright.plans.inputs import PACING_TICK, read_pacing_inputs
 from pacewright.plans.registry import job
 from pacewright.session import run_together
-from pacewright.sources.arrivals import BATCH_BYTES, catch_up
+from pacewright.sources.arrivals import BATCH_BYTES, catch_up, follow
+from pacewright.sources.buckets import Bucket, read_buckets
+from pacewright.sources.changing import ChangingTable, StreamedTable, WatchedTable
 from pacewright.sources.folders import Folder, state_folder
-from pacewright.sources.tables import DataDir, check_schemas, read_table
-from pacewright.streaming.allocation import Dispatcher, SendList
+from pacewright.sources.tables import DataDir, check_schemas, read_newest, read_table, seen_by
+from pacewright.state.store import Start, everything
+from pacewright.streaming.allocation import SendList
 from pacewright.streaming.controllers import PacingStream
+from pacewright.streaming.dispatch import Dispatcher
 from pacewright.streaming.models import ModelStream
 from pacewright.streaming.monitors import ClickMonitor, ExhaustionMonitor, ReachMonitor
+from pacewright.streaming.sink import await_all, running
 
 _MODEL_INPUTS = ("template_catalog", "feedback", "linucb_state")
 
@@ -85,9 +90,48 @@ def linucb_stream(
     """Keep the click models current as feedback streams in, folding every row in exactly once."""
     check_schemas(spark, data_dir, *_MODEL_INPUTS)
     folder = state_folder(spark, state_dir)
-    models = _open_model_stream(data_dir, folder)
+    models = _open_model_stream(data_dir, folder, _watched_catalog(data_dir, folder))
     catch_up(models.query, data_dir, "feedback", folder / "followed/linucb", batch_bytes)
-    return models.run_remaining_versions().selectExpr("template_id", *entry_columns(), "ts")
+    models.advance(END_OF_TIME)
+    return models.state.read(models.runs()[-1:]).selectExpr("template_id", *entry_columns(), "ts")
+
+
+@job
+def continuous_refresh(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    poll_seconds: float = 0.0,
+    batch_bytes: int = BATCH_BYTES,
+    state_dir: str | None = None,
+) -> DataFrame:
+    """Keep prices and click models current while plan, reports, catalog and feedback stream in.
+
+    Four queries follow the four inputs, and any of them may lag behind the others. A row that
+    arrives after its tick adds or corrects that snapshot and all that depend on it. The controllers
+    start empty and the models from the newest stored snapshot. Returns the snapshots written.
+    """
+    check_schemas(spark, data_dir, *_MODEL_INPUTS)
+    buckets = _checked_buckets(spark, data_dir)
+    folder = state_folder(spark, state_dir)
+    plan = StreamedTable("delivery_plan", folder / "arrived_plan")
+    prices = PacingStream([PID, KNAPSACK], plan, buckets, folder)
+    catalog = StreamedTable("template_catalog", folder / "arrived_catalog")
+    models = _open_model_stream(data_dir, folder, catalog)
+    consumers = {
+        "delivery_plan": prices.plan_query,
+        "template_catalog": models.catalog_query,
+        "consumption": prices.query,
+        "feedback": models.query,
+    }
+    writers = (
+        query(follow(data_dir, name, folder / "followed" / name, batch_bytes))
+        for name, query in consumers.items()
+    )
+    with running(writers, poll_seconds) as queries:
+        await_all(queries)
+    histories = {controller: state.read() for controller, state in prices.states.items()}
+    return list_state(histories, models.state.read(models.runs()))
 
 
 @job
@@ -131,11 +175,17 @@ def allocation_stream(
     batch_bytes: int = BATCH_BYTES,
     state_dir: str | None = None,
 ) -> DataFrame:
-    """Score candidates as they stream in and keep each user's best offer in the send list."""
+    """Score candidates as they stream in and keep each user's best offer in the send list.
+
+    Each tick has a list of its own. If the tick's models or prices have changed since its last run,
+    the list is begun anew, so that all offers in it were made on the same terms.
+    """
     arms, prices = read_arms_and_prices(spark, data_dir, tick, state_dir)
-    folder = state_folder(spark, state_dir)
+    digests = (one.rows.selectExpr(content_digest(one.rows.columns)) for one in (arms, prices))
+    terms = sum(int(digest.first()[0] or 0) for digest in digests) % 2**64
+    folder = state_folder(spark, state_dir) / "streamed_send_lists" / f"{tick}-{terms:016x}"
     send_list = SendList(folder, arms, prices)
-    catch_up(send_list.query, data_dir, "send_candidates", folder / "followed/offers", batch_bytes)
+    catch_up(send_list.query, data_dir, "send_candidates", folder / "followed", batch_bytes)
     return send_list.offers.read()
 
 
@@ -144,35 +194,44 @@ def live_allocation(
     spark: SparkSession,
     data_dir: DataDir,
     *,
-    tick: str = GO_LIVE_TICK,
+    tick: str = PACING_TICK,
+    poll_seconds: float = 0.0,
     batch_bytes: int = BATCH_BYTES,
     state_dir: str | None = None,
 ) -> DataFrame:
     """Decide each arriving candidate at once, while feedback and reports update models and prices.
 
-    Three queries follow the three inputs and share the state folder, starting from the stored
-    snapshots before ``tick``. Each run takes in new feedback and reports, and then decides the new
-    candidates, each with the snapshots in force when it was queued. Returns the whole log, with one
-    decision per candidate.
+    The models go on from the stored ones, and the prices from those stored before ``tick``. Reports
+    that come more than a tick late are not waited for and don't count. Before each batch of
+    candidates, the feedback and reports that have arrived are taken in, under the plan and catalog
+    as they then stand. Returns the whole log, with one decision per candidate.
     """
     DEFAULT_CLOCK.tick(tick)
-    tables = ("send_candidates", "knapsack_state", *_MODEL_INPUTS)
+    tables = ("live_candidates", "consumption", "knapsack_state", *_MODEL_INPUTS)
     check_schemas(spark, data_dir, *tables, tracking=True)
-    pacing = checked_pacing_inputs(spark, data_dir, KNAPSACK)
     folder = state_folder(spark, state_dir)
-    prices = PacingStream(KNAPSACK, pacing, folder, tick)
-    prices.state.seed(read_table(spark, data_dir, "knapsack_state").where(f"ts < '{tick}'"))
-    models = _open_model_stream(data_dir, folder, before=tick)
-    dispatcher = Dispatcher(read_table(spark, data_dir, "template_catalog"), folder, tick)
-
-    take_in = partial(catch_up, batch_bytes=batch_bytes)
-    run_together(
-        spark,
-        lambda: take_in(models.query, data_dir, "feedback", folder / "followed/linucb"),
-        lambda: take_in(prices.query, data_dir, "consumption", folder / "followed/knapsack"),
+    prices = _open_pacing_stream(KNAPSACK, data_dir, folder, tick)
+    stored = partial(read_table, spark, data_dir, "knapsack_state")
+    prices.states[KNAPSACK].seed(lambda: stored().where(f"ts < '{tick}'"))
+    models = _open_model_stream(data_dir, folder, _watched_catalog(data_dir, folder), everything)
+
+    def on_time(reports: DataFrame) -> DataStreamWriter:
+        return prices.query(reports.where(f"NOT {is_late()}"))
+
+    followed = folder / "followed"
+    updates = (
+        partial(catch_up, models.query, data_dir, "feedback", followed / "linucb", batch_bytes),
+        partial(catch_up, on_time, data_dir, "consumption", followed / "knapsack", batch_bytes),
     )
-    take_in(dispatcher.query, data_dir, "send_candidates", folder / "followed/decisions")
-    return dispatcher.decisions.read().drop("load")
+    dispatcher = Dispatcher(models, prices, folder, partial(run_together, spark, *updates))
+    candidates = follow(data_dir, "live_candidates", followed / "decisions", batch_bytes)
+    with running([dispatcher.query(candidates)], poll_seconds) as (query,):
+        # The state has to move on even while no candidate turns up.
+        while poll_seconds and not query.awaitTermination(poll_seconds):
+            dispatcher.take_in()
+        query.awaitTermination()
+    dispatcher.take_in()
+    return dispatcher.final_decisions().unionByName(dispatcher.open_decisions()).drop("feature")
 
 
 def _stream_controller(
@@ -182,16 +241,38 @@ def _stream_controller(
     batch_bytes: int,
     state_dir: str | None,
 ) -> DataFrame:
-    inputs = checked_pacing_inputs(spark, data_dir, controller)
     folder = state_folder(spark, state_dir)
-    stream = PacingStream(controller, inputs, folder)
+    stream = _open_pacing_stream(controller, data_dir, folder)
     memory = folder / "followed" / controller.name
     catch_up(stream.query, data_dir, "consumption", memory, batch_bytes)
-    return stream.state.history()
+    # The plan may have changed even if no report came.
+    stream.advance()
+    return stream.states[controller].history()
+
+
+def _checked_buckets(spark: SparkSession, data_dir: DataDir) -> Sequence[Bucket]:
+    check_schemas(spark, data_dir, "delivery_plan", "consumption")
+    return read_buckets(read_table(spark, data_dir, "bucket_config"))
+
+
+def _open_pacing_stream(
+    controller: Controller, data_dir: DataDir, folder: Folder, first_tick: str = ""
+) -> PacingStream:
+    data_dir = seen_by(data_dir, controller.name)
+    buckets = _checked_buckets(folder.spark, data_dir)
+    plan = WatchedTable(data_dir, "delivery_plan", folder / "watched" / f"{controller.name}_plan")
+    return PacingStream([controller], plan, buckets, folder, first_tick)
+
+
+def _watched_catalog(data_dir: DataDir, folder: Folder) -> WatchedTable:
+    return WatchedTable(data_dir, "template_catalog", folder / "watched/catalog")
 
 
-def _open_model_stream(data_dir: DataDir, folder: Folder, before: str | None = None) -> ModelStream:
-    start, stored = read_newest_models(folder.spark, data_dir, before=before)
-    models = ModelStream(read_table(folder.spark, data_dir, "template_catalog"), folder, start)
-    models.state.seed(stored)
+def _open_model_stream(
+    data_dir: DataDir, folder: Folder, catalog: ChangingTable, start: Start = latest_snapshot
+) -> ModelStream:
+    """The stream goes on from the newest stored snapshot."""
+    spark = folder.spark
+    models = ModelStream(catalog, folder, read_newest(spark, data_dir, "linucb_state")[0])
+    models.state.seed(lambda: import_models(start(read_table(spark, data_dir, "linucb_state"))))
     return models

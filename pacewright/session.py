@@ -27,6 +27,20 @@ def local_session(
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Apply a setting for the length of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 @contextmanager
 def unless_configured(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
     """Apply a tuning setting for the length of a block, if the session has no value of its own."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from pacewright.sources.folders import Folder
-from pacewright.sources.tables import SCHEMAS, DataDir, table_path
+from pacewright.sources.tables import SCHEMAS, DataDir, declared_columns, table_name, table_path
 
 # The most input that one micro-batch takes, however long the backlog. Files are never split.
 BATCH_BYTES = 16 * 2**30
@@ -22,6 +22,9 @@ def follow(
     rewritten, which a stream would not notice, so that is refused. ``memory`` is a folder of the
     reading query, in which the file's size and date are noted.
     """
+    reader = memory.spark.readStream.options(maxFileAge="100000d", maxBytesPerTrigger=batch_bytes)
+    if named := table_name(data_dir, name):
+        return declared_columns(reader.table(str(named)), name)
     table = Folder(memory.spark, table_path(data_dir, name))
     path = table.path
     if table.is_file():
@@ -32,8 +35,7 @@ def follow(
         memory.mark(table.signature())
         # A stream wants a folder or a pattern. This pattern matches just the file.
         path = re.sub(".$", r"[\g<0>]", path)
-    reader = memory.spark.readStream.schema(SCHEMAS[name])
-    return reader.options(maxFileAge="100000d", maxBytesPerTrigger=batch_bytes).parquet(path)
+    return reader.schema(SCHEMAS[name]).parquet(path)
 
 
 def catch_up(

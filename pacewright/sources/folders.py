@@ -3,6 +3,7 @@
 import atexit
 import tempfile
 import uuid
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import PurePosixPath
 
@@ -28,6 +29,9 @@ class Folder:
         """The path with its file system spelled out."""
         return self._fs.makeQualified(self._path).toUri().toString()
 
+    def is_same(self, other: "Folder") -> bool:
+        return self._fs.makeQualified(self._path).equals(other._fs.makeQualified(other._path))
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -56,10 +60,7 @@ class Folder:
 
     def mark(self, *names: str) -> None:
         """Leave empty marker files. Parquet readers skip names that begin with ``_``."""
-        # A local file system would add a checksum file to each, and double the work.
-        gateway = self.spark.sparkContext._gateway
-        checksummed = is_instance_of(gateway, self._fs, "org.apache.hadoop.fs.ChecksumFileSystem")
-        files = self._fs.getRawFileSystem() if checksummed else self._fs
+        files = self._unchecked_files()
 
         def create(name: str) -> None:
             files.create(self._path.suffix(f"/{name}")).close()
@@ -69,12 +70,31 @@ class Folder:
 
     def write(self, content: bytes) -> None:
         """Make this path a small file."""
-        stream = self._fs.create(self._path)
+        stream = self._unchecked_files().create(self._path)
         try:
             stream.write(content)
         finally:
             stream.close()
 
+    def lines(self) -> list[str]:
+        """The whole lines of a small text file; none if it is absent."""
+        if not self.exists():
+            return []
+        stream = self._fs.open(self._path)
+        try:
+            return stream.readAllBytes().decode().split("\n")[:-1]
+        finally:
+            stream.close()
+
+    def write_lines(self, lines: Iterable[str]) -> None:
+        self.write("".join(f"{line}\n" for line in lines).encode())
+
+    def _unchecked_files(self):
+        """A local file system would add a checksum file to each, which a stop can leave stale."""
+        gateway = self.spark.sparkContext._gateway
+        checksummed = is_instance_of(gateway, self._fs, "org.apache.hadoop.fs.ChecksumFileSystem")
+        return self._fs.getRawFileSystem() if checksummed else self._fs
+
     def _paths(self, entries) -> list[PurePosixPath]:
         """One call into the JVM for a whole listing, where asking each entry would take several."""
         paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)

@@ -13,30 +13,34 @@ from pyspark.sql.types import StructType
 
 from pacewright.session import unless_configured
 from pacewright.sources.folders import Folder
+from pacewright.sources.snapshots import Snapshots
+
+# The file in which a snapshot table lists the stamps that other systems may read, one per line.
+READY = "_READY"
 
 _OWNED = "_PACEWRIGHT"
-_SEEDED = "_SEEDED"
-_COMPLETE = "_SUCCESS"
-_HORIZON = "_EXPIRED_BEFORE"
+_COMPLETE = "_WRITTEN"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
-class PartitionedTable:
-    """A table divided by one column of stamps, days or numbers. Opening it creates it if absent.
+def claim(folder: Folder) -> Folder:
+    """Mark a folder as a table's. One in other use is refused, lest a mistyped path cost data."""
+    if not PartitionedTable.exists_in(folder):
+        if folder.names():
+            raise FileExistsError(f"{folder.path} is in use and is not a pacewright table")
+        folder.mark(_OWNED)
+    return folder
 
-    A folder that holds anything else is refused, so that a mistyped path cannot cost data.
-    """
+
+class PartitionedTable:
+    """A table divided by one column of stamps, days or numbers. Opening it creates it if absent."""
 
     def __init__(self, folder: Folder, schema: str, column: str):
         self.spark = folder.spark
-        self.folder = folder
+        self.folder = claim(folder)
         self.schema = StructType.fromDDL(schema)
         self.column = column
-        if not self.exists_in(folder):
-            if folder.names():
-                raise FileExistsError(f"{folder.path} is in use and is not a pacewright table")
-            folder.mark(_OWNED)
 
     @staticmethod
     def exists_in(folder: Folder) -> bool:
@@ -75,13 +79,6 @@ class PartitionedTable:
         for value in sorted(partitions):
             self._scan([]).drop(self.column).write.mode("overwrite").parquet(self._path(value))
 
-    def seed(self, stored: DataFrame, *, cluster: bool = True) -> None:
-        """Copy in, once, the partitions of an earlier table that this one lacks."""
-        if not (self.folder / _SEEDED).exists():
-            lacking = stored.where(~F.col(self.column).isin(self.partitions()))
-            self.replace(lacking, cluster=cluster)
-            self.folder.mark(_SEEDED)
-
     def _path(self, value: str) -> str:
         return f"{self.folder.path}/{self.column}={value}"
 
@@ -114,11 +111,12 @@ class PartitionedTable:
             overwrite(rows.hint("rebalance", self.column))
 
 
-class SnapshotTable(PartitionedTable):
-    """State over time: each run stores all of its state under its own ``ts``.
+class SnapshotTable(PartitionedTable, Snapshots):
+    """Snapshots as the partitions of a folder.
 
-    A snapshot counts only once its folder holds ``_SUCCESS``. That also covers stores on which a
-    folder is not renamed in one step, and tells other systems when a snapshot is ready.
+    A snapshot counts only once its folder is marked as written, which also covers stores on which a
+    folder is not renamed in one step. Such a mark could not be taken back without removing a file,
+    so other systems go by the ``READY`` list, which a snapshot leaves when it expires.
     """
 
     def __init__(self, folder: Folder, schema: str):
@@ -127,54 +125,49 @@ class SnapshotTable(PartitionedTable):
     def partitions(self) -> list[str]:
         return self._unexpired(self.folders(holding=_COMPLETE))
 
-    def newest(self, before: str | None = None, *, through: str | None = None) -> str | None:
-        """Stamp of the newest snapshot with rows, strictly ``before`` or at most ``through``."""
-        stamps = self._unexpired(self.folders())
-        within = [ts for ts in stamps if (not before or ts < before) and ts <= (through or ts)]
-        return next((ts for ts in reversed(within) if not self.snapshot(ts).isEmpty()), None)
-
     def snapshot(self, ts: str | None) -> DataFrame:
-        """Rows of one snapshot; none for ``None``."""
-        complete = ts and (self.folder / f"ts={ts}/{_COMPLETE}").exists()
-        return self._scan([ts] if complete else [])
-
-    def expire(self, cutoff: str) -> str:
-        """Take the snapshots before a stamp out of the table, except for the newest of all.
-
-        Returns the stamp from which they stay. It is also recorded in ``_EXPIRED_BEFORE``, which
-        tells the storage's own cleanup what it may delete; no file is removed here.
-        """
-        horizon = min(cutoff, self.newest() or cutoff)
-        if any(ts < horizon for ts in self.partitions()):
-            self.folder.mark(f"{_HORIZON}/{horizon}")
-        return horizon
-
-    def history(self, stamps: Iterable[str] | None = None) -> DataFrame:
-        """Some or all snapshots, with the stamp as the first column."""
-        return self.read(stamps).selectExpr("ts", "* EXCEPT (ts)")
+        return self._scan(self._unexpired([ts] if ts and self._is_complete(ts) else []))
 
     def write_snapshot(self, rows: DataFrame, ts: str) -> None:
         """Replace exactly one snapshot, without a look at any other."""
+        self._refuse_expired(ts)
         before = self._files([ts])
         super()._write(rows.withColumn("ts", F.lit(ts)), ["ts"], cluster=False)
         if not self._not_rewritten(before):
-            self.folder.mark(f"ts={ts}/{_COMPLETE}")
+            self._complete([ts])
         elif before[ts]:
             self.clear([ts])
 
+    def clear(self, partitions: Iterable[str]) -> None:
+        if stamps := set(self._unexpired(partitions)):
+            ready = self.folder / READY
+            ready.write_lines([ts for ts in ready.lines() if ts not in stamps])
+            super().clear(stamps)
+
     def _write(self, rows: DataFrame, layout: list[str], cluster: bool) -> None:
         leftovers = self._files(self._unmarked())
-        super()._write(rows, layout, cluster)
-        written = self._unmarked() - self._not_rewritten(leftovers)
-        self.folder.mark(*(f"ts={ts}/{_COMPLETE}" for ts in written))
+        super()._write(self._unexpired_rows(rows), layout, cluster)
+        self._complete(self._unmarked() - self._not_rewritten(leftovers))
+
+    def _complete(self, stamps: Collection[str]) -> None:
+        """Mark snapshots and list them, with any that a stop has kept off the list."""
+        self.folder.mark(*(f"ts={ts}/{_COMPLETE}" for ts in stamps))
+        ready = self.folder / READY
+        known = {*ready.lines(), *stamps}
+        ready.write_lines([ts for ts in self._candidates() if ts in known or self._is_complete(ts)])
+
+    def _is_complete(self, ts: str) -> bool:
+        return (self.folder / f"ts={ts}/{_COMPLETE}").exists()
+
+    def _withdraw(self) -> None:
+        (self.folder / READY).write_lines(self.partitions())
+
+    def _candidates(self) -> list[str]:
+        return self._unexpired(self.folders())
 
     def _unmarked(self) -> set[str]:
         return {*self.folders()} - {*self.folders(holding=_COMPLETE)}
 
-    def _unexpired(self, stamps: list[str]) -> list[str]:
-        horizon = max((self.folder / _HORIZON).names(), default="")
-        return [ts for ts in stamps if ts >= horizon]
-
 
 class Journal(PartitionedTable):
     """A table that grows by named loads. Adding one again replaces it, so retries add nothing."""
@@ -187,5 +180,10 @@ class Journal(PartitionedTable):
         self._write(rows.withColumn("load", F.lit(str(load))), [self.column, "load"], cluster)
         return self.partitions_of(load)
 
+    def read_load(self, partitions: Iterable[str], load: str | int) -> DataFrame:
+        """What one load added to some partitions, without a look at the other loads."""
+        own = (f"{partition}/load={load}" for partition in partitions)
+        return self._scan(one for one in own if Folder(self.spark, self._path(one)).exists())
+
     def partitions_of(self, load: str | int) -> list[str]:
         return self.folders(holding=f"load={load}")

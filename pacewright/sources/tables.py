@@ -1,15 +1,30 @@
-"""The input tables and their declared schemas."""
+"""The input tables: their declared schemas, where they lie, and opening only a part of one.
 
-from collections.abc import Mapping
+An input is Parquet, in one file or a folder, or a table of the warehouse. If it is partitioned by
+its stamp or day, the functions that take a bound list and open only the partitions within it, so a
+tick costs the same however long the history is.
+"""
+
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pacewright.operators.timeline import at_stamp, distinct_stamps, newest_stamp
+from pacewright.operators.frames import one_of
+from pacewright.operators.timeline import distinct_stamps, newest_stamp, within
 from pacewright.session import run_together
 from pacewright.sources.folders import Folder
+from pacewright.sources.partitioned import READY
+from pacewright.sources.warehouse import Named, describe, list_partitions
+
+_CANDIDATES = (
+    "candidate_id bigint, user_id bigint, job_id bigint, iscons bigint, feature string, "
+    "queued_at timestamp_ntz"
+)
 
 SCHEMAS = {
     "bucket_config": "config string",
@@ -31,12 +46,10 @@ SCHEMAS = {
         "template_id string, param_a string, param_ani string, param_b string, "
         "param_theta string, ts string"
     ),
+    "live_candidates": _CANDIDATES,
     "model_terms": "template_id string, dim int, dot string, b_x string",
     "pid_state": "job_id bigint, iscons bigint, dual double, p_t bigint, d_t bigint, ts string",
-    "send_candidates": (
-        "candidate_id bigint, user_id bigint, job_id bigint, iscons bigint, feature string, "
-        "queued_at timestamp_ntz"
-    ),
+    "send_candidates": _CANDIDATES,
     "template_catalog": (
         "job_id bigint, id bigint, main_template_infor string, sub_template_infor string, ts string"
     ),
@@ -57,6 +70,9 @@ TRACKING_COLUMNS = {
     "wide_feedback": ("impression_id", "job_id", "propensity"),
 }
 
+# A warehouse table under one of these names is updated in place, and created if it is absent.
+STATE_TABLES = ("pid_state", "knapsack_state", "linucb_state", "wide_state")
+
 # The inputs that can be given a location.
 INPUTS = (*SCHEMAS, "pid_plan", "knapsack_plan")
 
@@ -67,23 +83,34 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True)
 class Locations:
-    """A data folder and the tables that lie elsewhere. Every job takes it in place of the folder.
+    """A data folder or database and the tables that lie elsewhere. Every job takes it as its data.
 
     ``pid_plan`` and ``knapsack_plan`` give a controller a delivery plan of its own.
     """
 
-    folder: str
-    tables: Mapping[str, str]
+    folder: str | Named
+    tables: Mapping[str, str | Named]
 
 
-DataDir = str | Locations
+DataDir = str | Named | Locations
 
 
-def table_path(data_dir: DataDir, name: str) -> str:
-    """Where a table lies: one Parquet file or a folder of them, partitioned or not."""
+def table_path(data_dir: DataDir, name: str) -> str | Named:
+    """Where a table lies: one Parquet file, a folder of them, or under a name in the warehouse."""
     if isinstance(data_dir, Locations):
         return data_dir.tables.get(name) or table_path(data_dir.folder, name)
-    return f"{data_dir}/{name}.parquet"
+    return data_dir / name if isinstance(data_dir, Named) else f"{data_dir}/{name}.parquet"
+
+
+def table_name(data_dir: DataDir, name: str) -> Named | None:
+    """What the warehouse calls a table, if it lies there."""
+    place = table_path(data_dir, name)
+    return place if isinstance(place, Named) else None
+
+
+def time_column(name: str) -> str:
+    """The column of days or stamps by which an input is best partitioned."""
+    return "ds" if name in ("consumption", "delivery_plan") else "ts"
 
 
 def seen_by(data_dir: DataDir, controller: str) -> DataDir:
@@ -95,15 +122,23 @@ def seen_by(data_dir: DataDir, controller: str) -> DataDir:
 
 def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
     """Read an input with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return _open(spark, data_dir, name).read()
+
 
+def read_span(
+    spark: SparkSession, data_dir: DataDir, name: str, first: str | None, last: str
+) -> DataFrame:
+    """The rows of the days or stamps from ``first``, or from the beginning, through ``last``."""
+    table = _open(spark, data_dir, name)
+    listed = table.partitions()
+    chosen = None if listed is None else [at for at in listed if (first or "") <= at <= last]
+    return table.read(chosen).where(f"{table.column} BETWEEN '{first or ''}' AND '{last}'")
 
-def table_stamps(
-    spark: SparkSession, data_dir: DataDir, name: str, column: str = "ts"
-) -> list[str]:
-    """The stamps or days of an input: from its partition folders, or by a scan if it has none."""
-    listed = _listed(spark, data_dir, name, column)
-    return listed or distinct_stamps(read_table(spark, data_dir, name), column)
+
+def table_stamps(spark: SparkSession, data_dir: DataDir, name: str) -> list[str]:
+    """The stamps or days of an input: from its partitions, or by a scan if it has none."""
+    table = _open(spark, data_dir, name)
+    return table.partitions() or distinct_stamps(table.read(), table.column)
 
 
 def read_newest(
@@ -114,17 +149,36 @@ def read_newest(
     before: str | None = None,
     through: str | None = None,
 ) -> tuple[str | None, DataFrame]:
-    """The stamp and rows of an input's newest batch, version or snapshot within a bound.
-
-    If the input is partitioned by ``ts``, no older partition is opened.
-    """
-    rows, listed = read_table(spark, data_dir, name), _listed(spark, data_dir, name, "ts")
-    if listed:
-        within = [ts for ts in listed if (not before or ts < before) and ts <= (through or ts)]
-        newest = next((ts for ts in reversed(within) if not at_stamp(rows, ts).isEmpty()), None)
-    else:
+    """The stamp and rows of an input's newest batch, version or snapshot within a bound."""
+    table = _open(spark, data_dir, name)
+    listed = table.partitions()
+    if listed is None:
+        rows = table.read()
         newest = newest_stamp(rows, before=before, through=through)
-    return newest, at_stamp(rows, newest)
+        return newest, rows.where(one_of("ts", filter(None, [newest])))
+    for ts in reversed(within(listed, before=before, through=through)):
+        if not (rows := table.read([ts])).isEmpty():
+            return ts, rows
+    return None, table.read([])
+
+
+def table_signature(spark: SparkSession, data_dir: DataDir, name: str) -> tuple | None:
+    """A value that changes with an input's files, none of which is opened. A view has none."""
+    table = _open(spark, data_dir, name)
+    path = table.reload()
+    if not path or not Folder(spark, path).exists():
+        return None
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    digest = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+    return digest, table.partitions()
+
+
+def declared_columns(rows: DataFrame, name: str) -> DataFrame:
+    """A named table's rows in an input's schema. As with files, a column that it lacks is null."""
+    present = {column.lower() for column in rows.columns}
+    schema = StructType.fromDDL(SCHEMAS[name])
+    typed = (F.expr(f.name if f.name in present else "NULL").cast(f.dataType) for f in schema)
+    return rows.select(*typed).toDF(*schema.names)
 
 
 def read_checked(
@@ -140,19 +194,101 @@ def check_schemas(
 ) -> None:
     """Fail on a missing or mistyped column, for which a declared schema would just give nulls.
 
-    Jobs that store their result do this first, at the price of one look at a file footer per table.
-    The ``TRACKING_COLUMNS`` may be absent unless the job asks for them.
+    Jobs that store their result do this first, at the price of one look at a file footer per table,
+    in its newest partition. The ``TRACKING_COLUMNS`` may be absent unless the job asks for them.
     """
     run_together(spark, *(partial(_check, spark, data_dir, name, tracking) for name in names))
 
 
-def _listed(spark: SparkSession, data_dir: DataDir, name: str, column: str) -> list[str]:
-    folders = (entry.partition("=") for entry in Folder(spark, table_path(data_dir, name)).names())
-    return [value for key, _, value in folders if key == column and value.isdigit()]
+class _Input(ABC):
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.name = name
+        self.column = time_column(name)
+
+    @abstractmethod
+    def partitions(self) -> list[str] | None:
+        """The days or stamps in order, without a look into any; None if it is not so divided."""
+
+    @abstractmethod
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """All rows or those of some partitions, with the declared columns."""
+
+    @abstractmethod
+    def stored_types(self) -> dict[str, str]:
+        """The columns as they are stored."""
+
+    @abstractmethod
+    def reload(self) -> str | None:
+        """Forget any listing that the session remembers, and tell where the files lie."""
+
+
+class _Files(_Input):
+    def __init__(self, spark: SparkSession, name: str, path: str):
+        super().__init__(spark, name)
+        self._folder = Folder(spark, path)
+
+    def partitions(self) -> list[str] | None:
+        """Of a table that this library keeps, only the snapshots that have not expired."""
+        names = self._folder.names()
+        if READY in names:
+            return (self._folder / READY).lines()
+        folders = (entry.partition("=") for entry in names)
+        return [at for key, _, at in folders if key == self.column and at.isdigit()] or None
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        if partitions is None and (self._folder / READY).exists():
+            partitions = self.partitions()
+        return self._load(self.spark.read.schema(SCHEMAS[self.name]), partitions)
+
+    def stored_types(self) -> dict[str, str]:
+        filled = ([at] for at in reversed(self.partitions() or []) if self.read([at]).inputFiles())
+        return dict(self._load(self.spark.read, next(filled, None)).dtypes)
+
+    def reload(self) -> str:
+        return self._folder.path
+
+    def _load(self, reader: DataFrameReader, partitions: Iterable[str] | None) -> DataFrame:
+        path = self._folder.path
+        if partitions is None:
+            return reader.parquet(path)
+        folders = (f"{path}/{self.column}={at}" for at in partitions)
+        return reader.option("basePath", path).parquet(*folders)
+
+
+class _Table(_Input):
+    def __init__(self, spark: SparkSession, name: str, table: Named):
+        super().__init__(spark, name)
+        if not spark.catalog.tableExists(str(table)):
+            raise SchemaError(f"table {name}: the warehouse has no {table.name}")
+        self._table = table
+
+    def partitions(self) -> list[str] | None:
+        return list_partitions(self.spark, self._table, self.column)
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        rows = self.spark.table(str(self._table))
+        chosen = rows if partitions is None else rows.where(one_of(self.column, partitions))
+        return declared_columns(chosen, self.name)
+
+    def stored_types(self) -> dict[str, str]:
+        return {name.lower(): kind for name, kind in self.spark.table(str(self._table)).dtypes}
+
+    def reload(self) -> str | None:
+        self.spark.catalog.refreshTable(str(self._table))
+        return describe(self.spark, self._table).location
+
+
+def _open(spark: SparkSession, data_dir: DataDir, name: str) -> _Input:
+    place = table_path(data_dir, name)
+    return (_Table if isinstance(place, Named) else _Files)(spark, name, place)
 
 
 def _check(spark: SparkSession, data_dir: DataDir, name: str, tracking: bool) -> None:
-    stored = dict(spark.read.parquet(table_path(data_dir, name)).dtypes)
+    named = table_name(data_dir, name)
+    if named and name in STATE_TABLES and not spark.catalog.tableExists(str(named)):
+        return
+    stored = _open(spark, data_dir, name).stored_types()
     optional = () if tracking else TRACKING_COLUMNS.get(name, ())
     faults = []
     for field in StructType.fromDDL(SCHEMAS[name]):

@@ -4,7 +4,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import replace
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pacewright.functions.clock import SLOT_STAMP, Tick, count_resets
 from pacewright.operators.controllers import Controller
@@ -15,22 +15,22 @@ from pacewright.operators.timeline import distinct_stamps
 from pacewright.session import run_together
 from pacewright.sources.folders import Folder, materialize_measured
 from pacewright.sources.partitioned import SnapshotTable
+from pacewright.sources.snapshots import Snapshots
 from pacewright.sources.tables import SCHEMAS
+from pacewright.sources.warehouse import Named, NamedSnapshots
 
 _ROW_KEY = ["ts", *KEY]
 _FINISHED = "finished"
 
 
-class ControllerState(SnapshotTable):
-    """One controller's table within a state folder.
+class ControllerTable(Snapshots):
+    """One controller's snapshots and the ways to update them.
 
     Every update starts from the snapshot strictly before its first tick, never from its own output,
     so it can be run again without applying a step twice.
     """
 
-    def __init__(self, controller: Controller, folder: Folder):
-        super().__init__(folder / controller.state_table, SCHEMAS[controller.state_table])
-        self.controller = controller
+    controller: Controller
 
     def advance(self, inputs: PacingInputs, tick: Tick) -> None:
         """Replace the snapshot of one tick."""
@@ -46,7 +46,7 @@ class ControllerState(SnapshotTable):
         plan = inputs.plan.where(f"ds BETWEEN '{first.plan_day}' AND '{last.plan_day}'")
         inputs = replace(inputs, plan=plan)
         ticks = [tick for tick in self.controller.ticks(inputs) if first.ts <= tick.ts <= last.ts]
-        spanned = {ts for ts in self.folders() if first.ts <= ts <= last.ts}
+        spanned = {ts for ts in self._candidates() if first.ts <= ts <= last.ts}
         self.clear(spanned - {tick.ts for tick in ticks})
         self.rebuild(inputs, ticks)
 
@@ -70,7 +70,8 @@ class ControllerState(SnapshotTable):
         progress = self._attempt(first)
         reached = max(progress.names(), default="")
         if not reached:
-            self.clear({ts for ts in self.folders() if ts >= first.ts} - stamps)
+            self.predecessor(first.ts)
+            self.clear({ts for ts in self._candidates() if ts >= first.ts} - stamps)
         for ticks in batched((tick for tick in due if tick.ts > reached), ticks_per_commit):
             self.rebuild(inputs, ticks)
             progress.mark(ticks[-1].ts)
@@ -84,7 +85,10 @@ class ControllerState(SnapshotTable):
         """The ticks to rebuild because a snapshot is missing or its reports have ``changed``.
 
         A change cannot reach an earlier tick or get past a daily reset, so other days are spared.
+        So are the ticks that have expired or whose start has.
         """
+        settled = self.settled_through()
+        ticks = [tick for tick in ticks if tick.ts > settled]
         current = {*self.partitions()} - {*changed}
         periods = dict(zip(ticks, count_resets(ticks), strict=True))
         faulty = [tick for tick in ticks if tick.ts not in current]
@@ -129,5 +133,21 @@ class ControllerState(SnapshotTable):
         return attempts / str(len(attempts.children_holding(_FINISHED)))
 
     def _start_for(self, tick: Tick) -> DataFrame | None:
-        ts = self.newest(before=tick.ts)
+        ts = self.predecessor(tick.ts)
         return self.snapshot(ts) if ts else None
+
+
+class ControllerState(SnapshotTable, ControllerTable):
+    """One controller's table within a state folder."""
+
+    def __init__(self, controller: Controller, folder: Folder):
+        super().__init__(folder / controller.state_table, SCHEMAS[controller.state_table])
+        self.controller = controller
+
+
+class NamedControllerState(NamedSnapshots, ControllerTable):
+    """One controller's table in the warehouse."""
+
+    def __init__(self, controller: Controller, spark: SparkSession, table: Named):
+        super().__init__(spark, table, SCHEMAS[controller.state_table])
+        self.controller = controller

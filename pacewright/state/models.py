@@ -1,59 +1,62 @@
 """The click models' snapshots, one per update."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacewright.operators.feedback import DIM, reduce_and_reject
 from pacewright.operators.linucb import linucb_history, linucb_step
-from pacewright.operators.models import MODEL_SCHEMA
+from pacewright.operators.models import MODEL_SCHEMA, export_models, import_models
 from pacewright.operators.timeline import at_stamp, between
 from pacewright.session import run_together
 from pacewright.sources.folders import Folder
 from pacewright.sources.partitioned import PartitionedTable, SnapshotTable
+from pacewright.sources.snapshots import Snapshots
 from pacewright.sources.tables import SCHEMAS
+from pacewright.sources.warehouse import Named, NamedSnapshots
+
+# Opens the feedback from one stamp, or from the beginning, through another.
+FeedbackSpan = Callable[[str | None, str], DataFrame]
 
 
 def rejected_schema(log: str = "feedback") -> str:
     return f"{SCHEMAS[log]}, status string, n_copies bigint"
 
 
-class ModelState(SnapshotTable):
-    """A model table within a state folder, and beside it the unusable rows of its ``log``."""
+class ModelTable(Snapshots):
+    """Model snapshots and the ways to update them. Unusable feedback goes to ``rejected``."""
 
-    def __init__(
-        self, folder: Folder, dim: int = DIM, table: str = "linucb_state", log: str = "feedback"
-    ):
-        super().__init__(folder / table, MODEL_SCHEMA)
-        self.rejected = PartitionedTable(folder / f"rejected_{log}", rejected_schema(log), "ts")
-        self.dim = dim
+    dim: int
+    rejected: PartitionedTable | Snapshots
 
     def start_for(self, ts: str) -> tuple[DataFrame, str | None]:
         """The snapshot strictly before a stamp, and the newest feedback batch it has taken in."""
-        snapshot = self.snapshot(self.newest(before=ts))
+        snapshot = self.snapshot(self.predecessor(ts))
         row = snapshot.selectExpr("feedback_ts", "size(param_b) AS dim").first()
         if row and row.dim != self.dim:
             raise ValueError(f"the stored models have dimension {row.dim}, not {self.dim}")
         return snapshot, row.feedback_ts if row else None
 
-    def fold_waiting_batches(self, catalog: DataFrame, feedback: DataFrame, ts: str) -> None:
+    def fold_waiting_batches(self, catalog: DataFrame, feedback: FeedbackSpan, ts: str) -> None:
         """Update with every batch after the previous snapshot's feedback mark, up to the stamp."""
         previous, mark = self.start_for(ts)
-        self._update(catalog, between(feedback, mark, ts), ts, previous, mark)
+        self._update(catalog, between(feedback(mark, ts), after=mark), ts, previous, mark)
 
     def fold_batch(self, catalog: DataFrame, batch: DataFrame, ts: str) -> None:
         """Update with the given feedback, whatever the models have seen before."""
         self._update(catalog, batch, ts, *self.start_for(ts))
 
     def run_versions(
-        self, catalog: DataFrame, feedback: DataFrame, versions: Sequence[str]
+        self, catalog: DataFrame, feedback: FeedbackSpan, versions: Sequence[str]
     ) -> None:
         """:meth:`fold_waiting_batches` at successive catalog versions, in one query."""
         if not versions:
             return
         previous, mark = self.start_for(versions[0])
-        batches, rejected = reduce_and_reject(between(feedback, mark, versions[-1]), self.dim)
+        waiting = between(feedback(mark, versions[-1]), after=mark)
+        batches, rejected = reduce_and_reject(waiting, self.dim)
         history = linucb_history(catalog, batches, previous, versions, mark, self.dim)
         run_together(
             self.spark,
@@ -73,3 +76,44 @@ class ModelState(SnapshotTable):
             lambda: self.write_snapshot(marked, ts),
             lambda: self.rejected.replace(rejected, batches.stamps),
         )
+
+
+class ModelState(SnapshotTable, ModelTable):
+    """A model table within a state folder, and beside it the unusable rows of its ``log``."""
+
+    def __init__(
+        self, folder: Folder, dim: int = DIM, table: str = "linucb_state", log: str = "feedback"
+    ):
+        super().__init__(folder / table, MODEL_SCHEMA)
+        self.rejected = PartitionedTable(folder / f"rejected_{log}", rejected_schema(log), "ts")
+        self.dim = dim
+
+
+class NamedModelState(NamedSnapshots, ModelTable):
+    """A model table in the warehouse, in the text layout of the input table that it stands for.
+
+    The unusable rows of its ``log`` go to a table with the suffix ``_rejected``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        table: Named,
+        dim: int = DIM,
+        layout: str = "linucb_state",
+        log: str = "feedback",
+    ):
+        super().__init__(spark, table, SCHEMAS[layout])
+        self.dim = dim
+        self._log = log
+
+    @cached_property
+    def rejected(self) -> NamedSnapshots:
+        name = Named(f"{self.table.name}_rejected")
+        return NamedSnapshots(self.spark, name, rejected_schema(self._log))
+
+    def _encode(self, rows: DataFrame) -> DataFrame:
+        return export_models(rows)
+
+    def _decode(self, stored: DataFrame) -> DataFrame:
+        return import_models(stored, self.dim)

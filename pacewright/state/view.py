@@ -4,48 +4,70 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pacewright.operators.feedback import DIM
 from pacewright.operators.models import MODEL_SCHEMA, import_models
+from pacewright.operators.timeline import distinct_stamps
 from pacewright.sources.folders import Folder
 from pacewright.sources.partitioned import SnapshotTable
-from pacewright.sources.tables import SCHEMAS, DataDir, read_newest, read_table
+from pacewright.sources.tables import SCHEMAS, DataDir, read_newest, read_table, table_name
 
-_MODELS = "linucb_state"
+# The model tables and the logs that train them.
+MODEL_LOGS = {"linucb_state": "feedback", "wide_state": "wide_feedback"}
 
 
 @dataclass(frozen=True)
 class StateView:
-    """Each state table from the state folder once an update has written it, else from the inputs.
+    """Each state table from where the updates write it, and before any has, from the inputs.
 
-    Reading creates nothing. Models always come with numeric parameters.
+    Reading creates nothing. Models always come with numeric parameters, of dimension ``dim``.
     """
 
     spark: SparkSession
     data_dir: DataDir
     state_dir: str | None = None
+    dim: int = DIM
 
     def own_table(self, name: str) -> SnapshotTable | None:
-        """The state folder's table, if it has a snapshot."""
+        """The state folder's table, if it has a snapshot and the warehouse does not keep it."""
         folder = self.state_dir and Folder(self.spark, self.state_dir) / name
-        if not folder or not SnapshotTable.exists_in(folder):
+        if not folder or table_name(self.data_dir, name) or not SnapshotTable.exists_in(folder):
             return None
-        table = SnapshotTable(folder, MODEL_SCHEMA if name == _MODELS else SCHEMAS[name])
+        table = SnapshotTable(folder, MODEL_SCHEMA if name in MODEL_LOGS else SCHEMAS[name])
         return table if table.folders() else None
 
+    def is_live(self, name: str) -> bool:
+        """Whether the table is one that the updates write to, and not just their starting point."""
+        if named := table_name(self.data_dir, name):
+            return self.spark.catalog.tableExists(str(named))
+        return bool(self.own_table(name))
+
+    def stamps(self, name: str) -> list[str]:
+        """The stamps of all snapshots."""
+        if table := self.own_table(name):
+            return table.partitions()
+        return distinct_stamps(read_table(self.spark, self.data_dir, name))
+
     def history(self, name: str) -> DataFrame:
         """All snapshots."""
         if table := self.own_table(name):
             return table.read()
-        return _typed(name, read_table(self.spark, self.data_dir, name))
+        return self._typed(name, read_table(self.spark, self.data_dir, name))
 
-    def newest(
+    def in_force(
         self, name: str, *, before: str | None = None, through: str | None = None
-    ) -> DataFrame:
-        """The newest snapshot strictly ``before`` or at most ``through`` a stamp."""
+    ) -> tuple[str | None, DataFrame]:
+        """Stamp and rows of the newest snapshot strictly ``before`` or at most ``through`` one."""
         if table := self.own_table(name):
-            return table.snapshot(table.newest(before, through=through))
-        _, rows = read_newest(self.spark, self.data_dir, name, before=before, through=through)
-        return _typed(name, rows)
+            ts = table.newest(before, through=through)
+            return ts, table.snapshot(ts)
+        ts, rows = read_newest(self.spark, self.data_dir, name, before=before, through=through)
+        return ts, self._typed(name, rows)
 
+    def newest(
+        self, name: str, *, before: str | None = None, through: str | None = None
+    ) -> DataFrame:
+        """The rows of :meth:`in_force`."""
+        return self.in_force(name, before=before, through=through)[1]
 
-def _typed(name: str, rows: DataFrame) -> DataFrame:
-    return import_models(rows) if name == _MODELS else rows
+    def _typed(self, name: str, rows: DataFrame) -> DataFrame:
+        return import_models(rows, self.dim) if name in MODEL_LOGS else rows

@@ -1,39 +1,21 @@
-"""Allocating candidates as they arrive."""
-
-from functools import reduce
+"""Keeping a tick's send list current as its candidates arrive."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from pacewright.functions.clock import (
-    DEFAULT_CLOCK,
-    TICK_SECONDS,
-    Clock,
-    floor_to,
-    format_stamp,
-    seconds_of,
-)
 from pacewright.operators.allocation import SEND_SCHEMA, best_offer_per_user, prioritise
-from pacewright.operators.controllers import KNAPSACK
-from pacewright.operators.frames import aggregate, each, local_frame, one_of
-from pacewright.operators.pacing import KEY
-from pacewright.operators.scoring import arm_menu, best_arms, make_offers, shortlist
+from pacewright.operators.scoring import make_offers
 from pacewright.operators.skew import Lookup
-from pacewright.operators.timeline import at_stamp, distinct_stamps, last_at_or_before
-from pacewright.sources.folders import Folder, materialize, materialize_measured
+from pacewright.sources.folders import Folder
 from pacewright.sources.merged import LayeredTable
-from pacewright.sources.partitioned import Journal
-from pacewright.state.controllers import ControllerState
-from pacewright.state.models import ModelState
 from pacewright.streaming.sink import each_batch
 
-_IN_FORCE = "tick string, model_ts string, dual_ts string, business_day string"
-
 
 class SendList:
     """Each user's best offer so far, under models and prices that stay fixed.
 
-    A batch writes only the users that it has offers for.
+    A batch writes only the users that it has offers for. Offers under other models or prices cannot
+    compete with these, and need a folder of their own.
     """
 
     def __init__(self, folder: Folder, arms: Lookup, prices: Lookup):
@@ -49,95 +31,3 @@ class SendList:
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         offers = prioritise(make_offers(batch, self._arms, self._prices))
         self.offers.upsert(best_offer_per_user(offers), batch_id)
-
-
-class Dispatcher:
-    """Decides each candidate on arrival, with the models and prices in force when it was queued.
-
-    Other queries keep those current in the state folder; this one reads them anew for every batch.
-    A backlog is thus never decided with a snapshot from its own future. An undated candidate counts
-    as queued at the newest prices. Decisions are final and logged with the snapshots behind them:
-
-    - ``send``: the best offer of the user's first eligible arrival that business day;
-    - ``outranked``: the user had a better offer at the same moment;
-    - ``already_served``: the user was given a message earlier that business day;
-    - ``ineligible``: no user, valid feature, listed arm, positive score or price with budget left.
-    """
-
-    def __init__(
-        self, catalog: DataFrame, folder: Folder, first_tick: str, clock: Clock = DEFAULT_CLOCK
-    ):
-        schema = f"{SEND_SCHEMA}, decision string, {_IN_FORCE}"
-        self.decisions = Journal(folder / "decisions", schema, "business_day")
-        self._decided = folder / "decided_batches"
-        self._models = ModelState(folder)
-        self._prices = ControllerState(KNAPSACK, folder)
-        self._catalog = catalog
-        self._versions = distinct_stamps(catalog)
-        self._folder = folder
-        self._first_tick = first_tick
-        self._clock = clock
-
-    def query(self, candidates: DataFrame) -> DataStreamWriter:
-        return each_batch(candidates, self._folder, "live_allocation", self._decide)
-
-    def _decide(self, batch: DataFrame, batch_id: int) -> None:
-        if (self._decided / str(batch_id)).exists():
-            # Decided before a stop. The state may have moved on since, and the log must not.
-            return
-        models, prices = self._models.partitions(), self._prices.partitions()
-        queued = format_stamp(floor_to(seconds_of("queued_at"), TICK_SECONDS))
-        now = max([self._first_tick, *prices])
-        batch, seen = materialize_measured(
-            batch.selectExpr("*", f"coalesce({queued}, '{now}') AS tick"),
-            "collect_set(tick) AS ticks",
-        )
-        if not seen["ticks"]:
-            return
-        days = {tick: self._clock.tick(tick).business_day for tick in seen["ticks"]}
-        in_force = [
-            (tick, last_at_or_before(models, tick), last_at_or_before(prices, tick), day)
-            for tick, day in days.items()
-        ]
-        batch = batch.join(local_frame(batch.sparkSession, in_force, _IN_FORCE), "tick")
-        earlier = self.decisions.read(days.values()).where(f"load != '{batch_id}'")
-        decided = _with_decisions(batch, self._offers(batch, in_force), earlier)
-        self.decisions.add(decided, batch_id, cluster=False)
-        self._decided.mark(str(batch_id))
-
-    def _offers(self, batch: DataFrame, in_force: list[tuple]) -> DataFrame:
-        """The eligible candidates with their arm and priority, scored once per menu in force."""
-        weights = self._prices.read(dual_ts for _, _, dual_ts, _ in in_force)
-        merged = aggregate(weights, ["ts", *KEY], *each("max", ["theta", "dual"]))
-        usable = merged.where("theta > 0 AND dual IS NOT NULL")
-        prices = Lookup(usable.selectExpr("ts AS dual_ts", *KEY, "dual"))
-        priced = prices.join(batch.dropna(subset="user_id"), ["dual_ts", *KEY], by="candidate_id")
-        menus: dict[tuple, list[str]] = {}
-        for tick, model_ts, _, _ in in_force:
-            menus.setdefault((last_at_or_before(self._versions, tick), model_ts), []).append(tick)
-        scored = [
-            best_arms(
-                priced.where(one_of("tick", ticks)),
-                shortlist(arm_menu(at_stamp(self._catalog, version), self._models.snapshot(ts))),
-            )
-            for (version, ts), ticks in menus.items()
-        ]
-        offers = reduce(DataFrame.unionByName, scored).where("score > 0")
-        return materialize(offers.selectExpr("*", "score * dual AS priority"))
-
-
-def _with_decisions(batch: DataFrame, offers: DataFrame, earlier: DataFrame) -> DataFrame:
-    user_day = ["business_day", "user_id"]
-    first = "min(struct(tick, queued_at, -priority AS cost, candidate_id)) AS first"
-    firsts = Lookup(aggregate(offers, user_day, first))
-    served = firsts.join(earlier.where("decision = 'send'"), user_day)
-    users = firsts.rows.join(served.selectExpr(*user_day, "true AS served"), user_day, "left")
-    chosen = offers.select("candidate_id", "template_id", "priority")
-    judged = batch.join(chosen, "candidate_id", "left")
-    decision = """
-        CASE WHEN priority IS NULL THEN 'ineligible'
-             WHEN served OR NOT (queued_at <=> first.queued_at) THEN 'already_served'
-             WHEN candidate_id = first.candidate_id THEN 'send'
-             ELSE 'outranked'
-        END AS decision"""
-    return Lookup(users).join(judged, user_day, "left", by="candidate_id").selectExpr("*", decision)

@@ -1,56 +1,125 @@
-"""Keeping a pacing controller's history current as delivery reports arrive, in any order.
+"""Keeping the pacing controllers' histories current as reports arrive and the plan changes.
 
 Campaigns without reports, and whole ticks without any, must still advance, and a late report
 changes every later tick of its day. A per-key state store would see neither. So reports are
 journaled, and each batch recomputes the snapshots that are new or that it outdates.
 """
 
+from collections.abc import Collection, Sequence
 from dataclasses import replace
+from functools import partial
+from threading import RLock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from pacewright.functions.clock import ON_GRID, SLOT_STAMP
+from pacewright.functions.clock import DEFAULT_CLOCK, ON_GRID, SLOT_STAMP, Clock, Tick
 from pacewright.operators.controllers import Controller
-from pacewright.operators.frames import aggregate
-from pacewright.operators.pacing import SLOT, PacingInputs
+from pacewright.operators.frames import one_of
+from pacewright.operators.pacing import PacingInputs
+from pacewright.operators.timeline import distinct_stamps
+from pacewright.session import run_together
+from pacewright.sources.buckets import Bucket
+from pacewright.sources.changing import ChangingTable, Look
 from pacewright.sources.folders import Folder
 from pacewright.sources.partitioned import Journal
 from pacewright.sources.tables import SCHEMAS
 from pacewright.state.controllers import ControllerState
 from pacewright.streaming.sink import each_batch
 
+_REACHED = "_streamed_through"
+
 
 class PacingStream:
-    """Stores snapshots through the latest slot reported so far. Plan and buckets are static.
+    """Stores the controllers' snapshots through the latest slot reported so far.
 
-    Snapshots before ``first_tick`` are left as they are, and the newest of them is the start.
+    The plan is looked at for every batch. A day that is new or restated is steered from then on,
+    and its earlier snapshots are corrected. Snapshots before ``first_tick`` are left as they are,
+    and the newest of them is the start.
     """
 
     def __init__(
-        self, controller: Controller, inputs: PacingInputs, folder: Folder, first_tick: str = ""
+        self,
+        controllers: Sequence[Controller],
+        plan: ChangingTable,
+        buckets: Sequence[Bucket],
+        folder: Folder,
+        first_tick: str = "",
+        clock: Clock = DEFAULT_CLOCK,
     ):
-        self.state = ControllerState(controller, folder)
-        self._reports = Journal(folder / f"{controller.name}_reports", SCHEMAS["consumption"], "ds")
-        self._ticks = [tick for tick in controller.ticks(inputs) if tick.ts >= first_tick]
-        self._inputs = inputs
+        self.states = {one: ControllerState(one, folder) for one in controllers}
+        self._name = "_".join(controller.name for controller in controllers)
+        self._reports = Journal(folder / f"{self._name}_reports", SCHEMAS["consumption"], "ds")
+        self._planned: dict[Controller, list[Tick]] = {}
+        self._plan = plan
+        self._buckets = buckets
         self._folder = folder
+        self._first_tick = first_tick
+        self._clock = clock
+        # Reports and plan rows may come from two queries.
+        self._turn = RLock()
 
     def query(self, consumption: DataFrame) -> DataStreamWriter:
-        name = f"{self.state.controller.name}_stream"
-        return each_batch(consumption.where(ON_GRID), self._folder, name, self._advance)
-
-    def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        days = self._reports.add(batch, batch_id, cluster=False)
-        if not days:
-            return
-        recent = self._reports.read([*days, self._reports.partitions()[-1]])
-        by_slot = aggregate(recent, SLOT, f"bool_or(load = '{batch_id}') AS changed")
-        slots = by_slot.selectExpr(f"{SLOT_STAMP} AS ts", "changed").collect()
-        latest = max(slot.ts for slot in slots)
-        ticks = self.state.outdated(
-            [tick for tick in self._ticks if tick.ts <= latest],
-            [slot.ts for slot in slots if slot.changed],
-        )
+        reports = consumption.where(ON_GRID)
+        return each_batch(reports, self._folder, f"{self._name}_stream", self._take_reports)
+
+    def plan_query(self, plan_rows: DataFrame) -> DataStreamWriter:
+        """The query that fills a plan that is a ``StreamedTable``."""
+        return each_batch(plan_rows, self._folder, f"{self._name}_plan", self._take_plan)
+
+    def advance(self, through: str = "", changed: Collection[str] = ()) -> None:
+        """Bring the snapshots in line with the plan, and at least as far as a tick.
+
+        ``changed`` names the slots that have new reports.
+        """
+        with self._turn, self._plan.look() as plan:
+            steps = (partial(self._steer, one, plan, through, changed) for one in self.states)
+            run_together(self._folder.spark, *steps)
+
+    def _take_reports(self, batch: DataFrame, batch_id: int) -> None:
+        with self._turn:
+            days = self._reports.add(batch, batch_id, cluster=False)
+            arrived = self._reports.read_load(days, batch_id)
+            slots = distinct_stamps(arrived.selectExpr(f"{SLOT_STAMP} AS ts"))
+            self.advance(max(slots, default=""), slots)
+
+    def _take_plan(self, batch: DataFrame, batch_id: int) -> None:
+        with self._turn:
+            self._plan.add(batch, batch_id)
+            self.advance()
+
+    def _steer(
+        self, controller: Controller, plan: Look, through: str, changed: Collection[str]
+    ) -> None:
+        state = self.states[controller]
+        if through > state.progress(_REACHED):
+            state.record(_REACHED, through)
+        reached = state.progress(_REACHED)
+        inputs = PacingInputs(plan.rows, self._reports.read([]), self._buckets, self._clock)
+        planned = self._planned_ticks(controller, inputs, plan.changed)
+        due = [tick for tick in planned if self._first_tick <= tick.ts <= reached]
+
+        replanned = {tick.ts for day in plan.changed for tick in self._clock.ticks_steered_by(day)}
+        unplanned = {ts for ts in replanned if ts >= self._first_tick} - {t.ts for t in planned}
+        if unplanned:
+            state.clear(unplanned.intersection(state.partitions()))
+        # The next day goes on from a replanned one unless it begins with a reset.
+        next_days = (next((t for t in due if t.plan_day > day), None) for day in plan.changed)
+        continuing = {tick.ts for tick in next_days if tick and not tick.day_start}
+
+        ticks = state.outdated(due, {*changed, *replanned, *continuing})
         reported = self._reports.read(tick.source_day for tick in ticks)
-        self.state.rebuild(replace(self._inputs, consumption=reported), ticks)
+        state.rebuild(replace(inputs, consumption=reported), ticks)
+
+    def _planned_ticks(
+        self, controller: Controller, inputs: PacingInputs, changed_days: Collection[str]
+    ) -> list[Tick]:
+        """The whole plan is scanned for them once, and after that only the days that change."""
+        if controller not in self._planned:
+            self._planned[controller] = controller.ticks(inputs)
+        elif changed_days:
+            restated = replace(inputs, plan=inputs.plan.where(one_of("ds", changed_days)))
+            kept = (tick for tick in self._planned[controller] if tick.plan_day not in changed_days)
+            ticks = [*kept, *controller.ticks(restated)]
+            self._planned[controller] = sorted(ticks, key=lambda tick: tick.ts)
+        return self._planned[controller]

@@ -1,19 +1,23 @@
-"""Keeping the click models current as feedback arrives.
+"""Keeping the click models current as feedback arrives and the catalog gains versions.
 
 A micro-batch is reduced to sums per feedback batch and arm, which are journaled under its id, so a
 retry replaces them. The snapshots of the catalog versions it touches are then rebuilt from those
 sums. Where the stream is cut, and in what order it arrives, therefore does not matter.
 """
 
+from collections.abc import Sequence
 from itertools import dropwhile
+from threading import RLock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from pacewright.operators.feedback import DIM, BatchSums, reduce_and_reject, sum_columns
+from pacewright.functions.clock import END_OF_TIME
+from pacewright.operators.feedback import DIM, BatchSums, reduce_and_reject, sum_schema
 from pacewright.operators.linucb import linucb_history
-from pacewright.operators.timeline import between, distinct_stamps, first_at_or_after
+from pacewright.operators.timeline import between, first_at_or_after, within
 from pacewright.session import run_together
+from pacewright.sources.changing import ChangingTable, Look
 from pacewright.sources.folders import Folder
 from pacewright.sources.partitioned import Journal
 from pacewright.state.models import ModelState, rejected_schema
@@ -21,49 +25,74 @@ from pacewright.streaming.sink import each_batch
 
 
 class ModelStream:
-    """One update step per version of a static catalog, going on from the snapshot ``start``."""
+    """One update step per catalog version, going on from the snapshot ``start``.
 
-    def __init__(self, catalog: DataFrame, folder: Folder, start: str | None, dim: int = DIM):
-        sums = ", ".join(f"{column} double" for column in sum_columns(dim))
+    The catalog is looked at for every batch. A version that appears late, or is restated, is run
+    from the journaled sums, and so are all versions after it.
+    """
+
+    def __init__(self, catalog: ChangingTable, folder: Folder, start: str | None, dim: int = DIM):
+        sums = f"ts string, template_id string, {sum_schema(dim)}"
         self.state = ModelState(folder, dim)
         self.rejected = Journal(folder / "rejected_arrivals", rejected_schema(), "ts")
-        self._sums = Journal(folder / "arm_sums", f"ts string, template_id string, {sums}", "ts")
-        self._versions = distinct_stamps(between(catalog, after=start))
+        self._sums = Journal(folder / "arm_sums", sums, "ts")
         self._catalog = catalog
         self._folder = folder
         self._start = start
+        # Feedback and catalog rows may come from two queries.
+        self._turn = RLock()
 
     def query(self, feedback: DataFrame) -> DataStreamWriter:
         unseen = between(feedback, after=self._start)
-        return each_batch(unseen, self._folder, "linucb_stream", self._fold)
+        return each_batch(unseen, self._folder, "linucb_stream", self._take_feedback)
+
+    def catalog_query(self, catalog_rows: DataFrame) -> DataStreamWriter:
+        """The query that fills a catalog that is a ``StreamedTable``, and runs each version."""
+        return each_batch(catalog_rows, self._folder, "linucb_catalog", self._take_catalog)
+
+    def runs(self) -> list[str]:
+        """The stamps of the snapshots that the stream has written."""
+        return within(self.state.partitions(), after=self._start)
+
+    def advance(self, through: str = "", changed: Sequence[str] = ()) -> Look:
+        """Run the versions that feedback has reached, and at least those ``through`` a stamp.
 
-    def run_remaining_versions(self) -> DataFrame:
-        """Also run the versions that no feedback has reached yet, and return the newest models."""
-        self._rebuild(self._versions, current=self.state.partitions())
-        return self.state.read(self._versions[-1:])
+        ``changed`` names the feedback batches that have new rows. Returns the catalog as used.
+        """
+        with self._turn, self._catalog.look() as catalog:
+            settled = max(self._start or "", self.state.settled_through())
+            versions = within(catalog.stamps, after=settled)
+            restated = within(catalog.changed, after=settled)
+            self.state.clear(set(restated).intersection(self.runs()) - {*versions})
 
-    def _fold(self, batch: DataFrame, batch_id: int) -> None:
+            stored, batches = self.runs(), self._sums.partitions()
+            fed = (first_at_or_after(versions, batches[-1]) or END_OF_TIME) if batches else ""
+            last = max([through, fed, *stored])
+            current = within(stored, before=min([*changed, *restated], default=None))
+            due = (ts for ts in versions if ts <= last)
+            self._rebuild(catalog.rows, list(dropwhile(lambda ts: ts in current, due)))
+            return catalog
+
+    def _take_feedback(self, batch: DataFrame, batch_id: int) -> None:
         batches, rejected = reduce_and_reject(batch, self.state.dim)
-        touched, _ = run_together(
-            batch.sparkSession,
-            lambda: self._sums.add(batches.sums, batch_id, cluster=False),
-            lambda: self.rejected.add(rejected, batch_id),
-        )
-        if touched and self._versions:
-            stored = self.state.partitions()
-            reached = first_at_or_after(self._versions, self._sums.partitions()[-1])
-            last = max([reached or self._versions[-1], *stored])
-            due = [ts for ts in self._versions if ts <= last]
-            self._rebuild(due, current=[ts for ts in stored if ts < touched[0]])
-
-    def _rebuild(self, due: list[str], current: list[str]) -> None:
-        """Run the due versions from the first whose snapshot is not among the current ones."""
-        versions = list(dropwhile(lambda ts: ts in current, due))
+        with self._turn:
+            touched, _ = run_together(
+                batch.sparkSession,
+                lambda: self._sums.add(batches.sums, batch_id, cluster=False),
+                lambda: self.rejected.add(rejected, batch_id),
+            )
+            self.advance(changed=touched)
+
+    def _take_catalog(self, batch: DataFrame, batch_id: int) -> None:
+        with self._turn:
+            self._catalog.add(batch, batch_id)
+            self.advance(END_OF_TIME)
+
+    def _rebuild(self, catalog: DataFrame, versions: list[str]) -> None:
         if not versions:
             return
         previous, mark = self.state.start_for(versions[0])
-        stamps = [ts for ts in self._sums.partitions() if (mark or "") < ts <= versions[-1]]
+        stamps = within(self._sums.partitions(), after=mark, through=versions[-1])
         batches = BatchSums(self._sums.read(stamps), stamps)
-        self.state.replace(
-            linucb_history(self._catalog, batches, previous, versions, mark, self.state.dim)
-        )
+        history = linucb_history(catalog, batches, previous, versions, mark, self.state.dim)
+        self.state.replace(history)

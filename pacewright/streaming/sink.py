@@ -1,9 +1,10 @@
 """The shape that all streaming queries here share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pacewright.sources.folders import Folder
 
@@ -19,3 +20,26 @@ def each_batch(
     checkpoint = folder / "checkpoints" / name
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint.path)
     return writer.foreachBatch(handle)
+
+
+@contextmanager
+def running(writers: Iterable[DataStreamWriter], seconds: float) -> Iterator[list[StreamingQuery]]:
+    """Start queries for the length of a block.
+
+    They look for input every so many ``seconds``, or for 0 take in what is there and then end.
+    """
+    if seconds < 0:
+        raise ValueError(f"cannot look for input every {seconds} seconds")
+    trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
+    with ExitStack() as stack:
+        queries = []
+        for writer in writers:
+            queries.append(writer.trigger(**trigger).start())
+            stack.callback(queries[-1].stop)
+        yield queries
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended, or raise as soon as one fails."""
+    while queries:
+        queries = [query for query in queries if not query.awaitTermination(1)]

@@ -8,6 +8,8 @@ import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import datetime
+from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -16,6 +18,7 @@ from pacewright.plans import sql
 from tests.comparison import assert_same_rows, duck, stated
 
 RESTART = "20241103110000"
+MODEL_TICK = "20241102210000"
 TRAIN_THROUGH = "20241104150000"
 NUMBER = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *")
 
@@ -166,23 +169,74 @@ def assert_exported(rows, models):
         assert row["a00"] != 1 or row["param_a"] == "1.0,0.0,0.0,0.0,1.0,0.0,0.0,0.0,1.0"
 
 
+def audited(model):
+    a = np.reshape(model["a"], (3, 3))
+    inverse = np.linalg.inv(a)
+    return {
+        "ts": model["ts"],
+        "template_id": model["template_id"],
+        "impressions": model["a"][0] - 1,
+        "untrained": not model["trained"],
+        "inverse_ok": bool(np.abs(inverse.ravel() - model["m"]).max() <= 1e-6),
+        "theta_ok": bool(np.abs(inverse @ model["b"] - model["theta"]).max() <= 1e-6),
+        "positive_definite": all(np.linalg.det(a[:n, :n]) > 0 for n in (1, 2, 3)),
+        "condition_number": np.linalg.cond(a),
+    }
+
+
 def model_audit(rows, data_dir):
-    expected = []
-    for model in stated(data_dir, "stored_models"):
-        a = np.reshape(model["a"], (3, 3))
-        inverse = np.linalg.inv(a)
+    assert_same_rows(rows, list(map(audited, stated(data_dir, "stored_models"))))
+
+
+def judged_by(messages, models, choices_of):
+    """The calibration error of one snapshot, and the rewards of what the mild policy matches."""
+    pooled = {"m": np.eye(3), "theta": models["ALL"]["theta"] if "ALL" in models else np.zeros(3)}
+    trained = {arm: model for arm, model in models.items() if model["trained"] and arm != "ALL"}
+    misses, matches = Counter(), []
+    for message in messages:
+        x, logged = np.array([1, message["f1"], message["f2"]]), message["template_id"]
+        p = min(max(x @ trained.get(logged, pooled)["theta"], 0), 1)
+        misses[logged in trained, min(int(20 * p), 19)] += (p - message["r"]) / len(messages)
+        scores = {}
+        for arm in sorted(listing["template_id"] for listing in choices_of(message)):
+            model = trained.get(arm, pooled)
+            spread = x @ np.reshape(model["m"], (3, 3)) @ x
+            scores[arm] = x @ model["theta"] + 0.2 * math.sqrt(max(spread, 0))
+        if scores and max(scores, key=scores.get) == logged:
+            matches.append(message["r"])
+    return sum(map(abs, misses.values())) if messages else None, matches
+
+
+def model_monitoring(rows, data_dir):
+    snapshots = sorted(group(stated(data_dir, "live_models"), "ts").items())
+    log, choices_of = stated(data_dir, "valid_feedback"), choices_in_force(data_dir)
+    expected, older = [], None
+    for (ts, own), (until, _) in pairwise([*snapshots, ("9", None)]):
+        models = {model["template_id"]: model for model in own}
+        older, messages = older or models, [row for row in log if ts < row["ts"] <= until]
+        both = [(models[arm], older[arm]) for arm in models.keys() & older.keys()]
+        error, matches = judged_by(messages, models, choices_of)
+        checks = itemgetter("inverse_ok", "theta_ok", "positive_definite")
         expected.append(
             {
-                "ts": model["ts"],
-                "template_id": model["template_id"],
-                "impressions": model["a"][0] - 1,
-                "untrained": not model["trained"],
-                "inverse_ok": bool(np.abs(inverse.ravel() - model["m"]).max() <= 1e-6),
-                "theta_ok": bool(np.abs(inverse @ model["b"] - model["theta"]).max() <= 1e-6),
-                "positive_definite": all(np.linalg.det(a[:n, :n]) > 0 for n in (1, 2, 3)),
-                "condition_number": np.linalg.cond(a),
+                "ts": ts,
+                "n_models": len(own),
+                "n_untrained": sum(not model["trained"] for model in own),
+                "n_faulty": sum(not all(checks(audited(model))) for model in own),
+                "n_added": len(models.keys() - older.keys()),
+                "n_dropped": len(older.keys() - models.keys()),
+                "n_restarted": sum(new["a"][0] < old["a"][0] for new, old in both),
+                "max_theta_shift": max(
+                    (math.dist(new["theta"], old["theta"]) for new, old in both if expected),
+                    default=None,
+                ),
+                "n_judged": len(messages),
+                "calibration_error": error,
+                "n_matched": len(matches),
+                "n_matched_clicks": sum(matches),
             }
         )
+        older = models
     assert_same_rows(rows, expected)
 
 
@@ -449,36 +503,112 @@ def best_choice(models, listings, x, alpha):
     return max(choices, key=lambda choice: choice[0])
 
 
-def linucb_wide_update(rows, data_dir):
-    tick = "20241102210000"
-    batches = group(duck(data_dir, f"FROM wide_feedback WHERE ts <= '{tick}'"), "ts")
-    models = updated_models(
-        text_models(data_dir, "wide_state", tick, 13)[1],
-        group(stated(data_dir, "listed_arms"), "ts").get(tick, []),
+def choices_in_force(data_dir):
+    """A function that gives a message's listings in the catalog version before its batch."""
+    versions = group(duck(data_dir, "FROM template_catalog"), "ts")
+    menus = group(stated(data_dir, "listed_arms"), "ts", "job_id")
+
+    def choices_of(message):
+        version = max((version for version in versions if version < message["ts"]), default=None)
+        return [] if message["job_id"] is None else menus.get((version, message["job_id"]), [])
+
+    return choices_of
+
+
+def wide_update(data_dir, dim=13):
+    batches = group(duck(data_dir, f"FROM wide_feedback WHERE ts <= '{MODEL_TICK}'"), "ts")
+    return updated_models(
+        text_models(data_dir, "wide_state", MODEL_TICK, dim)[1],
+        group(stated(data_dir, "listed_arms"), "ts").get(MODEL_TICK, []),
         batches.get(max(batches, default=None), []),
-        13,
+        dim,
     )
+
+
+def linucb_wide_update(rows, data_dir):
     expected = [
-        dict(template_id=arm, i=i, j=j, a=a[i, j], inv=entry, b=b[i], theta=theta[i], ts=tick)
-        for arm, (a, b, theta) in models.items()
+        dict(template_id=arm, i=i, j=j, a=a[i, j], inv=entry, b=b[i], theta=theta[i], ts=MODEL_TICK)
+        for arm, (a, b, theta) in wide_update(data_dir).items()
         for (i, j), entry in np.ndenumerate(np.linalg.inv(a))
     ]
     assert_same_rows(rows, expected)
 
 
-def policy_value(rows, data_dir):
-    ts, models = text_models(data_dir, "wide_state", dim=13)
-    versions = group(duck(data_dir, "FROM template_catalog"), "ts")
-    menus, outcomes = group(stated(data_dir, "listed_arms"), "ts", "job_id"), defaultdict(list)
-    usable = f"ts > '{ts or 9}' AND job_id IS NOT NULL AND propensity > 0 AND propensity <= 1"
-    for message, x in contexts(duck(data_dir, f"FROM wide_feedback WHERE {usable}"), 13):
-        version = max((version for version in versions if version < message["ts"]), default=None)
+def linucb_wide_catch_up(rows, data_dir):
+    tick = "20241103090000"
+    ts, models = text_models(data_dir, "wide_state", tick, 13)
+    log, listed = duck(data_dir, "FROM wide_feedback"), group(stated(data_dir, "listed_arms"), "ts")
+    for version in sorted(group(duck(data_dir, "FROM template_catalog"), "ts")):
+        if ts < version <= tick:
+            waiting = [message for message in log if ts < message["ts"] <= version]
+            ts, models = version, updated_models(models, listed.get(version, []), waiting, 13)
+    expected = [
+        dict(ts=ts, template_id=arm, a00=a[0, 0], i=i, theta=entry)
+        for arm, (a, _, theta) in models.items()
+        for i, entry in enumerate(theta)
+    ]
+    assert_same_rows(rows, expected)
+
+
+def wide_outer_products(rows, data_dir):
+    found = Counter(
+        (row["impression_id"], row["template_id"], *vector(row["a"], 91), *vector(row["b"], 13))
+        for row in rows
+    )
+    assert found == Counter(
+        (message["impression_id"], message["template_id"], *np.outer(x, x)[np.triu_indices(13)])
+        + tuple(x * (message["is_clicked"] == 1))
+        for message, x in contexts(duck(data_dir, "FROM wide_feedback"), 13)
+    )
+
+
+def randomised_messages(data_dir, after, dim):
+    """The usable messages of later batches, each with its context and its choices."""
+    usable = f"FROM wide_feedback WHERE ts > '{after or 9}' AND propensity > 0 AND propensity <= 1"
+    choices_of = choices_in_force(data_dir)
+    messages = contexts(duck(data_dir, usable), dim)
+    return [(message, x, choices_of(message)) for message, x in messages if choices_of(message)]
+
+
+def standard_error(values):
+    return values.std(ddof=1) / math.sqrt(len(values)) if len(values) > 1 else None
+
+
+def model_promotion(rows, data_dir):
+    old_ts, old = text_models(data_dir, "wide_state", MODEL_TICK, 13)
+    new, outcomes = wide_update(data_dir), defaultdict(list)
+    for message, x, listings in randomised_messages(data_dir, old_ts and MODEL_TICK, 13):
+        picks = [best_choice(models, listings, x, 0.2)[1:] for models in (old, new)]
+        r, weight = message["is_clicked"] == 1, 1 / message["propensity"]
+        estimates = [m + (arm == message["template_id"]) * weight * (r - m) for arm, m in picks]
+        for campaign in (str(message["job_id"]), "ALL"):
+            outcomes[campaign].append((picks[0][0] != picks[1][0], *estimates))
+    expected = {}
+    for campaign, own in outcomes.items():
+        changed, before, after = np.array(own, float).T
+        expected[campaign] = {
+            "campaign": campaign,
+            "n_rows": len(own),
+            "n_changed": int(changed.sum()),
+            "old_dr": before.mean(),
+            "new_dr": after.mean(),
+            "gain": (after - before).mean(),
+            "gain_se": standard_error(after - before),
+        }
+    gain, error = itemgetter("gain", "gain_se")(expected["ALL"]) if expected else (0, None)
+    served = old_ts if error is not None and gain < -1.96 * error else MODEL_TICK
+    assert_same_rows(rows, [row | {"published_ts": served} for row in expected.values()])
+
+
+def policy_value(rows, data_dir, dim=13):
+    ts, models = text_models(data_dir, "wide_state", dim=dim)
+    outcomes = defaultdict(list)
+    for message, x, listings in randomised_messages(data_dir, ts, dim):
         for policy, alpha in {"greedy": 0, "mild": 0.2, "bold": 1}.items():
-            if listings := menus.get((version, message["job_id"])):
-                _, arm, mean = best_choice(models, listings, x, alpha)
-                weight = (arm == message["template_id"]) / message["propensity"]
-                for campaign in (str(message["job_id"]), "ALL"):
-                    outcomes[policy, campaign].append((weight, message["is_clicked"] == 1, mean))
+            _, arm, mean = best_choice(models, listings, x, alpha)
+            weight = (arm == message["template_id"]) / message["propensity"]
+            for campaign in (str(message["job_id"]), "ALL"):
+                outcomes[policy, campaign].append((weight, message["is_clicked"] == 1, mean))
     expected = []
     for (policy, campaign), own in outcomes.items():
         w, r, m = np.array(own, float).T
@@ -491,7 +621,7 @@ def policy_value(rows, data_dir):
                 "ips": (w * r).mean(),
                 "snips": w @ r / w.sum() if w.any() else None,
                 "dr": d.mean(),
-                "dr_se": d.std(ddof=1) / math.sqrt(len(d)) if len(d) > 1 else None,
+                "dr_se": standard_error(d),
                 "effective_rows": w.sum() ** 2 / (w @ w) if w.any() else None,
             }
         )
@@ -554,19 +684,3 @@ def serving_cycle(rows, data_dir):
     by_user = group((offer for offer in offers if offer["score"] > 0), "user_id").values()
     best = [min(own, key=lambda row: (-row["priority"], row["candidate_id"])) for own in by_user]
     assert_same_rows(rows, best)
-
-
-def live_allocation(rows, data_dir):
-    candidates = duck(data_dir, "SELECT * EXCLUDE (feature) FROM send_candidates")
-    queued = {candidate["candidate_id"]: candidate.pop("queued_at") for candidate in candidates}
-    assert_same_rows([{name: row[name] for name in candidates[0]} for row in rows], candidates)
-    for row in rows:
-        used = filter(None, [row["model_ts"], row["dual_ts"]])
-        assert all(when(ts) <= (queued[row["candidate_id"]] or datetime.max) for ts in used)
-    for own in group(rows, "business_day", "user_id").values():
-        decisions = Counter(row["decision"] for row in own)
-        assert decisions["send"] == (decisions["ineligible"] < len(own))
-    for row in rows:
-        eligible = row["decision"] != "ineligible"
-        assert eligible == (row["priority"] is not None) == (row["template_id"] is not None)
-        assert not eligible or (row["priority"] > 0 and row["user_id"] is not None)

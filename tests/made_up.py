@@ -9,8 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from pacewright.functions.clock import DEFAULT_CLOCK
-from pacewright.sources.tables import SCHEMAS, table_path
+from pacewright.functions.clock import DEFAULT_CLOCK, parse_stamp
+from pacewright.sources.tables import SCHEMAS, Locations, table_path
 
 CONFIG = "10:0.01:0.005:0.5:10,20:2e-2:.01:-1:2.5"
 
@@ -64,6 +64,19 @@ def write_tables(folder: Path, **tables) -> str:
     return str(folder)
 
 
+def inbox(data_dir, folder: Path, *names):
+    """The inputs, with some tables replaced by folders into which files will arrive."""
+    return Locations(data_dir, {name: str(folder / name) for name in names})
+
+
+def arrive(rows, inputs, name):
+    rows.coalesce(1).write.mode("append").parquet(table_path(inputs, name))
+
+
+def text_of(numbers):
+    return ",".join(repr(float(number)) for number in np.ravel(numbers))
+
+
 def awkward_tables(seed: int = 0) -> dict[str, list]:
     """All inputs, with nulls, repeats, gaps, strange ids, both clock changes and a hot key."""
     rng = random.Random(seed)
@@ -80,6 +93,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
         "embeddings": list(_embeddings(rng)),
         "wide_feedback": _with_repeats(rng, _wide_feedback(rng)),
         "wide_state": list(_wide_models(rng)),
+        "live_candidates": list(_live_candidates(rng)),
     }
 
 
@@ -96,10 +110,6 @@ def _with_repeats(rng, rows):
     return rows
 
 
-def _text(numbers):
-    return ",".join(repr(float(number)) for number in np.ravel(numbers))
-
-
 def _ticks():
     for day in ("20240308", "20241031", "20241101"):
         for tick in DEFAULT_CLOCK.ticks_steered_by(day):
@@ -187,14 +197,15 @@ def _models(rng):
             b = x[::3].sum(axis=0) + 1e-5
             inverse = np.linalg.inv(a)
             stored = inverse - np.triu(np.ones(3)) * (rng.random() < 0.15)
-            yield arm, f" [{_text(a)}] ", _text(stored), _text(b), _text(inverse @ b), ts
+            yield arm, f" [{text_of(a)}] ", text_of(stored), text_of(b), text_of(inverse @ b), ts
 
 
 def _model_terms(rng):
     for arm, dim in product(["a", "A", "", None], [1, 2, 3, 7]):
         for _ in range(rng.randint(1, 4)):
             x = np.array([rng.gauss(0, 1) * 10 ** rng.randint(-6, 0) for _ in range(dim)])
-            dot, reward = (rng.choice([_text(v)] * 40 + _BAD_FEATURES) for v in (np.outer(x, x), x))
+            texts = (text_of(np.outer(x, x)), text_of(x))
+            dot, reward = (rng.choice([text] * 40 + _BAD_FEATURES) for text in texts)
             yield arm, dim, dot, reward
     yield "void", 4, None, "1,2"
 
@@ -209,6 +220,15 @@ def _candidates(rng):
         )
 
 
+def _live_candidates(rng):
+    """Few moments, on and around versions, snapshots, the first live prices and a daily reset."""
+    stamps = ("20240901000000", "20241027110000", "20241103111500", "20241103151500", *_VERSIONS)
+    for candidate, user, *offer, _ in _candidates(rng):
+        offset = timedelta(seconds=rng.choice([0, 0, -1e-6]))
+        queued = parse_stamp(rng.choice([*stamps, *stamps[2:4] * 6])) + offset
+        yield candidate, user and user % 5, *offer, _maybe(rng, queued)
+
+
 def _embeddings(rng):
     shared = [rng.random() for _ in range(64)]
     unusable = [None, [], shared[1:], [None, *shared[1:]], [float("nan"), *shared[1:]]]
@@ -221,7 +241,7 @@ def _embeddings(rng):
 def _wide_feedback(rng):
     arms = [f"{main}:{sub}" for main, sub in product(_MAINS, _SUBS)] + ["ALL", "solo", None]
     for impression in range(500):
-        numbers = _text([rng.gauss(0, 1) for _ in range(rng.choice([12] * 9 + [11, 13]))])
+        numbers = text_of([rng.gauss(0, 1) for _ in range(rng.choice([12] * 9 + [11, 13]))])
         yield (
             *(impression // 2, rng.choice(arms), _maybe(rng, numbers), rng.choice([0, 1, 2, None])),
             *(rng.choice([*_JOBS, 9, None]), rng.choice([0.5, 0.5, 0.01, 1.0, 0.0, 25.0, None])),
@@ -235,4 +255,4 @@ def _wide_models(rng):
         seen = range(20 if arm == "ALL" else rng.choice([0, 3, 20]))
         x = np.array([[1, *(rng.gauss(0, 1) for _ in range(12))] for _ in seen]).reshape(-1, 13)
         a, b = np.eye(13) + x.T @ x, x[::3].sum(axis=0)
-        yield arm, _text(a), _text(b), _text(np.linalg.solve(a, b)), ts
+        yield arm, text_of(a), text_of(b), text_of(np.linalg.solve(a, b)), ts

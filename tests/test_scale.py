@@ -12,7 +12,7 @@ from pacewright.operators.skew import Lookup, Shards
 from pacewright.operators.timeline import latest_snapshot
 from pacewright.plans.inputs import read_newest_models, read_pacing_inputs
 from pacewright.plans.registry import all_jobs
-from pacewright.sources.tables import Locations, read_table
+from pacewright.sources.tables import Locations, read_table, time_column
 from tests.brute_force import check_result
 from tests.comparison import rows_of
 
@@ -63,6 +63,28 @@ def test_an_update_opens_no_older_feedback_partition(spark, one_day_dir, tmp_pat
     check_result(name, rows_of(result), one_day_dir)
 
 
+@pytest.mark.parametrize("name", ["parameter_refresh", "linucb_catch_up", "best_arm"])
+def test_a_tick_does_not_even_list_older_partitions(spark, one_day_dir, tmp_path, name):
+    partitioned = ("feedback", "template_catalog", "delivery_plan", "consumption")
+    for table in partitioned:
+        column, path = time_column(table), tmp_path / table
+        read_table(spark, one_day_dir, table).write.partitionBy(column).parquet(str(path))
+        # Laid out wrongly on purpose: Spark fails on this partition as soon as it lists it.
+        oldest = path / f"{column}=20200101{'000000' * (column == 'ts')}" / "stray=1"
+        oldest.mkdir(parents=True)
+        (oldest / "part.parquet").write_text("not Parquet")
+    inputs = Locations(one_day_dir, {table: str(tmp_path / table) for table in partitioned})
+    with pytest.raises(Exception, match="Conflicting partition column names"):
+        read_table(spark, inputs, "feedback")
+    check_result(name, rows_of(all_jobs()[name](spark, inputs)), one_day_dir)
+
+
+def test_policy_values_sort_no_scores_and_explode_no_copies(spark, sample_dir, plan_of):
+    plan = plan_of(all_jobs()["policy_value"](spark, sample_dir), "simple")
+    assert "Sort" not in plan[: plan.index("FlatMapCoGroupsInArrow")]
+    assert "n_copies" not in plan and "SortAggregate" not in plan
+
+
 def test_choosing_arms_shuffles_candidates_once_and_scores_never(spark, sample_dir, plan_of):
     plan = plan_of(all_jobs()["best_arm"](spark, sample_dir), "simple")
     assert plan.count("Exchange hashpartitioning") == 1
@@ -90,7 +112,11 @@ def test_copies_and_null_keys_are_spread_over_shards(spark):
 
 @pytest.mark.usefixtures("tiny_shards")
 @pytest.mark.parametrize(
-    "name", ["policy_match", "paced_allocation", "click_calibration", "wide_confidence"]
+    "name",
+    [
+        *("policy_match", "paced_allocation", "click_calibration", "wide_confidence"),
+        *("policy_value", "serving_cycle", "model_promotion"),
+    ],
 )
 def test_result_is_the_same_without_broadcasts(spark, one_day_dir, name):
     check_result(name, rows_of(all_jobs()[name](spark, one_day_dir)), one_day_dir)

@@ -2,13 +2,15 @@
 
 import pytest
 
+from pacewright.operators.controllers import KNAPSACK
 from pacewright.operators.models import import_models
 from pacewright.plans import allocation, models, operations, pacing_reports
 from pacewright.sources.published import read_published
 from pacewright.sources.tables import Locations, table_path
+from pacewright.state.controllers import ControllerState
 from pacewright.state.models import ModelState
 from tests.brute_force import check_result
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, rows_of, stated
 from tests.made_up import write_tables
 from tests.stops import data_files, stop_after
 
@@ -66,6 +68,17 @@ def test_dividing_the_ticks_among_refreshes_changes_nothing(spark, one_day_dir,
     assert data_files(folder / "linucb_state") > files
 
 
+@pytest.mark.parametrize("job", [operations.scheduled_refresh, operations.serving_cycle])
+def test_a_missed_midnight_tick_is_made_up_for(spark, sample_dir, folder, job):
+    for tick in ("20241103110000", NEXT_TICK):
+        span = {"last_tick": tick} if job is operations.scheduled_refresh else {}
+        job(spark, sample_dir, tick=tick, **span, state_dir=folder.path)
+    runs = [row for row in stated(sample_dir, "knapsack_runs") if row["ts"] == NEXT_TICK]
+    unbroken = [row for row in runs if row.pop("since") == "20241103110000"]
+    assert_same_rows(rows_of(ControllerState(KNAPSACK, folder).snapshot(NEXT_TICK)), unbroken)
+    assert ModelState(folder).newest() == REFRESHED
+
+
 def test_each_controller_can_have_its_own_plan(spark, tmp_path):
     def plan(jobs):
         times = ((20, 0), (23, 45))

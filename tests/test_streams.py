@@ -9,28 +9,18 @@ import pytest
 
 from pacewright.operators.controllers import KNAPSACK, PID
 from pacewright.operators.models import entry_columns
-from pacewright.plans import streams
+from pacewright.plans import allocation, operations, streams
 from pacewright.plans.inputs import read_pacing_inputs
-from pacewright.sources.partitioned import Journal, PartitionedTable
-from pacewright.sources.tables import Locations, read_table, table_path
+from pacewright.sources.partitioned import PartitionedTable
+from pacewright.sources.tables import read_table, table_path
 from pacewright.state.models import ModelState
-from tests.brute_force import check_result
 from tests.comparison import assert_same_rows, rows_of, stated
-from tests.made_up import frame, write_tables
+from tests.made_up import arrive, frame, inbox, write_tables
 from tests.stops import data_files, stop_after
 
 SENT = datetime(2024, 11, 3, 10, 40)
 
 
-def inbox(data_dir, tmp_path, *names):
-    """The inputs, with some tables replaced by folders into which files will arrive."""
-    return Locations(data_dir, {name: str(tmp_path / name) for name in names})
-
-
-def arrive(rows, inputs, name):
-    rows.coalesce(1).write.mode("append").parquet(table_path(inputs, name))
-
-
 @pytest.mark.parametrize(
     ("name", "source", "table"),
     [
@@ -123,53 +113,11 @@ def test_equal_batches_write_equally_many_rows(spark, tmp_path, folder, monkeypa
     assert written == written[: len(written) // 10] * 10 and max(written) == 20
 
 
-def test_live_decisions_follow_the_updated_models_and_prices(spark, tmp_path, folder):
-    early, late = datetime(2024, 11, 3, 10, 40), datetime(2024, 11, 3, 11, 10)
-    versions = ("20241103090000", "20241103110000")
-    data_dir = write_tables(
-        tmp_path / "data",
-        delivery_plan=[(job, 1000, 900, "20241031", 23, 45) for job in (1, 2)],
-        template_catalog=[(job, 0, "a,b", "s", ts) for job in (1, 2) for ts in versions],
-    )
-    clicks = [("a:s", 0), ("b:s", 1)] * 9
-    first = {
-        "consumption": [(2, 10, "20241103", 10, 30, 5, None)],
-        "feedback": [],
-        "send_candidates": [(1, 71, 2, 10, "1,1", early), (2, 71, 2, 10, "0,0", early)],
-    }
-    second = {
-        "consumption": [(2, 10, "20241103", 11, 0, 100, None)],
-        "feedback": [(0, arm, "1,1", r, 1, 10, 9, early, versions[1]) for arm, r in clicks],
-        "send_candidates": [
-            (3, 72, 1, 10, "bad", early),
-            (4, 71, 1, 10, "1,1", late),
-            (5, 73, 1, 10, "1,1", None),
-            (6, 74, 2, 10, "1,1", late),
-            (7, 75, 2, 10, "1,1", early),
-            (8, 75, 1, 10, "1,1", late),
-        ],
-    }
-    inputs = inbox(data_dir, tmp_path, *first)
-    for arrivals in (first, second):
-        for name, rows in arrivals.items():
-            arrive(frame(spark, name, rows), inputs, name)
-        with stop_after(Journal, "add", when=lambda to, *_: to.folder.path.endswith("decisions")):
-            streams.live_allocation(spark, inputs, state_dir=folder.path)
-        log = streams.live_allocation(spark, inputs, state_dir=folder.path).orderBy("candidate_id")
-    assert log.select("decision", "template_id", "dual_ts").collect() == [
-        ("send", "a:s", "20241103103000"),
-        ("outranked", "a:s", "20241103103000"),
-        ("ineligible", None, "20241103103000"),
-        ("already_served", "b:s", "20241103110000"),
-        ("send", "b:s", "20241103110000"),
-        ("ineligible", None, "20241103110000"),
-        ("send", "a:s", "20241103103000"),
-        ("already_served", "b:s", "20241103110000"),
-    ]
-
-
-def test_a_backlog_of_days_is_decided_without_looking_ahead(spark, sample_dir):
-    inputs = Locations(sample_dir, {"send_candidates": table_path(sample_dir, "live_candidates")})
-    log = rows_of(streams.live_allocation(spark, inputs))
-    check_result("live_allocation", log, inputs)
-    assert len({row["model_ts"] for row in log if row["decision"] == "send"}) > 3
+def test_a_second_tick_gets_a_send_list_of_its_own(spark, sample_dir, folder):
+    later = {"tick": "20241103151500", "state_dir": folder.path}
+    streams.allocation_stream(spark, sample_dir, state_dir=folder.path)
+    streams.allocation_stream(spark, sample_dir, **later)
+    operations.parameter_refresh(spark, sample_dir, state_dir=folder.path)
+    streamed = streams.allocation_stream(spark, sample_dir, **later).drop("n_eligible")
+    in_one_go = allocation.paced_allocation(spark, sample_dir, **later)
+    assert_same_rows(rows_of(streamed), rows_of(in_one_go))
