@@ -1,5 +1,6 @@
 """Turning scored candidates into a send list with one message per user."""
 
+from functools import partial
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pacewright.operators.frames import aggregate
 from pacewright.operators.pacing import KEY, merge_state
 from pacewright.operators.skew import Lookup, shard_rows
-from pacewright.sources.folders import materialize, materialize_measured, scratch_folder
+from pacewright.sources.folders import materialize_measured, scratch_folder, stage
 
 OFFER = ["user_id", "candidate_id", *KEY, "template_id", "score"]
 SEND_SCHEMA = (
@@ -57,18 +58,22 @@ def allocate_within_capacity(offers: DataFrame) -> DataFrame:
     offer before it. Any offer is refused for certain if the favourites before it fill its key.
     Each sweep settles all such offers, and once a sweep refuses no favourite, all favourites win.
 
-    Every sweep accepts at least the best open offer, so the loop ends without a limit. It takes a
-    few sweeps on ordinary queues, and one per link where displacements form a chain.
+    That takes a few sweeps on most queues, but one per key where users rank the keys alike. So the
+    offers are settled in tiers, from the best scores down, and a sweep touches its own tier only.
     """
-    state, winners = _banded(_best_per_user_and_key(offers)), scratch_folder(offers.sparkSession)
-    while True:
-        state, counts = materialize_measured(
-            _sweep(state), "count_if(favourite AND refused) AS n_displaced"
-        )
-        won = state.where("accepted" if counts["n_displaced"] else "favourite").select(*OFFER)
-        won.write.mode("append").parquet(winners.path)
-        if not counts["n_displaced"]:
-            return offers.sparkSession.read.schema(won.schema).parquet(winners.path)
+    winners = scratch_folder(offers.sparkSession).path
+    read_winners = partial(offers.sparkSession.read.schema(offers[OFFER].schema).parquet, winners)
+    for number, tier in enumerate(_tiers(_best_per_user_and_key(offers))):
+        state = _still_open(tier, read_winners()) if number else tier
+        state, displaced = state.selectExpr("*", "false AS accepted", "false AS refused"), True
+        # Every sweep accepts at least the best open offer, so this ends without a limit.
+        while displaced:
+            state, (displaced,) = materialize_measured(
+                _sweep(state), "count_if(favourite AND refused)"
+            )
+            won = state.where("accepted" if displaced else "favourite").select(*OFFER)
+            won.write.mode("append").parquet(winners)
+    return read_winners()
 
 
 def _best_per_user_and_key(offers: DataFrame) -> DataFrame:
@@ -79,13 +84,29 @@ def _best_per_user_and_key(offers: DataFrame) -> DataFrame:
     return best.selectExpr(*group, "best.candidate_id", "best.template_id", "-best.cost AS score")
 
 
-def _banded(offers: DataFrame) -> DataFrame:
-    """Cut each key's offers, in order of merit, into numbered bands of at most about one shard."""
-    offers, counts = materialize_measured(offers, "count(*) AS n")
-    n_bands = max(ceil(counts["n"] / shard_rows(offers)), 1)
-    ordered = offers.repartitionByRange(n_bands, *KEY, F.desc("score"), "candidate_id")
-    banded = materialize(ordered.withColumn("band", F.spark_partition_id()))
-    return banded.selectExpr("*", "false AS accepted", "false AS refused")
+def _tiers(offers: DataFrame) -> list[DataFrame]:
+    """Cut the offers, in order of merit, into numbered bands of one shard, and those into tiers.
+
+    A tier has a band for every core. It also has about as many offers as there are users at least,
+    so that carrying the served ones into it costs no more than the tier itself.
+    """
+    spark, per_band = offers.sparkSession, shard_rows(offers)
+    sizes = ("count(*)", "approx_count_distinct(user_id)")
+    offers, (n_offers, n_users) = materialize_measured(offers, *sizes)
+    n_bands = max(ceil(n_offers / per_band), 1)
+    per_tier = max(spark.sparkContext.defaultParallelism, ceil(n_users / per_band))
+    ordered = offers.repartitionByRange(n_bands, F.desc("score"), "candidate_id")
+    banded = ordered.selectExpr("*", "spark_partition_id() AS band", f"band div {per_tier} AS tier")
+    stored = stage(banded, "tier")
+    return [stored.where(f"tier = {tier}") for tier in range(ceil(n_bands / per_tier))]
+
+
+def _still_open(tier: DataFrame, winners: DataFrame) -> DataFrame:
+    """The offers of users who have none yet, with the ``capacity`` that their key has left."""
+    taken = Lookup(aggregate(winners, KEY, "count(*) AS taken"))
+    sized = taken.join(tier, KEY, "left", by="candidate_id")
+    left = sized.selectExpr(*OFFER, "capacity - coalesce(taken, 0) AS capacity", "band")
+    return left.where("capacity > 0").join(winners, "user_id", "left_anti")
 
 
 def _sweep(state: DataFrame) -> DataFrame:

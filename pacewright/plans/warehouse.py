@@ -3,7 +3,6 @@
 Once they are there, every job runs on them: give it ``Named(database)`` as its data.
 """
 
-import hashlib
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +28,13 @@ from pacewright.sources.tables import (
     table_name,
     table_path,
 )
-from pacewright.sources.warehouse import Named, NamedSnapshots, create_database, create_external
+from pacewright.sources.warehouse import (
+    Named,
+    NamedSnapshots,
+    create_database,
+    create_external,
+    database_of,
+)
 
 _INPUTS = ("delivery_plan", "consumption", "bucket_config", "template_catalog", "feedback")
 
@@ -53,8 +58,8 @@ def warehouse_refresh(
     DEFAULT_CLOCK.tick(model_tick)
     checked_refresh_inputs(spark, data_dir, (at, at))
     folder = state_folder(spark, state_dir)
-    own = f"pacewright_{hashlib.sha256(folder.uri().encode()).hexdigest()[:16]}"
-    tables = name_tables(data_dir, Named(database or own), folder / "warehouse")
+    home = Named(database) if database else database_of(folder)
+    tables = name_tables(data_dir, home, folder / "warehouse")
 
     run_together(
         spark,

@@ -133,10 +133,10 @@ def scratch_folder(spark: SparkSession) -> Folder:
     return folder
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Write a large table that will be scanned many times to the shared space, in columns."""
     path = (scratch_folder(rows.sparkSession) / "rows").path
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

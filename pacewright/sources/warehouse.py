@@ -1,5 +1,6 @@
 """Tables that the session's catalog knows by name, and that anyone can query with plain SQL."""
 
+import hashlib
 import re
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ from pacewright.sources.partitioned import claim
 from pacewright.sources.snapshots import Snapshots
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+_BUCKETS = "_buckets"
 
 # The overwrite mode belongs to the session. Were it reset under a write, that would empty a table.
 _overwriting = Lock()
@@ -75,14 +77,16 @@ def list_partitions(spark: SparkSession, table: Named, column: str) -> list[str]
     return sorted({spec[column] for spec in specs if spec[column].isdigit()})
 
 
-def create_external(table: Named, schema: str, folder: Folder, layout: Sequence[str]) -> None:
+def create_external(
+    table: Named, schema: str, folder: Folder, layout: Sequence[str], clustering: str = ""
+) -> None:
     """Give Parquet files a name, or if they have it already, take up those that were added since.
 
     ``layout`` lists the partition columns. Dropping the table or a partition removes no file.
     """
     spark = folder.spark
     partitions = f"PARTITIONED BY ({', '.join(layout)})" if layout else ""
-    storage = f"USING parquet {partitions} {_at(folder)}"
+    storage = f"USING parquet {partitions} {clustering} {_at(folder)}"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema}) {storage}")
     location = describe(spark, table).location
     if not location or not folder.is_same(Folder(spark, location)):
@@ -96,12 +100,47 @@ def create_database(database: Named, folder: Folder) -> None:
     folder.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {_at(folder)}")
 
 
+def database_of(folder: Folder) -> Named:
+    """The name of a state folder's own database."""
+    return Named(f"pacewright_{hashlib.sha256(folder.uri().encode()).hexdigest()[:16]}")
+
+
 def overwrite_partitions(rows: DataFrame, table: Named) -> None:
     """Replace the partitions that occur in ``rows``, each only once all its files are written."""
     with _overwriting, configured(rows.sparkSession, _OVERWRITE_MODE, "dynamic"):
         rows.sparkSession.sql(f"INSERT OVERWRITE {table} BY NAME SELECT * FROM {{rows}}", rows=rows)
 
 
+class BucketedJournal:
+    """A table of a state folder that grows by named loads, and is joined without being shuffled.
+
+    Its files are bucketed by ``keys``. Spark believes that only of a table in the catalog, so it is
+    named in the folder's own database. It keeps the number of buckets that it began with.
+    """
+
+    def __init__(self, folder: Folder, name: str, schema: str, column: str, keys: Sequence[str]):
+        self.spark, home = folder.spark, claim(folder / name)
+        if not (home / _BUCKETS).names():
+            home.mark(f"{_BUCKETS}/{self.spark.conf.get('spark.sql.shuffle.partitions')}")
+        self._n_buckets = int((home / _BUCKETS).names()[0])
+        self._table = database_of(folder) / name
+        self._keys = keys
+        create_database(database_of(folder), folder / "warehouse")
+        clustering = f"CLUSTERED BY ({', '.join(keys)}) INTO {self._n_buckets} BUCKETS"
+        create_external(self._table, f"{schema}, load string", home, [column, "load"], clustering)
+
+    def read(self) -> DataFrame:
+        return self.spark.table(str(self._table))
+
+    def laid_out(self, rows: DataFrame) -> DataFrame:
+        """Other rows in the table's buckets, so that a join on the keys moves only them."""
+        return rows.repartition(self._n_buckets, *self._keys)
+
+    def add(self, rows: DataFrame, load: str | int) -> None:
+        """Store a load. Adding it again replaces it."""
+        overwrite_partitions(self.laid_out(rows).withColumn("load", F.lit(str(load))), self._table)
+
+
 class NamedSnapshots(Snapshots):
     """Snapshots as the ``ts`` partitions of a named table, which is read and written by its name.
 

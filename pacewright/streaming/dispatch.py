@@ -82,12 +82,15 @@ class Dispatcher:
 
     def final_decisions(self) -> DataFrame:
         """The decisions on which a sender may act."""
-        return self._log.read({*self._log.partitions()} - {_OPEN}).drop("ds", "load")
+        logged = self._log.read({*self._log.partitions()} - {_OPEN})
+        return logged.where(f"bigint(load) <= {self._last_batch()}").drop("ds", "load")
 
     def open_decisions(self) -> DataFrame:
         """Those of the latest moment."""
-        last_batch = max(map(int, self._decided.names()), default=-1)
-        return self._log.read_load([_OPEN], last_batch).drop("ds", "load")
+        return self._log.read_load([_OPEN], self._last_batch()).drop("ds", "load")
+
+    def _last_batch(self) -> int:
+        return max(map(int, self._decided.names()), default=-1)
 
     def _take_candidates(self, batch: DataFrame, batch_id: int) -> None:
         if (self._decided / str(batch_id)).exists():

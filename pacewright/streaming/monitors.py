@@ -16,17 +16,17 @@ from pacewright.functions.clock import (
     seconds_of,
 )
 from pacewright.operators.feedback import CLICK
-from pacewright.operators.frames import aggregate, each
+from pacewright.operators.frames import aggregate, each, one_of
 from pacewright.operators.pacing import KEY, PacingInputs, pacing_errors
 from pacewright.operators.reach import addressed
-from pacewright.operators.skew import Lookup
 from pacewright.operators.timeline import distinct_stamps
-from pacewright.sources.folders import Folder
+from pacewright.sources.folders import Folder, materialize_measured
 from pacewright.sources.merged import MergedTable
-from pacewright.sources.partitioned import Journal
+from pacewright.sources.warehouse import BucketedJournal
 from pacewright.streaming.sink import each_batch
 
 _KEY_DAY = ["business_day", *KEY]
+_USER = [*_KEY_DAY, "user_id"]
 _KEY_DAY_SCHEMA = "business_day string, job_id bigint, iscons bigint"
 
 
@@ -35,14 +35,15 @@ class ReachMonitor:
 
     The users seen lie in a table by day, not in a state store, which without a watermark would have
     to keep every user of every day on the executors. A batch adds only its new users and clickers,
-    to that table and to the counts. It looks them up without shuffling the day's earlier users, as
-    long as its own are few enough to broadcast.
+    to that table and to the counts. The table is bucketed by user, so however large a batch is, the
+    day's earlier users are read where they lie and are never shuffled.
     """
 
     def __init__(self, folder: Folder, clock: Clock = DEFAULT_CLOCK):
         counts = f"{_KEY_DAY_SCHEMA}, n_users bigint, n_clickers bigint"
         self.counts = MergedTable(folder / "reach", counts, "business_day", _added_reach)
-        self._users = Journal(folder / "reached_users", f"{counts}, user_id bigint", "business_day")
+        users = f"{counts}, user_id bigint, ds string"
+        self.users = BucketedJournal(folder, "reached_users", users, "ds", _USER)
         self._folder = folder
         self._clock = clock
 
@@ -50,22 +51,23 @@ class ReachMonitor:
         return each_batch(feedback, self._folder, "reach_stream", self._count)
 
     def _count(self, batch: DataFrame, batch_id: int) -> None:
-        user = [*_KEY_DAY, "user_id"]
         sent = addressed(batch, KEY, self._clock).selectExpr(
             "*", f"{format_day('day')} AS business_day"
         )
-        seen = Lookup(
-            aggregate(sent, user, f"max({CLICK}) AS clicked"), "collect_set(business_day) AS days"
+        seen, found = materialize_measured(
+            aggregate(sent, _USER, f"max({CLICK}) AS clicked"), "collect_set(business_day) AS days"
         )
-        stored = self._users.read(seen.measured["days"]).where(f"load != '{batch_id}'")
-        known = aggregate(seen.join(stored, user), user, "max(n_clickers) > 0 AS had_clicked")
-        news = seen.rows.join(known, user, "left").selectExpr(
-            *user,
+        seen, those_days = self.users.laid_out(seen), one_of("ds", found["days"])
+        stored = self.users.read().where(f"{those_days} AND load != '{batch_id}'")
+        known = aggregate(stored.join(seen, _USER), _USER, "max(n_clickers) > 0 AS had_clicked")
+        news = known.join(seen, _USER, "right").selectExpr(
+            *_USER,
             "bigint(had_clicked IS NULL) AS n_users",
             "bigint(clicked AND had_clicked IS NOT TRUE) AS n_clickers",
+            "business_day AS ds",
         )
-        days = self._users.add(news.where("n_users + n_clickers > 0"), batch_id, cluster=False)
-        added = self._users.read(days).where(f"load = '{batch_id}'")
+        self.users.add(news.where("n_users + n_clickers > 0"), batch_id)
+        added = self.users.read().where(f"{those_days} AND load = '{batch_id}'")
         self.counts.upsert(_added_reach(added), batch_id)
 
 

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from pacewright.operators import allocation
 from pacewright.operators.allocation import allocate_within_capacity
 from pacewright.operators.clearing import clearing_prices
 from tests.brute_force import assert_prices_clear, best_total_score, greedy_assignment
@@ -54,6 +55,18 @@ def test_allocation_is_the_same_when_keys_span_many_bands(spark):
     assert_same_rows(rows_of(accepted), greedy_assignment(offers))
 
 
+@pytest.mark.usefixtures("tiny_shards")
+def test_keys_that_all_users_rank_alike_do_not_each_cost_a_sweep_of_all_offers(spark, monkeypatch):
+    n_keys, n_users, swept = 24, 50, []
+    bids = [(user, job, 99 - job - user / 99) for user in range(n_users) for job in range(n_keys)]
+    offers, sweep = offers_from(bids, [2] * n_keys), allocation._sweep
+    monkeypatch.setattr(allocation, "_sweep", lambda x: swept.append(x.count()) or sweep(x))
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    accepted = allocate_within_capacity(frame(spark, OFFERS, offers))
+    assert_same_rows(rows_of(accepted), greedy_assignment(offers))
+    assert sum(swept) < 4 * len(offers)
+
+
 @pytest.mark.parametrize("market", ["distinct scores", "tied scores"])
 def test_prices_come_within_half_a_percent_of_the_best_assignment(spark, market):
     prices = clearing_prices(frame(spark, OFFERS, MARKETS[market]))

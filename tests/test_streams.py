@@ -11,9 +11,11 @@ from pacewright.operators.controllers import KNAPSACK, PID
 from pacewright.operators.models import entry_columns
 from pacewright.plans import allocation, operations, streams
 from pacewright.plans.inputs import read_pacing_inputs
+from pacewright.session import configured
 from pacewright.sources.partitioned import PartitionedTable
 from pacewright.sources.tables import read_table, table_path
 from pacewright.state.models import ModelState
+from pacewright.streaming.monitors import ReachMonitor
 from tests.comparison import assert_same_rows, rows_of, stated
 from tests.made_up import arrive, frame, inbox, write_tables
 from tests.stops import data_files, stop_after
@@ -113,6 +115,16 @@ def test_equal_batches_write_equally_many_rows(spark, tmp_path, folder, monkeypa
     assert written == written[: len(written) // 10] * 10 and max(written) == 20
 
 
+def test_a_reach_batch_never_shuffles_the_stored_users(spark, one_day_dir, folder, capsys):
+    streams.reach_stream(spark, one_day_dir, state_dir=folder.path)
+    monitor = ReachMonitor(folder)
+    monitor.users.add = lambda news, _: news.explain()
+    with configured(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        monitor._count(read_table(spark, one_day_dir, "feedback"), 1)
+    plan = capsys.readouterr().out
+    assert "Bucketed: true" in plan and "Exchange" not in plan[: plan.index("reached_users")]
+
+
 def test_a_second_tick_gets_a_send_list_of_its_own(spark, sample_dir, folder):
     later = {"tick": "20241103151500", "state_dir": folder.path}
     streams.allocation_stream(spark, sample_dir, state_dir=folder.path)
