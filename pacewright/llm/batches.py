@@ -135,6 +135,18 @@ def lists(values: pa.Array | np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def blobs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Like :func:`lists`, as bytes, which Spark moves without a look at each value."""
+    offsets = pa.py_buffer(bounds.astype(np.int64) * values.itemsize)
+    content = pa.py_buffer(values.view(np.uint8))
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, offsets, content])
+
+
+def unblob(column: pa.ChunkedArray, kind: np.dtype | type) -> np.ndarray:
+    """The values of all :func:`blobs` in a column, one after the other."""
+    return np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), kind)
+
+
 def records(owners: np.ndarray, n_rows: int, **fields: pa.Array | np.ndarray) -> pa.ListArray:
     """One list of structs per row, from flat fields and the ascending row number of each struct."""
     structs = pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -4,14 +4,15 @@ A token's probability is that of its slot under the maximum-entropy model, times
 slot by smoothed corpus counts. It therefore sums to one over the whole vocabulary and the unknown
 word, and a text's score is its unigram score plus what the histories add.
 
-The vocabulary stays a table. Tasks get a bounded list of the frequent words, which would be hot
-keys, and only the rare ones meet their counts in a join. The weights stay a table too, with rows
-for every history of the corpus, and each chunk of texts fetches those that it uses.
+The model grows with the corpus: it has more slots for a larger vocabulary, and a shard of hashed
+weights for every few million tokens. Weights never travel to the texts. The tokens go to their
+shards instead, as :mod:`pacewright.llm.parcels` describes, and are learned from or scored there. A
+larger corpus has more groups, not larger ones.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -19,105 +20,92 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from pacewright.llm.batches import Columns, bounds_of, lists, per_partition, text_slices, whole_text
-from pacewright.llm.maxent import N_SLOTS, MaxEnt, assign_slots, hash_histories, row_keys
-from pacewright.llm.weight_table import CHANGES, WeightTable, as_changes
+from pacewright.llm.batches import (
+    Columns,
+    blobs,
+    lists,
+    per_group,
+    per_partition,
+    text_slices,
+    unblob,
+    whole_text,
+)
+from pacewright.llm.maxent import MaxEnt, average
+from pacewright.llm.parcels import END, PARCEL, Delivery, Layout, Replicas, Tokens, hash_words
 from pacewright.llm.words import split_words
-from pacewright.operators.frames import aggregate
+from pacewright.operators.frames import aggregate, local_frame
+from pacewright.session import unless_configured
 from pacewright.sources.folders import stage
 
 SMOOTHING = 0.1
 
-# The token that ends a text. No word is empty.
-_END = ""
-_END_ID = 0
-_LONGEST_LISTED_BYTES = 64
-_SLICE_BYTES = 4 * 2**20
+_BLOCK_BYTES = 8 * 2**20
+_BLOCK_TEXTS = 2**16
 _WORDS_IN_MEMORY = 1_000_000
-_RARE_IDS = N_SLOTS // 2
-_CHUNK_BYTES = 2 * 2**20
+_FEWEST_CLASSES = 32
+# What tasks are told of the most frequent words, and of the most loaded shards. No other can hold
+# more than a millionth of the tokens.
+_MOST_LISTED = 2**20
+_MERGED_AT_ONCE = 16
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-
-@dataclass(frozen=True)
-class Lexicon:
-    """The end token and the frequent words, by id. Other words hash to further ids for a slot."""
-
-    words: pa.StringArray
-    counts: np.ndarray
-    slots: np.ndarray
-    slot_masses: np.ndarray
-
-    def number(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.ListArray]:
-        """The ids of all tokens, their row keys, the bounds of each text, and its other words."""
-        words = split_words(texts)
-        numbered = words.values.dictionary_encode()
-        distinct, which = numbered.dictionary, numbered.indices.to_numpy()
-        hashes = _hash_words(distinct)[which]
-        ids = pc.index_in(distinct, self.words).fill_null(len(self.words)).to_numpy()[which]
-        unlisted = np.flatnonzero(ids == len(self.words))
-        ids[unlisted] += _rare_ids(hashes[unlisted])
-        rare = lists(words.values.take(unlisted), np.searchsorted(unlisted, words.bounds))
-        ids, hashes = (np.insert(x, words.bounds[1:], _END_ID) for x in (ids, hashes))
-        bounds = bounds_of(words.counts + 1)
-        places = np.arange(len(ids)) - np.repeat(bounds[:-1], words.counts + 1)
-        return ids, row_keys(hash_histories(hashes, places), self.slots[ids]), bounds, rare
+_WEIGHTS = "shard long, replica long, weights binary, uses binary"
+# What the tokens of one text add up to in one group. A token's gain is how much likelier it is than
+# an unknown word, and its lift what the history adds to that.
+_SUMS = np.dtype([("text", "u2"), ("n_known", "u4"), ("gain", "f8"), ("lift", "f8")])
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``rare_counts`` (word, n) has the words outside the lexicon; ``mass`` is the divisor."""
+    """``shards`` has each ``shard``'s ``weights``, and the count ``n`` of each ``word`` in it."""
 
-    lexicon: Lexicon
-    weights: WeightTable
-    rare_counts: DataFrame
+    layout: Layout
+    slot_masses: np.ndarray
+    shards: DataFrame
+    shard_tokens: int
+    shard_rows: int
     n_tokens: int
-    mass: float
 
 
 def train(
     docs: DataFrame,
     *,
-    listed_words: int = 2**18,
-    merges: int = 2,
-    chunk_bytes: int = _CHUNK_BYTES,
-    shard_tokens: int = 2**18,
+    shard_tokens: int = 2**22,
+    shard_rows: int = 2**16,
+    id_column: str = "doc_id",
     text: str = "text",
 ) -> LanguageModel:
     """Learn from every token of ``docs``: words between white space, A-Z lower-cased, then an end.
 
-    Gradient steps are taken over chunks of about ``chunk_bytes``, whose changes are merged per row
-    (iterative parameter mixing). That happens ``merges`` times, each on its share of the chunks.
-    The weights get a shard for every ``shard_tokens`` tokens, which has no effect on any score.
-    Null texts are empty, repeated rows count again, and no rows give a model that knows no word.
+    The model has ``shard_rows`` rows of weights for every ``shard_tokens`` tokens. Each shard takes
+    gradient steps over its own tokens, and the replicas of an overloaded one are averaged. The
+    result depends on the ids and texts, and not on how they are ordered or partitioned.
+
+    Null texts are empty, texts of any length are learned whole, repeated rows count again, other
+    columns are ignored, and no rows give a model that knows no word.
     """
-    if min(merges, chunk_bytes, shard_tokens) < 1:
-        raise ValueError("training needs a merge or more, and chunks and shards of positive size")
-    texts = docs.select(whole_text(text).alias("text"))
-    tallies = per_partition(texts, _count_tokens, "word string, n long")
-    counts = stage(aggregate(tallies, ["word"], "sum(n) AS n"))
-    n_tokens, n_types = counts.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
-    mass = n_tokens + SMOOTHING * (n_types + 1)
-
-    listable = f"word != '{_END}' AND octet_length(word) <= {_LONGEST_LISTED_BYTES}"
-    cutoff = _cutoff(counts.where(listable), listed_words)
-    is_listed = f"word = '{_END}' OR {listable} AND n > {cutoff}"
-    listed = counts.where(is_listed).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    frequent = listed.filter(pc.field("word") != _END)
-    words = pa.concat_arrays([pa.array([_END]), *frequent["word"].cast(pa.string()).chunks])
-    uses = frequent["n"].to_numpy()
-    uses = np.append(listed["n"].to_numpy().sum() - uses.sum(), uses)
-    rare_counts = counts.where(f"NOT ({is_listed})")
-    masses = np.append(uses + SMOOTHING, _rare_masses(rare_counts))
-    slots = assign_slots(masses)
-    lexicon = Lexicon(words, uses, slots, np.bincount(slots, masses, N_SLOTS))
-
-    shared = docs.sparkSession.sparkContext.broadcast(lexicon)
-    chunks, weights = _chunks(texts, chunk_bytes, merges), WeightTable(n_tokens // shard_tokens + 1)
-    for turn in range(merges):
-        weights = _learn(chunks.where(F.col("chunk") % merges == turn), shared, weights)
-    return LanguageModel(lexicon, weights, rare_counts, n_tokens, mass)
+    if min(shard_tokens, shard_rows) < 1:
+        raise ValueError("a shard needs a positive number of tokens and of rows")
+    texts = _texts(docs, id_column, text).drop("id")
+    tallies = per_partition(texts.select("text"), _count_tokens, "word string, n long")
+    counts = _staged(aggregate(tallies, ["word"], "sum(n) AS n"))
+    layout, n_tokens = _layout(counts, shard_tokens)
+    shared = docs.sparkSession.sparkContext.broadcast(layout)
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            yield *batch.columns, *shared.value.locate(hash_words(batch["word"]))
+
+    places = "slot long, first_shard long, spread long"
+    words = stage(per_partition(counts, locate, f"word string, n long, {places}"))
+    slot_masses = _slot_masses(words, layout.n_slots)
+    vocabulary = words.selectExpr("*", "explode(sequence(0, spread - 1)) AS step").selectExpr(
+        f"(first_shard + step) % {layout.n_shards} AS shard", "word", "n"
+    )
+    weights = _learn(texts, shared, slot_masses, shard_tokens, shard_rows)
+    shards = vocabulary.unionByName(weights, allowMissingColumns=True)
+    return LanguageModel(layout, slot_masses, shards, shard_tokens, shard_rows, n_tokens)
 
 
 def score(
@@ -125,58 +113,67 @@ def score(
 ) -> DataFrame:
     """One row per document: its id, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
-    ``score`` is the model's log10 probability of the whole text and ``base_score`` that of the
-    smoothed unigram model. A token is known if it occurred in training. A null or empty text is the
-    end token alone. Null ids and repeated rows are returned as they came, equal texts tie, other
-    columns are ignored, and no rows give no rows.
+    ``score`` is the model's log10 probability of the whole text, however long, and ``base_score``
+    that of the smoothed unigram model. A token is known if it occurred in training. A null or empty
+    text is the end token alone. Null ids and repeated rows are returned as they came, equal texts
+    tie, other columns are ignored, and no rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model.lexicon)
-
-    def kernel(chunk: pa.Table, load: Callable[[np.ndarray], None]) -> Columns:
-        lexicon = shared.value
-        ids, keys, bounds, rare = lexicon.number(chunk["text"].combine_chunks())
-        keys, rows = np.unique(keys, return_inverse=True)
-        maxent = MaxEnt(lexicon.slot_masses, len(keys))
-        load(maxent.weights)
-        counts = np.pad(lexicon.counts, (0, _RARE_IDS))
-        per_token = (
-            np.sign(counts)[ids],
-            np.log10(counts / SMOOTHING + 1)[ids],
-            maxent.log_lifts(rows, lexicon.slots[ids]) / np.log(10),
-        )
-        sums = (np.add.reduceat(x, bounds[:-1]) for x in per_token)
-        return chunk["row"].combine_chunks(), np.diff(bounds), *sums, rare
-
-    texts = docs.select(F.col(id_column).alias("id"), whole_text(text).alias("text"))
-    chunks = _chunks(texts, _CHUNK_BYTES)
-    # A token's gain is how much likelier it is than an unknown word, in log10.
-    schema = "n_tokens long, n_listed long, listed_gain double, lift double, rare array<string>"
-    keys_of = partial(_keys_used, shared)
-    sums = stage(model.weights.per_chunk(chunks.drop("id"), keys_of, kernel, f"row long, {schema}"))
-    # The hash leads the join key because numbers sort much faster than words.
-    uses, counts = (
-        side.withColumn("key", F.hash("word"))
-        for side in (sums.selectExpr("row", "explode(rare) AS word"), model.rare_counts)
-    )
-    rare = aggregate(
-        uses.join(counts, ["key", "word"]),
-        ["row"],
-        "count(*) AS n_rare",
-        f"sum(log10(n / {SMOOTHING}D + 1)) AS rare_gain",
+    texts, context = _texts(docs, id_column, text), docs.sparkSession.sparkContext
+    layout, slot_masses = context.broadcast(model.layout), context.broadcast(model.slot_masses)
+    replicas, shard_rows = _replicas(texts, layout, model.shard_tokens), model.shard_rows
+    # A block's roster takes the same way as its parcels, as a group of its own.
+    id_type = texts.schema["id"].dataType.simpleString()
+    roster = f"ids array<{id_type}>, lengths array<long>"
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for block, tokens in _blocks(batches, layout):
+            number, whole = block["row"][0].as_py(), [0, len(block)]
+            columns, owners = tokens.parcels(replicas, block["lot"].to_numpy())
+            yield *columns, owners, np.full(len(owners), number), *[pa.nulls(len(owners))] * 2
+            listed = lists(block["id"], whole), lists(tokens.lengths, whole)
+            yield [-1 - number], *[pa.nulls(1)] * 4, [number], *listed
+
+    def judge(parcels: pa.Table, shard: pa.Table) -> Columns:
+        passed_on = (parcels[name].combine_chunks() for name in ("block", "ids", "lengths"))
+        if not len(parcels) or parcels["group"][0].as_py() < 0:
+            return *passed_on, pa.nulls(len(parcels))
+        maxent = MaxEnt(slot_masses.value, shard_rows, *shard["weights"].drop_null().to_pylist())
+        return *passed_on, _sums(parcels, layout.value, maxent, shard.drop(["weights"]).drop_null())
+
+    parcels = per_partition(
+        texts.withColumn("row", F.monotonically_increasing_id()),
+        send,
+        f"{PARCEL}, owners binary, block long, {roster}",
     )
-    unknown = float(np.log10(SMOOTHING / model.mass))
-    base = f"n_tokens * {unknown}D + listed_gain + coalesce(rare_gain, 0)"
-    named = sums.join(chunks.select("row", "id"), "row")
-    scored = named.join(rare, "row", "left").selectExpr(
-        "id",
-        "n_tokens",
-        "n_listed + coalesce(n_rare, 0) AS n_known",
-        f"{base} AS base_score",
-        f"least({base} + lift, 0) AS score",
+    shards = _replicated(model.shards, replicas, model.layout.n_shards)
+    sums = per_group([parcels, shards], "group", judge, f"block long, {roster}, sums binary")
+    totals = f"id {id_type}, n_tokens long, n_known long, gain double, lift double"
+    base = f"n_tokens * {float(np.log10(SMOOTHING / model.slot_masses.sum()))}D + gain"
+    scored = per_group([sums], "block", _add_up, totals).selectExpr(
+        "id", "n_tokens", "n_known", f"{base} AS base_score", f"least({base} + lift, 0) AS score"
     )
     return scored.withColumnRenamed("id", id_column)
 
 
+def _texts(docs: DataFrame, id_column: str, text: str) -> DataFrame:
+    """Each text with a ``lot``, which differs even between copies."""
+    rows = docs.select(F.col(id_column).alias("id"), whole_text(text).alias("text"))
+    return rows.selectExpr("*", "xxhash64(id, text) AS lot")
+
+
+def _staged(rows: DataFrame) -> DataFrame:
+    """Stage a result, and free the disk that its shuffles took before the next one needs it."""
+    with unless_configured(rows.sparkSession, _DROP_SHUFFLE_FILES, "true"):
+        return stage(rows)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], layout: Broadcast) -> Iterator[tuple]:
+    for part in text_slices(batches, _BLOCK_BYTES):
+        for start in range(0, len(part), _BLOCK_TEXTS):
+            block = part[start : start + _BLOCK_TEXTS]
+            yield block, Tokens(block["text"], layout.value)
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     def merged(tallies: list[pa.StructArray]) -> Columns:
         words, counts = pa.concat_arrays(tallies).flatten()
@@ -184,7 +181,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return numbered.dictionary, np.bincount(numbered.indices, counts).astype(np.int64)
 
     held, n_texts = [], 0
-    for batch in text_slices(batches, _SLICE_BYTES):
+    for batch in text_slices(batches, _BLOCK_BYTES):
         if sum(map(len, held)) > _WORDS_IN_MEMORY:
             yield merged(held)
             held = []
@@ -192,69 +189,121 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         n_texts += len(batch)
     if n_texts:
         yield merged(held)
-        yield [_END], [n_texts]
-
-
-def _cutoff(counts: DataFrame, n_words: int) -> int:
-    """The lowest count that no more than ``n_words`` words exceed."""
-    spectrum = counts.groupBy("n").count().orderBy(F.desc("n")).limit(n_words + 1).toArrow()
-    beyond = np.cumsum(spectrum["count"].to_numpy()) > n_words
-    return int(spectrum["n"].to_numpy()[beyond].max(initial=0))
-
-
-def _hash_words(words: pa.Array) -> np.ndarray:
-    spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(words))
-
-
-def _rare_ids(hashes: np.ndarray) -> np.ndarray:
-    return (hashes % _RARE_IDS).astype(np.int32)
-
+        yield [END], [n_texts]
+
+
+def _layout(counts: DataFrame, shard_tokens: int) -> tuple[Layout, int]:
+    """The layout and the number of tokens. The square root of the words get a slot of their own."""
+    per_shard = ceil(shard_tokens / 4)
+    n_tokens, n_words, n_spread = counts.selectExpr(
+        "coalesce(sum(n), 0)", "count(*)", f"count_if(n > {per_shard})"
+    ).first()
+    n_classes = max(int((2 * min(n_words**0.5, _MOST_LISTED)) ** 0.5), _FEWEST_CLASSES)
+    n_slots, n_shards = n_classes**2, n_tokens // shard_tokens + 1
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return ((hash_words(batch["word"]).view(np.int64), batch["n"]) for batch in batches)
+
+    n_listed = min(max(n_slots // 2, n_spread), _MOST_LISTED)
+    frequent = counts.orderBy(F.desc("n"), "word").limit(n_listed)
+    listed = per_partition(frequent, hashed, "hash long, n long").toArrow()
+    hashes, uses = listed["hash"].to_numpy().view(np.uint64), listed["n"].to_numpy()
+    order = np.argsort(hashes)
+    ranks = np.argsort(np.argsort(-uses[order], kind="stable"))
+    spreads = np.minimum((uses[order] - 1) // per_shard + 1, n_shards)
+    return Layout(n_slots, n_shards, hashes[order], ranks, spreads), n_tokens
+
+
+def _slot_masses(words: DataFrame, n_slots: int) -> np.ndarray:
+    """The smoothed count behind each slot. The unknown word may hash to any of the shared ones."""
+    found = aggregate(words, ["slot"], f"sum(n) + {SMOOTHING}D * count(*) AS mass").toArrow()
+    masses = np.zeros(n_slots)
+    masses[found["slot"].to_numpy()] = found["mass"].to_numpy()
+    masses[n_slots // 2 :] += SMOOTHING / (n_slots - n_slots // 2)
+    return masses
+
+
+def _replicas(texts: DataFrame, layout: Broadcast, shard_tokens: int) -> Replicas:
+    """Measure what the texts have for each shard, and split those that get far more than usual."""
+
+    def loads(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for _, tokens in _blocks(batches, layout):
+            yield pa.array(tokens.shards).value_counts().flatten()
+
+    measured = per_partition(texts.select("text"), loads, "shard long, n long")
+    needs = aggregate(measured, ["shard"], f"bigint(round(sum(n) / {shard_tokens})) AS needed")
+    split = needs.where("needed > 1").orderBy(F.desc("needed"), "shard").limit(_MOST_LISTED)
+    return Replicas(*(column.to_numpy() for column in split.toArrow().sort_by("shard")))
+
+
+def _replicated(shards: DataFrame, replicas: Replicas, n_shards: int) -> DataFrame:
+    split = zip(replicas.shards.tolist(), replicas.counts.tolist(), strict=True)
+    counts = local_frame(shards.sparkSession, split, "shard long, needed long")
+    return (
+        shards.join(counts, "shard", "left")
+        .selectExpr("*", "explode(sequence(0, coalesce(needed, 1) - 1)) AS replica")
+        .selectExpr(f"shard + {n_shards} * replica AS group", "word", "n", "weights")
+    )
 
-def _rare_masses(rare_counts: DataFrame) -> np.ndarray:
-    """The smoothed count behind each further id. An unknown word may hash to any of them."""
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            yield _rare_ids(_hash_words(batch["word"])), batch["n"]
-
-    tallies = per_partition(rare_counts, tally, "id int, n long")
-    found = aggregate(tallies, ["id"], f"sum(n) + {SMOOTHING}D * count(*) AS mass").toArrow()
-    masses = np.bincount(found["id"].to_numpy(), found["mass"].to_numpy(), _RARE_IDS)
-    return masses + SMOOTHING / _RARE_IDS
-
-
-def _chunks(texts: DataFrame, chunk_bytes: int, multiple: int = 1) -> DataFrame:
-    """Add a unique ``row`` and a ``chunk``. The number of chunks divides by ``multiple``."""
-    added = {"row": F.monotonically_increasing_id(), "size": F.octet_length("text") + 1}
-    rows = stage(texts.withColumns(added))
-    size = rows.selectExpr("coalesce(sum(size), 0)").first()[0]
-    n_chunks = (size // (chunk_bytes * multiple) + 1) * multiple
-    return rows.drop("size").withColumn("chunk", F.pmod(F.xxhash64("row"), F.lit(n_chunks)))
-
-
-def _keys_used(lexicon: Broadcast, chunk: pa.Table) -> np.ndarray:
-    _, keys, _, _ = lexicon.value.number(chunk["text"].combine_chunks())
-    keys = np.sort(keys, axis=None)
-    return keys[np.append(True, keys[1:] != keys[:-1])]
-
-
-def _learn(chunks: DataFrame, shared: Broadcast, weights: WeightTable) -> WeightTable:
-    """The weights after every chunk has learned from the current ones."""
-    n_shards = weights.n_shards
-
-    def kernel(chunk: pa.Table, load: Callable[[np.ndarray], None]) -> Columns:
-        lexicon = shared.value
-        ids, keys, _, _ = lexicon.number(chunk.sort_by("row")["text"].combine_chunks())
-        keys, rows = np.unique(keys, return_inverse=True)
-        local, uses = MaxEnt(lexicon.slot_masses, len(keys)), np.zeros(len(keys), np.float32)
-        load(local.weights)
-        flat = local.weights.reshape(-1)
-        known = np.flatnonzero(flat != 0)
-        start = flat[known]
-        local.learn(rows, lexicon.slots[ids], uses, np.random.default_rng(len(ids)))
-        flat[known] -= start
-        return as_changes(keys, uses, local.weights, n_shards)
-
-    keys_of = partial(_keys_used, shared)
-    return weights.changed_by(weights.per_chunk(chunks, keys_of, kernel, CHANGES))
+def _learn(
+    texts: DataFrame, layout: Broadcast, slot_masses: np.ndarray, shard_tokens: int, shard_rows: int
+) -> DataFrame:
+    """The ``weights`` of each ``shard``."""
+    replicas, n_shards = _replicas(texts, layout, shard_tokens), layout.value.n_shards
+    masses = texts.sparkSession.sparkContext.broadcast(slot_masses)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for block, tokens in _blocks(batches, layout):
+            yield tokens.parcels(replicas, block["lot"].to_numpy())[0]
+
+    def learn(parcels: pa.Table) -> Columns:
+        tokens, maxent = Delivery(parcels, layout.value), MaxEnt(masses.value, shard_rows)
+        tokens.shuffle()
+        for histories, slots in tokens.slabs():
+            maxent.learn(histories, slots)
+        replica, shard = divmod(parcels["group"][0].as_py(), n_shards)
+        return [shard], [replica], [maxent.stored()], [maxent.uses.tobytes()]
+
+    def merge(parts: pa.Table) -> Columns:
+        weights, uses = average(parts["weights"].to_pylist(), parts["uses"].to_pylist())
+        return [parts["shard"][0].as_py()], [parts["merged"][0].as_py()], [weights], [uses]
+
+    learned = _staged(per_group([per_partition(texts, send, PARCEL)], "group", learn, _WEIGHTS))
+    split = local_frame(texts.sparkSession, zip(replicas.shards.tolist()), "shard long")
+    parts, left = learned.join(split, "shard"), replicas.counts.max(initial=1)
+    while left > 1:
+        gathered = parts.selectExpr("*", f"replica div {_MERGED_AT_ONCE} AS merged")
+        keyed = gathered.selectExpr("*", f"shard + {n_shards} * merged AS group")
+        parts, left = stage(per_group([keyed], "group", merge, _WEIGHTS)), left / _MERGED_AT_ONCE
+    return learned.join(split, "shard", "left_anti").union(parts).select("shard", "weights")
+
+
+def _sums(parcels: pa.Table, layout: Layout, maxent: MaxEnt, vocabulary: pa.Table) -> pa.Array:
+    """The ``_SUMS`` of each parcel's texts.
+
+    Every word leads exactly one token, and the end leads the first. So a text's unigram score is
+    that of its leads, whose counts this shard has.
+    """
+    tokens = Delivery(parcels, layout)
+    found = pc.index_in(tokens.words, vocabulary["word"].combine_chunks())
+    counts = vocabulary["n"].take(found).fill_null(0).to_numpy()
+    sizes = pc.binary_length(parcels["owners"]).to_numpy() // 2
+    firsts = np.repeat(np.arange(len(parcels)) * _BLOCK_TEXTS, sizes)
+    numbered = pa.array(firsts + unblob(parcels["owners"], np.uint16)).dictionary_encode()
+    parcel, texts = np.divmod(numbered.dictionary.to_numpy(), _BLOCK_TEXTS)
+
+    sums, owners = np.empty(len(texts), _SUMS), numbered.indices.to_numpy()
+    sums["text"] = texts
+    sums["n_known"] = np.bincount(owners, (counts > 0)[tokens.leads])
+    sums["gain"] = np.bincount(owners, np.log10(counts / SMOOTHING + 1)[tokens.leads])
+    lifts = np.concatenate([maxent.log_lifts(*slab) for slab in tokens.slabs()])
+    sums["lift"] = np.bincount(owners, lifts) / np.log(10)
+    return blobs(sums, parcel.searchsorted(np.arange(len(parcels) + 1)))
+
+
+def _add_up(block: pa.Table) -> Columns:
+    ids, lengths = (block[name].combine_chunks().flatten() for name in ("ids", "lengths"))
+    sums = unblob(block["sums"].drop_null(), _SUMS)
+    n_known, *scores = (np.bincount(sums["text"], sums[name]) for name in _SUMS.names[1:])
+    return ids, lengths, n_known.astype(np.int64), *scores

@@ -2,125 +2,121 @@
 
 After Goodman (ICASSP 2001) and Mikolov et al. (ASRU 2011). Words are binned by frequency into slots
 and slots into classes, and P(slot | history) = P(class | history) P(slot | class, history). Each
-softmax adds a row of weights per feature of the history to the unigram logits. A row is known by a
-64-bit hash, so every history has rows of its own, and rows of zeros are the unigram model.
+softmax adds a row of weights per feature of the history to the unigram logits. Features find their
+rows by hashing, and rows of zeros are the unigram model.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from math import isqrt
 
 import numpy as np
 
-BRANCHES = 64
-N_SLOTS = BRANCHES**2
+# How many words back each feature looks: the bigram, the trigram, and a trigram with a skip.
+FEATURES = ((1,), (1, 2), (1, 3))
 
-# How many words back each feature looks: the bigram, the trigram and a skip bigram.
-FEATURES = ((1,), (1, 2), (2,))
+# A stored weight is one signed byte of these steps, within which no exponential overflows.
+WEIGHT_STEP = 1 / 16
 
-# Within this bound no exponential overflows.
-MAX_WEIGHT = 15.0
 # A row's first step is one over this, as if it had been used so often before.
-PRIOR_USES = 20
-
-_BATCH = 4096
+_PRIOR_USES = 20
+_LEARNED_AT_ONCE, _SCORED_AT_ONCE = 4096, 1024
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def assign_slots(masses: np.ndarray) -> np.ndarray:
-    """Slots for words in falling order of mass: one each at first, then bins of equal mass."""
-    single = min(len(masses), N_SLOTS // 2)
-    rest = masses[single:]
-    bins = (np.cumsum(rest) - rest) / max(rest.sum(), 1e-300) * (N_SLOTS - single)
-    return np.concatenate([np.arange(single), single + bins.astype(np.int64)])
-
-
-def hash_histories(words: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """One row of hashes per feature. ``places`` keeps a history from crossing into another text."""
-    behind = {
-        back: np.where(places >= back, np.roll(words, back) + 1, 0).astype(np.uint64)
-        for back in set().union(*FEATURES)
-    }
-    hashes = np.empty((len(FEATURES), len(words)), np.uint64)
-    for number, feature in enumerate(FEATURES):
-        hashes[number] = number + 1 << 40
-        for back in feature:
-            hashes[number] = _mixed(hashes[number], behind[back])
-    return hashes
-
-
-def row_keys(histories: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    """The keys of the rows that the tokens use, by softmax, feature and token."""
-    return np.stack([histories, _mixed(histories, (slots // BRANCHES).astype(np.uint64))])
-
-
 class MaxEnt:
-    """The unigram distribution over slots and the ``n_rows`` rows of weights that some tokens use.
+    """One table of ``n_rows`` hashed rows, over the unigram masses of a square number of slots.
 
-    The ``token_rows`` that its methods take are row numbers, in the shape of :func:`row_keys`.
+    The ``histories`` that its methods take have a row of 64-bit codes for each word back.
     """
 
-    def __init__(self, slot_masses: np.ndarray, n_rows: int):
-        shares = (slot_masses / slot_masses.sum()).reshape(BRANCHES, BRANCHES)
+    def __init__(self, slot_masses: np.ndarray, n_rows: int, stored: bytes | None = None):
+        self.branches = isqrt(len(slot_masses))
+        shares = (slot_masses / slot_masses.sum()).reshape(self.branches, self.branches)
         class_shares = shares.sum(axis=1)
         self._class_shares = class_shares.astype(np.float32)
         self._slot_shares = (shares / np.maximum(class_shares, 1e-300)[:, None]).astype(np.float32)
         self._cumulative = np.append(0, np.cumsum(shares))
-        self.weights = np.zeros((n_rows, BRANCHES), np.float32)
-
-    def log_lifts(self, token_rows: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        self._random = np.random.default_rng(0)
+        self.uses = np.zeros(n_rows, np.float32)
+        self.weights = np.zeros((n_rows, self.branches), np.float32)
+        if stored:
+            self.weights += np.frombuffer(stored, np.int8).reshape(n_rows, -1)
+            self.weights *= WEIGHT_STEP
+
+    def stored(self) -> bytes:
+        return np.rint(self.weights / WEIGHT_STEP).clip(-127, 127).astype(np.int8).tobytes()
+
+    def rows(self, histories: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """The rows that tokens of these classes use, by softmax, feature and token."""
+        hashes = np.empty((len(FEATURES), len(classes)), np.uint64)
+        for number, feature in enumerate(FEATURES):
+            hashes[number] = number + 1 << 40
+            for back in feature:
+                hashes[number] = _mixed(hashes[number], histories[back - 1])
+        both = np.stack([hashes, _mixed(hashes, classes.astype(np.uint64))]) >> np.uint64(32)
+        return (both * np.uint64(len(self.weights)) >> np.uint64(32)).view(np.int64)
+
+    def log_lifts(self, histories: np.ndarray, slots: np.ndarray) -> np.ndarray:
         """ln P(slot | history) - ln P(slot) for each token, with both softmaxes summed in full."""
         lifts = np.zeros(len(slots))
-        for part, within, rows, outcomes in self._decisions(token_rows, slots):
+        for part, within, rows, outcomes in self._decisions(histories, slots, _SCORED_AT_ONCE):
             odds = self.weights.take(rows[0], axis=0)
             for row in rows[1:]:
                 odds += self.weights.take(row, axis=0)
             np.exp(odds, out=odds)
             if within is None:
-                total = odds @ self._class_shares
+                total = np.einsum("ij,j->i", odds, self._class_shares)
             else:
                 total = np.einsum("ij,ij->i", odds, self._slot_shares.take(within, axis=0))
             lifts[part] += np.log(odds[np.arange(len(odds)), outcomes] / total.astype(np.float64))
         return lifts
 
-    def learn(
-        self,
-        token_rows: np.ndarray,
-        slots: np.ndarray,
-        uses: np.ndarray,
-        random: np.random.Generator,
-    ) -> None:
+    def learn(self, histories: np.ndarray, slots: np.ndarray) -> None:
         """One pass of minibatch gradient ascent, which adds to the ``uses`` of each row.
 
         The gradient is that of a sampled softmax: the true outcome against one drawn from the
         unigram distribution. Its optimum is the full softmax's, and it touches two weights per
         feature. A row's steps shrink with its uses, and with its share of one minibatch.
         """
-        flat = self.weights.reshape(-1)
-        for _, within, rows, outcomes in self._decisions(token_rows, slots):
-            rivals = self._draw(within, random.random(len(outcomes)))
-            winners, losers = rows * BRANCHES + outcomes, rows * BRANCHES + rivals
+        flat, uses = self.weights.reshape(-1), self.uses
+        for _, within, rows, outcomes in self._decisions(histories, slots, _LEARNED_AT_ONCE):
+            rivals = self._draw(within, self._random.random(len(outcomes)))
+            winners, losers = rows * self.branches + outcomes, rows * self.branches + rivals
             margins = (flat.take(winners) - flat.take(losers)).sum(axis=0)
             earlier = uses.take(rows)
             np.add.at(uses, rows.ravel(), np.float32(1))
             now = uses.take(rows)
-            damping = np.sqrt(now + PRIOR_USES**2) + (now - earlier)
+            damping = np.sqrt(now + _PRIOR_USES**2) + (now - earlier)
             steps = ((1 - np.tanh(margins / 2)) / damping).ravel()
             np.add.at(flat, winners.ravel(), steps)
             np.add.at(flat, losers.ravel(), -steps)
 
-    def _decisions(self, token_rows: np.ndarray, slots: np.ndarray) -> Iterator[tuple]:
+    def _decisions(self, histories: np.ndarray, slots: np.ndarray, size: int) -> Iterator[tuple]:
         """Per minibatch and softmax: the tokens, their classes if known, the rows, the outcomes."""
-        for start in range(0, len(slots), _BATCH):
-            part = slice(start, start + _BATCH)
-            classes, members = np.divmod(slots[part], BRANCHES)
-            yield part, None, token_rows[0, :, part], classes
-            yield part, classes, token_rows[1, :, part], members
+        classes, members = np.divmod(slots, self.branches)
+        rows = self.rows(histories, classes)
+        for start in range(0, len(slots), size):
+            part = slice(start, start + size)
+            yield part, None, rows[0, :, part], classes[part]
+            yield part, classes[part], rows[1, :, part], members[part]
 
     def _draw(self, within: np.ndarray | None, uniform: np.ndarray) -> np.ndarray:
-        edges = self._cumulative[::BRANCHES]
+        edges = self._cumulative[:: self.branches]
         if within is None:
-            return (edges.searchsorted(uniform, "right") - 1) % BRANCHES
+            return (edges.searchsorted(uniform, "right") - 1) % self.branches
         points = edges[within] + uniform * np.diff(edges)[within]
-        return (self._cumulative.searchsorted(points, "right") - 1) % BRANCHES
+        return (self._cumulative.searchsorted(points, "right") - 1) % self.branches
+
+
+def average(tables: Sequence[bytes], uses: Sequence[bytes]) -> tuple[bytes, bytes]:
+    """Stored tables that learned from different tokens as one, each row weighted by its uses."""
+    counts = [np.frombuffer(own, np.float32).astype(float)[:, None] for own in uses]
+    weighted = sum(
+        np.frombuffer(table, np.int8).reshape(len(own), -1) * own
+        for table, own in zip(tables, counts, strict=True)
+    )
+    mean = np.rint(weighted / np.maximum(sum(counts), 1))
+    return mean.astype(np.int8).tobytes(), sum(counts).astype(np.float32).tobytes()
 
 
 def _mixed(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:

@@ -1,12 +1,16 @@
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from pacewright.llm import lm_scoring, maxent, queries, sql
+from pacewright.llm import lm_scoring, maxent, parcels, queries, sql
 from pacewright.sources.tables import table_path
 from tests.comparison import assert_same_rows, rows_of
-from tests.llm.support import ODD_TEXTS, documents, duck, prose, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, documents, duck, prose, with_clashing_columns, words_of
+
+SMALL_SHARDS = {"shard_tokens": 1000, "shard_rows": 512}
 
 
 def test_sample_matches_sql_and_beats_the_unigram_on_held_out_text(spark, sample_dir):
@@ -24,12 +28,70 @@ def test_odd_texts_and_clashing_columns(spark, tmp_path):
     assert_same_rows(rows, duck(sql.UNIGRAM_SCORES, documents=docs))
 
 
-def test_words_outside_the_lexicon_count_the_same(spark):
-    docs = documents(spark, [*map(prose, range(12)), prose(0)], [None, *range(11), None])
-    models = (lm_scoring.train(docs.limit(8), listed_words=n) for n in (5, 5000))
-    small, large = (rows_of(lm_scoring.score(docs, model).drop("score")) for model in models)
-    assert len(small) == 13
-    assert_same_rows(small, large)
+def plain_scores(texts, training, model):
+    """Log10 probabilities from the dense softmaxes over all slots, one token after the other."""
+    layout, counts = model.layout, Counter(word for t in training for word in [*words_of(t), ""])
+    stored = dict(model.shards.dropna(subset="weights").select("shard", "weights").collect())
+    tables = [
+        maxent.MaxEnt(model.slot_masses, model.shard_rows, stored.get(shard))
+        for shard in range(layout.n_shards)
+    ]
+    masses, scores = model.slot_masses.reshape(tables[0].branches, -1), []
+    for text in texts:
+        tokens, total = ["", "", "", *words_of(text), ""], 0
+        hashes = parcels.hash_words(pa.array(tokens))
+        slots, first_shards, spreads = layout.locate(hashes)
+        for at in range(3, len(tokens)):
+            step = (int(hashes[at - 2]) >> 8) % spreads[at - 1]
+            table = tables[(first_shards[at - 1] + step) % layout.n_shards]
+            own_class, member = divmod(slots[at], len(masses))
+            history = np.array([[hashes[at - 1]], [slots[at - 2]], [slots[at - 3]]], np.uint64)
+            rows = table.rows(history, np.array([own_class]))[:, :, 0]
+            odds = np.exp(table.weights[rows].sum(axis=1, dtype=float))
+            classes, members = masses.sum(axis=1) * odds[0], masses[own_class] * odds[1]
+            share = (counts[tokens[at]] + 0.1) / masses[own_class, member]
+            total += np.log10(classes[own_class] / sum(classes) * members[member] / sum(members))
+            total += np.log10(share)
+        scores.append(total)
+    return scores
+
+
+def hot_corpus():
+    """Half of the texts are copies, and most of all tokens are one word after itself."""
+    return [*map(prose, range(40)), *["again " * 500] * 40, *ODD_TEXTS]
+
+
+@pytest.fixture(scope="module")
+def sharded(spark):
+    return lm_scoring.train(documents(spark, hot_corpus()), **SMALL_SHARDS)
+
+
+def test_scores_match_a_plain_dense_model(spark, sharded):
+    texts = [prose(3), prose(3), prose(77), "again " * 3000, *ODD_TEXTS]
+    scored = lm_scoring.score(documents(spark, texts, [None] * len(texts)), sharded).collect()
+    expected = plain_scores(texts, hot_corpus(), sharded)
+    assert sorted(row.score for row in scored) == pytest.approx(sorted(expected), rel=1e-5)
+
+
+def test_the_model_does_not_depend_on_order_or_partitioning(spark, sharded):
+    shuffled = documents(spark, hot_corpus()).repartition(7).sortWithinPartitions("text")
+    again = lm_scoring.train(shuffled, **SMALL_SHARDS)
+    assert_same_rows(rows_of(again.shards), rows_of(sharded.shards))
+
+
+def test_a_larger_corpus_has_more_groups_and_not_larger_ones(spark, sharded):
+    texts = lm_scoring._texts(documents(spark, hot_corpus()), "doc_id", "text")
+    replicas = lm_scoring._replicas(texts, spark.sparkContext.broadcast(sharded.layout), 1000)
+    block = texts.toArrow().combine_chunks()
+    tokens = parcels.Tokens(block["text"].chunk(0), sharded.layout)
+    _, owners = tokens.parcels(replicas, block["lot"].to_numpy())
+    assert sharded.layout.n_shards == sharded.n_tokens // 1000 + 1 and max(replicas.counts) > 16
+    assert max(len(parcel) // 2 for parcel in owners.to_pylist()) <= 3000
+
+
+def test_a_larger_vocabulary_gets_more_slots(spark):
+    vocabularies = (spark.range(n).selectExpr("string(id) word", "1L n") for n in (9, 2_000_000))
+    assert [lm_scoring._layout(words, 2**22)[0].n_slots for words in vocabularies] == [32**2, 53**2]
 
 
 def test_word_order_is_learned_through_bigrams_and_skips(spark):
@@ -46,43 +108,16 @@ def test_word_order_is_learned_through_bigrams_and_skips(spark):
     assert usual.score > max(wrong_bigrams.score, wrong_skips.score) + 100
 
 
-def test_words_outside_the_lexicon_predict_and_are_predicted(spark):
-    model = lm_scoring.train(documents(spark, ["a b", "c d"] * 300), listed_words=0)
-    scored = lm_scoring.score(documents(spark, ["a b", "c b", "a d"]), model)
-    usual, wrong_history, wrong_word = scored.orderBy("doc_id").collect()
-    assert usual.score > max(wrong_history.score, wrong_word.score) + 0.1
-
-
-def test_unseen_histories_share_no_weights_with_seen_ones(spark):
-    model = lm_scoring.train(documents(spark, [prose(seed, 1000) for seed in range(60)]))
-    texts = [" ".join(f"new{n}" for n in range(length)) for length in (2, 500)]
-    short, long = lm_scoring.score(documents(spark, texts), model).orderBy("doc_id").collect()
-    assert long.score - long.base_score == pytest.approx(short.score - short.base_score, abs=1e-3)
-
-
-def test_scores_do_not_depend_on_the_number_of_shards(spark):
-    docs = documents(spark, [*map(prose, range(30)), "one"])
-    models = [lm_scoring.train(docs, chunk_bytes=4000, shard_tokens=n) for n in (100, 10**6)]
-    assert [model.weights.shards.count() for model in models] == [37, 1]
-    for texts in (["one"], [*map(prose, range(25, 35))]):
-        many, one = (rows_of(lm_scoring.score(documents(spark, texts), model)) for model in models)
-        assert_same_rows(many, one)
-
-
 def test_probabilities_sum_to_one_after_any_history():
     rng = np.random.default_rng(0)
-    masses = rng.random(maxent.N_SLOTS)
-    history = maxent.hash_histories(np.array([7, 3, 0]), np.arange(3))[:, -1:]
-    slots = np.arange(maxent.N_SLOTS)
-    keys = maxent.row_keys(history.repeat(maxent.N_SLOTS, axis=1), slots)
-    keys, rows = np.unique(keys, return_inverse=True)
-    model = maxent.MaxEnt(masses, len(keys))
-    model.weights += rng.normal(0, 3, model.weights.shape)
-    lifts = model.log_lifts(rows, slots)
+    masses, slots = rng.random(40**2), np.arange(40**2)
+    model = maxent.MaxEnt(masses, 500, rng.integers(-127, 128, 500 * 40, np.int8).tobytes())
+    lifts = model.log_lifts(np.array([[7], [3], [0]], np.uint64).repeat(len(slots), axis=1), slots)
     assert np.exp(lifts) @ masses / masses.sum() == pytest.approx(1, abs=1e-5)
 
 
 def test_no_documents(spark):
     model = lm_scoring.train(documents(spark, []))
     assert lm_scoring.score(documents(spark, []), model).isEmpty()
-    assert lm_scoring.score(documents(spark, ["new"]), model).first()[:4] == (0, 2, 0, 0)
+    unknown = lm_scoring.score(documents(spark, ["new"]), model).first()
+    assert unknown[:4] == pytest.approx((0, 2, 0, 0))
