@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from pacewright.llm.batches import Columns, per_partition, per_row, text_slices, whole_text
 from pacewright.llm.columns import with_fields
-from pacewright.llm.html_blocks import HEADINGS, TEXT_TAGS, Block, Element, Part, parse_page
+from pacewright.llm.html_blocks import HEADINGS, TEXT_TAGS, Block, Element, Naming, Part, parse_page
 from pacewright.llm.min_cut import source_side
 from pacewright.llm.optimize import minimize
 from pacewright.sources.folders import stage
@@ -26,6 +26,10 @@ from pacewright.sources.folders import stage
 _CAPACITY_UNIT = 100
 _FULL_LENGTH = 400
 _MAX_HOPS = 6
+_SHORTEST_LEAD = 60
+_CONTENT = (Part.ARTICLE, Part.MAIN, Part.NAMED_CONTENT)
+# How much prose under a doubtful name counts toward finding the main part.
+_DOUBTED_PROSE = 0.25
 _SENTENCE_ENDS = tuple(".!?…。\"”»")
 
 
@@ -38,22 +42,28 @@ class Features(NamedTuple):
     ends_sentence: float
     is_headline: float
     in_chrome: float
-    in_marked_content: float
+    named_as_chrome: float
+    doubtfully_named: float
+    in_topic_section: float
+    elsewhere_in_marked_content: float
     beside_marked_content: float
     in_densest_container: float
 
 
-# Set by hand for pages in general. ``fit_weights`` adapts them to pages with known main texts.
+# Fitted on made-up pages of many layouts. ``fit_weights`` adapts them to pages with known texts.
 WEIGHTS = Features(
-    bias=-3.0,
-    length=2.0,
-    link_share=-6.5,
-    ends_sentence=0.5,
-    is_headline=3.0,
-    in_chrome=-15.0,
-    in_marked_content=3.2,
-    beside_marked_content=-1.5,
-    in_densest_container=3.5,
+    bias=-6.91,
+    length=3.02,
+    link_share=-8.33,
+    ends_sentence=-0.42,
+    is_headline=12.37,
+    in_chrome=-15.03,
+    named_as_chrome=-15.06,
+    doubtfully_named=-13.52,
+    in_topic_section=19.2,
+    elsewhere_in_marked_content=11.45,
+    beside_marked_content=-3.76,
+    in_densest_container=13.27,
 )
 
 
@@ -66,7 +76,8 @@ def extract_main_text(
     references are decoded and white space within a block becomes one space, as does a single
     ``<br>``. A null or empty page, or one with no content, gives an empty text. Pages of any length
     and depth are read whole, broken markup as far as it goes, and a block whose label is a tie is
-    left out. Each row is treated by itself and keeps its columns, except those of the new names.
+    left out. Each row, repeated or not, is treated by itself and keeps its columns, except those of
+    the new names. No rows give no rows.
     """
 
     def kernel(part: pa.Array) -> Columns:
@@ -78,12 +89,18 @@ def extract_main_text(
 
 
 def fit_weights(
-    examples: DataFrame, *, passes: int = 20, html: str = "html", text: str = "text"
+    examples: DataFrame,
+    *,
+    prior: Features = WEIGHTS,
+    penalty: float = 1.0,
+    passes: int = 20,
+    html: str = "html",
+    text: str = "text",
 ) -> Features:
     """Train the block classifier on pages whose main ``text`` is known, by logistic regression.
 
-    A block is content if it is a line of that text. A squared penalty pulls the weights toward the
-    defaults, which stay as they are for features that the examples lack, or without examples.
+    A block is content if it is a line of that text. A squared ``penalty`` pulls the weights toward
+    the ``prior``, which holds for features that the examples lack, or without examples.
     """
 
     def labelled_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -108,8 +125,8 @@ def fit_weights(
         ]
         sums = (f"coalesce(sum({term}), 0D)" for term in terms)
         loss, *gradient = blocks.selectExpr("*", f"{odds} AS odds").selectExpr(*sums).first()
-        moved = weights - WEIGHTS
-        return loss + moved @ moved / 2, gradient + moved
+        moved = weights - prior
+        return loss + penalty * moved @ moved / 2, gradient + penalty * moved
 
     scales = np.full(len(WEIGHTS), 4 / (4 + blocks.count()))
     return Features(*minimize(objective, np.array(WEIGHTS), scales, passes).tolist())
@@ -128,8 +145,10 @@ def _features(blocks: list[Block], elements: list[Element]) -> Iterator[Features
     for block in blocks:
         prose[block.element] += len(block.text) * (1 - block.link_share)
     has_headline = _totals([element.tag == "h1" for element in elements], elements)
-    in_chrome = _in_chrome(elements, _totals(prose, elements), has_headline)
-    prose = [0 if chrome else own for own, chrome in zip(prose, in_chrome, strict=True)]
+    in_chrome, named = _in_chrome(elements), _named_as_chrome(elements, prose, has_headline)
+    prose = [0 if in_chrome[at] or named[at] else own for at, own in enumerate(prose)]
+    doubted, in_section = _doubtfully_named(blocks, elements, prose)
+    prose = [own * _DOUBTED_PROSE if doubted[at] else own for at, own in enumerate(prose)]
     marked = _in_marked_content(elements, prose)
     densest = _in_densest_container(elements, prose, has_headline, marked)
     any_marked = any(marked)
@@ -143,7 +162,10 @@ def _features(blocks: list[Block], elements: list[Element]) -> Iterator[Features
             block.text.endswith(_SENTENCE_ENDS),
             is_headline,
             in_chrome[at],
-            marked[at],
+            named[at],
+            doubted[at],
+            in_section[at] and (marked[at] or densest[at]),
+            marked[at] and not densest[at],
             any_marked and not marked[at] and not is_headline,
             densest[at],
         )
@@ -173,31 +195,60 @@ def _hops(elements: list[Element], one: int, other: int) -> int:
     return hops
 
 
-def _in_chrome(elements: list[Element], prose: list[float], has_headline: list[int]) -> list[bool]:
-    """Within navigation, adverts, comments and the like; ``prose`` includes all descendants.
+def _in_chrome(elements: list[Element]) -> list[bool]:
+    """Within what tags or roles mark as navigation and the like, but for an article's headings."""
+    in_content = _inherited([element.part in _CONTENT for element in elements], elements)
+    in_header = _inherited([element.part is Part.HEADER for element in elements], elements)
+    marked = _inherited([element.part is Part.CHROME for element in elements], elements)
+    return [
+        within or in_header[at] and not (in_content[at] and elements[at].tag in HEADINGS)
+        for at, within in enumerate(marked)
+    ]
 
-    A form or a name such as ``sidebar-left`` does not count if it wraps the page's main part. Nor
-    do the headings in an article's own header.
-    """
+
+def _named_as_chrome(
+    elements: list[Element], prose: list[float], has_headline: list[int]
+) -> list[bool]:
+    """A form or a name such as ``sidebar-left`` does not count if it wraps the page's main part."""
     has_main = _totals([element.part is Part.MAIN for element in elements], elements)
-    content = (Part.ARTICLE, Part.MAIN, Part.NAMED_CONTENT)
-    in_content = _inherited([element.part in content for element in elements], elements)
-    in_header = _inherited([element.part is Part.HEADER for element in elements], elements)
+    held = _totals(prose, elements)
     opens = [
-        element.part is Part.CHROME
-        or element.part is Part.NAMED_CHROME
-        and not (has_main[at] or has_headline[at] and 2 * prose[at] > prose[0])
+        element.naming is Naming.PLAIN
+        and not (has_main[at] or has_headline[at] and 2 * held[at] > held[0])
         for at, element in enumerate(elements)
     ]
-    return [
-        within or in_header[at] and not (in_content[at] and elements[at].tag in HEADINGS)
-        for at, within in enumerate(_inherited(opens, elements))
-    ]
+    return _inherited(opens, elements)
+
+
+def _doubtfully_named(
+    blocks: list[Block], elements: list[Element], prose: list[float]
+) -> tuple[list[bool], list[bool]]:
+    """Under a doubtful name, and whether it is then part of a section's own flow of text.
+
+    A name does not count on the element that holds the lead, the first paragraph after the
+    headline, if that element is also marked as content or has more prose than is above doubt.
+    """
+    opens = [element.naming is Naming.DOUBTFUL for element in elements]
+    if not any(opens):
+        return opens, opens
+    undoubted = sum(prose) - sumprod(_inherited(list(opens), elements), prose)
+    headline = next((n for n, b in enumerate(blocks) if elements[b.element].tag == "h1"), -1)
+    later = (block.element for block in blocks[headline + 1 :])
+    lead = next((at for at in later if prose[at] >= _SHORTEST_LEAD), None)
+    has_lead = _totals([at == lead for at in range(len(elements))], elements)
+    for at, held in enumerate(_totals(prose, elements)):
+        if has_lead[at] and (elements[at].part in _CONTENT or held > undoubted):
+            opens[at] = False
+    in_section = []
+    for at, element in enumerate(elements):
+        flows = element.tag in TEXT_TAGS and not opens[at] and in_section[element.parent]
+        in_section.append(flows or opens[at] and element.tag == "section")
+    return _inherited(opens, elements), in_section
 
 
 def _in_marked_content(elements: list[Element], prose: list[float]) -> list[bool]:
     """Within the most specific kind of content markup that holds a fair part of the prose."""
-    for part in (Part.ARTICLE, Part.MAIN, Part.NAMED_CONTENT):
+    for part in _CONTENT:
         within = _inherited([element.part is part for element in elements], elements)
         if 5 * sumprod(within, prose) > sum(prose):
             return within

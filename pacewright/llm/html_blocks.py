@@ -36,12 +36,20 @@ _CHROME_TAGS = frozenset("aside dialog footer menu nav".split())
 _CHROME_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
-_CHROME_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent"
-    " cookie cookies copyright disclaimer discussion foot footer gdpr login masthead menu modal nav"
-    " navbar navigation newsletter notice pager pagination popup promo recommended related replies"
-    " reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar"
-    " widget".split()
+_ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
+_CHROME_WORDS = _ADVERT_WORDS | frozenset(
+    "banner breadcrumb breadcrumbs comment comments foot footer login masthead menu modal nav"
+    " navbar navigation newsletter pager pagination popup replies sidebar signup subscribe toolbar"
+    " topbar widget".split()
+)
+# These name page furniture too, but as often the topic of a section.
+_AMBIGUOUS_WORDS = frozenset(
+    "consent cookie cookies copyright disclaimer discussion gdpr notice recommended related reply"
+    " share sharing side social".split()
+)
+_LAYOUT_WORDS = frozenset(
+    "area bar block body bottom box container item left links list right section slot top wrap"
+    " wrapper".split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -53,7 +61,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 
 class Part(Enum):
-    """What an element's markup says it is. Names are weaker evidence than tags and roles."""
+    """What an element's markup says it is."""
 
     PLAIN = auto()
     ARTICLE = auto()
@@ -61,7 +69,17 @@ class Part(Enum):
     NAMED_CONTENT = auto()
     HEADER = auto()
     CHROME = auto()
-    NAMED_CHROME = auto()
+
+
+class Naming(Enum):
+    """Whether an element's classes and id call it page furniture.
+
+    ``comment-list`` plainly does, whereas ``comments-open`` and ``related-work`` only may.
+    """
+
+    NONE = auto()
+    DOUBTFUL = auto()
+    PLAIN = auto()
 
 
 @dataclass(slots=True)
@@ -71,6 +89,7 @@ class Element:
     tag: str
     classes: str
     part: Part
+    naming: Naming
     parent: int
     depth: int
 
@@ -95,7 +114,7 @@ class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
-        self.elements = [Element("", "", Part.PLAIN, 0, 0)]
+        self.elements = [Element("", "", Part.PLAIN, Naming.NONE, 0, 0)]
         # Per open tag: its name, the block element in force, and whether text is unseen or a link.
         self._open = [("", 0, False, False)]
         self._n_open = Counter()
@@ -122,20 +141,24 @@ class _BlockParser(HTMLParser):
         _, element, unseen, in_link = self._open[-1]
         given = {name: value or "" for name, value in attrs}
         unseen = unseen or tag in _UNSEEN_TAGS or bool(given) and _is_hidden(given)
-        if tag in _BLOCK_TAGS:
+        classes = given.get("class", "")
+        names = f"{classes} {given.get('id', '')}"
+        part, naming = _describe(tag, given.get("role", ""), names)
+        if tag in _BLOCK_TAGS or naming is not Naming.NONE and self._is_between_texts():
             self.end_block()
-            classes = given.get("class", "")
-            part = _part(tag, given.get("role", ""), f"{classes} {given.get('id', '')}")
             depth = self.elements[element].depth + 1
-            self.elements.append(Element(tag, classes, part, element, depth))
+            self.elements.append(Element(tag, classes, part, naming, element, depth))
             element = len(self.elements) - 1
+        elif naming is Naming.PLAIN and _words(names) & _ADVERT_WORDS:
+            # As a block of its own it would cut the sentence around it in two.
+            unseen = True
         self._open.append((tag, element, unseen, in_link or tag == "a" and "href" in given))
         self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         closed = None if self._n_open[tag] else tag
         while closed != tag:
-            if self._open[-1][0] in _BLOCK_TAGS:
+            if self._open[-1][1] != self._open[-2][1]:
                 self.end_block()
             closed = self._open.pop()[0]
             self._n_open[closed] -= 1
@@ -156,23 +179,35 @@ class _BlockParser(HTMLParser):
             self.blocks.append(Block(text, self._open[-1][1], min(self._link_chars / len(text), 1)))
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
+    def _is_between_texts(self) -> bool:
+        inside = self.elements[self._open[-1][1]].tag
+        return inside not in TEXT_TAGS and not any(map(str.strip, reversed(self._pieces)))
+
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
 
 
+def _words(names: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(names)}
+
+
 @lru_cache(4096)
-def _part(tag: str, role: str, names: str) -> Part:
-    names = "" if tag in HEADINGS else _QUALIFIER.sub("", names)
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
+def _describe(tag: str, role: str, names: str) -> tuple[Part, Naming]:
+    spelled = [] if tag in HEADINGS else [_words(n) for n in _QUALIFIER.sub("", names).split()]
+    telling = _CHROME_WORDS | _AMBIGUOUS_WORDS
+    suspects = [words - _LAYOUT_WORDS for words in spelled if words & telling]
+    is_content = any(words & _CONTENT_WORDS and not words & telling for words in spelled)
+    is_plain = any(w <= telling and (len(w) > 1 or w <= _CHROME_WORDS) for w in suspects)
     if tag in _CHROME_TAGS or role in _CHROME_ROLES:
-        return Part.CHROME
+        return Part.CHROME, Naming.NONE
     if "main" in (tag, role):
-        return Part.MAIN
-    if tag == "form" or words & _CHROME_WORDS:
-        return Part.NAMED_CHROME
+        return Part.MAIN, Naming.NONE
+    if tag == "form" or is_plain and not is_content:
+        return Part.PLAIN, Naming.PLAIN
+    naming = Naming.DOUBTFUL if suspects else Naming.NONE
     if "article" in (tag, role):
-        return Part.ARTICLE
-    if tag == "header" or "header" in words:
-        return Part.HEADER
-    return Part.NAMED_CONTENT if words & _CONTENT_WORDS else Part.PLAIN
+        return Part.ARTICLE, naming
+    if tag == "header" or any("header" in words for words in spelled):
+        return Part.HEADER, naming
+    return Part.NAMED_CONTENT if is_content else Part.PLAIN, naming

@@ -12,11 +12,13 @@ from hypothesis import strategies as st
 from pacewright.llm import queries
 from pacewright.llm.extraction import WEIGHTS, extract_main_text, fit_weights, main_text
 from pacewright.llm.min_cut import source_side
+from tests.llm.layouts import UNSEEN, made_up_page
 from tests.llm.support import prose, with_clashing_columns
 from tests.made_up import frame
 
 ONE, TWO, OTHER = prose(1, 48), prose(2, 36), prose(3, 24)
-ARTICLE = f"<h1>Title</h1><p>{ONE}</p><p>Short</p><p>{TWO}</p>"
+BODY = f"<p>{ONE}</p><p>Short</p><p>{TWO}</p>"
+ARTICLE = f"<h1>Title</h1>{BODY}"
 MENU = "<ul>" + '<li><a href="/x">Elsewhere</a>' * 6 + "</ul>"
 COMMENTS = f"<div><b>Reader</b><p>{prose(4, 96)}</p></div>" * 4
 FRAGMENTS = [
@@ -41,6 +43,16 @@ LAYOUTS = {
     "line breaks": f"<div>{MENU}</div><div><h1>Title</h1>{ONE}<br><br>Short<br> <br/>{TWO}</div>",
     "qualified": f'<article class="tag-cookies">{ARTICLE}</article><div id="replies">{COMMENTS}',
     "bare": ARTICLE,
+    "in two boxes": f'<article><h1>Title</h1><div class="a"><p>{ONE}<p>Short</div><div><p>{TWO}',
+    "state in a name": f'<h1>Title</h1><article class="post share-enabled">{BODY}</article>',
+    "state in a plain name": f'<h1>Title</h1><div class="entry-content comments-open">{BODY}</div>'
+    f'<div id="comments">{COMMENTS}</div>',
+    "topics as ids": f'<article><h1>Title</h1><p>{ONE}</p><section id="related-work"><h2>Short</h2>'
+    f'</section><section id="discussion"><p>{TWO}</p></section></article>',
+    "readers' discussion": f'<article>{ARTICLE}<section id="discussion">{COMMENTS}</article>',
+    "inline adverts": f'<article><h1>Title</h1><p>{ONE}</p><span class="ad">{OTHER}</span>'
+    f'<p>Sh<b class="ad">Buy</b>ort</p><ins class="advert">{OTHER}</ins><p>{TWO}</p></article>',
+    "inline names": f'<h1>Title</h1><p>{ONE}<pre><span class="comment">Short</span></pre><p>{TWO}',
 }
 
 
@@ -49,6 +61,15 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<html><body>{LAYOUTS[layout]}").split("\n") == ["Title", ONE, "Short", TWO]
 
 
+def test_the_default_weights_are_fitted_and_hold_for_unseen_markup(spark):
+    examples = frame(spark, "html string, text string", map(made_up_page, range(400)))
+    nothing = WEIGHTS._make([0] * len(WEIGHTS))
+    refitted = fit_weights(examples, prior=nothing, penalty=0.01, passes=6)
+    assert refitted == pytest.approx(WEIGHTS, abs=0.1)
+    unseen = [made_up_page(seed, UNSEEN) for seed in range(1000, 1300)]
+    assert sum(main_text(page) == text for page, text in unseen) >= 0.95 * len(unseen)
+
+
 def test_sample_pages_give_their_articles(spark, sample_dir):
     expected = []
     for page_id, url, page in queries.read_corpus(spark, sample_dir, "pages").collect():
