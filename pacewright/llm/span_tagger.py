@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pacewright.llm.batches import Columns, per_partition, records, text_slices
 from pacewright.llm.crf import Posterior
@@ -107,9 +106,7 @@ class SpanTagger:
         return Posterior(scores, coupling, tokens.is_first).marginals
 
 
-def fit_tagger(
-    examples: DataFrame, *, max_features: int = 20_000, penalty: float = 0.3, passes: int = 14
-) -> SpanTagger:
+def fit_tagger(examples: DataFrame, *, penalty: float = 0.3, passes: int = 14) -> SpanTagger:
     """Maximize the penalized likelihood of the labelled ``spans`` of each non-null ``text``.
 
     Spans have a ``start`` and an ``end`` in code points, and label the words that they overlap.
@@ -118,7 +115,7 @@ def fit_tagger(
     examples = examples.select("text", "spans")
     seen = per_partition(examples.where("size(spans) > 0"), _tagged_features, "feature string")
     counted = aggregate(seen, ["feature"], "count(*) AS n").where("n > 1")
-    chosen = counted.orderBy(F.desc("n"), "feature").limit(max_features).toArrow()
+    chosen = counted.toArrow().sort_by([("n", "descending"), ("feature", "ascending")])
     features, uses = chosen["feature"].combine_chunks(), chosen["n"].to_numpy()
     start = np.append(np.zeros(len(features)), [_UNTRAINED_BIAS, 0])
     if not len(features):

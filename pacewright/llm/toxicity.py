@@ -33,7 +33,6 @@ _N_PEAKS = len(_PRIOR) - 1
 # A cue multiplies a document's odds by this much, with this log-likelihood ratio against chance.
 _CUE_ODDS = 20
 _CUE_EVIDENCE = 10
-_MAX_CUES = 20_000
 
 
 @dataclass(frozen=True)
@@ -59,6 +58,7 @@ def fit(
 ) -> ToxicityModel:
     """Learn from the texts of ``max_examples`` labelled documents at most, chosen by id hash.
 
+    That is the only bound: every cue and feature that those texts give is kept.
     Labels other than 0 and 1 are ignored, and of contradicting ones 1 holds. Without examples, or
     without a word that sets the toxic ones apart, all texts get about the same, low score.
     """
@@ -108,7 +108,8 @@ def score(
 
     ``spans`` has the code-point offsets of the offending words, with their probability.
     ``predicted`` is 1 from the threshold up, a tie included. Only the text is an input, and all of
-    it. A null or empty text has no spans and the lowest score. Each row is scored by itself.
+    it. A null or empty text has no spans and the lowest score. Each row is scored by itself, so
+    repeated rows tie, and no rows give no rows.
     """
     scored = with_fields(docs, _judgement(docs, model, text))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -194,8 +195,7 @@ def _find_cues(examples: DataFrame) -> pa.StringArray:
     cues = counts.withColumn("evidence", F.expr(evidence)).where(
         f"toxic >= clean * {_CUE_ODDS * chance / (1 - chance)}D AND evidence >= {_CUE_EVIDENCE}"
     )
-    strongest = cues.orderBy(F.desc("evidence"), "feature").limit(_MAX_CUES)
-    return strongest.toArrow()["feature"].combine_chunks()
+    return cues.select("feature").toArrow()["feature"].combine_chunks()
 
 
 def _limited(pairs: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:

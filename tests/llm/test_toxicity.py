@@ -1,7 +1,8 @@
 """The insults in these tests are invented words, planted in invented prose."""
 
 import random
-from itertools import product
+import re
+from itertools import batched, product
 from pathlib import Path
 
 import numpy as np
@@ -48,6 +49,32 @@ def test_forward_backward_equals_enumeration():
     assert posterior.expected_pairs() == pytest.approx(weights @ pairs / weights.sum())
 
 
+def plain_score(text, model):
+    """The document score from all labellings of a short text, with its features spelled out."""
+    *weights, bias, coupling = model.tagger.parameters
+    known = dict(zip(model.tagger.features.to_pylist(), weights, strict=True))
+    words, scores = re.findall(r"[^\W_]+", text.lower()), []
+    for at, word in enumerate(words):
+        features = [word, *(f"{word[:n]}*" for n in (4, 5, 6) if len(word) >= n)]
+        features += [f"{word[:-n]}~" for n in (1, 2, 3, 4) if len(word) >= n + 3]
+        features += [f"*{word[-4:]}"] * (len(word) >= 4)
+        features += [f"{before} _" for before in words[:at][-1:]]
+        features += [f"_ {after}" for after in words[at + 1 : at + 2]]
+        scores.append(bias + sum(known.get(feature, 0) for feature in features))
+    labellings = np.array(list(product([0, 1], repeat=len(words))))
+    odds = np.exp(labellings @ scores + coupling * (labellings[:, 1:] * labellings[:, :-1]).sum(1))
+    marginals = [p for p in odds @ labellings / odds.sum() if p > 0.01]
+    peaks = sorted([*marginals, 0, 0, 0], reverse=True)[:3]
+    return 1 / (1 + np.exp(-model.coefficients @ [1, *peaks]))
+
+
+def test_document_scores_equal_enumeration(spark, model):
+    texts = ["", "Blörk!", "grexam grexot blörk grexlim"]
+    texts += [" ".join(part) for n in (1, 90) for part in batched(insulting(n).split(), 10)]
+    for row in toxicity.score(documents(spark, texts), model).collect():
+        assert row.score == pytest.approx(plain_score(row.text, model))
+
+
 def test_spans_give_code_point_offsets_anywhere_in_a_long_text(spark, model):
     text = f"\U0001f600 é {prose(7, 30_000)} “BLÖRK” and—grexhead, grexling."
     row = toxicity.score(documents(spark, [text]), model).first()
@@ -81,7 +108,9 @@ def test_held_out_labels_are_predicted_and_never_read(spark, sample_dir, tmp_pat
     data_dir = str(Path(sample_dir).with_name("sf0.01"))
     scored = queries.toxicity_scores(spark, data_dir)
     labelled = scored.join(queries.read_corpus(spark, data_dir, "labels"), "doc_id")
-    assert labelled.where("held_out").selectExpr("avg(int(predicted = toxic))").first()[0] > 0.93
+    rates = labelled.where("held_out").groupBy("toxic").avg("predicted")
+    (_, false_alarms), (_, recall) = sorted(rates.collect())
+    assert recall >= 0.7 and false_alarms <= 0.01
 
     flipped = labelled.select("doc_id", F.expr("if(held_out, 1 - toxic, toxic) AS toxic"))
     flipped.write.parquet(table_path(tmp_path, "labels"))
