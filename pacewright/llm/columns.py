@@ -41,6 +41,12 @@ def document_key(id_column: str, text: str) -> Column:
     return F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("digest"))
 
 
+def row_identity(rows: DataFrame) -> str:
+    """All columns that can be hashed, by which a retried task deals rows out as the first did."""
+    hashable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    return ", ".join(hashable)
+
+
 def let(result: str, **values: str) -> str:
     """``result`` over named values, each evaluated once and free to use those before it.
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacewright.llm.columns import SPACED_TEXT, Carried, let
+from pacewright.llm.columns import SPACED_TEXT, Carried, let, row_identity
 from pacewright.operators.frames import aggregate, with_evaluated
 from pacewright.operators.skew import Lookup
 from pacewright.sources.folders import stage
@@ -32,6 +32,10 @@ _OTHER_LETTERS, _PLAIN_LETTERS = 2, len(_RARER_CLASSES)
 _N_COMMON = 20
 _COMMON_BYTES = 4
 _FIRST_NON_LATIN = "\u0370"
+_IS_SHORT = (
+    "octet_length(word) BETWEEN 1 AND "
+    f"if(word < '{_FIRST_NON_LATIN}', {_COMMON_BYTES}, {2 * _COMMON_BYTES})"
+)
 
 _WINDOW_WORDS = 8
 
@@ -42,8 +46,9 @@ class Limits:
 
     A short text strays from its language by chance, by a divergence that falls with its length.
     The squared distance may therefore exceed the squared limit by ``slack / length``, and a
-    histogram of fewer than ``min_*_sample`` characters or words is not judged at all. A language
-    has a reference of its own once it has ``min_reference_docs`` different, plausible documents.
+    histogram of fewer than ``min_*_sample`` characters or words is not judged at all. A language's
+    reference is the mean of its different, plausible documents and of ``pooled_docs`` more that are
+    average for all languages, so a rare language leans on the others without any step.
     """
 
     min_words: int = 20
@@ -54,7 +59,7 @@ class Limits:
     word_distance: float = 0.30
     word_slack: float = 4.5
     min_word_sample: int = 30
-    min_reference_docs: int = 10
+    pooled_docs: float = 5.0
 
 
 def assess(
@@ -73,11 +78,11 @@ def assess(
     ``base_failed`` marks too few words or too many repeated ones. ``kept`` also requires both
     distances to be within their limits; a value exactly at a limit passes.
 
-    A null text is empty: it counts zeros, has null distances and fails. A language that is null or
-    has no reference is held against the pooled character shares, whatever its script, and has no
-    word distance. Texts are measured whole. Null ids and repeated rows are returned like any other,
-    but the copies of a text count once in the references. Other columns are ignored, and no rows
-    give no rows.
+    A null text is empty: it counts zeros, has null distances and fails. A text without a language
+    is held against the pooled reference, whatever its script, with its own most frequent short
+    words as the common ones. Texts are measured whole. Null ids and repeated rows are returned like
+    any other, but the copies of a text count once in the references. Other columns are ignored, and
+    no rows give no rows.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(text, F.lit("")), lang)
     judged = _judged(rows.toDF("id", "text", "lang"), limits)
@@ -94,7 +99,7 @@ def drop_low_quality(
 
 def _judged(rows: DataFrame, limits: Limits) -> DataFrame:
     """Replace ``text`` by the results."""
-    counted = _common_words(rows).join(rows, ["lang"], "left")
+    counted = _common_words(rows).join(rows, ["lang"], "left", by=row_identity(rows))
     counted = counted.selectExpr(*rows.drop("text").columns, f"inline(array({_counts()}))")
     repetitive = f"100 * n_repeat_words > {limits.max_repeat_percent} * n_words"
     uses = f"array_append(uses, n_words - {_total('uses')})"
@@ -107,7 +112,7 @@ def _judged(rows: DataFrame, limits: Limits) -> DataFrame:
         )
     )
     compared = with_evaluated(
-        _with_references(measured, limits.min_reference_docs),
+        _with_references(measured, limits.pooled_docs),
         f"{_distance('char_shares', 'usual_chars')} AS char_distance",
         f"{_distance('word_shares', 'usual_words')} AS word_distance",
     )
@@ -121,44 +126,50 @@ def _judged(rows: DataFrame, limits: Limits) -> DataFrame:
 
 
 def _common_words(rows: DataFrame) -> Lookup:
-    """Each language's ``common`` words, and the bytes of the ``longest`` of them."""
+    """Each language's ``common`` words by falling count, and the bytes of the ``longest``."""
     words = rows.selectExpr("lang", f"explode(split({SPACED_TEXT}, ' ')) AS word")
-    longest = f"if(word < '{_FIRST_NON_LATIN}', {_COMMON_BYTES}, {2 * _COMMON_BYTES})"
-    short = words.where(f"octet_length(word) BETWEEN 1 AND {longest}")
+    short = words.where(f"lang IS NOT NULL AND {_IS_SHORT}")
     leading = (
         aggregate(short, ["lang", "word"], "count(*) AS n")
         .selectExpr("*", "row_number() OVER (PARTITION BY lang ORDER BY n DESC, word) AS rank")
         .where(f"rank <= {_N_COMMON}")
     )
-    common = "sort_array(collect_list(word)) AS common"
+    common = "sort_array(collect_list(struct(rank, word))).word AS common"
     return Lookup(aggregate(leading, ["lang"], common, "max(octet_length(word)) AS longest"))
 
 
-def _with_references(measured: DataFrame, min_docs: int) -> DataFrame:
-    """Add ``usual_chars`` and ``usual_words``. Neither plain junk nor copies can set the norm."""
+def _with_references(measured: DataFrame, pooled_docs: float) -> DataFrame:
+    """Add ``usual_chars`` and ``usual_words``. Neither plain junk nor copies can set the norm.
+
+    Common words are binned by their rank, so that the bins of all languages can be pooled.
+    """
     plausible = measured.where("NOT base_failed AND n_words > 0 AND 50 * n_symbols <= word_chars")
     examples = plausible.select("lang", "digest", "char_shares", "word_shares").distinct()
-    means = aggregate(
-        examples,
-        ["lang"],
-        "count(*) AS n_docs",
-        f"{_per_bin('avg(char_shares[{}])', _N_CLASSES)} AS usual_chars",
-        f"array_compact({_per_bin('avg(get(word_shares, {}))', _N_COMMON + 1)}) AS usual_words",
+    n_bins = {"char": _N_CLASSES, "word": _N_COMMON + 1}
+    means, pools = [], []
+    for kind, n in n_bins.items():
+        means.append(f"{_per_bin(f'avg({kind}_shares[{{}}])', n)} AS own_{kind}s")
+        pools.append(f"{_per_bin(f'sum(n_docs * own_{kind}s[{{}}]) / sum(n_docs)', n)} AS {kind}")
+    own = Lookup(aggregate(examples, ["lang"], "count(*) AS n_docs", *means), *pools)
+    joined = own.join(measured, ["lang"], "left").withColumns(
+        {f"pooled_{kind}s": F.lit(own.measured[kind]).cast("array<double>") for kind in n_bins}
     )
-    pooled = _per_bin("sum(n_docs * usual_chars[{}]) / sum(n_docs)", _N_CLASSES)
-    known = Lookup(means, f"if(sum(n_docs) >= {min_docs}, {pooled}, NULL) AS pooled")
-    own = known.narrowed("lang", "usual_chars", "usual_words", where=f"n_docs >= {min_docs}")
-    pooled_shares = F.lit(known.measured["pooled"]).cast("array<double>")
-    joined = own.join(measured, ["lang"], "left").withColumn("pooled", pooled_shares)
     # The pooled share of letters is divided between a-z and the others as the document divides it.
     usual, present = (
         f"({shares}[{_OTHER_LETTERS}] + {shares}[{_PLAIN_LETTERS}])"
-        for shares in ("pooled", "char_shares")
+        for shares in ("pooled_chars", "char_shares")
     )
     is_letters = f"i IN ({_OTHER_LETTERS}, {_PLAIN_LETTERS}) AND {present} > 0"
     share = f"if({is_letters}, {usual} * char_shares[i] / {present}, x)"
-    fallback = F.expr(f"transform(pooled, (x, i) -> {share})")
-    return joined.withColumn("usual_chars", F.coalesce("usual_chars", fallback))
+    pooled = {"chars": f"transform(pooled_chars, (x, i) -> {share})", "words": "pooled_words"}
+    shrunk = f"(x, own) -> x + coalesce((own - x) * n_docs / (n_docs + {pooled_docs}D), 0)"
+    return joined.selectExpr(
+        "*",
+        *(
+            f"zip_with({shares}, coalesce(own_{kind}, array()), {shrunk}) AS usual_{kind}"
+            for kind, shares in pooled.items()
+        ),
+    )
 
 
 def _counts() -> str:
@@ -169,6 +180,8 @@ def _counts() -> str:
     named = (f"length(regexp_replace(rarer, r'[^{members}]+', ''))" for members in _RARER_CLASSES)
     short = "filter(words, word -> octet_length(word) <= longest)"
     removed = "octet_length(padded) - octet_length(replace(padded, concat(' ', word, ' ')))"
+    listed = f"transform(common, word -> ({removed}) DIV (octet_length(word) + 2))"
+    uses = f"if(common IS NULL, {_own_word_counts()}, {listed})"
     return let(
         f"""struct(
             xxhash64(text) AS digest,
@@ -179,7 +192,7 @@ def _counts() -> str:
             bigint(size(lines) - size(array_distinct(lines))) AS n_dup_lines,
             {_repeated_words()} AS n_repeat_words,
             concat(named, array(n_plain, n_spaces, length(rarer) - {_total("named")})) AS classes,
-            transform(common, word -> ({removed}) DIV (octet_length(word) + 2)) AS uses)""",
+            slice(concat({uses}, array_repeat(0L, {_N_COMMON})), 1, {_N_COMMON}) AS uses)""",
         words=f"array_remove(split({SPACED_TEXT}, ' '), '')",
         lines=r"filter(split(text, '\n'), line -> line RLIKE r'\S')",
         rarer=r"regexp_replace(text, r'[a-z\s]+', '')",
@@ -190,6 +203,15 @@ def _counts() -> str:
     )
 
 
+def _own_word_counts() -> str:
+    """How often each of the short ``words`` occurs, by falling count."""
+    return let(
+        "sort_array(transform(ends, (end, i) -> end - coalesce(get(ends, i - 1), 0L)), false)",
+        own=f"sort_array(filter(words, word -> {_IS_SHORT}))",
+        ends="array_compact(transform(own, (x, i) -> if(x <=> get(own, i + 1), NULL, i + 1L)))",
+    )
+
+
 def _repeated_words() -> str:
     """How many ``words`` lie in a window that occurs more than once.
 

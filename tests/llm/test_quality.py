@@ -1,8 +1,11 @@
 """The junk in these tests is invented prose, corrupted on purpose."""
 
 import re
+import unicodedata
+from collections import Counter, defaultdict
 from math import log2, sqrt
 
+import numpy as np
 import pytest
 
 from pacewright.llm import quality, queries, sql
@@ -57,7 +60,7 @@ def test_a_rare_language_is_not_rejected_for_its_script(spark):
 
 
 def test_distances_are_jensen_shannon(spark):
-    limits = quality.Limits(min_words=1, min_reference_docs=2)
+    limits = quality.Limits(min_words=1)
     row = quality.assess(documents(spark, ["a", "1"]), limits).first()
     # Either text is all in one bin, and the reference is half in each.
     distance = sqrt((log2(4 / 3) + log2(2 / 3) / 2 + 1 / 2) / 2)
@@ -65,6 +68,57 @@ def test_distances_are_jensen_shannon(spark):
     assert row.kept
 
 
+def test_junk_is_judged_alike_however_many_documents_its_language_has(spark):
+    sizes = {"alone": 0, "nine": 8, "ten": 9, None: 3, "many": 20}
+    langs = [lang for lang, n in sizes.items() for _ in range(n)]
+    docs = documents(spark, CLEAN + JUNK[3:4] * len(sizes), lang=[*langs, *sizes])
+    assert [row.kept for row in sorted(quality.assess(docs).collect())] == [True] * 40 + [False] * 5
+
+
+def character_class(c):
+    kind = unicodedata.category(c)
+    tests = (
+        *(c in "#*$%&|<>", kind == "Lu", (kind in ("Ll", "Lo") or kind[0] == "M") and c > "z"),
+        *(kind[0] == "N", c in ".,;:!?'\"()-", "a" <= c <= "z", c in " \t\n\v\f\r", True),
+    )
+    return tests.index(True)
+
+
+def jensen_shannon(p, q):
+    terms = (x * log2(2 * x / (a + b)) for a, b in zip(p, q, strict=True) for x in (a, b) if x)
+    return sqrt(abs(sum(terms)) / 2)
+
+
+def test_distances_and_verdicts_match_plain_python(spark, sample_dir):
+    docs = queries.read_corpus(spark, sample_dir).selectExpr(
+        "doc_id", "text", "CASE doc_id % 20 WHEN 0 THEN NULL WHEN 1 THEN 'xx' ELSE lang END AS lang"
+    )
+    assessed, rows = {row.doc_id: row for row in quality.assess(docs).collect()}, docs.collect()
+    words = {row: re.findall(r"[^\x20\x09-\x0D]+", row.text) for row in rows}
+    short, shares, examples = defaultdict(Counter), {}, defaultdict(dict)
+    for row in rows:
+        short[row.lang or row].update(word for word in words[row] if len(word.encode()) <= 4)
+    for row in filter(words.get, rows):
+        counts, own, found = short[row.lang or row], Counter(words[row]), assessed[row.doc_id]
+        common = [own[word] for word in sorted(counts, key=lambda w: (-counts[w], w))] + [0] * 20
+        uses = np.array([*common[:20], own.total() - sum(common[:20])]) / own.total()
+        classes = np.bincount([*map(character_class, row.text)], minlength=8) / len(row.text)
+        shares[row] = np.concatenate([classes, uses])
+        if not found.base_failed and 50 * found.n_symbols <= found.word_chars:
+            examples[row.lang][row.text] = shares[row]
+    for row, own in shares.items():
+        pooled = np.mean([one for group in examples.values() for one in group.values()], axis=0)
+        if own[[2, 5]].any():
+            pooled[[2, 5]] = pooled[[2, 5]].sum() * own[[2, 5]] / own[[2, 5]].sum()
+        usual = np.mean([pooled] * 5 + [*examples[row.lang].values()] * bool(row.lang), axis=0)
+        by_chars, by_words = (jensen_shannon(own[at], usual[at]) for at in (np.s_[:8], np.s_[8:]))
+        found, n_chars, n_words = assessed[row.doc_id], len(row.text), len(words[row])
+        odd_chars = n_chars >= 80 and by_chars**2 > 0.17**2 + 24 / n_chars
+        odd_words = n_words >= 30 and by_words**2 > 0.3**2 + 4.5 / n_words
+        assert (found.char_distance, found.word_distance) == pytest.approx((by_chars, by_words))
+        assert found.kept == (not (found.base_failed or odd_chars or odd_words))
+
+
 def test_no_python_runs_on_the_executors(spark, monkeypatch, capsys):
     monkeypatch.setattr(quality, "stage", lambda rows: rows)
     quality.assess(documents(spark, CLEAN[:2])).explain()
