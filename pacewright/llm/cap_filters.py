@@ -14,6 +14,10 @@ import numpy as np
 
 from pacewright.llm.batches import runs
 
+SIGN_WORDS = 8
+
+_SIGN_DEVIATIONS = 4
+_COSINE_STEP = 0.1
 _FILTERS_PER_VECTOR = 1024
 # Few large blocks, since each further block multiplies the filters that a vector has to pass.
 _MAX_BITS_PER_BLOCK = 17
@@ -47,15 +51,35 @@ class CapCode:
         projection, words = _directions(self, units.shape[1])
         return _scores(units @ projection, words)
 
-    def height(self, length: int) -> float:
-        """The cosine with a filter's direction that a vector of this length has to reach."""
-        return _height(self, length)
+    def height(self, length: int, cosines: np.ndarray | None = None) -> float | np.ndarray:
+        """The cosine with a filter's direction that a vector of this length has to reach.
+
+        A vector whose partners may lie at lower ``cosines`` than the code's own gets wider caps.
+        Heights are concave in the cosine, so those between two measured ones err on the safe side.
+        """
+        if cosines is None:
+            return _height(self, length, self.cosine)
+        n_steps = ceil((self.cosine - cosines.min(initial=self.cosine)) / _COSINE_STEP)
+        measured = self.cosine - _COSINE_STEP * np.arange(n_steps, -1, -1)
+        return np.interp(cosines, measured, [_height(self, length, at) for at in measured])
 
     def nearest(self, units: np.ndarray) -> np.ndarray:
         """The best filter of each vector."""
         return self.n_words ** np.arange(self.n_blocks)[::-1] @ self.scores(units).argmax(axis=2)
 
-    def decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def signs(self, units: np.ndarray, cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's sides of random planes, and in how many a partner at its cosine may differ.
+
+        The sides are the bits of ``SIGN_WORDS`` numbers. One partner in 10,000 differs in more.
+        """
+        n_planes, parted = 64 * SIGN_WORDS, np.arccos(cosines) / np.pi
+        bits = np.packbits(units @ _planes(self.seed, units.shape[1]) > 0, axis=1)
+        most = n_planes * parted + _SIGN_DEVIATIONS * np.sqrt(n_planes * parted * (1 - parted))
+        return bits.view(np.int64), np.ceil(most).astype(np.int64)
+
+    def decode(
+        self, units: np.ndarray, cosines: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Every (vector, filter) that reaches the height, and each vector's best filter anyway.
 
         A vector's slack is what its best filter exceeds the height by. Block after block, a partial
@@ -63,7 +87,7 @@ class CapCode:
         """
         scores = self.scores(units)
         best = scores.max(axis=2)
-        slack = np.maximum(best.sum(axis=0, dtype=float) - self.height(units.shape[1]), 0)
+        slack = np.maximum(best.sum(axis=0, dtype=float) - self.height(units.shape[1], cosines), 0)
         owners, filters, left = np.arange(len(units)), np.zeros(len(units), np.int64), slack
         for own, top in zip(scores, best, strict=True):
             rows, words = np.nonzero(own >= (top - slack).astype(own.dtype)[:, None])
@@ -98,7 +122,12 @@ def _directions(code: CapCode, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 @lru_cache(8)
-def _height(code: CapCode, length: int) -> float:
+def _planes(seed: int, length: int) -> np.ndarray:
+    return np.random.default_rng([seed, length, 2]).standard_normal((length, 64 * SIGN_WORDS))
+
+
+@lru_cache(256)
+def _height(code: CapCode, length: int, cosine: float) -> float:
     """The greatest height that ``recall`` of random pairs at the cosine reach in a common filter.
 
     The code is randomly rotated, so any pair at that angle fares like these.
@@ -107,7 +136,7 @@ def _height(code: CapCode, length: int) -> float:
     random = np.random.default_rng([code.seed, length, 1])
     heights = []
     for first, noise in random.standard_normal((_TRIALS, 2, _PAIRS_PER_TRIAL, words[..., 0].size)):
-        second = code.cosine * first + sqrt(1 - code.cosine**2) * noise
+        second = cosine * first + sqrt(1 - cosine**2) * noise
         totals = np.zeros((2, len(first), 1))
         for pair in np.stack([_scores(first, words), _scores(second, words)], axis=1):
             promising = np.argpartition(-pair.sum(axis=0), _TRIAL_WORDS)[None, :, :_TRIAL_WORDS]

@@ -5,13 +5,17 @@ that all their members are surely linked. A clique passes every filter that a me
 cliques that meet in one, the triangle inequality mostly shows that all their members are linked or
 none. Only the others are compared vector by vector, in tiles that yield counts instead of pairs.
 
-Most meetings are by chance. A sketch of each centre, of one byte per coordinate and with a known
-error, rules those out, so that full vectors are shuffled only for the pairs that are close.
+The vectors of one label tend to share a direction, and would all pass the same filters. So what is
+decoded is each vector's offset from its label's mean, which leaves all distances as they are.
+
+Most meetings are by chance. The join itself drops nearly all of those by a few sign bits, and a
+sketch of each centre, of one byte per coordinate and with a known error, rules out the rest. Full
+vectors are shuffled only for the pairs that are close.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from math import acos
+from math import acos, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacewright.llm.batches import Columns, bounds_of, lists, per_partition, per_row
-from pacewright.llm.cap_filters import CapCode
+from pacewright.llm.cap_filters import SIGN_WORDS, CapCode
 from pacewright.llm.components import with_component_ids
 from pacewright.operators.frames import aggregate, with_evaluated
 from pacewright.operators.skew import Lookup, Shards
@@ -28,9 +32,14 @@ from pacewright.sources.folders import materialize, stage
 # Radians by which a bound has to clear the threshold, far above the rounding of an arc cosine.
 _MARGIN = 1e-6
 _SMALLEST_CROWD = 4
+# A label's mean is taken as if it had this many more vectors, all zero, so that few don't move it.
+_MEAN_DAMPING = 64
+_LOWEST_OFFSET_COSINE = 0.5
+_SIGNS = [f"signs{n}" for n in range(SIGN_WORDS)]
 _TILE_VECTORS = 256
 _CLIQUES_PER_SHARD = 1000
 _SCORES_IN_MEMORY = 2**21
+_UNIT = "transform(vector, x -> x / norm)"
 _SKETCH = "steps array<tinyint>, norm double, error double"
 
 
@@ -105,9 +114,8 @@ def _cliques(rows: DataFrame, code: CapCode) -> tuple[DataFrame, DataFrame, Data
             "nvl2(vector, xxhash64(label, size(vector), place.filter), NULL) AS home",
         )
     )
-    unit = "transform(vector, x -> x / norm)"
     crowded = Lookup(homed.groupBy("home").count().where(f"count >= {_SMALLEST_CROWD}"))
-    terms = crowded.join(homed, ["home"]).selectExpr("home", f"posexplode({unit}) AS (place, x)")
+    terms = crowded.join(homed, ["home"]).selectExpr("home", f"posexplode({_UNIT}) AS (place, x)")
     sums = aggregate(terms, ["home", "place"], "sum(x) AS x")
     means = aggregate(
         sums,
@@ -119,7 +127,7 @@ def _cliques(rows: DataFrame, code: CapCode) -> tuple[DataFrame, DataFrame, Data
         means.selectExpr("home", "transform(sums, x -> try_divide(x, sqrt(square))) AS centre")
     )
     measured = with_evaluated(
-        centres.join(homed, ["home"], "left"), f"{_angle(unit, 'centre')} AS angle"
+        centres.join(homed, ["home"], "left"), f"{_angle(_UNIT, 'centre')} AS angle"
     )
     is_core = f"angle < {acos(code.cosine) / 2 - _MARGIN}D"
     name = f"to_json(struct(label, home, if({is_core}, NULL, vector) AS vector))"
@@ -128,9 +136,10 @@ def _cliques(rows: DataFrame, code: CapCode) -> tuple[DataFrame, DataFrame, Data
         "id",
         "label",
         "vector",
+        "norm",
         f"nvl2(vector, unhex(sha1({name})), NULL) AS clique",
         f"if({is_core}, angle, 0) AS angle",
-        f"if({is_core}, centre, {unit}) AS centre",
+        f"if({is_core}, centre, {_UNIT}) AS centre",
     )
     sketch = per_row(rows.sparkSession, partial(_sketch, code=code), _SKETCH)(F.col("centre"))
     balls = aggregate(
@@ -149,6 +158,7 @@ def _cliques(rows: DataFrame, code: CapCode) -> tuple[DataFrame, DataFrame, Data
         "id",
         "label",
         "vector",
+        "norm",
         "nvl2(vector, coalesce(node, row), NULL) AS node",
         "coalesce(size, 1) AS size",
     )
@@ -156,30 +166,70 @@ def _cliques(rows: DataFrame, code: CapCode) -> tuple[DataFrame, DataFrame, Data
 
 
 def _meetings(members: DataFrame, code: CapCode) -> DataFrame:
-    """The pairs of cliques ``a`` < ``b`` that pass a common filter.
+    """The pairs of cliques ``a`` < ``b`` that pass a common filter and agree in enough signs.
 
     Most filters pass a single clique. Decoding is cheap, so it is done twice rather than stored:
     once to find the other filters, and once for the join.
     """
+    vectors = members.where("node IS NOT NULL").withColumn(
+        "space", F.expr("xxhash64(label, size(vector))")
+    )
+    centred = _means(vectors.where("row = node")).join(vectors, ["space"], by="row")
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for at, units, _ in _unit_blocks(batch["vector"], code):
-                owners, filters = code.decode(units)
-                yield batch["node"].take(at[owners]), batch["space"].take(at[owners]), filters
+    def passed(*screen: str) -> DataFrame:
+        return per_partition(
+            centred.select("node", "space", "size", "vector", "mean"),
+            partial(_decode, code=code, with_signs=bool(screen)),
+            ", ".join(f"{name} long" for name in ("node", "space", "filter", *screen)),
+        ).selectExpr("xxhash64(space, filter) AS cap", "node", *screen)
 
-    vectors = members.where("node IS NOT NULL").selectExpr(
-        "node", "vector", "xxhash64(label, size(vector)) AS space"
-    )
-    passed = per_partition(vectors, decode, "node long, space long, filter long")
-    passed = passed.selectExpr("xxhash64(space, filter) AS cap", "node")
-    caps = aggregate(passed, ["cap"], "min(node) < max(node) AS is_shared")
+    caps = aggregate(passed(), ["cap"], "min(node) < max(node) AS is_shared")
     shared = Lookup(caps.where("is_shared").select("cap"))
-    postings = materialize(shared.join(passed, ["cap"]).distinct())
+    postings = materialize(shared.join(passed(*_SIGNS, "leeway"), ["cap"], by="node").distinct())
+
     shards = Shards(postings, ["cap"], _CLIQUES_PER_SHARD)
-    dealt = shards.deal(postings, by="node").withColumnRenamed("node", "a")
-    met = dealt.join(shards.replicate(postings).withColumnRenamed("node", "b"), shards.keys)
-    return met.where("a < b").select("a", "b").distinct()
+    dealt, repeated = shards.deal(postings, by="node"), shards.replicate(postings)
+    met = dealt.alias("one").join(repeated.alias("other"), shards.keys)
+    differing = " + ".join(f"bit_count(one.{signs} ^ other.{signs})" for signs in _SIGNS)
+    alike = met.where(f"({differing} > least(one.leeway, other.leeway)) IS NOT TRUE")
+    return alike.selectExpr("one.node AS a", "other.node AS b").where("a < b").distinct()
+
+
+def _means(vectors: DataFrame) -> Lookup:
+    """The ``mean`` of each ``space``'s unit vectors."""
+    terms = vectors.selectExpr("space", f"posexplode({_UNIT}) AS (place, x)")
+    entries = aggregate(terms, ["space", "place"], f"sum(x) / (count(*) + {_MEAN_DAMPING}) AS x")
+    mean = "sort_array(collect_list(struct(place, float(x) AS x))).x AS mean"
+    return Lookup(aggregate(entries, ["space"], mean))
+
+
+def _decode(
+    batches: Iterator[pa.RecordBatch], code: CapCode, with_signs: bool
+) -> Iterator[Columns]:
+    """A row for each filter that a vector's offset passes, and on request its signs and leeway.
+
+    A link is a short distance, so the longer of two linked offsets bounds the angle between them.
+    If both are too short for a useful bound, the two also meet as they are, in filters below zero.
+    """
+    reach, lowest = sqrt(2 - 2 * code.cosine), min(_LOWEST_OFFSET_COSINE, code.cosine)
+    for batch in batches:
+        for at, units, _ in _unit_blocks(batch["vector"], code):
+            offsets = units - batch["mean"].take(at).flatten().to_numpy().reshape(units.shape)
+            lengths = np.linalg.norm(offsets, axis=1)
+            bounds = np.sqrt(1 - (reach / np.maximum(lengths, reach)) ** 2)
+            offsets[lengths < _MARGIN] = units[lengths < _MARGIN]
+            views = [(at, offsets, np.maximum(bounds, lowest), 0)]
+            if (central := bounds < lowest).any():
+                views.append((at[central], units[central], np.full(central.sum(), code.cosine), -1))
+            for rows, directions, cosines, mask in views:
+                owners, filters = code.decode(directions, cosines)
+                own, screen = batch.select(["node", "space", "size"]).take(rows[owners]), []
+                if with_signs:
+                    signs, leeway = code.signs(directions, cosines)
+                    # The members of a clique differ in their signs, so it meets without any.
+                    several = own["size"].to_numpy() > 1
+                    screen = [pa.array(x[owners], mask=several) for x in (*signs.T, leeway)]
+                yield own["node"], own["space"], filters ^ mask, *screen
 
 
 def _screened(pairs: DataFrame, cliques: DataFrame, limit: float) -> DataFrame:

@@ -1,9 +1,11 @@
 from itertools import product
 
 import numpy as np
+import pytest
 
 from pacewright.llm import embedding_dedup, queries
 from pacewright.llm.cap_filters import CapCode
+from pacewright.sources.folders import materialize
 from tests.llm.support import smallest_reachable, with_clashing_columns
 from tests.made_up import frame
 
@@ -42,6 +44,43 @@ def test_recall_at_the_threshold_and_no_link_below_it(spark):
     assert n_links.sum() / 2000 >= 0.96
 
 
+@pytest.mark.parametrize("typical_cosine", [0.5, 0.7])
+def test_candidates_grow_with_the_rows_where_all_share_a_direction(
+    spark, monkeypatch, typical_cosine
+):
+    rng, candidates, screened = np.random.default_rng(5), [], embedding_dedup._screened
+
+    def counted(pairs, *further):
+        pairs = materialize(pairs)
+        candidates.append(pairs.count())
+        return screened(pairs, *further)
+
+    monkeypatch.setattr(embedding_dedup, "_screened", counted)
+    for n in (500, 2000):
+        noise = rng.normal(size=(n, 64)) * np.sqrt((1 - typical_cosine) / 64)
+        base = unit(np.sqrt(typical_cosine / 64) + noise)
+        vectors = np.vstack([base, turned(rng, base[: n // 2], 0.93001)])
+        found, linked = found_and_true(spark, vectors, np.zeros(len(vectors), int))
+        assert sum(row.n_links for row in found) >= 0.96 * (linked.sum() - len(vectors))
+        assert candidates[-1] < len(vectors)
+    assert candidates[1] < 6 * candidates[0]
+
+
+def test_vectors_at_their_labels_mean_keep_their_links(spark):
+    rng = np.random.default_rng(6)
+    vectors = unit(1 + rng.choice([0, 0.2, 0.3, 0.4], (300, 1)) * rng.normal(size=(300, 64)))
+    found, linked = found_and_true(spark, vectors, np.zeros(300, int))
+    assert sum(row.n_links for row in found) >= 0.99 * (linked.sum() - 300)
+
+
+@pytest.mark.parametrize(("n_vectors", "length"), [(10**8, 64), (10**4, 768)])
+def test_recall_holds_with_three_blocks_and_for_projected_vectors(n_vectors, length):
+    rng, code = np.random.default_rng(7), CapCode.sized_for(n_vectors, 0.93, 0.98, 0)
+    base = unit(rng.normal(size=(400, length)))
+    ones, others = (set(zip(*code.decode(side))) for side in (base, turned(rng, base, 0.93)))
+    assert len({pair for pair, _ in ones & others}) >= 0.95 * len(base)
+
+
 def test_crowds_chains_and_labels_match_all_pairs(spark):
     rng = np.random.default_rng(2)
     centres = unit(rng.normal(size=(3, 64)))
