@@ -94,7 +94,7 @@ def encode(
     no ids. Texts and pre-tokens of any length are encoded whole, and of pairs with one rank the
     leftmost merges first. Each row is encoded by itself, repeated or not, and keeps its columns,
     except that the new ones replace any of their name. Which characters are letters follows the
-    Unicode version of the installed ``regex`` module.
+    Unicode version of the installed ``regex`` module. No rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 

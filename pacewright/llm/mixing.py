@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacewright.llm.columns import Carried, document_key
+from pacewright.llm.columns import Carried, document_key, row_identity
 from pacewright.llm.ranges import with_total_before
 from pacewright.operators.frames import aggregate
 from pacewright.operators.skew import Lookup
@@ -43,7 +43,9 @@ class Mix:
 
     Null is a source like any other. A source without a positive weight gives nothing, and of
     repeated weights the largest holds. Null and blank texts have size 0 and are left out. Repeated
-    rows all count, and are drawn together like one document. No rows give no rows.
+    rows all count, and are drawn together like one document. A very long text is taken whole or not
+    at all. Other columns are kept apart from the mix's own, whatever their names. No rows give no
+    rows.
     """
 
     def __init__(
@@ -89,7 +91,8 @@ class Mix:
     def documents(self) -> DataFrame:
         """The mix itself: each input row, with all its columns, as often as it is taken."""
         changed = Lookup(self._units.where("copies != 1").select("pool", "document", "copies"))
-        counted = changed.join(self._carried.rows, ["pool", "document"], "left")
+        rows = self._carried.rows
+        counted = changed.join(rows, ["pool", "document"], "left", by=row_identity(rows))
         copy = F.explode(F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1))))
         return self._carried.restore(counted.withColumn("copy", copy))
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from pacewright.llm.batches import Columns, per_partition, per_row, whole_text
-from pacewright.llm.columns import Carried, document_key
+from pacewright.llm.columns import Carried, document_key, row_identity
 from pacewright.llm.components import EDGES, stars, with_component_ids
 from pacewright.llm.words import flat_bytes, split_words
 from pacewright.operators.frames import aggregate
@@ -76,7 +76,7 @@ def drop_near_duplicates(
     counted = aggregate(grouped, ["document"], "any(document = survivor) AS stays", "count(*) AS n")
     affected = Lookup(counted.where("n > 1 OR NOT stays"), "count_if(stays) AS n_repeated")
     carried = Carried(docs, document=document_key(id_column, text))
-    marked = affected.join(carried.rows, ["document"], "left")
+    marked = affected.join(carried.rows, ["document"], "left", by=row_identity(carried.rows))
     kept = marked.where("stays IS NULL")
     if affected.measured["n_repeated"]:
         kept = kept.unionByName(marked.where("stays").dropDuplicates(["document"]))

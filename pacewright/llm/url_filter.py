@@ -38,7 +38,8 @@ def judge_urls(
     The host runs from the first ``://`` to ``/``, ``?`` or ``#``, any port included, with A-Z in
     lower case. A null URL or one without ``://`` has an empty host and path. A rule with a null
     path covers its whole host; one without a host or a known verdict is ignored. URLs may be of any
-    length, repeated pages are returned as often as they came, and other columns are ignored.
+    length, repeated pages are returned as often as they came, and other columns are ignored. No
+    pages give no rows, and no rules give every page the default.
     """
     if default not in VERDICTS:
         raise ValueError(f"the default verdict must be one of {VERDICTS}")

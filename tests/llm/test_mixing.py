@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from math import log1p
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,6 +41,38 @@ def assert_meets_targets(plan, docs):
     assert all(abs(taken[s] - target) <= largest[s] / 2 + 1e-6 for s, target in targets.items())
 
 
+def plain_draw(rows, uniform):
+    """The ids of one source's documents that the Pareto sample takes once more."""
+    gap, low, high = rows[0].target % rows[0].source_size, 0, 2
+    for _ in range(80):
+        level = (low + high) / 2
+        expected = sum(min(level * log1p(row.size), 1) * row.size for row in rows)
+        low, high = (level, high) if expected < gap else (low, level)
+
+    def rank(row):
+        chance, drawn = min(level * log1p(row.size), 1), uniform[row.doc_id]
+        return drawn * (1 - chance) / ((1 - drawn) * chance), row.doc_id
+
+    taken, overshooting = set(), None
+    for row in sorted(rows, key=rank):
+        if row.size <= gap:
+            taken, gap = taken | {row.doc_id}, gap - row.size
+        elif not overshooting:
+            overshooting = row.size - gap, taken | {row.doc_id}
+    return overshooting[1] if overshooting[0] < gap else taken
+
+
+def test_the_draw_matches_a_plain_pareto_sample(spark, sample_dir):
+    docs = queries.read_corpus(spark, sample_dir)
+    bits = docs.selectExpr("doc_id", "xxhash64(0, struct(doc_id, xxhash64(text)))").collect()
+    uniform = {doc_id: ((value % 2**64 >> 12) + 0.5) / 2**52 for doc_id, value in bits}
+    plan = queries.source_mix(spark, sample_dir).collect()
+    for source in {row.source for row in plan}:
+        own = [row for row in plan if row.source == source and row.size]
+        whole, drawn = own[0].target // own[0].source_size, plain_draw(own, uniform)
+        assert [row.copies for row in own] == [whole + (row.doc_id in drawn) for row in own]
+
+
 def test_sample_meets_its_targets(spark, sample_dir):
     plan = queries.source_mix(spark, sample_dir).collect()
     assert_meets_targets(plan, queries.read_corpus(spark, sample_dir))

@@ -33,21 +33,22 @@ def test_every_stage_takes_effect(spark, sample_dir, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("name", "n_rows"),
+    ("name", "ids"),
     [
-        ("quality_rules", 4),
-        ("toxicity", 12),
-        ("simhash_dedup", 9),
-        ("source_mix", 9),
-        ("bpe_encoding", 12),
+        ("quality_rules", [8, 8, None, 9]),
+        ("toxicity", [*range(8), 8, 8, None, 9]),
+        ("simhash_dedup", [0, *range(3, 8), 8, None, 9]),
+        ("source_mix", [*range(3, 8), 8, 8, None, 9]),
+        ("bpe_encoding", [*range(8), 8, 8, None, 9]),
     ],
 )
-def test_stages_take_odd_rows_and_no_rows(spark, sample_dir, name, n_rows):
+def test_stages_take_odd_rows_and_no_rows(spark, sample_dir, name, ids):
     texts = [*ODD_TEXTS, prose(1), prose(1), prose(2), prose(3, 20_000)]
     unknown = [None] * len(texts)
     docs = documents(spark, texts, [*range(8), 8, 8, None, 9], lang=unknown, source=unknown)
     docs, function = with_clashing_columns(docs), dict(corpus_pipeline.STAGES)[name]
     result = stage(function(spark, docs, sample_dir))
-    assert result.count() == n_rows
-    assert result.columns == docs.columns or name == corpus_pipeline.STAGES[-1][0]
+    assert Counter(row.doc_id for row in result.collect()) == Counter(ids)
+    if name != corpus_pipeline.STAGES[-1][0]:
+        assert result.columns == docs.columns and set(result.collect()) <= set(docs.collect())
     assert stage(function(spark, docs.limit(0), sample_dir)).isEmpty()
