@@ -16,30 +16,47 @@ from pacewright.sources.folders import stage
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, too short, repetitive or unlike their language."""
+    """Drop texts that are null, empty, too short, repetitive or unlike their language.
+
+    Very long texts are measured whole, a value exactly at a limit passes, and repeated rows share
+    their verdict. A null language is held against all languages pooled.
+    """
     return quality.drop_low_quality(docs)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a tagger, fitted on the folder's labelled texts, finds toxic. Null texts stay."""
+    """Drop what a tagger, fitted on the folder's labelled texts, finds toxic.
+
+    Null and empty texts stay, very long ones are tagged whole, a score exactly at the threshold
+    goes, and repeated rows share their verdict.
+    """
     return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group. Null and blank texts are one group."""
+    """Keep one row, with the smallest id, of each group of near duplicates.
+
+    Null and blank texts are one group, and very long ones are hashed whole. Rows that tie for the
+    id are ordered by the hash of their text, and of repeated rows one stays.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, radius=2)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat each row up to three times, or leave it out, so that the sources meet their weights.
 
-    Null is a source like any other, and texts without a word are left out.
+    Null is a source like any other, texts without a word are left out, and a very long one is taken
+    whole or not at all. Ties go by id and text, and repeated rows are drawn together.
     """
     return queries.weighted_mix(docs).documents()
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row its ``token_ids``, and digests of them and of their decoding. Null is empty."""
+    """Give each row its ``token_ids``, and digests of them and of their decoding.
+
+    A null or empty text has no ids, and a very long one is encoded whole. Of pairs with one rank
+    the leftmost merges first. Repeated rows stay repeated, and other columns are left out.
+    """
     encoded = bpe.encode(docs, queries.read_vocabulary(), round_trip=True)
     return queries.token_digests(encoded, "source", "token_ids")
 

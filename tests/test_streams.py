@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import datetime
+from functools import partialmethod
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,6 +15,7 @@ from pacewright.plans.inputs import read_pacing_inputs
 from pacewright.session import configured
 from pacewright.sources.partitioned import PartitionedTable
 from pacewright.sources.tables import read_table, table_path
+from pacewright.sources.warehouse import BucketedJournal
 from pacewright.state.models import ModelState
 from pacewright.streaming.monitors import ReachMonitor
 from tests.comparison import assert_same_rows, rows_of, stated
@@ -102,15 +104,16 @@ def test_equal_batches_write_equally_many_rows(spark, tmp_path, folder, monkeypa
         rows = [shared | {"user_id": n, "candidate_id": n, "sent_at": SENT} for n in users]
         arrive(frame(spark, source, rows), inputs, source)
 
-    write, written = PartitionedTable._write, []
+    written = []
 
-    def counted_write(*args):
+    def counted_write(table, write, *args):
         before = data_files(folder)
-        write(*args)
+        write(table, *args)
         added = (Path(folder.path, file) for file in data_files(folder) - before)
         written.append(sum(pq.read_metadata(file).num_rows for file in added))
 
-    monkeypatch.setattr(PartitionedTable, "_write", counted_write)
+    for kind, method in ((PartitionedTable, "_write"), (BucketedJournal, "add")):
+        monkeypatch.setattr(kind, method, partialmethod(counted_write, getattr(kind, method)))
     getattr(streams, name)(spark, inputs, batch_bytes=1, state_dir=folder.path)
     assert written == written[: len(written) // 10] * 10 and max(written) == 20
 
