@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from pacewright.functions.matrices import dot, quadratic_form, vector_columns
 from pacewright.operators.arms import IS_ARM, IS_POOLED
-from pacewright.operators.feedback import CLICK, DIM, BatchSums, context, valid_features
+from pacewright.operators.feedback import CLICK, DIM, BatchSums, as_entries, context, valid_features
 from pacewright.operators.frames import aggregate, each, local_frame, one_of
 from pacewright.operators.linucb import attach_pooled_theta, is_untrained, pooled_theta
 from pacewright.operators.scoring import ALPHA, arm_menus, confidence_width, expected_rate
@@ -26,7 +26,8 @@ def next_batch_error(
     batches: BatchSums, history: DataFrame, snapshots: Sequence[str], dim: int = DIM
 ) -> DataFrame:
     """Per batch, the mean squared error of the arms' and the pooled model just before it."""
-    judged = align_stamps(batches.sums, batches.stamps, last_before, snapshots, "model_ts")
+    sums = as_entries(batches.sums, dim)
+    judged = align_stamps(sums, batches.stamps, last_before, snapshots, "model_ts")
     models = history.selectExpr("ts AS model_ts", "template_id", "param_theta")
     joined = judged.where("model_ts IS NOT NULL").join(models, ["model_ts", "template_id"], "left")
     pooled = pooled_theta(dim)

@@ -53,19 +53,27 @@ def context(dim: int = DIM) -> list[str]:
 
 def sum_columns(dim: int = DIM) -> list[str]:
     """Columns of A and b. Without a prior, ``a00`` counts the messages and ``b0`` the clicks."""
-    return ["terms"] if is_packed(dim) else [*matrix_columns("a", dim), *vector_columns("b", dim)]
+    return [*matrix_columns("a", dim), *vector_columns("b", dim)]
 
 
 def sum_schema(dim: int = DIM) -> str:
-    kind = "array<double>" if is_packed(dim) else "double"
-    return ", ".join(f"{column} {kind}" for column in sum_columns(dim))
+    """The columns in which :func:`arm_sums` gives its sums."""
+    entries = ", ".join(f"{column} double" for column in sum_columns(dim))
+    return "terms array<double>" if is_packed(dim) else entries
 
 
-def sum_arrays(dim: int = DIM) -> list[str]:
-    """The sums as two arrays: the upper triangle ``a``, row after row, and ``b``."""
-    terms = "terms" if is_packed(dim) else f"array({', '.join(sum_columns(dim))})"
+def split_terms(dim: int) -> list[str]:
+    """Packed ``terms`` as two arrays: the upper triangle ``a``, row after row, and ``b``."""
     size = triangle_size(dim)
-    return [f"slice({terms}, 1, {size}) AS a", f"slice({terms}, {size + 1}, {dim}) AS b"]
+    return [f"slice(terms, 1, {size}) AS a", f"slice(terms, {size + 1}, {dim}) AS b"]
+
+
+def as_entries(sums: DataFrame, dim: int = DIM) -> DataFrame:
+    """Sums with a column per entry, for the analyses that are written that way."""
+    if "terms" not in sums.columns:
+        return sums
+    entries = (f"terms[{n}] AS {column}" for n, column in enumerate(sum_columns(dim)))
+    return sums.selectExpr("* EXCEPT (terms)", *entries)
 
 
 def valid_features(rows: DataFrame, dim: int = DIM) -> DataFrame:
@@ -90,11 +98,16 @@ def invalid_features(rows: DataFrame, dim: int = DIM) -> DataFrame:
     return unusable.selectExpr(*rows.columns, _STATUS)
 
 
-def update_terms(feedback: DataFrame, keep: Sequence[str], dim: int = DIM) -> DataFrame:
-    """What each valid row of raw feedback adds to A and b, beside the columns in ``keep``."""
-    if is_packed(dim):
-        return valid_contexts(feedback, dim).selectExpr(*keep, f"{packed_sums.TERMS} AS terms")
-    return _entry_terms(valid_features(feedback, dim), keep, dim)
+def update_terms(messages: DataFrame, keep: Sequence[str], dim: int = DIM) -> DataFrame:
+    """What each message adds to A and b, entry by entry, beside the columns in ``keep``."""
+    x = context(dim)
+    reward = [f"if({CLICK}, {entry}, 0D)" for entry in x]
+    return messages.selectExpr(*keep, *named([*outer_product(x), *reward], sum_columns(dim)))
+
+
+def packed_terms(feedback: DataFrame, keep: Sequence[str], dim: int) -> DataFrame:
+    """The same for each valid row of raw feedback, in the one column ``terms``."""
+    return valid_contexts(feedback, dim).selectExpr(*keep, f"{packed_sums.TERMS} AS terms")
 
 
 def arm_sums(feedback: DataFrame, by: Sequence[str] = (), dim: int = DIM) -> DataFrame:
@@ -102,7 +115,7 @@ def arm_sums(feedback: DataFrame, by: Sequence[str] = (), dim: int = DIM) -> Dat
     keys = [*by, "template_id"]
     if is_packed(dim):
         return packed_sums.sum_terms(valid_contexts(feedback, dim), keys, dim)
-    return add_up(update_terms(feedback, keys, dim), keys, dim)
+    return add_up(update_terms(valid_features(feedback, dim), keys, dim), keys, dim)
 
 
 def reduce_batches(feedback: DataFrame, dim: int = DIM) -> BatchSums:
@@ -131,7 +144,7 @@ def reduce_and_reject(feedback: DataFrame, dim: int = DIM) -> tuple[BatchSums, D
         f"if(usable, NULL, struct({', '.join(feedback.columns)}, {_STATUS})) AS rejected",
     )
     keys = ["ts", "template_id", "rejected"]
-    both = _materialized(add_up(_entry_terms(messages, keys, dim), keys, dim))
+    both = _materialized(add_up(update_terms(messages, keys, dim), keys, dim))
     return (
         BatchSums(both.sums.where("rejected IS NULL").drop("rejected"), both.stamps),
         both.sums.where("rejected IS NOT NULL").selectExpr("rejected.*", "bigint(a00) AS n_copies"),
@@ -139,8 +152,8 @@ def reduce_and_reject(feedback: DataFrame, dim: int = DIM) -> tuple[BatchSums, D
 
 
 def add_up(sums: DataFrame, keys: Sequence[str], dim: int = DIM) -> DataFrame:
-    """Add the A and b columns per key."""
-    if is_packed(dim):
+    """Add the sums per key, packed or not."""
+    if "terms" in sums.columns:
         return packed_sums.add_vectors(sums, keys)
     return aggregate(sums, keys, *each("sum", sum_columns(dim)))
 
@@ -150,16 +163,11 @@ def with_pooled(sums: DataFrame, by: Sequence[str] = (), dim: int = DIM) -> Data
 
     Pooling the arms' sums, rather than the messages, keeps to one scan of the log.
     """
-    per_model = sums.selectExpr(*by, f"explode({TRAINED_MODELS}) AS template_id", *sum_columns(dim))
+    models = f"explode({TRAINED_MODELS}) AS template_id"
+    per_model = sums.selectExpr("* EXCEPT (template_id)", models)
     return add_up(per_model, [*by, "template_id"], dim)
 
 
-def _entry_terms(messages: DataFrame, keep: Sequence[str], dim: int) -> DataFrame:
-    x = context(dim)
-    reward = [f"if({CLICK}, {entry}, 0D)" for entry in x]
-    return messages.selectExpr(*keep, *named([*outer_product(x), *reward], sum_columns(dim)))
-
-
 def _materialized(sums: DataFrame) -> BatchSums:
     stored, seen = materialize_measured(sums, "collect_set(ts) AS stamps")
     return BatchSums(stored, sorted(seen["stamps"]))

@@ -8,7 +8,14 @@ from pacewright.functions.clock import stamp_seconds
 from pacewright.functions.matrices import dot, named, pack_vector, upper_pairs, vector_columns
 from pacewright.operators.arms import IS_ARM, POOLED
 from pacewright.operators.evaluation import squared_error, with_prediction
-from pacewright.operators.feedback import DIM, add_up, reduce_batches, sum_columns, with_pooled
+from pacewright.operators.feedback import (
+    DIM,
+    add_up,
+    as_entries,
+    reduce_batches,
+    sum_columns,
+    with_pooled,
+)
 from pacewright.operators.frames import aggregate
 from pacewright.operators.linucb import attach_pooled_theta, pooled_theta
 from pacewright.operators.models import solve
@@ -23,6 +30,7 @@ def discounted_models(
     sums: DataFrame, now: str | None, half_life_hours: float = 24, dim: int = DIM
 ) -> DataFrame:
     """Per arm and pooled, a ridge fit in which each batch's weight halves with its age."""
+    sums = as_entries(sums, dim)
     age_hours = f"({stamp_seconds(repr(now))} - {stamp_seconds('ts')}) / 3600" if now else "0"
     weighted = sums.selectExpr("*", f"pow(0.5D, {age_hours} / {half_life_hours}) AS w").selectExpr(
         "template_id", *(f"w * {c} AS {c}" for c in sum_columns(dim))
@@ -36,7 +44,7 @@ def search_penalties(
     sums: DataFrame, train_through: str, penalties: Sequence[int] = PENALTIES, dim: int = DIM
 ) -> DataFrame:
     """The error on later batches of arm models pulled toward the pooled one by each penalty."""
-    trains = f"ts <= '{train_through}'"
+    sums, trains = as_entries(sums, dim), f"ts <= '{train_through}'"
     arms = aggregate(
         sums,
         ["template_id"],
@@ -69,7 +77,7 @@ def train_click_predictor(feedback: DataFrame, dim: int = DIM) -> DataFrame:
     that do equally well the strongest wins, as it does where there is nothing to validate on.
     """
     fold = f"string(pmod(xxhash64(impression_id), {_VALIDATION_FOLDS})) AS ts"
-    sums = reduce_batches(feedback.selectExpr("* EXCEPT (ts)", fold), dim).sums
+    sums = as_entries(reduce_batches(feedback.selectExpr("* EXCEPT (ts)", fold), dim).sums, dim)
     trials = search_penalties(sums, str(_VALIDATION_FOLDS - 2), PENALTIES[1:], dim)
     errors = dict(trials.select("penalty", "mse").collect())
     penalty = min(reversed(PENALTIES[1:]), key=lambda penalty: errors.get(penalty, 0))

@@ -12,9 +12,11 @@ from pacewright.operators.arms import arm_inventory
 from pacewright.operators.feedback import (
     DIM,
     arm_sums,
-    sum_arrays,
+    packed_terms,
+    split_terms,
     sum_columns,
     update_terms,
+    valid_features,
     with_pooled,
 )
 from pacewright.operators.frames import one_of
@@ -52,7 +54,8 @@ def warm_start_priors(
 @job
 def outer_products(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Turn each logged message into its update terms: ``xx'`` and its reward vector."""
-    return update_terms(read_table(spark, data_dir, "feedback"), ["impression_id", "template_id"])
+    messages = valid_features(read_table(spark, data_dir, "feedback"))
+    return update_terms(messages, ["impression_id", "template_id"])
 
 
 @job
@@ -62,8 +65,8 @@ def wide_outer_products(
     """Turn each message with many features into the triangle of ``xx'`` and its reward, as text."""
     check_dimension(dim)
     message = ["impression_id", "template_id"]
-    terms = update_terms(read_table(spark, data_dir, "wide_feedback"), message, dim)
-    return terms.selectExpr(*message, *sum_arrays(dim)).selectExpr(
+    terms = packed_terms(read_table(spark, data_dir, "wide_feedback"), message, dim)
+    return terms.selectExpr(*message, *split_terms(dim)).selectExpr(
         *message, *(f"{format_vector(name)} AS {name}" for name in "ab")
     )
 
@@ -92,7 +95,7 @@ def wide_arm_statistics(
     """
     check_dimension(dim)
     per_arm = arm_sums(read_table(spark, data_dir, "wide_feedback"), ["ts"], dim)
-    sums = with_pooled(per_arm, ["ts"], dim).selectExpr("ts", "template_id", *sum_arrays(dim))
+    sums = with_pooled(per_arm, ["ts"], dim).selectExpr("ts", "template_id", *split_terms(dim))
     terms = sums.unpivot(["ts", "template_id"], ["a", "b"], "term", "totals")
     return terms.selectExpr("ts", "template_id", "term", "posexplode(totals) AS (pos, total)")
 

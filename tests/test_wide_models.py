@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 
 from pacewright.operators import packed_sums
-from pacewright.operators.feedback import arm_sums, sum_arrays, update_terms, valid_contexts
+from pacewright.operators.feedback import arm_sums, packed_terms, split_terms, valid_contexts
 from pacewright.operators.linucb import linucb_step
 from pacewright.operators.models import MODEL_SCHEMA, recompute
+from pacewright.operators.ridge import discounted_models
 from pacewright.plans import experiments, models
 from pacewright.sources.arrivals import catch_up
 from pacewright.sources.changing import WatchedTable
@@ -83,11 +84,18 @@ def test_terms_are_the_upper_triangle_row_after_row(spark, dim):
     log = frame(spark, "feedback", [{"feature": text_of(x[1:]), "is_clicked": r} for r in (1, 2)])
     triangle = list(np.outer(x, x)[np.triu_indices(dim)])
     assert_same_rows(
-        rows_of(update_terms(log, ["is_clicked"], dim).selectExpr("is_clicked", *sum_arrays(dim))),
+        rows_of(packed_terms(log, ["is_clicked"], dim).selectExpr("is_clicked", *split_terms(dim))),
         [{"is_clicked": r, "a": triangle, "b": list(x * (r == 1))} for r in (1, 2)],
     )
 
 
+def test_analyses_in_columns_take_packed_sums(spark):
+    log = [message for message in messages(5) if message["ts"] == TICK]
+    fitted = discounted_models(arm_sums(frame(spark, "feedback", log), ["ts"], 5), TICK, dim=5)
+    _, _, theta = brute_force.updated_models({}, [], log, 5)["ALL"]
+    assert fitted.where("template_id = 'ALL'").first()[2:] == pytest.approx(theta)
+
+
 def test_the_plan_is_as_long_for_a_hundred_features_as_for_twelve(spark, capsys):
     log, version = frame(spark, "feedback", messages(4)), frame(spark, "template_catalog", CATALOG)
     previous, sizes = frame(spark, MODEL_SCHEMA, [{"template_id": "ALL"}]), []
