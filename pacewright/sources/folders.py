@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from copy import copy
 from pathlib import PurePosixPath
 
 from py4j.java_gateway import is_instance_of
@@ -19,11 +20,16 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._path_class(self.path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        # Sharing the file system saves most of the calls into the JVM that opening a path takes.
+        entry = copy(self)
+        entry.path = f"{self.path}/{name}"
+        entry._path = self._path_class(entry.path)
+        return entry
 
     def uri(self) -> str:
         """The path with its file system spelled out."""

@@ -167,3 +167,27 @@ def test_live_decisions_follow_new_models_prices_and_versions(spark, tmp_path, f
         ("ineligible", "c:s", "1130"),
         ("outranked", "a:s", "1100"),
     ]
+
+
+def test_a_running_allocation_serves_a_new_plan_day_and_version(spark, tmp_path, folder):
+    growing = ("delivery_plan", "template_catalog", "live_candidates")
+    inputs = inbox(write_tables(tmp_path / "data"), tmp_path, *growing)
+
+    def add_day(day, plan_day, main):
+        plan = [(job, 1000, 900, plan_day, 23, 45) for job in (1, 2)]
+        version = [(1, 0, main, "s", f"202411{day:02d}090000")]
+        candidate = [(day, 7, 1, 10, "1,1", datetime(2024, 11, day, 11, 20))]
+        for name, rows in zip(growing, (plan, version, candidate), strict=True):
+            arrive(frame(spark, name, rows), inputs, name)
+
+    add_day(3, "20241031", "old")
+    with staying_up(spark, 1, streams.live_allocation, inputs, state_dir=folder.path) as run:
+        settle, log = run
+        settle()
+        add_day(4, "20241101", "new")
+        settle()
+    decided = log.result().select("decision", "template_id", "model_ts", "price_ts")
+    assert sorted(decided.collect()) == [
+        ("send", "new:s", "20241104090000", "20241104110000"),
+        ("send", "old:s", "20241103090000", "20241103110000"),
+    ]
