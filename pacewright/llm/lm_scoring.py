@@ -199,7 +199,8 @@ def _layout(counts: DataFrame, shard_tokens: int) -> tuple[Layout, int]:
         "coalesce(sum(n), 0)", "count(*)", f"count_if(n > {per_shard})"
     ).first()
     n_classes = max(int((2 * min(n_words**0.5, _MOST_LISTED)) ** 0.5), _FEWEST_CLASSES)
-    n_slots, n_shards = n_classes**2, n_tokens // shard_tokens + 1
+    # The further shards matter only to a small corpus, which would leave most cores idle.
+    n_slots, n_shards = n_classes**2, n_tokens // shard_tokens + 1 + (n_tokens >> 12).bit_length()
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return ((hash_words(batch["word"]).view(np.int64), batch["n"]) for batch in batches)

@@ -85,7 +85,7 @@ def test_a_larger_corpus_has_more_groups_and_not_larger_ones(spark, sharded):
     block = texts.toArrow().combine_chunks()
     tokens = parcels.Tokens(block["text"].chunk(0), sharded.layout)
     _, owners = tokens.parcels(replicas, block["lot"].to_numpy())
-    assert sharded.layout.n_shards == sharded.n_tokens // 1000 + 1 and max(replicas.counts) > 16
+    assert sharded.layout.n_shards > sharded.n_tokens // 1000 and max(replicas.counts) > 16
     assert max(len(parcel) // 2 for parcel in owners.to_pylist()) <= 3000
 
 
