@@ -7,7 +7,8 @@ rows by hashing, and rows of zeros are the unigram model.
 """
 
 from collections.abc import Iterator, Sequence
-from math import isqrt
+from itertools import product
+from math import isqrt, log
 
 import numpy as np
 
@@ -16,6 +17,7 @@ FEATURES = ((1,), (1, 2), (1, 3))
 
 # A stored weight is one signed byte of these steps, within which no exponential overflows.
 WEIGHT_STEP = 1 / 16
+_BITS_PER_STEP = np.float32(WEIGHT_STEP / log(2))
 
 # A row's first step is one over this, as if it had been used so often before.
 _PRIOR_USES = 20
@@ -26,22 +28,19 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 class MaxEnt:
     """One table of ``n_rows`` hashed rows, over the unigram masses of a square number of slots.
 
+    It learns floating-point ``weights`` from zero, and scores with the ``steps`` that were stored.
     The ``histories`` that its methods take have a row of 64-bit codes for each word back.
     """
 
     def __init__(self, slot_masses: np.ndarray, n_rows: int, stored: bytes | None = None):
         self.branches = isqrt(len(slot_masses))
         shares = (slot_masses / slot_masses.sum()).reshape(self.branches, self.branches)
-        class_shares = shares.sum(axis=1)
-        self._class_shares = class_shares.astype(np.float32)
-        self._slot_shares = (shares / np.maximum(class_shares, 1e-300)[:, None]).astype(np.float32)
-        self._cumulative = np.append(0, np.cumsum(shares))
+        self._class_shares = shares.sum(axis=1)
+        self._slot_shares = shares / np.maximum(self._class_shares, 1e-300)[:, None]
         self._random = np.random.default_rng(0)
         self.uses = np.zeros(n_rows, np.float32)
         self.weights = np.zeros((n_rows, self.branches), np.float32)
-        if stored:
-            self.weights += np.frombuffer(stored, np.int8).reshape(n_rows, -1)
-            self.weights *= WEIGHT_STEP
+        self.steps = np.frombuffer(stored or bytes(self.weights.size), np.int8).reshape(n_rows, -1)
 
     def stored(self) -> bytes:
         return np.rint(self.weights / WEIGHT_STEP).clip(-127, 127).astype(np.int8).tobytes()
@@ -58,17 +57,16 @@ class MaxEnt:
 
     def log_lifts(self, histories: np.ndarray, slots: np.ndarray) -> np.ndarray:
         """ln P(slot | history) - ln P(slot) for each token, with both softmaxes summed in full."""
-        lifts = np.zeros(len(slots))
-        for part, within, rows, outcomes in self._decisions(histories, slots, _SCORED_AT_ONCE):
-            odds = self.weights.take(rows[0], axis=0)
-            for row in rows[1:]:
-                odds += self.weights.take(row, axis=0)
-            np.exp(odds, out=odds)
-            if within is None:
-                total = np.einsum("ij,j->i", odds, self._class_shares)
-            else:
-                total = np.einsum("ij,ij->i", odds, self._slot_shares.take(within, axis=0))
-            lifts[part] += np.log(odds[np.arange(len(odds)), outcomes] / total.astype(np.float64))
+        lifts, (classes, members) = np.zeros(len(slots)), np.divmod(slots, self.branches)
+        all_rows, shares = self.rows(histories, classes), self._slot_shares.astype(np.float32)
+        for part in _minibatches(len(slots), _SCORED_AT_ONCE):
+            priors = (self._class_shares.astype(np.float32), shares.take(classes[part], axis=0))
+            for rows, prior, outcomes in zip(all_rows, priors, (classes, members), strict=True):
+                first, *others = self.steps.take(rows[:, part], axis=0).astype(np.int16)
+                odds = sum(others, first).astype(np.float32)
+                odds *= _BITS_PER_STEP
+                total = np.einsum("...j,...j->...", np.exp2(odds, out=odds), prior).astype(float)
+                lifts[part] += np.log(odds[np.arange(len(odds)), outcomes[part]] / total)
         return lifts
 
     def learn(self, histories: np.ndarray, slots: np.ndarray) -> None:
@@ -79,33 +77,32 @@ class MaxEnt:
         feature. A row's steps shrink with its uses, and with its share of one minibatch.
         """
         flat, uses = self.weights.reshape(-1), self.uses
-        for _, within, rows, outcomes in self._decisions(histories, slots, _LEARNED_AT_ONCE):
-            rivals = self._draw(within, self._random.random(len(outcomes)))
-            winners, losers = rows * self.branches + outcomes, rows * self.branches + rivals
+        outcomes = np.divmod(slots, self.branches)
+        all_rows, rivals = self.rows(histories, outcomes[0]), self._rivals(outcomes[0])
+        for part, softmax in product(_minibatches(len(slots), _LEARNED_AT_ONCE), (0, 1)):
+            rows = all_rows[softmax, :, part]
+            winners, losers = (rows * self.branches + x[softmax][part] for x in (outcomes, rivals))
             margins = (flat.take(winners) - flat.take(losers)).sum(axis=0)
             earlier = uses.take(rows)
             np.add.at(uses, rows.ravel(), np.float32(1))
             now = uses.take(rows)
             damping = np.sqrt(now + _PRIOR_USES**2) + (now - earlier)
-            steps = ((1 - np.tanh(margins / 2)) / damping).ravel()
-            np.add.at(flat, winners.ravel(), steps)
-            np.add.at(flat, losers.ravel(), -steps)
-
-    def _decisions(self, histories: np.ndarray, slots: np.ndarray, size: int) -> Iterator[tuple]:
-        """Per minibatch and softmax: the tokens, their classes if known, the rows, the outcomes."""
-        classes, members = np.divmod(slots, self.branches)
-        rows = self.rows(histories, classes)
-        for start in range(0, len(slots), size):
-            part = slice(start, start + size)
-            yield part, None, rows[0, :, part], classes[part]
-            yield part, classes[part], rows[1, :, part], members[part]
-
-    def _draw(self, within: np.ndarray | None, uniform: np.ndarray) -> np.ndarray:
-        edges = self._cumulative[:: self.branches]
-        if within is None:
-            return (edges.searchsorted(uniform, "right") - 1) % self.branches
-        points = edges[within] + uniform * np.diff(edges)[within]
-        return (self._cumulative.searchsorted(points, "right") - 1) % self.branches
+            changes = ((1 - np.tanh(margins / 2)) / damping).ravel()
+            np.add.at(flat, winners.ravel(), changes)
+            np.add.at(flat, losers.ravel(), -changes)
+
+    def _rivals(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each token a random class, and a random member of its own class.
+
+        How often each is drawn is settled first. The draws are then dealt out in a random order.
+        """
+        random, outcomes = self._random, np.arange(self.branches)
+        drawn_classes = outcomes.repeat(random.multinomial(len(classes), self._class_shares))
+        draws = random.multinomial(np.bincount(classes, minlength=self.branches), self._slot_shares)
+        shuffled, members = random.permutation(len(classes)), np.empty_like(classes)
+        by_class = shuffled[classes[shuffled].astype(np.int16).argsort(kind="stable")]
+        members[by_class] = np.tile(outcomes, self.branches).repeat(draws.ravel())
+        return random.permutation(drawn_classes), members
 
 
 def average(tables: Sequence[bytes], uses: Sequence[bytes]) -> tuple[bytes, bytes]:
@@ -119,5 +116,9 @@ def average(tables: Sequence[bytes], uses: Sequence[bytes]) -> tuple[bytes, byte
     return mean.astype(np.int8).tobytes(), sum(counts).astype(np.float32).tobytes()
 
 
+def _minibatches(n_tokens: int, size: int) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, n_tokens, size))
+
+
 def _mixed(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
     return ((hashes ^ hashes >> np.uint64(29)) + values) * _ODD

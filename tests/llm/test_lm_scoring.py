@@ -47,7 +47,7 @@ def plain_scores(texts, training, model):
             own_class, member = divmod(slots[at], len(masses))
             history = np.array([[hashes[at - 1]], [slots[at - 2]], [slots[at - 3]]], np.uint64)
             rows = table.rows(history, np.array([own_class]))[:, :, 0]
-            odds = np.exp(table.weights[rows].sum(axis=1, dtype=float))
+            odds = np.exp(table.steps[rows].sum(axis=1, dtype=float) * maxent.WEIGHT_STEP)
             classes, members = masses.sum(axis=1) * odds[0], masses[own_class] * odds[1]
             share = (counts[tokens[at]] + 0.1) / masses[own_class, member]
             total += np.log10(classes[own_class] / sum(classes) * members[member] / sum(members))
