@@ -22,6 +22,12 @@ def symmetric(triangle: str, dim: int) -> str:
     return f"if({triangle} IS NULL, NULL, {entries})"
 
 
+def triangle(matrix: str, dim: int) -> str:
+    """The triangle of a row-major matrix."""
+    row = f"slice({matrix}, i * {dim + 1} + 1, {dim} - i)"
+    return f"flatten(transform(sequence(0, {dim - 1}), i -> {row}))"
+
+
 def identity(dim: int) -> str:
     """The row-major identity."""
     return _square("double(i = j)", dim)
@@ -36,11 +42,14 @@ def plus(values: str, increments: str) -> str:
     return f"coalesce(zip_with({values}, {increments}, (u, v) -> u + v), {values})"
 
 
+def dot(left: str, right: str) -> str:
+    return f"aggregate(zip_with({left}, {right}, (u, v) -> u * v), 0D, (total, p) -> total + p)"
+
+
 def times(matrix: str, vector: str) -> str:
     """A row-major square matrix times a vector; null for a null matrix."""
     row = f"slice({matrix}, i * size({vector}) + 1, size({vector}))"
-    dot = f"aggregate(zip_with({row}, {vector}, (u, v) -> u * v), 0D, (total, p) -> total + p)"
-    return f"if({matrix} IS NULL, NULL, transform({vector}, (entry, i) -> {dot}))"
+    return f"if({matrix} IS NULL, NULL, transform({vector}, (entry, i) -> {dot(row, vector)}))"
 
 
 def _square(entry: str, dim: int) -> str:

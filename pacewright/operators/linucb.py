@@ -10,8 +10,7 @@ Recommendation" (WWW 2010).
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from itertools import count, pairwise
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +24,14 @@ from pacewright.functions.matrices import (
     vector_columns,
 )
 from pacewright.operators.arms import IS_ARM, IS_POOLED, POOLED, arms_with_pooled, expand_arms
-from pacewright.operators.feedback import DIM, BatchSums, is_packed, sum_columns, with_pooled
+from pacewright.operators.feedback import (
+    DIM,
+    BatchSums,
+    add_up,
+    is_packed,
+    sum_columns,
+    with_pooled,
+)
 from pacewright.operators.frames import aggregate, local_frame, one_of, with_evaluated
 from pacewright.operators.models import (
     PARAMS,
@@ -35,17 +41,11 @@ from pacewright.operators.models import (
     solve,
     solve_packed,
 )
-from pacewright.operators.timeline import (
-    align_stamps,
-    at_stamp,
-    between,
-    first_at_or_after,
-    last_at_or_before,
-)
+from pacewright.operators.packed_history import running_sums
+from pacewright.operators.timeline import align_stamps, first_at_or_after, last_at_or_before
 from pacewright.sources.folders import materialize
 
 _ORIGIN = "if(trained IS NULL, 'new', if(trained, 'trained', 'untrained')) AS origin"
-_STORED_RUN = ["template_id", *PARAMS, "feedback_ts", "version AS ts"]
 
 
 def is_untrained(dim: int = DIM) -> str:
@@ -129,8 +129,7 @@ def linucb_history(
 
     A batch is folded in at the first version at or after it. ``feedback_ts`` is the feedback mark
     of ``previous``. The pooled model does not depend on the arms, so its history comes first and
-    then supplies the priors of arms that start along the way. That needs no loop over the versions,
-    but a window per entry, so packed models do take one step after the other.
+    then supplies the priors of arms that start along the way. That needs no loop over the versions.
     """
     marks = (last_at_or_before(batches.stamps, ts) or feedback_ts for ts in versions)
     runs = local_frame(
@@ -139,29 +138,34 @@ def linucb_history(
         "run int, version string, feedback_ts string",
     )
     if is_packed(dim):
-        stepped = _packed_history(catalog, batches.sums, previous, versions, dim)
-        return stepped.join(runs, "version").selectExpr(*_STORED_RUN)
+        merge_steps, running_models = _merge_packed_steps, _running_packed_models
+        sums = ["terms"]
+        stored_sums = [f"concat({packed.triangle('param_a', dim)}, param_b) AS terms"]
+    else:
+        merge_steps, running_models = _merge_steps, _running_models
+        sums, stored_sums = sum_columns(dim), entry_columns(dim)
     arrivals = align_stamps(batches.sums, batches.stamps, first_at_or_after, versions, "version")
-    arrivals = arrivals.join(runs, "version").select("run", "template_id", *sum_columns(dim))
-    stored = previous.selectExpr("0 AS run", "template_id", "true AS listed", *entry_columns(dim))
+    arrivals = arrivals.join(runs, "version").select("run", "template_id", *sums)
+    stored = previous.selectExpr("0 AS run", "template_id", "true AS listed", *stored_sums)
 
     pooled_key = f"'{POOLED}' AS template_id"
-    pooled_steps = _merge_steps(
+    pooled_steps = merge_steps(
         stored.where(IS_POOLED),
         runs.selectExpr("run", pooled_key),
-        arrivals.selectExpr("run", pooled_key, *sum_columns(dim)),
+        arrivals.selectExpr("run", pooled_key, *sums),
         dim,
     )
-    pooled = materialize(_running_models(attach_pooled_theta(pooled_steps, previous), dim))
+    pooled = materialize(running_models(attach_pooled_theta(pooled_steps, previous), dim))
 
     listings = expand_arms(catalog.where(one_of("ts", versions)), "ts")
     listed = listings.join(runs, F.expr("ts = version")).select("run", "template_id")
-    arm_steps = _merge_steps(stored.where(IS_ARM), listed, arrivals, dim)
+    arm_steps = merge_steps(stored.where(IS_ARM), listed, arrivals, dim)
     pooled_before = previous.selectExpr("1 AS run", "template_id", "param_theta").unionByName(
         pooled.selectExpr("run + 1 AS run", "template_id", "param_theta")
     )
-    arms = _running_models(attach_pooled_theta(arm_steps, pooled_before, ["run"]), dim)
-    return arms.unionByName(pooled).join(runs, "run").selectExpr(*_STORED_RUN)
+    arms = running_models(attach_pooled_theta(arm_steps, pooled_before, ["run"]), dim)
+    history = arms.unionByName(pooled).join(runs, "run")
+    return history.selectExpr("template_id", *PARAMS, "feedback_ts", "version AS ts")
 
 
 def _packed_step(version: DataFrame, sums: DataFrame, previous: DataFrame, dim: int) -> DataFrame:
@@ -176,15 +180,16 @@ def _packed_step(version: DataFrame, sums: DataFrame, previous: DataFrame, dim:
     return solved.select("template_id", *PARAMS)
 
 
-def _packed_history(
-    catalog: DataFrame, sums: DataFrame, previous: DataFrame, versions: Sequence[str], dim: int
+def _merge_packed_steps(
+    stored: DataFrame, listed: DataFrame, arrivals: DataFrame, dim: int
 ) -> DataFrame:
-    runs = [previous.selectExpr("template_id", *PARAMS, "'' AS version").limit(0)]
-    for earlier, version in pairwise([None, *versions]):
-        arrivals = between(sums, earlier, version)
-        previous = materialize(_packed_step(at_stamp(catalog, version), arrivals, previous, dim))
-        runs.append(previous.withColumn("version", F.lit(version)))
-    return reduce(DataFrame.unionByName, runs)
+    step = ["run", "template_id"]
+    added = listed.distinct().join(add_up(arrivals, step, dim).hint("merge"), step, "left")
+    return added.unionByName(stored.drop("listed"))
+
+
+def _running_packed_models(steps: DataFrame, dim: int) -> DataFrame:
+    return solve_packed(running_sums(steps, dim))
 
 
 def _merge_steps(stored: DataFrame, listed: DataFrame, arrivals: DataFrame, dim: int) -> DataFrame:

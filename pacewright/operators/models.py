@@ -90,6 +90,13 @@ def entry_columns(dim: int = DIM) -> list[str]:
     return [f"{value} AS {name}" for name, value in model_entries(dim).items()]
 
 
+def list_coefficients(models: DataFrame) -> DataFrame:
+    """One row per stored model and coefficient ``i``. ``a00`` is one more than its messages."""
+    return models.selectExpr(
+        "ts", "template_id", "param_a[0] AS a00", "posexplode(param_theta) AS (i, theta)"
+    )
+
+
 def solve(sums: DataFrame, dim: int = DIM) -> DataFrame:
     """Add the columns of A's inverse (``inv``) and of ``theta``; null where A is singular."""
     if dim == 3:

@@ -31,8 +31,7 @@ def discounted_models(
 ) -> DataFrame:
     """Per arm and pooled, a ridge fit in which each batch's weight halves with its age."""
     sums = as_entries(sums, dim)
-    age_hours = f"({stamp_seconds(repr(now))} - {stamp_seconds('ts')}) / 3600" if now else "0"
-    weighted = sums.selectExpr("*", f"pow(0.5D, {age_hours} / {half_life_hours}) AS w").selectExpr(
+    weighted = sums.selectExpr("*", f"{fading_weight(now, half_life_hours)} AS w").selectExpr(
         "template_id", *(f"w * {c} AS {c}" for c in sum_columns(dim))
     )
     totals = with_pooled(weighted.unionByName(no_feedback(sums, dim)), dim=dim)
@@ -40,6 +39,14 @@ def discounted_models(
     return fitted.select("template_id", "weight", *vector_columns("theta", dim))
 
 
+def fading_weight(now: str | None, half_life_hours: float) -> str:
+    """The weight of the batch ``ts``, which is 1 at the stamp ``now``."""
+    if not half_life_hours > 0:
+        raise ValueError(f"a half-life has to be positive, not {half_life_hours} hours")
+    age_hours = f"({stamp_seconds(repr(now))} - {stamp_seconds('ts')}) / 3600" if now else "0"
+    return f"pow(0.5D, {age_hours} / {half_life_hours})"
+
+
 def search_penalties(
     sums: DataFrame, train_through: str, penalties: Sequence[int] = PENALTIES, dim: int = DIM
 ) -> DataFrame:
@@ -61,7 +68,11 @@ def search_penalties(
         "bigint(sum(test_a00)) AS n_test",
         f"sum({squared_error(vector_columns('theta', dim), 'test_')}) / sum(test_a00) AS mse",
     )
-    # One row per penalty.
+    return mark_best_penalty(errors)
+
+
+def mark_best_penalty(errors: DataFrame) -> DataFrame:
+    """Add ``best`` to one row per ``penalty``: the smallest ``mse``, ties to the smaller one."""
     ranked = aggregate(
         errors, [], "collect_list(struct(*)) AS trials", "min(struct(mse, penalty)) AS winner"
     )

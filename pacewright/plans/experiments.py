@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pacewright.functions.clock import parse_stamp
-from pacewright.operators import evaluation, ridge
+from pacewright.operators import evaluation, packed_ridge, ridge
 from pacewright.operators.effects import fit_template_effects
 from pacewright.operators.feedback import CLICK, arm_sums, reduce_batches
 from pacewright.operators.logistic import fit_logistic
@@ -11,13 +11,14 @@ from pacewright.operators.policy_value import estimate_policy_values
 from pacewright.operators.timeline import between
 from pacewright.plans.inputs import (
     LAST_TRAINING_BATCH,
+    LAST_WIDE_TRAINING_BATCH,
     WIDE_DIM,
     check_dimension,
     read_model_history,
     read_unseen,
 )
 from pacewright.plans.registry import job
-from pacewright.sources.folders import state_folder
+from pacewright.sources.folders import materialize, state_folder
 from pacewright.sources.published import publish
 from pacewright.sources.tables import DataDir, read_checked, read_newest, read_table
 from pacewright.state.view import StateView
@@ -87,6 +88,37 @@ def linucb_discounted(
     return ridge.discounted_models(sums, now, half_life_hours)
 
 
+@job
+def wide_ridge_search(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    train_through: str = LAST_WIDE_TRAINING_BATCH,
+    dim: int = WIDE_DIM,
+) -> DataFrame:
+    """Choose how strongly models with many features shrink toward the pooled one.
+
+    With more coefficients per arm, a rarely sent template overfits sooner. Each penalty is judged
+    by its squared error on the batches after ``train_through``.
+    """
+    parse_stamp(train_through)
+    check_dimension(dim)
+    sums = packed_ridge.batch_sums(read_table(spark, data_dir, "wide_feedback"), dim)
+    return packed_ridge.search_penalties(materialize(sums), train_through, dim)
+
+
+@job
+def linucb_wide_discounted(
+    spark: SparkSession, data_dir: DataDir, *, half_life_hours: float = 24.0, dim: int = WIDE_DIM
+) -> DataFrame:
+    """Retrain the wide models with old feedback fading out, and list each coefficient ``i``."""
+    check_dimension(dim)
+    now, _ = read_newest(spark, data_dir, "wide_feedback")
+    sums = packed_ridge.batch_sums(read_table(spark, data_dir, "wide_feedback"), dim)
+    fitted = packed_ridge.discounted_models(sums, now, half_life_hours, dim)
+    return fitted.selectExpr("template_id", "weight", "posexplode(param_theta) AS (i, theta)")
+
+
 @job
 def logistic_click_models(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Fit a logistic click model per arm and pooled, whose predictions are true probabilities."""

@@ -33,9 +33,11 @@ WIDE_CATCH_UP_TICK = "20241103090000"
 
 # The last feedback batch that model comparisons train on; later ones test.
 LAST_TRAINING_BATCH = "20241104150000"
+LAST_WIDE_TRAINING_BATCH = "20241102210000"
 
 # The models of the randomised trial have an intercept and twelve features.
 WIDE_DIM = 13
+WIDE_TRIAL_START = "20241102090000"
 _DIMENSIONS = range(2, 101)
 
 # The one bucket that the live PID controller steers: its code, two gains, start price and divisor.

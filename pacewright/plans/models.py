@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacewright.functions.clock import DEFAULT_CLOCK
+from pacewright.functions.clock import DEFAULT_CLOCK, parse_stamp
 from pacewright.functions.vectors import parse_vector
 from pacewright.operators.feedback import DIM, arm_sums
 from pacewright.operators.frames import local_frame
@@ -16,6 +16,7 @@ from pacewright.operators.models import (
     entry_columns,
     export_models,
     import_models,
+    list_coefficients,
     recompute,
 )
 from pacewright.operators.timeline import at_stamp, between, within
@@ -24,6 +25,7 @@ from pacewright.plans.inputs import (
     MODEL_TICK,
     WIDE_CATCH_UP_TICK,
     WIDE_DIM,
+    WIDE_TRIAL_START,
     check_dimension,
     feedback_spans,
     read_model_history,
@@ -40,6 +42,7 @@ from pacewright.sources.tables import (
     read_checked,
     read_newest,
     read_span,
+    read_table,
     table_stamps,
 )
 from pacewright.state.models import ModelState, ModelTable
@@ -112,9 +115,32 @@ def linucb_wide_catch_up(
     missed = within(table_stamps(spark, data_dir, "template_catalog"), after=last_run, through=tick)
     catalog = read_span(spark, data_dir, "template_catalog", last_run, tick)
     state.run_versions(catalog, feedback_spans(spark, data_dir, "wide_feedback"), missed)
-    return state.snapshot(state.newest(through=tick)).selectExpr(
-        "ts", "template_id", "param_a[0] AS a00", "posexplode(param_theta) AS (i, theta)"
-    )
+    return list_coefficients(state.snapshot(state.newest(through=tick)))
+
+
+@job
+def linucb_wide_backfill(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    after: str = WIDE_TRIAL_START,
+    dim: int = WIDE_DIM,
+    state_dir: str | None = None,
+) -> DataFrame:
+    """Rebuild the wide models of every catalog version ``after`` a stamp, in one query.
+
+    Use it when feedback or the catalog was corrected in hindsight. Stored snapshots up to the stamp
+    are trusted, and later ones are replaced, or emptied if they have no version. Returns the
+    coefficients of the rebuilt history.
+    """
+    parse_stamp(after)
+    check_dimension(dim)
+    check_schemas(spark, data_dir, "template_catalog", "wide_feedback", "wide_state")
+    state = StateStore(spark, data_dir, state_dir).models(name="wide_state", dim=dim)
+    versions = within(table_stamps(spark, data_dir, "template_catalog"), after=after)
+    catalog = between(read_table(spark, data_dir, "template_catalog"), after=after)
+    state.rebuild_after(after, catalog, feedback_spans(spark, data_dir, "wide_feedback"), versions)
+    return list_coefficients(state.read(versions))
 
 
 @job

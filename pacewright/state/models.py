@@ -6,10 +6,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pacewright.functions.clock import shift_stamp
 from pacewright.operators.feedback import DIM, reduce_and_reject
 from pacewright.operators.linucb import linucb_history, linucb_step
 from pacewright.operators.models import MODEL_SCHEMA, export_models, import_models
-from pacewright.operators.timeline import at_stamp, between
+from pacewright.operators.timeline import at_stamp, between, within
 from pacewright.session import run_together
 from pacewright.sources.folders import Folder
 from pacewright.sources.partitioned import PartitionedTable, SnapshotTable
@@ -64,6 +65,17 @@ class ModelTable(Snapshots):
             lambda: self.rejected.replace(rejected, batches.stamps),
         )
 
+    def rebuild_after(
+        self, ts: str, catalog: DataFrame, feedback: FeedbackSpan, versions: Sequence[str]
+    ) -> None:
+        """Distrust all snapshots after a stamp, and run the ``versions`` since then anew.
+
+        Nothing is touched if the models in force at the stamp have expired or do not fit.
+        """
+        self.start_for(shift_stamp(ts, 1))
+        self.clear({*within(self.partitions(), after=ts)} - {*versions})
+        self.run_versions(catalog, feedback, versions)
+
     def _update(
         self, catalog: DataFrame, log: DataFrame, ts: str, previous: DataFrame, mark: str | None
     ) -> None:

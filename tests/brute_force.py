@@ -534,19 +534,85 @@ def linucb_wide_update(rows, data_dir):
     assert_same_rows(rows, expected)
 
 
-def linucb_wide_catch_up(rows, data_dir):
-    tick = "20241103090000"
-    ts, models = text_models(data_dir, "wide_state", tick, 13)
+def wide_history(data_dir, stored_before, dim=13):
+    """The newest wide snapshot before a stamp, and one run for each catalog version after it."""
+    ts, models = text_models(data_dir, "wide_state", stored_before, dim)
     log, listed = duck(data_dir, "FROM wide_feedback"), group(stated(data_dir, "listed_arms"), "ts")
+    history = {ts: models}
     for version in sorted(group(duck(data_dir, "FROM template_catalog"), "ts")):
-        if ts < version <= tick:
+        if version > ts:
             waiting = [message for message in log if ts < message["ts"] <= version]
-            ts, models = version, updated_models(models, listed.get(version, []), waiting, 13)
-    expected = [
+            ts, models = version, updated_models(models, listed.get(version, []), waiting, dim)
+            history[ts] = models
+    return history
+
+
+def coefficients(history, stamps):
+    return [
         dict(ts=ts, template_id=arm, a00=a[0, 0], i=i, theta=entry)
-        for arm, (a, _, theta) in models.items()
+        for ts in stamps
+        for arm, (a, _, theta) in history[ts].items()
         for i, entry in enumerate(theta)
     ]
+
+
+def linucb_wide_catch_up(rows, data_dir):
+    tick = "20241103090000"
+    history = wide_history(data_dir, tick)
+    assert_same_rows(rows, coefficients(history, [max(ts for ts in history if ts <= tick)]))
+
+
+def linucb_wide_backfill(rows, data_dir, after="20241102090000", dim=13):
+    history = wide_history(data_dir, f"{after}0", dim)
+    assert_same_rows(rows, coefficients(history, list(history)[1:]))
+
+
+def linucb_wide_stream(rows, data_dir, dim=13):
+    history = wide_history(data_dir, "9", dim)
+    assert_same_rows(rows, coefficients(history, list(history)[1:][-1:]))
+
+
+def wide_messages(data_dir, dim):
+    usable = contexts(duck(data_dir, "FROM wide_feedback"), dim)
+    return [message | {"x": x, "r": message["is_clicked"] == 1} for message, x in usable]
+
+
+def wide_ridge(messages, penalty, centre):
+    a, b = penalty * np.eye(len(centre)), penalty * centre
+    for message in messages:
+        weighted = message.get("w", 1) * message["x"]
+        a, b = a + np.outer(weighted, message["x"]), b + weighted * message["r"]
+    return np.linalg.solve(a, b) if messages else centre
+
+
+def wide_ridge_search(rows, data_dir, dim=13):
+    messages, errors = wide_messages(data_dir, dim), Counter()
+    train = per_model([message for message in messages if message["ts"] <= MODEL_TICK])
+    test = [message for message in messages if message["ts"] > MODEL_TICK]
+    pooled = wide_ridge(train.pop("ALL"), 1, np.zeros(dim))
+    for arm, own in group(test, "template_id").items():
+        for penalty in (1, 10, 100, 1000, 10000):
+            theta = wide_ridge(train.get(arm, []), penalty, pooled)
+            errors[penalty] += sum((one["r"] - one["x"] @ theta) ** 2 for one in own) / len(test)
+    best = min(errors, key=errors.get, default=None)
+    expected = [
+        {"penalty": penalty, "n_test": len(test), "mse": error, "best": penalty == best}
+        for penalty, error in errors.items()
+    ]
+    assert_same_rows(rows, expected)
+
+
+def linucb_wide_discounted(rows, data_dir, dim=13):
+    (newest,) = duck(data_dir, "SELECT max(ts) AS ts FROM wide_feedback")
+    faded = [
+        message | {"w": 0.5 ** ((when(newest["ts"]) - when(message["ts"])).total_seconds() / 86400)}
+        for message in wide_messages(data_dir, dim)
+    ]
+    expected = [
+        dict(template_id=arm, weight=float(sum(one["w"] for one in own)), i=i, theta=entry)
+        for arm, own in per_model(faded).items()
+        for i, entry in enumerate(wide_ridge(own, 1, np.zeros(dim)))
+    ]
     assert_same_rows(rows, expected)
 
 
