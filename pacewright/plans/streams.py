@@ -3,6 +3,9 @@
 Scheduled with the same ``state_dir``, each run takes in the files that were added to its input's
 folder since the last, in micro-batches of ``batch_bytes``. The jobs with ``poll_seconds`` can also
 stay up: given a value above 0 they look for new files that often, until they are stopped.
+
+The jobs that keep prices or models current update a state table that the warehouse names in place.
+With ``keep_days`` above 0 they also let older snapshots expire as they go.
 """
 
 from collections.abc import Sequence
@@ -13,13 +16,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pacewright.functions.clock import DEFAULT_CLOCK, END_OF_TIME
 from pacewright.operators.controllers import KNAPSACK, PID, Controller
+from pacewright.operators.feedback import DIM
 from pacewright.operators.frames import content_digest
 from pacewright.operators.input_checks import is_late
-from pacewright.operators.models import entry_columns, import_models
+from pacewright.operators.models import entry_columns, import_models, list_coefficients
 from pacewright.operators.state_listing import list_state
 from pacewright.operators.timeline import latest_snapshot
 from pacewright.plans.allocation import read_arms_and_prices
-from pacewright.plans.inputs import PACING_TICK, read_pacing_inputs
+from pacewright.plans.inputs import PACING_TICK, WIDE_DIM, check_dimension, read_pacing_inputs
 from pacewright.plans.registry import job
 from pacewright.session import run_together
 from pacewright.sources.arrivals import BATCH_BYTES, catch_up, follow
@@ -27,7 +31,8 @@ from pacewright.sources.buckets import Bucket, read_buckets
 from pacewright.sources.changing import ChangingTable, StreamedTable, WatchedTable
 from pacewright.sources.folders import Folder, state_folder
 from pacewright.sources.tables import DataDir, check_schemas, read_newest, read_table, seen_by
-from pacewright.state.store import Start, everything
+from pacewright.state.store import StateStore
+from pacewright.state.view import MODEL_LOGS
 from pacewright.streaming.allocation import SendList
 from pacewright.streaming.controllers import PacingStream
 from pacewright.streaming.dispatch import Dispatcher
@@ -43,11 +48,12 @@ def pid_stream(
     spark: SparkSession,
     data_dir: DataDir,
     *,
+    keep_days: int = 0,
     batch_bytes: int = BATCH_BYTES,
     state_dir: str | None = None,
 ) -> DataFrame:
     """Keep the PID controller's snapshots current as reports stream in, late ones included."""
-    return _stream_controller(PID, spark, data_dir, batch_bytes, state_dir)
+    return _stream_controller(PID, StateStore(spark, data_dir, state_dir), keep_days, batch_bytes)
 
 
 @job
@@ -55,11 +61,13 @@ def knapsack_stream(
     spark: SparkSession,
     data_dir: DataDir,
     *,
+    keep_days: int = 0,
     batch_bytes: int = BATCH_BYTES,
     state_dir: str | None = None,
 ) -> DataFrame:
     """Keep the knapsack controller's snapshots current as reports stream in, late ones included."""
-    return _stream_controller(KNAPSACK, spark, data_dir, batch_bytes, state_dir)
+    store = StateStore(spark, data_dir, state_dir)
+    return _stream_controller(KNAPSACK, store, keep_days, batch_bytes)
 
 
 @job
@@ -84,16 +92,44 @@ def linucb_stream(
     spark: SparkSession,
     data_dir: DataDir,
     *,
+    keep_days: int = 0,
     batch_bytes: int = BATCH_BYTES,
     state_dir: str | None = None,
 ) -> DataFrame:
     """Keep the click models current as feedback streams in, folding every row in exactly once."""
     check_schemas(spark, data_dir, *_MODEL_INPUTS)
-    folder = state_folder(spark, state_dir)
-    models = _open_model_stream(data_dir, folder, _watched_catalog(data_dir, folder))
+    store = StateStore(spark, data_dir, state_dir)
+    folder = store.folder
+    models = _open_model_stream(store, folder, _watched_catalog(data_dir, folder), keep_days)
     catch_up(models.query, data_dir, "feedback", folder / "followed/linucb", batch_bytes)
     models.advance(END_OF_TIME)
-    return models.state.read(models.runs()[-1:]).selectExpr("template_id", *entry_columns(), "ts")
+    return models.newest_run().selectExpr("template_id", *entry_columns(), "ts")
+
+
+@job
+def linucb_wide_stream(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    dim: int = WIDE_DIM,
+    keep_days: int = 0,
+    batch_bytes: int = BATCH_BYTES,
+    state_dir: str | None = None,
+) -> DataFrame:
+    """Keep the models with many features current as their feedback streams in.
+
+    They go to the table that the wide updates and ``policy_value`` use. Returns the coefficients
+    of the newest catalog version.
+    """
+    check_dimension(dim)
+    check_schemas(spark, data_dir, "template_catalog", "wide_feedback", "wide_state")
+    store = StateStore(spark, data_dir, state_dir)
+    folder = store.folder / "wide_stream"
+    catalog = _watched_catalog(data_dir, folder)
+    models = _open_model_stream(store, folder, catalog, keep_days, "wide_state", dim)
+    catch_up(models.query, data_dir, "wide_feedback", folder / "followed", batch_bytes)
+    models.advance(END_OF_TIME)
+    return list_coefficients(models.newest_run())
 
 
 @job
@@ -101,6 +137,7 @@ def continuous_refresh(
     spark: SparkSession,
     data_dir: DataDir,
     *,
+    keep_days: int = 0,
     poll_seconds: float = 0.0,
     batch_bytes: int = BATCH_BYTES,
     state_dir: str | None = None,
@@ -109,15 +146,17 @@ def continuous_refresh(
 
     Four queries follow the four inputs, and any of them may lag behind the others. A row that
     arrives after its tick adds or corrects that snapshot and all that depend on it. The controllers
-    start empty and the models from the newest stored snapshot. Returns the snapshots written.
+    start empty, unless their tables are named, and the models from the newest stored snapshot.
+    Returns the snapshots written.
     """
     check_schemas(spark, data_dir, *_MODEL_INPUTS)
     buckets = _checked_buckets(spark, data_dir)
-    folder = state_folder(spark, state_dir)
+    store = StateStore(spark, data_dir, state_dir)
+    folder, states = store.folder, {one: store.controller(one, None) for one in (PID, KNAPSACK)}
     plan = StreamedTable("delivery_plan", folder / "arrived_plan")
-    prices = PacingStream([PID, KNAPSACK], plan, buckets, folder)
+    prices = PacingStream([*states], plan, buckets, folder, states=states, keep_days=keep_days)
     catalog = StreamedTable("template_catalog", folder / "arrived_catalog")
-    models = _open_model_stream(data_dir, folder, catalog)
+    models = _open_model_stream(store, folder, catalog, keep_days)
     consumers = {
         "delivery_plan": prices.plan_query,
         "template_catalog": models.catalog_query,
@@ -210,10 +249,12 @@ def live_allocation(
     tables = ("live_candidates", "consumption", "knapsack_state", *_MODEL_INPUTS)
     check_schemas(spark, data_dir, *tables, tracking=True)
     folder = state_folder(spark, state_dir)
-    prices = _open_pacing_stream(KNAPSACK, data_dir, folder, tick)
+    prices = PacingStream([KNAPSACK], *_plan_and_buckets(KNAPSACK, data_dir, folder), folder, tick)
     stored = partial(read_table, spark, data_dir, "knapsack_state")
     prices.states[KNAPSACK].seed(lambda: stored().where(f"ts < '{tick}'"))
-    models = _open_model_stream(data_dir, folder, _watched_catalog(data_dir, folder), everything)
+    start, _ = read_newest(spark, data_dir, "linucb_state")
+    models = ModelStream(_watched_catalog(data_dir, folder), folder, start)
+    models.state.seed(lambda: import_models(read_table(spark, data_dir, "linucb_state")))
 
     def on_time(reports: DataFrame) -> DataStreamWriter:
         return prices.query(reports.where(f"NOT {is_late()}"))
@@ -235,14 +276,12 @@ def live_allocation(
 
 
 def _stream_controller(
-    controller: Controller,
-    spark: SparkSession,
-    data_dir: DataDir,
-    batch_bytes: int,
-    state_dir: str | None,
+    controller: Controller, store: StateStore, keep_days: int, batch_bytes: int
 ) -> DataFrame:
-    folder = state_folder(spark, state_dir)
-    stream = _open_pacing_stream(controller, data_dir, folder)
+    data_dir, folder = store.data_dir, store.folder
+    plan, buckets = _plan_and_buckets(controller, data_dir, folder)
+    states = {controller: store.controller(controller, None)}
+    stream = PacingStream([controller], plan, buckets, folder, states=states, keep_days=keep_days)
     memory = folder / "followed" / controller.name
     catch_up(stream.query, data_dir, "consumption", memory, batch_bytes)
     # The plan may have changed even if no report came.
@@ -255,13 +294,13 @@ def _checked_buckets(spark: SparkSession, data_dir: DataDir) -> Sequence[Bucket]
     return read_buckets(read_table(spark, data_dir, "bucket_config"))
 
 
-def _open_pacing_stream(
-    controller: Controller, data_dir: DataDir, folder: Folder, first_tick: str = ""
-) -> PacingStream:
+def _plan_and_buckets(
+    controller: Controller, data_dir: DataDir, folder: Folder
+) -> tuple[WatchedTable, Sequence[Bucket]]:
     data_dir = seen_by(data_dir, controller.name)
     buckets = _checked_buckets(folder.spark, data_dir)
     plan = WatchedTable(data_dir, "delivery_plan", folder / "watched" / f"{controller.name}_plan")
-    return PacingStream([controller], plan, buckets, folder, first_tick)
+    return plan, buckets
 
 
 def _watched_catalog(data_dir: DataDir, folder: Folder) -> WatchedTable:
@@ -269,10 +308,19 @@ def _watched_catalog(data_dir: DataDir, folder: Folder) -> WatchedTable:
 
 
 def _open_model_stream(
-    data_dir: DataDir, folder: Folder, catalog: ChangingTable, start: Start = latest_snapshot
+    store: StateStore,
+    folder: Folder,
+    catalog: ChangingTable,
+    keep_days: int,
+    table: str = "linucb_state",
+    dim: int = DIM,
 ) -> ModelStream:
-    """The stream goes on from the newest stored snapshot."""
-    spark = folder.spark
-    models = ModelStream(catalog, folder, read_newest(spark, data_dir, "linucb_state")[0])
-    models.state.seed(lambda: import_models(start(read_table(spark, data_dir, "linucb_state"))))
-    return models
+    """The stream goes on from the snapshot that was the newest when it first ran.
+
+    That stamp is noted in its folder, since in a named table the newest is soon the stream's own.
+    """
+    state, noted = store.models(latest_snapshot, table, dim), folder / "first_models"
+    if not noted.lines():
+        noted.write_lines([read_newest(store.spark, store.data_dir, table)[0] or ""])
+    start, log = noted.lines()[0] or None, MODEL_LOGS[table]
+    return ModelStream(catalog, folder, start, dim, state=state, log=log, keep_days=keep_days)

@@ -6,6 +6,7 @@ from collections.abc import Callable, Collection, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pacewright.functions.clock import days_before
 from pacewright.operators.frames import one_of
 from pacewright.operators.timeline import within
 from pacewright.sources.folders import Folder
@@ -134,3 +135,24 @@ class Snapshots(ABC):
     def _refuse_expired(self, ts: str) -> None:
         if ts < (horizon := self.horizon()):
             raise ExpiredError(f"cannot write {ts}: the snapshots before {horizon} expired")
+
+
+class RollingExpiry:
+    """Lets a table's snapshots expire as a long-running writer moves on; for 0 ``days``, never.
+
+    The snapshot in force when the period began stays too, so that late input can still correct
+    every snapshot within it. A table that could not expire is refused at once.
+    """
+
+    def __init__(self, table: Snapshots, days: int):
+        if days < 0:
+            raise ValueError(f"cannot keep snapshots for {days} days")
+        if days:
+            table.check_expirable()
+        self._table = table
+        self._days = days
+
+    def move_to(self, ts: str) -> None:
+        """Expire what lies before the period that ends at a stamp."""
+        if self._days and (oldest := self._table.newest(before=days_before(ts, self._days))):
+            self._table.expire(oldest, keep_newest=False)

@@ -5,7 +5,7 @@ changes every later tick of its day. A per-key state store would see neither. So
 journaled, and each batch recomputes the snapshots that are new or that it outdates.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 from threading import RLock
@@ -23,8 +23,9 @@ from pacewright.sources.buckets import Bucket
 from pacewright.sources.changing import ChangingTable, Look
 from pacewright.sources.folders import Folder
 from pacewright.sources.partitioned import Journal
+from pacewright.sources.snapshots import RollingExpiry
 from pacewright.sources.tables import SCHEMAS
-from pacewright.state.controllers import ControllerState
+from pacewright.state.controllers import ControllerState, ControllerTable
 from pacewright.streaming.sink import each_batch
 
 _REACHED = "_streamed_through"
@@ -36,6 +37,9 @@ class PacingStream:
     The plan is looked at for every batch. A day that is new or restated is steered from then on,
     and its earlier snapshots are corrected. Snapshots before ``first_tick`` are left as they are,
     and the newest of them is the start.
+
+    The snapshots go to the tables in ``states``, or else into the folder. Given ``keep_days``, they
+    expire that long before the latest tick steered, and input for those ticks changes nothing.
     """
 
     def __init__(
@@ -46,8 +50,12 @@ class PacingStream:
         folder: Folder,
         first_tick: str = "",
         clock: Clock = DEFAULT_CLOCK,
+        *,
+        states: Mapping[Controller, ControllerTable] | None = None,
+        keep_days: int = 0,
     ):
-        self.states = {one: ControllerState(one, folder) for one in controllers}
+        self.states = states or {one: ControllerState(one, folder) for one in controllers}
+        self._expiry = {one: RollingExpiry(self.states[one], keep_days) for one in controllers}
         self._name = "_".join(controller.name for controller in controllers)
         self._reports = Journal(folder / f"{self._name}_reports", SCHEMAS["consumption"], "ds")
         self._planned: dict[Controller, list[Tick]] = {}
@@ -110,6 +118,8 @@ class PacingStream:
         ticks = state.outdated(due, {*changed, *replanned, *continuing})
         reported = self._reports.read(tick.source_day for tick in ticks)
         state.rebuild(replace(inputs, consumption=reported), ticks)
+        if due:
+            self._expiry[controller].move_to(due[-1].ts)
 
     def _planned_ticks(
         self, controller: Controller, inputs: PacingInputs, changed_days: Collection[str]

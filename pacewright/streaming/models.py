@@ -20,7 +20,8 @@ from pacewright.session import run_together
 from pacewright.sources.changing import ChangingTable, Look
 from pacewright.sources.folders import Folder
 from pacewright.sources.partitioned import Journal
-from pacewright.state.models import ModelState, rejected_schema
+from pacewright.sources.snapshots import RollingExpiry
+from pacewright.state.models import ModelState, ModelTable, rejected_schema
 from pacewright.streaming.sink import each_batch
 
 
@@ -29,12 +30,27 @@ class ModelStream:
 
     The catalog is looked at for every batch. A version that appears late, or is restated, is run
     from the journaled sums, and so are all versions after it.
+
+    The snapshots go to the table ``state``, or else into the folder, and the feedback has the
+    columns of the table ``log``. Given ``keep_days``, snapshots expire once both the catalog and
+    the feedback are that far beyond them, so neither may outrun the other's corrections.
     """
 
-    def __init__(self, catalog: ChangingTable, folder: Folder, start: str | None, dim: int = DIM):
+    def __init__(
+        self,
+        catalog: ChangingTable,
+        folder: Folder,
+        start: str | None,
+        dim: int = DIM,
+        *,
+        state: ModelTable | None = None,
+        log: str = "feedback",
+        keep_days: int = 0,
+    ):
         sums = f"ts string, template_id string, {sum_schema(dim)}"
-        self.state = ModelState(folder, dim)
-        self.rejected = Journal(folder / "rejected_arrivals", rejected_schema(), "ts")
+        self.state = state or ModelState(folder, dim, log=log)
+        self._expiry = RollingExpiry(self.state, keep_days)
+        self.rejected = Journal(folder / "rejected_arrivals", rejected_schema(log), "ts")
         self._sums = Journal(folder / "arm_sums", sums, "ts")
         self._catalog = catalog
         self._folder = folder
@@ -54,6 +70,11 @@ class ModelStream:
         """The stamps of the snapshots that the stream has written."""
         return within(self.state.partitions(), after=self._start)
 
+    def newest_run(self) -> DataFrame:
+        """The newest of those snapshots; no rows before the first."""
+        newest = self.state.newest()
+        return self.state.snapshot(newest if newest in self.runs() else None)
+
     def advance(self, through: str = "", changed: Sequence[str] = ()) -> Look:
         """Run the versions that feedback has reached, and at least those ``through`` a stamp.
 
@@ -71,6 +92,8 @@ class ModelStream:
             current = within(stored, before=min([*changed, *restated], default=None))
             due = (ts for ts in versions if ts <= last)
             self._rebuild(catalog.rows, list(dropwhile(lambda ts: ts in current, due)))
+            if batches and versions:
+                self._expiry.move_to(min(batches[-1], versions[-1]))
             return catalog
 
     def _take_feedback(self, batch: DataFrame, batch_id: int) -> None:

@@ -3,14 +3,15 @@
 import numpy as np
 import pytest
 
-from pacewright.operators import packed_sums
+from pacewright.operators import packed_history, packed_sums
 from pacewright.operators.feedback import arm_sums, packed_terms, split_terms, valid_contexts
 from pacewright.operators.linucb import linucb_step
 from pacewright.operators.models import MODEL_SCHEMA, recompute
 from pacewright.operators.ridge import discounted_models
-from pacewright.plans import experiments, models
+from pacewright.plans import experiments, models, streams
 from pacewright.sources.arrivals import catch_up
 from pacewright.sources.changing import WatchedTable
+from pacewright.sources.snapshots import ExpiredError
 from pacewright.state.models import ModelState
 from pacewright.streaming.models import ModelStream
 from tests import brute_force
@@ -33,7 +34,7 @@ def messages(dim, n=300):
     ]
 
 
-def wide_tables(folder, dim):
+def wide_tables(folder, dim, catalog=CATALOG):
     stored = []
     for arm, seen in (("ALL", 30), ("rare:s", 5), ("idle:s", 0), ("retired:s", 2)):
         x = np.random.default_rng(seen).normal(size=(seen, dim))
@@ -41,7 +42,7 @@ def wide_tables(folder, dim):
         stored.append((arm, text_of(a), text_of(b), text_of(np.linalg.solve(a, b)), STORED))
     log = messages(dim)
     return write_tables(
-        folder, template_catalog=CATALOG, wide_state=stored, wide_feedback=log, feedback=log
+        folder, template_catalog=catalog, wide_state=stored, wide_feedback=log, feedback=log
     )
 
 
@@ -66,6 +67,45 @@ def test_update_and_policy_values_match_numpy(spark, tmp_path, folder, dim):
     brute_force.policy_value(rows_of(values), data_dir, dim)
 
 
+@pytest.mark.parametrize("dim", [2, 100])
+def test_faded_and_shrunk_fits_match_numpy(spark, tmp_path, dim):
+    data_dir = wide_tables(tmp_path, dim)
+    for name in ("wide_ridge_search", "linucb_wide_discounted"):
+        result = getattr(experiments, name)(spark, data_dir, dim=dim)
+        getattr(brute_force, name)(rows_of(result), data_dir, dim)
+
+
+@pytest.mark.parametrize(("dim", "numbers_at_once"), [(5, 60), (100, 2**22)])
+def test_a_history_follows_arms_that_leave_return_and_stay_untrained(
+    spark, tmp_path, folder, monkeypatch, dim, numbers_at_once
+):
+    monkeypatch.setattr(packed_history, "_NUMBERS_AT_ONCE", numbers_at_once)
+    lists = {"20241102180000": "rare,idle", "20241103000000": "idle", "20241103060000": "hot,idle"}
+    catalog = [*CATALOG, *((1, 0, mains, "s", ts) for ts, mains in lists.items())]
+    data_dir = wide_tables(tmp_path / "data", dim, catalog)
+    options = {"after": STORED, "dim": dim}
+    result = models.linucb_wide_backfill(spark, data_dir, state_dir=folder.path, **options)
+    brute_force.linucb_wide_backfill(rows_of(result), data_dir, **options)
+    state = ModelState(folder, dim, "wide_state", "wide_feedback")
+    expected = brute_force.wide_history(data_dir, TICK, dim)[LATER]
+    assert_models(rows_of(state.snapshot(LATER)), expected)
+
+
+def test_a_backfill_replaces_what_a_stream_wrote_unless_its_start_expired(spark, tmp_path, folder):
+    data_dir, options = wide_tables(tmp_path / "data", 6), {"dim": 6, "state_dir": folder.path}
+    streamed = streams.linucb_wide_stream(spark, data_dir, **options)
+    brute_force.linucb_wide_stream(rows_of(streamed), data_dir, 6)
+
+    corrected = wide_tables(tmp_path / "corrected", 6, CATALOG[::2])
+    rebuilt = models.linucb_wide_backfill(spark, corrected, after=STORED, **options)
+    brute_force.linucb_wide_backfill(rows_of(rebuilt), corrected, STORED, 6)
+    state = ModelState(folder, 6, "wide_state", "wide_feedback")
+    assert state.partitions() == [STORED, LATER]
+    state.expire(LATER)
+    with pytest.raises(ExpiredError):
+        models.linucb_wide_backfill(spark, corrected, after=STORED, **options)
+
+
 def test_a_stream_trains_wide_models(spark, tmp_path, folder):
     data_dir, log = wide_tables(tmp_path / "data", 20), messages(20)
     catalog = WatchedTable(data_dir, "template_catalog", folder / "watched")
