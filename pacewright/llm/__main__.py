@@ -8,6 +8,7 @@ JOBS = (
     queries.main_texts,
     queries.quality_rules,
     queries.quality_scores,
+    queries.quality_reasons,
     queries.toxicity_scores,
     queries.license_scan,
     queries.lm_scores,
@@ -17,6 +18,7 @@ JOBS = (
     queries.bpe_round_trip,
     queries.dataset_manifest,
     queries.manifest_check,
+    queries.manifest_changes,
     queries.conversation_faults,
     queries.repaired_conversations,
 )

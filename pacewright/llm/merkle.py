@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pacewright.llm.ranges import with_position
 from pacewright.operators.frames import aggregate, local_frame
+from pacewright.operators.skew import Lookup
 from pacewright.session import unless_configured
 from pacewright.sources.folders import stage
 
@@ -58,7 +59,7 @@ class Manifest:
         ``verified`` says that this ``folded_root`` is the root. An entry is held against an equal
         row of the copy, or else against the row of its id with the smallest digest. A missing row
         has no ``folded_root``, and an id that only the copy has gets a row without an entry.
-        Neither is verified. How often a row is repeated is told by comparing two manifests' roots.
+        Neither is verified. How often a row is repeated is told by :meth:`changes_since`.
         """
         found = stage(_digests(copy, self.fields, self.id_column).distinct())
         by_id = stage(aggregate(found, ["key"], "min(digest) AS other"))
@@ -72,6 +73,28 @@ class Manifest:
             strangers.select(F.col("key.id").alias(self.id_column)), allowMissingColumns=True
         ).selectExpr("*", "(folded_root = root) IS TRUE AS verified")
 
+    def changes_since(self, earlier: "Manifest") -> DataFrame:
+        """One row per id whose rows differ from those in an ``earlier`` manifest.
+
+        ``n_added`` and ``n_removed`` count its leaves, so an edited row has one of each and one
+        more copy of a row is an addition. A null id is an id like any other, and equal datasets
+        give no rows. No text is needed, and groups with an unchanged subroot are not compared.
+        """
+        if list(self.fields) != list(earlier.fields):
+            raise ValueError("the two manifests do not hash the same fields")
+        now, then = (one.paths.where("run = 0")["tree", "subroot"] for one in (self, earlier))
+        unchanged = Lookup(now.intersect(then).select("tree"))
+
+        def suspects(manifest: Manifest, sign: int) -> DataFrame:
+            leaves = manifest.leaves.selectExpr("tree", "key", "digest", f"{sign} AS n")
+            return unchanged.join(leaves, ["tree"], "left_anti")
+
+        both = suspects(self, 1).unionByName(suspects(earlier, -1))
+        surplus = aggregate(both, ["key", "digest"], "sum(n) AS n").where("n != 0")
+        counts = ("sum(greatest(n, 0)) AS n_added", "sum(greatest(-n, 0)) AS n_removed")
+        by_id = aggregate(surplus, ["key"], *counts)
+        return by_id.select(F.col("key.id").alias(self.id_column), "n_added", "n_removed")
+
     def write(self, path: str) -> None:
         """Store the manifest in a new folder, to verify copies against it later."""
         self.leaves.write.parquet(f"{path}/leaves")

@@ -90,6 +90,17 @@ def score(
     return carried.restore(judged, ["score", "predicted"])
 
 
+def explain(docs: DataFrame, model: RuleEnsemble, *, text: str = "text") -> DataFrame:
+    """Add ``score`` and its ``reasons``: the rules that hold, the most damning first.
+
+    Their weights and the intercept add up to the score's log odds. Odd rows and clashing columns
+    are treated as in :func:`score`.
+    """
+    carried = Carried(docs, text=F.coalesce(text, F.lit("")))
+    results = {"score": model.probability(), "reasons": model.reasons()}
+    return carried.restore(_measured(carried.rows).withColumns(results), list(results))
+
+
 def _measured(rows: DataFrame) -> DataFrame:
     """Replace ``text`` by its statistics."""
     fields = ", ".join(f"{value} AS {name}" for name, value in STATISTICS.items())

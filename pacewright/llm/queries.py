@@ -24,8 +24,10 @@ from pacewright.llm import (
 from pacewright.llm.conversations import Repair
 from pacewright.llm.extraction import extract_main_text
 from pacewright.llm.licenses import scan_licenses
+from pacewright.llm.rule_ensemble import RuleEnsemble
 from pacewright.llm.url_filter import judge_urls
 from pacewright.operators.frames import local_frame
+from pacewright.sources.folders import Folder
 from pacewright.sources.tables import DataDir, table_path
 
 # Host, path prefix and verdict.
@@ -124,6 +126,22 @@ def quality_scores(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def quality_reasons(spark: SparkSession, data_dir: DataDir, *, model_file: str = "") -> DataFrame:
+    """Give every document its quality score and the rules behind it.
+
+    The rules are read from ``model_file`` if it exists, so that an unlabelled corpus is judged like
+    an earlier one. Otherwise they are learned from the labels, and stored there if it is named.
+    """
+    docs = read_corpus(spark, data_dir).select("doc_id", "text")
+    file = model_file and Folder(spark, model_file)
+    if file and file.exists():
+        return quality_classifier.explain(docs, RuleEnsemble.read(file))
+    model = quality_classifier.fit(docs, read_corpus(spark, data_dir, "labels"))
+    if file:
+        model.write(file)
+    return quality_classifier.explain(docs, model)
+
+
 def dataset_manifest(
     spark: SparkSession, data_dir: DataDir, *, manifest_dir: str = ""
 ) -> DataFrame:
@@ -142,6 +160,16 @@ def manifest_check(spark: SparkSession, data_dir: DataDir, *, manifest_dir: str
     return verification_report(manifest, read_corpus(spark, data_dir))
 
 
+def manifest_changes(
+    spark: SparkSession, data_dir: DataDir, *, manifest_dir: str = ""
+) -> DataFrame:
+    """List the ids that gained or lost rows, copies included, since a manifest was stored."""
+    if not manifest_dir:
+        raise ValueError("name the folder of a stored manifest")
+    earlier = merkle.Manifest.read(spark, manifest_dir)
+    return merkle.build_manifest(read_corpus(spark, data_dir)).changes_since(earlier)
+
+
 def repaired_conversations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Edit every conversation, as little as possible, into alternating user and assistant turns."""
     return Repair(read_corpus(spark, data_dir, "conversations")).turns()

@@ -5,6 +5,7 @@ regression under a lasso penalty keeps few of these rules, and what remains comp
 expression, so applying the model needs neither a library nor a worker process.
 """
 
+import json
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacewright.operators.frames import aggregate
-from pacewright.sources.folders import materialize
+from pacewright.sources.folders import Folder, materialize
 
 # A column and the values that it has to lie above, and at or below.
 Rule = tuple[tuple[str, float, float], ...]
@@ -36,6 +37,37 @@ class RuleEnsemble:
         terms = [f"if({as_sql(rule)}, {weight!r}D, 0D)" for rule, weight in self.weights.items()]
         return F.expr(f"1 / (1 + exp(-{_balanced_sum([f'({self.intercept!r}D)', *terms])}))")
 
+    def reasons(self) -> Column:
+        """Each ``rule`` that holds for a row with its ``weight``, the lowest weight first."""
+        holding = (
+            f"if({as_sql(rule)}, struct('{as_sql(rule)}' AS rule, {weight!r}D AS weight), NULL)"
+            for rule, weight in sorted(self.weights.items(), key=lambda item: item[1])
+        )
+        listed = F.expr(f"array({', '.join(holding)})")
+        return F.array_compact(listed.cast("array<struct<rule: string, weight: double>>"))
+
+    def write(self, file: Folder) -> None:
+        """Store the model in a new JSON file, with an open bound as the text ``inf``."""
+        if file.exists():
+            raise FileExistsError(f"{file.path} exists already")
+        rules = [
+            {"weight": weight, "bounds": {name: list(map(repr, ends)) for name, *ends in rule}}
+            for rule, weight in self.weights.items()
+        ]
+        file.write_lines([json.dumps({"intercept": self.intercept, "rules": rules})])
+
+    @classmethod
+    def read(cls, file: Folder) -> "RuleEnsemble":
+        if not file.exists():
+            raise ValueError(f"no model is stored at {file.path}")
+        stored, weights = json.loads("".join(file.lines())), {}
+        for entry in stored["rules"]:
+            rule = tuple((name, *map(float, ends)) for name, ends in entry["bounds"].items())
+            if not all(name.isidentifier() for name, _, _ in rule):
+                raise ValueError(f"{file.path} has a rule on something other than a column")
+            weights[rule] = float(entry["weight"])
+        return cls(float(stored["intercept"]), weights)
+
     def __str__(self) -> str:
         strongest = sorted(self.weights.items(), key=lambda item: -abs(item[1]))
         lines = (f"{weight:+.3f} if {as_sql(rule)}" for rule, weight in strongest)

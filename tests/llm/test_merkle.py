@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pacewright.llm import merkle, queries
+from pacewright.sources.tables import table_path
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 
@@ -95,6 +96,19 @@ def test_changed_missing_and_added_rows_are_told_apart(spark):
     ]
 
 
+def test_changes_count_edits_moves_and_further_copies(spark, tmp_path):
+    langs, stored = ["fr", "en", "en", "en", "en", None], str(tmp_path / "manifest")
+    earlier = documents(spark, [*"abcde", None], [0, 1, 2, 3, 4, None], lang=langs)
+    merkle.build_manifest(sized(earlier)).write(stored)
+    later = documents(spark, [*"aBddze"], [0, 1, 3, 3, 9, 4], lang=langs)
+    sized(later).write.parquet(table_path(tmp_path, "documents"))
+    changes = queries.manifest_changes(spark, str(tmp_path), manifest_dir=stored)
+    expected = [(None, 0, 1), (1, 1, 1), (2, 0, 1), (3, 1, 0), (4, 1, 1), (9, 1, 0)]
+    assert changes.orderBy("doc_id").collect() == expected
+    manifest = merkle.Manifest.read(spark, stored)
+    assert manifest.changes_since(manifest).isEmpty()
+
+
 def test_no_documents(spark):
     manifest = merkle.build_manifest(sized(documents(spark, [])))
     assert manifest.root() is None and manifest.entries().isEmpty()
