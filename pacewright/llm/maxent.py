@@ -8,7 +8,7 @@ rows by hashing, and rows of zeros are the unigram model.
 
 from collections.abc import Iterator, Sequence
 from itertools import product
-from math import isqrt, log
+from math import isqrt
 
 import numpy as np
 
@@ -17,7 +17,6 @@ FEATURES = ((1,), (1, 2), (1, 3))
 
 # A stored weight is one signed byte of these steps, within which no exponential overflows.
 WEIGHT_STEP = 1 / 16
-_BITS_PER_STEP = np.float32(WEIGHT_STEP / log(2))
 
 # A row's first step is one over this, as if it had been used so often before.
 _PRIOR_USES = 20
@@ -64,8 +63,8 @@ class MaxEnt:
             for rows, prior, outcomes in zip(all_rows, priors, (classes, members), strict=True):
                 first, *others = self.steps.take(rows[:, part], axis=0).astype(np.int16)
                 odds = sum(others, first).astype(np.float32)
-                odds *= _BITS_PER_STEP
-                total = np.einsum("...j,...j->...", np.exp2(odds, out=odds), prior).astype(float)
+                odds *= WEIGHT_STEP
+                total = np.einsum("...j,...j->...", np.exp(odds, out=odds), prior).astype(float)
                 lifts[part] += np.log(odds[np.arange(len(odds)), outcomes[part]] / total)
         return lifts
 

@@ -18,17 +18,33 @@ import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 from pacewright.llm.batches import Columns, blobs, lists, unblob
-from pacewright.llm.words import split_words
+from pacewright.llm.words import flat_bytes, split_words
 
 # The token that ends a text, and that stands before its first word. No word is empty.
 END = ""
 
 PARCEL = "group long, leads string, runs binary, contexts binary"
 
+_LOW_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
+# The two multipliers of SplitMix64.
+_SCRAMBLERS = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+
 
 def hash_words(words: pa.Array) -> np.ndarray:
-    spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(words))
+    """64 bits for each whole word. Only the few words beyond 16 bytes take a Python step."""
+    content, offsets = flat_bytes(words)
+    starts, sizes = offsets[:-1], np.diff(offsets)
+    eights = _overlapping_eights(content + bytes(9), 1)
+    hashes = sizes.astype(np.uint64) * _SCRAMBLERS[0]
+    for skipped in (0, 8):
+        hashes ^= eights[starts + skipped] & _LOW_BYTES.take(sizes - skipped, mode="clip")
+        for scrambler in _SCRAMBLERS:
+            hashes *= scrambler
+            hashes ^= hashes >> np.uint64(31)
+    longer = np.flatnonzero(sizes > 16)
+    spellings = words.take(longer).cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes[longer] = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(longer))
+    return hashes
 
 
 @dataclass(frozen=True)
@@ -133,9 +149,8 @@ class Delivery:
         numbered = spelled.dictionary_encode()
         self.words = numbered.dictionary
         self.leads = np.repeat(numbered.indices.to_numpy(), unblob(parcels["runs"], np.uint32))
-        wide, width = np.zeros((len(self.leads), 8), np.uint8), layout.context_bytes
-        wide[:, :width] = unblob(parcels["contexts"], np.uint8).reshape(-1, width)
-        self._contexts = wide.view(np.int64).ravel()
+        narrow, width = unblob(parcels["contexts"], np.uint8).tobytes(), layout.context_bytes
+        self._contexts = (_overlapping_eights(narrow, width) & _LOW_BYTES[width]).view(np.int64)
         self._n_slots = layout.n_slots
 
     def shuffle(self) -> None:
@@ -157,6 +172,11 @@ class Delivery:
         return hash_words(self.words)
 
 
+def _overlapping_eights(content: bytes, step: int) -> np.ndarray:
+    """The eight bytes from every ``step``-th place on, as numbers. Zeros follow the last byte."""
+    return np.ndarray(len(content) // step, "<u8", content + bytes(8), strides=(step,))
+
+
 def _looked_up(keys: np.ndarray, known: np.ndarray, values: np.ndarray, default: int) -> np.ndarray:
     if not len(known):
         return np.full(len(keys), default)

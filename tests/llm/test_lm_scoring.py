@@ -116,6 +116,17 @@ def test_probabilities_sum_to_one_after_any_history():
     assert np.exp(lifts) @ masses / masses.sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_a_word_hashes_by_all_of_its_bytes_and_by_nothing_beside_it():
+    alike = {"a" * n + last for n in range(40) for last in ("", "b", "\0", "é")}
+    words = [*sorted(alike), *map(str, range(50_000))]
+    hashes = parcels.hash_words(pa.array(words))
+    assert len(set(hashes)) == len(words) and not len(parcels.hash_words(pa.array(words)[:0]))
+    assert list(hashes[:200]) == [parcels.hash_words(pa.array([word]))[0] for word in words[:200]]
+    for shift in (0, 8, 32):
+        sizes = np.bincount(((hashes >> np.uint64(shift)) % np.uint64(16)).astype(int))
+        assert sizes.max() < 1.15 * sizes.min()
+
+
 def test_no_documents(spark):
     model = lm_scoring.train(documents(spark, []))
     assert lm_scoring.score(documents(spark, []), model).isEmpty()
