@@ -19,6 +19,8 @@ JOBS = (
     queries.dataset_manifest,
     queries.manifest_check,
     queries.manifest_changes,
+    queries.certified_documents,
+    queries.proof_check,
     queries.conversation_faults,
     queries.repaired_conversations,
 )

@@ -11,7 +11,7 @@ block, and from there each block is walked by itself. Both ways give the same ed
 
 import hashlib
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache, reduce
+from functools import lru_cache, partial, reduce
 from itertools import accumulate, batched, groupby
 
 import pyarrow as pa
@@ -20,7 +20,17 @@ from pyspark.sql import functions as F
 
 from pacewright.llm import edit_search
 from pacewright.llm.batches import Columns, per_partition, per_values
-from pacewright.llm.edit_search import BLANK, DUPLICATE, END, SOUND, STATES, TRUNCATED, Costs
+from pacewright.llm.edit_search import (
+    BLANK,
+    DUPLICATE,
+    END,
+    SOUND,
+    STATES,
+    TRUNCATED,
+    USUAL_PRICES,
+    Costs,
+    Prices,
+)
 from pacewright.llm.ranges import with_position
 from pacewright.operators.frames import aggregate
 from pacewright.operators.skew import Lookup
@@ -50,7 +60,8 @@ class Repair:
     a *duplicate* if its role and text came earlier, else *truncated* unless it ends in ``.``, ``!``
     or ``?``. Keeping a turn is free, giving it another role or inserting an empty one costs 3, and
     deleting one costs 4. Blank turns and duplicates must go, and a truncated one that stays adds 3.
-    Of equally cheap edits, those whose initials come first in ASCII order are made.
+    Of equally cheap edits, those whose initials come first in ASCII order are made. Other
+    ``prices`` give other repairs: where inserting is dear, turns go instead of empty ones coming.
 
     Turns are ordered by number, nulls first, and ties by role and text. A null role or text is
     empty, and a null id is a conversation like any other. A repeated row is a duplicate. Texts are
@@ -62,12 +73,14 @@ class Repair:
         self,
         turns: DataFrame,
         *,
+        prices: Prices = USUAL_PRICES,
         gathered_bytes: int = GATHERED_BYTES,
         id_column: str = "conv_id",
         turn: str = "turn",
         role: str = "role",
         text: str = "text",
     ):
+        prices.check()
         # Inside a struct, a null id joins like any other.
         rows = turns.select(
             F.struct(F.col(id_column).alias("id")),
@@ -79,12 +92,12 @@ class Repair:
         large = Lookup(sizes.where(f"size > {gathered_bytes}").drop("size"), "count(*) AS n")
         self._id = F.col("conversation.id").alias(id_column)
         if not large.measured["n"]:
-            self._parts = [_Gathered(rows)]
+            self._parts = [_Gathered(rows, prices)]
             return
         routed = large.join(rows, ["conversation"], "left", by="turn, text")
         self._parts = [
-            _Gathered(routed.where("n_turns IS NULL")),
-            _Split(routed.where("n_turns IS NOT NULL")),
+            _Gathered(routed.where("n_turns IS NULL"), prices),
+            _Split(routed.where("n_turns IS NOT NULL"), prices),
         ]
 
     def turns(self) -> DataFrame:
@@ -128,7 +141,7 @@ class Repair:
 class _Gathered:
     """Conversations of a bounded size, each in one row."""
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, prices: Prices):
         copy = "row_number() OVER (PARTITION BY conversation, role, text ORDER BY turn)"
         marked = rows.repartition("conversation").selectExpr("*", f"{copy} > 1 AS repeated")
         gathered = aggregate(
@@ -141,7 +154,7 @@ class _Gathered:
             coalesce(get(turns, step.source).text, '') AS text,
             step.edit,
             get(turns, step.source).turn AS original_turn))"""
-        solved = _with_results(gathered, _solve_whole, _SOLUTION, "shape")
+        solved = _with_results(gathered, partial(_solve_whole, prices), _SOLUTION, "shape")
         self._rows = solved.selectExpr("*", f"{repaired} AS repaired")
 
     def turns(self) -> DataFrame:
@@ -165,7 +178,7 @@ class _Gathered:
 class _Split:
     """Conversations of any size, whose texts stay one per row while their shapes form blocks."""
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, prices: Prices):
         self._ordered = with_position(rows, "conversation", ["turn", "role", "text"])
         firsts = aggregate(
             self._ordered.selectExpr("*", "unhex(sha2(text, 256)) AS digest"),
@@ -179,7 +192,7 @@ class _Split:
         closing = f"if(bool_or(position = n_turns - 1), '{END}', '')"
         shape = f"concat({_joined('position', 'shape')}, {closing}) AS shape"
         blocks = aggregate(shaped, _BLOCK, "min(position) AS start", shape)
-        self._blocks = stage(_solve_blocks(stage(blocks)))
+        self._blocks = stage(_solve_blocks(stage(blocks), prices))
 
     def turns(self) -> DataFrame:
         so_far = "sum(size(kept)) OVER (PARTITION BY conversation ORDER BY block)"
@@ -221,13 +234,14 @@ class _Split:
         return edits.join(numbers, "conversation").join(digests, "conversation", "left")
 
 
-def _solve_blocks(blocks: DataFrame) -> DataFrame:
+def _solve_blocks(blocks: DataFrame, prices: Prices) -> DataFrame:
     """Add the edits of each block. Only a few numbers per block meet by conversation."""
-    tables = _with_results(blocks, _cost_table, "summary array<array<double>>", "shape")
+    cost_table, exit_states = partial(_cost_table, prices), partial(_exit_states, prices)
+    tables = _with_results(blocks, cost_table, "summary array<array<double>>", "shape")
     blocks = stage(blocks.join(_chained(tables, _checkpoints, "after", "array<double>"), _BLOCK))
-    exits = _with_results(blocks, _exit_states, "summary array<int>", "shape", "after")
+    exits = _with_results(blocks, exit_states, "summary array<int>", "shape", "after")
     entered = blocks.join(_chained(exits, _entry_states, "state", "int"), _BLOCK)
-    return _with_results(entered, _solve, _SOLUTION, "shape", "state", "after")
+    return _with_results(entered, partial(_solve, prices), _SOLUTION, "shape", "state", "after")
 
 
 def _chained(blocks: DataFrame, chain: Callable, name: str, kind: str) -> DataFrame:
@@ -239,10 +253,10 @@ def _chained(blocks: DataFrame, chain: Callable, name: str, kind: str) -> DataFr
     return chained.selectExpr("conversation", f"posexplode(links) AS (block, {name})")
 
 
-def _cost_table(shape: str) -> tuple[list[Costs]]:
+def _cost_table(prices: Prices, shape: str) -> tuple[list[Costs]]:
     """For each state in which the block may be left, what that costs from each state before it."""
     ends = ([0 if state == last else float("inf") for state in STATES] for last in STATES)
-    return ([edit_search.costs_before(shape, after) for after in ends],)
+    return ([edit_search.costs_before(shape, after, prices) for after in ends],)
 
 
 def _checkpoints(tables: Sequence[Sequence[Costs]]) -> tuple[list[Costs]]:
@@ -252,18 +266,19 @@ def _checkpoints(tables: Sequence[Sequence[Costs]]) -> tuple[list[Costs]]:
     return (list(accumulate(reversed(tables[1:]), before, initial=edit_search.NO_COSTS))[::-1],)
 
 
-def _exit_states(shape: str, after: Costs) -> tuple[list[int]]:
-    return ([[*edit_search.cheapest_edits(shape, state, after)][-1].state for state in STATES],)
+def _exit_states(prices: Prices, shape: str, after: Costs) -> tuple[list[int]]:
+    walks = (edit_search.cheapest_edits(shape, state, after, prices) for state in STATES)
+    return ([[*walk][-1].state for walk in walks],)
 
 
 def _entry_states(exits: Sequence[Sequence[int]]) -> tuple[list[int]]:
     return (list(accumulate(exits[:-1], lambda state, own: own[state], initial=edit_search.START)),)
 
 
-def _solve(shape: str, *bounds: int | Costs) -> tuple[str, int, list[tuple]]:
+def _solve(prices: Prices, shape: str, *bounds: int | Costs) -> tuple[str, int, list[tuple]]:
     """The fields of ``_SOLUTION``. A turn that is ``kept`` has the place of its ``source``."""
     letters, cost, kept, source = [], 0, [], 0
-    for edit in edit_search.cheapest_edits(shape, *bounds):
+    for edit in edit_search.cheapest_edits(shape, *bounds, prices=prices):
         letters.append(edit.letter)
         cost += edit.cost
         if edit.letter in ("I", "K", "R"):
@@ -275,9 +290,10 @@ def _solve(shape: str, *bounds: int | Costs) -> tuple[str, int, list[tuple]]:
 _solve_remembered = lru_cache(2**14)(_solve)
 
 
-def _solve_whole(shape: str) -> tuple[str, int, list[tuple]]:
+def _solve_whole(prices: Prices, shape: str) -> tuple[str, int, list[tuple]]:
     """Short conversations share few shapes, so their solutions are remembered."""
-    return (_solve if len(shape) > _LONGEST_REMEMBERED_SHAPE else _solve_remembered)(shape + END)
+    solve = _solve if len(shape) > _LONGEST_REMEMBERED_SHAPE else _solve_remembered
+    return solve(prices, shape + END)
 
 
 def _with_results(rows: DataFrame, function: Callable, schema: str, *columns: str) -> DataFrame:

@@ -21,7 +21,8 @@ END = "$$"
 STATES = START, _AFTER_SYSTEM, _AFTER_USER, _AFTER_ASSISTANT = range(4)
 NO_COSTS = (0, 0, 0, 0)
 
-_DELETE, _INSERT, _REROLE, _KEEP_TRUNCATED = 4, 3, 3, 3
+# Checkpoints travel as doubles, in which sums over billions of turns have to stay exact.
+_HIGHEST_PRICE = 100_000
 
 # The role that is due in each state, and the state after it.
 _DUE = ("user", "user", "assistant", "user")
@@ -30,6 +31,25 @@ _NEXT = (_AFTER_USER, _AFTER_USER, _AFTER_ASSISTANT, _AFTER_USER)
 Costs = Sequence[float]
 
 
+class Prices(NamedTuple):
+    """What each edit costs, and what a ``truncated`` turn adds if it stays. Keeping is free."""
+
+    delete: int = 4
+    insert: int = 3
+    rerole: int = 3
+    truncated: int = 3
+
+    def check(self) -> None:
+        """Ties are found by equality, and free insertions would tie without end."""
+        if not all(isinstance(price, int) and 0 <= price <= _HIGHEST_PRICE for price in self):
+            raise ValueError(f"prices have to be whole numbers from 0 to {_HIGHEST_PRICE}")
+        if not self.insert:
+            raise ValueError("the price of an insertion has to be above 0")
+
+
+USUAL_PRICES = Prices()
+
+
 class Edit(NamedTuple):
     """Delete, Insert, Keep or Rerole, with the state that it leads to and the role that it sets."""
 
@@ -39,29 +59,31 @@ class Edit(NamedTuple):
     role: str | None = None
 
 
-def costs_before(shape: str, after: Costs) -> Costs:
+def costs_before(shape: str, after: Costs, prices: Prices = USUAL_PRICES) -> Costs:
     """The cost of finishing from each state before some turns, given the costs after them."""
     for turn in reversed(_turns(shape)):
-        after = _step_back(turn, after)
+        after = _step_back(turn, after, prices)
     return after
 
 
-def cheapest_edits(shape: str, state: int = START, after: Costs = NO_COSTS) -> Iterator[Edit]:
+def cheapest_edits(
+    shape: str, state: int = START, after: Costs = NO_COSTS, prices: Prices = USUAL_PRICES
+) -> Iterator[Edit]:
     """The cheapest edits from a state, and of equally cheap ones those with the least letters."""
     width = 2 * (isqrt(len(shape) // 2) + 1)
     starts = range(0, len(shape), width)
     checkpoints = [after]
     for start in reversed(starts[1:]):
-        checkpoints.append(costs_before(shape[start : start + width], checkpoints[-1]))
+        checkpoints.append(costs_before(shape[start : start + width], checkpoints[-1], prices))
 
     for start in starts:
         turns, vectors = _turns(shape[start : start + width]), [checkpoints.pop()]
         for turn in reversed(turns):
-            vectors.append(_step_back(turn, vectors[-1]))
+            vectors.append(_step_back(turn, vectors[-1], prices))
         for turn in turns:
             here, inserting = vectors.pop(), True
             while inserting:
-                edit = _first_tight(_edits(turn, state), here[state], here, vectors[-1])
+                edit = _first_tight(_edits(turn, state, prices), here[state], here, vectors[-1])
                 state, inserting = edit.state, edit.letter == "I"
                 yield edit
 
@@ -74,30 +96,30 @@ def _first_tight(edits: Sequence[Edit], least: float, here: Costs, after: Costs)
     return next(e for e in edits if e.cost + (here if e.letter == "I" else after)[e.state] == least)
 
 
-def _step_back(turn: str, after: Costs) -> Costs:
+def _step_back(turn: str, after: Costs, prices: Prices) -> Costs:
     costs = [
-        min((e.cost + after[e.state] for e in _edits(turn, state) if e.letter != "I"), default=inf)
-        for state in STATES
+        min((e.cost + after[e.state] for e in edits if e.letter != "I"), default=inf)
+        for edits in (_edits(turn, state, prices) for state in STATES)
     ]
     # A third insertion would only return to the state after the first.
     for _ in range(2):
-        costs = [min(costs[state], _INSERT + costs[_NEXT[state]]) for state in STATES]
+        costs = [min(costs[state], prices.insert + costs[_NEXT[state]]) for state in STATES]
     return costs
 
 
 @cache
-def _edits(turn: str, state: int) -> tuple[Edit, ...]:
+def _edits(turn: str, state: int, prices: Prices) -> tuple[Edit, ...]:
     """What may be done in a state on meeting a turn, in the order of the letters."""
-    insert = Edit("I", _INSERT, _NEXT[state], _DUE[state])
+    insert = Edit("I", prices.insert, _NEXT[state], _DUE[state])
     if turn == END:
         return (Edit("", 0, state),) if state in (START, _AFTER_ASSISTANT) else (insert,)
     initial, fault = turn
-    edits = (Edit("D", _DELETE, state), insert)
+    edits = (Edit("D", prices.delete, state), insert)
     if fault in (BLANK, DUPLICATE):
         return edits
-    kept = _KEEP_TRUNCATED if fault == TRUNCATED else 0
+    kept = prices.truncated if fault == TRUNCATED else 0
     if initial == _DUE[state][0]:
         return *edits, Edit("K", kept, _NEXT[state])
     if initial == "s" and state == START:
         edits += (Edit("K", kept, _AFTER_SYSTEM),)
-    return *edits, Edit("R", _REROLE + kept, _NEXT[state], _DUE[state])
+    return *edits, Edit("R", prices.rerole + kept, _NEXT[state], _DUE[state])

@@ -7,15 +7,17 @@ digests, written in lowercase hex one after the other.
 Trees grow by self-joins. At every level each node works out the slots of its siblings and is joined
 to them, which gives it its step of a proof, and the nodes in slot zero then emit the parents. All
 groups advance together and no key holds more than ``arity`` nodes, so a group may be of any size.
-Texts are hashed where they are read and are never shuffled.
+Texts are hashed where they are read, and are shuffled only to be handed out with their proofs.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pacewright.llm.columns import Carried
 from pacewright.llm.ranges import with_position
 from pacewright.operators.frames import aggregate, local_frame
 from pacewright.operators.skew import Lookup
@@ -30,6 +32,11 @@ _ALL_JOIN_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
 _IS_ROOT = "position = 0 AND size(siblings) = 0"
 _WHOLE_PATH = f"if({_IS_ROOT}, path, array_prepend(path, struct(slot, siblings)))"
 
+# With free text for siblings, a step could spell out a real document that quotes a forged leaf.
+_WELL_FORMED = r"""forall(proof, step ->
+    step.slot >= 0 AND step.slot <= size(step.siblings)
+    AND forall(step.siblings, x -> x RLIKE r'\A[0-9a-f]{64}\z'))"""
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -73,6 +80,22 @@ class Manifest:
             strangers.select(F.col("key.id").alias(self.id_column)), allowMissingColumns=True
         ).selectExpr("*", "(folded_root = root) IS TRUE AS verified")
 
+    def certify(self, docs: DataFrame) -> DataFrame:
+        """Add each row's ``proof``, so that :func:`check_proofs` can judge it without the manifest.
+
+        ``docs`` may be any part of the dataset. Every row is returned once, with its text whole,
+        and no rows give no rows. One that the manifest lacks has a null proof, and copies all get
+        that of the first. A column called ``proof`` is replaced, and the others stay as they are.
+        """
+        first = "min(struct(tree, run, slot, position, siblings)) AS first"
+        distinct = aggregate(self.leaves, ["key", "digest"], first)
+        entries = self._with_proofs(distinct.select("key", "digest", "first.*"))
+        proofs = stage(entries.select(_key(self.id_column), "leaf", "proof"))
+        carried = Carried(docs, key=_key(self.id_column), leaf=leaf_digest(self.fields))
+        # Both sides are plain shuffles, so adaptive execution splits a large group of copies.
+        joined = carried.rows.join(proofs.hint("merge"), ["key", "leaf"], "left")
+        return carried.restore(joined, ["proof"])
+
     def changes_since(self, earlier: "Manifest") -> DataFrame:
         """One row per id whose rows differ from those in an ``earlier`` manifest.
 
@@ -162,6 +185,28 @@ def build_manifest(
     return Manifest(levels[0], stage(paths), tuple(fields), id_column)
 
 
+def check_proofs(docs: DataFrame, root: str, *, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """Add the ``folded_root`` of each row and its ``proof``, and whether that is a trusted root.
+
+    This is one scan without a shuffle, so it works on a stream too. Being ``verified`` says that a
+    row belongs to the dataset, not that none is missing. A proof that is null or malformed folds to
+    null. Null fields and whole texts are hashed as in :func:`build_manifest`, copies are judged
+    alike, and no rows give no rows. Only columns with the names of the two results are replaced.
+    """
+    carried = Carried(docs, leaf=leaf_digest(fields), proof=F.col("proof"))
+    reached = F.when(F.expr(_WELL_FORMED), fold("leaf", "proof"))
+    folded = carried.rows.withColumn("folded_root", reached)
+    judged = folded.withColumn("verified", F.col("folded_root").eqNullSafe(parse_root(root)))
+    return carried.restore(judged, ["folded_root", "verified"])
+
+
+def parse_root(text: str) -> str:
+    """A root in lower case. A mistyped one is refused, since every row would fail against it."""
+    if not re.fullmatch("[0-9a-fA-F]{64}", text or ""):
+        raise ValueError(f"malformed root {text!r}: expected 64 hex digits")
+    return text.lower()
+
+
 def leaf_digest(fields: Sequence[str] = FIELDS) -> Column:
     """The hex SHA-256 of the fields as text: ``-`` for null, else byte count, ``:`` and value."""
     pieces = []
@@ -181,10 +226,14 @@ def fold(leaf: str, proof: str) -> Column:
     return F.aggregate(proof, leaf, parent)
 
 
+def _key(id_column: str) -> Column:
+    """Ids travel inside a struct, in which null equals null."""
+    return F.struct(F.col(id_column).alias("id")).alias("key")
+
+
 def _digests(docs: DataFrame, fields: Sequence[str], id_column: str, *further: Column) -> DataFrame:
-    """Digests travel as bytes, and ids inside a struct, in which null equals null."""
-    key = F.struct(F.col(id_column).alias("id")).alias("key")
-    return docs.select(key, F.unhex(leaf_digest(fields)).alias("digest"), *further)
+    """Digests travel as bytes."""
+    return docs.select(_key(id_column), F.unhex(leaf_digest(fields)).alias("digest"), *further)
 
 
 def _grow(nodes: DataFrame, arity: int) -> tuple[list[DataFrame], DataFrame]:

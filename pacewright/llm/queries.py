@@ -22,6 +22,7 @@ from pacewright.llm import (
     toxicity,
 )
 from pacewright.llm.conversations import Repair
+from pacewright.llm.edit_search import Prices
 from pacewright.llm.extraction import extract_main_text
 from pacewright.llm.licenses import scan_licenses
 from pacewright.llm.rule_ensemble import RuleEnsemble
@@ -152,32 +153,55 @@ def dataset_manifest(
     return manifest.entries()
 
 
-def manifest_check(spark: SparkSession, data_dir: DataDir, *, manifest_dir: str = "") -> DataFrame:
-    """Verify the documents against a manifest that was stored earlier."""
-    if not manifest_dir:
-        raise ValueError("name the folder of a stored manifest")
-    manifest = merkle.Manifest.read(spark, manifest_dir)
-    return verification_report(manifest, read_corpus(spark, data_dir))
+def manifest_check(
+    spark: SparkSession, data_dir: DataDir, *, manifest_dir: str = "", root: str = ""
+) -> DataFrame:
+    """Verify the documents against a manifest that was stored earlier.
+
+    Given a ``root`` that came by another way, a manifest that was replaced with them fails too.
+    """
+    trusted = root and merkle.parse_root(root)
+    manifest = _stored_manifest(spark, manifest_dir)
+    report = verification_report(manifest, read_corpus(spark, data_dir))
+    if trusted:
+        return report.withColumn("verified", F.col("folded_root").eqNullSafe(trusted))
+    return report
+
+
+def certified_documents(
+    spark: SparkSession, data_dir: DataDir, *, manifest_dir: str = ""
+) -> DataFrame:
+    """Give the documents, which may be part of a dataset, their proofs from its stored manifest."""
+    return _stored_manifest(spark, manifest_dir).certify(read_corpus(spark, data_dir))
+
+
+def proof_check(spark: SparkSession, data_dir: DataDir, *, root: str = "") -> DataFrame:
+    """Verify documents that carry their proofs against a dataset's root, without its manifest."""
+    checked = merkle.check_proofs(read_corpus(spark, data_dir), root)
+    return checked.select("doc_id", "folded_root", "verified")
 
 
 def manifest_changes(
     spark: SparkSession, data_dir: DataDir, *, manifest_dir: str = ""
 ) -> DataFrame:
     """List the ids that gained or lost rows, copies included, since a manifest was stored."""
-    if not manifest_dir:
-        raise ValueError("name the folder of a stored manifest")
-    earlier = merkle.Manifest.read(spark, manifest_dir)
+    earlier = _stored_manifest(spark, manifest_dir)
     return merkle.build_manifest(read_corpus(spark, data_dir)).changes_since(earlier)
 
 
-def repaired_conversations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Edit every conversation, as little as possible, into alternating user and assistant turns."""
-    return Repair(read_corpus(spark, data_dir, "conversations")).turns()
+def repaired_conversations(
+    spark: SparkSession, data_dir: DataDir, *, prices: str = ""
+) -> DataFrame:
+    """Edit every conversation, as little as possible, into alternating user and assistant turns.
+
+    ``prices`` changes any of ``delete=4,insert=3,rerole=3,truncated=3``.
+    """
+    return _repair(spark, data_dir, prices).turns()
 
 
-def conversation_faults(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Report every conversation's faults and the edits that repair it."""
-    return Repair(read_corpus(spark, data_dir, "conversations")).report()
+def conversation_faults(spark: SparkSession, data_dir: DataDir, *, prices: str = "") -> DataFrame:
+    """Report every conversation's faults and the edits that ``repaired_conversations`` makes."""
+    return _repair(spark, data_dir, prices).report()
 
 
 def verification_report(manifest: merkle.Manifest, copy: DataFrame) -> DataFrame:
@@ -224,6 +248,20 @@ def weighted_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.Mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS), scale=1.0, max_copies=3)
 
 
+def _stored_manifest(spark: SparkSession, manifest_dir: str) -> merkle.Manifest:
+    if not manifest_dir:
+        raise ValueError("name the folder of a stored manifest")
+    return merkle.Manifest.read(spark, manifest_dir)
+
+
+def _repair(spark: SparkSession, data_dir: DataDir, prices: str) -> Repair:
+    given = [entry.partition("=") for entry in prices.split(",") if entry]
+    if not all(name in Prices._fields and price.isdecimal() for name, _, price in given):
+        raise ValueError(f"malformed prices {prices!r}: expected a list like insert=9,delete=2")
+    chosen = Prices(**{name: int(price) for name, _, price in given})
+    return Repair(read_corpus(spark, data_dir, "conversations"), prices=chosen)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """A split by id that any tool can repeat. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -11,6 +11,7 @@ import pytest
 
 from pacewright.llm import edit_search, queries
 from pacewright.llm.conversations import Repair
+from pacewright.llm.edit_search import USUAL_PRICES, Prices
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.support import ODD_TEXTS, with_clashing_columns
 from tests.made_up import frame
@@ -18,9 +19,10 @@ from tests.made_up import frame
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 PROPER = re.compile("(s?(ua)+)?")
 CAN_BECOME_PROPER = re.compile("s?(ua)*u?")
+OTHER_PRICES = [Prices(1, 50, 2, 0), Prices(9, 1, 5, 12), Prices(0, 1, 0, 0), Prices(2, 2, 2, 2)]
 
 
-def best_first_search(turns):
+def best_first_search(turns, prices=USUAL_PRICES):
     """The least cost and audit for (role, text, fault) turns, and the turns that they leave."""
     queue, seen = [(0, "", 0, ())], set()
     while True:
@@ -31,18 +33,19 @@ def best_first_search(turns):
         seen.add((place, initials))
         if place == len(turns) and PROPER.fullmatch(initials):
             return cost, audit, kept
-        moves = [(3, "I", 0, ((role, ""),)) for role in ("user", "assistant")]
+        moves = [(prices.insert, "I", 0, ((role, ""),)) for role in ("user", "assistant")]
         for role, text, fault in turns[place : place + 1]:
-            moves.append((4, "D", 1, ()))
+            moves.append((prices.delete, "D", 1, ()))
             if fault not in ("blank", "duplicate"):
-                extra = 3 * (fault == "truncated")
+                extra = prices.truncated * (fault == "truncated")
                 moves.append((extra, "K", 1, ((role, text),)))
-                moves += [(3 + extra, "R", 1, ((new, text),)) for new in ("user", "assistant")]
+                for new in ("user", "assistant"):
+                    moves.append((prices.rerole + extra, "R", 1, ((new, text),)))
         for price, letter, used, added in moves:
             heapq.heappush(queue, (cost + price, audit + letter, place + used, kept + added))
 
 
-def plain_repair(rows):
+def plain_repair(rows, prices=USUAL_PRICES):
     """The report and the repaired turns for (conv_id, turn, role, text) rows."""
     conversations, report, repaired = defaultdict(list), [], []
     for conv_id, turn, role, text in rows:
@@ -57,7 +60,7 @@ def plain_repair(rows):
                 "truncated": not body.endswith((".", "!", "?")),
             }
             turns.append((role, text, next(filter(faults.get, faults), None)))
-        cost, audit, kept = best_first_search(turns)
+        cost, audit, kept = best_first_search(turns, prices)
         numbers = {turn for numbered, turn, _, _ in own if numbered}
         pairs = (first[0][:1] + second[0][:1] for first, second in pairwise(turns))
         report.append(
@@ -94,12 +97,14 @@ def damaged_rows():
     return rows + rng.sample(rows, 20) + [(0, 7, "user", "Again.")] * 40 + [(77, None, None, None)]
 
 
-def test_every_short_shape_gets_the_cheapest_and_least_edits():
+@pytest.mark.parametrize("prices", [USUAL_PRICES, *OTHER_PRICES])
+def test_every_short_shape_gets_the_cheapest_and_least_edits(prices):
     names = {"-": None, "T": "truncated", "B": "blank"}
     kinds = ["s-", "u-", "a-", "?-", "sT", "uT", "aT", "uB"]
     for shape in (turns for n in range(5) for turns in product(kinds, repeat=n)):
-        edits = list(edit_search.cheapest_edits("".join(shape) + edit_search.END))
-        cost, audit, _ = best_first_search([(role, "", names[fault]) for role, fault in shape])
+        edits = list(edit_search.cheapest_edits("".join(shape) + edit_search.END, prices=prices))
+        turns = [(role, "", names[fault]) for role, fault in shape]
+        cost, audit, _ = best_first_search(turns, prices)
         assert (sum(e.cost for e in edits), "".join(e.letter for e in edits)) == (cost, audit)
 
 
@@ -136,6 +141,27 @@ def test_gathered_and_split_conversations_match_a_plain_search(spark, gathered_b
     assert_same_rows(rows_of(repair.turns().drop("edit", "original_turn")), repaired)
 
 
+def test_other_prices_reach_gathered_and_split_conversations(spark):
+    rows, prices = damaged_rows(), OTHER_PRICES[0]
+    report, _ = plain_repair(rows, prices)
+    assert not any("I" in row["audit"] for row in report)
+    repair = Repair(frame(spark, SCHEMA, rows), prices=prices, gathered_bytes=1000)
+    assert_same_rows(rows_of(repair.report()), report)
+
+
+def test_a_job_takes_prices_as_text(spark, sample_dir):
+    logged = queries.read_corpus(spark, sample_dir, "conversations").collect()
+    report, _ = plain_repair(logged, Prices(delete=1, insert=9))
+    faults = queries.conversation_faults(spark, sample_dir, prices="insert=9,delete=1")
+    assert_same_rows(rows_of(faults), report)
+
+
+@pytest.mark.parametrize("prices", ["insert=0", "delete=-1", "delete", "keep=1", "insert=999999"])
+def test_unusable_prices_are_refused(spark, sample_dir, prices):
+    with pytest.raises(ValueError, match="price"):
+        queries.repaired_conversations(spark, sample_dir, prices=prices)
+
+
 def test_sample_matches_a_plain_search_after_one_shuffle_of_its_texts(spark, sample_dir, capsys):
     logged = queries.read_corpus(spark, sample_dir, "conversations")
     report, repaired = plain_repair(logged.collect())

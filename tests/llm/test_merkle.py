@@ -9,6 +9,8 @@ from pacewright.sources.tables import table_path
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 
+PROOF = "array<struct<slot: int, siblings: array<string>>>"
+
 
 def digest(*texts):
     return sha256("".join(texts).encode()).hexdigest()
@@ -109,8 +111,57 @@ def test_changes_count_edits_moves_and_further_copies(spark, tmp_path):
     assert manifest.changes_since(manifest).isEmpty()
 
 
+def test_a_part_is_verified_by_its_own_proofs_without_a_shuffle(spark, tmp_path, capsys):
+    texts = [*ODD_TEXTS, *["copy"] * 9, *map(prose, range(4))]
+    ids = [None, *range(1, len(ODD_TEXTS)), *[20] * 9, *range(30, 34)]
+    docs = sized(documents(spark, texts, ids, lang=[None, "de", *["en"] * (len(texts) - 2)]))
+    stored, root = str(tmp_path / "manifest"), plain_entries(rows_of(docs))[0]["root"]
+    merkle.build_manifest(docs).write(stored)
+    part = docs.where("NOT doc_id <=> 30").withColumn("text", F.expr("if(doc_id = 31, '', text)"))
+    part = part.union(sized(documents(spark, ["added"], [99]))).withColumn("leaf", F.lit(1))
+    part.withColumn("proof", F.lit("stale")).write.parquet(table_path(tmp_path, "documents"))
+    certified = queries.certified_documents(spark, str(tmp_path), manifest_dir=stored)
+    certified.write.parquet(table_path(tmp_path / "sent", "documents"))
+    received = queries.read_corpus(spark, str(tmp_path / "sent"))
+    assert_same_rows(rows_of(received.drop("proof")), rows_of(part))
+
+    checked = queries.proof_check(spark, str(tmp_path / "sent"), root=root.upper())
+    checked.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert sorted(row.doc_id for row in checked.where("NOT verified").collect()) == [31, 99]
+    edited = received.withColumn("source", F.expr("if(doc_id = 32, 'other', source)"))
+    failing = merkle.check_proofs(with_clashing_columns(edited), root).where("NOT verified")
+    assert sorted(row.doc_id for row in failing.select("doc_id").collect()) == [31, 32, 99]
+
+
+def test_forged_and_malformed_proofs_fail(spark):
+    # A made-up attack: the dataset's only document quotes the leaf of one that is not in it.
+    forged = {"doc_id": 2, "source": None, "lang": None, "n_chars": None, "text": "forged"}
+    real = forged | {"doc_id": 1, "text": leaf_of(forged)}
+    spelled_out = [(1, ["1:1---64:"])]
+    assert digest(*spelled_out[0][1], leaf_of(forged)) == leaf_of(real)
+    steps = [None, (-1, []), (2**31 - 1, []), (None, []), (0, None), (0, [None])]
+    rows = [(*forged.values(), proof) for proof in (spelled_out, None, *([s] for s in steps))]
+    schema = f"doc_id long, source string, lang string, n_chars long, text string, proof {PROOF}"
+    docs = spark.createDataFrame([(*real.values(), []), *rows], schema)
+    checked = merkle.check_proofs(docs, leaf_of(real)).select("folded_root", "verified")
+    assert checked.collect() == [(leaf_of(real), True), *[(None, False)] * len(rows)]
+    with pytest.raises(ValueError, match="malformed root"):
+        merkle.check_proofs(docs, "")
+
+
+def test_a_manifest_that_was_replaced_with_its_documents_fails_a_trusted_root(spark, tmp_path):
+    replaced, stored = sized(documents(spark, ["replaced"])), str(tmp_path / "manifest")
+    replaced.write.parquet(table_path(tmp_path, "documents"))
+    own = queries.dataset_manifest(spark, str(tmp_path), manifest_dir=stored).first().root
+    for root in (own, digest("another dataset")):
+        checked = queries.manifest_check(spark, str(tmp_path), manifest_dir=stored, root=root)
+        assert checked.first().verified == (root == own)
+
+
 def test_no_documents(spark):
     manifest = merkle.build_manifest(sized(documents(spark, [])))
     assert manifest.root() is None and manifest.entries().isEmpty()
+    assert merkle.check_proofs(manifest.certify(sized(documents(spark, []))), digest()).isEmpty()
     with pytest.raises(ValueError, match="arity"):
         merkle.build_manifest(sized(documents(spark, [])), arity=1)
