@@ -260,9 +260,7 @@ def snapshot_export(
     store = StateStore(spark, data_dir, state_dir)
     update = partial(linucb_update, spark, data_dir, tick=tick, state_dir=store.folder.path)
     store.ensure_live("linucb_state", update)
-    stored_ts, models = store.view().in_force("linucb_state", through=tick)
-    if stored_ts != tick:
-        raise ValueError(f"the state holds no models for tick {tick}")
+    models = store.view().models_of("linucb_state", tick)
     return _export(models, tick, store.folder / "snapshot_export")
 
 

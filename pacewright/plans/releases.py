@@ -81,7 +81,8 @@ def model_promotion(
     """Publish the tick's wide models, unless later feedback shows them to be clearly worse.
 
     They are compared with the snapshot before them on the randomised log, and whichever is chosen
-    becomes the next release of ``served_models``. A tick that the model table lacks is refused.
+    becomes the next release of ``served_models``. A tick that the model table lacks is refused, and
+    so is one whose predecessor has expired, which would go out without a comparison.
     """
     DEFAULT_CLOCK.tick(tick)
     check_dimension(dim)
@@ -123,19 +124,17 @@ def monitor_models(state: StateView, reports: Folder) -> DataFrame:
 def promote_models(state: StateView, tick: str, serving: Folder) -> DataFrame:
     """Compare a tick's snapshot with the one before it, as stored, and publish one of the two."""
     spark, data_dir = state.spark, state.data_dir
-    (new_ts, new), (old_ts, old) = run_together(
+    new, (old_ts, old) = run_together(
         spark,
-        lambda: state.in_force("wide_state", through=tick),
+        lambda: state.models_of("wide_state", tick),
         lambda: state.in_force("wide_state", before=tick),
     )
-    if new_ts != tick:
-        raise ValueError(f"the state holds no models for tick {tick}")
     log, batches = read_unseen(spark, data_dir, "wide_feedback", tick if old_ts else None)
     catalog = read_table(spark, data_dir, "template_catalog")
     comparison, verdict = materialize_measured(
         compare_snapshots(log, batches, catalog, old, new, dim=state.dim),
         f"bool_or(campaign = '{POOLED}' AND gain < -{CLEARLY_WORSE}D * gain_se) AS held_back",
     )
-    chosen_ts, chosen = (old_ts, old) if verdict["held_back"] else (new_ts, new)
+    chosen_ts, chosen = (old_ts, old) if verdict["held_back"] else (tick, new)
     publish(chosen, serving)
     return comparison.withColumn("published_ts", F.lit(chosen_ts))

@@ -19,6 +19,11 @@ class ExpiredError(ValueError):
     """A run needs a snapshot that has expired."""
 
 
+def horizon_of(folder: Folder) -> str:
+    """The stamp before which the snapshots in a table's folder have expired; empty if none has."""
+    return max((folder / _HORIZON).names(), default="")
+
+
 class Snapshots(ABC):
     """A table of snapshots, of which those before its horizon have expired.
 
@@ -73,6 +78,11 @@ class Snapshots(ABC):
         stamps = reversed(within(self._candidates(), before=before, through=through))
         return next((ts for ts in stamps if not self.snapshot(ts).isEmpty()), None)
 
+    def during(self, first: str, last: str) -> list[str]:
+        """Stamps of the snapshots with rows that were the newest at some moment of a span."""
+        later = self._filled(within(self.partitions(), after=first, through=last))
+        return [*filter(None, [self.newest(through=first)]), *later]
+
     def history(self, stamps: Iterable[str] | None = None) -> DataFrame:
         """Some or all snapshots, with the stamp as the first column."""
         return self.read(stamps).selectExpr("ts", "* EXCEPT (ts)")
@@ -89,7 +99,7 @@ class Snapshots(ABC):
 
     def horizon(self) -> str:
         """The stamp before which snapshots have expired; empty if none has."""
-        return self.progress(_HORIZON)
+        return horizon_of(self.folder)
 
     def settled_through(self) -> str:
         """The last stamp that cannot be run again, because what it started from has expired."""
@@ -124,6 +134,10 @@ class Snapshots(ABC):
         """Stamps that may have a snapshot, where these are cheaper to find than the sure ones."""
         return self.partitions()
 
+    def _filled(self, stamps: list[str]) -> list[str]:
+        """Those of some ``partitions`` that have rows, where an emptied one stays among them."""
+        return stamps
+
     def _unexpired(self, stamps: Iterable[str]) -> list[str]:
         horizon = self.horizon()
         return [ts for ts in stamps if ts >= horizon]
@@ -156,3 +170,8 @@ class RollingExpiry:
         """Expire what lies before the period that ends at a stamp."""
         if self._days and (oldest := self._table.newest(before=days_before(ts, self._days))):
             self._table.expire(oldest, keep_newest=False)
+
+    def follow_reader(self, ts: str) -> None:
+        """Move to the snapshot that a reader at a stamp uses, however far ahead that stamp is."""
+        if self._days and (used := self._table.newest(through=ts)):
+            self.move_to(used)

@@ -19,6 +19,7 @@ from pacewright.operators.timeline import distinct_stamps, newest_stamp, within
 from pacewright.session import run_together
 from pacewright.sources.folders import Folder
 from pacewright.sources.partitioned import READY
+from pacewright.sources.snapshots import horizon_of
 from pacewright.sources.warehouse import Named, describe, list_partitions
 
 _CANDIDATES = (
@@ -162,6 +163,24 @@ def read_newest(
     return None, table.read([])
 
 
+def read_during(
+    spark: SparkSession, data_dir: DataDir, name: str, first: str, last: str
+) -> DataFrame:
+    """The versions or snapshots that were the newest at some moment of a span.
+
+    The table is listed anew, so that a long-running reader sees what other sessions have written.
+    """
+    _open(spark, data_dir, name).reload()
+    since, _ = read_newest(spark, data_dir, name, through=first)
+    return read_span(spark, data_dir, name, since or first, last)
+
+
+def table_horizon(spark: SparkSession, data_dir: DataDir, name: str) -> str:
+    """The stamp before which a table's snapshots have expired; empty if none has."""
+    path = _open(spark, data_dir, name).reload()
+    return horizon_of(Folder(spark, path)) if path else ""
+
+
 def table_signature(spark: SparkSession, data_dir: DataDir, name: str) -> tuple | None:
     """A value that changes with an input's files, none of which is opened. A view has none."""
     table = _open(spark, data_dir, name)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pacewright.operators.frames import one_of
+from pacewright.operators.timeline import distinct_stamps
 from pacewright.session import configured
 from pacewright.sources.folders import Folder, materialize_measured
 from pacewright.sources.partitioned import claim
@@ -203,6 +204,9 @@ class NamedSnapshots(Snapshots):
         if expired := [f"PARTITION (ts = '{ts}')" for ts in self._registered() if ts < horizon]:
             self.spark.sql(f"ALTER TABLE {self.table} DROP IF EXISTS {', '.join(expired)}")
 
+    def _filled(self, stamps: list[str]) -> list[str]:
+        return distinct_stamps(self.spark.table(str(self.table)).where(one_of("ts", stamps)))
+
     def _registered(self) -> list[str]:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.table}").collect()
         return sorted(filter(str.isdigit, (row[0].removeprefix("ts=") for row in listed)))

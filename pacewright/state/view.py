@@ -7,9 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pacewright.operators.feedback import DIM
 from pacewright.operators.models import MODEL_SCHEMA, import_models
 from pacewright.operators.timeline import distinct_stamps
+from pacewright.sources.changing import Look
 from pacewright.sources.folders import Folder
 from pacewright.sources.partitioned import SnapshotTable
-from pacewright.sources.tables import SCHEMAS, DataDir, read_newest, read_table, table_name
+from pacewright.sources.snapshots import ExpiredError
+from pacewright.sources.tables import (
+    SCHEMAS,
+    DataDir,
+    read_during,
+    read_newest,
+    read_table,
+    table_horizon,
+    table_name,
+)
 
 # The model tables and the logs that train them.
 MODEL_LOGS = {"linucb_state": "feedback", "wide_state": "wide_feedback"}
@@ -56,12 +66,20 @@ class StateView:
     def in_force(
         self, name: str, *, before: str | None = None, through: str | None = None
     ) -> tuple[str | None, DataFrame]:
-        """Stamp and rows of the newest snapshot strictly ``before`` or at most ``through`` one."""
-        if table := self.own_table(name):
-            ts = table.newest(before, through=through)
-            return ts, table.snapshot(ts)
-        ts, rows = read_newest(self.spark, self.data_dir, name, before=before, through=through)
-        return ts, self._typed(name, rows)
+        """Stamp and rows of the newest snapshot strictly ``before`` or at most ``through`` one.
+
+        Once that has expired the read is refused, since a job would silently score, price or
+        publish as if there had never been one. A table that has expired altogether counts as empty
+        after its horizon, as it does for an update.
+        """
+        ts, rows = self._newest_left(name, before, through)
+        bound = before or through
+        if not ts and bound and (horizon := self._horizon(name)):
+            if bound <= min(self.stamps(name), default=horizon):
+                raise ExpiredError(
+                    f"cannot read {name} at {bound}: the snapshots before {horizon} expired"
+                )
+        return ts, rows
 
     def newest(
         self, name: str, *, before: str | None = None, through: str | None = None
@@ -69,5 +87,33 @@ class StateView:
         """The rows of :meth:`in_force`."""
         return self.in_force(name, before=before, through=through)[1]
 
+    def models_of(self, name: str, tick: str) -> DataFrame:
+        """The snapshot of exactly one tick, which is refused if it is absent or has expired."""
+        ts, rows = self._newest_left(name, None, tick)
+        if ts != tick:
+            raise ValueError(f"the state holds no models for tick {tick}")
+        return rows
+
+    def during(self, name: str, first: str, last: str) -> Look:
+        """The unexpired snapshots, or an input's versions, in force at some moment of a span."""
+        if table := self.own_table(name):
+            stamps = table.during(first, last)
+            return Look(table.read(stamps), stamps)
+        rows = read_during(self.spark, self.data_dir, name, first, last)
+        return Look(self._typed(name, rows), distinct_stamps(rows))
+
+    def _newest_left(
+        self, name: str, before: str | None, through: str | None
+    ) -> tuple[str | None, DataFrame]:
+        if table := self.own_table(name):
+            ts = table.newest(before, through=through)
+            return ts, table.snapshot(ts)
+        ts, rows = read_newest(self.spark, self.data_dir, name, before=before, through=through)
+        return ts, self._typed(name, rows)
+
+    def _horizon(self, name: str) -> str:
+        table = self.own_table(name)
+        return table.horizon() if table else table_horizon(self.spark, self.data_dir, name)
+
     def _typed(self, name: str, rows: DataFrame) -> DataFrame:
         return import_models(rows, self.dim) if name in MODEL_LOGS else rows

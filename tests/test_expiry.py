@@ -1,16 +1,21 @@
 """An expired snapshot is gone for every reader, and no run silently does without it."""
 
+import uuid
 from pathlib import Path
 
 import pytest
 
 from pacewright.operators.controllers import KNAPSACK, PID
 from pacewright.plans import model_reports, models, operations, pacing, pacing_reports, streams
+from pacewright.plans.registry import all_jobs
 from pacewright.sources.folders import Folder
 from pacewright.sources.partitioned import READY, SnapshotTable
 from pacewright.sources.snapshots import ExpiredError
 from pacewright.sources.tables import Locations, read_newest, read_span, read_table, table_stamps
+from pacewright.sources.warehouse import Named, create_database
 from pacewright.state.controllers import ControllerState
+from pacewright.state.store import StateStore
+from pacewright.state.view import StateView
 from tests.made_up import frame, write_tables
 from tests.stops import data_files, stop_after
 
@@ -87,6 +92,52 @@ def test_jobs_neither_return_nor_rerun_what_has_expired(spark, one_day_dir, fold
             update(spark, one_day_dir, **state)
 
 
+@pytest.mark.parametrize("place", ["state folder", "input folder", "named table"])
+def test_a_reader_is_told_that_the_snapshot_in_force_has_expired(spark, tmp_path, folder, place):
+    data_dir = write_tables(tmp_path / "data", pid_state=[{"ts": ts} for ts in STAMPS])
+    if place == "named table":
+        database = Named(f"test_{uuid.uuid4().hex}")
+        create_database(database, folder / "warehouse")
+        data_dir = Locations(data_dir, {"pid_state": database / "prices"})
+    store = StateStore(spark, data_dir, folder.path)
+    table, view = store.controller(PID, None), store.view()
+    table.replace(frame(spark, "pid_state", [{"ts": ts} for ts in STAMPS]))
+    if place == "input folder":
+        view = StateView(spark, Locations("", {"pid_state": table.folder.path}))
+    assert view.in_force("pid_state", before=STAMPS[0])[0] is None
+
+    table.expire("20241001120000")
+    for bound in ({"before": STAMPS[1]}, {"through": STAMPS[0]}, {"through": "20241001180000"}):
+        with pytest.raises(ExpiredError, match="before 20241001120000"):
+            view.in_force("pid_state", **bound)
+    assert view.in_force("pid_state", through=STAMPS[1])[0] == STAMPS[1]
+    assert view.during("pid_state", STAMPS[0], STAMPS[1]).stamps == [STAMPS[1]]
+    table.expire("20241004000000", keep_newest=False)
+    assert view.in_force("pid_state", before="20241005000000")[0] is None
+
+
+def test_a_rerun_for_an_expired_tick_leaves_what_was_served(spark, one_day_dir, folder):
+    jobs, state = all_jobs(), {"state_dir": folder.path}
+    assert not jobs["dual_publish"](spark, one_day_dir, **state).isEmpty()
+    assert not jobs["paced_allocation"](spark, one_day_dir, **state).isEmpty()
+    weights = StateStore(spark, one_day_dir, folder.path).controller(KNAPSACK)
+    weights.write_snapshot(weights.snapshot(weights.newest()), "20241201000000")
+    weights.expire("20241124000000")
+    files = data_files(folder)
+    for name in ("dual_publish", "paced_allocation", "capped_allocation", "allocation_stream"):
+        with pytest.raises(ExpiredError, match="knapsack_state"):
+            jobs[name](spark, one_day_dir, **state)
+    assert data_files(folder) == files
+
+
+def test_models_whose_predecessor_has_expired_are_not_promoted(spark, sample_dir, folder):
+    table = StateStore(spark, sample_dir, folder.path).models(name="wide_state", dim=13)
+    newest = table.expire("20241201000000")
+    with pytest.raises(ExpiredError, match="wide_state"):
+        all_jobs()["model_promotion"](spark, sample_dir, tick=newest, state_dir=folder.path)
+    assert not (folder / "served_models").exists()
+
+
 def test_a_first_refresh_does_not_copy_what_would_expire(spark, one_day_dir, folder):
     report = operations.scheduled_refresh(spark, one_day_dir, state_dir=folder.path).collect()
     for name in operations.RETENTION_DAYS:
