@@ -20,7 +20,8 @@ TICK_MINUTES = 15
 TICK_SECONDS = TICK_MINUTES * 60
 DAY_SECONDS = 24 * 3600
 
-# Later than any stamp.
+# Earlier and later than any stamp.
+BEGINNING_OF_TIME = "0" * 14
 END_OF_TIME = "9" * 14
 
 ON_GRID = f"mm % {TICK_MINUTES} = 0"

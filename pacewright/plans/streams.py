@@ -19,7 +19,7 @@ from pacewright.operators.controllers import KNAPSACK, PID, Controller
 from pacewright.operators.feedback import DIM
 from pacewright.operators.frames import content_digest
 from pacewright.operators.input_checks import is_late
-from pacewright.operators.models import entry_columns, import_models, list_coefficients
+from pacewright.operators.models import entry_columns, list_coefficients
 from pacewright.operators.state_listing import list_state
 from pacewright.operators.timeline import latest_snapshot
 from pacewright.plans.allocation import read_arms_and_prices
@@ -30,15 +30,24 @@ from pacewright.sources.arrivals import BATCH_BYTES, catch_up, follow
 from pacewright.sources.buckets import Bucket, read_buckets
 from pacewright.sources.changing import ChangingTable, StreamedTable, WatchedTable
 from pacewright.sources.folders import Folder, state_folder
-from pacewright.sources.tables import DataDir, check_schemas, read_newest, read_table, seen_by
-from pacewright.state.store import StateStore
-from pacewright.state.view import MODEL_LOGS
+from pacewright.sources.tables import (
+    DataDir,
+    check_schemas,
+    read_newest,
+    read_table,
+    seen_by,
+    table_name,
+)
+from pacewright.state.controllers import ControllerTable
+from pacewright.state.store import Start, StateStore, everything, stored_before
+from pacewright.state.view import MODEL_LOGS, StateView
 from pacewright.streaming.allocation import SendList
 from pacewright.streaming.controllers import PacingStream
 from pacewright.streaming.dispatch import Dispatcher
 from pacewright.streaming.models import ModelStream
 from pacewright.streaming.monitors import ClickMonitor, ExhaustionMonitor, ReachMonitor
 from pacewright.streaming.sink import await_all, running
+from pacewright.streaming.terms import StoredTerms, UpdatedTerms
 
 _MODEL_INPUTS = ("template_catalog", "feedback", "linucb_state")
 
@@ -234,6 +243,7 @@ def live_allocation(
     data_dir: DataDir,
     *,
     tick: str = PACING_TICK,
+    keep_days: int = 0,
     poll_seconds: float = 0.0,
     batch_bytes: int = BATCH_BYTES,
     state_dir: str | None = None,
@@ -243,18 +253,18 @@ def live_allocation(
     The models go on from the stored ones, and the prices from those stored before ``tick``. Reports
     that come more than a tick late are not waited for and don't count. Before each batch of
     candidates, the feedback and reports that have arrived are taken in, under the plan and catalog
-    as they then stand. Returns the whole log, with one decision per candidate.
+    as they then stand, so the three have to arrive in one order of time. ``keep_days`` counts back
+    from the candidates decided. Returns the whole log, with one decision per candidate.
     """
     DEFAULT_CLOCK.tick(tick)
     tables = ("live_candidates", "consumption", "knapsack_state", *_MODEL_INPUTS)
     check_schemas(spark, data_dir, *tables, tracking=True)
-    folder = state_folder(spark, state_dir)
-    prices = PacingStream([KNAPSACK], *_plan_and_buckets(KNAPSACK, data_dir, folder), folder, tick)
-    stored = partial(read_table, spark, data_dir, "knapsack_state")
-    prices.states[KNAPSACK].seed(lambda: stored().where(f"ts < '{tick}'"))
-    start, _ = read_newest(spark, data_dir, "linucb_state")
-    models = ModelStream(_watched_catalog(data_dir, folder), folder, start)
-    models.state.seed(lambda: import_models(read_table(spark, data_dir, "linucb_state")))
+    store = StateStore(spark, data_dir, state_dir)
+    folder = store.folder
+    plan, buckets = _plan_and_buckets(KNAPSACK, data_dir, folder)
+    weights = store.controller(KNAPSACK, stored_before(tick))
+    prices = PacingStream([KNAPSACK], plan, buckets, folder, tick, states={KNAPSACK: weights})
+    models = _open_model_stream(store, folder, _watched_catalog(data_dir, folder), seed=everything)
 
     def on_time(reports: DataFrame) -> DataStreamWriter:
         return prices.query(reports.where(f"NOT {is_late()}"))
@@ -264,15 +274,52 @@ def live_allocation(
         partial(catch_up, models.query, data_dir, "feedback", followed / "linucb", batch_bytes),
         partial(catch_up, on_time, data_dir, "consumption", followed / "knapsack", batch_bytes),
     )
-    dispatcher = Dispatcher(models, prices, folder, partial(run_together, spark, *updates))
+    terms = UpdatedTerms(models, prices, partial(run_together, spark, *updates), keep_days)
+    if table_name(data_dir, KNAPSACK.state_table):
+        _distrust_once(weights, tick, folder)
+    dispatcher = Dispatcher(terms, folder)
     candidates = follow(data_dir, "live_candidates", followed / "decisions", batch_bytes)
     with running([dispatcher.query(candidates)], poll_seconds) as (query,):
         # The state has to move on even while no candidate turns up.
         while poll_seconds and not query.awaitTermination(poll_seconds):
-            dispatcher.take_in()
+            terms.take_in()
         query.awaitTermination()
-    dispatcher.take_in()
-    return dispatcher.final_decisions().unionByName(dispatcher.open_decisions()).drop("feature")
+    terms.take_in()
+    return dispatcher.decisions()
+
+
+@job
+def live_serving(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    max_price_ticks: int = 0,
+    poll_seconds: float = 0.0,
+    batch_bytes: int = BATCH_BYTES,
+    state_dir: str | None = None,
+) -> DataFrame:
+    """Decide each arriving candidate at once, on the models and prices that other jobs keep.
+
+    It decides as ``live_allocation`` does but only reads the state, so it can run beside
+    ``scheduled_refresh`` or ``continuous_refresh``, and each batch finds what they have written.
+    Should they stall, ``max_price_ticks`` above 0 stops sending on prices older than that, which no
+    longer know what is left of the budgets. Returns the whole log.
+    """
+    check_schemas(spark, data_dir, "live_candidates", *StoredTerms.TABLES, tracking=True)
+    folder = state_folder(spark, state_dir) / "serving"
+    terms = StoredTerms(StateView(spark, data_dir, state_dir))
+    dispatcher = Dispatcher(terms, folder, max_price_ticks)
+    candidates = follow(data_dir, "live_candidates", folder / "followed", batch_bytes)
+    with running([dispatcher.query(candidates)], poll_seconds) as (query,):
+        query.awaitTermination()
+    return dispatcher.decisions()
+
+
+def _distrust_once(prices: ControllerTable, tick: str, folder: Folder) -> None:
+    """Empty the snapshots from a stream's first tick on, which it would take for its own."""
+    if not (folder / "prices_taken_over").exists():
+        prices.distrust(tick)
+        folder.mark("prices_taken_over")
 
 
 def _stream_controller(
@@ -311,15 +358,16 @@ def _open_model_stream(
     store: StateStore,
     folder: Folder,
     catalog: ChangingTable,
-    keep_days: int,
+    keep_days: int = 0,
     table: str = "linucb_state",
     dim: int = DIM,
+    seed: Start = latest_snapshot,
 ) -> ModelStream:
     """The stream goes on from the snapshot that was the newest when it first ran.
 
     That stamp is noted in its folder, since in a named table the newest is soon the stream's own.
     """
-    state, noted = store.models(latest_snapshot, table, dim), folder / "first_models"
+    state, noted = store.models(seed, table, dim), folder / "first_models"
     if not noted.lines():
         noted.write_lines([read_newest(store.spark, store.data_dir, table)[0] or ""])
     start, log = noted.lines()[0] or None, MODEL_LOGS[table]

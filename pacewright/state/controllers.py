@@ -70,13 +70,20 @@ class ControllerTable(Snapshots):
         progress = self._attempt(first)
         reached = max(progress.names(), default="")
         if not reached:
-            self.predecessor(first.ts)
-            self.clear({ts for ts in self._candidates() if ts >= first.ts} - stamps)
+            self.distrust(first.ts, replaced=stamps)
         for ticks in batched((tick for tick in due if tick.ts > reached), ticks_per_commit):
             self.rebuild(inputs, ticks)
             progress.mark(ticks[-1].ts)
         return self.history(stamps)
 
+    def distrust(self, first: str, replaced: Collection[str] = ()) -> None:
+        """Empty the snapshots from a stamp on, but for those that are about to be ``replaced``.
+
+        Nothing is touched if the snapshot before them, from which to go on, has expired.
+        """
+        self.predecessor(first)
+        self.clear({ts for ts in self._candidates() if ts >= first} - {*replaced})
+
     def finish_restart(self, first: Tick) -> None:
         """Close the attempt that :meth:`restart` would resume."""
         self._attempt(first).mark(_FINISHED)

@@ -1,14 +1,14 @@
 """Deciding candidates as they arrive, with models and prices that keep moving."""
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
-from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming import DataStreamWriter
 
 from pacewright.functions.clock import (
+    BEGINNING_OF_TIME,
     END_OF_TIME,
     TICK_SECONDS,
     floor_to,
@@ -17,20 +17,17 @@ from pacewright.functions.clock import (
     shift_stamp,
     tick_of,
 )
-from pacewright.operators.controllers import KNAPSACK
-from pacewright.operators.frames import aggregate, each, local_frame
+from pacewright.operators.frames import aggregate, each, local_frame, one_of
 from pacewright.operators.pacing import KEY
 from pacewright.operators.scoring import arm_menus, best_arms, shortlist
 from pacewright.operators.skew import Lookup
 from pacewright.operators.timeline import last_at_or_before
 from pacewright.session import run_together
-from pacewright.sources.changing import Look
 from pacewright.sources.folders import Folder, materialize, materialize_measured
 from pacewright.sources.partitioned import Journal
 from pacewright.sources.tables import SCHEMAS
-from pacewright.streaming.controllers import PacingStream
-from pacewright.streaming.models import ModelStream
 from pacewright.streaming.sink import each_batch
+from pacewright.streaming.terms import StoredTerms, Terms, UpdatedTerms
 
 _DECISION = (
     "decision string, template_id string, score double, priority double, model_ts string, "
@@ -53,32 +50,29 @@ class Dispatcher:
     - ``ineligible`` without a user, a positive score or a price with budget left;
     - ``send`` for a user's best offer of that moment, and ``outranked`` for the others.
 
-    Candidates, feedback and reports have to arrive in one order of time. ``take_in`` is called once
-    a batch of candidates is cut, and has to catch up on the other two, which are then no less far.
+    ``terms`` are asked once a batch of candidates is cut. Given ``max_price_ticks``, prices that
+    lie more ticks than that before the candidate's count as none.
 
     More candidates of the latest moment may still come. Its decisions are logged as *open* and made
     again with the next batch. All others are final, so a straggler never displaces a sent offer.
     """
 
-    def __init__(
-        self, models: ModelStream, prices: PacingStream, folder: Folder, take_in: Callable[[], None]
-    ):
+    def __init__(self, terms: StoredTerms | UpdatedTerms, folder: Folder, max_price_ticks: int = 0):
+        if max_price_ticks < 0:
+            raise ValueError(f"cannot use prices for {max_price_ticks} ticks")
         schema = f"{SCHEMAS['live_candidates']}, {_DECISION}, ds string"
         self._log = Journal(folder / "decisions", schema, "ds")
         self._decided = folder / "decided_batches"
-        self._models = models
-        self._prices = prices
+        self._terms = terms
         self._folder = folder
-        self._take_in = take_in
-        self._turn = Lock()
+        self._price_seconds = max_price_ticks * TICK_SECONDS
 
     def query(self, candidates: DataFrame) -> DataStreamWriter:
         return each_batch(candidates, self._folder, "live_allocation", self._take_candidates)
 
-    def take_in(self) -> None:
-        """Let the models and prices catch up between two batches of candidates."""
-        with self._turn:
-            self._take_in()
+    def decisions(self) -> DataFrame:
+        """The whole log, with one decision per candidate."""
+        return self.final_decisions().unionByName(self.open_decisions()).drop("feature")
 
     def final_decisions(self) -> DataFrame:
         """The decisions on which a sender may act."""
@@ -96,33 +90,31 @@ class Dispatcher:
         if (self._decided / str(batch_id)).exists():
             # Decided before a stop. The state may have moved on since, and the log must not.
             return
-        with self._turn:
-            self._take_in()
-            self._log.add(self._decide(batch, batch_id), batch_id, cluster=False)
+        candidates, seen = self._with_waiting(batch)
+        with self._terms.during(seen["since"], seen["now"]) as terms:
+            self._log.add(self._decide(candidates, seen, terms, batch_id), batch_id, cluster=False)
             self._decided.mark(str(batch_id))
 
-    def _decide(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def _with_waiting(self, batch: DataFrame) -> tuple[DataFrame, Row]:
+        """A batch and the candidates that are still open, and the times that they span."""
         waiting = self.open_decisions().select(*batch.columns)
         reached = _time(waiting.selectExpr("string(max(queued_at))").first()[0])
         seconds = seconds_of("queued_at")
-        candidates, seen = materialize_measured(
+        tick = floor_to(seconds, TICK_SECONDS)
+        tick_before = format_stamp(f"(min({tick}) - {TICK_SECONDS})")
+        return materialize_measured(
             batch.unionByName(waiting).selectExpr(
-                "*",
-                f"{format_stamp(seconds)} AS stamp",
-                f"{format_stamp(floor_to(seconds, TICK_SECONDS))} AS tick",
+                "*", f"{format_stamp(seconds)} AS stamp", f"{format_stamp(tick)} AS tick"
             ),
             "collect_set(tick) AS ticks",
-            "coalesce(max(stamp), '') AS now",
+            f"coalesce({tick_before}, '{BEGINNING_OF_TIME}') AS since",
+            f"coalesce(max(stamp), '{BEGINNING_OF_TIME}') AS now",
             "string(max(queued_at)) AS latest",
             f"collect_set(left(stamp, 8)) FILTER (WHERE queued_at < {reached}) AS straggling",
         )
-        catalog, _ = run_together(
-            batch.sparkSession,
-            lambda: self._models.advance(seen["now"]),
-            lambda: self._prices.advance(max(seen["ticks"], default="")),
-        )
-        placed, offers = self._offers(candidates, seen["ticks"], catalog)
 
+    def _decide(self, candidates: DataFrame, seen: Row, terms: Terms, batch_id: int) -> DataFrame:
+        placed, offers = self._offers(candidates, seen["ticks"], terms)
         logged = self._log.read(seen["straggling"]).where(f"load != '{batch_id}'")
         rank = "min(struct(-priority AS cost, candidate_id)) AS best"
         winners = (
@@ -143,28 +135,27 @@ class Dispatcher:
         )
 
     def _offers(
-        self, candidates: DataFrame, ticks: Sequence[str], catalog: Look
+        self, candidates: DataFrame, ticks: Sequence[str], terms: Terms
     ) -> tuple[DataFrame, DataFrame]:
         """The candidates with what was in force for them, and the offers of those that score."""
-        models, weights = self._models.state, self._prices.states[KNAPSACK]
         spark, stretches, menus = candidates.sparkSession, [], {}
-        for *span, version, model_ts, price_ts in _in_force(
-            ticks, catalog.stamps, models.partitions(), weights.partitions()
-        ):
+        timelines = (look.stamps for look in terms)
+        for tick, *span, version, model_ts, price_ts in _in_force(ticks, *timelines):
             menu = menus.setdefault((version, model_ts), len(menus))
-            stretches.append((*span, model_ts, price_ts, menu))
+            stretches.append((tick, *span, model_ts, self._unless_stale(price_ts, tick), menu))
         placed = candidates.join(local_frame(spark, stretches, _STRETCHES), "tick", "left")
         placed = placed.where("stamp IS NULL OR since <= stamp AND stamp < until")
 
         def usable_prices() -> Lookup:
-            used = weights.read(price_ts for *_, price_ts, _ in stretches)
+            used = terms.prices.rows.where(one_of("ts", (ts for *_, ts, _ in stretches if ts)))
             merged = aggregate(used, ["ts", *KEY], *each("max", ["theta", "dual"]))
             usable = merged.where("theta > 0 AND dual IS NOT NULL")
             return Lookup(usable.selectExpr("ts AS price_ts", *KEY, "dual"))
 
-        history = models.read(model_ts for _, model_ts in menus)
+        catalog = terms.catalog.rows
+        history = terms.models.rows.where(one_of("ts", (ts for _, ts in menus if ts)))
         arms, prices = run_together(
-            spark, lambda: shortlist(arm_menus(catalog.rows, history, list(menus))), usable_prices
+            spark, lambda: shortlist(arm_menus(catalog, history, list(menus))), usable_prices
         )
         asking = placed.select("candidate_id", *_MOMENT, *KEY, "feature", "menu", "price_ts")
         priced = prices.join(asking, ["price_ts", *KEY], "left", by="candidate_id")
@@ -174,6 +165,10 @@ class Dispatcher:
             scored.selectExpr("candidate_id", *_MOMENT, "template_id", "score", priority)
         )
 
+    def _unless_stale(self, price_ts: str | None, tick: str) -> str | None:
+        limited = price_ts and self._price_seconds
+        return None if limited and shift_stamp(price_ts, self._price_seconds) < tick else price_ts
+
 
 def _time(text: str | None) -> str:
     return f"TIMESTAMP_NTZ '{text}'" if text else "NULL"
