@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 _ARRAYS = pa.list_(pa.float64())
+_NUMBERS_AT_ONCE = 2**16
 
 
 def inverse(matrix: str) -> Column:
@@ -26,7 +27,19 @@ def eigenvalues(matrix: str) -> Column:
     return _map_matrices(np.linalg.eigvalsh, matrix)
 
 
+def batch_inverter() -> Callable[[pa.Array], pa.Array]:
+    """:func:`inverse` for a task that has its matrices in Python already."""
+    return _batched(np.linalg.inv)
+
+
 def _map_matrices(kernel: Callable[[np.ndarray], np.ndarray], matrix: str) -> Column:
+    return F.arrow_udf(_batched(kernel), ArrayType(DoubleType()))(matrix)
+
+
+def _batched(kernel: Callable[[np.ndarray], np.ndarray]) -> Callable[[pa.Array], pa.Array]:
+    """Matrices are copied several times on their way, so a batch is taken in small slabs."""
+    numbers_at_once = _NUMBERS_AT_ONCE
+
     # Everything the task runs is nested here, so executors need NumPy but not this package.
     def apply_to_stack(stack: np.ndarray) -> list[pa.Array]:
         try:
@@ -37,7 +50,7 @@ def _map_matrices(kernel: Callable[[np.ndarray], np.ndarray], matrix: str) -> Co
             return [part for half in np.array_split(stack, 2) for part in apply_to_stack(half)]
         return [pa.FixedSizeListArray.from_arrays(results.ravel(), results.shape[1]).cast(_ARRAYS)]
 
-    def apply_to_batch(matrices: pa.Array) -> pa.Array:
+    def apply_to_slab(matrices: pa.Array) -> pa.Array:
         sizes = matrices.value_lengths().fill_null(0).to_numpy()
         parts = [pa.nulls(np.count_nonzero(sizes == 0), _ARRAYS)]
         for size in np.unique(sizes[sizes > 0]):
@@ -46,4 +59,10 @@ def _map_matrices(kernel: Callable[[np.ndarray], np.ndarray], matrix: str) -> Co
         by_size = np.argsort(sizes, kind="stable")
         return pa.concat_arrays(parts).take(np.argsort(by_size))
 
-    return F.arrow_udf(apply_to_batch, ArrayType(DoubleType()))(matrix)
+    def apply_to_batch(matrices: pa.Array) -> pa.Array:
+        largest = matrices.value_lengths().fill_null(0).to_numpy().max(initial=1)
+        slab_rows = max(numbers_at_once // int(largest), 1)
+        starts = range(0, max(len(matrices), 1), slab_rows)
+        return pa.concat_arrays([apply_to_slab(matrices.slice(at, slab_rows)) for at in starts])
+
+    return apply_to_batch

@@ -40,6 +40,7 @@ from pacewright.operators.models import (
     pack_models,
     solve,
     solve_packed,
+    with_coefficients,
 )
 from pacewright.operators.packed_history import running_sums
 from pacewright.operators.timeline import align_stamps, first_at_or_after, last_at_or_before
@@ -189,7 +190,7 @@ def _merge_packed_steps(
 
 
 def _running_packed_models(steps: DataFrame, dim: int) -> DataFrame:
-    return solve_packed(running_sums(steps, dim))
+    return with_coefficients(running_sums(steps, dim))
 
 
 def _merge_steps(stored: DataFrame, listed: DataFrame, arrivals: DataFrame, dim: int) -> DataFrame:

@@ -112,7 +112,11 @@ def solve(sums: DataFrame, dim: int = DIM) -> DataFrame:
 
 def solve_packed(sums: DataFrame) -> DataFrame:
     """:func:`solve` for the arrays ``param_a`` and ``param_b``, giving the other two."""
-    inverted = sums.withColumn("param_ani", linalg.inverse("param_a"))
+    return with_coefficients(sums.withColumn("param_ani", linalg.inverse("param_a")))
+
+
+def with_coefficients(inverted: DataFrame) -> DataFrame:
+    """Add ``param_theta`` to models that have their ``param_ani`` and ``param_b``."""
     return inverted.withColumn("param_theta", F.expr(packed.times("param_ani", "param_b")))
 
 

@@ -2,7 +2,8 @@
 
 A window per matrix entry would make the plan grow with the square of the dimension. Instead each
 model's steps are sorted by run and stream past a task, which holds a bounded slab of them at a time
-and advances all of the slab's models together.
+and advances all of the slab's models together. It inverts them too, since a second Python step in
+the same task would take a second worker process, with copies of every batch of its own.
 """
 
 from collections.abc import Iterator
@@ -11,10 +12,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from pacewright.functions.linalg import batch_inverter
 from pacewright.functions.packed import triangle_size
 
-_SUMS = "template_id string, run int, param_a array<double>, param_b array<double>"
-_NUMBERS_AT_ONCE = 2**22
+_SUMS = (
+    "template_id string, run int, param_a array<double>, param_b array<double>, "
+    "param_ani array<double>"
+)
+_NUMBERS_AT_ONCE = 2**16
 
 
 def running_sums(steps: DataFrame, dim: int) -> DataFrame:
@@ -22,9 +27,10 @@ def running_sums(steps: DataFrame, dim: int) -> DataFrame:
 
     A step has the ``terms`` that it adds, or null, and run 0 brings in the stored sums. A model
     that the run before did not list, or whose A is still the identity, begins anew from the
-    identity and the step's ``pooled_theta``.
+    identity and the step's ``pooled_theta``. ``param_ani`` is the inverse of A.
     """
     size, slab_rows = triangle_size(dim), max(_NUMBERS_AT_ONCE // dim**2, 1)
+    invert = batch_inverter()
 
     # Everything the task runs is nested here, so executors need NumPy but not this package.
     def dense(arrays: pa.Array, width: int) -> np.ndarray:
@@ -51,10 +57,13 @@ def running_sums(steps: DataFrame, dim: int) -> DataFrame:
                 rows = np.flatnonzero(runs[1:] == run)
                 goes_on = follows[rows] & (sums[rows, :size] != unit).any(axis=1)
                 sums[rows + 1] += np.where(goes_on[:, None], sums[rows], priors[rows])
-            a, b = listed(sums[1:, places.ravel()]), listed(sums[1:, size:])
-            keys = slab.select(["template_id", "run"])
-            yield keys.append_column("param_a", a).append_column("param_b", b)
+            is_new = runs[1:] > 0
+            if is_new.any():
+                keys, totals = slab.select(["template_id", "run"]).filter(is_new), sums[1:][is_new]
+                a, b = listed(totals[:, places.ravel()]), listed(totals[:, size:])
+                models = keys.append_column("param_a", a).append_column("param_b", b)
+                yield models.append_column("param_ani", invert(a))
 
     needed = steps.select("template_id", "run", "terms", "pooled_theta")
     ordered = needed.repartition("template_id").sortWithinPartitions("template_id", "run")
-    return ordered.mapInArrow(sweep, _SUMS).where("run > 0")
+    return ordered.mapInArrow(sweep, _SUMS)

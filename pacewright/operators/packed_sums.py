@@ -21,13 +21,14 @@ from pacewright.functions import packed
 # Over a message's context ``x`` and its reward ``r``.
 TERMS = f"concat({packed.outer_product('x')}, transform(x, entry -> r * entry))"
 
-_SLAB_BYTES = 32 * 2**20
+# A worker needs several times its slab, and every core of an executor has a worker.
+_SLAB_BYTES = 2 * 2**20
 
 
 def sum_terms(messages: DataFrame, keys: Sequence[str], dim: int) -> DataFrame:
     """The summed ``terms`` of each key's messages."""
     partial = partly_summed(messages, keys, dim)
-    return add_vectors(partial.repartition(*keys), keys, f"coalesce(terms, {TERMS})")
+    return _fully_summed(partial.repartition(*keys).sortWithinPartitions(*keys), keys, dim)
 
 
 def add_vectors(rows: DataFrame, keys: Sequence[str], values: str = "terms") -> DataFrame:
@@ -70,3 +71,44 @@ def partly_summed(messages: DataFrame, keys: Sequence[str], dim: int) -> DataFra
     rows = messages.select(*keys, "x", "r")
     columns = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
     return rows.mapInArrow(reduce_task, f"{columns}, terms array<double>")
+
+
+def _fully_summed(partial: DataFrame, keys: Sequence[str], dim: int) -> DataFrame:
+    """One row per key, from rows of :func:`partly_summed` that stream past in order of key."""
+    keys, length = list(keys), packed.triangle_size(dim) + dim
+    slab_rows = max(_SLAB_BYTES // (8 * length), 1)
+
+    # Nested for the same reason as above.
+    def numbers(arrays: pa.Array, width: int) -> np.ndarray:
+        return np.asarray(arrays.flatten()).reshape(-1, width)
+
+    def multiplied_out(slab: pa.RecordBatch) -> np.ndarray:
+        terms, is_single = np.empty((len(slab), length)), np.asarray(slab["terms"].is_null())
+        x, r = numbers(slab["x"], dim), np.asarray(slab["r"].filter(is_single))
+        i, j = np.triu_indices(dim)
+        terms[is_single] = np.hstack([x[:, i] * x[:, j], r[:, None] * x])
+        terms[~is_single] = numbers(slab["terms"], length)
+        return terms
+
+    def as_batches(owners: pa.Table, totals: np.ndarray) -> list[pa.RecordBatch]:
+        offsets = np.arange(len(totals) + 1, dtype=np.int32) * length
+        # A sum starts from zero, so it is never the negative zero that a lone product can be.
+        terms = pa.ListArray.from_arrays(offsets, 0.0 + totals.ravel())
+        return owners.append_column("terms", terms).to_batches() if len(totals) else []
+
+    def reduce_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A slab's last key may go on in the next, so it is held back.
+        held_key, held_sum = [], np.empty((0, length))
+        for slab in (b.slice(at, slab_rows) for b in batches for at in range(0, len(b), slab_rows)):
+            rows = pa.concat_tables([*held_key, pa.Table.from_batches([slab.select(keys)])])
+            numbered = rows.append_column("row", pa.array(np.arange(len(rows))))
+            groups = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            starts = np.sort(groups["row_min"].to_numpy())
+            owners = rows.take(starts)
+            totals = np.add.reduceat(np.vstack([held_sum, multiplied_out(slab)]), starts)
+            yield from as_batches(owners[:-1], totals[:-1])
+            held_key, held_sum = [owners[-1:]], totals[-1:]
+        if held_key:
+            yield from as_batches(*held_key, held_sum)
+
+    return partial.mapInArrow(reduce_task, partial.select(*keys, "terms").schema)
