@@ -1,6 +1,6 @@
 """Judging click models and exploration policies on feedback that they have not seen."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -10,11 +10,16 @@ from pacewright.operators.feedback import CLICK, DIM, BatchSums, as_entries, con
 from pacewright.operators.frames import aggregate, each, local_frame, one_of
 from pacewright.operators.linucb import attach_pooled_theta, is_untrained, pooled_theta
 from pacewright.operators.scoring import ALPHA, arm_menus, confidence_width, expected_rate
-from pacewright.operators.skew import Lookup
+from pacewright.operators.skew import Lookup, Shards, spread
 from pacewright.operators.timeline import align_stamps, distinct_stamps, last_before
+from pacewright.session import run_together
+from pacewright.sources.folders import materialize
 
 POLICIES = {"greedy": 0.0, "mild": ALPHA, "bold": 1.0}
 
+_CAMPAIGN = ["menu", "job_id"]
+_IDENTIFIED = "menu IS NOT NULL AND job_id IS NOT NULL"
+
 
 def squared_error(theta: Sequence[str], prefix: str = "") -> str:
     """Sum of ``(r - theta.x)^2`` over messages, from their sums alone: ``r`` is its own square."""
@@ -108,59 +113,84 @@ def replay_policies(
     arm is the pick unless some rival beats it, so each policy is an existence test that stops at
     the first such rival. No message is multiplied by its choices. For ``judged``, see
     :func:`calibration`.
+
+    Menus grow with the campaigns, so they are not broadcast. Each message is shuffled and sorted
+    once, to its shard of a menu's campaign. Every join has just those keys and leaves it in place,
+    and the policies are columns until the messages have been counted.
     """
-    messages, menu = _messages_and_menus(feedback, catalog, history, judged, dim)
-    choices = Lookup(menu)
-    messages, menu, keys = choices.balanced_with(messages, ["menu", "job_id"])
-    mean, width = expected_rate(dim), confidence_width(dim)
-    weights = ", ".join(f"'{name}', {float(alpha)!r}D" for name, alpha in policies.items())
-    logged = (
-        messages.join(menu, [*keys, "template_id"], "left")
-        .selectExpr(*messages.columns, f"{mean} AS mean", f"{width} AS width")
-        .selectExpr("*", f"explode(map({weights})) AS (policy, alpha)")
+    spark = feedback.sparkSession
+    messages, menus, snapshots = _messages_and_menus(feedback, catalog, history, judged, dim)
+    choices, shards, n_messages = run_together(
+        spark, lambda: materialize(menus), lambda: Shards(messages, _CAMPAIGN), messages.count
     )
-    same_menu = [f"rival.{key} = logged.{key}" for key in keys if key != "job_id"]
-    # An arm that is not among the choices has no score, and gets no rivals to go through.
-    same_menu.append("rival.job_id = if(mean IS NULL, NULL, logged.job_id)")
-    replayed = feedback.sparkSession.sql(
-        f"""
-        SELECT model_ts, policy, menu, job_id, is_clicked,
-               mean IS NOT NULL AND NOT EXISTS (
-                   SELECT 1 FROM {{menu}} rival
-                   WHERE {" AND ".join(same_menu)}
-                     AND sign(({mean} + alpha * {width}) - (mean + alpha * width))
-                         >= if(rival.template_id < logged.template_id, 0, 1)
-               ) AS picked
-        FROM {{logged}} logged
-        """,
-        logged=logged,
-        menu=menu,
+    n_rows = n_messages + choices.count()
+    # Spark would add these filters to only some of the joins, which could then not share a shuffle.
+    listed = choices.where(f"{_IDENTIFIED} AND template_id IS NOT NULL")
+    arms = spread(shards.replicate(listed), shards.keys, n_rows).hint("merge")
+    dealt = shards.deal(valid_features(messages.where(_IDENTIFIED), dim)).selectExpr(
+        *shards.keys, "template_id", *context(dim)[1:], f"{CLICK} AS clicked"
     )
+    picks = _picks(spread(dealt, shards.keys, n_rows), arms, shards.keys, policies.values(), dim)
     tallies = aggregate(
-        replayed,
-        ["model_ts", "policy", "menu", "job_id"],
+        picks,
+        _CAMPAIGN,
         "count(*) AS n_rows",
-        "count_if(picked) AS n_matched",
-        f"count_if(picked AND {CLICK}) AS n_matched_clicks",
+        *(f"count_if(picked{n}) AS matched{n}" for n in range(len(policies))),
+        *(f"count_if(picked{n} AND clicked) AS clicks{n}" for n in range(len(policies))),
     )
+    counts = ", ".join(f"'{name}', matched{n}, clicks{n}" for n, name in enumerate(policies))
+    per_policy = f"stack({len(policies)}, {counts}) AS (policy, n_matched, n_matched_clicks)"
+    with_choices = tallies.join(choices.select(*_CAMPAIGN).distinct(), _CAMPAIGN, "left_semi")
     return aggregate(
-        tallies.join(choices.rows, ["menu", "job_id"], "left_semi"),
+        with_choices.join(snapshots, "menu").selectExpr("*", per_policy),
         ["model_ts", "policy", "job_id"],
         *each("sum", ["n_rows", "n_matched", "n_matched_clicks"]),
     ).selectExpr("*", "try_divide(n_matched_clicks, n_matched) AS matched_rate")
 
 
+def _picks(
+    messages: DataFrame, arms: DataFrame, keys: Sequence[str], alphas: Iterable[float], dim: int
+) -> DataFrame:
+    """Messages with ``picked0``, ``picked1``, ...: whether each weight chooses the logged arm."""
+    mean, width = expected_rate(dim), confidence_width(dim)
+    same_menu = " AND ".join(f"arm.{key} = logged.{key}" for key in keys)
+    # An arm that is not among the choices has no score, and loses to the first of them.
+    tests = (
+        f"""mean IS NOT NULL AND NOT EXISTS (
+                SELECT 1 FROM {{arms}} arm
+                WHERE {same_menu}
+                  AND (mean IS NULL
+                       OR sign(({mean} + {alpha!r}D * {width}) - (mean + {alpha!r}D * width))
+                          >= if(arm.template_id < logged.template_id, 0, 1))
+            ) AS picked{n}"""
+        for n, alpha in enumerate(map(float, alphas))
+    )
+    # An equality would make the template a join key, at the price of two more shuffles.
+    return messages.sparkSession.sql(
+        f"""
+        SELECT *, {", ".join(tests)}
+        FROM (
+            SELECT logged.*, {mean} AS mean, {width} AS width
+            FROM {{messages}} logged LEFT JOIN {{arms}} arm
+              ON {same_menu}
+             AND arm.template_id <= logged.template_id AND arm.template_id >= logged.template_id
+        ) logged
+        """,
+        messages=messages,
+        arms=arms,
+    )
+
+
 def _messages_and_menus(
     feedback: DataFrame, catalog: DataFrame, history: DataFrame, judged: Mapping[str, str], dim: int
-) -> tuple[DataFrame, DataFrame]:
-    """Valid messages with the ``menu`` from which they were chosen, and those menus."""
-    versions = distinct_stamps(catalog)
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Messages with the ``menu`` they were chosen from, those menus, and the menus' snapshots."""
+    spark, versions = feedback.sparkSession, distinct_stamps(catalog)
     in_force = {ts: (last_before(versions, ts), model_ts) for ts, model_ts in judged.items()}
     pairs = list(dict.fromkeys(in_force.values()))
     batches = local_frame(
-        feedback.sparkSession,
-        ((ts, judged[ts], pairs.index(pair)) for ts, pair in in_force.items()),
-        "ts string, model_ts string, menu int",
+        spark, ((ts, pairs.index(pair)) for ts, pair in in_force.items()), "ts string, menu int"
     )
-    messages = valid_features(feedback.where(one_of("ts", judged)), dim).join(batches, "ts")
-    return messages, arm_menus(catalog, history, pairs, dim)
+    snapshots = local_frame(spark, enumerate(ts for _, ts in pairs), "menu int, model_ts string")
+    messages = feedback.where(one_of("ts", judged)).join(batches, "ts")
+    return messages, arm_menus(catalog, history, pairs, dim), snapshots

@@ -6,6 +6,7 @@ the log has been shuffled, and it splits a hot partition only if the other side
 
 from collections.abc import Sequence
 from copy import copy
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -100,6 +101,18 @@ def shard_rows(rows: DataFrame) -> int:
     return _setting(rows, SHARD_ROWS_SETTING, _DEFAULT_SHARD_ROWS)
 
 
+def spread(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Shuffle by some keys, to enough tasks that each works on about a shard of ``n_rows``.
+
+    Left alone, Spark stops at the session's number of partitions and merges them by compressed
+    bytes, which say little about the memory that a sort takes. That does for a shard per core.
+    """
+    n_tasks = ceil(n_rows / shard_rows(rows))
+    if n_tasks <= rows.sparkSession.sparkContext.defaultParallelism:
+        return rows.repartition(*keys)
+    return rows.repartition(n_tasks, *keys)
+
+
 def _size_measure(rows: DataFrame) -> str:
     fields = [_size_of(field.name, field.dataType) for field in rows.schema]
     return f"coalesce(sum({_BYTES_PER_ROW} + {' + '.join(fields)}), 0) AS bytes"
