@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from pacewright.functions.clock import Tick
 from pacewright.operators.frames import aggregate, one_of
-from pacewright.operators.pacing import KEY, PacingInputs, join_previous_state, pacing_errors
+from pacewright.operators.pacing import (
+    KEY,
+    PacingInputs,
+    StartingState,
+    join_previous_state,
+    pacing_errors,
+)
 from pacewright.operators.timeline import distinct_stamps
 
 _WEIGHT = """
@@ -41,7 +47,8 @@ def count_jobs(plan: DataFrame, days: Sequence[str]) -> DataFrame:
 
 def knapsack_step(inputs: PacingInputs, tick: Tick, previous: DataFrame | None = None) -> DataFrame:
     """The snapshot that follows ``previous`` at one tick."""
-    return _priced(_step_sizes(inputs, [tick], previous), F.expr(_WEIGHT))
+    rows = join_previous_state(_step_sizes(inputs, [tick]), previous, "theta")
+    return _priced(rows, F.expr(_WEIGHT))
 
 
 def knapsack_history(
@@ -51,19 +58,19 @@ def knapsack_history(
     factor = f"CASE WHEN run = 0 OR exhausted THEN {_WEIGHT} ELSE 1 / (1 + epsilon) END"
     in_order = Window.partitionBy(*KEY, "period").orderBy("run")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return _priced(_step_sizes(inputs, ticks, previous), F.product(F.expr(factor)).over(so_far))
+    rows = _step_sizes(inputs, ticks, StartingState(previous, ["theta"]))
+    return _priced(rows, F.product(F.expr(factor)).over(so_far))
 
 
 def _step_sizes(
-    inputs: PacingInputs, ticks: Sequence[Tick], previous: DataFrame | None
+    inputs: PacingInputs, ticks: Sequence[Tick], start: StartingState | None = None
 ) -> DataFrame:
-    errors = pacing_errors(inputs, ticks, inputs.clock.closing_slot)
+    errors = pacing_errors(inputs, ticks, inputs.clock.closing_slot, start=start)
     # At most one row per day of the ticks.
     job_counts = F.broadcast(count_jobs(inputs.plan, [tick.plan_day for tick in ticks]))
-    sized = errors.join(job_counts, "plan_day").selectExpr(
+    return errors.join(job_counts, "plan_day").selectExpr(
         "*", "CASE WHEN shortfall > 0 THEN sqrt(ln(n_jobs) / shortfall) ELSE 0D END AS epsilon"
     )
-    return join_previous_state(sized, previous, "theta")
 
 
 def _priced(rows: DataFrame, weight: Column) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pacewright.functions.clock import DEFAULT_CLOCK, ON_GRID, Clock, Tick, count_resets
 from pacewright.operators.frames import aggregate, each, local_frame, one_of
+from pacewright.operators.skew import spread
 from pacewright.sources.buckets import Bucket
 
 KEY = ["job_id", "iscons"]
@@ -30,6 +31,14 @@ class PacingInputs:
     clock: Clock = DEFAULT_CLOCK
 
 
+@dataclass(frozen=True)
+class StartingState:
+    """The snapshot that a history goes on from, if it has one, and the columns that carry over."""
+
+    snapshot: DataFrame | None
+    columns: Sequence[str]
+
+
 def merge_plan_slots(plan: DataFrame) -> DataFrame:
     """One row per campaign and slot."""
     identified = plan.where("job_id IS NOT NULL")
@@ -69,7 +78,11 @@ def planned_ticks(inputs: PacingInputs) -> list[Tick]:
 
 
 def pacing_errors(
-    inputs: PacingInputs, ticks: Sequence[Tick] | None = None, slot: tuple[int, int] | None = None
+    inputs: PacingInputs,
+    ticks: Sequence[Tick] | None = None,
+    slot: tuple[int, int] | None = None,
+    *,
+    start: StartingState | None = None,
 ) -> DataFrame:
     """Target, budget and delivery of every planned campaign and bucket at each tick.
 
@@ -80,6 +93,10 @@ def pacing_errors(
     Plan rows and reports are stacked and grouped rather than joined. One shuffle with map-side
     merging then removes the repeats of both sides and matches them, however often a key occurs.
     Buckets cross that shuffle as columns and become rows only after it.
+
+    Given a ``start``, the rows are laid out for a history. Its columns are stacked on the first run
+    alone, as ``previous_<column>``, and each campaign's rows of a period are brought together, so
+    that windows over them need no further shuffle.
     """
     if ticks is None:
         ticks = planned_ticks(inputs)
@@ -90,20 +107,38 @@ def pacing_errors(
     plan = merge_plan_slots(inputs.plan) if slot else inputs.plan
     targets = calendar.rows_read(plan, "plan").selectExpr("*", "true AS planned")
     reports = calendar.rows_read(inputs.consumption.where(one_of("iscons", codes)), "report")
+    stacked = targets.unionByName(reports, allowMissingColumns=True)
+    per_bucket = {"consumed": "consumed_uv_num"}
+    carried = {f"previous_{column}": column for column in start.columns} if start else {}
+    if start and start.snapshot is not None:
+        stored = start.snapshot.selectExpr("0 AS run", *KEY, *start.columns)
+        stacked = stacked.unionByName(stored, allowMissingColumns=True)
+        per_bucket |= carried
     merged = aggregate(
-        targets.unionByName(reports, allowMissingColumns=True),
+        stacked,
         ["run", "job_id"],
         *each("max", ["planned", "num", "target_num"]),
         *(
-            f"max(consumed_uv_num) FILTER (WHERE iscons = {code}L) AS count{n}"
+            f"max({column}) FILTER (WHERE iscons = {code}L) AS {name}{n}"
+            for name, column in per_bucket.items()
             for n, code in enumerate(codes)
         ),
-    )
-    own_count = " ".join(f"WHEN {code}L THEN count{n}" for n, code in enumerate(codes))
+    ).where("planned")
+    if start:
+        periods = merged.join(calendar.ticks.select("run", "period"), "run")
+        dealt = spread(periods, ["job_id", "period"], _most_rows(inputs, ticks))
+        timed = dealt.join(calendar.ticks.drop("period"), "run")
+    else:
+        timed = merged.join(calendar.ticks, "run")
+
+    def own(name: str) -> str:
+        cases = " ".join(f"WHEN {code}L THEN {name}{n}" for n, code in enumerate(codes))
+        return f"CASE iscons {cases} END AS {name}" if name in per_bucket else f"NULL AS {name}"
+
     used = "coalesce(consumed, 0)"
     return (
-        expand_buckets(merged.where("planned").join(calendar.ticks, "run"), inputs.buckets)
-        .selectExpr("*", f"CASE iscons {own_count} END AS consumed")
+        expand_buckets(timed, inputs.buckets)
+        .selectExpr("*", *map(own, ["consumed", *carried]))
         .selectExpr(
             *calendar.ticks.columns,
             *KEY,
@@ -114,6 +149,7 @@ def pacing_errors(
             f"target - {used} AS shortfall",
             "consumed IS NOT NULL AS reported",
             f"coalesce({used} >= budget, false) AS exhausted",
+            *carried,
         )
     )
 
@@ -148,5 +184,12 @@ class _Calendar:
         return rows.where(" AND ".join(["job_id IS NOT NULL", *reaches_scan])).join(runs, SLOT)
 
 
+def _most_rows(inputs: PacingInputs, ticks: Sequence[Tick]) -> int:
+    """The size of a history in which each day's campaigns are planned at all of its ticks."""
+    plan = inputs.plan.where(one_of("ds", (tick.plan_day for tick in ticks)))
+    campaigns = dict(aggregate(plan, ["ds"], "count(DISTINCT job_id)").collect())
+    return len(inputs.buckets) * sum(campaigns.get(tick.plan_day, 0) for tick in ticks)
+
+
 def _settings_of(bucket: Bucket) -> str:
     return ", ".join(f"{float(getattr(bucket, name))!r}D AS {name}" for name in _SETTINGS)

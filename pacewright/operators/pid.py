@@ -11,8 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from pacewright.functions.clock import Tick
-from pacewright.operators.pacing import KEY, PacingInputs, join_previous_state, pacing_errors
+from pacewright.operators.pacing import (
+    KEY,
+    PacingInputs,
+    StartingState,
+    join_previous_state,
+    pacing_errors,
+)
 
+_CARRIED = ("dual", "p_t")
 _ERROR_DELTA = "CASE WHEN day_start THEN 0 ELSE shortfall - coalesce(previous_p_t, 0) END"
 _DUAL = """
     CASE WHEN exhausted THEN 0D
@@ -24,7 +31,7 @@ _DUAL = """
 def pid_step(inputs: PacingInputs, tick: Tick, previous: DataFrame | None = None) -> DataFrame:
     """The snapshot that follows ``previous`` at one tick."""
     return (
-        _errors_with_state(inputs, [tick], previous)
+        join_previous_state(pacing_errors(inputs, [tick]), previous, *_CARRIED)
         .selectExpr("*", f"{_ERROR_DELTA} AS d_t")
         .selectExpr("ts", *KEY, f"{_DUAL} AS dual", "shortfall AS p_t", "d_t")
     )
@@ -41,22 +48,26 @@ def pid_history(
     """
     in_order = "PARTITION BY job_id, iscons, period ORDER BY run"
     so_far = "ROWS UNBOUNDED PRECEDING"
-    linked = _errors_with_state(inputs, ticks, previous).selectExpr(
+    errors = pacing_errors(inputs, ticks, start=StartingState(previous, _CARRIED))
+    # This number rises after a gap, at a spent budget and after a null price, and nowhere else.
+    stretch = f"""run - count_if(NOT exhausted AND shortfall IS NOT NULL) OVER ({in_order} {so_far})
+                      - int(NOT exhausted AND shortfall IS NULL)"""
+    linked = errors.selectExpr(
         "*",
         f"lag(run) OVER ({in_order}) <=> run - 1 AS follows",
         f"lag(shortfall) OVER ({in_order}) AS last_shortfall",
         f"lag(exhausted) OVER ({in_order}) AS last_exhausted",
+        f"{stretch} AS stretch",
     )
     resolved = linked.selectExpr(
-        "* EXCEPT (previous_dual, previous_p_t)",
-        "CASE WHEN run = 0 THEN previous_dual END AS previous_dual",
+        "* EXCEPT (previous_p_t)",
         "CASE WHEN run = 0 THEN previous_p_t WHEN follows THEN last_shortfall END AS previous_p_t",
         "follows AND NOT exhausted AND (last_exhausted OR last_shortfall IS NOT NULL) AS builds_on",
     ).selectExpr("*", f"{_ERROR_DELTA} AS d_t")
     terms = resolved.selectExpr(
         "*",
         f"CASE WHEN builds_on THEN pid_p * shortfall + pid_d * d_t ELSE {_DUAL} END AS term",
-    ).selectExpr("*", f"count_if(NOT builds_on) OVER ({in_order} {so_far}) AS stretch")
+    )
     in_stretch = f"PARTITION BY job_id, iscons, period, stretch ORDER BY run {so_far}"
     return terms.selectExpr(
         "ts",
@@ -65,9 +76,3 @@ def pid_history(
         "shortfall AS p_t",
         "d_t",
     )
-
-
-def _errors_with_state(
-    inputs: PacingInputs, ticks: Sequence[Tick], previous: DataFrame | None
-) -> DataFrame:
-    return join_previous_state(pacing_errors(inputs, ticks), previous, "dual", "p_t")

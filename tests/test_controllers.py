@@ -97,3 +97,16 @@ def test_history_equals_single_steps_across_midnight(spark, controller):
     history = controller.history(inputs, ticks, frame(spark, controller.state_table, snapshots[0]))
     assert len(ticks) >= 4
     assert_same_rows(rows_of(history), [row for rows in snapshots[1:] for row in rows], rel=1e-12)
+
+
+@pytest.mark.usefixtures("tiny_shards")
+@pytest.mark.parametrize("controller", [PID, KNAPSACK], ids=lambda controller: controller.name)
+def test_more_campaigns_make_more_tasks_and_not_larger_ones(spark, controller):
+    n_jobs = 60 * spark.sparkContext.defaultParallelism
+    plan = [(job, 1000, 500, "20240113", 23, 45) for job in range(n_jobs)]
+    tables = frame(spark, "delivery_plan", plan), frame(spark, "consumption", [])
+    inputs = PacingInputs(*tables, parse_bucket_config(CONFIG))
+    history = controller.history(inputs, controller.ticks(inputs)[-1:], None)
+    tasks = [row.task for row in history.selectExpr("*", "spark_partition_id() task").collect()]
+    assert len(tasks) == 2 * n_jobs
+    assert max(map(tasks.count, set(tasks))) <= 75
