@@ -8,7 +8,6 @@ journaled, and each batch recomputes the snapshots that are new or that it outda
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
-from threading import RLock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,8 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pacewright.functions.clock import DEFAULT_CLOCK, ON_GRID, SLOT_STAMP, Clock, Tick
 from pacewright.operators.controllers import Controller
 from pacewright.operators.frames import one_of
-from pacewright.operators.pacing import PacingInputs
-from pacewright.operators.timeline import distinct_stamps
+from pacewright.operators.pacing import SLOT, PacingInputs
 from pacewright.session import run_together
 from pacewright.sources.buckets import Bucket
 from pacewright.sources.changing import ChangingTable, Look
@@ -26,7 +24,7 @@ from pacewright.sources.partitioned import Journal
 from pacewright.sources.snapshots import RollingExpiry
 from pacewright.sources.tables import SCHEMAS
 from pacewright.state.controllers import ControllerState, ControllerTable
-from pacewright.streaming.sink import each_batch
+from pacewright.streaming.sink import Turns, each_batch
 
 _REACHED = "_streamed_through"
 
@@ -65,7 +63,8 @@ class PacingStream:
         self._first_tick = first_tick
         self._clock = clock
         # Reports and plan rows may come from two queries.
-        self._turn = RLock()
+        self._turns = Turns()
+        self._new_slots: set[str] = set()
 
     def query(self, consumption: DataFrame) -> DataStreamWriter:
         reports = consumption.where(ON_GRID)
@@ -80,21 +79,23 @@ class PacingStream:
 
         ``changed`` names the slots that have new reports.
         """
-        with self._turn, self._plan.look() as plan:
+        with self._turns.update(), self._plan.look() as plan:
+            through, changed = max([through, *self._new_slots]), {*changed, *self._new_slots}
             steps = (partial(self._steer, one, plan, through, changed) for one in self.states)
             run_together(self._folder.spark, *steps)
+            self._new_slots.clear()
 
     def _take_reports(self, batch: DataFrame, batch_id: int) -> None:
-        with self._turn:
+        with self._turns.arrival():
             days = self._reports.add(batch, batch_id, cluster=False)
-            arrived = self._reports.read_load(days, batch_id)
-            slots = distinct_stamps(arrived.selectExpr(f"{SLOT_STAMP} AS ts"))
-            self.advance(max(slots, default=""), slots)
+            slots = self._reports.read_load(days, batch_id).select(*SLOT).distinct()
+            self._new_slots.update(ts for (ts,) in slots.selectExpr(SLOT_STAMP).collect() if ts)
+        self.advance()
 
     def _take_plan(self, batch: DataFrame, batch_id: int) -> None:
-        with self._turn:
+        with self._turns.arrival():
             self._plan.add(batch, batch_id)
-            self.advance()
+        self.advance()
 
     def _steer(
         self, controller: Controller, plan: Look, through: str, changed: Collection[str]

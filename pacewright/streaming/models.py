@@ -7,7 +7,6 @@ sums. Where the stream is cut, and in what order it arrives, therefore does not
 
 from collections.abc import Sequence
 from itertools import dropwhile
-from threading import RLock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -22,7 +21,7 @@ from pacewright.sources.folders import Folder
 from pacewright.sources.partitioned import Journal
 from pacewright.sources.snapshots import RollingExpiry
 from pacewright.state.models import ModelState, ModelTable, rejected_schema
-from pacewright.streaming.sink import each_batch
+from pacewright.streaming.sink import Turns, each_batch
 
 
 class ModelStream:
@@ -56,7 +55,9 @@ class ModelStream:
         self._folder = folder
         self._start = start
         # Feedback and catalog rows may come from two queries.
-        self._turn = RLock()
+        self._turns = Turns()
+        self._new_batches: set[str] = set()
+        self._due_through = ""
 
     def query(self, feedback: DataFrame) -> DataStreamWriter:
         unseen = between(feedback, after=self._start)
@@ -80,7 +81,8 @@ class ModelStream:
 
         ``changed`` names the feedback batches that have new rows. Returns the catalog as used.
         """
-        with self._turn, self._catalog.look() as catalog:
+        with self._turns.update(), self._catalog.look() as catalog:
+            through, changed = max(through, self._due_through), [*changed, *self._new_batches]
             settled = max(self._start or "", self.state.settled_through())
             versions = within(catalog.stamps, after=settled)
             restated = within(catalog.changed, after=settled)
@@ -94,22 +96,25 @@ class ModelStream:
             self._rebuild(catalog.rows, list(dropwhile(lambda ts: ts in current, due)))
             if batches and versions:
                 self._expiry.move_to(min(batches[-1], versions[-1]))
+            self._new_batches, self._due_through = set(), ""
             return catalog
 
     def _take_feedback(self, batch: DataFrame, batch_id: int) -> None:
-        batches, rejected = reduce_and_reject(batch, self.state.dim)
-        with self._turn:
+        with self._turns.arrival():
+            batches, rejected = reduce_and_reject(batch, self.state.dim)
             touched, _ = run_together(
                 batch.sparkSession,
                 lambda: self._sums.add(batches.sums, batch_id, cluster=False),
                 lambda: self.rejected.add(rejected, batch_id),
             )
-            self.advance(changed=touched)
+            self._new_batches.update(touched)
+        self.advance()
 
     def _take_catalog(self, batch: DataFrame, batch_id: int) -> None:
-        with self._turn:
+        with self._turns.arrival():
             self._catalog.add(batch, batch_id)
-            self.advance(END_OF_TIME)
+            self._due_through = END_OF_TIME
+        self.advance()
 
     def _rebuild(self, catalog: DataFrame, versions: list[str]) -> None:
         if not versions:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from threading import Condition
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -9,6 +10,37 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pacewright.sources.folders import Folder
 
 
+class Turns:
+    """Lets batches that reach one state through different queries share an update of it.
+
+    Batches are journaled side by side, but never during an update. An update waits for those that
+    are being journaled, so it takes them in too and leaves their own updates nothing to redo.
+    """
+
+    def __init__(self):
+        self._quiet = Condition()
+        self._arriving = 0
+
+    @contextmanager
+    def arrival(self) -> Iterator[None]:
+        """Journal a batch within the block, and note there what it outdates."""
+        with self._quiet:
+            self._arriving += 1
+        try:
+            yield
+        finally:
+            with self._quiet:
+                self._arriving -= 1
+                self._quiet.notify_all()
+
+    @contextmanager
+    def update(self) -> Iterator[None]:
+        """Nothing else touches the journals or the state within the block."""
+        with self._quiet:
+            self._quiet.wait_for(lambda: not self._arriving)
+            yield
+
+
 def each_batch(
     rows: DataFrame, folder: Folder, name: str, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
