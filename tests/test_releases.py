@@ -1,7 +1,10 @@
 """Watching and releasing the models that the updates have stored."""
 
+import re
+
 import pytest
 
+from pacewright.operators import evaluation
 from pacewright.plans import experiments, model_reports, models, releases
 from pacewright.sources.folders import Folder
 from pacewright.sources.partitioned import SnapshotTable
@@ -78,3 +81,20 @@ def test_reports_see_what_an_update_just_wrote(spark, one_day_dir, folder):
     pooled = f"ts = '{LATER}' AND template_id = 'ALL'"
     stale, live = (model_reports.warm_start_priors(spark, one_day_dir, **x) for x in ({}, state))
     assert live.where(pooled).first().a00 > stale.where(pooled).first().a00
+
+
+@pytest.mark.usefixtures("tiny_shards")
+def test_monitoring_replays_all_snapshots_with_one_shuffle_of_the_log(
+    spark, one_day_dir, monkeypatch, capsys
+):
+    replay = evaluation.replay_policies
+
+    def explained(*args):
+        replayed = replay(*args)
+        replayed.explain("formatted")
+        return replayed
+
+    monkeypatch.setattr(evaluation, "replay_policies", explained)
+    result = rows_of(releases.model_monitoring(spark, one_day_dir))
+    assert len(re.findall(r"\) Exchange\nInput .* f1#", capsys.readouterr().out)) == 1
+    check_result("model_monitoring", result, one_day_dir)
