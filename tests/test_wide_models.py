@@ -151,3 +151,10 @@ def test_partial_sums_are_never_larger_than_their_messages(spark, monkeypatch):
     for key, most in (("impression_id", 1), ("template_id", 0.5)):
         sent = packed_sums.partly_summed(contexts, [key], 40)
         assert sent.selectExpr("sum(size(coalesce(terms, x)))").first()[0] <= most * 900 * 40
+
+
+def test_a_task_holds_few_messages_at_a_time(spark):
+    log = spark.range(0, 100_000, 1, 1).selectExpr("0 AS key", "array_repeat(1D, 13) AS x", "1D r")
+    sent = packed_sums.partly_summed(log, ["key"], 13)
+    counts = [count for (count,) in sent.selectExpr("terms[0]").collect()]
+    assert sum(counts) == 100_000 and max(counts) <= 30_000
