@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Sequence
 from dataclasses import replace
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pacewright.functions.clock import SLOT_STAMP, Tick, count_resets
 from pacewright.operators.controllers import Controller
 from pacewright.operators.frames import one_of
 from pacewright.operators.pacing import KEY, PacingInputs
-from pacewright.operators.skew import Lookup
+from pacewright.operators.skew import Lookup, spread
 from pacewright.operators.timeline import distinct_stamps
 from pacewright.session import run_together
 from pacewright.sources.folders import Folder, materialize_measured
@@ -126,12 +127,15 @@ class ControllerTable(Snapshots):
             *_ROW_KEY, *(f"{name} AS new_{name}" for name in values)
         )
         stored = self.read(tick.ts for tick in ticks)
+        by_row = partial(spread, keys=_ROW_KEY, n_rows=stored.count())
         differs = " OR ".join(f"NOT ({name} <=> new_{name})" for name in values)
         changes, seen = materialize_measured(
-            stored.join(corrected, _ROW_KEY).where(differs), "collect_set(ts) AS stamps"
+            by_row(stored).join(by_row(corrected), _ROW_KEY).where(differs),
+            "collect_set(ts) AS stamps",
         )
         patch = changes.selectExpr(*_ROW_KEY, *(f"new_{name} AS {name}" for name in values))
-        kept = stored.where(one_of("ts", seen["stamps"])).join(patch, _ROW_KEY, "left_anti")
+        touched = stored.where(one_of("ts", seen["stamps"]))
+        kept = by_row(touched).join(by_row(patch), _ROW_KEY, "left_anti")
         self.replace(kept.unionByName(patch))
         return changes
 
