@@ -58,11 +58,11 @@ def with_prediction(
     own = models.where(IS_ARM).selectExpr(
         *on, "template_id", *(f"param_theta[{i}] AS theta{i}" for i in range(dim))
     )
-    valid = valid_features(messages, dim)
-    joined = Lookup(own).join(valid, [*on, "template_id"], "left")
+    # Features are parsed after the join, which may look at the log more than once.
+    joined = valid_features(Lookup(own).attach(messages, [*on, "template_id"]), dim)
     theta = [f"coalesce(theta{i}, {pooled})" for i, pooled in enumerate(pooled_theta(dim))]
     return attach_pooled_theta(joined, models, on).selectExpr(
-        *valid.columns,
+        *valid_features(messages, dim).columns,
         "if(theta0 IS NULL, 'pooled', 'arm') AS model_kind",
         f"{dot(theta, context(dim))} AS prediction",
     )
@@ -82,7 +82,7 @@ def calibration(
 ) -> DataFrame:
     """Predicted against observed click rate, per ``model_ts``, kind of model and band.
 
-    ``judged`` maps the batches to snapshots of ``history``. One scan of the log serves them all.
+    ``judged`` maps the batches to snapshots of ``history``. One query serves them all.
     """
     pairs = local_frame(feedback.sparkSession, judged.items(), "ts string, model_ts string")
     messages = feedback.where(one_of("ts", judged)).join(pairs, "ts")

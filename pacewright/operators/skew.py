@@ -79,6 +79,33 @@ class Lookup:
         facts, rows, keys = self.balanced_with(facts, keys, by)
         return facts.join(rows, keys, how).drop("shard")
 
+    def attach(self, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """A left :meth:`join` for ``facts`` that are cheaper to scan again than to shuffle.
+
+        Beyond the size limit, the rows of the busiest keys are still broadcast, so their facts stay
+        where they are. Only the other facts move, to tasks of about a shard each.
+        """
+        limit = _setting(facts, BROADCAST_BYTES_SETTING, _DEFAULT_BROADCAST_BYTES)
+        if self.measured["bytes"] <= limit:
+            return self.join(facts, keys, "left")
+        keys = list(keys)
+        counts = aggregate(facts, keys, "count(*) AS n_facts")
+        used = materialize(counts.join(self.rows, keys, "left"))
+        # The busy keys are broadcast twice: to find their facts, and to leave them out.
+        most_moved, n_moved = _beyond_broadcast(used, limit // 2)
+        busy = used.where(f"n_facts > {most_moved}").drop("n_facts")
+        busy = F.broadcast(busy.withColumnsRenamed({key: f"busy_{key}" for key in keys}))
+        is_busy = F.expr(" AND ".join(f"{key} <=> busy_{key}" for key in keys))
+
+        others = facts.join(busy, is_busy, "left_anti")
+        rows = used.where(f"n_facts <= {most_moved}").drop("n_facts")
+        if most_moved > shard_rows(facts):
+            shards = Shards(others, keys)
+            others, rows, keys = shards.deal(others), shards.replicate(rows), shards.keys
+        rows = spread(rows, keys, n_moved).hint("merge")
+        moved = spread(others, keys, n_moved).join(rows, keys, "left").drop("shard")
+        return moved.union(facts.join(busy, is_busy).select(*moved.columns))
+
     def balanced_with(
         self, facts: DataFrame, keys: Sequence[str], by: str = _POSITION
     ) -> tuple[DataFrame, DataFrame, list[str]]:
@@ -113,6 +140,24 @@ def spread(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
     return rows.repartition(n_tasks, *keys)
 
 
+def _beyond_broadcast(used: DataFrame, limit: int) -> tuple[int, int]:
+    """Of the keys left once the busiest fill ``limit``: the most facts of one, and all their rows.
+
+    Keys are taken in classes of nearly equal ``n_facts``, of which there are a few hundred at most.
+    """
+    classes = aggregate(
+        used.selectExpr("*", "int(4 * log2(n_facts)) AS traffic"),
+        ["traffic"],
+        _size_measure(used),
+        "max(n_facts) AS most",
+        "sum(n_facts + 1) AS n_rows",
+    )
+    left = sorted(classes.collect())
+    while left and left[-1].bytes <= limit:
+        limit -= left.pop().bytes
+    return max((one.most for one in left), default=0), sum(one.n_rows for one in left)
+
+
 def _size_measure(rows: DataFrame) -> str:
     fields = [_size_of(field.name, field.dataType) for field in rows.schema]
     return f"coalesce(sum({_BYTES_PER_ROW} + {' + '.join(fields)}), 0) AS bytes"

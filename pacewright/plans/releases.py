@@ -96,7 +96,7 @@ def model_promotion(
 def monitor_models(state: StateView, reports: Folder) -> DataFrame:
     """Replace the four reports on every snapshot, and sum them up as stored.
 
-    Each report is one query over all snapshots, so the log is scanned twice however many there are.
+    Each report is one query over all snapshots, so the log is not scanned once for each of them.
     """
     spark, data_dir = state.spark, state.data_dir
     snapshots, history = state.stamps("linucb_state"), state.history("linucb_state")
