@@ -16,6 +16,7 @@ from pacewright.operators.linucb import attach_pooled_theta
 from pacewright.operators.models import solve_packed
 from pacewright.operators.packed_sums import sum_terms
 from pacewright.operators.ridge import PENALTIES, fading_weight, mark_best_penalty
+from pacewright.session import small_arrow_batches
 from pacewright.sources.folders import materialize
 
 
@@ -32,7 +33,7 @@ def discounted_models(
         "template_id", "transform(terms, term -> w * term) AS terms"
     )
     fitted = _fit(_model_totals(weighted, dim), "1", packed.zeros(dim), dim)
-    return fitted.selectExpr("template_id", "terms[0] AS weight", "param_theta")
+    return _computed(fitted.selectExpr("template_id", "terms[0] AS weight", "param_theta"))
 
 
 def search_penalties(
@@ -43,7 +44,7 @@ def search_penalties(
     Messages whose arm is null or has no earlier feedback are predicted by the pooled model.
     """
     trains = f"ts <= '{train_through}'"
-    trained = materialize(_model_totals(sums.where(trains), dim))
+    trained = _computed(_model_totals(sums.where(trains), dim))
     pooled = _fit(trained.where(IS_POOLED), "1", packed.zeros(dim), dim)
     later = add_up(sums.where(f"NOT {trains}"), ["template_id"], dim).toDF("template_id", "test")
     arms = later.join(trained.where(IS_ARM), "template_id", "left")
@@ -58,7 +59,13 @@ def search_penalties(
     squares = packed.dot("param_theta", packed.times("a", "param_theta"))
     error = f"b[0] - 2 * {packed.dot('param_theta', 'b')} + {squares}"
     measures = ("bigint(sum(a[0])) AS n_test", f"sum({error}) / sum(a[0]) AS mse")
-    return mark_best_penalty(aggregate(fitted, ["penalty"], *measures))
+    return mark_best_penalty(_computed(aggregate(fitted, ["penalty"], *measures)))
+
+
+def _computed(rows: DataFrame) -> DataFrame:
+    """Materialize here, where the size of Arrow batches can be set, and not in a caller's query."""
+    with small_arrow_batches(rows.sparkSession):
+        return materialize(rows)
 
 
 def _model_totals(sums: DataFrame, dim: int) -> DataFrame:

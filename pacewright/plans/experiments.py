@@ -18,6 +18,7 @@ from pacewright.plans.inputs import (
     read_unseen,
 )
 from pacewright.plans.registry import job
+from pacewright.session import small_arrow_batches
 from pacewright.sources.folders import materialize, state_folder
 from pacewright.sources.published import publish
 from pacewright.sources.tables import DataDir, read_checked, read_newest, read_table
@@ -104,7 +105,8 @@ def wide_ridge_search(
     parse_stamp(train_through)
     check_dimension(dim)
     sums = packed_ridge.batch_sums(read_table(spark, data_dir, "wide_feedback"), dim)
-    return packed_ridge.search_penalties(materialize(sums), train_through, dim)
+    with small_arrow_batches(spark):
+        return packed_ridge.search_penalties(materialize(sums), train_through, dim)
 
 
 @job

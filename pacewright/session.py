@@ -2,12 +2,14 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def local_session(
     cores: int | str = "*", settings: Mapping[str, str] | None = None
@@ -54,6 +56,15 @@ def unless_configured(spark: SparkSession, name: str, value: str | int) -> Itera
         spark.conf.unset(name)
 
 
+def small_arrow_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Hand Python workers about a megabyte at a time, in the queries that run within a block.
+
+    Spark's usual 10,000 rows are many times that if each holds a wide matrix, and a worker needs
+    several copies of its batch.
+    """
+    return unless_configured(spark, _ARROW_BATCH_BYTES, 2**20)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run steps that don't depend on each other at once and return their results in order.
 
