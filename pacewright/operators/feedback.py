@@ -19,7 +19,7 @@ from pacewright.functions.vectors import is_plain_vector, is_vector, parse_vecto
 from pacewright.operators import packed_sums
 from pacewright.operators.arms import TRAINED_MODELS
 from pacewright.operators.frames import aggregate, each, with_evaluated
-from pacewright.session import run_together
+from pacewright.session import run_together, small_arrow_batches
 from pacewright.sources.folders import materialize_measured
 
 # An intercept and two features.
@@ -120,7 +120,8 @@ def arm_sums(feedback: DataFrame, by: Sequence[str] = (), dim: int = DIM) -> Dat
 
 def reduce_batches(feedback: DataFrame, dim: int = DIM) -> BatchSums:
     """Scan the log once, so that all later steps work on sums."""
-    return _materialized(arm_sums(feedback, ["ts"], dim))
+    with small_arrow_batches(feedback.sparkSession):
+        return _materialized(arm_sums(feedback, ["ts"], dim))
 
 
 def reduce_and_reject(feedback: DataFrame, dim: int = DIM) -> tuple[BatchSums, DataFrame]:

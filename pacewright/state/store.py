@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pacewright.operators.controllers import Controller
 from pacewright.operators.feedback import DIM
 from pacewright.operators.models import import_models
+from pacewright.session import small_arrow_batches
 from pacewright.sources.folders import state_folder
 from pacewright.sources.tables import DataDir, read_table, table_name
 from pacewright.state.controllers import ControllerTable, ControllerState, NamedControllerState
@@ -58,7 +59,8 @@ class StateStore:
             return NamedModelState(self.spark, named, dim, name, MODEL_LOGS[name])
         table = ModelState(self.folder, dim, name, MODEL_LOGS[name])
         if start:
-            table.seed(lambda: import_models(start(self._stored(name)), dim))
+            with small_arrow_batches(self.spark):
+                table.seed(lambda: import_models(start(self._stored(name)), dim))
         return table
 
     def ensure_live(self, name: str, first_update: Callable[[], object]) -> None:

@@ -15,7 +15,7 @@ from pacewright.functions.clock import END_OF_TIME
 from pacewright.operators.feedback import DIM, BatchSums, reduce_and_reject, sum_schema
 from pacewright.operators.linucb import linucb_history
 from pacewright.operators.timeline import between, first_at_or_after, within
-from pacewright.session import run_together
+from pacewright.session import run_together, small_arrow_batches
 from pacewright.sources.changing import ChangingTable, Look
 from pacewright.sources.folders import Folder
 from pacewright.sources.partitioned import Journal
@@ -123,4 +123,5 @@ class ModelStream:
         stamps = within(self._sums.partitions(), after=mark, through=versions[-1])
         batches = BatchSums(self._sums.read(stamps), stamps)
         history = linucb_history(catalog, batches, previous, versions, mark, self.state.dim)
-        self.state.replace(history)
+        with small_arrow_batches(history.sparkSession):
+            self.state.replace(history)

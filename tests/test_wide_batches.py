@@ -6,7 +6,7 @@ import pytest
 from pyspark.accumulators import AddingAccumulatorParam
 
 from pacewright.functions import linalg
-from pacewright.plans import experiments
+from pacewright.plans import experiments, streams
 from pacewright.session import configured
 from tests.made_up import write_tables
 
@@ -59,6 +59,12 @@ def intercepts(coefficients):
     return [row.theta for row in coefficients.where("i = 0 AND template_id <> 'ALL'").collect()]
 
 
+def test_stream_works_in_small_batches(spark, many_arms_dir, batch_bytes):
+    result = streams.linucb_wide_stream(spark, many_arms_dir)
+    assert intercepts(result) == pytest.approx([1 / 3] * N_ARMS)
+    assert max(batch_bytes.value) < SMALL
+
+
 def test_discounted_fit_works_in_small_batches(spark, many_arms_dir, batch_bytes):
     result = experiments.linucb_wide_discounted(spark, many_arms_dir)
     assert intercepts(result) == pytest.approx([1 / 2] * N_ARMS)
