@@ -11,7 +11,7 @@ from pacewright.operators.feedback import DIM, reduce_and_reject
 from pacewright.operators.linucb import linucb_history, linucb_step
 from pacewright.operators.models import MODEL_SCHEMA, export_models, import_models
 from pacewright.operators.timeline import at_stamp, between, within
-from pacewright.session import run_together
+from pacewright.session import run_together, small_arrow_batches
 from pacewright.sources.folders import Folder
 from pacewright.sources.partitioned import PartitionedTable, SnapshotTable
 from pacewright.sources.snapshots import Snapshots
@@ -59,11 +59,12 @@ class ModelTable(Snapshots):
         waiting = between(feedback(mark, versions[-1]), after=mark)
         batches, rejected = reduce_and_reject(waiting, self.dim)
         history = linucb_history(catalog, batches, previous, versions, mark, self.dim)
-        run_together(
-            self.spark,
-            lambda: self.replace(history),
-            lambda: self.rejected.replace(rejected, batches.stamps),
-        )
+        with small_arrow_batches(self.spark):
+            run_together(
+                self.spark,
+                lambda: self.replace(history),
+                lambda: self.rejected.replace(rejected, batches.stamps),
+            )
 
     def rebuild_after(
         self, ts: str, catalog: DataFrame, feedback: FeedbackSpan, versions: Sequence[str]
@@ -83,11 +84,12 @@ class ModelTable(Snapshots):
         mark = max(filter(None, [mark, *batches.stamps]), default=None)
         models = linucb_step(at_stamp(catalog, ts), batches.sums, previous, self.dim)
         marked = models.withColumn("feedback_ts", F.lit(mark).cast("string"))
-        run_together(
-            self.spark,
-            lambda: self.write_snapshot(marked, ts),
-            lambda: self.rejected.replace(rejected, batches.stamps),
-        )
+        with small_arrow_batches(self.spark):
+            run_together(
+                self.spark,
+                lambda: self.write_snapshot(marked, ts),
+                lambda: self.rejected.replace(rejected, batches.stamps),
+            )
 
 
 class ModelState(SnapshotTable, ModelTable):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.accumulators import AddingAccumulatorParam
 
 from pacewright.functions import linalg
-from pacewright.plans import experiments, streams
+from pacewright.plans import experiments, models, streams
 from pacewright.session import configured
 from tests.made_up import write_tables
 
@@ -65,6 +65,18 @@ def test_stream_works_in_small_batches(spark, many_arms_dir, batch_bytes):
     assert max(batch_bytes.value) < SMALL
 
 
+def test_update_works_in_small_batches(spark, many_arms_dir, batch_bytes):
+    result = models.linucb_wide_update(spark, many_arms_dir, tick=VERSION)
+    assert intercepts(result.where("j = 0")) == pytest.approx([1 / 3] * N_ARMS)
+    assert max(batch_bytes.value) < SMALL
+
+
+def test_catching_up_works_in_small_batches(spark, many_arms_dir, batch_bytes):
+    result = models.linucb_wide_catch_up(spark, many_arms_dir, tick=VERSION)
+    assert intercepts(result) == pytest.approx([1 / 3] * N_ARMS)
+    assert max(batch_bytes.value) < SMALL
+
+
 def test_discounted_fit_works_in_small_batches(spark, many_arms_dir, batch_bytes):
     result = experiments.linucb_wide_discounted(spark, many_arms_dir)
     assert intercepts(result) == pytest.approx([1 / 2] * N_ARMS)
