@@ -8,16 +8,17 @@ A spent budget sets the weight to 0, where it stays until 00:00.
 See Badanidiyuru, Kleinberg and Slivkins, "Bandits with Knapsacks" (FOCS 2013).
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacewright.functions.clock import Tick
-from pacewright.operators.frames import aggregate, one_of
+from pacewright.operators.frames import aggregate, local_frame, one_of
 from pacewright.operators.pacing import (
     KEY,
     PacingInputs,
+    PlanDay,
     StartingState,
     join_previous_state,
     pacing_errors,
@@ -34,13 +35,21 @@ _WEIGHT = """
 def knapsack_ticks(inputs: PacingInputs) -> list[Tick]:
     """All ticks of the days whose plan has a campaign in the closing slot, in time order."""
     hour, minute = inputs.clock.closing_slot
-    closing = inputs.plan.where(f"job_id IS NOT NULL AND hh = {hour} AND mm = {minute}")
-    days = distinct_stamps(closing, "ds")
+    if inputs.outline is None:
+        closing = inputs.plan.where(f"job_id IS NOT NULL AND hh = {hour} AND mm = {minute}")
+        days = distinct_stamps(closing, "ds")
+    else:
+        days = sorted(day for day, one in inputs.outline.items() if (hour, minute) in one.slots)
     return [tick for day in days for tick in inputs.clock.ticks_steered_by(day)]
 
 
-def count_jobs(plan: DataFrame, days: Sequence[str]) -> DataFrame:
+def count_jobs(
+    plan: DataFrame, days: Sequence[str], outline: Mapping[str, PlanDay] | None = None
+) -> DataFrame:
     """``K`` for each of the plan days: its distinct campaigns over all slots."""
+    if outline is not None:
+        counted = ((day, outline[day].n_jobs) for day in sorted(outline.keys() & days))
+        return local_frame(plan.sparkSession, counted, "plan_day string, n_jobs bigint")
     rows = plan.where(one_of("ds", days)).selectExpr("ds AS plan_day", "job_id")
     return aggregate(rows, ["plan_day"], "count(DISTINCT job_id) AS n_jobs")
 
@@ -66,8 +75,9 @@ def _step_sizes(
     inputs: PacingInputs, ticks: Sequence[Tick], start: StartingState | None = None
 ) -> DataFrame:
     errors = pacing_errors(inputs, ticks, inputs.clock.closing_slot, start=start)
+    days = [tick.plan_day for tick in ticks]
     # At most one row per day of the ticks.
-    job_counts = F.broadcast(count_jobs(inputs.plan, [tick.plan_day for tick in ticks]))
+    job_counts = F.broadcast(count_jobs(inputs.plan, days, inputs.outline))
     return errors.join(job_counts, "plan_day").selectExpr(
         "*", "CASE WHEN shortfall > 0 THEN sqrt(ln(n_jobs) / shortfall) ELSE 0D END AS epsilon"
     )

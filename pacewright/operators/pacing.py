@@ -5,7 +5,7 @@ no lag. A calendar with one row per tick carries both addresses, so no row needs
 Wherever a key is repeated, each column takes its largest non-null value.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence, Set
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,14 +21,27 @@ SLOT = ["ds", "hh", "mm"]
 _SETTINGS = ["pid_p", "pid_d", "dual_tmp", "proportion_cnt"]
 
 
+@dataclass(frozen=True)
+class PlanDay:
+    """The slots in which a day's plan has a campaign, and its distinct campaigns over all slots."""
+
+    slots: Set[tuple[int, int]]
+    n_jobs: int
+
+
 @dataclass(frozen=True)
 class PacingInputs:
-    """What a controller reads, apart from its own state."""
+    """What a controller reads, apart from its own state.
+
+    Given the ``outline`` of this very plan, from :func:`outline_plan`, the plan is scanned for its
+    amounts alone, and not again to find the ticks or to count the campaigns.
+    """
 
     plan: DataFrame
     consumption: DataFrame
     buckets: Sequence[Bucket]
     clock: Clock = DEFAULT_CLOCK
+    outline: Mapping[str, PlanDay] | None = None
 
 
 @dataclass(frozen=True)
@@ -68,10 +81,22 @@ def expand_buckets(plan: DataFrame, buckets: Sequence[Bucket]) -> DataFrame:
     )
 
 
+def outline_plan(plan: DataFrame) -> dict[str, PlanDay]:
+    """The slots and the number of campaigns of every plan day, from one scan."""
+    identified = plan.where("job_id IS NOT NULL")
+    keys = identified.groupingSets([SLOT, ["ds", "job_id"]], *SLOT, "job_id").count()
+    slots = "collect_list(struct(hh, mm)) FILTER (WHERE job_id IS NULL)"
+    days = aggregate(keys, ["ds"], slots, "count(job_id)").collect()
+    return {day: PlanDay(set(map(tuple, filled)), n_jobs) for day, filled, n_jobs in days if day}
+
+
 def planned_ticks(inputs: PacingInputs) -> list[Tick]:
     """The ticks that find a campaign in their own plan slot, in time order."""
-    filled = inputs.plan.where(f"job_id IS NOT NULL AND {ON_GRID}").select(*SLOT).distinct()
-    slots = set(map(tuple, filled.collect()))
+    if inputs.outline is None:
+        filled = inputs.plan.where(f"job_id IS NOT NULL AND {ON_GRID}").select(*SLOT).distinct()
+        slots = set(map(tuple, filled.collect()))
+    else:
+        slots = {(day, *slot) for day, planned in inputs.outline.items() for slot in planned.slots}
     days = sorted({day for day, _, _ in slots})
     ticks = (tick for day in days for tick in inputs.clock.ticks_steered_by(day))
     return [tick for tick in ticks if (tick.plan_day, tick.local.hour, tick.local.minute) in slots]
@@ -186,8 +211,11 @@ class _Calendar:
 
 def _most_rows(inputs: PacingInputs, ticks: Sequence[Tick]) -> int:
     """The size of a history in which each day's campaigns are planned at all of its ticks."""
-    plan = inputs.plan.where(one_of("ds", (tick.plan_day for tick in ticks)))
-    campaigns = dict(aggregate(plan, ["ds"], "count(DISTINCT job_id)").collect())
+    if inputs.outline is None:
+        plan = inputs.plan.where(one_of("ds", (tick.plan_day for tick in ticks)))
+        campaigns = dict(aggregate(plan, ["ds"], "count(DISTINCT job_id)").collect())
+    else:
+        campaigns = {day: planned.n_jobs for day, planned in inputs.outline.items()}
     return len(inputs.buckets) * sum(campaigns.get(tick.plan_day, 0) for tick in ticks)
 
 

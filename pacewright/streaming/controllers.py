@@ -12,10 +12,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from pacewright.functions.clock import DEFAULT_CLOCK, ON_GRID, SLOT_STAMP, Clock, Tick
+from pacewright.functions.clock import DEFAULT_CLOCK, ON_GRID, SLOT_STAMP, Clock
 from pacewright.operators.controllers import Controller
 from pacewright.operators.frames import one_of
-from pacewright.operators.pacing import SLOT, PacingInputs
+from pacewright.operators.pacing import SLOT, PacingInputs, PlanDay, outline_plan
 from pacewright.session import run_together
 from pacewright.sources.buckets import Bucket
 from pacewright.sources.changing import ChangingTable, Look
@@ -56,7 +56,7 @@ class PacingStream:
         self._expiry = {one: RollingExpiry(self.states[one], keep_days) for one in controllers}
         self._name = "_".join(controller.name for controller in controllers)
         self._reports = Journal(folder / f"{self._name}_reports", SCHEMAS["consumption"], "ds")
-        self._planned: dict[Controller, list[Tick]] = {}
+        self._outlines: dict[Controller, dict[str, PlanDay]] = {}
         self._plan = plan
         self._buckets = buckets
         self._folder = folder
@@ -104,8 +104,9 @@ class PacingStream:
         if through > state.progress(_REACHED):
             state.record(_REACHED, through)
         reached = state.progress(_REACHED)
-        inputs = PacingInputs(plan.rows, self._reports.read([]), self._buckets, self._clock)
-        planned = self._planned_ticks(controller, inputs, plan.changed)
+        no_reports, outline = self._reports.read([]), self._outline(controller, plan)
+        inputs = PacingInputs(plan.rows, no_reports, self._buckets, self._clock, outline)
+        planned = controller.ticks(inputs)
         due = [tick for tick in planned if self._first_tick <= tick.ts <= reached]
 
         replanned = {tick.ts for day in plan.changed for tick in self._clock.ticks_steered_by(day)}
@@ -122,15 +123,13 @@ class PacingStream:
         if due:
             self._expiry[controller].move_to(due[-1].ts)
 
-    def _planned_ticks(
-        self, controller: Controller, inputs: PacingInputs, changed_days: Collection[str]
-    ) -> list[Tick]:
-        """The whole plan is scanned for them once, and after that only the days that change."""
-        if controller not in self._planned:
-            self._planned[controller] = controller.ticks(inputs)
-        elif changed_days:
-            restated = replace(inputs, plan=inputs.plan.where(one_of("ds", changed_days)))
-            kept = (tick for tick in self._planned[controller] if tick.plan_day not in changed_days)
-            ticks = [*kept, *controller.ticks(restated)]
-            self._planned[controller] = sorted(ticks, key=lambda tick: tick.ts)
-        return self._planned[controller]
+    def _outline(self, controller: Controller, plan: Look) -> dict[str, PlanDay]:
+        """The whole plan is scanned for it once, and after that only the days that change."""
+        if controller not in self._outlines:
+            self._outlines[controller] = outline_plan(plan.rows)
+        elif plan.changed:
+            known = self._outlines[controller]
+            kept = {day: known[day] for day in known.keys() - plan.changed}
+            restated = plan.rows.where(one_of("ds", plan.changed))
+            self._outlines[controller] = kept | outline_plan(restated)
+        return self._outlines[controller]
