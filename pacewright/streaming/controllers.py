@@ -56,7 +56,7 @@ class PacingStream:
         self._expiry = {one: RollingExpiry(self.states[one], keep_days) for one in controllers}
         self._name = "_".join(controller.name for controller in controllers)
         self._reports = Journal(folder / f"{self._name}_reports", SCHEMAS["consumption"], "ds")
-        self._outlines: dict[Controller, dict[str, PlanDay]] = {}
+        self._outline: dict[str, PlanDay] | None = None
         self._plan = plan
         self._buckets = buckets
         self._folder = folder
@@ -81,6 +81,7 @@ class PacingStream:
         """
         with self._turns.update(), self._plan.look() as plan:
             through, changed = max([through, *self._new_slots]), {*changed, *self._new_slots}
+            self._renew_outline(plan)
             steps = (partial(self._steer, one, plan, through, changed) for one in self.states)
             run_together(self._folder.spark, *steps)
             self._new_slots.clear()
@@ -104,8 +105,8 @@ class PacingStream:
         if through > state.progress(_REACHED):
             state.record(_REACHED, through)
         reached = state.progress(_REACHED)
-        no_reports, outline = self._reports.read([]), self._outline(controller, plan)
-        inputs = PacingInputs(plan.rows, no_reports, self._buckets, self._clock, outline)
+        no_reports = self._reports.read([])
+        inputs = PacingInputs(plan.rows, no_reports, self._buckets, self._clock, self._outline)
         planned = controller.ticks(inputs)
         due = [tick for tick in planned if self._first_tick <= tick.ts <= reached]
 
@@ -123,13 +124,10 @@ class PacingStream:
         if due:
             self._expiry[controller].move_to(due[-1].ts)
 
-    def _outline(self, controller: Controller, plan: Look) -> dict[str, PlanDay]:
-        """The whole plan is scanned for it once, and after that only the days that change."""
-        if controller not in self._outlines:
-            self._outlines[controller] = outline_plan(plan.rows)
+    def _renew_outline(self, plan: Look) -> None:
+        """One scan serves all controllers: of the whole plan at first, then of the changed days."""
+        if self._outline is None:
+            self._outline = outline_plan(plan.rows)
         elif plan.changed:
-            known = self._outlines[controller]
-            kept = {day: known[day] for day in known.keys() - plan.changed}
-            restated = plan.rows.where(one_of("ds", plan.changed))
-            self._outlines[controller] = kept | outline_plan(restated)
-        return self._outlines[controller]
+            kept = {day: one for day, one in self._outline.items() if day not in plan.changed}
+            self._outline = kept | outline_plan(plan.rows.where(one_of("ds", plan.changed)))

@@ -9,6 +9,7 @@ from pacewright.operators.controllers import KNAPSACK, PID
 from pacewright.operators.pacing import PacingInputs, PlanDay, outline_plan
 from pacewright.sources.buckets import parse_bucket_config
 from pacewright.sources.changing import StreamedTable
+from pacewright.streaming import controllers
 from pacewright.streaming.controllers import PacingStream
 from tests.made_up import CONFIG, frame
 
@@ -77,3 +78,25 @@ def test_a_campaign_that_joins_a_steered_day_is_counted(spark, folder):
     stream.advance()
     after = stream.states[KNAPSACK].read().groupBy().max("epsilon").first()[0]
     assert (after / before) ** 2 == pytest.approx(log(5) / log(4))
+
+
+def test_two_controllers_share_each_look_at_the_plan(spark, folder, monkeypatch):
+    outlined = []
+
+    def noted(rows):
+        outline = outline_plan(rows)
+        outlined.append(sorted(outline))
+        return outline
+
+    monkeypatch.setattr(controllers, "outline_plan", noted)
+    plan = streamed_plan(spark, folder, [])
+    stream = PacingStream([PID, KNAPSACK], plan, parse_bucket_config(CONFIG), folder)
+    stream.advance()
+    plan.add(frame(spark, "delivery_plan", ODD_PLAN[:-1]), 1)
+    stream.advance(EARLY_TICK)
+    plan.add(frame(spark, "delivery_plan", [(6, 1000, 300, NEXT_DAY, 0, 15)]), 2)
+    stream.advance()
+    stream.advance()
+    assert outlined == [[], [DAY, NEXT_DAY], [NEXT_DAY]]
+    assert stream.states[PID].partitions() == ["20241102151500"]
+    assert stream.states[KNAPSACK].newest() == EARLY_TICK
