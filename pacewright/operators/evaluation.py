Count the feedback log once in model_monitoring's policy replay

Symptom: model_monitoring scanned the feedback log twice just to size the policy replay: once for its length and once for its busy campaigns.
Evidence: At sf0.1 it read 2,909,584 rows in 27 file scans and 86 stages; six scans of the log made up 2,537,280 of those rows.
Fix: One aggregation counts the messages per menu and campaign, and both the shards and the number of tasks come from those counts. policy_match runs the same code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1284 -> 1660 s, shuffle 3.75 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 3.30 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 220 -> 220 MB; at 6 GB of input CPU 8308 -> 5017 s, shuffle 21.98 -> 22.01 GB, spill 0.00 -> 0.00 GB, read 19.21 -> 19.20 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2410 -> 1288 s, shuffle 3.68 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 3.25 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 253 -> 253 MB.

@@ -120,10 +120,15 @@ def replay_policies(
     """
     spark = feedback.sparkSession
     messages, menus, snapshots = _messages_and_menus(feedback, catalog, history, judged, dim)
-    choices, shards, n_messages = run_together(
-        spark, lambda: materialize(menus), lambda: Shards(messages, _CAMPAIGN), messages.count
+    # One count of the log sizes both the shards and the tasks.
+    choices, traffic = run_together(
+        spark,
+        lambda: materialize(menus),
+        lambda: materialize(aggregate(messages, _CAMPAIGN, "count(*) AS n")),
     )
-    n_rows = n_messages + choices.count()
+    shards = Shards(traffic, _CAMPAIGN, size="sum(n)")
+    both_sides = traffic.select("n").unionByName(choices.selectExpr("1L AS n"))
+    n_rows = both_sides.selectExpr("coalesce(sum(n), 0)").first()[0]
     # Spark would add these filters to only some of the joins, which could then not share a shuffle.
     listed = choices.where(f"{_IDENTIFIED} AND template_id IS NOT NULL")
     arms = spread(shards.replicate(listed), shards.keys, n_rows).hint("merge")

@@ -32,15 +32,24 @@ class Shards:
     What is broadcast is two numbers for each of the million heaviest keys at most. No other key
     can hold more than a millionth of the rows. Keys are known by their hash, which covers null keys
     too; two keys that share a hash merely get more shards than they need.
+
+    ``facts`` may also be counts of them per key, given the aggregate that yields a key's ``size``.
     """
 
-    def __init__(self, facts: DataFrame, keys: Sequence[str], rows_per_shard: int | None = None):
+    def __init__(
+        self,
+        facts: DataFrame,
+        keys: Sequence[str],
+        rows_per_shard: int | None = None,
+        *,
+        size: str = "count(*)",
+    ):
         self.keys = [*keys, "shard"]
         self._key_hash = F.xxhash64(*keys)
         sizes = aggregate(
             facts.withColumn("key_hash", self._key_hash),
             ["key_hash"],
-            f"ceil(count(*) / {rows_per_shard or shard_rows(facts)}) AS n_shards",
+            f"ceil({size} / {rows_per_shard or shard_rows(facts)}) AS n_shards",
         )
         heaviest = sizes.where("n_shards > 1").orderBy(F.desc("n_shards")).limit(_MAX_HOT_KEYS)
         self._hot = F.broadcast(materialize(heaviest))

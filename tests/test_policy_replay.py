@@ -4,7 +4,19 @@ import re
 
 import pytest
 
+from pacewright.operators import evaluation
+from pacewright.operators.models import MODEL_SCHEMA
+from pacewright.operators.skew import Shards
 from pacewright.plans.experiments import policy_match
+from tests.made_up import frame
+
+VERSION, BATCH = "20241101090000", "20241102090000"
+
+
+def replay(spark, log):
+    catalog = frame(spark, "template_catalog", [(1, 0, "a,b", "x", VERSION)])
+    no_models = spark.createDataFrame([], MODEL_SCHEMA)
+    return evaluation.replay_policies(log, catalog, no_models, {BATCH: VERSION})
 
 
 @pytest.mark.usefixtures("tiny_shards")
@@ -13,3 +25,34 @@ def test_messages_are_shuffled_once_and_not_per_policy(spark, one_day_dir, capsy
     shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
     with_features = [columns for columns in shuffled if " f1#" in columns]
     assert len(with_features) == 1 and "policy#" not in with_features[0]
+
+
+@pytest.mark.usefixtures("tiny_shards")
+def test_one_look_at_the_log_sizes_shards_and_tasks(spark):
+    # Made up for the test: a busy campaign of exact copies, and null or unlisted keys.
+    sent = [("a:x", "1,1", 1)] * 60 + [("b:x", "1,1", 1), (None, "1,1", 1), ("a:x", None, 1)]
+    sent += [("a:x", "1,1", None), ("a:x", "1,1", 2)]
+    rows = [(7, arm, feature, 1, job, 10, 1, None, BATCH) for arm, feature, job in sent]
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        n_read.add(1)
+        return row
+
+    log = frame(spark, "feedback", rows)
+    replayed = replay(spark, spark.createDataFrame(log.rdd.map(counted), log.schema))
+    assert n_read.value == len(rows)
+    counts = replayed.select("job_id", "n_rows", "n_matched", "n_matched_clicks").collect()
+    assert counts == [(1, 62, 60, 60)] * len(evaluation.POLICIES)
+
+
+def test_an_empty_log_replays_nothing(spark):
+    assert replay(spark, frame(spark, "feedback", [])).isEmpty()
+
+
+def test_counts_per_key_give_the_same_shards_as_the_rows(spark):
+    facts = spark.createDataFrame([(1,)] * 7 + [(None,)] * 4 + [(2,)], "key int")
+    counted = Shards(facts.groupBy("key").count(), ["key"], 3, size="sum(count)")
+    scanned = Shards(facts, ["key"], 3)
+    found, expected = (one.replicate(facts.distinct()).collect() for one in (counted, scanned))
+    assert len(found) == 6 and set(found) == set(expected)
